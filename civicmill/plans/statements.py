@@ -1,0 +1,8 @@
+"""Plain SQL (DuckDB dialect) that states what a job returns. The tests hold the jobs to it."""
+
+from importlib.resources import files
+
+
+def sql_statement(subject: str, name: str) -> str:
+    """The statement ``name`` from the ``sql`` folder of a subject's package."""
+    return (files("civicmill.plans") / subject / "sql" / f"{name}.sql").read_text(encoding="utf-8")
