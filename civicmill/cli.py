@@ -71,7 +71,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             keywords[name] = arguments.output
         elif dataclasses.is_dataclass(parameter.default):
             fields = dataclasses.fields(parameter.default)
-            keywords[name] = dataclasses.replace(parameter.default, **{field.name: values[field.name] for field in fields})
+            keywords[name] = dataclasses.replace(
+                parameter.default, **{field.name: values[field.name] for field in fields}
+            )
         else:
             keywords[name] = values[name]
     return sink_table(job(spark, data, **keywords), f"{arguments.output}/results/{arguments.job}")
@@ -98,7 +100,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: object,
         reading = {"nargs": "+", "type": _converter(tuple[arguments], "="), "metavar": "NAME=VALUE"}
     else:
         reading = {"type": _converter(annotation)}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {_spelled(default)}", **reading)
+    command.add_argument(
+        f"--{name.replace('_', '-')}", default=default, help=f"default: {_spelled(default)}", **reading
+    )
 
 
 def _converter(annotation: object, separator: str = "..") -> Callable[[str], object]:

@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant, non-empty array of strings. Unlike ``lit``, it does not call the JVM once per element."""
+    return F.split(F.lit("\0".join(values)), "\0")
+
+
 def position_in_partition() -> Column:
     """A row's place in its partition, from 0: the lower 33 bits of its monotonically increasing id."""
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

@@ -11,13 +11,17 @@ from urllib.parse import urljoin
 from xml.etree import ElementTree
 
 _HTML_MARKUP = re.compile(
-    r"""<(?: (script|style|title|textarea) (?=[\s/>]) .*? (?: </\1(?=[\s/>])[^>]*> | \Z )  # holds no elements
-           | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) )*+) >  # tag
-           | !-- (?: -?> | .*? (?: --!?> | \Z ) )                                          # comment
-           | [!?/] [^>]*+ >?                                                               # doctype and the like
-           | [a-z] .*                                                                      # tag that was cut off
-        )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""<(?:
+        # An element that holds no other elements, with its content
+        (?=[sStT]) (?i: (script|style|title|textarea) (?=[\s/>]) (?: [^<]++ | <(?!/\1[\s/>]) )*+ ) [^>]*+ >?
+        # A start or end tag: the slash, the name and the attributes
+      | (/?) ([a-zA-Z][^\s/>]*+) ([^>=]*+ (?: =\s*+ (?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) [^>=]*+ )*+) >
+        # A comment
+      | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+        # A doctype or the like, and a tag that was cut off
+      | [!?/] [^>]*+ >? | [a-zA-Z] .*
+    )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute, '&copy=1' is part of a query string and not a copyright sign.

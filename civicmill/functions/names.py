@@ -43,19 +43,20 @@ def name_slug(full_name: Column | str) -> Column:
     The surname starts at the first token written in capitals, else it is the last token.
     Hyphenated tokens keep their accents. A name of fewer than two tokens has no slug.
     """
-    written = tokens(full_name)
-    spelled = F.zip_with(
-        written,
-        tokens(decompose(full_name)),
-        lambda token, decomposed: F.upper(
-            F.when(token.contains("-"), token).otherwise(F.regexp_replace(decomposed, _NONSPACING_MARKS, ""))
-        ),
-    )
-    first_in_capitals = F.array_position(F.transform(written, lambda token: token.rlike(_ALL_CAPITALS)), True)
-    surname_start = F.coalesce(F.nullifzero(first_in_capitals), F.size(written)).cast("int")
-    given = F.array_join(F.slice(spelled, 1, surname_start - 1), "-")
-    surname = F.array_join(F.slice(spelled, surname_start, F.size(written)), "+")
-    return F.when(F.size(written) >= 2, F.concat_ws("_", F.nullif(given, F.lit("")), surname))
+
+    def spelled(token: Column, decomposed: Column) -> Column:
+        folded = F.when(token.contains("-"), token).otherwise(F.regexp_replace(decomposed, _NONSPACING_MARKS, ""))
+        # Tokens hold no white space, so a tab can mark those in capitals, and a space the others.
+        return F.concat(F.when(token.rlike(_ALL_CAPITALS), "\t").otherwise(" "), F.upper(folded))
+
+    def joined(marked: Column) -> Column:
+        given, surname = (F.regexp_extract(marked, r"\A ?([^\t]*)[ \t](.*)", half) for half in (1, 2))
+        return F.concat_ws("_", F.nullif(F.translate(given, " ", "-"), F.lit("")), F.translate(surname, " \t", "++"))
+
+    marked_tokens = F.zip_with(tokens(full_name), tokens(decompose(full_name)), spelled)
+    return F.transform(
+        F.array(marked_tokens), lambda name: F.when(F.size(name) >= 2, joined(F.array_join(name, "")))
+    )[0]
 
 
 def profile_url(base_url: str, member_id: Column | str, slug: Column | str) -> Column:

@@ -19,12 +19,17 @@ _WESTERN_CODES = {bytes([code]).decode("windows-1252", "ignore"): code for code
 
 
 def lay_out_pages(df: DataFrame, heading: str, body: str, out: str) -> DataFrame:
-    """Add ``out``: the ``pages`` (arrays of lines) of a heading, an empty line and a body, and ``n_bold``, the heading's lines."""
+    """Set a heading, an empty line and a body as the struct ``out``.
+
+    It holds the ``pages``, each an array of lines, and how many lines the heading takes (``n_bold``).
+    """
 
     def lines(text: str) -> Column:
         return wrap_lines(F.regexp_replace(text, r"[^\S\n ]", " "), LINE_LENGTH)
 
-    wrapped = df.withColumn("_heading", lines(heading)).withColumn("_lines", F.concat("_heading", F.lit([""]), lines(body)))
+    wrapped = df.withColumn("_heading", lines(heading)).withColumn(
+        "_lines", F.concat("_heading", F.lit([""]), lines(body))
+    )
     first_lines = F.sequence(F.lit(1), F.size("_lines"), F.lit(LINES_PER_PAGE))
     pages = F.transform(first_lines, lambda first: F.slice("_lines", first, LINES_PER_PAGE))
     layout = F.struct(pages.alias("pages"), F.size("_heading").alias("n_bold"))
@@ -35,7 +40,9 @@ def render_pdf(layout: dict) -> bytes:
     """The PDF file for one value of :func:`lay_out_pages`."""
     pages = layout["pages"]
     codes = _character_codes({character for page in pages for line in page for character in line})
-    renamed = "".join(f"{code}/{_glyph_name(letter)} " for letter, code in codes.items() if letter not in _WESTERN_CODES)
+    renamed = "".join(
+        f"{code}/{_glyph_name(letter)} " for letter, code in codes.items() if letter not in _WESTERN_CODES
+    )
     encoding = f"<</BaseEncoding/WinAnsiEncoding/Differences[{renamed}]>>"
     literals = {ord(letter): "\\" * (code in b"()\\") + chr(code) for letter, code in codes.items()}
 
@@ -52,7 +59,9 @@ def render_pdf(layout: dict) -> bytes:
         start = f"BT /Bold {FONT_SIZE} Tf {LINE_HEIGHT} TL {MARGIN} {PAGE_HEIGHT - MARGIN} Td"
         stream = zlib.compress("\n".join([start, *shown, "ET"]).encode("latin-1"))
         objects += [
-            b"<</Type/Page/Parent 2 0 R/Resources<</Font<</Plain 3 0 R/Bold 4 0 R>>>>/Contents %d 0 R>>" % (6 + 2 * place),
+            b"<</Type/Page/Parent 2 0 R/Resources<</Font<</Plain 3 0 R/Bold 4 0 R>>>>/Contents %d 0 R>>" % (
+                6 + 2 * place
+            ),
             b"<</Length %d/Filter/FlateDecode>>\nstream\n%b\nendstream" % (len(stream), stream),
         ]
 

@@ -19,7 +19,7 @@ def blank_to_null(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The pieces between runs of white space."""
-    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
+    return F.regexp_extract_all(text, F.lit(r"(?U)[^\s\x1c-\x1f]+"), 0)
 
 
 def words(text: Column | str) -> Column:

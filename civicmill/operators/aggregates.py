@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.functions.columns import quoted
+from civicmill.functions.columns import quoted, string_array
 
 
 def weighted_count(df: DataFrame, keys: Sequence[Column | str], weight: str, out: str) -> DataFrame:
@@ -34,7 +34,7 @@ def unpivot_totals(df: DataFrame, columns: Iterable[str], name: str, value: str,
     columns = list(columns)
     totals = F.expr(f"array({', '.join(map(quoted, columns))})")
     cells = df.select(*keys, F.posexplode(totals).alias("_place", value))
-    return cells.select(*keys, F.lit(columns)[F.col("_place")].alias(name), value)
+    return cells.select(*keys, string_array(columns)[F.col("_place")].alias(name), value)
 
 
 def pivot_series(
@@ -61,18 +61,18 @@ def coverage_summary(df: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     return rows.selectExpr("measure", "total", "present", "total - present AS missing")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts last by ``order_by``."""
-    return _one_per_key(df, keys, F.max_by, order_by)
+    return _one_per_key(df, keys, "max_by", order_by)
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts first by ``order_by``."""
-    return _one_per_key(df, keys, F.min_by, order_by)
+    return _one_per_key(df, keys, "min_by", order_by)
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], choose, order_by: Sequence[Column | str]) -> DataFrame:
-    # An aggregate rather than a ranking window: each task passes on one row per key, however hot the key is.
-    row = F.struct(*[name for name in df.columns if name not in keys])
-    chosen = df.groupBy(*keys).agg(choose(row, F.struct(*order_by)).alias("_row"))
-    return chosen.select(*[name if name in keys else f"_row.{name}" for name in df.columns])
+def _one_per_key(df: DataFrame, keys: Sequence[str], choose: str, order_by: Sequence[str]) -> DataFrame:
+    # One aggregate per column, so that columns which nobody reads are pruned before the shuffle.
+    rank = f"struct({', '.join(order_by)})"
+    chosen = [F.expr(f"{choose}({quoted(name)}, {rank}) AS {quoted(name)}") for name in df.columns if name not in keys]
+    return df.groupBy(*keys).agg(*chosen).select(*map(quoted, df.columns))

@@ -12,7 +12,11 @@ from civicmill.operators.partitioning import spread
 
 
 def parse_documents(
-    documents: DataFrame, keep: Sequence[str], arguments: Sequence[Column | str], parse: Callable[..., dict], fields: str
+    documents: DataFrame,
+    keep: Sequence[str],
+    arguments: Sequence[Column | str],
+    parse: Callable[..., dict],
+    fields: str,
 ) -> DataFrame:
     """Call ``parse(*arguments)`` on every row; return the ``keep`` columns, the ``fields`` (DDL) and ``error``.
 

@@ -3,10 +3,11 @@
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.functions.columns import any_flag
+from civicmill.functions.columns import any_flag, string_array
+from civicmill.operators.projections import with_evaluated
 
 
 def filter_flags(df: DataFrame, any_of: Iterable[str], all_of: Iterable[str] = ()) -> DataFrame:
@@ -33,18 +34,19 @@ def filter_in(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     return df.where(F.col(column).isin(*values))
 
 
-def substring_label(column: str, rules: Mapping[str, str]) -> Column:
-    """The label of the first needle in ``rules`` that the column contains, ignoring case; else null."""
-    text = F.lower(column)
-    return F.coalesce(*[F.when(text.contains(needle.lower()), label) for needle, label in rules.items()])
-
-
 def classify_by_substring(df: DataFrame, column: str, rules: Mapping[str, str], out: str) -> DataFrame:
-    """Add the :func:`substring_label` as ``out`` and drop the rows that have none."""
-    return df.withColumn(out, substring_label(column, rules)).where(F.col(out).isNotNull())
+    """Add as ``out`` the label of the first needle in ``rules`` that the column contains, ignoring case.
+
+    Rows that contain none are dropped.
+    """
+    lowered = with_evaluated(df, "_lowered", F.lower(column))
+    label = F.coalesce(
+        *[F.when(lowered["_lowered"].contains(needle.lower()), label) for needle, label in rules.items()]
+    )
+    return lowered.withColumn(out, label).where(F.col(out).isNotNull()).drop("_lowered")
 
 
 def recode_labels(df: DataFrame, column: str, labels: Mapping[str, str], out: str) -> DataFrame:
     """Add each code's display label as ``out``. A code without a label stands for itself."""
-    lookup = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
+    lookup = F.map_from_arrays(string_array(labels), string_array(labels.values()))
     return df.withColumn(out, F.coalesce(lookup[F.col(column)], column))

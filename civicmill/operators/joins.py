@@ -8,23 +8,34 @@ of the key, which gives them shuffles of their own, and a cheap first sort key f
 No side is forced into a broadcast: Spark broadcasts one only after checking its size.
 """
 
-import functools
-import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmill.functions.columns import quoted
 
-def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the other columns of ``right``, which has at most one row per key, to the rows of ``left``."""
-    right_keys = [f"_right_{key}" for key in keys]
-    matches = [F.xxhash64(*keys) == F.xxhash64(*right_keys)]
-    matches += [F.col(key) == F.col(right_key) for key, right_key in zip(keys, right_keys)]
+
+def lookup(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", salt_nulls_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the other columns of ``right``, which has at most one row per key, to the rows of ``left``.
+
+    A null key matches nothing, so such rows may go to any partition. Where they are common, name
+    columns that tell the rows of ``left`` apart as ``salt_nulls_by``, and they are spread evenly.
+    """
     # Equal values hash alike only if their types agree.
-    renamed = [F.col(key).cast(left.schema[key].dataType).alias(name) for key, name in zip(keys, right_keys)]
-    right = right.select("*", *renamed).drop(*keys)
-    return left.join(right, functools.reduce(operator.and_, matches), how).drop(*right_keys)
+    types, right_keys = dict(left.dtypes), [f"_right_{key}" for key in keys]
+    renamed = [f"cast({key} AS {types[key]}) AS _right_{key}" for key in keys]
+    right = right.selectExpr(*renamed, *[quoted(name) for name in right.columns if name not in keys])
+
+    left_hash = f"xxhash64({', '.join(keys)})"
+    if salt_nulls_by:
+        left_hash = (
+            f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, xxhash64({', '.join(salt_nulls_by)}), {left_hash})"
+        )
+    matches = [f"{left_hash} = xxhash64({', '.join(right_keys)})", *[f"{key} = _right_{key}" for key in keys]]
+    return left.join(right, F.expr(" AND ".join(matches)), how).drop(*right_keys)
 
 
 def having_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

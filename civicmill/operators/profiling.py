@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.functions.columns import quoted
+from civicmill.functions.columns import quoted, string_array
 from civicmill.operators.ranking import top_k_per_group
 from civicmill.operators.sets import union_batches
 from civicmill.session import run_together
@@ -53,7 +53,9 @@ def column_stats(df: DataFrame) -> dict[str, dict]:
     for name, data_type in df.dtypes:
         value = _comparable(name, data_type)
         sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
-        measures += [f"count({value})", f"count_if({value})" if data_type == "boolean" else f"hll_sketch_estimate({sketch})"]
+        measures += [
+            f"count({value})", f"count_if({value})" if data_type == "boolean" else f"hll_sketch_estimate({sketch})"
+        ]
     n_rows, *counts = df.selectExpr(*measures).first()
 
     stats = {}
@@ -89,7 +91,7 @@ def sample_values(df: DataFrame, n: int = 5, distinct_counts: Mapping[str, int]
     )
     samples = top_k_per_group(candidates, ["place"], ["value"], n)
     listed = samples.groupBy("place").agg(F.sort_array(F.collect_list("value")).alias("sample_values"))
-    return listed.select(F.lit(names)[F.col("place")].alias("column_name"), "sample_values")
+    return listed.select(string_array(names)[F.col("place")].alias("column_name"), "sample_values")
 
 
 def profile_table(df: DataFrame, n_samples: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.functions.columns import quoted
+from civicmill.functions.columns import quoted, string_array
 from civicmill.operators.aggregates import weighted_count
 
 Order = Sequence[Column | str]
@@ -46,4 +46,6 @@ def top_values(df: DataFrame, columns: Sequence[str], weight: str, out: str, k:
     cells = df.select(F.posexplode(values).alias("place", "column_value"), F.col(weight).alias("weight"))
     totals = weighted_count(cells, ["place", "column_value"], "weight", out)
     heaviest = top_k_per_group(totals, ["place"], [F.desc_nulls_last(out), F.asc_nulls_last("column_value")], k)
-    return heaviest.select(F.lit(list(columns))[F.col("place")].alias("column_name"), "sort_order", "column_value", out)
+    return heaviest.select(
+        string_array(columns)[F.col("place")].alias("column_name"), "sort_order", "column_value", out
+    )

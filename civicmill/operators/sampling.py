@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.operators.joins import lookup, lookup_as_of
+from civicmill.operators.joins import lookup
 from civicmill.sources.scratch import materialize
 
 
@@ -16,22 +16,7 @@ def sample_by_weight(df: DataFrame, group: str, weight: str, draws: int, seed: i
     """
     rows = df.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(buckets)))
     lengths = rows.groupBy(group, "_bucket").agg(F.sum(weight).alias("_length"))
-    in_group = Window.partitionBy(group)
-    line = materialize(
-        lengths.withColumn("_start", F.sum("_length").over(in_group.orderBy("_bucket")) - F.col("_length"))
-        .withColumn("_total", F.sum("_length").over(in_group))
-    )
-
-    numbered = line.where("_start = 0").select(
-        group, "_total", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw_no")
-    )
-    points = numbered.withColumn("_point", F.pmod(F.xxhash64(F.lit(seed), group, "draw_no"), F.col("_total")))
-    starts = line.selectExpr(group, "_start AS _point", "_start", "_bucket")
-    hits = materialize(
-        lookup_as_of(points, starts, [group], "_point")
-        .groupBy(group, "_bucket")
-        .agg(F.expr("collect_list(struct(draw_no, _point - _start AS _depth)) AS _draws"))
-    )
+    hits = materialize(_hit_buckets(lengths, group, draws, seed))
 
     hit_rows = lookup(rows, hits.select(group, "_bucket"), [group, "_bucket"], "left_semi")
     candidates = hit_rows.groupBy("_bucket", *df.columns).agg(F.sum(weight).alias("_length"))
@@ -39,3 +24,26 @@ def sample_by_weight(df: DataFrame, group: str, weight: str, draws: int, seed: i
     placed = candidates.withColumn("_end", F.sum("_length").over(in_bucket)).join(hits, [group, "_bucket"])
     drawn = placed.select("*", F.inline(F.expr("filter(_draws, d -> d._depth BETWEEN _end - _length AND _end - 1)")))
     return drawn.select("draw_no", *df.columns)
+
+
+def _hit_buckets(lengths: DataFrame, group: str, draws: int, seed: int) -> DataFrame:
+    """The buckets in which draws fall, each with those ``_draws`` and how deep into the bucket they fall."""
+    in_group = Window.partitionBy(group)
+    line = lengths.withColumns(
+        {
+            "_start": F.sum("_length").over(in_group.orderBy("_bucket")) - F.col("_length"),
+            "_total": F.sum("_length").over(in_group),
+        }
+    )
+    # Number 0 marks the start of a bucket. The group's first bucket also gives rise to its draws.
+    marks = line.withColumn("draw_no", F.explode(F.expr(f"sequence(0, if(_start = 0, {draws}, 0))")))
+    marks = marks.withColumn(
+        "_point", F.expr(f"if(draw_no = 0, _start, pmod(xxhash64({seed}, {group}, draw_no), _total))")
+    )
+    last_start = F.max(F.expr("if(draw_no = 0, struct(_start, _bucket), NULL)")).over(in_group.orderBy("_point"))
+    return (
+        marks.withColumn("_in", last_start)
+        .where("draw_no > 0")
+        .groupBy(group, "_in._bucket")
+        .agg(F.expr("collect_list(struct(draw_no, _point - _in._start AS _depth)) AS _draws"))
+    )

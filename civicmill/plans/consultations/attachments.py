@@ -15,34 +15,46 @@ from civicmill.plans.consultations.downloads import UNFINISHED_SUFFIX
 DEFAULT_READERS = tuple(BUILT_IN_READERS)
 
 
-def extract_document_text(files: DataFrame, readers: Sequence[str] | Mapping[str, Reader] = DEFAULT_READERS) -> DataFrame:
+def extract_document_text(
+    files: DataFrame, readers: Sequence[str] | Mapping[str, Reader] = DEFAULT_READERS
+) -> DataFrame:
     """Each file's ``status``, ``n_pages`` and ``text``, with the ``method`` that read it or the ``error``.
 
     The readers, given by name or as a mapping of your own, are tried in order until one finds more than white space.
     """
     if not isinstance(readers, Mapping):
         readers = {name: pdf_reader(name) for name in readers}
-    parsed = parse_documents(files, ["path"], ["content"], partial(_read_pdf, readers=readers), "pages array<string>, method string")
+    parsed = parse_documents(
+        files, ["path"], ["content"], partial(_read_pdf, readers=readers), "pages array<string>, method string"
+    )
     texts = parsed.withColumn("text", F.coalesce(join_text_parts("pages", strip_parts=False), F.lit("")))
     status = F.when(F.col("pages").isNull(), "unreadable").when(F.col("text") == "", "no_text").otherwise("ok")
-    return texts.select("path", status.alias("status"), F.array_size("pages").alias("n_pages"), "text", "method", "error")
+    return texts.select(
+        "path", status.alias("status"), F.array_size("pages").alias("n_pages"), "text", "method", "error"
+    )
 
 
-def attach_files(responses: DataFrame, texts: DataFrame) -> DataFrame:
+def attach_files(responses: DataFrame, texts: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Add the ``pdf_text`` of the file that each row's ``pdf_filename`` names; empty if there is none."""
     by_name = texts.select(F.col("path").alias("pdf_filename"), F.col("text").alias("pdf_text"))
-    return lookup(responses, by_name, ["pdf_filename"]).fillna("", ["pdf_text"])
+    return lookup(responses, by_name, ["pdf_filename"], salt_nulls_by=row_key).fillna("", ["pdf_text"])
 
 
 def unreadable_files(texts: DataFrame) -> DataFrame:
     """The quarantine rows for files that no reader could open."""
-    return quarantine_failures(texts, "attachment_files", F.col("path"), F.when(F.col("status") == "unreadable", F.col("status")))
+    return quarantine_failures(
+        texts, "attachment_files", F.col("path"), F.when(F.col("status") == "unreadable", F.col("status"))
+    )
 
 
 def reconcile(files: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Class every name that is stored, or is a ``file_name`` in ``mentions``, as missing, linked, unfinished or orphan."""
+    """Class every stored or mentioned ``file_name`` as missing, linked, unfinished or orphan."""
     stored = files.select(F.col("path").alias("file_name"), F.length("content").cast("bigint").alias("n_bytes"))
-    named = mentions.dropna(subset="file_name").groupBy("file_name").agg(F.count_distinct("feedback_url").alias("n_responses"))
+    named = (
+        mentions.dropna(subset="file_name")
+        .groupBy("file_name")
+        .agg(F.count_distinct("feedback_url").alias("n_responses"))
+    )
     status = (
         F.when(F.col("n_bytes").isNull(), "missing")
         .when(F.col("n_responses").isNotNull(), "linked")

@@ -23,16 +23,24 @@ STAGES = ("listings", "details", "downloads", "text", "export")
 _EXPORTED = ["name", "country", "feedback_url", "page", *DETAIL_FIELDS, "pdf_downloaded", "pdf_filename", "pdf_text"]
 
 
-def read_responses(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Every listed response with the details and the ``attachment_url`` from its page."""
-    links = listings.extract_feedback_links(read_table(spark, data, "listing_pages"))
-    return details.enrich_feedback(links, details.extract_feedback_details(read_table(spark, data, "feedback_pages")))
+def read_links(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Every listed response."""
+    return listings.extract_feedback_links(read_table(spark, data, "listing_pages"))
 
 
-def read_corpus(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Every listed response with its details, download status and attachment text."""
-    with_files = downloads.with_download_status(read_responses(spark, data), read_table(spark, data, "download_polls"))
-    return attachments.attach_files(with_files, attachments.extract_document_text(read_table(spark, data, "attachment_files")))
+def read_responses(spark: SparkSession, data: Inputs, links: DataFrame | None = None) -> DataFrame:
+    """Every listed response, or each of ``links``, with the details and the ``attachment_url`` from its page."""
+    pages = details.extract_feedback_details(read_table(spark, data, "feedback_pages"))
+    return details.enrich_feedback(read_links(spark, data) if links is None else links, pages)
+
+
+def read_corpus(spark: SparkSession, data: Inputs, links: DataFrame | None = None) -> DataFrame:
+    """Every listed response, or each of ``links``, with its details, download status and attachment text."""
+    responses = downloads.with_download_status(
+        read_responses(spark, data, links), read_table(spark, data, "download_polls")
+    )
+    texts = attachments.extract_document_text(read_table(spark, data, "attachment_files"))
+    return attachments.attach_files(responses, texts, ["run", "feedback_url"])
 
 
 def export_runs(responses: DataFrame, output: JobOutput) -> None:
@@ -94,14 +102,20 @@ class StagedCorpus:
 
     def _add_text(self) -> None:
         texts = materialize(attachments.extract_document_text(self._input("attachment_files"), self.readers))
-        self._store("text", attachments.attach_files(self.table("downloads"), texts), attachments.unreadable_files(texts))
+        self._store(
+            "text",
+            attachments.attach_files(self.table("downloads"), texts, LINK_KEY),
+            attachments.unreadable_files(texts),
+        )
 
     def _export(self) -> None:
         corpus = self.table("text")
         run_together(
             self.spark,
             lambda: export_runs(corpus, self.output),
-            lambda: self.output.report_counts(corpus, downloaded=F.col("pdf_downloaded"), with_text=F.col("pdf_text") != ""),
+            lambda: self.output.report_counts(
+                corpus, downloaded=F.col("pdf_downloaded"), with_text=F.col("pdf_text") != ""
+            ),
         )
 
     def _input(self, name: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """What each response's own page says, and joining that to the links."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicmill.functions.markup import HtmlElement, html_elements, resolve_link
 from civicmill.operators.joins import lookup

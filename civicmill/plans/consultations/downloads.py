@@ -29,7 +29,9 @@ def new_files(polls: DataFrame) -> DataFrame:
 
     baseline = F.col("listings")[0]
     gains = F.transform(
-        "listings", lambda listing: F.struct(listing.poll.alias("poll"), F.array_except(listing.pdfs, baseline.pdfs).alias("file_names"))
+        "listings", lambda listing: F.struct(
+            listing.poll.alias("poll"), F.array_except(listing.pdfs, baseline.pdfs).alias("file_names")
+        )
     )
     first_gain = F.slice(F.filter(gains, lambda gain: F.size(gain.file_names) > 0), 1, 1)
     return attempts.where(baseline.poll == 0).select(*ATTEMPT_KEY, F.inline(first_gain))
@@ -47,7 +49,7 @@ def latest_downloads(polls: DataFrame) -> DataFrame:
 
 
 def with_download_status(responses: DataFrame, polls: DataFrame) -> DataFrame:
-    """Replace ``attachment_url`` by ``pdf_downloaded`` and ``pdf_filename``. Without that link, a download does not count."""
+    """Replace ``attachment_url`` by ``pdf_downloaded`` and ``pdf_filename``. Without the link, no download counts."""
     joined = lookup(responses, latest_downloads(polls), ["feedback_url"])
     file_name = F.when(F.col("attachment_url").isNotNull(), F.col("pdf_filename"))
     kept = [name for name in responses.columns if name != "attachment_url"]
@@ -68,5 +70,7 @@ def attempt_outcomes(polls: DataFrame) -> DataFrame:
         .otherwise("pending")
     )
     return attempts.join(new_files(polls), ATTEMPT_KEY, "left").select(
-        *ATTEMPT_KEY, outcome.alias("outcome"), "n_polls", F.col("poll").alias("completed_poll"), F.array_min("file_names").alias("file_name")
+        *ATTEMPT_KEY, outcome.alias("outcome"), "n_polls", F.col("poll").alias("completed_poll"), F.array_min(
+            "file_names"
+        ).alias("file_name")
     )

@@ -1,4 +1,4 @@
-"""Entry points for the consultation tables. ``attachment_files`` and ``response_sheets`` may be folders of raw files."""
+"""Entry points for the consultation tables. ``attachment_files`` and ``response_sheets`` may be raw folders."""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,9 +12,9 @@ from civicmill.plans.consultations import (
     corpus,
     details,
     downloads,
-    listings,
     respondents,
     sheets,
+    terms,
     themes,
     user_types,
 )
@@ -29,7 +29,7 @@ from civicmill.sources.tables import Inputs, read_table
 
 def feedback_links(spark: SparkSession, data: Inputs) -> DataFrame:
     """List the respondent, country and address of every response on each crawl's listing pages."""
-    return listings.extract_feedback_links(read_table(spark, data, "listing_pages"))
+    return corpus.read_links(spark, data)
 
 
 def feedback_details(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -94,8 +94,10 @@ def consultation_attachment_status(spark: SparkSession, data: Inputs, output_dir
     """Write working copies of the sheets that say whether, and as which file, each response's PDF was downloaded."""
     output = JobOutput(spark, output_dir, "attachment_status")
     records = sheets.with_fields(_sheet_records(spark, data), "name", "feedback_url")
-    linked = lookup(records, feedback_details(spark, data).select("feedback_url", "attachment_url"), ["feedback_url"])
-    updated = materialize(downloads.with_download_status(linked, read_table(spark, data, "download_polls")))
+    pages = feedback_details(spark, data).select("feedback_url", "attachment_url")
+    with_file = downloads.with_download_status(pages, read_table(spark, data, "download_polls")).where("pdf_downloaded")
+    updated = lookup(records, with_file, ["feedback_url"], salt_nulls_by=ROW_KEY)
+    updated = materialize(updated.fillna(False, ["pdf_downloaded"]))
     downloaded = F.col("pdf_downloaded")
     _publish_sheets(
         updated,
@@ -114,7 +116,7 @@ def consultation_attachment_text(
     output = JobOutput(spark, output_dir, "attachment_text")
     texts = materialize(attachments.extract_document_text(read_table(spark, data, "attachment_files"), readers))
     records = sheets.with_fields(_sheet_records(spark, data), "name", "pdf_filename")
-    updated = materialize(attachments.attach_files(records, texts))
+    updated = materialize(attachments.attach_files(records, texts, ROW_KEY))
     _publish_sheets(
         updated,
         output,
@@ -150,19 +152,21 @@ def approx_respondent_reach(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def consultation_key_terms(spark: SparkSession, data: Inputs, k: int = 10) -> DataFrame:
     """List the words that are most typical of each consultation's responses and attachments."""
-    return themes.key_terms(themes.response_words(corpus.read_corpus(spark, data)), k)
+    return terms.key_terms(_distinct_corpus(spark, data), k)
 
 
 def consultation_themes(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, max_themes: int = 6, seed: int = 42
 ) -> DataFrame:
     """Cluster each consultation's responses by wording and store their themes; return who raises which theme."""
-    themed = themes.assign_themes(themes.response_words(corpus.read_corpus(spark, data)), max_themes, seed=seed)
-    return themes.themes_by_user_type(sink_table(themed, JobOutput(spark, output_dir, "consultation_themes").path("responses")))
+    themed = themes.assign_themes(materialize(_distinct_corpus(spark, data)), max_themes, seed=seed)
+    return themes.themes_by_user_type(
+        sink_table(themed, JobOutput(spark, output_dir, "consultation_themes").path("responses"))
+    )
 
 
 def respondent_type_model(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
-    """Learn user types from the wording of responses, save the model, and predict a type for every response with text."""
+    """Learn user types from the wording of responses, save the model, and predict one for each that has text."""
     output = JobOutput(spark, output_dir, "respondent_type_model")
     texts = user_types.labelled_texts(feedback_details(spark, data))
     texts, figures = materialize_measured(texts, training_rows=F.count_if(F.col("subset") == "train"))
@@ -179,12 +183,20 @@ def respondent_type_model(spark: SparkSession, data: Inputs, output_dir: str | N
     return predicted
 
 
+def _distinct_corpus(spark: SparkSession, data: Inputs) -> DataFrame:
+    return corpus.read_corpus(spark, data, terms.distinct_responses(corpus.read_links(spark, data)))
+
+
 def _sheet_records(spark: SparkSession, data: Inputs) -> DataFrame:
     return sheets.sheet_records(read_table(spark, data, "response_sheets"))
 
 
 def _publish_sheets(
-    records: DataFrame, output: JobOutput, values: Mapping[str, Column], counts: Mapping[str, Column], skipped: DataFrame
+    records: DataFrame,
+    output: JobOutput,
+    values: Mapping[str, Column],
+    counts: Mapping[str, Column],
+    skipped: DataFrame,
 ) -> None:
     run_together(
         output.spark,

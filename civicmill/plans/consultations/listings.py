@@ -24,7 +24,9 @@ def parse_listings(pages: DataFrame) -> DataFrame:
     """One row per run and page with its response ``links``, whether it ``loaded``, and whether it ``has_next`` page."""
     fields = "has_next boolean, links array<struct<label string, feedback_url string>>"
     pages = pages.withColumn("loaded", F.col("html").isNotNull())
-    return parse_documents(pages, [*PAGE_KEY, "loaded"], ["url", "html"], _read_listing, fields).dropDuplicates(PAGE_KEY)
+    return parse_documents(
+        pages, [*PAGE_KEY, "loaded"], ["url", "html"], _read_listing, fields
+    ).dropDuplicates(PAGE_KEY)
 
 
 def ends_crawl() -> Column:
@@ -37,7 +39,9 @@ def link_rows(parsed: DataFrame) -> DataFrame:
     links = parsed.select(*PAGE_KEY, F.posexplode("links").alias("place", "link"))
     name, country = split_name_country(F.col("link.label"))
     return links.select(
-        *PAGE_KEY, (F.col("place") + 1).alias("link_no"), name.alias("name"), country.alias("country"), "link.feedback_url"
+        *PAGE_KEY, (F.col("place") + 1).alias("link_no"), name.alias("name"), country.alias(
+            "country"
+        ), "link.feedback_url"
     )
 
 
@@ -49,7 +53,9 @@ def extract_feedback_links(pages: DataFrame) -> DataFrame:
 def failed_listings(pages: DataFrame) -> DataFrame:
     """The quarantine rows for stored listing pages that did not load."""
     failed = pages.where(F.col("html").isNull()).select(*PAGE_KEY).distinct()
-    return quarantine_failures(failed, "listing_pages", F.concat_ws("/", *PAGE_KEY), F.lit("failed"), F.lit("the page did not load"))
+    return quarantine_failures(
+        failed, "listing_pages", F.concat_ws("/", *PAGE_KEY), F.lit("failed"), F.lit("the page did not load")
+    )
 
 
 def _read_listing(url: str, page: str | None) -> dict:
@@ -59,7 +65,9 @@ def _read_listing(url: str, page: str | None) -> dict:
             continue
         link = element.attributes()
         href = link.get("href", "")
-        if _LINK_ATTRIBUTE in link and _LINK_CLASS in link.get("class", "") and all(part in href for part in _RESPONSE_HREF_PARTS):
+        if _LINK_ATTRIBUTE in link and _LINK_CLASS in link.get("class", "") and all(
+            part in href for part in _RESPONSE_HREF_PARTS
+        ):
             links.append((element.visible_text(), resolve_link(url, href)))
         if link.get("aria-label") == _NEXT_LABEL:
             has_next |= any(_NEXT_ITEM_CLASS in item.css_class() for item in element.ancestors("li"))

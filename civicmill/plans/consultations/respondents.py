@@ -15,7 +15,9 @@ _SKETCH_BITS = 14
 
 def respondent_mix(responses: DataFrame) -> DataFrame:
     """Each run's responses by country and by user type. A response listed twice counts by its first link."""
-    listed = responses.selectExpr("run", "feedback_url", "page", "link_no", "country", "user_type", "feedback_text <> '' AS has_text")
+    listed = responses.selectExpr(
+        "run", "feedback_url", "page", "link_no", "country", "user_type", "feedback_text <> '' AS has_text"
+    )
     distinct = earliest_per_key(listed, ["run", "feedback_url"], ["page", "link_no"])
     labels = distinct.unpivot(["run", "has_text"], ["country", "user_type"], "dimension", "label")
     counts = labels.groupBy("run", "dimension", "label").agg(
@@ -49,6 +51,8 @@ def estimated_reach(rows: DataFrame) -> DataFrame:
     sketches = named.where(~F.col("respondent").isin("", ANONYMOUS)).groupBy("country").agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("respondent", _SKETCH_BITS).alias("sketch")
     )
-    overall = sketches.selectExpr("'' AS country", "zeroifnull(sum(n_rows)) AS n_rows", "hll_union_agg(sketch) AS sketch")
+    overall = sketches.selectExpr(
+        "'' AS country", "zeroifnull(sum(n_rows)) AS n_rows", "hll_union_agg(sketch) AS sketch"
+    )
     scoped = sketches.withColumn("scope", F.lit("country")).unionByName(overall.withColumn("scope", F.lit("all")))
     return scoped.select("scope", "country", "n_rows", F.hll_sketch_estimate("sketch").alias("approx_respondents"))

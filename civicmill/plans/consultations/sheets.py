@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from civicmill.functions.delimited import csv_record, csv_records, quotes_are_closed
 from civicmill.operators.extraction import quarantine_failures
 from civicmill.operators.partitioning import spread
-from civicmill.sources.documents import sink_documents
+from civicmill.operators.projections import with_evaluated
+from civicmill.sources.documents import sink_lines
 
 ROW_KEY = ["path", "row_no"]
 REQUIRED_COLUMNS = ["name", "feedback_url"]
@@ -31,16 +32,17 @@ def sheet_records(sheets: DataFrame) -> DataFrame:
     A rejected sheet gives a single row, with an ``error`` and no ``row_no``.
     """
     content = F.col("content")
-    split = spread(sheets.select("path", "content")).select(
-        "path", csv_records(content).alias("records"), quotes_are_closed(content).alias("closed")
-    )
+    split = with_evaluated(spread(sheets.select("path", "content")), "records", csv_records(content))
     header = F.get("records", 0)
     lacking = F.array_except(F.lit(REQUIRED_COLUMNS), header)
     error = (
-        F.when(~F.col("closed"), "a quoted field is never closed")
+        F.when(~quotes_are_closed(content), "a quoted field is never closed")
         .when(header.isNull(), "the sheet has no header")
         .when(F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, " and ")))
-        .when(F.exists("records", lambda fields: F.size(fields) > F.size(header)), "a record has more fields than the header")
+        .when(
+            F.exists("records", lambda fields: F.size(fields) > F.size(header)),
+            "a record has more fields than the header",
+        )
     )
     checked = split.select("path", "records", header.alias("header"), error.alias("error"))
     accepted = F.when(F.col("error").isNull(), F.col("records"))
@@ -76,13 +78,15 @@ def typed_rows(records: DataFrame) -> DataFrame:
 
 def rejected_sheets(records: DataFrame) -> DataFrame:
     """The quarantine rows for sheets that were rejected whole."""
-    return quarantine_failures(records, "response_sheets", F.col("path"), F.when(F.col("error").isNotNull(), "rejected"))
+    return quarantine_failures(
+        records, "response_sheets", F.col("path"), F.when(F.col("error").isNotNull(), "rejected")
+    )
 
 
 def rewrite_sheets(records: DataFrame, folder: str, values: Mapping[str, Column]) -> DataFrame:
     """Write each accepted sheet under its own name in ``folder``, with ``values`` in place of or after its columns.
 
-    Other columns and the order of records stay. Returns the manifest of :func:`sink_documents`.
+    Other columns and the order of records stay. Returns the manifest of written files.
     A sheet is one file, so its records are streamed through one task, in order.
     """
     header = F.concat("header", F.array_except(F.lit(list(values)), "header"))
@@ -94,5 +98,5 @@ def rewrite_sheets(records: DataFrame, folder: str, values: Mapping[str, Column]
         return value
 
     fields = F.when(F.col("row_no") == 0, header).otherwise(F.transform(header, updated))
-    lines = records.dropna(subset="row_no").select(*ROW_KEY, F.concat(csv_record(fields), F.lit("\n")).alias("line"))
-    return sink_documents(lines.repartition("path").sortWithinPartitions(*ROW_KEY), folder, "path", "line")
+    lines = records.dropna(subset="row_no").select(*ROW_KEY, csv_record(fields).alias("line"))
+    return sink_lines(lines, folder, "path", "row_no", "line")

@@ -1,69 +1,51 @@
-"""What the responses to each consultation are about: key terms, and themes of similar responses.
+"""Themes of similar responses within each consultation, by spherical k-means on their telling words.
 
-Both work on one row per response and word, for all consultations at once. Nothing is ever grouped
-by consultation alone, so one with most of the responses is spread over the cluster like any other.
+All consultations are clustered at once, in joins over one row per response and word. Those rows are
+never gathered by consultation, so one with most of the responses is spread like any other. Runs,
+responses and a run's words (*terms*) are replaced by 64-bit hashes to keep the rows narrow.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.functions.text import words
-from civicmill.operators.aggregates import earliest_per_key, share_of_total
+from civicmill.operators.aggregates import share_of_total
 from civicmill.operators.joins import lookup
 from civicmill.operators.ranking import top_k_per_group
+from civicmill.plans.consultations.terms import RESPONSE_KEY, word_occurrences, word_statistics
 from civicmill.sources.scratch import materialize
 
-RESPONSE_KEY = ["run", "feedback_url"]
-
-_THEME_KEY = ["run", "theme"]
-_CENTRE_WORDS = 100
+# A word in more than this share of all responses is grammar rather than subject matter.
+_MAX_RESPONSE_SHARE = 0.12
 _LABEL_WORDS = 8
 
-
-def response_words(corpus: DataFrame) -> DataFrame:
-    """One stored row per run and response, with the ``words`` of its text and of its attachment."""
-    texts = corpus.select(*RESPONSE_KEY, "user_type", F.concat_ws(" ", "feedback_text", "pdf_text").alias("text"))
-    return materialize(texts.dropDuplicates(RESPONSE_KEY).select(*RESPONSE_KEY, "user_type", words("text").alias("words")))
-
-
-def word_rarity(responses: DataFrame) -> DataFrame:
-    """For each word, the distinct responses of all runs that use it, and its inverse document frequency."""
-    worded = responses.where(F.size("words") > 0)
-    n_worded = worded.agg(F.count_distinct("feedback_url")).scalar()
-    vocabularies = worded.select("feedback_url", F.array_distinct("words").alias("words")).dropDuplicates(["feedback_url"])
-    counts = vocabularies.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_responses"))
-    return counts.withColumn("rarity", F.log(n_worded / F.col("n_responses")))
-
-
-def key_terms(responses: DataFrame, k: int = 10) -> DataFrame:
-    """Each run's ``k`` words with the highest product of uses and rarity."""
-    uses = responses.select("run", F.explode("words").alias("word")).groupBy("run", "word").agg(F.count("*").alias("uses"))
-    scored = lookup(uses, word_rarity(responses), ["word"]).withColumn("score", F.col("uses") * F.col("rarity"))
-    leading = top_k_per_group(scored, ["run"], [F.desc("score"), "word"], k)
-    return leading.select("run", "sort_order", "word", "uses", "n_responses", "score")
+_RESPONSE = ["consultation", "response"]
+_THEME = ["consultation", "theme"]
+_RESPONSE_HASHES = ["xxhash64(run) AS consultation", "xxhash64(feedback_url) AS response"]
+_TERM_HASH = "xxhash64(run, word) AS term"
 
 
 def assign_themes(responses: DataFrame, max_themes: int = 6, iterations: int = 4, seed: int = 42) -> DataFrame:
-    """Every response with its ``theme_no`` (1 is its run's largest theme) and the ``theme_words``.
+    """Every response of a stored corpus with its ``theme_no`` (1 is its run's largest) and the ``theme_words``.
 
-    This is spherical k-means on TF-IDF vectors, run for every consultation in the same joins. A run
-    of n responses starts with about the root of n / 2 themes. Responses without a telling word have none.
+    A run of n responses starts from about the root of n / 2 of them, drawn at random. A response
+    that shares no telling word with any theme has none.
     """
-    terms = materialize(_unit_vectors(responses))
-    members = terms.select(*RESPONSE_KEY).distinct()
-    wanted = members.groupBy("run").agg(F.ceil(F.sqrt(F.count("*") / 2)).alias("n_themes"))
-    drawn = top_k_per_group(members, ["run"], [F.xxhash64(F.lit(seed), "feedback_url"), "feedback_url"], max_themes)
-    assigned = lookup(drawn, wanted, ["run"]).where("sort_order <= n_themes").selectExpr(*RESPONSE_KEY, "sort_order AS theme")
+    # A word of one response links it to no other.
+    telling = word_statistics(responses).where(
+        f"run_responses > 1 AND n_responses <= greatest({_MAX_RESPONSE_SHARE} * n_worded, 3)"
+    )
+    vocabulary = materialize(
+        telling.selectExpr(_TERM_HASH, "word", "ln(1 + n_worded / n_responses) / sqrt(run_responses) AS weight")
+    )
+    vectors = materialize(_unit_vectors(responses, vocabulary))
+
+    assigned = _seeds(vectors, max_themes, seed)
     for _ in range(iterations):
-        assigned = materialize(_nearest_centres(terms, _centres(terms, assigned)))
+        assigned = materialize(_nearest_themes(vectors, assigned, max_themes))
 
-    labels = _centres(terms, assigned).where(F.col("sort_order") <= _LABEL_WORDS).groupBy(*_THEME_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("sort_order", "word")))["word"].alias("theme_words")
-    )
-    by_size = Window.partitionBy("run").orderBy(F.desc("count"), "theme")
-    numbered = assigned.groupBy(*_THEME_KEY).count().select(*_THEME_KEY, F.row_number().over(by_size).alias("theme_no"))
-    themed = lookup(assigned, numbered.join(labels, _THEME_KEY), _THEME_KEY).drop("theme")
-    return lookup(responses.drop("words"), themed, RESPONSE_KEY)
+    themed = lookup(assigned, _described_themes(vectors, assigned, vocabulary), _THEME)
+    hashed = responses.selectExpr(*RESPONSE_KEY, "user_type", *_RESPONSE_HASHES)
+    return lookup(hashed, themed, _RESPONSE).select(*RESPONSE_KEY, "user_type", "theme_no", "theme_words")
 
 
 def themes_by_user_type(themed: DataFrame) -> DataFrame:
@@ -73,26 +55,55 @@ def themes_by_user_type(themed: DataFrame) -> DataFrame:
     return share_of_total(counts, "n_responses", "share_of_user_type", within=["run", "user_type"])
 
 
-def _unit_vectors(responses: DataFrame) -> DataFrame:
-    uses = responses.select(*RESPONSE_KEY, F.explode("words").alias("word")).groupBy(*RESPONSE_KEY, "word").count()
-    # A word of one response links it to no other, and a word of all responses tells none apart.
-    telling = word_rarity(responses).where("n_responses > 1 AND rarity > 0")
-    weights = lookup(uses, telling, ["word"], "inner").selectExpr(*RESPONSE_KEY, "word", "(1 + ln(`count`)) * rarity AS weight")
-    return _normalised(weights, RESPONSE_KEY)
+def _unit_vectors(responses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    terms = word_occurrences(responses).where("word <> before").selectExpr(*_RESPONSE_HASHES, _TERM_HASH)
+    weighted = lookup(terms, vocabulary.drop("word"), ["term"], "inner")
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*_RESPONSE)))
+    return weighted.withColumn("weight", F.col("weight") / length)
 
 
-def _centres(terms: DataFrame, assigned: DataFrame) -> DataFrame:
-    sums = lookup(terms, assigned, RESPONSE_KEY, "inner").groupBy(*_THEME_KEY, "word").agg(F.sum("weight").alias("weight"))
-    return _normalised(top_k_per_group(sums, _THEME_KEY, [F.desc(F.round("weight", 9)), "word"], _CENTRE_WORDS), _THEME_KEY)
+def _seeds(vectors: DataFrame, max_themes: int, seed: int) -> DataFrame:
+    members = vectors.select(*_RESPONSE).distinct()
+    wanted = members.groupBy("consultation").agg(F.expr("ceil(sqrt(count(*) / 2)) AS n_themes"))
+    drawn = top_k_per_group(members, ["consultation"], [F.xxhash64(F.lit(seed), "response")], max_themes)
+    return (
+        lookup(drawn, wanted, ["consultation"])
+        .where("sort_order <= n_themes")
+        .selectExpr(*_RESPONSE, "sort_order AS theme")
+    )
 
 
-def _nearest_centres(terms: DataFrame, centres: DataFrame) -> DataFrame:
-    by_word = centres.groupBy("run", "word").agg(F.expr("collect_list(struct(theme, weight AS pull)) AS themes"))
-    products = lookup(terms, by_word, ["run", "word"], "inner").select(*RESPONSE_KEY, "weight", F.inline("themes"))
-    distances = products.groupBy(*RESPONSE_KEY, "theme").agg(F.expr("round(1 - sum(weight * pull), 9) AS distance"))
-    return earliest_per_key(distances, RESPONSE_KEY, ["distance", "theme"]).drop("distance")
+def _nearest_themes(vectors: DataFrame, assigned: DataFrame, max_themes: int) -> DataFrame:
+    """Move every response to the theme whose members, summed, point most nearly its way."""
 
+    def per_theme(template: str) -> str:
+        return f"array({', '.join(template.format(place) for place in range(max_themes))})"
 
-def _normalised(weights: DataFrame, vector: list[str]) -> DataFrame:
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*vector)))
-    return weights.withColumn("weight", F.col("weight") / length)
+    members = lookup(vectors, assigned, _RESPONSE, "inner")
+    centres = materialize(
+        members.groupBy("consultation", "term").agg(
+            F.expr(per_theme("sum(if(theme = {} + 1, weight, 0))")).alias("pull")
+        )
+    )
+    lengths = centres.groupBy("consultation").agg(F.expr(per_theme("sqrt(sum(pull[{0}] * pull[{0}]))")).alias("length"))
+    products = lookup(vectors, centres, ["consultation", "term"], "inner").groupBy(*_RESPONSE).agg(
+        F.expr(per_theme("sum(weight * pull[{}])")).alias("product")
+    )
+    # Single precision hides the last digits, which depend on the order of summing.
+    cosines = lookup(products, lengths, ["consultation"]).withColumn(
+        "cosine", F.expr(per_theme("float(try_divide(product[{0}], length[{0}]))"))
+    )
+    return cosines.selectExpr(*_RESPONSE, "int(array_position(cosine, array_max(cosine))) AS theme")
+
+
+def _described_themes(vectors: DataFrame, assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    pulls = (
+        lookup(vectors, assigned, _RESPONSE, "inner").groupBy(*_THEME, "term").agg(F.expr("float(sum(weight)) AS pull"))
+    )
+    leading = lookup(top_k_per_group(pulls, _THEME, [F.desc("pull"), "term"], _LABEL_WORDS), vocabulary, ["term"])
+    labels = leading.groupBy(*_THEME).agg(
+        F.expr("sort_array(collect_list(struct(sort_order, word))).word AS theme_words")
+    )
+    by_size = Window.partitionBy("consultation").orderBy(F.desc("count"), "theme")
+    numbered = assigned.groupBy(*_THEME).count().select(*_THEME, F.row_number().over(by_size).alias("theme_no"))
+    return numbered.join(labels, _THEME)

@@ -1,40 +1,76 @@
 """Predicting a respondent's user type from the wording of the response."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words are hashed, so the model's size does not grow with the vocabulary.
-_WORD_SLOTS = 1 << 14
+from civicmill.functions.columns import string_array
+from civicmill.functions.text import words
+from civicmill.operators.joins import lookup
+from civicmill.operators.ranking import head_rows
+from civicmill.sources.scratch import materialize_measured
+
+# The model is a dense matrix of user types by words, so the vocabulary is what bounds its size.
+VOCABULARY_SIZE = 20_000
+# A word counts as telling if this many responses have it, and its chi-squared statistic lies this
+# many standard deviations above what chance would give.
+_MIN_RESPONSES = 10
+_MIN_DEVIATIONS = 4.5
 
 
 def labelled_texts(details: DataFrame) -> DataFrame:
-    """The responses that have a text, each in a ``subset``: 'unlabelled', or by its number 'test' (a fifth) or 'train'."""
+    """The responses with text, each in a ``subset``: 'unlabelled', or by its number 'test' (a fifth) or 'train'."""
     held_out = F.right("feedback_reference", F.lit(1)).isin("0", "5")
     subset = F.when(F.col("user_type") == "", "unlabelled").when(held_out, "test").otherwise("train")
-    return details.where("feedback_text <> ''").select("feedback_url", subset.alias("subset"), "user_type", "feedback_text")
+    return details.where("feedback_text <> ''").select(
+        "feedback_url", subset.alias("subset"), "user_type", "feedback_text"
+    )
+
+
+def telling_words(training: DataFrame) -> list[str]:
+    """The ``words`` whose use depends on the ``user_type``. Most only reflect the subject, and would drown these."""
+    used = training.select("user_type", F.explode(F.array_distinct("words")).alias("word"))
+    counts, measured = materialize_measured(
+        used.groupBy("user_type", "word").agg(F.count("*").alias("observed")), total=F.sum("observed")
+    )
+    shares = counts.groupBy("user_type").agg((F.sum("observed") / measured["total"]).alias("share"))
+    tested = (
+        lookup(counts, shares, ["user_type"])
+        .groupBy("word")
+        .agg(
+            F.expr("sum(observed) AS n"),
+            F.expr("sum(pow(observed, 2) / share) / sum(observed) - sum(observed) AS chi2"),
+        )
+    )
+    freedom = max(shares.count() - 1, 1)
+    telling = tested.where(
+        (F.col("n") >= _MIN_RESPONSES) & (F.col("chi2") > freedom + _MIN_DEVIATIONS * math.sqrt(2 * freedom))
+    )
+    return sorted(row.word for row in head_rows(telling, VOCABULARY_SIZE, ["word"], [F.desc("chi2"), "word"]).collect())
 
 
 def fit_classifier(training: DataFrame) -> PipelineModel:
-    """Naive Bayes on which words a ``feedback_text`` contains. It needs a single pass and no random start."""
+    """Naive Bayes on the telling words of ``feedback_text``. Without any, it always answers the commonest type."""
+    training = _with_words(training)
     stages = [
-        RegexTokenizer(inputCol="folded", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
+        CountVectorizerModel.from_vocabulary(telling_words(training) or [""], inputCol="words", outputCol="features"),
         StringIndexer(inputCol="user_type", outputCol="label", handleInvalid="keep"),
-        NaiveBayes(smoothing=1.0),
+        NaiveBayes(),
     ]
-    return Pipeline(stages=stages).fit(_case_folded(training))
+    return Pipeline(stages=stages).fit(training)
 
 
 def predict_user_types(model: PipelineModel | None, responses: DataFrame) -> DataFrame:
     """Add ``predicted_type``; it is null only without a model."""
     if model is None:
         return responses.withColumn("predicted_type", F.lit(None).cast("string"))
-    user_types = F.lit(model.stages[-2].labels)
+    user_types = string_array(model.stages[-2].labels)
     predicted = user_types[F.col("prediction").cast("int")]
-    return model.transform(_case_folded(responses)).select(*responses.columns, predicted.alias("predicted_type"))
+    return model.transform(_with_words(responses)).select(*responses.columns, predicted.alias("predicted_type"))
 
 
 def held_out_accuracy(model: PipelineModel, predicted: DataFrame) -> dict:
@@ -51,6 +87,6 @@ def held_out_accuracy(model: PipelineModel, predicted: DataFrame) -> dict:
     )
 
 
-def _case_folded(responses: DataFrame) -> DataFrame:
-    # Through both cases, so that ß, ẞ and SS, or σ and ς, end up alike.
-    return responses.withColumn("folded", F.upper(F.lower("feedback_text")))
+def _with_words(responses: DataFrame) -> DataFrame:
+    # Through both cases first, so that ß, ẞ and SS end up alike.
+    return responses.withColumn("words", words(F.upper(F.lower("feedback_text"))))

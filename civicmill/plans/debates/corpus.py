@@ -77,12 +77,16 @@ def export_csv(corpus: DataFrame, output: JobOutput) -> None:
 def export_texts(corpus: DataFrame, output: JobOutput) -> DataFrame:
     """Write ``<urn>.txt`` for every speech; return each document with its size and any error."""
     documents = compose_documents(corpus).select(
-        "urn", F.concat("urn", F.lit(".txt")).alias("file_name"), F.concat_ws("\n\n", "heading", "body").alias("document")
+        "urn", F.concat("urn", F.lit(".txt")).alias("file_name"), F.concat_ws(
+            "\n\n", "heading", "body"
+        ).alias("document")
     )
     written = sink_documents(documents, output.path("documents"), "file_name", "document")
     manifest = output.store_manifest(written, "documents")
     return lookup(
-        documents.withColumn("n_bytes", F.octet_length("document").cast("bigint")), manifest.drop("n_bytes"), ["file_name"]
+        documents.withColumn(
+            "n_bytes", F.octet_length("document").cast("bigint")
+        ), manifest.drop("n_bytes"), ["file_name"]
     )
 
 
@@ -92,7 +96,9 @@ def export_pdfs(corpus: DataFrame, output: JobOutput) -> DataFrame:
     documents = documents.withColumn("file_name", F.concat("urn", F.lit(".pdf")))
     written = sink_documents(documents, output.path("pdfs"), "file_name", "layout", render_pdf)
     manifest = output.store_manifest(written, "pdfs")
-    return lookup(documents.select("urn", "file_name", F.size("layout.pages").alias("n_pages")), manifest, ["file_name"])
+    return lookup(
+        documents.select("urn", "file_name", F.size("layout.pages").alias("n_pages")), manifest, ["file_name"]
+    )
 
 
 def append_new_files(store: Store, files: DataFrame, numbering: Numbering) -> None:

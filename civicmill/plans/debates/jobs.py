@@ -31,7 +31,11 @@ def debate_speeches(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def debate_corpus(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, numbering: Numbering = Numbering(), pdfs: bool = False
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    numbering: Numbering = Numbering(),
+    pdfs: bool = False,
 ) -> DataFrame:
     """Give every speech a URN and export the corpus as CSV and as one document per speech; report skipped files."""
     output = JobOutput(spark, output_dir, "debate_corpus")
@@ -128,7 +132,9 @@ def approx_frequent_phrases(
     return wording.frequent_phrases(_speeches(spark, data), min_share, max_error)
 
 
-def debate_topics(spark: SparkSession, data: Inputs, output_dir: str | None = None, k: int = 20, seed: int = 42) -> DataFrame:
+def debate_topics(
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, k: int = 20, seed: int = 42
+) -> DataFrame:
     """Find ``k`` topics and store their leading words; return every speech's mix of them and its main one."""
     tokenized = materialize(_speeches(spark, data).select(*SPEECH_KEY, "lg", words("text").alias("words")))
     model = topics.fit_topics(tokenized, k, seed)

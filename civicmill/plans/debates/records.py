@@ -23,7 +23,9 @@ _DECLARED_CHARSET = re.compile(rb"""encoding=["']([^"']+)["']""")
 _SPEAKER_ATTRIBUTES = ("PP", "LG", "MEPID", "LIB", "SPEAKER_TYPE")
 _FILE_FIELDS = """
     status string, charset string, damaged boolean,
-    speeches array<struct<pp string, lg string, mepid string, lib string, speaker_type string, paragraphs array<string>>>
+    speeches array<struct<
+        pp string, lg string, mepid string, lib string, speaker_type string, paragraphs array<string>
+    >>
 """
 
 
@@ -59,7 +61,7 @@ def extract_interventions(decoded: DataFrame) -> DataFrame:
 
 
 def filename_metadata(df: DataFrame) -> DataFrame:
-    """Add ``ep_agenda_item`` and the unvalidated ``debate_date`` from a ``path`` like 'CRE-9-2022-07-04-ITM-015_EN.xml'."""
+    """Add ``ep_agenda_item`` and the unvalidated ``debate_date`` from a name like 'CRE-9-2022-07-04-ITM-015_EN.xml'."""
     items = df.withColumn("ep_agenda_item", F.expr("replace(replace(path, '.xml'), '_EN')"))
     pieces = F.split("ep_agenda_item", "-")
     day_first = F.concat_ws(".", pieces[4], pieces[3], pieces[2])

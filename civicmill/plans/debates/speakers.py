@@ -31,7 +31,9 @@ def activity(speeches: DataFrame) -> DataFrame:
 
 def monthly_group_shares(speeches: DataFrame) -> DataFrame:
     """Each group's speeches, speakers, words and share of all words, per month of debate."""
-    months = speeches.withColumn("debate_month", F.trunc(dotted_date("debate_date"), "month")).dropna(subset="debate_month")
+    months = speeches.withColumn(
+        "debate_month", F.trunc(dotted_date("debate_date"), "month")
+    ).dropna(subset="debate_month")
     totals = months.groupBy("debate_month", "pp").agg(
         F.count("*").alias("n_speeches"),
         F.count_distinct(_unless_empty("mepid")).alias("n_speakers"),

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmill.functions.columns import string_array
 from civicmill.operators.joins import lookup
 from civicmill.operators.ranking import head_rows
 from civicmill.sources.scratch import materialize_measured
@@ -16,8 +17,8 @@ VOCABULARY_SIZE = 20_000
 # A word in more than this share of a language's speeches is grammar rather than subject matter.
 _MAX_SPEECH_SHARE = 0.12
 _MIN_SPEECHES = 3
-_UPDATES = 30
-_SPEECHES_PER_UPDATE = 4000
+_UPDATES = 20
+_SPEECHES_PER_UPDATE = 2000
 
 
 def topic_vocabulary(tokenized: DataFrame) -> list[str]:
@@ -28,7 +29,9 @@ def topic_vocabulary(tokenized: DataFrame) -> list[str]:
     """
     occurrences = tokenized.select("lg", F.explode(F.array_distinct("words")).alias("word"))
     counts = occurrences.groupBy("lg", "word").agg(F.count("*").alias("speeches"))
-    in_main_language = counts.groupBy("word").agg(F.max(F.struct("speeches", "lg")).alias("main")).select("word", "main.*")
+    in_main_language = (
+        counts.groupBy("word").agg(F.max(F.struct("speeches", "lg")).alias("main")).select("word", "main.*")
+    )
     languages = tokenized.groupBy("lg").agg(F.count("*").alias("language_speeches"))
     most = F.greatest(F.col("language_speeches") * _MAX_SPEECH_SHARE, F.lit(_MIN_SPEECHES))
     topical = lookup(in_main_language, languages, ["lg"]).where(F.col("speeches").between(_MIN_SPEECHES, most))
@@ -44,14 +47,16 @@ def fit_topics(tokenized: DataFrame, k: int, seed: int) -> PipelineModel | None:
     vectors, measured = materialize_measured(counter.transform(tokenized).select("features"), speeches=F.count("*"))
     # Each update draws a fresh batch; together they pass over the corpus at least once.
     batch_share = min(1.0, max(_SPEECHES_PER_UPDATE / measured["speeches"], 1 / _UPDATES))
-    lda = LDA(k=k, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, topicDistributionCol="mix")
+    lda = LDA(
+        k=k, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, topicDistributionCol="mix"
+    )
     return PipelineModel([counter, lda.fit(vectors)])
 
 
 def describe_topics(model: PipelineModel, n_words: int = 10) -> DataFrame:
     """One row per topic with its leading words and their weights."""
     counter, lda = model.stages
-    vocabulary = F.split(F.lit(" ".join(counter.vocabulary)), " ")
+    vocabulary = string_array(counter.vocabulary)
     return lda.describeTopics(n_words).select(
         (F.col("topic") + 1).alias("topic_no"),
         F.transform("termIndices", lambda index: vocabulary[index]).alias("topic_words"),
@@ -63,11 +68,18 @@ def assign_topics(model: PipelineModel | None, tokenized: DataFrame) -> DataFram
     """Each speech's ``topic_mix`` and main topic. They are null for a speech with no word of the vocabulary."""
     speech = [name for name in tokenized.columns if name != "words"]
     if model is None:
-        types = {"topic_mix": "array<double>", "topic_no": "int", "topic_share": "double", "topic_words": "array<string>"}
-        return tokenized.select(*speech, *[F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()])
+        types = {
+            "topic_mix": "array<double>", "topic_no": "int", "topic_share": "double", "topic_words": "array<string>"
+        }
+        return tokenized.select(
+            *speech, *[F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()]
+        )
     shares = model.transform(tokenized).select(*speech, vector_to_array(F.col("mix")).alias("shares"))
     mixes = shares.select(*speech, F.when(F.array_max("shares") > 0, F.col("shares")).alias("topic_mix"))
     main = mixes.withColumns(
-        {"topic_no": F.array_position("topic_mix", F.array_max("topic_mix")).cast("int"), "topic_share": F.array_max("topic_mix")}
+        {
+            "topic_no": F.array_position("topic_mix", F.array_max("topic_mix")).cast("int"),
+            "topic_share": F.array_max("topic_mix"),
+        }
     )
     return lookup(main, describe_topics(model).drop("word_weights"), ["topic_no"])

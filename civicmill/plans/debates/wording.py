@@ -19,7 +19,9 @@ _SKETCHES_PER_MERGE = 256
 
 def with_term_matches(speeches: DataFrame, terms: Sequence[str], context_words: int = 5) -> DataFrame:
     """Add ``matches``: for each term that a speech has as whole words, its hits, first place and context."""
-    sought = F.array(*[F.struct(F.lit(term).alias("term"), words(F.lit(term)).alias("words")) for term in dict.fromkeys(terms)])
+    sought = F.array(
+        *[F.struct(F.lit(term).alias("term"), words(F.lit(term)).alias("words")) for term in dict.fromkeys(terms)]
+    )
     spaced = F.col("_spaced")
 
     def padded(some_words):
@@ -49,7 +51,9 @@ def distinctive_words(speeches: DataFrame, language: str = "EN", min_uses: int =
     occurrences = used.select("pp", F.explode(words("text")).alias("word"))
     counts = materialize(occurrences.groupBy("pp", "word").agg(F.count("*").alias("uses")))
     vocabulary, corpus = materialize_measured(
-        counts.groupBy("word").agg(F.sum("uses").alias("all_uses")), words=F.count("*"), uses=F.zeroifnull(F.sum("all_uses"))
+        counts.groupBy("word").agg(F.sum("uses").alias("all_uses")), words=F.count("*"), uses=F.zeroifnull(
+            F.sum("all_uses")
+        )
     )
 
     candidates = lookup(counts.where(F.col("uses") >= min_uses), vocabulary, ["word"])

@@ -15,7 +15,9 @@ def amendment_links(notices: DataFrame) -> DataFrame:
     A title that amends no other act gives a null ``target``, so that every catalogued act appears.
     """
     amended = F.array_remove(cited_acts("title", after="amending "), F.col("celex"))
-    links = notices.where("celex <> ''").select(F.col("celex").alias("source"), F.explode_outer(amended).alias("target"))
+    links = notices.where("celex <> ''").select(
+        F.col("celex").alias("source"), F.explode_outer(amended).alias("target")
+    )
     return materialize(links.distinct())
 
 
@@ -32,9 +34,17 @@ def families(links: DataFrame) -> DataFrame:
     relatives = connected_components(links.dropna()).toDF("celex", "family")
     sizes = relatives.groupBy("family").agg(F.count("*").alias("n_others"))
     acts = lookup(_acts(links), relatives, ["celex"]).withColumn("family", F.coalesce("family", "celex"))
-    return lookup(acts, sizes, ["family"]).selectExpr("celex", "family", "zeroifnull(n_others) + 1 AS family_size", "catalogued")
+    return lookup(acts, sizes, ["family"]).selectExpr(
+        "celex", "family", "zeroifnull(n_others) + 1 AS family_size", "catalogued"
+    )
 
 
 def _acts(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("stack(2, source, true, target IS NOT NULL, target, false, false) AS (celex, catalogued, amends)")
-    return ends.dropna().groupBy("celex").agg(F.bool_or("catalogued").alias("catalogued"), F.bool_or("amends").alias("amends"))
+    ends = links.selectExpr(
+        "stack(2, source, true, target IS NOT NULL, target, false, false) AS (celex, catalogued, amends)"
+    )
+    return (
+        ends.dropna()
+        .groupBy("celex")
+        .agg(F.bool_or("catalogued").alias("catalogued"), F.bool_or("amends").alias("amends"))
+    )

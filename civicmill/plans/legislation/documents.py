@@ -18,7 +18,9 @@ DOCUMENT_COLUMNS = ["cellar_id", *DOCUMENT_FIELDS, "first_seen", "last_seen", "n
 
 def current_documents(notices: DataFrame) -> DataFrame:
     """One row per ``cellar_id`` with the values of its latest ``sighting``, and when and how often it was seen."""
-    sightings = notices.where("cellar_id <> ''").withColumn("sighting", F.struct("fetched_at", "run", "page", "notice_no"))
+    sightings = notices.where("cellar_id <> ''").withColumn(
+        "sighting", F.struct("fetched_at", "run", "page", "notice_no")
+    )
     return _latest(sightings, first_seen=F.min("fetched_at"), n_runs=F.count_distinct("run"))
 
 
@@ -56,7 +58,9 @@ def counts_by_institution_year(documents: DataFrame) -> DataFrame:
 def run_changes(audited: DataFrame) -> DataFrame:
     """The documents that each run added, removed or changed against the run of the same search before it."""
     runs = earliest_per_key(audited.select("run", "page", "search_query", "fetched_at"), ["run"], ["page"])
-    ordered = previous_value(runs, ["search_query"], ["fetched_at", "run"], hour_number("fetched_at"), F.col("run"), "previous_run")
+    ordered = previous_value(
+        runs, ["search_query"], ["fetched_at", "run"], hour_number("fetched_at"), F.col("run"), "previous_run"
+    )
     comparisons = materialize(ordered.select("run", "search_query", "previous_run").dropna(subset="previous_run"))
 
     # A notice takes part in at most two comparisons: as new in its own run's, and as old in the next run's.

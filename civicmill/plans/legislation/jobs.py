@@ -61,7 +61,9 @@ def legislation_upsert(
 
 def legislation_by_institution_year(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Count each institution's regulations, directives, decisions and other documents by year."""
-    return documents.counts_by_institution_year(documents.current_documents(search.catalogue(_pages(spark, data, namespace))))
+    return documents.counts_by_institution_year(
+        documents.current_documents(search.catalogue(_pages(spark, data, namespace)))
+    )
 
 
 def legislation_run_changes(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:

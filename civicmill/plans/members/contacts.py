@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from civicmill.functions.markup import html_elements
 from civicmill.functions.names import name_slug, profile_url
 from civicmill.operators.joins import lookup
+from civicmill.operators.projections import with_evaluated
 from civicmill.operators.snapshots import parse_current_pages
+from civicmill.plans.members.lists import MEMBER_KEY
 
 PROFILE_BASE_URL = "https://parliament.example/meps/en"
 
 
 def with_profile_urls(members: DataFrame, base_url: str = PROFILE_BASE_URL) -> DataFrame:
     """Add each member's ``url_name`` and ``profile_url``."""
-    named = members.withColumn("url_name", name_slug("full_name"))
+    named = with_evaluated(members, "url_name", name_slug("full_name"))
     return named.withColumn("profile_url", profile_url(base_url, "member_id", "url_name"))
 
 
@@ -25,7 +27,7 @@ def extract_contact_email(snapshots: DataFrame) -> DataFrame:
 
 def enrich_contacts(members: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``email`` by ``profile_url``. Members without a page keep their row."""
-    return lookup(members, contacts, ["profile_url"])
+    return lookup(members, contacts, ["profile_url"], salt_nulls_by=MEMBER_KEY)
 
 
 def _read_profile(_url: str, page: str) -> dict:

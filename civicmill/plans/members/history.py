@@ -22,7 +22,9 @@ def member_versions(members: DataFrame) -> DataFrame:
     compared = previous_value(sightings, value=F.col("details"), out="before", **in_time)
     changes = materialize(compared.where("NOT (details <=> before)").select("member_id", "fetched_at", "details"))
     versions = total_before(changes, value=F.lit(1), out="earlier", **in_time).select(
-        "member_id", (F.col("earlier") + 1).cast("int").alias("version_no"), "details.*", F.col("fetched_at").alias("valid_from")
+        "member_id", (F.col("earlier") + 1).cast("int").alias("version_no"), "details.*", F.col("fetched_at").alias(
+            "valid_from"
+        )
     )
     successors = versions.selectExpr("member_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return lookup(versions, successors, ["member_id", "version_no"])
@@ -36,7 +38,9 @@ def merge_lists(store: Store, feeds: DataFrame) -> None:
     parsed = materialize(parse_lists(lacking_key(feeds, store.rows("lists", "feed_id bigint"), ["feed_id"])))
     new = member_rows(parsed).where(F.col("member_id").isNotNull()).drop("further_fields")
     known = having_key(store.rows("sightings", new.schema).drop("load_no"), new, ["member_id"])
-    store.commit(lists=parsed.select("feed_id", "error"), sightings=new, history=member_versions(new.unionByName(known)))
+    store.commit(
+        lists=parsed.select("feed_id", "error"), sightings=new, history=member_versions(new.unionByName(known))
+    )
 
 
 def read_history(store: Store) -> DataFrame:

@@ -50,7 +50,9 @@ def with_further_columns(members: DataFrame) -> DataFrame:
     ``MAX_FURTHER_COLUMNS``, stays in ``further_fields``, which then becomes JSON.
     """
     fields = members.select(F.explode(F.map_keys("further_fields")).alias("field")).groupBy("field").count()
-    found = [row.field for row in head_rows(fields, MAX_FURTHER_COLUMNS + 1, ["field"], [F.desc("count"), "field"]).collect()]
+    found = [
+        row.field for row in head_rows(fields, MAX_FURTHER_COLUMNS + 1, ["field"], [F.desc("count"), "field"]).collect()
+    ]
     columns = {name.lower(): None for name in members.columns}
     for field in found[:MAX_FURTHER_COLUMNS]:
         columns.setdefault(field.lower(), field)
@@ -59,7 +61,9 @@ def with_further_columns(members: DataFrame) -> DataFrame:
     widened = members.withColumns({field: F.col("further_fields")[field] for field in promoted})
     if len(promoted) == len(found):
         return widened.drop("further_fields")
-    return widened.withColumn("further_fields", F.to_json(F.map_filter("further_fields", lambda name, _: ~name.isin(promoted))))
+    return widened.withColumn(
+        "further_fields", F.to_json(F.map_filter("further_fields", lambda name, _: ~name.isin(promoted)))
+    )
 
 
 def skipped_lists(parsed: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from civicmill.plans.moderation import deliveries, mixes, models, reports, trend
 from civicmill.plans.moderation.facts import ACTIONS, DEFAULTS, Settings, attributed
 from civicmill.plans.moderation.publishing import publish_report, publish_suite
 from civicmill.plans.outputs import JobOutput
-from civicmill.session import run_together
 from civicmill.sources.moderation_schema import CATEGORY_LABELS, CODE_LABELS, KEYWORD_LABELS
 from civicmill.sources.scratch import materialize_measured
 from civicmill.sources.sinks import sink_csv, sink_table
@@ -133,7 +132,9 @@ def moderation_top_values(
 
 def moderation_preview(spark: SparkSession, data: Inputs, k: int = 5) -> DataFrame:
     """Show the rows that stand for the most decisions."""
-    rows = read_moderation(spark, data).select("platform_name", "application_date", "created_at", F.col("count").alias(ACTIONS))
+    rows = read_moderation(spark, data).select(
+        "platform_name", "application_date", "created_at", F.col("count").alias(ACTIONS)
+    )
     ties = [F.asc_nulls_last(name) for name in ("application_date", "platform_name", "created_at")]
     return top_k(rows, [F.desc_nulls_last(ACTIONS), *ties], k).select("sort_order", *rows.columns)
 
@@ -206,7 +207,9 @@ def removal_monthly_change(spark: SparkSession, data: Inputs, settings: Settings
     return trends.monthly_change(read_moderation(spark, data), settings)
 
 
-def removal_forecast(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, months_ahead: int = 3) -> DataFrame:
+def removal_forecast(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, months_ahead: int = 3
+) -> DataFrame:
     """Project each platform's removals into the next months, assuming steady growth."""
     return trends.forecast(read_moderation(spark, data), settings, months_ahead)
 
@@ -236,7 +239,7 @@ def platform_clusters(spark: SparkSession, data: Inputs, k: int = 5, seed: int =
 def automation_model(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, test_from: dt.date = dt.date(2026, 1, 1)
 ) -> DataFrame:
-    """Learn from decisions before ``test_from`` which ones are fully automated, save the model, and score the later ones."""
+    """Learn which decisions before ``test_from`` were fully automated, save the model, and score the later ones."""
     output = JobOutput(spark, output_dir, "automation_model")
     examples, training = materialize_measured(
         models.automation_examples(read_moderation(spark, data), held_out=F.col("application_date") >= test_from),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.functions.columns import any_flag
+from civicmill.functions.columns import any_flag, string_array
 from civicmill.operators.aggregates import flag_totals, unpivot_totals, weighted_count
+from civicmill.operators.projections import with_evaluated
 from civicmill.operators.ranking import top_k_per_group
 from civicmill.plans.moderation.facts import (
     ACTIONS,
@@ -32,7 +33,9 @@ def category_mix(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     share = F.col(ACTIONS) / F.col("total")
     # One row per category.
     compared = cells.where(F.col(ACTIONS) > 0).join(F.broadcast(overall), "flag")
-    return compared.select("platform_name", "flag", ACTIONS, share.alias("share"), (share / F.col("overall_share")).alias("lift"))
+    return compared.select(
+        "platform_name", "flag", ACTIONS, share.alias("share"), (share / F.col("overall_share")).alias("lift")
+    )
 
 
 def monthly_top_keywords(facts: DataFrame, settings: Settings = DEFAULTS, k: int = 5) -> DataFrame:
@@ -51,10 +54,12 @@ def keyword_overlaps(facts: DataFrame) -> DataFrame:
     Only those combinations are unfolded into pairs, of which the keyword list allows 1,485.
     """
     flags = sorted(KEYWORD_LABELS)
-    packed = F.expr(" + ".join(f"if({flag}, {1 << bit}L, 0L)" for bit, flag in enumerate(flags))).alias("packed")
+    packed = F.expr(" | ".join(f"if({flag}, {1 << bit}L, 0L)" for bit, flag in enumerate(flags))).alias("packed")
     combinations = weighted_count(removals(facts).where(F.col("count") > 0), [packed], "count", ACTIONS)
     unfolded = (
-        combinations.withColumn("flags", F.filter(F.lit(flags), lambda _, bit: F.bit_get("packed", bit) == 1))
+        with_evaluated(
+            combinations, "flags", F.filter(string_array(flags), lambda _, bit: F.bit_get("packed", bit) == 1)
+        )
         .withColumn("flag_a", F.explode("flags"))
         .withColumn("flag_b", F.explode(F.filter("flags", lambda flag: flag >= F.col("flag_a"))))
     )

@@ -46,7 +46,9 @@ def automation_examples(facts: DataFrame, held_out: Column) -> DataFrame:
 
 def fit_automation_model(examples: DataFrame) -> PipelineModel:
     """A logistic regression on hashed features, which also scores platforms it has never seen."""
-    outcomes = examples.selectExpr(*AUTOMATION_FEATURES, "stack(2, 1D, n_fully, 0D, n_rows - n_fully) AS (label, weight)")
+    outcomes = examples.selectExpr(
+        *AUTOMATION_FEATURES, "stack(2, 1D, n_fully, 0D, n_rows - n_fully) AS (label, weight)"
+    )
     hasher = FeatureHasher(inputCols=AUTOMATION_FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(
         family="binomial", weightCol="weight", probabilityCol="chances", regParam=0.002, maxIter=30, tol=1e-4
@@ -71,7 +73,11 @@ def automation_losses(scored: DataFrame, training_share: float) -> dict:
         return -F.sum(F.col("n_fully") * F.log(probability) + misses * F.log1p(-probability)) / F.sum("n_rows")
 
     constant = F.lit(min(max(training_share, _PROBABILITY_MARGIN), 1 - _PROBABILITY_MARGIN))
-    return scored.agg(loss(F.col("probability")).alias("test_loss"), loss(constant).alias("constant_loss")).first().asDict()
+    return (
+        scored.agg(loss(F.col("probability")).alias("test_loss"), loss(constant).alias("constant_loss"))
+        .first()
+        .asDict()
+    )
 
 
 def category_profiles(facts: DataFrame) -> DataFrame:
@@ -100,7 +106,9 @@ def cluster_platforms(profiles: DataFrame, k: int = 5, seed: int = 42) -> DataFr
     # At most k rows.
     numbered = F.broadcast(clusters.withColumn("cluster_no", F.row_number().over(Window.orderBy("first_name"))))
     distance = F.expr("sqrt(aggregate(zip_with(profile, centre, (p, c) -> (p - c) * (p - c)), 0D, (a, b) -> a + b))")
-    return assigned.join(numbered, "cluster").select("platform_name", "category_actions", "cluster_no", distance.alias("distance"))
+    return assigned.join(numbered, "cluster").select(
+        "platform_name", "category_actions", "cluster_no", distance.alias("distance")
+    )
 
 
 def _best_k_means(profiles: DataFrame, partitions: int, k: int, seed: int) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import weighted_count
-from civicmill.operators.filters import substring_label
 from civicmill.operators.sets import union_batches
 from civicmill.plans.moderation import reports
 from civicmill.plans.moderation.facts import ACTIONS, MONTH, Settings, in_recent_period, removals
@@ -68,7 +67,9 @@ def publish_suite(facts: DataFrame, settings: Settings, output: JobOutput) -> Da
 
     def publish_family(summary: DataFrame, names: list[str]) -> dict[str, DataFrame]:
         summary = materialize(summary)
-        tables = run_together(output.spark, *[partial(publish_report, name, summary, settings, output) for name in names])
+        tables = run_together(
+            output.spark, *[partial(publish_report, name, summary, settings, output) for name in names]
+        )
         return dict(zip(names, tables))
 
     flags = [*CATEGORY_LABELS, *KEYWORD_LABELS]
@@ -83,15 +84,15 @@ def publish_suite(facts: DataFrame, settings: Settings, output: JobOutput) -> Da
 
 
 def _condensed_removals(facts: DataFrame, settings: Settings) -> DataFrame:
-    """A few thousand facts that give the same removal reports as all of them.
+    """A few facts per platform and month that give the same removal reports as all of them.
 
-    Weights add up, so rows that no report tells apart can be merged: a name becomes its reported
-    platform, and a date moves back to the last month start or period boundary.
+    Weights add up, so rows that no report tells apart can be merged: each date is moved back to
+    the last start of a month or boundary of a period.
     """
     applied = F.col("application_date")
     boundaries = [F.when(applied >= day, day) for day in (settings.series_start, settings.series_end)]
     keys = [
-        substring_label("platform_name", settings.platform_rules).alias("platform_name"),
+        "platform_name",
         F.when(F.col("content_date") >= settings.content_since, settings.content_since).alias("content_date"),
         F.greatest(F.trunc(applied, "month"), *boundaries).alias("application_date"),
         *REMOVAL_FLAGS,

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.operators.aggregates import flag_totals, pivot_series, share_of_total, unpivot_totals
+from civicmill.operators.aggregates import flag_totals, pivot_series, share_of_total, unpivot_totals, weighted_count
 from civicmill.operators.filters import classify_by_substring, filter_date_range, filter_flags, filter_in, recode_labels
 from civicmill.operators.joins import rate_per_million
 from civicmill.operators.ranking import sort_report, top_k
@@ -28,8 +28,8 @@ RATE = "actions_per_million_users"
 def platform_totals(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Removals of recently posted content per reported platform, largest total first."""
     recent_content = filter_date_range(removals(facts), "content_date", settings.content_since)
-    totals = actions_by(on_reported_platforms(recent_content, settings), ["platform"])
-    return sort_report(with_user_rate(totals, settings), [F.desc_nulls_last(ACTIONS), "platform"])
+    rates = _platform_rates(actions_by(recent_content, ["platform_name"]), [], settings)
+    return sort_report(rates, [F.desc_nulls_last(ACTIONS), "platform"])
 
 
 def platform_series(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,8 +106,14 @@ def with_user_rate(totals: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _monthly_rates(facts: DataFrame, settings: Settings) -> DataFrame:
-    reported = on_reported_platforms(in_series_period(removals(facts), settings), settings)
-    return with_user_rate(monthly_actions(reported, ["platform"]), settings)
+    by_name = monthly_actions(in_series_period(removals(facts), settings), ["platform_name"])
+    return _platform_rates(by_name, [MONTH], settings)
+
+
+def _platform_rates(by_name: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+    # Names are matched after summing: once per spelling instead of once per fact.
+    totals = weighted_count(on_reported_platforms(by_name, settings), [*keys, "platform"], ACTIONS, ACTIONS)
+    return with_user_rate(totals, settings)
 
 
 def _by_code(facts: DataFrame, settings: Settings, code: str, label: str, direction: Column) -> DataFrame:

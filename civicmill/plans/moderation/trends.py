@@ -27,12 +27,16 @@ from civicmill.sources.scratch import materialize
 
 def automation_trend(facts: DataFrame, settings: Settings = DEFAULTS, rolling_months: int = 3) -> DataFrame:
     """Each platform's share of fully automated decisions per month, and over the last calendar months."""
-    coded = filter_in(in_series_period(attributed(facts), settings), "automated_decision", CODE_LABELS["automated_decision"])
+    coded = filter_in(
+        in_series_period(attributed(facts), settings), "automated_decision", CODE_LABELS["automated_decision"]
+    )
     fully = F.when(F.col("automated_decision") == FULLY_AUTOMATED, F.col("count")).otherwise(0)
     months = coded.groupBy("platform_name", application_month()).agg(
         F.sum("count").alias(ACTIONS), F.sum(fully).alias("fully_actions")
     )
-    rolling = Window.partitionBy("platform_name").orderBy(_month_number(MONTH, settings)).rangeBetween(1 - rolling_months, 0)
+    rolling = (
+        Window.partitionBy("platform_name").orderBy(_month_number(MONTH, settings)).rangeBetween(1 - rolling_months, 0)
+    )
     return months.withColumns(
         {
             "fully_share": F.col("fully_actions") / F.col(ACTIONS),
@@ -65,7 +69,9 @@ def forecast(facts: DataFrame, settings: Settings = DEFAULTS, months_ahead: int
     fitted = (
         _monthly_removals(facts, settings)
         .groupBy("platform_name")
-        .agg(F.count("*").cast("int").alias("n_months"), F.regr_intercept(y, x).alias("a"), F.regr_slope(y, x).alias("b"))
+        .agg(
+            F.count("*").cast("int").alias("n_months"), F.regr_intercept(y, x).alias("a"), F.regr_slope(y, x).alias("b")
+        )
         .where(F.col("n_months") >= min_months)
     )
     ahead = F.array(*[F.add_months(F.lit(settings.last_month), step + 1) for step in range(months_ahead)])

@@ -26,7 +26,9 @@ def rule_violations() -> dict[str, Column]:
         "dates": F.expr("(content_date <= application_date) IS NOT TRUE"),
         "category": count_flags(CATEGORY_LABELS) != 1,
         "keywords": count_flags(KEYWORD_LABELS) > MAX_KEYWORDS,
-        "code": functools.reduce(operator.or_, unlisted).eqNullSafe(True),
+        # The lambda also keeps a filter on these rules out of the scan's generated method, which
+        # with all 82 columns would grow too long for the JVM to compile.
+        "code": F.exists(F.array(*unlisted), lambda is_unlisted: is_unlisted).eqNullSafe(True),
     }
 
 

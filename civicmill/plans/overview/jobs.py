@@ -27,7 +27,9 @@ def extraction_quarantine(
     """Store one table of all files and pages that cannot be used, each with the reason."""
     checks = {
         "debate_files": lambda files: records.skipped_files(records.decode_payloads(files, with_text=False)),
-        "search_responses": lambda pages: search.skipped_pages(search.audited_pages(pages, namespace, with_notices=False)),
+        "search_responses": lambda pages: search.skipped_pages(
+            search.audited_pages(pages, namespace, with_notices=False)
+        ),
         "member_feeds": lambda feeds: lists.skipped_lists(lists.parse_lists(feeds)),
         "listing_pages": listings.failed_listings,
         "feedback_pages": lambda snapshots: unloaded_pages(load_status(snapshots), "feedback_pages"),
@@ -50,7 +52,11 @@ def corpus_coverage(
         return coverage_summary(directory, {"email": F.col("email").isNotNull()})
 
     def responses() -> DataFrame:
-        tests = {"feedback_text": F.col("feedback_text") != "", "pdf_downloaded": F.col("pdf_downloaded"), "pdf_text": F.col("pdf_text") != ""}
+        tests = {
+            "feedback_text": F.col("feedback_text") != "",
+            "pdf_downloaded": F.col("pdf_downloaded"),
+            "pdf_text": F.col("pdf_text") != "",
+        }
         return coverage_summary(corpus.read_corpus(spark, data), tests)
 
     summaries = run_together(
@@ -112,4 +118,6 @@ def _notices(spark: SparkSession, data: Inputs, namespace: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, data: Inputs, base_url: str) -> DataFrame:
-    return contacts.with_profile_urls(lists.member_rows(lists.parse_lists(read_table(spark, data, "member_feeds"))), base_url)
+    return contacts.with_profile_urls(
+        lists.member_rows(lists.parse_lists(read_table(spark, data, "member_feeds"))), base_url
+    )

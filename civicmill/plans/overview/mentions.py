@@ -9,10 +9,16 @@ from civicmill.operators.aggregates import earliest_per_key
 
 def count_mentions(speeches: DataFrame, responses: DataFrame, documents: DataFrame) -> DataFrame:
     """For each cited act, the speeches and the distinct responses that cite it, and its title if it is catalogued."""
-    in_speeches = speeches.select(F.explode(cited_acts("text")).alias("celex")).groupBy("celex").agg(F.count("*").alias("n_speeches"))
+    in_speeches = (
+        speeches.select(F.explode(cited_acts("text")).alias("celex"))
+        .groupBy("celex")
+        .agg(F.count("*").alias("n_speeches"))
+    )
     cited = F.array_union(cited_acts("feedback_text"), cited_acts("pdf_text"))
     in_responses = responses.select("feedback_url", F.explode(cited).alias("celex")).groupBy("celex").agg(
         F.count_distinct("feedback_url").alias("n_responses")
     )
-    titles = earliest_per_key(documents.select("celex", "cellar_id", "title"), ["celex"], ["cellar_id"]).drop("cellar_id")
+    titles = earliest_per_key(
+        documents.select("celex", "cellar_id", "title"), ["celex"], ["cellar_id"]
+    ).drop("cellar_id")
     return in_speeches.join(in_responses, "celex", "full").fillna(0).join(titles, "celex", "left")

@@ -1,4 +1,11 @@
-"""Writing one named file per document, from the executors straight to shared storage."""
+"""Writing named files from the executors straight to shared storage.
+
+Both writers return a manifest of ``file_name``, ``n_bytes`` and ``error``: a file that cannot be written
+does not stop the others. Files of the same name are replaced, so retried tasks and reruns are safe.
+Other files in the folder are never deleted; the manifest says which belong to this run.
+
+The files are written when the manifest is computed, so store it before reading it twice.
+"""
 
 import contextlib
 import itertools
@@ -12,37 +19,78 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from civicmill.operators.extraction import describe_failure
 from civicmill.sources.filesystem import SharedPath
 
 _MANIFEST = pa.schema([("file_name", pa.string()), ("n_bytes", pa.int64()), ("error", pa.string())])
 _MANIFEST_DDL = "file_name string, n_bytes bigint, error string"
 _MANIFEST_BATCH_ROWS = 1000
 
+# Writes a file, given its path and the bodies of its rows, and returns its size.
+_FileWriter = Callable[[fs.FileSystem, str, Iterable], int]
+
 
 def sink_documents(
     df: DataFrame, folder: str, name: str, body: str, render: Callable[[Any], bytes] = str.encode
 ) -> DataFrame:
-    """Write ``render(body)`` to the file ``name`` under ``folder``; return the manifest of files.
+    """Write ``render(body)`` of every row to the file ``name`` under ``folder``."""
+
+    def write(filesystem: fs.FileSystem, path: str, bodies: Iterable) -> int:
+        content = b"".join(map(render, bodies))
+        with filesystem.open_output_stream(path, compression=None) as stream:
+            return stream.write(content)
 
-    Neighbouring rows with the same name are streamed into one file, so a long document need not
-    fit in memory. A file appears whole or not at all, which makes retried tasks and reruns safe.
-    A file that cannot be written gets an ``error`` in the manifest and does not stop the others.
+    return _write_files(df.select(name, body), folder, write)
 
-    The files are written when the manifest is computed, so store it before reading it twice.
+
+def sink_lines(df: DataFrame, folder: str, name: str, order_by: str, line: str) -> DataFrame:
+    """Write the lines of each ``name``, in order, as one UTF-8 file under ``folder``.
+
+    The lines are streamed, so a file need not fit in memory. It is finished under another name and
+    then renamed: a stop leaves the old file or the new one, whole.
     """
-    location = SharedPath(df.sparkSession, folder).qualified()
+
+    def write(filesystem: fs.FileSystem, path: str, lines: Iterable[str]) -> int:
+        unfinished = posixpath.join(posixpath.dirname(path), f".unfinished-{uuid.uuid4().hex}")
+        try:
+            with filesystem.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
+                n_bytes = sum(stream.write(f"{text}\n".encode()) for text in lines)
+            filesystem.move(unfinished, path)
+        except OSError:
+            with contextlib.suppress(OSError):
+                filesystem.delete_file(unfinished)
+            raise
+        return n_bytes
+
+    return _write_files(df.repartition(name).sortWithinPartitions(name, order_by).select(name, line), folder, write)
+
+
+def _write_files(named_bodies: DataFrame, folder: str, write: _FileWriter) -> DataFrame:
+    location = SharedPath(named_bodies.sparkSession, folder).qualified()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _open_folder(location)
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        entries = (
-            _write_file(filesystem, root, file_name, (render(part) for _, part in parts))
-            for file_name, parts in itertools.groupby(rows, key=itemgetter(0))
-        )
-        while manifest := list(itertools.islice(entries, _MANIFEST_BATCH_ROWS)):
+
+        def attempt(name: str | None, rows: Iterable[tuple]) -> dict:
+            try:
+                if not name or {"", ".", ".."} & set(name.split("/")):
+                    raise ValueError("the name is not a path inside the output folder")
+                if "/" in name:
+                    filesystem.create_dir(posixpath.dirname(f"{root}/{name}"))
+                return {"file_name": name, "n_bytes": write(filesystem, f"{root}/{name}", map(itemgetter(1), rows))}
+            except (OSError, ValueError) as failure:
+                return {"file_name": name, "error": describe_failure(failure)}
+
+        entries = itertools.starmap(attempt, itertools.groupby(_rows(batches), key=itemgetter(0)))
+        for manifest in itertools.batched(entries, _MANIFEST_BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(manifest, schema=_MANIFEST)
 
-    return df.select(name, body).mapInArrow(write_partition, _MANIFEST_DDL)
+    return named_bodies.mapInArrow(write_partition, _MANIFEST_DDL)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -52,21 +100,3 @@ def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
         filesystem, root = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
     filesystem.create_dir(root)
     return filesystem, root
-
-
-def _write_file(filesystem: fs.FileSystem, root: str, name: str | None, chunks: Iterable[bytes]) -> dict:
-    if not name or {"", ".", ".."} & set(name.split("/")):
-        return {"file_name": name, "error": "the name is not a path inside the output folder"}
-    target = posixpath.join(root, name)
-    unfinished = posixpath.join(root, f".unfinished-{uuid.uuid4().hex}")
-    try:
-        if "/" in name:
-            filesystem.create_dir(posixpath.dirname(target))
-        with filesystem.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
-            n_bytes = sum(stream.write(chunk) for chunk in chunks)
-        filesystem.move(unfinished, target)
-    except Exception as failure:
-        with contextlib.suppress(OSError):
-            filesystem.delete_file(unfinished)
-        return {"file_name": name, "error": f"{type(failure).__name__}: {failure}"}
-    return {"file_name": name, "n_bytes": n_bytes}

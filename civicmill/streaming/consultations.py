@@ -21,7 +21,9 @@ _RESPONSES = """
     run string, page int, link_no int, name string, country string, feedback_url string,
     feedback_reference string, user_type string, feedback_text string
 """
-_ATTEMPTS = "feedback_url string, clicked_at timestamp_ntz, outcome string, n_polls int, completed_poll int, file_name string"
+_ATTEMPTS = (
+    "feedback_url string, clicked_at timestamp_ntz, outcome string, n_polls int, completed_poll int, file_name string"
+)
 
 
 def stream_response_enrichment(
@@ -29,7 +31,9 @@ def stream_response_enrichment(
 ) -> DataFrame:
     """Keep a stored table of responses in step with listing pages and response pages, whichever comes first."""
     store = Store(spark, JobOutput(spark, output_dir, "stream_response_enrichment").folder)
-    listing_pages, snapshots = (stream_table(spark, data, name, pacing.files_per_batch) for name in ("listing_pages", "feedback_pages"))
+    listing_pages, snapshots = (
+        stream_table(spark, data, name, pacing.files_per_batch) for name in ("listing_pages", "feedback_pages")
+    )
     # One query over both sources, so that the store has one writer. Only listing pages have a run.
     run_into_store(listing_pages.unionByName(snapshots, allowMissingColumns=True), store, _merge_pages, pacing)
     return read_responses(store)

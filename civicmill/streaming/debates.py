@@ -15,7 +15,9 @@ _SPEECHES = """
 """
 
 
-def stream_debate_ingest(spark: SparkSession, data: Inputs, output_dir: str | None = None, pacing: Pacing = Pacing()) -> DataFrame:
+def stream_debate_ingest(
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, pacing: Pacing = Pacing()
+) -> DataFrame:
     """Append the speeches of newly landed files to a stored table and quarantine bad files; return the table."""
     store = Store(spark, JobOutput(spark, output_dir, "stream_debate_ingest").folder)
     run_into_store(stream_table(spark, data, "debate_files", pacing.files_per_batch), store, _ingest_files, pacing)

@@ -25,7 +25,11 @@ _NOTICES = "run string, page int, notice_no int, " + ", ".join(f"{name} string"
 
 
 def stream_legislation_catalogue(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, namespace: str = RESULT_NAMESPACE, pacing: Pacing = Pacing()
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    namespace: str = RESULT_NAMESPACE,
+    pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Add newly arrived search pages to the stored catalogue and report the bad ones; return the catalogue."""
     output = JobOutput(spark, output_dir, "stream_legislation_catalogue")

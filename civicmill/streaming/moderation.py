@@ -21,7 +21,11 @@ from civicmill.streaming.runner import Pacing, run_into_store
 
 
 def stream_removals_by_month(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS, pacing: Pacing = Pacing()
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Add new deliveries to the stored monthly removal report, however old their decisions; return the report."""
     facts = stream_table(spark, data, "moderation", pacing.files_per_batch)
@@ -37,7 +41,9 @@ def stream_weekly_reporting_delay(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, allowed_days: int = 7, pacing: Pacing = Pacing()
 ) -> DataFrame:
     """Keep, per platform and week, how many decisions were delivered within ``allowed_days`` and how many later."""
-    facts = attributed(stream_table(spark, data, "moderation", pacing.files_per_batch)).dropna(subset="application_date")
+    facts = attributed(stream_table(spark, data, "moderation", pacing.files_per_batch)).dropna(
+        subset="application_date"
+    )
     delay = F.date_diff("created_at", "application_date")
     totals = facts.groupBy("platform_name", F.trunc("application_date", "week").alias("week_start")).agg(
         F.sum(F.when(delay <= allowed_days, F.col("count")).otherwise(0)).alias("timely_actions"),

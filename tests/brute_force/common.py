@@ -18,11 +18,17 @@ def grouped(rows, *keys):
 
 
 def distinct_pages(rows):
-    return sorted((copies[0] for copies in grouped(rows, "run", "page").values()), key=lambda row: (row["run"], row["page"]))
+    return sorted(
+        (copies[0] for copies in grouped(rows, "run", "page").values()), key=lambda row: (row["run"], row["page"])
+    )
 
 
 def current_pages(snapshots):
-    return {row["url"]: row["html"] for row in sorted(snapshots, key=lambda row: row["fetched_at"]) if row["html"] is not None}
+    return {
+        row["url"]: row["html"]
+        for row in sorted(snapshots, key=lambda row: row["fetched_at"])
+        if row["html"] is not None
+    }
 
 
 def exact_date(text, pattern):

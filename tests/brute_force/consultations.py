@@ -11,7 +11,9 @@ from urllib.parse import urljoin
 from tests.brute_force.common import current_pages, distinct_pages, grouped, html_root, visible_text, words
 from tests.helpers import read_rows
 
-SHEET_COLUMNS = "name country feedback_url page feedback_reference user_type feedback_text pdf_downloaded pdf_filename".split()
+SHEET_COLUMNS = (
+    "name country feedback_url page feedback_reference user_type feedback_text pdf_downloaded pdf_filename".split()
+)
 
 
 @cache
@@ -43,7 +45,15 @@ def feedback_links(folder):
             if {"(", ")"} <= set(name):
                 before, _, after = name.rpartition("(")
                 name, country = before.strip(), after.rpartition(")")[0].strip()
-            rows.append(page | {"link_no": number, "name": name, "country": country, "feedback_url": urljoin(page["url"], link.get("href"))})
+            rows.append(
+                page
+                | {
+                    "link_no": number,
+                    "name": name,
+                    "country": country,
+                    "feedback_url": urljoin(page["url"], link.get("href")),
+                }
+            )
     return rows
 
 
@@ -61,7 +71,11 @@ def feedback_details(folder):
     for url, page in current_pages(read_rows(folder, "feedback_pages")).items():
         root = html_root(page)
         quotes = root.findall(".//div[@class='ecl-blockquote__body']//p[@class='ecl-blockquote__citation']//span")
-        links = [link for link in root.findall(".//a[@eclfiledownload][@download]") if "ecl-file__download" in link.get("class", "")]
+        links = [
+            link
+            for link in root.findall(".//a[@eclfiledownload][@download]")
+            if "ecl-file__download" in link.get("class", "")
+        ]
         rows.append(
             {
                 "feedback_url": url,
@@ -101,8 +115,15 @@ def completed_downloads(folder):
 def _with_downloads(folder, rows):
     linked = {row["feedback_url"] for row in feedback_details(folder) if row["attachment_url"] is not None}
     by_name = sorted(completed_downloads(folder), key=lambda row: row["file_name"], reverse=True)
-    names = {row["feedback_url"]: row["file_name"] for row in sorted(by_name, key=lambda row: row["clicked_at"]) if row["feedback_url"] in linked}
-    return [row | {"pdf_filename": names.get(row["feedback_url"]), "pdf_downloaded": row["feedback_url"] in names} for row in rows]
+    names = {
+        row["feedback_url"]: row["file_name"]
+        for row in sorted(by_name, key=lambda row: row["clicked_at"])
+        if row["feedback_url"] in linked
+    }
+    return [
+        row | {"pdf_filename": names.get(row["feedback_url"]), "pdf_downloaded": row["feedback_url"] in names}
+        for row in rows
+    ]
 
 
 def pdf_pages(pdf):
@@ -142,7 +163,9 @@ def consultation_corpus(folder):
 def sheet_records(content):
     """The header and the other records of a sheet, or None if it is rejected."""
     try:
-        header, *records = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True))
+        header, *records = filter(
+            None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True)
+        )
     except (csv.Error, ValueError):
         return None
     fits = {"name", "feedback_url"} <= set(header) and all(len(record) <= len(header) for record in records)
@@ -212,9 +235,13 @@ def repeat_respondents(folder):
             used.append(row | {"organisation": row["name"].lower(), "initiative": initiative})
     rows = []
     for alike in grouped(used, "organisation", "country").values():
-        initiatives, urls, types = ({row[name] for row in alike} for name in ("initiative", "feedback_url", "user_type"))
+        initiatives, urls, types = (
+            {row[name] for row in alike} for name in ("initiative", "feedback_url", "user_type")
+        )
         if len(initiatives) > 1:
-            rows.append(alike[0] | {"n_initiatives": len(initiatives), "n_responses": len(urls), "user_types": sorted(types)})
+            rows.append(
+                alike[0] | {"n_initiatives": len(initiatives), "n_responses": len(urls), "user_types": sorted(types)}
+            )
     return rows
 
 
@@ -228,5 +255,14 @@ def consultation_key_terms(folder):
         uses = Counter(word for response in responses for word in texts[response["feedback_url"]])
         ranked = sorted((-count * math.log(n_worded / spread[word]), word) for word, count in uses.items())
         for place, (negated, word) in enumerate(ranked[:10], start=1):
-            rows.append({"run": run, "sort_order": place, "word": word, "uses": uses[word], "n_responses": spread[word], "score": -negated})
+            rows.append(
+                {
+                    "run": run,
+                    "sort_order": place,
+                    "word": word,
+                    "uses": uses[word],
+                    "n_responses": spread[word],
+                    "score": -negated,
+                }
+            )
     return rows

@@ -12,7 +12,10 @@ TERMS = ("artificial intelligence", "machine learning", "content moderation", "b
 
 @cache
 def debate_file_audit(folder):
-    return [file | _audit(file["path"], file["content"]) for file in sorted(read_rows(folder, "debate_files"), key=lambda row: row["path"])]
+    return [
+        file | _audit(file["path"], file["content"])
+        for file in sorted(read_rows(folder, "debate_files"), key=lambda row: row["path"])
+    ]
 
 
 def _audit(path, content):
@@ -47,7 +50,9 @@ def debate_speeches(folder):
             names = [piece.strip() for piece in pieces] if len(pieces) > 1 else [pieces[0], ""]
             text = "\n\n".join(filter(None, ("".join(part.itertext()).strip() for part in element.iter("PARA"))))
             codes = {name: speaker.get(name.upper(), "") for name in ("pp", "lg", "mepid", "speaker_type")}
-            speech = {"speech_no": number, "first_name": names[0], "last_name": names[1], "text": text, "words": words(text)}
+            speech = {
+                "speech_no": number, "first_name": names[0], "last_name": names[1], "text": text, "words": words(text)
+            }
             rows.append(file | about | codes | speech)
     return rows
 
@@ -72,10 +77,27 @@ def debate_corpus_append(folder):
 def debate_speech_documents(folder):
     rows = []
     for speech in debate_corpus(folder):
-        values = (speech["ep_agenda_item"], speech["debate_date"], "AI", f"{speech['first_name']} {speech['last_name']}".strip())
-        lines = [f"{label}: {value}" for label, value in zip(("Agenda Item", "Debate Date", "Domain", "Speaker"), values) if value]
+        values = (
+            speech["ep_agenda_item"],
+            speech["debate_date"],
+            "AI",
+            f"{speech['first_name']} {speech['last_name']}".strip(),
+        )
+        lines = [
+            f"{label}: {value}"
+            for label, value in zip(("Agenda Item", "Debate Date", "Domain", "Speaker"), values)
+            if value
+        ]
         document = "\n".join([*lines, "", speech["text"] or "[No text content]"])
-        rows.append(speech | {"file_name": speech["urn"] + ".txt", "document": document, "n_bytes": len(document.encode()), "error": None})
+        rows.append(
+            speech
+            | {
+                "file_name": speech["urn"] + ".txt",
+                "document": document,
+                "n_bytes": len(document.encode()),
+                "error": None,
+            }
+        )
     return rows
 
 
@@ -105,12 +127,19 @@ def group_speaking_share(folder):
         n_words = sum(len(speech["words"]) for speech in speeches)
         total = sum(len(speech["words"]) for speech in dated if speech["month"] == month)
         counts = {"n_speeches": len(speeches), "n_speakers": len({speech["mepid"] for speech in speeches} - {""})}
-        rows.append({"debate_month": month, "pp": group, "n_words": n_words, "word_share": n_words / total if total else None} | counts)
+        rows.append(
+            {"debate_month": month, "pp": group, "n_words": n_words, "word_share": n_words / total if total else None}
+            | counts
+        )
     return rows
 
 
 def speeches_with_affiliation(folder):
-    listings = {str(member_id): rows for member_id, rows in grouped(member_records(folder), "member_id").items() if member_id is not None}
+    listings = {
+        str(member_id): rows
+        for member_id, rows in grouped(member_records(folder), "member_id").items()
+        if member_id is not None
+    }
     rows = []
     for speech in debate_corpus(folder):
         day = speech["debate_day"]
@@ -134,15 +163,30 @@ def debate_subject_search(folder):
 
 def group_distinctive_words(folder):
     groups = grouped([row for row in debate_speeches(folder) if row["lg"] == "EN" and row["pp"]], "pp")
-    counts = {group: Counter(word for speech in speeches for word in speech["words"]) for group, speeches in groups.items()}
+    counts = {
+        group: Counter(word for speech in speeches for word in speech["words"]) for group, speeches in groups.items()
+    }
     overall = sum(counts.values(), Counter())
     rows = []
     for group, own in counts.items():
         other = overall - own
-        ranked = sorted((word for word in own if own[word] >= 5), key=lambda word: (-(own[word] + 1) / (other[word] + 1), word))
+        ranked = sorted(
+            (word for word in own if own[word] >= 5), key=lambda word: (-(own[word] + 1) / (other[word] + 1), word)
+        )
         for place, word in enumerate(ranked[:20], start=1):
-            ratio = ((own[word] + 1) / (own.total() + len(overall))) / ((other[word] + 1) / (other.total() + len(overall)))
-            rows.append({"pp": group, "sort_order": place, "word": word, "uses": own[word], "other_uses": other[word], "ratio": ratio})
+            ratio = ((own[word] + 1) / (own.total() + len(overall))) / (
+                (other[word] + 1) / (other.total() + len(overall))
+            )
+            rows.append(
+                {
+                    "pp": group,
+                    "sort_order": place,
+                    "word": word,
+                    "uses": own[word],
+                    "other_uses": other[word],
+                    "ratio": ratio,
+                }
+            )
     return rows
 
 

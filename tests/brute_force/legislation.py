@@ -22,7 +22,9 @@ def search_page_audit(folder):
             ended.add(page["run"])
         else:
             outcome = "used" if results else "malformed" if page["status"] == 200 else "failed"
-        rows.append(page | {"outcome": outcome, "results": None if results is None else len(results), "elements": results})
+        rows.append(
+            page | {"outcome": outcome, "results": None if results is None else len(results), "elements": results}
+        )
     return rows
 
 
@@ -44,7 +46,9 @@ def _notice_values(notice):
 def legislation_catalogue(folder):
     rows, indexes = [], defaultdict(itertools.count)
     for page in search_page_audit(folder):
-        contents = [found for result in page["elements"] or [] for found in result.findall(".//content", NAMESPACES)[:1]]
+        contents = [
+            found for result in page["elements"] or [] for found in result.findall(".//content", NAMESPACES)[:1]
+        ]
         notices = [found for content in contents for found in content.findall(".//NOTICE", NAMESPACES)[:1]]
         for number, notice in enumerate(notices if page["outcome"] == "used" else [], start=1):
             rows.append(page | _notice_values(notice) | {"notice_no": number, "row_index": next(indexes[page["run"]])})
@@ -65,7 +69,10 @@ def legislation_upsert(folder):
 
 
 def legislation_by_institution_year(folder):
-    dated = [row | {"year": getattr(exact_date(row["document_date"], "%Y-%m-%d"), "year", None)} for row in legislation_upsert(folder)]
+    dated = [
+        row | {"year": getattr(exact_date(row["document_date"], "%Y-%m-%d"), "year", None)}
+        for row in legislation_upsert(folder)
+    ]
     rows = []
     for (institution, year), documents in grouped(dated, "institution", "year").items():
         letters = Counter(document["celex"][5:6] for document in documents)

@@ -5,7 +5,12 @@ from functools import cache
 from tests.brute_force.common import current_pages, grouped, html_root, xml_root
 from tests.helpers import read_rows
 
-DETAILS = {"full_name": "fullName", "country": "country", "political_group": "politicalGroup", "national_party": "nationalPoliticalGroup"}
+DETAILS = {
+    "full_name": "fullName",
+    "country": "country",
+    "political_group": "politicalGroup",
+    "national_party": "nationalPoliticalGroup",
+}
 
 
 @cache
@@ -26,7 +31,9 @@ def slug(name):
     if len(tokens) < 2:
         return None
     start = next((place for place, token in enumerate(tokens) if token.isupper()), len(tokens) - 1)
-    bare = ["".join(c for c in unicodedata.normalize("NFD", token) if unicodedata.category(c) != "Mn") for token in tokens]
+    bare = [
+        "".join(c for c in unicodedata.normalize("NFD", token) if unicodedata.category(c) != "Mn") for token in tokens
+    ]
     spelled = [(token if "-" in token else plain).upper() for token, plain in zip(tokens, bare)]
     given = "-".join(spelled[:start])
     return given + "_" * bool(given) + "+".join(spelled[start:])
@@ -37,7 +44,9 @@ def member_profile_urls(folder):
     for member in member_records(folder):
         name = slug(member["full_name"])
         url = f"https://parliament.example/meps/en/{member['member_id']}/{name}/home"
-        rows.append(member | {"url_name": name, "profile_url": url if name and member["member_id"] is not None else None})
+        rows.append(
+            member | {"url_name": name, "profile_url": url if name and member["member_id"] is not None else None}
+        )
     return rows
 
 

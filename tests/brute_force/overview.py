@@ -15,23 +15,37 @@ def _bad_search_pages(folder):
 
 def extraction_quarantine(folder):
     found = {
-        "debate_files": {row["path"]: row["status"] for row in debates.debate_file_audit(folder) if row["status"] not in ("ok", "ignored")},
+        "debate_files": {
+            row["path"]: row["status"]
+            for row in debates.debate_file_audit(folder)
+            if row["status"] not in ("ok", "ignored")
+        },
         "search_responses": {_page_name(page): page["outcome"] for page in _bad_search_pages(folder)},
-        "listing_pages": {_page_name(page): "failed" for page in read_rows(folder, "listing_pages") if page["html"] is None},
+        "listing_pages": {
+            _page_name(page): "failed" for page in read_rows(folder, "listing_pages") if page["html"] is None
+        },
         "member_feeds": {
             str(feed["feed_id"]): "failed" if feed["body"] is None else "malformed"
             for feed in read_rows(folder, "member_feeds")
             if xml_root(feed["body"]) is None
         },
         "response_sheets": {
-            sheet["path"]: "rejected" for sheet in read_rows(folder, "response_sheets") if not consultations.sheet_records(sheet["content"])
+            sheet["path"]: "rejected" for sheet in read_rows(
+                folder, "response_sheets"
+            ) if not consultations.sheet_records(sheet["content"])
+        },
+        "attachment_files": {
+            row["path"]: "unreadable" for row in consultations.attachment_texts(folder) if row["n_pages"] is None
         },
-        "attachment_files": {row["path"]: "unreadable" for row in consultations.attachment_texts(folder) if row["n_pages"] is None},
     }
     for table in ("feedback_pages", "profile_pages"):
         snapshots = read_rows(folder, table)
         found[table] = dict.fromkeys({row["url"] for row in snapshots} - current_pages(snapshots).keys(), "failed")
-    return [{"source_table": table, "item": item, "reason": reason} for table, items in found.items() for item, reason in items.items()]
+    return [
+        {"source_table": table, "item": item, "reason": reason}
+        for table, items in found.items()
+        for item, reason in items.items()
+    ]
 
 
 def corpus_coverage(folder):
@@ -69,7 +83,10 @@ def crawl_backlog(folder):
 
 def act_mentions(folder):
     in_speeches = Counter(act for speech in debates.debate_speeches(folder) for act in citations(speech["text"]))
-    cited = {row["feedback_url"]: citations(row["feedback_text"]) | citations(row["pdf_text"]) for row in consultations.consultation_corpus(folder)}
+    cited = {
+        row["feedback_url"]: citations(row["feedback_text"]) | citations(row["pdf_text"])
+        for row in consultations.consultation_corpus(folder)
+    }
     in_responses = Counter(act for acts in cited.values() for act in acts)
     documents = sorted(legislation.legislation_upsert(folder), key=lambda row: row["cellar_id"], reverse=True)
     titles = {document["celex"]: document["title"] for document in documents}

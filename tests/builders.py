@@ -61,7 +61,10 @@ def act(number, *amended) -> str:
 
 def search_page(run, page, *results, fetched="2026-02-01", **columns) -> dict:
     body = f'<Envelope><found xmlns="http://lex.example/search">{"".join(results)}</found></Envelope>'
-    return {"run": run, "page": page, "status": 200, "body": body, "search_query": "q", "fetched_at": moment(fetched)} | columns
+    return (
+        {"run": run, "page": page, "status": 200, "body": body, "search_query": "q", "fetched_at": moment(fetched)}
+        | columns
+    )
 
 
 def response_url(number, initiative="1-rail") -> str:
@@ -75,10 +78,18 @@ def link(number, label="Acme (Estmark)", initiative="1-rail") -> str:
 
 def listing_page(run, page, *links, has_next=True, **columns) -> dict:
     html = f"<ul>{''.join(links)}</ul><ul>{NEXT_LINK * has_next}</ul>"
-    return {"run": run, "page": page, "url": f"{INITIATIVES}/1/feedback_en", "html": html, "fetched_at": moment("2026-01-05")} | columns
-
-
-def response_page(number, text="Our view.", user_type="Company", attachment=False, fetched="2026-01-10", initiative="1-rail") -> dict:
+    return {
+        "run": run,
+        "page": page,
+        "url": f"{INITIATIVES}/1/feedback_en",
+        "html": html,
+        "fetched_at": moment("2026-01-05"),
+    } | columns
+
+
+def response_page(
+    number, text="Our view.", user_type="Company", attachment=False, fetched="2026-01-10", initiative="1-rail"
+) -> dict:
     html = (
         f"<dl><dt>Feedback reference<dd>F{number}<dt>User type<dd>{user_type}</dl>"
         f'<div class="ecl-blockquote__body"><p class="ecl-blockquote__citation"><span>{text}</span></div>'
@@ -100,7 +111,9 @@ def simple_pdf(*pages: bytes, deflate=False, startxref_error=0) -> bytes:
     for content in pages:
         stream = zlib.compress(content) if deflate else content
         objects.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (len(objects) + 2))
-        objects.append(b"<< /Length %d %b>>\nstream\n%b\nendstream" % (len(stream), b"/Filter /FlateDecode " * deflate, stream))
+        objects.append(
+            b"<< /Length %d %b>>\nstream\n%b\nendstream" % (len(stream), b"/Filter /FlateDecode " * deflate, stream)
+        )
     pdf, entries = b"%PDF-1.4\n", b""
     for number, body in reversed(list(enumerate(objects, start=1))):
         entries = b"%010d 00000 n \n" % len(pdf) + entries

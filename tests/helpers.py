@@ -60,7 +60,9 @@ def assert_same_rows(df: DataFrame, expected: list[dict]) -> None:
     actual, expected = in_order(rows_of(df)), in_order(expected)
     for got, wanted in zip(actual, expected):
         rounded = [
-            other if isinstance(value, float) and isinstance(other, float) and math.isclose(value, other, abs_tol=1e-12) else value
+            other if isinstance(value, float) and isinstance(other, float) and math.isclose(
+                value, other, abs_tol=1e-12
+            ) else value
             for value, other in zip(got, wanted)
         ]
         assert rounded == wanted
@@ -98,3 +100,8 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def stop(*_arguments, **_keywords):
+    """A stand-in for any step, which stops the job at that point."""
+    raise InterruptedError("stopped on purpose")

@@ -29,10 +29,23 @@ MODERATION = [
     fact("tiktok lite", 7, "2026-04-30", VIOLENCE, SCAMS, "keyword_other", "keyword_nudity", "keyword_suicide"),
     fact("TikTok", 9, "2026-05-01", SCAMS, automated_decision=FULLY, source_type="SOURCE_VOLUNTARY"),
     fact("TikTok", 5, "2023-12-31", SCAMS, automated_decision=PARTLY, source_type="SOURCE_VOLUNTARY"),
-    fact("LinkedIn", None, "2026-03-03", SCAMS, automated_decision=PARTLY, decision_ground="DECISION_GROUND_ILLEGAL_CONTENT"),
+    fact(
+        "LinkedIn",
+        None,
+        "2026-03-03",
+        SCAMS,
+        automated_decision=PARTLY,
+        decision_ground="DECISION_GROUND_ILLEGAL_CONTENT",
+    ),
     fact("YouTube", 0, decision_account="DECISION_ACCOUNT_SUSPENDED", account_type="ACCOUNT_TYPE_PRIVATE"),
     fact("YouTube", None, decision_account="DECISION_ACCOUNT_TERMINATED", account_type="ACCOUNT_TYPE_BUSINESS"),
-    fact("Snapchat", 4, decision_visibility_content_removed=None, decision_visibility_content_disabled=True),
+    fact(
+        "Snapchat",
+        4,
+        source_type="SOURCE_ARTICLE_16",
+        decision_visibility_content_removed=None,
+        decision_visibility_content_disabled=True,
+    ),
     fact("Snapchat", 8, decision_visibility_content_removed=None, decision_visibility_content_disabled=False),
     fact("Snapchat", -2, None, content_date="2026-06-01", automated_decision=f" {FULLY}", source_type=""),
     fact(None, 6, "2024-01-01", content_type_product=True, created_at="2026-06-11", content_date="2023-12-01"),
@@ -40,13 +53,18 @@ MODERATION = [
     *[fact("Shop", 10, f"2025-03-0{number}", created_at="2025-03-09") for number in range(1, 8)],
     fact("Shop", 50, "2025-03-08"),
     fact("Shop", 76, "2025-03-29"),
-    *[fact("Shop", 2**month, f"2024-0{month}-15", SCAMS, automated_decision=(FULLY, PARTLY)[month % 2]) for month in (1, 2, 3, 6, 7, 9)],
+    *[
+        fact("Shop", 2**month, f"2024-0{month}-15", SCAMS, automated_decision=(FULLY, PARTLY)[month % 2])
+        for month in (1, 2, 3, 6, 7, 9)
+    ],
 ]
 
 DEBATE_FILES = [
     debate_file(
         "CRE-9-2022-07-04-ITM-015_EN.xml",
-        speech(" \u00a0First <I>inline</I><!-- no --> <![CDATA[<part>]]>. ", " ", "Artificial", "INTELLIGENCE; liability"),
+        speech(
+            " \u00a0First <I>inline</I><!-- no --> <![CDATA[<part>]]>. ", " ", "Artificial", "INTELLIGENCE; liability"
+        ),
         "<INTERVENTION/>",
         speech("outer <PARA>inner</PARA>", mepid="2", lib=" No bar ", lg="FR", pp="G2"),
         speech("İstanbul's ΟΔΟΣ.Α biometrics biométric machine-learning machine learning", mepid="", lib="A|B|C"),
@@ -57,7 +75,10 @@ DEBATE_FILES = [
     debate_file("CRE-9-2023-02-30-ITM-001_EN.xml", speech("no " * 5, pp="G2"), landed="2025-01-01"),
     debate_file("CRE-9-2023-03-01-ITM-001_EN.xml", speech(), speech(mepid="3"), landed="2024-12-31 23:59:59"),
     debate_file("CRE-9-2022-07-04_FR.xml", speech("liability liability")),
-    debate_file("a2.xml", content=b"<?xml version='1.0' encoding='Windows-1252'?><D>%b</D>" % speech("\x80 \x81").encode("latin-1")),
+    debate_file(
+        "a2.xml",
+        content=b"<?xml version='1.0' encoding='Windows-1252'?><D>%b</D>" % speech("\x80 \x81").encode("latin-1"),
+    ),
     debate_file("a10.xml", content=b"\xef\xbb\xbf<D>%b</D>" % speech("\xff").encode("latin-1")),
     debate_file("\U0001f4c4.xml", speech("astral")),
     debate_file("\uff5e.xml", speech("wide")),
@@ -75,10 +96,14 @@ DEBATE_FILES = [
 ]
 
 MEMBER_FEEDS = [
-    member_feed(1, "2022-07-04 23:59", member(1), member(" 2 ", "Ila van To\u0301rvel", ""), member("x"), member("9" * 19)),
+    member_feed(
+        1, "2022-07-04 23:59", member(1), member(" 2 ", "Ila van To\u0301rvel", ""), member("x"), member("9" * 19)
+    ),
     member_feed(2, "2022-07-04 23:59", member(1, group="Left"), member(1, group="Right", extra="<seat> 4 </seat>")),
     member_feed(3, "2022-07-05", member(1, group="Right"), f"<new>{member(2, 'Solo')}</new>", "<mep/>"),
-    member_feed(4, "2025-06-01", member("001"), member(3, "J. Jean-François\u00a0Straß", extra="<email>x</email><id>4</id>")),
+    member_feed(
+        4, "2025-06-01", member("001"), member(3, "J. Jean-François\u00a0Straß", extra="<email>x</email><id>4</id>")
+    ),
     member_feed(5, "2025-06-01 00:30", member(1, group="Right"), member(3, "Łukasz McDONALD 123")),
     member_feed(6, "2025-07-01", body=None),
     member_feed(7, "2025-07-01", body="<meps><mep>"),
@@ -86,8 +111,14 @@ MEMBER_FEEDS = [
 ]
 
 PROFILE_PAGES = [
-    snapshot(f"{PROFILES}/1/ANA_VERD/home", '<a class="link_email" href="mailto:old@parliament.example">', "2026-01-01"),
-    *[snapshot(f"{PROFILES}/1/ANA_VERD/home", "<A CLASS='x link_email' HREF=mailto:mailto:a@parliament.example?a&amp;b>")] * 2,
+    snapshot(
+        f"{PROFILES}/1/ANA_VERD/home", '<a class="link_email" href="mailto:old@parliament.example">', "2026-01-01"
+    ),
+    *[
+        snapshot(
+            f"{PROFILES}/1/ANA_VERD/home", "<A CLASS='x link_email' HREF=mailto:mailto:a@parliament.example?a&amp;b>"
+        )
+    ] * 2,
     snapshot(f"{PROFILES}/1/ANA_VERD/home", None, "2026-02-01"),
     snapshot(
         f"{PROFILES}/2/ILA-VAN_TORVEL/home",
@@ -97,13 +128,19 @@ PROFILE_PAGES = [
     snapshot(f"{PROFILES}/3/ŁUKASZ-MCDONALD_123/home", None),
 ]
 
-_SECOND_AGENT = "".join(f"<WORK_CREATED_BY_AGENT><PREFLABEL>{name}</PREFLABEL></WORK_CREATED_BY_AGENT>" for name in (" Council", "Board"))
+_SECOND_AGENT = "".join(
+    f"<WORK_CREATED_BY_AGENT><PREFLABEL>{name}</PREFLABEL></WORK_CREATED_BY_AGENT>" for name in (" Council", "Board")
+)
 SEARCH_RESPONSES = [
-    *[search_page("r1", 1, notice("a", " First <b>x</b> y", extra=_SECOND_AGENT), notice(""), notice("a", "Again"))] * 2,
+    *[
+        search_page("r1", 1, notice("a", " First <b>x</b> y", extra=_SECOND_AGENT), notice(""), notice("a", "Again"))
+    ] * 2,
     search_page("r1", 2, notice("lost"), status=500),
     search_page("r1", 3, body="<Envelope>"),
     search_page("r1", 4, "<result/><result><content/><content><NOTICE/></content></result>"),
-    search_page("r1", 5000, notice("b", date="2024-02-30", extra="<CELEX_NUMBER><VALUE>32024L7</VALUE></CELEX_NUMBER>")),
+    search_page(
+        "r1", 5000, notice("b", date="2024-02-30", extra="<CELEX_NUMBER><VALUE>32024L7</VALUE></CELEX_NUMBER>")
+    ),
     search_page("r1", 5001, '<result xmlns="http://other.example"/>', fetched="2026-04-02"),
     search_page("r1", 5002, notice("beyond")),
     search_page("r1", 5003, status=None, body=None),
@@ -124,7 +161,13 @@ LISTING_PAGES = [
     listing_page("c1", 3, link(1, "A (B (C))"), link(5, "Anonymous"), link(6, "Acme (Estmark"), has_next=False),
     listing_page("c1", 4, link(7)),
     listing_page("c1", 5, html=None),
-    listing_page("c2", 1, link(1, "<b>ACME</b>&nbsp;(Estmark)", "2-air"), link(2), f'<a class="ecl-link" href="{INITIATIVES}/1/F9">x</a>'),
+    listing_page(
+        "c2",
+        1,
+        link(1, "<b>ACME</b>&nbsp;(Estmark)", "2-air"),
+        link(2),
+        f'<a class="ecl-link" href="{INITIATIVES}/1/F9">x</a>',
+    ),
     listing_page("c2", 2, html=None),
     listing_page("c2", 3, link(8)),
     listing_page("c3", 2_147_483_647, link(9)),
@@ -136,7 +179,9 @@ FEEDBACK_PAGES = [
     snapshot(response_url(1), None, "2026-03-01"),
     response_page(1, "Air fares", "Trade union", initiative="2-air"),
     response_page(2, "", "Citizen", attachment=True),
-    snapshot(response_url(3), response_page(3)["html"].replace("__body", "__body wide").replace("User type", "user type")),
+    snapshot(
+        response_url(3), response_page(3)["html"].replace("__body", "__body wide").replace("User type", "user type")
+    ),
     snapshot(response_url(4), None),
     snapshot(response_url(5), '<h1>Error</h1><a eclfiledownload download class="ecl-file__download">'),
     response_page(6, "Decision (EU)", attachment=True),
@@ -145,7 +190,15 @@ FEEDBACK_PAGES = [
 
 DOWNLOAD_POLLS = [
     *attempt(1, {0: [], 1: ["first.pdf"]}, "2026-01-01"),
-    *attempt(1, {0: ["old.pdf", "x.crdownload"], 1: ["a.pdf", "b.crdownload"], 2: None, 4: ["z.pdf", None, "a.pdf", "a.pdf", "old.pdf"]}) * 2,
+    *attempt(
+        1,
+        {
+            0: ["old.pdf", "x.crdownload"],
+            1: ["a.pdf", "b.crdownload"],
+            2: None,
+            4: ["z.pdf", None, "a.pdf", "a.pdf", "old.pdf"],
+        },
+    ) * 2,
     *attempt(1, {0: ["a.pdf"], 20: ["a.pdf", "B.PDF"]}, "2026-02-01"),
     *attempt(2, {0: [], 20: ["gone.pdf"], 25: []}),
     *attempt(3, {0: [], 1: ["é 100% #.pdf"]}),
@@ -156,7 +209,9 @@ DOWNLOAD_POLLS = [
 ]
 
 ATTACHMENT_FILES = [
-    stored_file("a.pdf", simple_pdf(b"(Regulation \\(EU\\) 2020/11) Tj\n(\\200 \\\\ ) Tj", b"", b"(rail) Tj", deflate=True)),
+    stored_file(
+        "a.pdf", simple_pdf(b"(Regulation \\(EU\\) 2020/11) Tj\n(\\200 \\\\ ) Tj", b"", b"(rail) Tj", deflate=True)
+    ),
     stored_file("é 100% #.pdf", simple_pdf(b"(one) Tj", b"(two) Tj", startxref_error=7)),
     stored_file("space.pdf", simple_pdf(b"( ) Tj")),
     stored_file("scan.PDF", simple_pdf(b"0 0 9 9 re f")),
@@ -170,7 +225,8 @@ RESPONSE_SHEETS = [
     stored_file(
         "study 1/responses.csv",
         '\ufeff"name",feedback_url,page,pdf_downloaded,pdf_filename,name,pdf_text\r\n'
-        f'NA,{response_url(1)},007,TRUE,a.pdf,second,stale\r\n\r\n" two\r\nlines, ""quoted"" \\",,1234567890,yes,é 100% #.pdf\r\n'
+        f'NA,{response_url(1)},007,TRUE,a.pdf,second,stale\r\n\r\n'
+        '" two\r\nlines, ""quoted"" \\",,1234567890,yes,é 100% #.pdf\r\n'
         f'5" disk,{response_url(3)}, 1,false,space.pdf\r\n""\r\nshort\r\nshort\r\n,,,,A.PDF',
     ),
     stored_file("plain.csv", f"notes,feedback_url,name\n{'n' * 20_000},{response_url(2)},Acme\n"),

@@ -1,4 +1,4 @@
-"""Every job with an exact result, against its SQL statement or a brute-force version, on sample, odd and empty tables."""
+"""Every job with an exact result, against its SQL or a brute-force version, on sample, odd and empty tables."""
 
 import duckdb
 import pytest
@@ -23,7 +23,7 @@ def test_job_agrees_with_its_sql(spark, any_data, name):
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(f"{any_data}/{table}.parquet").create_view(table)
-        expected = database.execute(sql_statement(name)).to_arrow_table()
+        expected = database.sql(sql_statement(name)).to_arrow_table()
     result = JOBS[name](spark, any_data)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())
