@@ -42,7 +42,7 @@ def parse_documents(
         for batch in batches:
             results = map(attempt, *(column.to_pylist() for column in batch.columns[n_kept:]))
             parsed = pa.array(list(results), parsed_type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:n_kept], *parsed.flatten()], names)
+            yield from pa.table([*batch.columns[:n_kept], *parsed.flatten()], names).to_batches()
 
     return spread(payload).mapInArrow(parse_batches, StructType([*payload.schema[:n_kept], *parsed_schema]))
 

@@ -9,18 +9,21 @@ from civicmill.operators.aggregates import latest_per_key
 from civicmill.operators.extraction import parse_documents, quarantine_failures
 
 
-def parse_current_pages(snapshots: DataFrame, parse: Callable[[str, str], dict], fields: str) -> DataFrame:
-    """One row per URL with the ``fields`` that ``parse(url, html)`` finds in its latest loaded snapshot.
-
-    ``loaded`` is false, and the fields are null, for a URL whose every load failed. Older snapshots
-    are parsed too: that costs less than shuffling raw pages to find the latest.
-    """
+def parse_snapshots(snapshots: DataFrame, parse: Callable[[str, str], dict], fields: str) -> DataFrame:
+    """Each snapshot with whether it ``loaded`` and, if so, the ``fields`` that ``parse(url, html)`` finds in it."""
 
     def parse_loaded(url: str, html: str | None) -> dict:
         return {} if html is None else parse(url, html)
 
     snapshots = snapshots.withColumn("loaded", F.col("html").isNotNull())
-    parsed = parse_documents(snapshots, ["url", "fetched_at", "loaded"], ["url", "html"], parse_loaded, fields)
+    return parse_documents(snapshots, ["url", "fetched_at", "loaded"], ["url", "html"], parse_loaded, fields)
+
+
+def current_pages(parsed: DataFrame) -> DataFrame:
+    """Each URL's latest parsed snapshot that loaded, or one that did not if none ever has.
+
+    Choosing after parsing means that older snapshots are parsed too, which costs less than shuffling raw pages.
+    """
     return latest_per_key(parsed, ["url"], ["loaded", "fetched_at"])
 
 

@@ -1,8 +1,8 @@
 """The ten-column corpus of responses: as one lazy plan, or stage by stage with a stored table after each."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.partitioning import sort_by
@@ -28,19 +28,25 @@ def read_links(spark: SparkSession, data: Inputs) -> DataFrame:
     return listings.extract_feedback_links(read_table(spark, data, "listing_pages"))
 
 
-def read_responses(spark: SparkSession, data: Inputs, links: DataFrame | None = None) -> DataFrame:
-    """Every listed response, or each of ``links``, with the details and the ``attachment_url`` from its page."""
+def read_responses(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Every listed response with the details from its page."""
     pages = details.extract_feedback_details(read_table(spark, data, "feedback_pages"))
-    return details.enrich_feedback(read_links(spark, data) if links is None else links, pages)
+    return details.enrich_feedback(read_links(spark, data), pages)
 
 
-def read_corpus(spark: SparkSession, data: Inputs, links: DataFrame | None = None) -> DataFrame:
-    """Every listed response, or each of ``links``, with its details, download status and attachment text."""
-    responses = downloads.with_download_status(
-        read_responses(spark, data, links), read_table(spark, data, "download_polls")
-    )
+def read_corpus(
+    spark: SparkSession, data: Inputs, links: DataFrame, reduce_text: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """Each of ``links`` with its details, download status and attachment text.
+
+    A caller that needs only something found in the texts gives ``reduce_text``, which is applied to
+    each whole text before the joins, so that they carry the finding instead.
+    """
+    pages = details.extract_feedback_details(read_table(spark, data, "feedback_pages"))
     texts = attachments.extract_document_text(read_table(spark, data, "attachment_files"))
-    return attachments.attach_files(responses, texts, ["run", "feedback_url"])
+    responses = details.enrich_feedback(links, pages.withColumn("feedback_text", reduce_text("feedback_text")))
+    responses = downloads.with_download_status(responses, read_table(spark, data, "download_polls"))
+    return attachments.attach_files(responses, texts.withColumn("text", reduce_text("text")), ["run", "feedback_url"])
 
 
 def export_runs(responses: DataFrame, output: JobOutput) -> None:

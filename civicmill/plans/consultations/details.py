@@ -1,12 +1,14 @@
 """What each response's own page says, and joining that to the links."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civicmill.functions.markup import HtmlElement, html_elements, resolve_link
 from civicmill.operators.joins import lookup
-from civicmill.operators.snapshots import parse_current_pages
+from civicmill.operators.snapshots import current_pages, parse_snapshots
 
 DETAIL_FIELDS = ["feedback_reference", "user_type", "feedback_text"]
+_PAGE_FIELDS = "feedback_reference string, user_type string, feedback_text string, attachment_url string"
 
 # The markup of the consultation portal's response pages.
 _TERMS = {"feedback_reference": "Feedback reference", "user_type": "User type"}
@@ -18,8 +20,7 @@ _DOWNLOAD_CLASS = "ecl-file__download"
 
 def parse_response_pages(snapshots: DataFrame) -> DataFrame:
     """One row per ``url``: whether it ever ``loaded``, and the details on its current page."""
-    fields = ", ".join(f"{name} string" for name in [*DETAIL_FIELDS, "attachment_url"])
-    return parse_current_pages(snapshots, _read_response, fields)
+    return current_pages(parse_snapshots(snapshots, _read_response, _PAGE_FIELDS))
 
 
 def detail_rows(parsed: DataFrame) -> DataFrame:
@@ -38,6 +39,18 @@ def enrich_feedback(links: DataFrame, details: DataFrame) -> DataFrame:
     return lookup(links, details.drop("fetched_at"), ["feedback_url"]).fillna("", DETAIL_FIELDS)
 
 
+def edited_responses(snapshots: DataFrame) -> DataFrame:
+    """The responses whose earliest and latest snapshots with a text show different texts."""
+    texts = parse_snapshots(snapshots, _read_response, _PAGE_FIELDS).where("feedback_text <> ''")
+    compared = texts.groupBy(F.col("url").alias("feedback_url")).agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.min_by("feedback_text", "fetched_at").alias("first_text"),
+        F.max_by("feedback_text", "fetched_at").alias("last_text"),
+    )
+    return compared.where("first_text <> last_text")
+
+
 def _read_response(url: str, page: str) -> dict:
     found = {}
     # For each term, the elements in which a dt has named it; the next dd in there is its value.

@@ -70,7 +70,9 @@ def attempt_outcomes(polls: DataFrame) -> DataFrame:
         .otherwise("pending")
     )
     return attempts.join(new_files(polls), ATTEMPT_KEY, "left").select(
-        *ATTEMPT_KEY, outcome.alias("outcome"), "n_polls", F.col("poll").alias("completed_poll"), F.array_min(
-            "file_names"
-        ).alias("file_name")
+        *ATTEMPT_KEY,
+        outcome.alias("outcome"),
+        "n_polls",
+        F.col("poll").alias("completed_poll"),
+        F.array_min("file_names").alias("file_name"),
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ def feedback_details(spark: SparkSession, data: Inputs) -> DataFrame:
     return details.extract_feedback_details(read_table(spark, data, "feedback_pages"))
 
 
+def feedback_edits(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Find the responses whose text changed between snapshots, since quotations from them may no longer hold."""
+    return details.edited_responses(read_table(spark, data, "feedback_pages"))
+
+
 def completed_downloads(spark: SparkSession, data: Inputs) -> DataFrame:
     """Work out from the folder listings which PDFs each click on an attachment link delivered."""
     return downloads.completed_files(read_table(spark, data, "download_polls"))
@@ -183,6 +189,14 @@ def respondent_type_model(spark: SparkSession, data: Inputs, output_dir: str | N
     return predicted
 
 
+def respondent_type_predictions(spark: SparkSession, data: Inputs, output_dir: str) -> DataFrame:
+    """Predict user types with the model that ``respondent_type_model`` saved in the output folder."""
+    model = PipelineModel.load(JobOutput(spark, output_dir, "respondent_type_model").path("model"))
+    return user_types.predict_user_types(
+        model, user_types.labelled_texts(feedback_details(spark, data))
+    ).drop("feedback_text")
+
+
 def _distinct_corpus(spark: SparkSession, data: Inputs) -> DataFrame:
     return corpus.read_corpus(spark, data, terms.distinct_responses(corpus.read_links(spark, data)))
 

@@ -24,9 +24,8 @@ def parse_listings(pages: DataFrame) -> DataFrame:
     """One row per run and page with its response ``links``, whether it ``loaded``, and whether it ``has_next`` page."""
     fields = "has_next boolean, links array<struct<label string, feedback_url string>>"
     pages = pages.withColumn("loaded", F.col("html").isNotNull())
-    return parse_documents(
-        pages, [*PAGE_KEY, "loaded"], ["url", "html"], _read_listing, fields
-    ).dropDuplicates(PAGE_KEY)
+    parsed = parse_documents(pages, [*PAGE_KEY, "loaded"], ["url", "html"], _read_listing, fields)
+    return parsed.dropDuplicates(PAGE_KEY)
 
 
 def ends_crawl() -> Column:
@@ -39,9 +38,11 @@ def link_rows(parsed: DataFrame) -> DataFrame:
     links = parsed.select(*PAGE_KEY, F.posexplode("links").alias("place", "link"))
     name, country = split_name_country(F.col("link.label"))
     return links.select(
-        *PAGE_KEY, (F.col("place") + 1).alias("link_no"), name.alias("name"), country.alias(
-            "country"
-        ), "link.feedback_url"
+        *PAGE_KEY,
+        (F.col("place") + 1).alias("link_no"),
+        name.alias("name"),
+        country.alias("country"),
+        "link.feedback_url",
     )
 
 

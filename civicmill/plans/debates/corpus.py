@@ -1,13 +1,13 @@
 """Numbering speeches into a corpus, exporting it, and extending a stored one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.pdf_pages import lay_out_pages, render_pdf
 from civicmill.functions.text import strip
-from civicmill.operators.joins import lacking_key, lookup
+from civicmill.operators.joins import lookup
 from civicmill.operators.sequences import number_rows
 from civicmill.plans.debates.records import SPEECH_KEY, decode_payloads, extract_interventions
 from civicmill.plans.outputs import JobOutput
@@ -31,8 +31,6 @@ CSV_HEADERS = {
 }
 NO_TEXT = "[No text content]"
 
-_HANDLED_FILES = "path string, status string, error string"
-
 
 @dataclass(frozen=True)
 class Numbering:
@@ -77,17 +75,14 @@ def export_csv(corpus: DataFrame, output: JobOutput) -> None:
 def export_texts(corpus: DataFrame, output: JobOutput) -> DataFrame:
     """Write ``<urn>.txt`` for every speech; return each document with its size and any error."""
     documents = compose_documents(corpus).select(
-        "urn", F.concat("urn", F.lit(".txt")).alias("file_name"), F.concat_ws(
-            "\n\n", "heading", "body"
-        ).alias("document")
+        "urn",
+        F.concat("urn", F.lit(".txt")).alias("file_name"),
+        F.concat_ws("\n\n", "heading", "body").alias("document"),
     )
     written = sink_documents(documents, output.path("documents"), "file_name", "document")
     manifest = output.store_manifest(written, "documents")
-    return lookup(
-        documents.withColumn(
-            "n_bytes", F.octet_length("document").cast("bigint")
-        ), manifest.drop("n_bytes"), ["file_name"]
-    )
+    sized = documents.withColumn("n_bytes", F.octet_length("document").cast("bigint"))
+    return lookup(sized, manifest.drop("n_bytes"), ["file_name"])
 
 
 def export_pdfs(corpus: DataFrame, output: JobOutput) -> DataFrame:
@@ -106,16 +101,12 @@ def append_new_files(store: Store, files: DataFrame, numbering: Numbering) -> No
 
     The speeches and the record of handled files are one load, so a stop leaves no gap and no double.
     """
-    new_files = files
-    if store.last_load():
-        # Paths alone decide what is new, so the bytes of handled files are never shuffled.
-        new_paths = materialize(lacking_key(files.select("path"), store.rows("files", _HANDLED_FILES), ["path"]))
-        if new_paths.isEmpty():
-            return
-        new_files = lookup(files, new_paths, ["path"], "left_semi")
-        highest = store.rows("speeches", "number bigint").agg(F.max("number")).first()[0]
-        if highest is not None:
-            numbering = Numbering(numbering.domain, numbering.date_label, highest + 1)
+    new_files = store.unseen(files, "files", "path")
+    if new_files is None:
+        return
+    highest = store.rows("speeches", "number bigint").agg(F.max("number")).first()[0]
+    if highest is not None:
+        numbering = replace(numbering, start=highest + 1)
     decoded = materialize(decode_payloads(new_files))
     store.commit(
         speeches=number_speeches(extract_interventions(decoded), numbering),

@@ -83,6 +83,11 @@ def debate_corpus_append(
     return store.rows("speeches").select("urn", "load_no", *SPEECH_KEY, "mepid", "text")
 
 
+def debate_overview(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Size up each debate: its speeches and words, and how many speakers, groups and languages took part."""
+    return speakers.debate_sizes(_speeches(spark, data))
+
+
 def speaker_activity(spark: SparkSession, data: Inputs) -> DataFrame:
     """Sum up each member's speeches: how many, how long, from when to when, and in which language."""
     return speakers.activity(_speeches(spark, data))

@@ -29,12 +29,22 @@ def activity(speeches: DataFrame) -> DataFrame:
     )
 
 
+def debate_sizes(speeches: DataFrame) -> DataFrame:
+    """Speeches, identified speakers, groups, languages and words of every debate that has a speech."""
+    sized = speeches.withColumns({"debate_day": dotted_date("debate_date"), "n_words": count_words("text")})
+    distinct = {"n_speakers": "mepid", "n_groups": "pp", "n_languages": "lg"}
+    # The sets are bounded by one file, which was parsed whole, and are complete before the shuffle.
+    return sized.groupBy("path", "ep_agenda_item", "debate_day").agg(
+        F.count("*").alias("n_speeches"),
+        *[F.size(F.collect_set(_unless_empty(column))).alias(name) for name, column in distinct.items()],
+        F.sum("n_words").alias("n_words"),
+    )
+
+
 def monthly_group_shares(speeches: DataFrame) -> DataFrame:
     """Each group's speeches, speakers, words and share of all words, per month of debate."""
-    months = speeches.withColumn(
-        "debate_month", F.trunc(dotted_date("debate_date"), "month")
-    ).dropna(subset="debate_month")
-    totals = months.groupBy("debate_month", "pp").agg(
+    months = speeches.withColumn("debate_month", F.trunc(dotted_date("debate_date"), "month"))
+    totals = months.dropna(subset="debate_month").groupBy("debate_month", "pp").agg(
         F.count("*").alias("n_speeches"),
         F.count_distinct(_unless_empty("mepid")).alias("n_speakers"),
         F.sum(count_words("text")).alias("n_words"),

@@ -1,6 +1,6 @@
-"""The graph of which act amends which, as far as the catalogued titles tell."""
+"""The graph of which act amends or repeals which, as far as the catalogued titles tell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.citations import cited_acts
@@ -39,6 +39,36 @@ def families(links: DataFrame) -> DataFrame:
     )
 
 
+def statuses(notices: DataFrame) -> DataFrame:
+    """For each catalogued act: how many acts amend it, the last of them, and the first act that repeals it, if any.
+
+    First and last go by CELEX number, which starts with the year.
+    """
+
+    def changes(verb: str) -> Column:
+        others = F.array_remove(cited_acts("title", after=f"{verb} "), F.col("celex"))
+        return F.transform(others, lambda other: F.struct(other.alias("celex"), F.lit(verb).alias("verb")))
+
+    itself = F.array(F.struct("celex", F.lit("catalogued").alias("verb")))
+    effects = notices.where("celex <> ''").select(
+        F.col("celex").alias("actor"), F.inline(F.concat(itself, changes("amending"), changes("repealing")))
+    )
+    acts = effects.groupBy("celex").agg(
+        F.expr("bool_or(verb = 'catalogued') AS catalogued"),
+        F.expr("count(DISTINCT if(verb = 'amending', actor, NULL)) AS n_amendments"),
+        F.expr("max(if(verb = 'amending', actor, NULL)) AS last_amended_by"),
+        F.expr("min(if(verb = 'repealing', actor, NULL)) AS repealed_by"),
+    )
+    status = (
+        F.when(F.col("repealed_by").isNotNull(), "repealed")
+        .when(F.col("n_amendments") > 0, "amended")
+        .otherwise("unchanged")
+    )
+    return acts.where("catalogued").select(
+        "celex", status.alias("status"), "n_amendments", "last_amended_by", "repealed_by"
+    )
+
+
 def _acts(links: DataFrame) -> DataFrame:
     ends = links.selectExpr(
         "stack(2, source, true, target IS NOT NULL, target, false, false) AS (celex, catalogued, amends)"

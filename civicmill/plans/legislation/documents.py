@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicmill.functions.citations import ACT_LETTERS
 from civicmill.functions.dates import hour_number, iso_date
 from civicmill.operators.aggregates import earliest_per_key
-from civicmill.operators.joins import lacking_key, lookup
+from civicmill.operators.joins import lookup
 from civicmill.operators.sequences import previous_value
 from civicmill.plans.legislation.search import NOTICE_FIELDS, audited_pages, catalogue
 from civicmill.sources.scratch import materialize
@@ -30,7 +30,10 @@ def merge_runs(store: Store, responses: DataFrame, namespace: str) -> None:
     A stored document remembers which sighting its values are from, so the order of merges does not
     matter. Notices without a ``cellar_id`` go to the table ``unidentified``.
     """
-    pages = audited_pages(lacking_key(responses, store.rows("runs", "run string"), ["run"]), namespace)
+    new_responses = store.unseen(responses, "runs", "run")
+    if new_responses is None:
+        return
+    pages = audited_pages(new_responses, namespace)
     notices = catalogue(pages)
     seen = current_documents(notices)
     known = store.current("documents", ["cellar_id"], seen.schema, among=notices.select("cellar_id"))

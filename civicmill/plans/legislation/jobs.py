@@ -81,5 +81,10 @@ def legislation_families(spark: SparkSession, data: Inputs, namespace: str = RES
     return amendments.families(amendments.amendment_links(search.catalogue(_pages(spark, data, namespace))))
 
 
+def legislation_status(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
+    """Say of every catalogued act whether another has amended or repealed it, so that outdated ones stand out."""
+    return amendments.statuses(search.catalogue(_pages(spark, data, namespace)))
+
+
 def _pages(spark: SparkSession, data: Inputs, namespace: str) -> DataFrame:
     return search.audited_pages(read_table(spark, data, "search_responses"), namespace)

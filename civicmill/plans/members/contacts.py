@@ -7,7 +7,7 @@ from civicmill.functions.markup import html_elements
 from civicmill.functions.names import name_slug, profile_url
 from civicmill.operators.joins import lookup
 from civicmill.operators.projections import with_evaluated
-from civicmill.operators.snapshots import parse_current_pages
+from civicmill.operators.snapshots import current_pages, parse_snapshots
 from civicmill.plans.members.lists import MEMBER_KEY
 
 PROFILE_BASE_URL = "https://parliament.example/meps/en"
@@ -21,7 +21,7 @@ def with_profile_urls(members: DataFrame, base_url: str = PROFILE_BASE_URL) -> D
 
 def extract_contact_email(snapshots: DataFrame) -> DataFrame:
     """One row per ``profile_url`` with the ``email`` on its current page, or null."""
-    pages = parse_current_pages(snapshots, _read_profile, "href string")
+    pages = current_pages(parse_snapshots(snapshots, _read_profile, "href string"))
     return pages.select(F.col("url").alias("profile_url"), F.replace("href", F.lit("mailto:")).alias("email"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.dates import hour_number
 from civicmill.operators.aggregates import latest_per_key
-from civicmill.operators.joins import having_key, lacking_key, lookup
+from civicmill.operators.joins import having_key, lookup
 from civicmill.operators.sequences import previous_value, total_before
 from civicmill.plans.members.lists import MEMBER_DETAILS, MEMBER_KEY, member_rows, parse_lists
 from civicmill.sources.scratch import materialize
@@ -35,7 +35,10 @@ def merge_lists(store: Store, feeds: DataFrame) -> None:
 
     All sightings are kept, because a list that arrives late can split a version in two.
     """
-    parsed = materialize(parse_lists(lacking_key(feeds, store.rows("lists", "feed_id bigint"), ["feed_id"])))
+    new_feeds = store.unseen(feeds, "lists", "feed_id")
+    if new_feeds is None:
+        return
+    parsed = materialize(parse_lists(new_feeds))
     new = member_rows(parsed).where(F.col("member_id").isNotNull()).drop("further_fields")
     known = having_key(store.rows("sightings", new.schema).drop("load_no"), new, ["member_id"])
     store.commit(
@@ -48,3 +51,19 @@ def read_history(store: Store) -> DataFrame:
     versions = store.rows("history")
     last_loads = versions.groupBy("member_id").agg(F.max("load_no").alias("load_no"))
     return lookup(versions, last_loads, ["member_id", "load_no"], "left_semi").drop("load_no")
+
+
+def group_switches(versions: DataFrame) -> DataFrame:
+    """How often members went from one political group straight to another, and when that was first and last seen."""
+    before = versions.selectExpr("member_id", "version_no + 1 AS version_no", "political_group AS from_group")
+    steps = lookup(versions, before, ["member_id", "version_no"]).withColumnRenamed("political_group", "to_group")
+    return (
+        steps.where("from_group <> to_group")
+        .groupBy("from_group", "to_group")
+        .agg(
+            F.count("*").alias("n_switches"),
+            F.count_distinct("member_id").alias("n_members"),
+            F.min("valid_from").alias("first_seen"),
+            F.max("valid_from").alias("last_seen"),
+        )
+    )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.operators.aggregates import latest_per_key
 from civicmill.plans.members import contacts, history, lists
 from civicmill.plans.members.contacts import PROFILE_BASE_URL
 from civicmill.plans.members.lists import LIST_FIELDS, MEMBER_KEY
@@ -31,7 +32,7 @@ def member_records(spark: SparkSession, data: Inputs, output_dir: str | None = N
 
 def member_profile_urls(spark: SparkSession, data: Inputs, base_url: str = PROFILE_BASE_URL) -> DataFrame:
     """Work out from each listed member's name where their profile page is."""
-    members = lists.member_rows(lists.parse_lists(read_table(spark, data, "member_feeds")))
+    members = _listed_members(spark, data)
     return contacts.with_profile_urls(members, base_url).select(*MEMBER_KEY, "full_name", "url_name", "profile_url")
 
 
@@ -73,3 +74,24 @@ def member_history(
     for day in loads_until:
         history.merge_lists(store, feeds.where(F.col("fetched_at") < day) if day else feeds)
     return history.read_history(store)
+
+
+def member_contact_list(spark: SparkSession, data: Inputs, base_url: str = PROFILE_BASE_URL) -> DataFrame:
+    """List every member once, as last listed, with their office e-mail: the directory to write to."""
+    identified = _listed_members(spark, data).dropna(subset="member_id").drop("further_fields")
+    latest = contacts.with_profile_urls(
+        latest_per_key(identified, ["member_id"], ["fetched_at", *MEMBER_KEY]), base_url
+    )
+    directory = contacts.enrich_contacts(
+        latest, contacts.extract_contact_email(read_table(spark, data, "profile_pages"))
+    )
+    return directory.select(*LIST_FIELDS, F.col("fetched_at").alias("listed_at"), "profile_url", "email")
+
+
+def member_group_switches(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Count the moves of members between each two political groups."""
+    return history.group_switches(history.member_versions(materialize(_listed_members(spark, data))))
+
+
+def _listed_members(spark: SparkSession, data: Inputs) -> DataFrame:
+    return lists.member_rows(lists.parse_lists(read_table(spark, data, "member_feeds")))

@@ -185,6 +185,11 @@ def platform_category_mix(spark: SparkSession, data: Inputs, settings: Settings
     return mixes.category_mix(read_moderation(spark, data), settings)
 
 
+def platform_source_outcomes(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare how each platform treats trusted flaggers, notices and its own detection: removal, ground, automation."""
+    return mixes.source_outcomes(read_moderation(spark, data), settings)
+
+
 def platform_top_keywords(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, k: int = 5) -> DataFrame:
     """List the leading removal keywords of each platform and month."""
     return mixes.monthly_top_keywords(read_moderation(spark, data), settings, k)
@@ -257,5 +262,14 @@ def automation_model(
     return scored
 
 
+def automation_scores(
+    spark: SparkSession, data: Inputs, output_dir: str, score_from: dt.date = dt.date(2026, 1, 1)
+) -> DataFrame:
+    """Score the decisions since ``score_from`` with the model that ``automation_model`` saved in the output folder."""
+    model = PipelineModel.load(JobOutput(spark, output_dir, "automation_model").path("model"))
+    examples = models.automation_examples(read_moderation(spark, data), F.col("application_date") >= score_from)
+    return models.score_automation(model, examples.where("held_out").drop("held_out"))
+
+
 def _publish(name: str, source: DataFrame, output_dir: str | None, settings: Settings) -> DataFrame:
     return publish_report(name, source, settings, JobOutput(source.sparkSession, output_dir, "moderation_reports"))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.columns import any_flag, string_array
-from civicmill.operators.aggregates import flag_totals, unpivot_totals, weighted_count
+from civicmill.operators.aggregates import flag_totals, share_of_total, unpivot_totals, weighted_count
+from civicmill.operators.filters import filter_in
 from civicmill.operators.projections import with_evaluated
 from civicmill.operators.ranking import top_k_per_group
 from civicmill.plans.moderation.facts import (
     ACTIONS,
     DEFAULTS,
+    FULLY_AUTOMATED,
     MONTH,
     Settings,
     application_month,
@@ -18,7 +20,7 @@ from civicmill.plans.moderation.facts import (
     in_series_period,
     removals,
 )
-from civicmill.sources.moderation_schema import CATEGORY_LABELS, KEYWORD_LABELS, REMOVAL_FLAGS
+from civicmill.sources.moderation_schema import CATEGORY_LABELS, CODE_LABELS, KEYWORD_LABELS, REMOVAL_FLAGS
 from civicmill.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ["platform_name", MONTH, "decision_ground", "automated_decision"]
@@ -38,6 +40,22 @@ def category_mix(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def source_outcomes(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per platform and listed source, the recent decisions and the shares of them that had each outcome."""
+    outcomes = {
+        "removed_share": any_flag(REMOVAL_FLAGS),
+        "illegal_share": F.col("decision_ground") == "DECISION_GROUND_ILLEGAL_CONTENT",
+        "fully_automated_share": F.col("automated_decision") == FULLY_AUTOMATED,
+    }
+    shares = [
+        (F.sum(F.when(holds, F.col("count")).otherwise(0)) / F.sum("count")).alias(name)
+        for name, holds in outcomes.items()
+    ]
+    used = filter_in(in_recent_period(attributed(facts), settings), "source_type", CODE_LABELS["source_type"])
+    totals = used.groupBy("platform_name", "source_type").agg(F.sum("count").alias(ACTIONS), *shares)
+    return share_of_total(totals, ACTIONS, "platform_share", within=["platform_name"])
+
+
 def monthly_top_keywords(facts: DataFrame, settings: Settings = DEFAULTS, k: int = 5) -> DataFrame:
     """The ``k`` keywords behind the most removals of each platform and month."""
     group = ["platform_name", MONTH]

@@ -11,9 +11,8 @@ from civicmill.plans.consultations.listings import ends_crawl
 def unfinished_crawls(parsed_listings: DataFrame) -> DataFrame:
     """'run/page' of the page at which a crawl broke off: one that failed to load, or the one after its last."""
     runs = parsed_listings.groupBy("run").agg(
-        F.max("page").cast("bigint").alias("last_page"), F.min(
-            F.when(ends_crawl(), F.struct("page", "loaded"))
-        ).alias("end")
+        F.max("page").cast("bigint").alias("last_page"),
+        F.min(F.when(ends_crawl(), F.struct("page", "loaded"))).alias("end"),
     )
     resume_at = F.when(F.col("end").isNull(), F.col("last_page") + 1).when(~F.col("end.loaded"), F.col("end.page"))
     return runs.select(F.concat("run", F.lit("/"), resume_at).alias("target")).dropna()

@@ -52,12 +52,14 @@ def corpus_coverage(
         return coverage_summary(directory, {"email": F.col("email").isNotNull()})
 
     def responses() -> DataFrame:
+        links = corpus.read_links(spark, data)
+        marked = corpus.read_corpus(spark, data, links, reduce_text=lambda text: F.when(F.col(text) != "", "present"))
         tests = {
-            "feedback_text": F.col("feedback_text") != "",
+            "feedback_text": F.col("feedback_text") == "present",
             "pdf_downloaded": F.col("pdf_downloaded"),
-            "pdf_text": F.col("pdf_text") != "",
+            "pdf_text": F.col("pdf_text") == "present",
         }
-        return coverage_summary(corpus.read_corpus(spark, data), tests)
+        return coverage_summary(marked, tests)
 
     summaries = run_together(
         spark,
@@ -103,7 +105,7 @@ def act_mentions(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAME
     speeches, responses, acts = run_together(
         spark,
         lambda: _speeches(spark, data),
-        lambda: corpus.read_corpus(spark, data),
+        lambda: corpus.read_corpus(spark, data, corpus.read_links(spark, data), mentions.celex_numbers),
         lambda: documents.current_documents(_notices(spark, data, namespace)),
     )
     return mentions.count_mentions(speeches, responses, acts)

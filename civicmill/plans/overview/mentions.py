@@ -1,24 +1,28 @@
 """Which legal acts are cited in speeches and consultation responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.citations import cited_acts
+from civicmill.functions.text import tokens
 from civicmill.operators.aggregates import earliest_per_key
 
 
+def celex_numbers(text: str) -> Column:
+    """A text reduced to the CELEX numbers of the acts it cites, separated by spaces."""
+    return F.array_join(cited_acts(text), " ")
+
+
 def count_mentions(speeches: DataFrame, responses: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each cited act, the speeches and the distinct responses that cite it, and its title if it is catalogued."""
-    in_speeches = (
-        speeches.select(F.explode(cited_acts("text")).alias("celex"))
-        .groupBy("celex")
-        .agg(F.count("*").alias("n_speeches"))
-    )
-    cited = F.array_union(cited_acts("feedback_text"), cited_acts("pdf_text"))
-    in_responses = responses.select("feedback_url", F.explode(cited).alias("celex")).groupBy("celex").agg(
-        F.count_distinct("feedback_url").alias("n_responses")
+    """For each cited act, the speeches and the distinct responses that cite it, and its title if it is catalogued.
+
+    The texts of ``responses`` are already reduced to :func:`celex_numbers`.
+    """
+    in_speeches = speeches.select(F.explode(cited_acts("text")).alias("celex"))
+    in_responses = responses.select(
+        "feedback_url", F.explode(tokens(F.concat_ws(" ", "feedback_text", "pdf_text"))).alias("celex")
     )
-    titles = earliest_per_key(
-        documents.select("celex", "cellar_id", "title"), ["celex"], ["cellar_id"]
-    ).drop("cellar_id")
-    return in_speeches.join(in_responses, "celex", "full").fillna(0).join(titles, "celex", "left")
+    n_speeches = in_speeches.groupBy("celex").agg(F.count("*").alias("n_speeches"))
+    n_responses = in_responses.groupBy("celex").agg(F.count_distinct("feedback_url").alias("n_responses"))
+    titles = earliest_per_key(documents, ["celex"], ["cellar_id"]).select("celex", "title")
+    return n_speeches.join(n_responses, "celex", "full").fillna(0).join(titles, "celex", "left")

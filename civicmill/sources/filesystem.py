@@ -8,7 +8,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:

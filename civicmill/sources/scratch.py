@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.sinks import sink_table
 
 
@@ -13,12 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only a local session may fall back on a temporary folder: on a cluster, other machines could not see it.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured:
+        if not (current or "").startswith(SharedPath(spark, configured).qualified() + "/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="civicmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="civicmill-"))
     return context.getCheckpointDir()
 
 

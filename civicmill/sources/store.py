@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from civicmill.operators.aggregates import latest_per_key
-from civicmill.operators.joins import having_key
+from civicmill.operators.joins import having_key, lacking_key, lookup
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.scratch import materialize_measured
 
 
 class Store:
@@ -67,3 +68,17 @@ class Store:
         if among is not None:
             rows = having_key(rows, among, among.columns)
         return latest_per_key(rows, key, ["load_no"]).drop("load_no")
+
+    def unseen(self, inputs: DataFrame, table: str, key: str) -> DataFrame | None:
+        """The inputs whose key a table does not hold yet; None if there is no need for another load.
+
+        The new keys are found from the key column alone. If they are few, Spark broadcasts them,
+        and the payloads of the inputs are not shuffled however long the table has grown.
+        """
+        if not self.last_load():
+            return inputs
+        keys = inputs.select(key)
+        new_keys, measured = materialize_measured(
+            lacking_key(keys.distinct(), self.rows(table, keys.schema), [key]), keys=F.count("*")
+        )
+        return lookup(inputs, new_keys, [key], "left_semi") if measured["keys"] else None

@@ -65,12 +65,16 @@ def _defined_as(root, term):
     return next((visible_text(value) for value in root.iter("dd") if value in values), "")
 
 
+def _quoted_text(root):
+    quotes = root.findall(".//div[@class='ecl-blockquote__body']//p[@class='ecl-blockquote__citation']//span")
+    return visible_text(quotes[0]) if quotes else ""
+
+
 @cache
 def feedback_details(folder):
     rows = []
     for url, page in current_pages(read_rows(folder, "feedback_pages")).items():
         root = html_root(page)
-        quotes = root.findall(".//div[@class='ecl-blockquote__body']//p[@class='ecl-blockquote__citation']//span")
         links = [
             link
             for link in root.findall(".//a[@eclfiledownload][@download]")
@@ -81,7 +85,7 @@ def feedback_details(folder):
                 "feedback_url": url,
                 "feedback_reference": _defined_as(root, "Feedback reference"),
                 "user_type": _defined_as(root, "User type"),
-                "feedback_text": visible_text(quotes[0]) if quotes else "",
+                "feedback_text": _quoted_text(root),
                 "attachment_url": urljoin(url, links[0].get("href")) if links and "href" in links[0].attrib else None,
             }
         )
@@ -266,3 +270,15 @@ def consultation_key_terms(folder):
                 }
             )
     return rows
+
+
+def feedback_edits(folder):
+    snapshots = sorted(read_rows(folder, "feedback_pages"), key=lambda row: row["fetched_at"])
+    texts = [row | {"text": _quoted_text(html_root(row["html"] or ""))} for row in snapshots]
+    rows = []
+    for url, versions in grouped([row for row in texts if row["text"]], "url").items():
+        ends = {"first": versions[0], "last": versions[-1]}
+        if ends["first"]["text"] != ends["last"]["text"]:
+            values = {f"{end}_{name}": row[name] for end, row in ends.items() for name in ("fetched_at", "text")}
+            rows.append({"feedback_url": url} | values)
+    return rows

@@ -207,3 +207,12 @@ def speaker_centrality(folder):
             received[target] += scores[source] / outgoing[source]
         scores = {speaker: 0.15 / len(speakers) + 0.85 * received[speaker] for speaker in speakers}
     return [{"mepid": speaker, "times_followed": incoming[speaker], "score": scores[speaker]} for speaker in speakers]
+
+
+def debate_overview(folder):
+    rows = []
+    for speeches in grouped(debate_speeches(folder), "path").values():
+        speakers, groups, languages = (len({row[name] for row in speeches} - {""}) for name in ("mepid", "pp", "lg"))
+        sizes = {"n_speeches": len(speeches), "n_words": sum(len(row["words"]) for row in speeches)}
+        rows.append(speeches[0] | sizes | {"n_speakers": speakers, "n_groups": groups, "n_languages": languages})
+    return rows

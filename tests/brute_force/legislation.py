@@ -131,3 +131,21 @@ def legislation_families(folder):
         {"celex": act, "family": min(family), "family_size": len(family), "catalogued": act in amended}
         for act, family in families.items()
     ]
+
+
+def legislation_status(folder):
+    notices = [row for row in legislation_catalogue(folder) if row["celex"]]
+    actors = defaultdict(set)
+    for row, verb in itertools.product(notices, ("amending", "repealing")):
+        for other in citations(row["title"], f"{verb} ") - {row["celex"]}:
+            actors[verb, other].add(row["celex"])
+    return [
+        {
+            "celex": act,
+            "status": "repealed" if actors["repealing", act] else "amended" if actors["amending", act] else "unchanged",
+            "n_amendments": len(actors["amending", act]),
+            "last_amended_by": max(actors["amending", act], default=None),
+            "repealed_by": min(actors["repealing", act], default=None),
+        }
+        for act in {row["celex"] for row in notices}
+    ]

@@ -1,3 +1,4 @@
+import itertools
 import re
 import unicodedata
 from functools import cache
@@ -71,3 +72,23 @@ def member_history(folder):
                 versions.append(last | {"version_no": len(versions) + 1, "valid_from": moment, "valid_to": None})
         rows += versions if member_id is not None else []
     return rows
+
+
+def member_contact_list(folder):
+    in_order = sorted(member_directory(folder), key=lambda row: (row["fetched_at"], row["feed_id"], row["member_no"]))
+    latest = {row["member_id"]: row for row in in_order if row["member_id"] is not None}
+    return [row | {"listed_at": row["fetched_at"]} for row in latest.values()]
+
+
+def member_group_switches(folder):
+    switches = [
+        new | {"from_group": old["political_group"], "to_group": new["political_group"]}
+        for old, new in itertools.pairwise(member_history(folder))
+        if new["version_no"] > 1 and len({old["political_group"], new["political_group"]} - {None}) == 2
+    ]
+    rows = []
+    for alike in grouped(switches, "from_group", "to_group").values():
+        moments = sorted(row["valid_from"] for row in alike)
+        counts = {"n_switches": len(alike), "n_members": len({row["member_id"] for row in alike})}
+        rows.append(alike[0] | counts | {"first_seen": moments[0], "last_seen": moments[-1]})
+    return rows

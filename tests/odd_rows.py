@@ -152,6 +152,7 @@ SEARCH_RESPONSES = [
         1,
         *[act(number, number - 1) for number in range(11, 30)],
         *[act(1, 2), act(2, 3), act(3, 1), act(4, 1, 29), act(5, 5), act(6, 10, 5), act(7, 8), act(8, 7, 6), act(9)],
+        notice("repeal", "Directive (EU) 2021/1 repealing Regulation (EU) 2020/29", "32021L1"),
         search_query="amendments",
     ),
 ]

@@ -157,6 +157,7 @@ def test_user_types_are_predicted_better_than_by_the_commonest(spark, data_root,
     shouted = user_types.labelled_texts(jobs.feedback_details(spark, data)).withColumn(
         "feedback_text", F.upper("feedback_text")
     )
+    assert tuples_of(jobs.respondent_type_predictions(spark, data, str(tmp_path))) == tuples_of(predicted)
     saved = PipelineModel.load(str(tmp_path / "respondent_type_model/model"))
     assert tuples_of(user_types.predict_user_types(saved, shouted).drop("feedback_text")) == tuples_of(predicted)
 

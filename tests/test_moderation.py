@@ -9,11 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from civicmill.operators.profiling import profile_table
-from civicmill.plans.moderation import jobs, models, reports
+from civicmill.plans.moderation import jobs, reports
 from civicmill.plans.moderation.facts import Settings
 from civicmill.plans.moderation.publishing import REPORTS
 from civicmill.sources.moderation_schema import CATEGORY_LABELS
@@ -207,8 +206,7 @@ def test_automation_model_beats_the_constant_without_seeing_test_labels(spark, s
     assert summary["test_loss"] < 0.85 * summary["constant_loss"]
 
     expected = pytest.approx([row[-1] for row in tuples_of(scored)], abs=1e-6)
-    saved = PipelineModel.load(str(tmp_path / "automation_model/model"))
-    assert [row[-1] for row in tuples_of(models.score_automation(saved, scored.drop("probability")))] == expected
+    assert [row[-1] for row in tuples_of(jobs.automation_scores(spark, sample_data, str(tmp_path)))] == expected
     later_partly = "application_date >= '2026-01-01' AND automated_decision = 'AUTOMATED_DECISION_PARTIALLY'"
     relabelled = read_moderation(spark, sample_data).withColumn(
         "automated_decision", F.expr(f"if({later_partly}, 'AUTOMATED_DECISION_FULLY', automated_decision)")
