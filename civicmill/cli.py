@@ -12,6 +12,7 @@ import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.catalog import all_jobs
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = run_job(spark, arguments)
         if arguments.show:
             result.show(arguments.show, truncate=40)
+    except (ValueError, ImportError, AnalysisException) as failure:
+        raise SystemExit(f"civicmill {arguments.job}: error: {str(failure).splitlines()[0]}") from failure
     finally:
         spark.stop()
 

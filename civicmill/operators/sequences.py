@@ -4,12 +4,13 @@ Rows are cut into consecutive blocks. A window runs inside each block, and only
 block is needed to carry the result across blocks.
 """
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civicmill.functions.columns import position_in_partition
+from civicmill.functions.columns import position_in_partition, string_array
 from civicmill.sources.scratch import checkpoint
 
 
@@ -21,11 +22,11 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out: str, start: int = 1
     placed = checkpoint(
         df.orderBy(*order_by).withColumns({"_block": F.spark_partition_id(), "_place": position_in_partition()})
     )
-    sizes = placed.groupBy("_block").agg(F.count("*").alias("_size"))
-    offsets = sizes.select("_block", _sum_before("_size", Window.orderBy("_block")).alias("_offset"))
-    # One row per partition of the sort, whatever the size of the table.
-    numbered = placed.join(F.broadcast(offsets), "_block")
-    return numbered.withColumn(out, F.col("_offset") + F.col("_place") + start).drop("_block", "_place", "_offset")
+    # One number per partition of the sort, whatever the size of the table.
+    sizes = dict(placed.groupBy("_block").count().collect())
+    firsts = itertools.accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    first_of_block = string_array(map(str, firsts)).cast("array<bigint>")[F.col("_block")]
+    return placed.withColumn(out, first_of_block + F.col("_place")).drop("_block", "_place")
 
 
 def total_before(
@@ -60,5 +61,5 @@ def previous_value(
     return joined.withColumn(out, F.coalesce(F.lag(value).over(in_block), "_carried")).drop("_block", "_carried")
 
 
-def _sum_before(value: Column | str, window) -> Column:
+def _sum_before(value: Column | str, window: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))

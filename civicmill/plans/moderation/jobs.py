@@ -116,10 +116,10 @@ def top_keywords(
 
 def moderation_column_profile(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Profile every column and write the profile as CSV. Any Parquet table can be given as ``moderation``."""
-    profile = profile_table(read_table(spark, data, "moderation"))
+    # One row per column, kept as one part in column order.
+    profile = profile_table(read_table(spark, data, "moderation")).coalesce(1)
     as_text = profile.withColumn("sample_values", F.to_json("sample_values"))
-    # One row per column, written as one part in column order.
-    sink_csv(as_text.coalesce(1), JobOutput(spark, output_dir, "column_profile").path("profile"))
+    sink_csv(as_text, JobOutput(spark, output_dir, "column_profile").path("profile"))
     return profile
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from civicmill.functions.columns import position_in_partition, quoted
 from civicmill.functions.delimited import BYTE_ORDER_MARK, csv_record
 from civicmill.operators.partitioning import sort_by
+from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath
 
 # Spark's defaults trim values, escape with a backslash and write '""' for empty text; RFC 4180 does none of it.
@@ -57,6 +59,15 @@ def sink_csv_bom(df: DataFrame, path: str) -> None:
     if not written.get["rows"]:
         write(df.sparkSession.range(1, numPartitions=1).select(header))
 
+    # The text writer cannot be given another suffix, and spreadsheets go by it.
+    def rename(part: str) -> None:
+        SharedPath(df.sparkSession, f"{path}/{part}.txt").rename(f"{path}/{part}.csv")
+
+    parts = [
+        name.removesuffix(".txt") for name in SharedPath(df.sparkSession, path).child_names() if name.endswith(".txt")
+    ]
+    run_together(df.sparkSession, *[partial(rename, part) for part in parts])
+
 
 def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame]) -> str:
     """Replace the Parquet table at ``path`` by a transformed copy; return where the old version is kept.
