@@ -26,10 +26,13 @@ def split_speaker_name(label: Column) -> tuple[Column, Column]:
     return F.when(label.contains("|"), first).otherwise(label), last
 
 
-@F.arrow_udf(StringType())
-def decompose(texts: pa.Array) -> pa.Array:
+def decompose(text: Column | str) -> Column:
     """Canonical Unicode decomposition (NFD), which Spark has no function for."""
-    return pc.utf8_normalize(texts, form="NFD")
+
+    def decompose_batch(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, form="NFD")
+
+    return F.arrow_udf(decompose_batch, StringType())(text)
 
 
 def fold_accents(text: Column | str) -> Column:

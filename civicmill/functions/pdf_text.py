@@ -16,6 +16,7 @@ Reader = Callable[[bytes], list[str | None]]
 _OBJECT_START = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b")
 _OBJECT_END = re.compile(rb"stream\r?\n|endobj")
 _POINTER = re.compile(rb"(\d+)\s+\d+\s+R\b")
+_STORED_LIST = re.compile(rb"\d+\s+\d+\s+obj\s*(\[[^\]]*\])")
 _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
 _XREF_SECTION = re.compile(rb"\s*(\d+) \d+\s+((?:\d{10} \d{5} [nf]\s+)*+)")
 _STRING = re.compile(rb"\((?:[^\\()]++|\\.|\((?:[^\\()]++|\\.|\([^()]*+\))*+\))*+\)|<[0-9A-Fa-f\s]*+>", re.DOTALL)
@@ -86,15 +87,21 @@ def _page_texts(pdf: bytes, offsets: dict[int, int]) -> list[str]:
         stream = pdf[end.end() : _stream_end(pdf, entries, end.end())]
         return entries, zlib.decompress(stream) if b"/Filter" in entries else stream
 
+    def listed(entries: bytes, key: bytes) -> list[int]:
+        numbers = _pointers(entries, key)
+        # The list itself may be stored as an object.
+        stored = len(numbers) == 1 and _STORED_LIST.match(pdf, offsets[numbers[0]])
+        return _pointers(stored[1], b"") if stored else numbers
+
     def pages_under(number: int, visited: set[int]) -> Iterator[str]:
         entries, _ = read_object(number)
         if b"/Kids" not in entries:
-            yield _shown_text(b"\n".join(read_object(part)[1] for part in _pointers(entries, b"/Contents")))
+            yield _shown_text(b"\n".join(read_object(part)[1] for part in listed(entries, b"/Contents")))
         elif number in visited:
             raise ValueError("the page tree has a loop")
         else:
             visited.add(number)
-            for kid in _pointers(entries, b"/Kids"):
+            for kid in listed(entries, b"/Kids"):
                 yield from pages_under(kid, visited)
 
     catalog, _ = read_object(_pointers(pdf[pdf.rindex(b"/Root") :], b"/Root")[0])

@@ -37,9 +37,7 @@ def unpivot_totals(df: DataFrame, columns: Iterable[str], name: str, value: str,
     return cells.select(*keys, string_array(columns)[F.col("_place")].alias(name), value)
 
 
-def pivot_series(
-    df: DataFrame, index: str, column: str, value: str, values: Sequence[str] | None = None
-) -> DataFrame:
+def pivot_series(df: DataFrame, index: str, column: str, value: str, values: Sequence[str] | None = None) -> DataFrame:
     """Sum ``value`` into one column per value of ``column``, with 0 in empty cells.
 
     Naming the ``values`` fixes the schema and saves the pass that would look for them.

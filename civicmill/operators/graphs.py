@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.joins import lookup
-from civicmill.sources.scratch import materialize, materialize_measured
+from civicmill.sources.scratch import checkpoint, materialize, materialize_measured
+from civicmill.sources.sinks import write_measured
+
+# Scores are broadcast up to this measured size, counting so much per row besides the node's name.
+_BROADCAST_BYTES = 10 << 20
+_ROW_BYTES = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -97,22 +102,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = lookup(edges, outgoing, ["source"]).selectExpr("source AS node", "target", "weight / outgoing AS share")
     # An empty edge from each node to itself keeps nodes that nothing points at in every iteration.
-    shares = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")))
-    received, measured = materialize_measured(
-        nodes.selectExpr("node", "0D AS received"), nodes=F.count("*"), total=F.sum("received")
+    shares = checkpoint(shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")))
+    received, size = write_measured(
+        nodes.selectExpr("node", "0D AS received"),
+        checkpoint,
+        rows=F.count("*"),
+        bytes=F.sum(F.octet_length("node") + _ROW_BYTES),
     )
-    n_nodes = measured["nodes"]
-    if not n_nodes:
+    if not size["rows"]:
         return received.withColumnRenamed("received", "score")
 
-    def scores() -> DataFrame:
+    def scores_from(received: DataFrame, total: float) -> DataFrame:
         # Whatever did not travel along an edge is shared equally.
-        equal_part = (1 - damping * measured["total"]) / n_nodes
-        return received.select("node", (F.col("received") * damping + equal_part).alias("score"))
+        return received.selectExpr("node", f"received * {damping}D + {(1 - damping * total) / size['rows']}D AS score")
 
+    scores = scores_from(received, total=0)
     for _ in range(iterations):
-        passed = lookup(shares, scores(), ["node"]).selectExpr("target AS node", "share * score AS passed")
-        received, measured = materialize_measured(
-            passed.groupBy("node").agg(F.sum("passed").alias("received")), total=F.sum("received")
-        )
-    return scores()
+        passed = lookup(shares, F.broadcast(scores) if size["bytes"] <= _BROADCAST_BYTES else scores, ["node"])
+        received = passed.groupBy(F.expr("target AS node")).agg(F.expr("sum(share * score) AS received"))
+        received, measured = write_measured(received, checkpoint, total=F.sum("received"))
+        scores = scores_from(received, measured["total"])
+    return scores

@@ -29,9 +29,10 @@ def new_files(polls: DataFrame) -> DataFrame:
 
     baseline = F.col("listings")[0]
     gains = F.transform(
-        "listings", lambda listing: F.struct(
+        "listings",
+        lambda listing: F.struct(
             listing.poll.alias("poll"), F.array_except(listing.pdfs, baseline.pdfs).alias("file_names")
-        )
+        ),
     )
     first_gain = F.slice(F.filter(gains, lambda gain: F.size(gain.file_names) > 0), 1, 1)
     return attempts.where(baseline.poll == 0).select(*ATTEMPT_KEY, F.inline(first_gain))

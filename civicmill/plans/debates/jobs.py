@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicmill.functions.text import words
 from civicmill.plans.debates import corpus, records, speakers, topics, wording
 from civicmill.plans.debates.corpus import CSV_HEADERS, Numbering
-from civicmill.plans.debates.records import SPEECH_FIELDS, SPEECH_KEY
+from civicmill.plans.debates.records import SPEECH_FIELDS, SPEECH_KEY, read_speeches
 from civicmill.plans.members import lists
 from civicmill.plans.outputs import JobOutput
 from civicmill.session import run_together
@@ -21,13 +21,13 @@ from civicmill.sources.tables import Inputs, read_table
 
 def debate_file_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     """Say of every file whether it can be used, which charset it declares, and how many speeches it holds."""
-    decoded = _decoded(spark, data, with_text=False)
+    decoded = records.read_files(spark, data, with_text=False)
     return decoded.select("path", "status", "charset", "damaged", F.array_size("speeches").alias("speeches"))
 
 
 def debate_speeches(spark: SparkSession, data: Inputs) -> DataFrame:
     """List every speech of the usable files with its speaker and text."""
-    return _speeches(spark, data).select(*SPEECH_KEY, *SPEECH_FIELDS)
+    return read_speeches(spark, data).select(*SPEECH_KEY, *SPEECH_FIELDS)
 
 
 def debate_corpus(
@@ -39,7 +39,7 @@ def debate_corpus(
 ) -> DataFrame:
     """Give every speech a URN and export the corpus as CSV and as one document per speech; report skipped files."""
     output = JobOutput(spark, output_dir, "debate_corpus")
-    decoded = materialize(_decoded(spark, data))
+    decoded = materialize(records.read_files(spark, data))
     numbered = corpus.number_speeches(records.extract_interventions(decoded), numbering)
     export_documents = corpus.export_pdfs if pdfs else corpus.export_texts
     run_together(
@@ -85,41 +85,41 @@ def debate_corpus_append(
 
 def debate_overview(spark: SparkSession, data: Inputs) -> DataFrame:
     """Size up each debate: its speeches and words, and how many speakers, groups and languages took part."""
-    return speakers.debate_sizes(_speeches(spark, data))
+    return speakers.debate_sizes(read_speeches(spark, data))
 
 
 def speaker_activity(spark: SparkSession, data: Inputs) -> DataFrame:
     """Sum up each member's speeches: how many, how long, from when to when, and in which language."""
-    return speakers.activity(_speeches(spark, data))
+    return speakers.activity(read_speeches(spark, data))
 
 
 def group_speaking_share(spark: SparkSession, data: Inputs) -> DataFrame:
     """Show how each month's words divide among the political groups."""
-    return speakers.monthly_group_shares(_speeches(spark, data))
+    return speakers.monthly_group_shares(read_speeches(spark, data))
 
 
 def approx_speech_length(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate the median and upper quantiles of speech length per group and language."""
-    return speakers.length_quantiles(_speeches(spark, data))
+    return speakers.length_quantiles(read_speeches(spark, data))
 
 
 def speeches_with_affiliation(spark: SparkSession, data: Inputs, numbering: Numbering = Numbering()) -> DataFrame:
     """Give each speech the country, group and party that its speaker had on the day of the debate."""
-    speeches = _speeches(spark, data, with_text=False).select(*SPEECH_KEY, "mepid", "debate_date")
-    members = lists.member_rows(lists.parse_lists(read_table(spark, data, "member_feeds")))
+    speeches = read_speeches(spark, data, with_text=False).select(*SPEECH_KEY, "mepid", "debate_date")
+    members = lists.read_members(spark, data)
     return speakers.with_affiliation(corpus.number_speeches(materialize(speeches), numbering), members)
 
 
 def speaker_centrality(spark: SparkSession, data: Inputs, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score members by how much others speak right after them, weighing central speakers more."""
-    return speakers.centrality(_decoded(spark, data, with_text=False), iterations, damping)
+    return speakers.centrality(records.read_files(spark, data, with_text=False), iterations, damping)
 
 
 def debate_subject_search(
     spark: SparkSession, data: Inputs, terms: Sequence[str] = wording.POLICY_TERMS, numbering: Numbering = Numbering()
 ) -> DataFrame:
     """Find the speeches that use each term, with the words around its first use."""
-    searched = wording.with_term_matches(_speeches(spark, data), terms).select(*SPEECH_KEY, "matches")
+    searched = wording.with_term_matches(read_speeches(spark, data), terms).select(*SPEECH_KEY, "matches")
     return corpus.number_speeches(materialize(searched), numbering).select("urn", F.inline("matches"))
 
 
@@ -127,34 +127,26 @@ def group_distinctive_words(
     spark: SparkSession, data: Inputs, language: str = "EN", min_uses: int = 5, k: int = 20
 ) -> DataFrame:
     """List the words that each political group uses far more than the others do."""
-    return wording.distinctive_words(_speeches(spark, data), language, min_uses, k)
+    return wording.distinctive_words(read_speeches(spark, data), language, min_uses, k)
 
 
 def approx_frequent_phrases(
     spark: SparkSession, data: Inputs, min_share: float = 0.001, max_error: float = 0.0002
 ) -> DataFrame:
     """Estimate the commonest two-word phrases of each language."""
-    return wording.frequent_phrases(_speeches(spark, data), min_share, max_error)
+    return wording.frequent_phrases(read_speeches(spark, data), min_share, max_error)
 
 
 def debate_topics(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, k: int = 20, seed: int = 42
 ) -> DataFrame:
     """Find ``k`` topics and store their leading words; return every speech's mix of them and its main one."""
-    tokenized = materialize(_speeches(spark, data).select(*SPEECH_KEY, "lg", words("text").alias("words")))
+    tokenized = materialize(read_speeches(spark, data).select(*SPEECH_KEY, "lg", words("text").alias("words")))
     model = topics.fit_topics(tokenized, k, seed)
     if model is not None:
         sink_table(topics.describe_topics(model), JobOutput(spark, output_dir, "debate_topics").path("topics"))
     return topics.assign_topics(model, tokenized)
 
 
-def _decoded(spark: SparkSession, data: Inputs, with_text: bool = True) -> DataFrame:
-    return records.decode_payloads(read_table(spark, data, "debate_files").select("path", "content"), with_text)
-
-
-def _speeches(spark: SparkSession, data: Inputs, with_text: bool = True) -> DataFrame:
-    return records.extract_interventions(_decoded(spark, data, with_text))
-
-
 def _numbered(spark: SparkSession, data: Inputs, numbering: Numbering) -> DataFrame:
-    return corpus.number_speeches(materialize(_speeches(spark, data)), numbering)
+    return corpus.number_speeches(materialize(read_speeches(spark, data)), numbering)

@@ -5,13 +5,14 @@ import re
 from functools import partial
 from xml.etree.ElementTree import Element, ParseError
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import parse_xml
 from civicmill.functions.names import split_speaker_name
 from civicmill.functions.text import join_text_parts
 from civicmill.operators.extraction import describe_failure, parse_documents, quarantine_failures
+from civicmill.sources.tables import Inputs, read_table
 
 SPEECH_KEY = ["path", "speech_no"]
 SPEECH_FIELDS = ["pp", "lg", "mepid", "first_name", "last_name", "speaker_type", "text"]
@@ -29,6 +30,16 @@ _FILE_FIELDS = """
 """
 
 
+def read_files(spark: SparkSession, data: Inputs, with_text: bool = True) -> DataFrame:
+    """The decoded debate files of the inputs."""
+    return decode_payloads(read_table(spark, data, "debate_files").select("path", "content"), with_text)
+
+
+def read_speeches(spark: SparkSession, data: Inputs, with_text: bool = True) -> DataFrame:
+    """The speeches in the debate files of the inputs."""
+    return extract_interventions(read_files(spark, data, with_text))
+
+
 def decode_payloads(files: DataFrame, with_text: bool = True) -> DataFrame:
     """One row per file: its ``status``, ``charset``, whether decoding ``damaged`` it, and its ``speeches``.
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.text import words
@@ -24,10 +24,10 @@ def with_term_matches(speeches: DataFrame, terms: Sequence[str], context_words:
     )
     spaced = F.col("_spaced")
 
-    def padded(some_words):
+    def padded(some_words: Column | str) -> Column:
         return F.concat(F.lit(" "), F.array_join(some_words, " "), F.lit(" "))
 
-    def described(match):
+    def described(match: Column) -> Column:
         first_word = F.size(F.split(F.left(spaced, F.position(padded(match.words), spaced)), " ")) - 1
         context_start = F.greatest(first_word - context_words, F.lit(1))
         context_length = first_word - context_start + F.size(match.words) + context_words
@@ -51,9 +51,9 @@ def distinctive_words(speeches: DataFrame, language: str = "EN", min_uses: int =
     occurrences = used.select("pp", F.explode(words("text")).alias("word"))
     counts = materialize(occurrences.groupBy("pp", "word").agg(F.count("*").alias("uses")))
     vocabulary, corpus = materialize_measured(
-        counts.groupBy("word").agg(F.sum("uses").alias("all_uses")), words=F.count("*"), uses=F.zeroifnull(
-            F.sum("all_uses")
-        )
+        counts.groupBy("word").agg(F.sum("uses").alias("all_uses")),
+        words=F.count("*"),
+        uses=F.zeroifnull(F.sum("all_uses")),
     )
 
     candidates = lookup(counts.where(F.col("uses") >= min_uses), vocabulary, ["word"])
@@ -85,10 +85,10 @@ def frequent_phrases(speeches: DataFrame, min_share: float = 0.001, max_error: f
     phrases = pairs.dropna(subset="second").selectExpr(
         "lg", "concat(first, ' ', second) AS phrase", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS tasks"
     )
-    partial = phrases.groupBy("lg", "tasks").agg(
+    sketched = phrases.groupBy("lg", "tasks").agg(
         F.count("*").alias("total_phrases"), F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch")
     )
-    merged = partial.groupBy("lg").agg(
+    merged = sketched.groupBy("lg").agg(
         F.sum("total_phrases").alias("total_phrases"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     estimates = merged.selectExpr(

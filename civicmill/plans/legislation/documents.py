@@ -1,6 +1,6 @@
 """Legal documents across search runs: their current records, yearly counts, and changes from run to run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.citations import ACT_LETTERS
@@ -84,7 +84,7 @@ def run_changes(audited: DataFrame) -> DataFrame:
     )
 
 
-def _latest(sightings: DataFrame, **totals) -> DataFrame:
+def _latest(sightings: DataFrame, **totals: Column) -> DataFrame:
     latest = F.max(F.struct("sighting", *DOCUMENT_FIELDS)).alias("latest")
     merged = sightings.groupBy("cellar_id").agg(latest, *[total.alias(name) for name, total in totals.items()])
     return merged.select("cellar_id", "latest.*", F.col("latest.sighting.fetched_at").alias("last_seen"), *totals)

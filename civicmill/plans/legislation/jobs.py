@@ -19,7 +19,7 @@ CSV_HEADERS = ["Title", "Date", "Institution", "Cellar_URI", "Cellar_ID", "CELEX
 
 def search_page_audit(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Say of every stored page whether it counts, failed, or lies at or beyond the end of its run."""
-    pages = search.audited_pages(read_table(spark, data, "search_responses"), namespace, with_notices=False)
+    pages = search.read_pages(spark, data, namespace, with_notices=False)
     return pages.select("run", "page", "outcome", "results")
 
 
@@ -28,7 +28,7 @@ def legislation_catalogue(
 ) -> DataFrame:
     """Write the documents that each run found as CSV in result order; report their number and the bad pages."""
     output = JobOutput(spark, output_dir, "legislation_catalogue")
-    pages = _pages(spark, data, namespace)
+    pages = search.read_pages(spark, data, namespace)
     rows = search.indexed_catalogue(pages).select("run", "row_index", "page", *NOTICE_FIELDS)
     stored = sink_table(rows, output.path("catalogue"))
     sheets = stored.drop("page").toDF("run", "row_index", *CSV_HEADERS)
@@ -61,30 +61,28 @@ def legislation_upsert(
 
 def legislation_by_institution_year(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Count each institution's regulations, directives, decisions and other documents by year."""
-    return documents.counts_by_institution_year(
-        documents.current_documents(search.catalogue(_pages(spark, data, namespace)))
-    )
+    return documents.counts_by_institution_year(documents.current_documents(_notices(spark, data, namespace)))
 
 
 def legislation_run_changes(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Compare each run with the previous one of the same search, document by document."""
-    return documents.run_changes(_pages(spark, data, namespace))
+    return documents.run_changes(search.read_pages(spark, data, namespace))
 
 
 def amendment_depth(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Follow each act's amendments back to the closest act that amends nothing."""
-    return amendments.depths(amendments.amendment_links(search.catalogue(_pages(spark, data, namespace))))
+    return amendments.depths(amendments.amendment_links(_notices(spark, data, namespace)))
 
 
 def legislation_families(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Gather the acts that amendments tie together into families."""
-    return amendments.families(amendments.amendment_links(search.catalogue(_pages(spark, data, namespace))))
+    return amendments.families(amendments.amendment_links(_notices(spark, data, namespace)))
 
 
 def legislation_status(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Say of every catalogued act whether another has amended or repealed it, so that outdated ones stand out."""
-    return amendments.statuses(search.catalogue(_pages(spark, data, namespace)))
+    return amendments.statuses(_notices(spark, data, namespace))
 
 
-def _pages(spark: SparkSession, data: Inputs, namespace: str) -> DataFrame:
-    return search.audited_pages(read_table(spark, data, "search_responses"), namespace)
+def _notices(spark: SparkSession, data: Inputs, namespace: str) -> DataFrame:
+    return search.catalogue(search.read_pages(spark, data, namespace))

@@ -4,7 +4,7 @@ import datetime as dt
 from functools import partial
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import parse_xml
@@ -13,6 +13,7 @@ from civicmill.operators.joins import lookup
 from civicmill.operators.paging import PAGE_KEY, is_past_end, with_end_page
 from civicmill.operators.sequences import total_before
 from civicmill.sources.scratch import materialize
+from civicmill.sources.tables import Inputs, read_table
 
 RESULT_NAMESPACE = "http://lex.example/search"
 
@@ -32,6 +33,11 @@ _PAGE_FIELDS = f"results int, notices array<struct<{', '.join(f'{name} string' f
 _PAGES_PER_BLOCK = 1024
 
 
+def read_pages(spark: SparkSession, data: Inputs, namespace: str, with_notices: bool = True) -> DataFrame:
+    """The :func:`audited_pages` of the inputs."""
+    return audited_pages(read_table(spark, data, "search_responses"), namespace, with_notices)
+
+
 def runs_begun_before(responses: DataFrame, day: dt.date) -> DataFrame:
     """All stored pages of the runs that have a page fetched before ``day``."""
     runs = materialize(responses.where(F.col("fetched_at") < day).select("run").distinct())

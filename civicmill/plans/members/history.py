@@ -22,9 +22,10 @@ def member_versions(members: DataFrame) -> DataFrame:
     compared = previous_value(sightings, value=F.col("details"), out="before", **in_time)
     changes = materialize(compared.where("NOT (details <=> before)").select("member_id", "fetched_at", "details"))
     versions = total_before(changes, value=F.lit(1), out="earlier", **in_time).select(
-        "member_id", (F.col("earlier") + 1).cast("int").alias("version_no"), "details.*", F.col("fetched_at").alias(
-            "valid_from"
-        )
+        "member_id",
+        (F.col("earlier") + 1).cast("int").alias("version_no"),
+        "details.*",
+        F.col("fetched_at").alias("valid_from"),
     )
     successors = versions.selectExpr("member_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return lookup(versions, successors, ["member_id", "version_no"])

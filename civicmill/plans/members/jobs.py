@@ -32,7 +32,7 @@ def member_records(spark: SparkSession, data: Inputs, output_dir: str | None = N
 
 def member_profile_urls(spark: SparkSession, data: Inputs, base_url: str = PROFILE_BASE_URL) -> DataFrame:
     """Work out from each listed member's name where their profile page is."""
-    members = _listed_members(spark, data)
+    members = lists.read_members(spark, data)
     return contacts.with_profile_urls(members, base_url).select(*MEMBER_KEY, "full_name", "url_name", "profile_url")
 
 
@@ -78,7 +78,7 @@ def member_history(
 
 def member_contact_list(spark: SparkSession, data: Inputs, base_url: str = PROFILE_BASE_URL) -> DataFrame:
     """List every member once, as last listed, with their office e-mail: the directory to write to."""
-    identified = _listed_members(spark, data).dropna(subset="member_id").drop("further_fields")
+    identified = lists.read_members(spark, data).dropna(subset="member_id").drop("further_fields")
     latest = contacts.with_profile_urls(
         latest_per_key(identified, ["member_id"], ["fetched_at", *MEMBER_KEY]), base_url
     )
@@ -90,8 +90,4 @@ def member_contact_list(spark: SparkSession, data: Inputs, base_url: str = PROFI
 
 def member_group_switches(spark: SparkSession, data: Inputs) -> DataFrame:
     """Count the moves of members between each two political groups."""
-    return history.group_switches(history.member_versions(materialize(_listed_members(spark, data))))
-
-
-def _listed_members(spark: SparkSession, data: Inputs) -> DataFrame:
-    return lists.member_rows(lists.parse_lists(read_table(spark, data, "member_feeds")))
+    return history.group_switches(history.member_versions(materialize(lists.read_members(spark, data))))

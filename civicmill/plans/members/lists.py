@@ -1,12 +1,13 @@
 """From stored XML member lists to one typed row per listed member."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import parse_xml
 from civicmill.functions.text import blank_to_null, strip
 from civicmill.operators.extraction import parse_documents, quarantine_failures
 from civicmill.operators.ranking import head_rows
+from civicmill.sources.tables import Inputs, read_table
 
 # The typed columns, and the children of a 'mep' element that they come from.
 LIST_FIELDS = {
@@ -24,6 +25,11 @@ MAX_FURTHER_COLUMNS = 200
 _MEMBERS = f"array<struct<{', '.join(f'{name} string' for name in LIST_FIELDS)}, further_fields map<string, string>>>"
 
 
+def read_members(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The members in the readable lists of the inputs."""
+    return member_rows(parse_lists(read_table(spark, data, "member_feeds")))
+
+
 def parse_lists(feeds: DataFrame) -> DataFrame:
     """One row per list with its ``members``, or with an ``error`` if it is missing or malformed."""
     feeds = feeds.withColumn("fetched", F.col("body").isNotNull())

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -10,6 +10,7 @@ from civicmill.operators.filters import filter_date_range
 from civicmill.operators.partitioning import cluster_by
 from civicmill.plans.moderation.facts import ACTIONS
 from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.sinks import write_measured
 
 _DAY_FOLDER = "created_at="
 
@@ -29,12 +30,15 @@ def load_days(facts: DataFrame, table: str, first_day: dt.date | None, last_day:
 
     pull = filter_date_range(facts, "created_at", first_day, last_day and last_day + dt.timedelta(days=1))
     pull = cluster_by(pull, "created_at").withColumn("pull_no", F.lit(pull_no))
-    written = Observation()
-    writer = pull.observe(written, F.collect_set("created_at").alias("days")).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("created_at").parquet(table)
+
+    def overwrite_days(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("created_at").parquet(table)
+
+    _, written = write_measured(pull, overwrite_days, days=F.collect_set("created_at"))
 
     # Only days with rows were overwritten; a day that the source has withdrawn must end up empty too.
-    for day in stored_days.difference(written.get["days"]):
+    for day in stored_days.difference(written["days"]):
         if (first_day or day) <= day <= (last_day or day):
             pull.drop("created_at").limit(0).write.mode("overwrite").parquet(f"{table}/{_DAY_FOLDER}{day}")
     return pull_no

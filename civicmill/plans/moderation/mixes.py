@@ -28,6 +28,7 @@ CUBE_DIMENSIONS = ["platform_name", MONTH, "decision_ground", "automated_decisio
 
 def category_mix(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's share of a platform's recent removals, and its lift over the share on all platforms."""
+    # A flag that every row has gives the platform's total in the same pass.
     used = in_recent_period(attributed(removals(facts)), settings).withColumn("total", F.lit(True))
     platforms = materialize(flag_totals(used, ["total", *CATEGORY_LABELS], "count", ["platform_name"]))
     cells = unpivot_totals(platforms, CATEGORY_LABELS, "flag", ACTIONS, ["platform_name", "total"])
@@ -74,10 +75,9 @@ def keyword_overlaps(facts: DataFrame) -> DataFrame:
     flags = sorted(KEYWORD_LABELS)
     packed = F.expr(" | ".join(f"if({flag}, {1 << bit}L, 0L)" for bit, flag in enumerate(flags))).alias("packed")
     combinations = weighted_count(removals(facts).where(F.col("count") > 0), [packed], "count", ACTIONS)
+    unpacked = F.filter(string_array(flags), lambda _, bit: F.bit_get("packed", bit) == 1)
     unfolded = (
-        with_evaluated(
-            combinations, "flags", F.filter(string_array(flags), lambda _, bit: F.bit_get("packed", bit) == 1)
-        )
+        with_evaluated(combinations, "flags", unpacked)
         .withColumn("flag_a", F.explode("flags"))
         .withColumn("flag_b", F.explode(F.filter("flags", lambda flag: flag >= F.col("flag_a"))))
     )

@@ -22,11 +22,14 @@ from civicmill.sources.scratch import checkpoint, materialize_measured
 
 AUTOMATION_FEATURES = ["platform_name", "source_type", "flag"]
 
+# Features are hashed, so the model's size does not grow with the number of platforms.
 _FEATURE_SLOTS = 1 << 14
 _PROBABILITY_MARGIN = 1e-6
-_PLATFORMS_PER_PARTITION = 200_000
+
+# K-means runs from a few starts at once, and tries further ones only if all of them leave a cluster empty.
 _STARTS_PER_ATTEMPT = 3
 _MAX_ATTEMPTS = 10
+_PLATFORMS_PER_PARTITION = 200_000
 
 
 def automation_examples(facts: DataFrame, held_out: Column) -> DataFrame:

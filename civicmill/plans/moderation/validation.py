@@ -3,7 +3,7 @@
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.columns import count_flags
@@ -11,7 +11,7 @@ from civicmill.plans.moderation.facts import ACTIONS
 from civicmill.plans.outputs import JobOutput
 from civicmill.session import run_together
 from civicmill.sources.moderation_schema import CATEGORY_LABELS, CODE_LABELS, KEYWORD_LABELS, MODERATION_COLUMNS
-from civicmill.sources.sinks import sink_table
+from civicmill.sources.sinks import sink_table, write_measured
 from civicmill.sources.tables import require_types
 
 MAX_KEYWORDS = 2
@@ -40,8 +40,8 @@ def store_by_validity(facts: DataFrame, output: JobOutput) -> tuple[DataFrame, D
     broken_rules = F.split(F.concat_ws(",", *[F.when(broken, rule) for rule, broken in violations.items()]), ",")
 
     def store(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-        written = Observation()
-        return sink_table(rows.observe(written, F.count("*").alias("rows")), output.path(name)), written.get["rows"]
+        table, written = write_measured(rows, lambda df: sink_table(df, output.path(name)), rows=F.count("*"))
+        return table, written["rows"]
 
     (clean, n_clean), (quarantine, n_quarantined), total = run_together(
         output.spark,

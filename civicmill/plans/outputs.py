@@ -3,13 +3,14 @@
 import json
 import logging
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.scratch import output_folder
-from civicmill.sources.sinks import sink_csv, sink_table
+from civicmill.sources.sinks import sink_csv, sink_table, write_measured
 
 logger = logging.getLogger("civicmill")
 
@@ -38,15 +39,14 @@ class JobOutput:
 
     def store_manifest(self, manifest: DataFrame, folder: str) -> DataFrame:
         """Store the manifest of a folder of documents, which writes them, and warn if any failed."""
-        written, path = Observation(), self.path(f"{folder}_manifest")
-        stored = sink_table(manifest.observe(written, F.count("error").alias("failed")), path)
-        if n_failed := written.get["failed"]:
-            logger.warning("%s: %d files could not be written; see %s", self.name, n_failed, path)
+        path = self.path(f"{folder}_manifest")
+        stored, files = write_measured(manifest, partial(sink_table, path=path), failed=F.count("error"))
+        if files["failed"]:
+            logger.warning("%s: %d files could not be written; see %s", self.name, files["failed"], path)
         return stored
 
     def report_skipped(self, quarantined: DataFrame, name: str = "skipped") -> None:
         """Write the inputs that could not be used, with their reasons, as CSV."""
-        written = Observation()
-        sink_csv(quarantined.observe(written, F.count("*").alias("rows")), self.path(name))
-        if n_skipped := written.get["rows"]:
-            logger.warning("%s: %d inputs could not be used; see %s", self.name, n_skipped, self.path(name))
+        _, inputs = write_measured(quarantined, partial(sink_csv, path=self.path(name)), skipped=F.count("*"))
+        if inputs["skipped"]:
+            logger.warning("%s: %d inputs could not be used; see %s", self.name, inputs["skipped"], self.path(name))

@@ -1,4 +1,4 @@
-"""Entry points that read the tables of several corpora."""
+"""Entry points that read the tables of several corpora. The parts of each are prepared side by side."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +25,21 @@ def extraction_quarantine(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, namespace: str = RESULT_NAMESPACE
 ) -> DataFrame:
     """Store one table of all files and pages that cannot be used, each with the reason."""
-    checks = {
-        "debate_files": lambda files: records.skipped_files(records.decode_payloads(files, with_text=False)),
-        "search_responses": lambda pages: search.skipped_pages(
-            search.audited_pages(pages, namespace, with_notices=False)
-        ),
-        "member_feeds": lambda feeds: lists.skipped_lists(lists.parse_lists(feeds)),
-        "listing_pages": listings.failed_listings,
-        "feedback_pages": lambda snapshots: unloaded_pages(load_status(snapshots), "feedback_pages"),
-        "profile_pages": lambda snapshots: unloaded_pages(load_status(snapshots), "profile_pages"),
-        "response_sheets": lambda files: sheets.rejected_sheets(sheets.sheet_records(files)),
-        "attachment_files": lambda files: attachments.unreadable_files(attachments.extract_document_text(files)),
-    }
-    unusable = run_together(spark, *[lambda name=name: checks[name](read_table(spark, data, name)) for name in checks])
+
+    def table(name: str) -> DataFrame:
+        return read_table(spark, data, name)
+
+    unusable = run_together(
+        spark,
+        lambda: records.skipped_files(records.read_files(spark, data, with_text=False)),
+        lambda: search.skipped_pages(search.read_pages(spark, data, namespace, with_notices=False)),
+        lambda: lists.skipped_lists(lists.parse_lists(table("member_feeds"))),
+        lambda: listings.failed_listings(table("listing_pages")),
+        lambda: unloaded_pages(load_status(table("feedback_pages")), "feedback_pages"),
+        lambda: unloaded_pages(load_status(table("profile_pages")), "profile_pages"),
+        lambda: sheets.rejected_sheets(sheets.sheet_records(table("response_sheets"))),
+        lambda: attachments.unreadable_files(attachments.extract_document_text(table("attachment_files"))),
+    )
     return sink_table(union_batches(*unusable), JobOutput(spark, output_dir, "extraction_quarantine").path("inputs"))
 
 
@@ -47,9 +49,9 @@ def corpus_coverage(
     """Count for each corpus how many rows have, and how many lack, the value it is collected for."""
 
     def members() -> DataFrame:
+        listed = contacts.with_profile_urls(lists.read_members(spark, data), base_url)
         emails = contacts.extract_contact_email(read_table(spark, data, "profile_pages"))
-        directory = contacts.enrich_contacts(_members(spark, data, base_url), emails)
-        return coverage_summary(directory, {"email": F.col("email").isNotNull()})
+        return coverage_summary(contacts.enrich_contacts(listed, emails), {"email": F.col("email").isNotNull()})
 
     def responses() -> DataFrame:
         links = corpus.read_links(spark, data)
@@ -61,14 +63,14 @@ def corpus_coverage(
         }
         return coverage_summary(marked, tests)
 
-    summaries = run_together(
-        spark,
-        members,
-        responses,
-        lambda: coverage_summary(_notices(spark, data, namespace), {"celex": F.col("celex") != ""}),
-        lambda: coverage_summary(_speeches(spark, data), {"speech_text": F.col("text") != ""}),
-    )
-    return union_batches(*summaries)
+    def notices() -> DataFrame:
+        catalogue = search.catalogue(search.read_pages(spark, data, namespace))
+        return coverage_summary(catalogue, {"celex": F.col("celex") != ""})
+
+    def speeches() -> DataFrame:
+        return coverage_summary(records.read_speeches(spark, data), {"speech_text": F.col("text") != ""})
+
+    return union_batches(*run_together(spark, members, responses, notices, speeches))
 
 
 def crawl_backlog(
@@ -79,21 +81,21 @@ def crawl_backlog(
     base_url: str = PROFILE_BASE_URL,
 ) -> DataFrame:
     """Store the list of pages and attachments that the collectors still have to fetch. Nothing is fetched here."""
-    listing_pages, search_pages, response_pages, members = run_together(
+    listing_pages, search_pages = run_together(
         spark,
         lambda: materialize(listings.parse_listings(read_table(spark, data, "listing_pages"))),
-        lambda: search.audited_pages(read_table(spark, data, "search_responses"), namespace, with_notices=False),
-        lambda: read_table(spark, data, "feedback_pages"),
-        lambda: _members(spark, data, base_url),
+        lambda: search.read_pages(spark, data, namespace, with_notices=False),
     )
     links = listings.link_rows(select_result_pages(listing_pages, listings.ends_crawl()))
+    members = contacts.with_profile_urls(
+        lists.read_members(spark, data).select("member_id", "full_name").distinct(), base_url
+    )
+    response_pages, polls = read_table(spark, data, "feedback_pages"), read_table(spark, data, "download_polls")
     targets = {
         "listing": backlog.unfinished_crawls(listing_pages),
         "search": search.skipped_pages(search_pages).select(F.col("item").alias("target")),
         "feedback": backlog.unfetched_pages(links.select("feedback_url"), response_pages),
-        "attachment": backlog.undownloaded_attachments(
-            details.extract_feedback_details(response_pages), read_table(spark, data, "download_polls")
-        ),
+        "attachment": backlog.undownloaded_attachments(details.extract_feedback_details(response_pages), polls),
         "profile": backlog.unfetched_pages(members.select("profile_url"), read_table(spark, data, "profile_pages")),
     }
     work = union_batches(*[rows.select(F.lit(kind).alias("kind"), "target") for kind, rows in targets.items()])
@@ -102,24 +104,9 @@ def crawl_backlog(
 
 def act_mentions(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Count the speeches and consultation responses that cite each legal act."""
-    speeches, responses, acts = run_together(
+    responses, acts = run_together(
         spark,
-        lambda: _speeches(spark, data),
         lambda: corpus.read_corpus(spark, data, corpus.read_links(spark, data), mentions.celex_numbers),
-        lambda: documents.current_documents(_notices(spark, data, namespace)),
-    )
-    return mentions.count_mentions(speeches, responses, acts)
-
-
-def _speeches(spark: SparkSession, data: Inputs) -> DataFrame:
-    return records.extract_interventions(records.decode_payloads(read_table(spark, data, "debate_files")))
-
-
-def _notices(spark: SparkSession, data: Inputs, namespace: str) -> DataFrame:
-    return search.catalogue(search.audited_pages(read_table(spark, data, "search_responses"), namespace))
-
-
-def _members(spark: SparkSession, data: Inputs, base_url: str) -> DataFrame:
-    return contacts.with_profile_urls(
-        lists.member_rows(lists.parse_lists(read_table(spark, data, "member_feeds"))), base_url
+        lambda: documents.current_documents(search.catalogue(search.read_pages(spark, data, namespace))),
     )
+    return mentions.count_mentions(records.read_speeches(spark, data), responses, acts)

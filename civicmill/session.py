@@ -1,6 +1,6 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,16 +10,20 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def create_session(app_name: str = "civicmill", master: str | None = None) -> SparkSession:
-    """Start a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster's settings."""
-    builder = (
+def create_session(app_name: str = "civicmill", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster, or from ``settings``."""
+    return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Conveniences for shared, interactive sessions, which slow down planning and code generation.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
+        .getOrCreate()
     )
-    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,10 +3,10 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from civicmill.sources.filesystem import SharedPath
-from civicmill.sources.sinks import sink_table
+from civicmill.sources.sinks import sink_table, write_measured
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,14 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return sink_table(df, scratch_folder(df.sparkSession, "stage"))
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, also returning aggregates that are taken while the table is written."""
-    observation = Observation()
-    table = materialize(df.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return table, observation.get
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder, keeping its partitions and their order."""
+    """Compute ``df`` once into the checkpoint folder, keeping its partitions and their order.
+
+    This is cheaper than :func:`materialize`, but Spark can only guess the size of the result.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning aggregates that are taken while the rows are written."""
+    return write_measured(df, materialize, **measures)

@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.columns import position_in_partition, quoted
@@ -13,6 +14,8 @@ from civicmill.operators.partitioning import sort_by
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath
 
+T = TypeVar("T")
+
 # Spark's defaults trim values, escape with a backslash and write '""' for empty text; RFC 4180 does none of it.
 CSV_OPTIONS = {
     "header": True,
@@ -23,6 +26,13 @@ CSV_OPTIONS = {
 }
 
 
+def write_measured(df: DataFrame, write: Callable[[DataFrame], T], **measures: Column) -> tuple[T, dict]:
+    """Return ``write(df)`` and aggregates over the written rows, which are taken on the way and cost no second pass."""
+    observation = Observation()
+    result = write(df.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+    return result, observation.get
+
+
 def sink_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet and return a scan of what was stored."""
     df.write.mode("overwrite").parquet(path)
@@ -54,9 +64,8 @@ def sink_csv_bom(df: DataFrame, path: str) -> None:
     def write(text: DataFrame) -> None:
         text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
 
-    written = Observation()
-    write(lines.observe(written, F.count("*").alias("rows")))
-    if not written.get["rows"]:
+    _, written = write_measured(lines, write, rows=F.count("*"))
+    if not written["rows"]:
         write(df.sparkSession.range(1, numPartitions=1).select(header))
 
     # The text writer cannot be given another suffix, and spreadsheets go by it.

@@ -34,9 +34,8 @@ def test_each_run_is_written_in_order_and_replaces_earlier_output(spark, sample_
         for path in folder.glob("runs/run=*")
     }
     assert written == {
-        run: [[(header, str(row[name])) for header, name in HEADERS.items()] for row in rows] for run, rows in grouped(
-            notices, "run"
-        ).items()
+        run: [[(header, str(row[name])) for header, name in HEADERS.items()] for row in rows]
+        for run, rows in grouped(notices, "run").items()
     }
     assert json.loads((folder / "summary.json").read_text()) == {"total": len(notices)}
 
