@@ -162,10 +162,10 @@ def consultation_key_terms(spark: SparkSession, data: Inputs, k: int = 10) -> Da
 
 
 def consultation_themes(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, max_themes: int = 6, seed: int = 42
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, n_themes: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Cluster each consultation's responses by wording and store their themes; return who raises which theme."""
-    themed = themes.assign_themes(materialize(_distinct_corpus(spark, data)), max_themes, seed=seed)
+    """Sort each consultation's responses into themes and store them; return who raises which theme."""
+    themed = themes.assign_themes(_distinct_corpus(spark, data), n_themes, seed)
     return themes.themes_by_user_type(
         sink_table(themed, JobOutput(spark, output_dir, "consultation_themes").path("responses"))
     )

@@ -1,6 +1,6 @@
 """The words of the responses to each consultation, and which of them are typical of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.text import words
@@ -18,40 +18,27 @@ def distinct_responses(links: DataFrame) -> DataFrame:
     return listed.selectExpr(*RESPONSE_KEY, "run = first_run AS first_listing")
 
 
-def word_occurrences(responses: DataFrame) -> DataFrame:
-    """One row per ``word`` of each response's text and attachment, in sorted order, with the word ``before`` it.
+def response_words() -> Column:
+    """The words of a response's own text, followed by those of its attachment."""
+    return words(F.concat_ws(" ", "feedback_text", "pdf_text"))
 
-    A word is thus new to its response where the two differ, which saves a shuffle to find the distinct ones.
-    """
-    tokenized = responses.withColumn("words", F.sort_array(words(F.concat_ws(" ", "feedback_text", "pdf_text"))))
+
+def key_terms(responses: DataFrame, k: int = 10) -> DataFrame:
+    """Each run's ``k`` words with the highest TF-IDF score, from a corpus of :func:`distinct_responses`."""
+    # Once a response's words are sorted, a word is new to it where it differs from the one before,
+    # and is its first where none is before. One aggregate thus counts uses and responses together.
+    tokenized = responses.select("run", "first_listing", F.sort_array(response_words()).alias("words"))
     pairs = "inline(arrays_zip(words, array_prepend(words, ''))) AS (word, before)"
-    return tokenized.selectExpr(*RESPONSE_KEY, "first_listing", pairs).dropna(subset="word")
-
-
-def word_statistics(responses: DataFrame) -> DataFrame:
-    """For each run and word of a corpus of :func:`distinct_responses`, how much it is used.
-
-    ``uses`` and ``run_responses`` count within the run. ``n_responses`` counts the responses of all
-    runs that have the word, out of ``n_worded`` that have any.
-    """
-    counts, corpus = materialize_measured(
-        word_occurrences(responses)
-        .groupBy("run", "word")
-        .agg(
-            F.expr("count(*) AS uses"),
-            F.expr("count_if(word <> before) AS run_responses"),
-            F.expr("count_if(first_listing AND word <> before) AS first_listings"),
-            F.expr("count_if(first_listing AND before = '') AS first_words"),
-        ),
-        n_worded=F.zeroifnull(F.sum("first_words")),
+    occurrences = tokenized.selectExpr("run", "first_listing", pairs).dropna(subset="word")
+    counts = occurrences.groupBy("run", "word").agg(
+        F.expr("count(*) AS uses"),
+        F.expr("count_if(first_listing AND word <> before) AS responses"),
+        F.expr("count_if(first_listing AND before = '') AS first_words"),
     )
-    overall = counts.groupBy("word").agg(F.sum("first_listings").alias("n_responses"))
-    in_run = counts.select("run", "word", "uses", "run_responses")
-    return lookup(in_run, overall, ["word"]).withColumn("n_worded", F.lit(corpus["n_worded"]))
+    counts, corpus = materialize_measured(counts, responses=F.zeroifnull(F.sum("first_words")))
 
-
-def key_terms(responses: DataFrame, k: int = 10) -> DataFrame:
-    """Each run's ``k`` words with the highest TF-IDF score."""
-    scored = word_statistics(responses).withColumn("score", F.expr("uses * ln(n_worded / n_responses)"))
+    overall = counts.groupBy("word").agg(F.sum("responses").alias("n_responses"))
+    score = F.col("uses") * F.log(corpus["responses"] / F.col("n_responses"))
+    scored = lookup(counts, overall, ["word"]).withColumn("score", score)
     leading = top_k_per_group(scored, ["run"], [F.desc("score"), "word"], k)
     return leading.select("run", "sort_order", "word", "uses", "n_responses", "score")

@@ -1,51 +1,28 @@
-"""Themes of similar responses within each consultation, by spherical k-means on their telling words.
+"""The themes that the responses to each consultation raise.
 
-All consultations are clustered at once, in joins over one row per response and word. Those rows are
-never gathered by consultation, so one with most of the responses is spread like any other. Runs,
-responses and a run's words (*terms*) are replaced by 64-bit hashes to keep the rows narrow.
+Most consultations have too few responses to learn themes from, so one topic model is fitted to all
+of them. That also makes a theme's number mean the same in every consultation.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import share_of_total
-from civicmill.operators.joins import lookup
-from civicmill.operators.ranking import top_k_per_group
-from civicmill.plans.consultations.terms import RESPONSE_KEY, word_occurrences, word_statistics
+from civicmill.operators.topics import assign_topics, fit_topics
+from civicmill.plans.consultations.terms import RESPONSE_KEY, response_words
 from civicmill.sources.scratch import materialize
 
-# A word in more than this share of all responses is grammar rather than subject matter.
-_MAX_RESPONSE_SHARE = 0.12
-_LABEL_WORDS = 8
 
-_RESPONSE = ["consultation", "response"]
-_THEME = ["consultation", "theme"]
-_RESPONSE_HASHES = ["xxhash64(run) AS consultation", "xxhash64(feedback_url) AS response"]
-_TERM_HASH = "xxhash64(run, word) AS term"
+def assign_themes(responses: DataFrame, n_themes: int = 20, seed: int = 42) -> DataFrame:
+    """Every response with its ``theme_no`` and the ``theme_words``; null if it has no telling word.
 
-
-def assign_themes(responses: DataFrame, max_themes: int = 6, iterations: int = 4, seed: int = 42) -> DataFrame:
-    """Every response of a stored corpus with its ``theme_no`` (1 is its run's largest) and the ``theme_words``.
-
-    A run of n responses starts from about the root of n / 2 of them, drawn at random. A response
-    that shares no telling word with any theme has none.
+    Words that many responses to one consultation share name its subject, and are left out. The
+    themes are thus the concerns that set its responses apart.
     """
-    # A word of one response links it to no other.
-    telling = word_statistics(responses).where(
-        f"run_responses > 1 AND n_responses <= greatest({_MAX_RESPONSE_SHARE} * n_worded, 3)"
-    )
-    vocabulary = materialize(
-        telling.selectExpr(_TERM_HASH, "word", "ln(1 + n_worded / n_responses) / sqrt(run_responses) AS weight")
-    )
-    vectors = materialize(_unit_vectors(responses, vocabulary))
-
-    assigned = _seeds(vectors, max_themes, seed)
-    for _ in range(iterations):
-        assigned = materialize(_nearest_themes(vectors, assigned, max_themes))
-
-    themed = lookup(assigned, _described_themes(vectors, assigned, vocabulary), _THEME)
-    hashed = responses.selectExpr(*RESPONSE_KEY, "user_type", *_RESPONSE_HASHES)
-    return lookup(hashed, themed, _RESPONSE).select(*RESPONSE_KEY, "user_type", "theme_no", "theme_words")
+    texts = materialize(responses.select(*RESPONSE_KEY, "user_type", "first_listing", response_words().alias("words")))
+    model = fit_topics(texts.where("first_listing"), "run", n_themes, seed, count_repeats=False)
+    themed = assign_topics(model, texts)
+    return themed.selectExpr(*RESPONSE_KEY, "user_type", "topic_no AS theme_no", "topic_words AS theme_words")
 
 
 def themes_by_user_type(themed: DataFrame) -> DataFrame:
@@ -53,57 +30,3 @@ def themes_by_user_type(themed: DataFrame) -> DataFrame:
     counts = themed.groupBy("run", "theme_no", "theme_words", "user_type").agg(F.count("*").alias("n_responses"))
     counts = share_of_total(counts, "n_responses", "share_of_theme", within=["run", "theme_no"])
     return share_of_total(counts, "n_responses", "share_of_user_type", within=["run", "user_type"])
-
-
-def _unit_vectors(responses: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    terms = word_occurrences(responses).where("word <> before").selectExpr(*_RESPONSE_HASHES, _TERM_HASH)
-    weighted = lookup(terms, vocabulary.drop("word"), ["term"], "inner")
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*_RESPONSE)))
-    return weighted.withColumn("weight", F.col("weight") / length)
-
-
-def _seeds(vectors: DataFrame, max_themes: int, seed: int) -> DataFrame:
-    members = vectors.select(*_RESPONSE).distinct()
-    wanted = members.groupBy("consultation").agg(F.expr("ceil(sqrt(count(*) / 2)) AS n_themes"))
-    drawn = top_k_per_group(members, ["consultation"], [F.xxhash64(F.lit(seed), "response")], max_themes)
-    return (
-        lookup(drawn, wanted, ["consultation"])
-        .where("sort_order <= n_themes")
-        .selectExpr(*_RESPONSE, "sort_order AS theme")
-    )
-
-
-def _nearest_themes(vectors: DataFrame, assigned: DataFrame, max_themes: int) -> DataFrame:
-    """Move every response to the theme whose members, summed, point most nearly its way."""
-
-    def per_theme(template: str) -> str:
-        return f"array({', '.join(template.format(place) for place in range(max_themes))})"
-
-    members = lookup(vectors, assigned, _RESPONSE, "inner")
-    centres = materialize(
-        members.groupBy("consultation", "term").agg(
-            F.expr(per_theme("sum(if(theme = {} + 1, weight, 0))")).alias("pull")
-        )
-    )
-    lengths = centres.groupBy("consultation").agg(F.expr(per_theme("sqrt(sum(pull[{0}] * pull[{0}]))")).alias("length"))
-    products = lookup(vectors, centres, ["consultation", "term"], "inner").groupBy(*_RESPONSE).agg(
-        F.expr(per_theme("sum(weight * pull[{}])")).alias("product")
-    )
-    # Single precision hides the last digits, which depend on the order of summing.
-    cosines = lookup(products, lengths, ["consultation"]).withColumn(
-        "cosine", F.expr(per_theme("float(try_divide(product[{0}], length[{0}]))"))
-    )
-    return cosines.selectExpr(*_RESPONSE, "int(array_position(cosine, array_max(cosine))) AS theme")
-
-
-def _described_themes(vectors: DataFrame, assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    pulls = (
-        lookup(vectors, assigned, _RESPONSE, "inner").groupBy(*_THEME, "term").agg(F.expr("float(sum(weight)) AS pull"))
-    )
-    leading = lookup(top_k_per_group(pulls, _THEME, [F.desc("pull"), "term"], _LABEL_WORDS), vocabulary, ["term"])
-    labels = leading.groupBy(*_THEME).agg(
-        F.expr("sort_array(collect_list(struct(sort_order, word))).word AS theme_words")
-    )
-    by_size = Window.partitionBy("consultation").orderBy(F.desc("count"), "theme")
-    numbered = assigned.groupBy(*_THEME).count().select(*_THEME, F.row_number().over(by_size).alias("theme_no"))
-    return numbered.join(labels, _THEME)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.text import words
-from civicmill.plans.debates import corpus, records, speakers, topics, wording
+from civicmill.operators import topics
+from civicmill.plans.debates import corpus, records, speakers, wording
 from civicmill.plans.debates.corpus import CSV_HEADERS, Numbering
 from civicmill.plans.debates.records import SPEECH_FIELDS, SPEECH_KEY, read_speeches
 from civicmill.plans.members import lists
@@ -142,7 +143,7 @@ def debate_topics(
 ) -> DataFrame:
     """Find ``k`` topics and store their leading words; return every speech's mix of them and its main one."""
     tokenized = materialize(read_speeches(spark, data).select(*SPEECH_KEY, "lg", words("text").alias("words")))
-    model = topics.fit_topics(tokenized, k, seed)
+    model = topics.fit_topics(tokenized, "lg", k, seed)
     if model is not None:
         sink_table(topics.describe_topics(model), JobOutput(spark, output_dir, "debate_topics").path("topics"))
     return topics.assign_topics(model, tokenized)

@@ -2,24 +2,23 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from civicmill.session import create_session
 from tests.helpers import write_tables
 from tests.odd_rows import ODD_TABLES
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         # Not UTC, so that a job which depends on the session's zone fails here.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = create_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
