@@ -15,6 +15,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Thousands of short queries gain nothing from the optimising compiler or from a record of past ones.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.ui.explainMode": "simple",
         # Not UTC, so that a job which depends on the session's zone fails here.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

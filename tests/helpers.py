@@ -50,14 +50,18 @@ def tuples_of(df: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(df: DataFrame, expected: list[dict]) -> None:
-    """``df`` has the expected rows in any order, judged by its own columns. Floats may differ by rounding."""
+    """``df`` has the expected rows in any order, judged by its own columns."""
+    assert_same_values(df.columns, rows_of(df), expected)
+
+
+def assert_same_values(columns: list[str], actual: list[dict], expected: list[dict]) -> None:
+    """Two lists of rows agree in the given columns, in any order. Floats may differ in their last digits."""
 
     def in_order(rows: list[dict]) -> list[list]:
         values = [[row[name] for name in columns] for row in rows]
         return sorted(values, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
-    columns = df.columns
-    actual, expected = in_order(rows_of(df)), in_order(expected)
+    actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         rounded = [
             other if isinstance(value, float) and isinstance(other, float) and math.isclose(

@@ -1,5 +1,8 @@
 """Every job with an exact result, against its SQL or a brute-force version, on sample, odd and empty tables."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -7,7 +10,7 @@ from civicmill.catalog import all_jobs
 from civicmill.sources.tables import TABLES
 from civicmill.statements import sql_statement, statement_files
 from tests.brute_force import consultations, debates, legislation, members, overview
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_values, rows_of
 
 JOBS = all_jobs()
 BRUTE_FORCE = {
@@ -18,17 +21,37 @@ BRUTE_FORCE = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The columns and rows of each selected job on each folder, as futures.
+
+    On small tables a job mostly waits for Spark to plan and schedule, so they all run side by side.
+    """
+
+    def run(name, data):
+        result = JOBS[name](spark, data)
+        return result.columns, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    keys = [(case["name"], request.getfixturevalue(case["any_data"])) for case in cases]
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
+    yield {key: pool.submit(run, *key) for key in keys}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", statement_files())
-def test_job_agrees_with_its_sql(spark, any_data, name):
+def test_job_agrees_with_its_sql(runs, any_data, name):
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(f"{any_data}/{table}.parquet").create_view(table)
         expected = database.sql(sql_statement(name)).to_arrow_table()
-    result = JOBS[name](spark, any_data)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    columns, rows = runs[name, any_data].result()
+    assert columns == expected.column_names
+    assert_same_values(columns, rows, expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_agrees_with_brute_force(spark, any_data, name):
-    assert_same_rows(JOBS[name](spark, any_data).drop("message"), BRUTE_FORCE[name](any_data))
+def test_job_agrees_with_brute_force(runs, any_data, name):
+    columns, rows = runs[name, any_data].result()
+    # The wording of a quarantine message is free.
+    assert_same_values([column for column in columns if column != "message"], rows, BRUTE_FORCE[name](any_data))
