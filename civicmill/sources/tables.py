@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.columns import quoted
 from civicmill.sources.files import BINARY_FILE_SCHEMA, relative_files, scan_files, scan_parquet
+from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.moderation_schema import COLUMN_ALIASES, MODERATION_COLUMNS
 
 Inputs = str | Mapping[str, str | DataFrame]
@@ -97,9 +98,11 @@ def stream_table(spark: SparkSession, data: Inputs, name: str, files_per_batch:
     if _is_raw(source, name):
         files = reader.load(source, format="binaryFile", schema=BINARY_FILE_SCHEMA, recursiveFileLookup=True)
         return relative_files(files, source).selectExpr(*_RAW_FILE_COLUMNS[name])
-    # The stream source refuses a plain file, but takes a pattern that matches just that file or folder.
-    folder, separator, leaf = source.rpartition("/")
-    return reader.schema(table_schema(name)).parquet(f"{folder}{separator}{{{leaf}}}")
+    if SharedPath(spark, source).is_file():
+        # The stream source refuses a plain file, but takes a pattern that matches just that file.
+        folder, separator, file_name = source.rpartition("/")
+        source = f"{folder}{separator}{{{file_name}}}"
+    return reader.schema(table_schema(name)).parquet(source)
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:

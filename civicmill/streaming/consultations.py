@@ -47,7 +47,7 @@ def read_responses(store: Store) -> DataFrame:
 def stream_download_tracking(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Keep a stored table of where every download attempt stands: pending, completed, timed out or unjudgeable."""
+    """Keep a stored table of where every download attempt stands: pending, completed, timed out or without baseline."""
     store = Store(spark, JobOutput(spark, output_dir, "stream_download_tracking").folder)
     run_into_store(stream_table(spark, data, "download_polls", pacing.files_per_batch), store, _merge_polls, pacing)
     return read_attempts(store)
@@ -81,7 +81,7 @@ def _merge_pages(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
 
 
 def _merge_polls(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-    """Judge the attempts that a batch touches afresh, from all their polls so far."""
+    """Work out the outcomes of the attempts that a batch touches afresh, from all their polls so far."""
     polls = materialize(batch)
     earlier = having_key(store.rows("polls", table_schema("download_polls")), polls, ATTEMPT_KEY).drop("load_no")
     return {"polls": polls, "attempts": downloads.attempt_outcomes(polls.unionByName(earlier))}
