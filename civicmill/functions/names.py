@@ -53,13 +53,14 @@ def name_slug(full_name: Column | str) -> Column:
         return F.concat(F.when(token.rlike(_ALL_CAPITALS), "\t").otherwise(" "), F.upper(folded))
 
     def joined(marked: Column) -> Column:
-        given, surname = (F.regexp_extract(marked, r"\A ?([^\t]*)[ \t](.*)", half) for half in (1, 2))
-        return F.concat_ws("_", F.nullif(F.translate(given, " ", "-"), F.lit("")), F.translate(surname, " \t", "++"))
+        # The halves part at the first tab, or without one at the last space.
+        given, surname = (F.regexp_extract(F.array_join(marked, ""), r"\A ?([^\t]*)[ \t](.*)", half) for half in (1, 2))
+        slug = F.concat_ws("_", F.nullif(F.translate(given, " ", "-"), F.lit("")), F.translate(surname, " \t", "++"))
+        return F.when(F.size(marked) >= 2, slug)
 
+    # As the argument of a lambda, the tokens are computed once however often they are used.
     marked_tokens = F.zip_with(tokens(full_name), tokens(decompose(full_name)), spelled)
-    return F.transform(
-        F.array(marked_tokens), lambda name: F.when(F.size(name) >= 2, joined(F.array_join(name, "")))
-    )[0]
+    return F.transform(F.array(marked_tokens), joined)[0]
 
 
 def profile_url(base_url: str, member_id: Column | str, slug: Column | str) -> Column:

@@ -166,9 +166,8 @@ def consultation_themes(
 ) -> DataFrame:
     """Sort each consultation's responses into themes and store them; return who raises which theme."""
     themed = themes.assign_themes(_distinct_corpus(spark, data), n_themes, seed)
-    return themes.themes_by_user_type(
-        sink_table(themed, JobOutput(spark, output_dir, "consultation_themes").path("responses"))
-    )
+    stored = sink_table(themed, JobOutput(spark, output_dir, "consultation_themes").path("responses"))
+    return themes.themes_by_user_type(stored)
 
 
 def respondent_type_model(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -192,9 +191,8 @@ def respondent_type_model(spark: SparkSession, data: Inputs, output_dir: str | N
 def respondent_type_predictions(spark: SparkSession, data: Inputs, output_dir: str) -> DataFrame:
     """Predict user types with the model that ``respondent_type_model`` saved in the output folder."""
     model = PipelineModel.load(JobOutput(spark, output_dir, "respondent_type_model").path("model"))
-    return user_types.predict_user_types(
-        model, user_types.labelled_texts(feedback_details(spark, data))
-    ).drop("feedback_text")
+    texts = user_types.labelled_texts(feedback_details(spark, data))
+    return user_types.predict_user_types(model, texts).drop("feedback_text")
 
 
 def _distinct_corpus(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -122,6 +122,17 @@ def test_a_pull_replaces_its_days_even_by_nothing_and_leaves_the_others(spark, t
     ]
 
 
+def test_a_pull_that_stopped_changes_no_day_and_can_be_run_again(spark, tmp_path):
+    data = write_tables(tmp_path / "data", moderation=[fact(applied="2026-01-01"), fact(applied="2026-01-02")])
+    jobs.moderation_load_days(spark, data, str(tmp_path))
+    failing = read_moderation(spark, data).withColumn("count", F.raise_error("stopped on purpose").cast("bigint"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        jobs.moderation_load_days(spark, {"moderation": failing}, str(tmp_path), day("2026-01-02"))
+    assert spark.read.parquet(str(tmp_path / "moderation_store/facts")).where("pull_no = 1").count() == 2
+    stored = jobs.moderation_load_days(spark, data, str(tmp_path), day("2026-01-02"))
+    assert tuples_of(stored) == [(day("2026-01-01"), 1, 1, 1), (day("2026-01-02"), 2, 1, 1)]
+
+
 def test_profile_against_exact_counts(spark, any_data, tmp_path):
     table = pq.read_table(f"{any_data}/moderation.parquet")
     profile = jobs.moderation_column_profile(spark, any_data, str(tmp_path)).collect()
