@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from civicmill.operators.extraction import describe_failure
-from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.filesystem import SharedPath, open_location
 
 _MANIFEST = pa.schema([("file_name", pa.string()), ("n_bytes", pa.int64()), ("error", pa.string())])
 _MANIFEST_DDL = "file_name string, n_bytes bigint, error string"
@@ -69,7 +69,8 @@ def _write_files(named_bodies: DataFrame, folder: str, write: _FileWriter) -> Da
     location = SharedPath(named_bodies.sparkSession, folder).qualified()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open_folder(location)
+        filesystem, root = open_location(location)
+        filesystem.create_dir(root)
 
         def attempt(name: str | None, rows: Iterable[tuple]) -> dict:
             try:
@@ -91,12 +92,3 @@ def _write_files(named_bodies: DataFrame, folder: str, write: _FileWriter) -> Da
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:"):
-        filesystem, root = fs.LocalFileSystem(), location.removeprefix("file:")
-    else:
-        filesystem, root = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-    filesystem.create_dir(root)
-    return filesystem, root

@@ -1,5 +1,6 @@
 """Small metadata operations on whatever file system the Spark session is configured for."""
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -44,3 +45,10 @@ class SharedPath:
     def rename(self, target: str) -> None:
         if not self._filesystem.rename(self._path, SharedPath(self._spark, target)._path):
             raise OSError(f"could not rename {self.qualified()} to {target}")
+
+
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path of a qualified location, for use inside tasks."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
