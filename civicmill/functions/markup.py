@@ -6,14 +6,14 @@ text, and real HTML is not XML at all.
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from urllib.parse import urljoin
 from xml.etree import ElementTree
 
 _HTML_MARKUP = re.compile(
     r"""<(?:
         # An element that holds no other elements, with its content
-        (?=[sStT]) (?i: (script|style|title|textarea) (?=[\s/>]) (?: [^<]++ | <(?!/\1[\s/>]) )*+ ) [^>]*+ >?
+        (?=[sStTnN]) (?i: (script|noscript|style|title|textarea) (?=[\s/>]) (?: [^<]++ | <(?!/\1[\s/>]) )*+ ) [^>]*+ >?
         # A start or end tag: the slash, the name and the attributes
       | (/?) ([a-zA-Z][^\s/>]*+) ([^>=]*+ (?: =\s*+ (?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) [^>=]*+ )*+) >
         # A comment
@@ -39,6 +39,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
 }
 _SHIELDS = {"li": ("ul", "ol", "menu", "table"), "dt": ("dl", "table"), "dd": ("dl", "table")}
+# The end tag of any other element, such as a span, is ignored if one of these was opened after it.
+_BLOCKS = _ENDS_PARAGRAPH | frozenset("button caption tbody td tfoot th thead tr".split())
 _LINE_BREAK = "\0"
 
 
@@ -97,8 +99,9 @@ def html_elements(page: str) -> list[HtmlElement]:
     """A page's elements in document order, with optional end tags implied as a browser implies them."""
     pieces = _HTML_MARKUP.split(page.replace(_LINE_BREAK, ""))
     texts, elements, open_elements, open_tags = [], [], [None], []
+    open_templates = 0
 
-    def close(tags: set[str], shields: tuple[str, ...]) -> None:
+    def close(tags: set[str], shields: Container[str]) -> None:
         for depth in range(len(open_tags) - 1, -1, -1):
             if open_tags[depth] in tags:
                 for element in open_elements[depth + 1 :]:
@@ -110,14 +113,18 @@ def html_elements(page: str) -> list[HtmlElement]:
 
     for is_end, name, markup, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
         tag = name and name.lower()
-        if tag == "br":
+        if tag == "template":
+            open_templates = max(open_templates + (-1 if is_end else 1), 0)
+        elif open_templates:
+            continue
+        elif tag == "br":
             texts.append(_LINE_BREAK)
         elif is_end:
             if open_tags and open_tags[-1] == tag:
                 open_tags.pop()
                 open_elements.pop()._end = len(texts)
             else:
-                close({tag}, _SHIELDS.get(tag, ("table",)))
+                close({tag}, _SHIELDS.get(tag, ("table",)) if tag in _BLOCKS or tag == "a" else _BLOCKS)
         elif tag:
             if tag in _IMPLIED_ENDS and not _IMPLIED_ENDS[tag].isdisjoint(open_tags):
                 close(_IMPLIED_ENDS[tag], _SHIELDS.get(tag, ("table",)))
@@ -128,6 +135,6 @@ def html_elements(page: str) -> list[HtmlElement]:
                 elements.append(element)
                 open_elements.append(element)
                 open_tags.append(tag)
-        if text:
+        if text and not open_templates:
             texts.append(text)
     return elements

@@ -47,8 +47,8 @@ def name_slug(full_name: Column | str) -> Column:
     Hyphenated tokens keep their accents. A name of fewer than two tokens has no slug.
     """
 
-    def spelled(token: Column, decomposed: Column) -> Column:
-        folded = F.when(token.contains("-"), token).otherwise(F.regexp_replace(decomposed, _NONSPACING_MARKS, ""))
+    def spelled(token: Column, without_accents: Column) -> Column:
+        folded = F.when(token.contains("-"), token).otherwise(without_accents)
         # Tokens hold no white space, so a tab can mark those in capitals, and a space the others.
         return F.concat(F.when(token.rlike(_ALL_CAPITALS), "\t").otherwise(" "), F.upper(folded))
 
@@ -58,8 +58,9 @@ def name_slug(full_name: Column | str) -> Column:
         slug = F.concat_ws("_", F.nullif(F.translate(given, " ", "-"), F.lit("")), F.translate(surname, " \t", "++"))
         return F.when(F.size(marked) >= 2, slug)
 
+    folded_tokens = F.split(fold_accents(F.array_join(tokens(full_name), " ")), " ")
     # As the argument of a lambda, the tokens are computed once however often they are used.
-    marked_tokens = F.zip_with(tokens(full_name), tokens(decompose(full_name)), spelled)
+    marked_tokens = F.zip_with(tokens(full_name), folded_tokens, spelled)
     return F.transform(F.array(marked_tokens), joined)[0]
 
 

@@ -1,8 +1,12 @@
 """Typesetting plain text on A4 pages. Spark breaks lines and pages; a helper wraps them in a PDF file.
 
-The text is set in Courier, whose fixed pitch lets lines be broken by counting characters.
+The text is set in Courier, whose fixed pitch lets lines be broken by counting characters. Courier is not
+embedded and is only certain to have Western letters. All others are named and mapped to Unicode, so they can
+always be searched and copied, but Greek and Cyrillic show only where the viewer's Courier has them, and scripts
+such as Arabic or Chinese need a renderer with a real font (see ``sink_documents``).
 """
 
+import itertools
 import zlib
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +20,8 @@ LINE_LENGTH = int((PAGE_WIDTH - 2 * MARGIN) / (0.6 * FONT_SIZE))
 LINES_PER_PAGE = (PAGE_HEIGHT - 2 * MARGIN) // LINE_HEIGHT
 
 _WESTERN_CODES = {bytes([code]).decode("windows-1252", "ignore"): code for code in range(32, 256) if code != 127}
+_SUBSET_CODES = range(33, 256)
+_WEIGHTS = {"Plain": "Courier", "Bold": "Courier-Bold"}
 
 
 def lay_out_pages(df: DataFrame, heading: str, body: str, out: str) -> DataFrame:
@@ -39,31 +45,43 @@ def lay_out_pages(df: DataFrame, heading: str, body: str, out: str) -> DataFrame
 def render_pdf(layout: dict) -> bytes:
     """The PDF file for one value of :func:`lay_out_pages`."""
     pages = layout["pages"]
-    codes = _character_codes({character for page in pages for line in page for character in line})
-    renamed = "".join(
-        f"{code}/{_glyph_name(letter)} " for letter, code in codes.items() if letter not in _WESTERN_CODES
-    )
-    encoding = f"<</BaseEncoding/WinAnsiEncoding/Differences[{renamed}]>>"
-    literals = {ord(letter): "\\" * (code in b"()\\") + chr(code) for letter, code in codes.items()}
-
-    kids = " ".join(f"{5 + 2 * place} 0 R" for place in range(len(pages)))
-    objects = [
-        b"<</Type/Catalog/Pages 2 0 R>>",
-        f"<</Type/Pages/Kids[{kids}]/Count {len(pages)}/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]>>".encode(),
-        f"<</Type/Font/Subtype/Type1/BaseFont/Courier/Encoding{encoding}>>".encode(),
-        f"<</Type/Font/Subtype/Type1/BaseFont/Courier-Bold/Encoding{encoding}>>".encode(),
-    ]
+    characters = set().union(*itertools.chain.from_iterable(pages))
+    # Font 0 has the Western letters. The others are dealt to as many further fonts as they need.
+    further = itertools.batched(sorted(characters - _WESTERN_CODES.keys()), len(_SUBSET_CODES))
+    fonts = [{letter: _WESTERN_CODES[letter] for letter in characters & _WESTERN_CODES.keys()}]
+    fonts += [dict(zip(letters, _SUBSET_CODES)) for letters in further]
+    font_of = {letter: number for number, codes in enumerate(fonts) for letter in codes}
+    literals = {ord(letter): "\\" * (code in b"()\\") + chr(code) for codes in fonts for letter, code in codes.items()}
+    objects = [b"<</Type/Catalog/Pages 2 0 R>>", b""]
+
+    def add(content: str, as_stream: bool = False) -> str:
+        data = content.encode("latin-1")
+        if as_stream:
+            data = zlib.compress(data)
+            data = b"<</Length %d/Filter/FlateDecode>>\nstream\n%b\nendstream" % (len(data), data)
+        objects.append(data)
+        return f"{len(objects)} 0 R"
+
+    def shown(line_no: int, line: str) -> str:
+        weight = "Bold" if line_no < layout["n_bold"] else "Plain"
+        runs = [(0, line)] if line.isascii() else itertools.groupby(line, font_of.get)
+        runs = (f"/{weight}{font} {FONT_SIZE} Tf ({''.join(run).translate(literals)}) Tj" for font, run in runs)
+        return "\n".join(["T*", *runs])
+
+    resources, kids = "", []
+    for number, codes in enumerate(fonts):
+        encoding = "/WinAnsiEncoding"
+        if number:
+            glyphs, unicode_map = "".join(map(_glyph_name, codes)), add(_unicode_map(codes), as_stream=True)
+            encoding = f"<</Differences[{_SUBSET_CODES[0]}{glyphs}]>>/ToUnicode {unicode_map}"
+        for weight, name in _WEIGHTS.items():
+            resources += f"/{weight}{number} " + add(f"<</Type/Font/Subtype/Type1/BaseFont/{name}/Encoding{encoding}>>")
     for place, page in enumerate(pages):
-        shown = [f"T* ({line.translate(literals)}) Tj" for line in page]
-        shown.insert(max(layout["n_bold"] - place * LINES_PER_PAGE, 0), f"/Plain {FONT_SIZE} Tf")
-        start = f"BT /Bold {FONT_SIZE} Tf {LINE_HEIGHT} TL {MARGIN} {PAGE_HEIGHT - MARGIN} Td"
-        stream = zlib.compress("\n".join([start, *shown, "ET"]).encode("latin-1"))
-        objects += [
-            b"<</Type/Page/Parent 2 0 R/Resources<</Font<</Plain 3 0 R/Bold 4 0 R>>>>/Contents %d 0 R>>" % (
-                6 + 2 * place
-            ),
-            b"<</Length %d/Filter/FlateDecode>>\nstream\n%b\nendstream" % (len(stream), stream),
-        ]
+        lines = itertools.starmap(shown, enumerate(page, start=place * LINES_PER_PAGE))
+        content = add("\n".join([f"BT {LINE_HEIGHT} TL {MARGIN} {PAGE_HEIGHT - MARGIN} Td", *lines, "ET"]), True)
+        kids.append(add(f"<</Type/Page/Parent 2 0 R/Resources<</Font<<{resources}>>>>/Contents {content}>>"))
+    box = f"/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]"
+    objects[1] = f"<</Type/Pages/Kids[{' '.join(kids)}]/Count {len(pages)}{box}>>".encode()
 
     pdf, offsets = bytearray(b"%PDF-1.4\n%\xe2\xe3\xcf\xd3\n"), []
     for number, content in enumerate(objects, start=1):
@@ -73,15 +91,20 @@ def render_pdf(layout: dict) -> bytes:
     return b"%b%btrailer\n<</Size %d/Root 1 0 R>>\nstartxref\n%d\n%%%%EOF\n" % (pdf, table, len(objects) + 1, len(pdf))
 
 
-def _character_codes(characters: set[str]) -> dict[str, int]:
-    """A byte for each character: its Western code, or else one that this document does not use."""
-    codes = {letter: _WESTERN_CODES[letter] for letter in characters if letter in _WESTERN_CODES}
-    others = sorted(characters - codes.keys())
-    unused = sorted(set(range(33, 256)) - set(codes.values()), reverse=True)
-    if len(others) > len(unused):
-        raise ValueError(f"{len(characters)} different characters do not fit one font")
-    return codes | dict(zip(others, unused))
+def _unicode_map(codes: dict[str, int]) -> str:
+    """The character map that tells a viewer which letter each code of a font stands for."""
+    pairs = [f"<{code:02x}> <{letter.encode('utf-16-be').hex()}>" for letter, code in codes.items()]
+    # A section may list at most 100 codes.
+    sections = ["\n".join([f"{len(part)} beginbfchar", *part, "endbfchar"]) for part in itertools.batched(pairs, 100)]
+    return "\n".join(
+        [
+            "/CIDInit /ProcSet findresource begin 12 dict begin begincmap /CMapName /Subset def /CMapType 2 def",
+            "1 begincodespacerange <00> <ff> endcodespacerange",
+            *sections,
+            "endcmap CMapName currentdict /CMap defineresource pop end end",
+        ]
+    )
 
 
 def _glyph_name(letter: str) -> str:
-    return f"uni{ord(letter):04X}" if ord(letter) <= 0xFFFF else f"u{ord(letter):X}"
+    return f"/uni{ord(letter):04X}" if ord(letter) <= 0xFFFF else f"/u{ord(letter):X}"

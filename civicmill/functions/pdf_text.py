@@ -1,8 +1,8 @@
 """Ways of getting the page texts out of one PDF, called inside Spark tasks.
 
 A reader takes a file's bytes and returns one string per page, or raises. The two built-in readers
-cover unencrypted files with plain or deflated page streams and Western fonts. For anything richer,
-install pdfplumber or pypdf on the executors and name it as a reader.
+cover unencrypted files with plain or deflated page streams and Western fonts, and refuse the rest.
+For those, install pdfplumber or pypdf on all machines; they are then tried next.
 """
 
 import io
@@ -10,6 +10,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from importlib import import_module
+from importlib.util import find_spec
 
 Reader = Callable[[bytes], list[str | None]]
 
@@ -19,8 +20,12 @@ _POINTER = re.compile(rb"(\d+)\s+\d+\s+R\b")
 _STORED_LIST = re.compile(rb"\d+\s+\d+\s+obj\s*(\[[^\]]*\])")
 _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
 _XREF_SECTION = re.compile(rb"\s*(\d+) \d+\s+((?:\d{10} \d{5} [nf]\s+)*+)")
-_STRING = re.compile(rb"\((?:[^\\()]++|\\.|\((?:[^\\()]++|\\.|\([^()]*+\))*+\))*+\)|<[0-9A-Fa-f\s]*+>", re.DOTALL)
-_SHOWN = re.compile(rb"(%b|\[(?:%b|[^\[\]()<])*+\])\s*(Tj|TJ|'|\")?" % (_STRING.pattern, _STRING.pattern), re.DOTALL)
+_ONLY_DEFLATED = re.compile(rb"/Filter\s*(?:/FlateDecode\b|\[\s*/FlateDecode\s*\])")
+_OWN_CODES = re.compile(rb"/(Type0|Type3|Differences|MacRomanEncoding|ToUnicode)\b")
+# In a page's content: the start of a literal string, a hexadecimal string, a comment, or an operator.
+_TOKEN = re.compile(rb"""\(|<[0-9A-Fa-f\s]*+>|%[^\r\n]*+|([A-Za-z'"]++)""")
+_BRACKET = re.compile(rb"\\.|[()]", re.DOTALL)
+_SHOWING_OPERATORS = (b"Tj", b"TJ", b"'", b'"')
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
 _ESCAPED = {None: b"", b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 
@@ -65,6 +70,11 @@ BUILT_IN_READERS = {"xref": read_by_xref, "scan": read_by_scanning}
 _LIBRARY_READERS = {"pdfplumber": read_with_pdfplumber, "pypdf": read_with_pypdf}
 
 
+def available_readers() -> list[str]:
+    """The names of the built-in readers, then those of the installed libraries."""
+    return [*BUILT_IN_READERS, *filter(find_spec, _LIBRARY_READERS)]
+
+
 def pdf_reader(name: str) -> Reader:
     """The reader of that name. A missing library is an error now, rather than an empty corpus later."""
     if name in _LIBRARY_READERS:
@@ -85,6 +95,8 @@ def _page_texts(pdf: bytes, offsets: dict[int, int]) -> list[str]:
         if end[0] == b"endobj":
             return entries, b""
         stream = pdf[end.end() : _stream_end(pdf, entries, end.end())]
+        if b"/Filter" in entries and not _ONLY_DEFLATED.search(entries):
+            raise ValueError("a page is stored with a filter that only a PDF library can undo")
         return entries, zlib.decompress(stream) if b"/Filter" in entries else stream
 
     def listed(entries: bytes, key: bytes) -> list[int]:
@@ -104,10 +116,22 @@ def _page_texts(pdf: bytes, offsets: dict[int, int]) -> list[str]:
             for kid in listed(entries, b"/Kids"):
                 yield from pages_under(kid, visited)
 
+    _require_western_text(pdf, offsets)
     catalog, _ = read_object(_pointers(pdf[pdf.rindex(b"/Root") :], b"/Root")[0])
     return list(pages_under(_pointers(catalog, b"/Pages")[0], set()))
 
 
+def _require_western_text(pdf: bytes, offsets: dict[int, int]) -> None:
+    """Raise if the bytes of the file's strings are not the letters that they show."""
+    if re.search(rb"/Encrypt\b", pdf[pdf.rfind(b"trailer") :]):
+        raise ValueError("the file is encrypted")
+    for offset in offsets.values() if _OWN_CODES.search(pdf) else ():
+        end = _OBJECT_END.search(pdf, offset)
+        entries = pdf[offset : end.start()] if end else b""
+        if set(_OWN_CODES.findall(entries)) - ({b"ToUnicode"} if b"/WinAnsiEncoding" in entries else set()):
+            raise ValueError("a font has character codes that only a PDF library can decode")
+
+
 def _pointers(entries: bytes, key: bytes) -> list[int]:
     value = re.search(key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", entries)
     return [int(number) for number in _POINTER.findall(value[1])] if value else []
@@ -120,12 +144,28 @@ def _stream_end(pdf: bytes, entries: bytes, start: int) -> int:
 
 
 def _shown_text(content: bytes) -> str:
-    lines = [
-        b"".join(map(_string_bytes, _STRING.findall(operand) if operator == b"TJ" else [operand]))
-        for operand, operator in _SHOWN.findall(content)
-        if operator
-    ]
-    return b"\n".join(lines).decode("windows-1252", errors="replace")
+    lines, strings, position = [], [], 0
+    while token := _TOKEN.search(content, position):
+        position = _literal_end(content, token.start()) if token[0] == b"(" else token.end()
+        if token[1] in _SHOWING_OPERATORS:
+            lines.append(b"".join(map(_string_bytes, strings)))
+        if token[1]:
+            strings = []
+        elif not token[0].startswith(b"%"):
+            strings.append(content[token.start() : position])
+    shown = b"\n".join(lines)
+    if shown.count(0) * 4 > len(shown):
+        raise ValueError("the text is set in two-byte codes that only a PDF library can decode")
+    return shown.decode("windows-1252", errors="replace")
+
+
+def _literal_end(content: bytes, start: int) -> int:
+    depth = 0
+    for bracket in _BRACKET.finditer(content, start):
+        depth += (bracket[0] == b"(") - (bracket[0] == b")")
+        if not depth:
+            return bracket.end()
+    raise ValueError("a string is never closed")
 
 
 def _string_bytes(string: bytes) -> bytes:

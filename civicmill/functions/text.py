@@ -17,6 +17,11 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
+def whole_number(text: Column | str) -> Column:
+    """The number if the stripped text is 1 to 18 ASCII digits, else null."""
+    return F.regexp_extract(strip(text), r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
+
+
 def tokens(text: Column | str) -> Column:
     """The pieces between runs of white space."""
     return F.regexp_extract_all(text, F.lit(r"(?U)[^\s\x1c-\x1f]+"), 0)
