@@ -8,7 +8,8 @@ node with a third of all edges is just a hot join key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.operators.joins import lookup
+from civicmill.operators.joins import lacking_key, lookup
+from civicmill.operators.sets import union_batches
 from civicmill.sources.scratch import checkpoint, materialize, materialize_measured
 from civicmill.sources.sinks import write_measured
 
@@ -49,48 +50,45 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
 
     Of equally near sinks the smallest wins. Nodes that reach only cycles get no row.
 
-    Each node keeps its best finished route, and open routes that end at some node ``via``. In an
-    iteration, an open route takes over the finished route of ``via``; and if ``via`` has a single
-    open route it jumps along it, so a chain of n edges needs about log n iterations.
+    This is policy iteration. Each node chooses one of its edges, which turns any graph, however it branches,
+    into chains that can be followed by jumping. Nodes to which another edge then offers a better route
+    choose that one instead, until none is left.
     """
     has_edges = edges.selectExpr("source AS via", "true AS open").distinct()
-    first_steps = lookup(edges.selectExpr("source AS node", "target AS via"), has_edges, ["via"])
-    routes, measured = materialize_measured(
-        first_steps.selectExpr("node", "via", "1L AS distance", "open IS NOT NULL AS open"),
-        edges=F.count("*"),
-        open=F.count_if("open"),
-        improved=F.count_if(~F.col("open")),
-    )
-    longest_path = measured["edges"]
-
-    while measured["open"] and measured["improved"]:
-        ahead = routes.groupBy("node").agg(
-            F.expr("min(if(open, NULL, struct(distance, via))) AS finish"),
-            F.expr("min(if(open, struct(distance, via), NULL)) AS onward"),
-            F.expr("count_if(open) AS n_open"),
-        )
-        followed = lookup(routes.where("open"), ahead.withColumnRenamed("node", "via"), ["via"], "inner").selectExpr(
-            "node",
-            """stack(2,
-                finish.via, distance + finish.distance, false,
-                if(n_open > 1, via, onward.via), if(n_open > 1, distance, distance + onward.distance), true
-            ) AS (via, distance, open)""",
-            "true AS fresh",
-        )
-        useful = followed.where(f"via <> node AND distance <= {longest_path}")
-        finished = routes.where("NOT open").selectExpr("node", "via", "distance", "open", "false AS fresh")
-        shortest = (
-            useful.unionByName(finished)
-            .groupBy("node", "open", F.expr("if(open, via, NULL)"))
-            .agg(F.expr("min(struct(distance, via, fresh)) AS route"))
-        )
+    steps = lookup(edges.selectExpr("source AS node", "target AS via"), has_edges, ["via"])
+    steps = materialize(steps.selectExpr("node", "via", "open IS NOT NULL AS open"))
+    choices = steps.groupBy("node").agg(F.expr("min(struct(open, via)) AS step")).select("node", "step.*")
+    while True:
+        choices = materialize(choices)
+        routes = _follow(choices)
+        offers = lookup(steps, routes.withColumnRenamed("node", "via"), ["via"]).where("distance > 0 OR NOT open")
+        offer = "struct(struct(zeroifnull(distance) + 1 AS distance, coalesce(sink, via) AS sink) AS route, open, via)"
+        best = lookup(offers.groupBy("node").agg(F.expr(f"min({offer}) AS offer")), routes, ["node"])
+        better = best.where("distance IS NULL OR offer.route < struct(distance, sink)")
+        changed, measured = materialize_measured(better.select("node", "offer.open", "offer.via"), nodes=F.count("*"))
+        if not measured["nodes"]:
+            return routes
+        choices = lacking_key(choices, changed, ["node"]).unionByName(changed)
+
+
+def _follow(choices: DataFrame) -> DataFrame:
+    """The ``distance`` and ``sink`` of the nodes whose chosen steps lead to one.
+
+    A route is ``open`` while its end, ``via``, has edges. Each iteration doubles the open routes, and
+    stores only those. Once one finishes none of them, the rest run in circles.
+    """
+    routes, finished = choices.withColumn("distance", F.expr("1L")), []
+    while True:
+        ahead = union_batches(routes, *finished).selectExpr("node AS via", "struct(open, via, distance) AS ahead")
+        finished.append(routes.where("NOT open"))
+        jumped = lookup(routes.where("open"), ahead, ["via"])
         routes, measured = materialize_measured(
-            shortest.select("node", "open", "route.*"),
+            jumped.selectExpr("node", "ahead.open", "ahead.via", "distance + ahead.distance AS distance"),
+            routes=F.count("*"),
             open=F.count_if("open"),
-            improved=F.count_if(F.col("fresh") & ~F.col("open")),
         )
-    best = routes.where("NOT open").groupBy("node").agg(F.expr("min(struct(distance, via AS sink)) AS route"))
-    return best.select("node", "route.*")
+        if measured["open"] in (0, measured["routes"]):
+            return union_batches(routes.where("NOT open"), *finished).selectExpr("node", "distance", "via AS sink")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -137,6 +137,20 @@ def test_a_long_chain_takes_few_iterations(spark, monkeypatch):
     assert len(iterations) <= 24
 
 
+def test_a_deep_ladder_takes_few_iterations_and_rewrites_few_rows(spark, monkeypatch):
+    stored, store = [], graphs.materialize_measured
+
+    def counted(df, **measures):
+        table, measured = store(df, rows=F.count("*"), **measures)
+        stored.append(measured["rows"])
+        return table, measured
+
+    monkeypatch.setattr(graphs, "materialize_measured", counted)
+    ladder = edge_table(spark, [(node, node + step) for node in range(400) for step in (1, 2) if node + step <= 400])
+    assert tuples_of(graphs.nearest_sinks(ladder)) == [(node, (401 - node) // 2, 400) for node in range(400)]
+    assert len(stored) <= 20 and sum(stored) <= 16 * 400
+
+
 def test_weighted_sample_follows_the_weights_and_ignores_the_layout(spark):
     rows = [
         ("g", "heavy", 6 << 32),
