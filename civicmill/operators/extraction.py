@@ -62,3 +62,8 @@ def quarantine_failures(
         reason.alias("reason"),
         (F.col("error") if message is None else message).alias("message"),
     )
+
+
+def parse_failures(parsed: DataFrame, source_table: str, item: Column) -> DataFrame:
+    """The quarantine rows for the documents on which :func:`parse_documents` met an error."""
+    return quarantine_failures(parsed, source_table, item, F.when(F.col("error").isNotNull(), "malformed"))

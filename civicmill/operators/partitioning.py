@@ -32,6 +32,8 @@ def sort_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _tasks_if_small(df: DataFrame, min_task_bytes: int = _MIN_TASK_BYTES) -> int | None:
+    if df.isStreaming:
+        return None
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return min(cores, max(size // min_task_bytes, 1)) if size < cores * _SMALL_BYTES_PER_CORE else None

@@ -118,6 +118,8 @@ def _measure(df: DataFrame, names: Sequence[str], n_samples: int) -> dict[str, d
             samples.update(sample_values(df.select(*map(quoted, unsampled)), n_samples, unsampled).collect())
         return {name: stats[name] | {"sample_values": samples[name][:n_samples]} for name in names}
     except (PySparkException, Py4JJavaError) as failure:
+        # If the table cannot be read even without these columns, the fault is not theirs, and this raises it.
+        df.count()
         if len(names) == 1:
             cause = getattr(failure, "java_exception", failure)
             return {names[0]: {"data_type": None, "error": str(cause).strip().splitlines()[0]}}

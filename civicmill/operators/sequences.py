@@ -14,16 +14,19 @@ from civicmill.functions.columns import position_in_partition, string_array
 from civicmill.sources.scratch import checkpoint
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], out: str, start: int = 1) -> DataFrame:
-    """Sort ``df`` by the unique key ``order_by`` and number its rows without gaps.
+def number_rows(df: DataFrame, order_by: Sequence[str], out: str, start: int = 1, size: str | None = None) -> DataFrame:
+    """Sort ``df`` by ``order_by`` and number its rows without gaps.
 
-    Sorting samples its input first, so pass a stored table rather than a costly computation.
+    With ``size``, a row stands for that many numbers and gets the first of them. Sorting samples its
+    input first, so pass a stored table rather than a costly computation.
     """
     placed = checkpoint(
         df.orderBy(*order_by).withColumns({"_block": F.spark_partition_id(), "_place": position_in_partition()})
     )
     # One number per partition of the sort, whatever the size of the table.
-    sizes = dict(placed.groupBy("_block").count().collect())
+    sizes = dict(placed.groupBy("_block").agg(F.sum(size) if size else F.count("*")).collect())
+    if size:
+        placed = placed.withColumn("_place", _sum_before(size, Window.partitionBy("_block").orderBy("_place")))
     firsts = itertools.accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
     first_of_block = string_array(map(str, firsts)).cast("array<bigint>")[F.col("_block")]
     return placed.withColumn(out, first_of_block + F.col("_place")).drop("_block", "_place")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import latest_per_key
-from civicmill.operators.extraction import parse_documents, quarantine_failures
+from civicmill.operators.extraction import parse_documents, parse_failures, quarantine_failures
 
 
 def parse_snapshots(snapshots: DataFrame, parse: Callable[[str, str], dict], fields: str) -> DataFrame:
@@ -36,3 +36,8 @@ def unloaded_pages(pages: DataFrame, source_table: str) -> DataFrame:
     """The quarantine rows for the URLs that never loaded."""
     reason = F.when(~F.col("loaded"), "failed")
     return quarantine_failures(pages, source_table, F.col("url"), reason, F.lit("every load of the page failed"))
+
+
+def unusable_pages(current: DataFrame, source_table: str) -> DataFrame:
+    """The quarantine rows for the :func:`current_pages` that never loaded or could not be parsed."""
+    return unloaded_pages(current, source_table).unionByName(parse_failures(current, source_table, F.col("url")))

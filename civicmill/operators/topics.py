@@ -1,82 +1,149 @@
-"""A topic model (latent Dirichlet allocation) of a stored table of texts, each given as its ``words``."""
+"""Topics of texts in any mix of languages, by spherical k-means on TF-IDF vectors.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Vectors and centroids are tables with a row per word, and an iteration is joins and aggregates of them. So every
+text and every word takes part at any size, and nothing is collected. Left alone, clustering would find the
+languages, which share no words; they are therefore told apart first, and each gets topics of its own.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.functions.columns import string_array
-from civicmill.operators.joins import lookup
-from civicmill.operators.partitioning import spread
-from civicmill.operators.projections import with_evaluated
-from civicmill.operators.ranking import head_rows
-from civicmill.sources.scratch import materialize_measured
+from civicmill.operators.joins import having_key, lookup
+from civicmill.operators.ranking import top_k_per_group
+from civicmill.operators.sequences import number_rows
+from civicmill.sources.scratch import materialize, materialize_measured
+
+_VOTING_ROUNDS = 2
+_MAX_ITERATIONS = 8
+# The fit ends once no more than this share of the texts changes its topic.
+_SETTLED_SHARE = 0.02
 
-# The model is a dense matrix of topics by words, so the vocabulary is what bounds its size.
-VOCABULARY_SIZE = 20_000
-# A word of the vocabulary is in at most this share of its group's texts, and in at least this many.
-_MAX_TEXT_SHARE = 0.12
-_MIN_TEXTS = 3
-_UPDATES = 20
-_TEXTS_PER_UPDATE = 2000
 
+def find_topics(
+    texts: DataFrame, key: Sequence[str], k: int, seed: int, within: Sequence[str] = (), n_words: int = 10
+) -> tuple[DataFrame, DataFrame]:
+    """Sort texts, given as their ``words``, into up to ``k`` topics per language; return the texts and the topics.
 
-def topic_vocabulary(texts: DataFrame, within: str) -> list[str]:
-    """The commonest words that tell texts apart ``within`` their group, such as a language or a consultation.
+    A topic has a ``topic_no``, its ``language`` (named by a very common word), and its leading ``topic_words``
+    with their ``word_weights``. In place of its words, a text gets the first three for its main topic, that
+    topic's ``topic_share``, and all shares by number as ``topic_mix``. They are null only if it has no words.
 
-    A word is judged in the group that uses it most, and is left out if it is stray there or in too
-    many of its texts. That removes function words, and a group's own subject, without stop-word lists.
+    What the texts that agree in ``within`` have in common is taken out, so that topics divide each such group.
     """
-    counts = texts.select(within, F.explode(F.array_distinct("words")).alias("word")).groupBy(within, "word").count()
-    in_main_group = counts.groupBy("word").agg(F.max(F.struct("count", within)).alias("main")).select("word", "main.*")
-    limits = texts.groupBy(within).agg(F.greatest(F.count("*") * _MAX_TEXT_SHARE, F.lit(_MIN_TEXTS)).alias("most"))
-    topical = lookup(in_main_group, limits, [within]).where(F.col("count").between(_MIN_TEXTS, F.col("most")))
-    return [row.word for row in head_rows(topical, VOCABULARY_SIZE, ["word"], [F.desc("count"), "word"]).collect()]
+    texts = materialize(texts.withColumn("text_id", F.xxhash64(*key)))
+    used = texts.select("text_id", F.xxhash64(F.lit(0), *within).alias("group"), F.explode("words").alias("word"))
+    counts = materialize(used.groupBy("text_id", "group", "word").agg(F.count("*").alias("uses")))
+    languages = detect_languages(counts)
+    vectors = materialize(_unit_vectors(lookup(counts, languages, ["text_id"]), languages))
 
+    # Texts with the same weightiest word start in the same topic.
+    start = F.pmod(F.xxhash64(F.lit(seed), F.max(F.struct(F.round("weight", 9), "word")).word), k).cast("int")
+    members = vectors.groupBy("text_id", "language", "group").agg(start.alias("topic"))
+    members, counted = materialize_measured(members, texts=F.count("*"))
+    for _ in range(_MAX_ITERATIONS):
+        members, measured = materialize_measured(_reassign(vectors, members, k), moved=F.count_if("moved"))
+        if measured["moved"] <= _SETTLED_SHARE * counted["texts"]:
+            break
 
-def fit_topics(texts: DataFrame, within: str, k: int, seed: int, count_repeats: bool = True) -> PipelineModel | None:
-    """Fit ``k`` topics over the :func:`topic_vocabulary` by online variational Bayes; None if that is empty.
+    by_size = languages.groupBy("language").agg((-F.count("*")).alias("rank"), F.lit(k).alias("k"))
+    firsts = number_rows(by_size, ["rank", "language"], "first_no", size="k").select("language", "first_no")
+    topic_no = (F.col("first_no") + F.col("topic")).cast("int").alias("topic_no")
+    topics = lookup(_leading_words(vectors, members, k, n_words), firsts, ["language"])
+    topics = materialize(topics.select(topic_no, "language", "topic", "topic_words", "word_weights"))
+    placed = lookup(members, topics, ["language", "topic"]).withColumn("topic_mix", _topic_mix())
+    share = F.array_max(F.map_values("topic_mix")).alias("topic_share")
+    placed = placed.select("text_id", "language", "topic_no", share, "topic_words", "topic_mix")
+    return lookup(texts.drop("words"), placed, ["text_id"]).drop("text_id"), topics.drop("topic")
 
-    Without ``count_repeats`` a word counts once per text, which keeps very long texts from dominating.
-    """
-    vocabulary = topic_vocabulary(texts, within)
-    if not vocabulary:
-        return None
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=not count_repeats)
-    vectors, measured = materialize_measured(spread(counter.transform(texts).select("features")), texts=F.count("*"))
-    # Each update draws a fresh batch; together they are at least as large as the corpus.
-    batch_share = min(1.0, max(_TEXTS_PER_UPDATE / measured["texts"], 1 / _UPDATES))
-    lda = LDA(k=k, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
-    return PipelineModel([counter, lda.fit(vectors)])
-
-
-def describe_topics(model: PipelineModel, n_words: int = 10) -> DataFrame:
-    """One row per topic, numbered from 1, with its leading words and their weights."""
-    counter, lda = model.stages
-    vocabulary = string_array(counter.vocabulary)
-    return lda.describeTopics(n_words).select(
-        (F.col("topic") + 1).alias("topic_no"),
-        F.transform("termIndices", lambda index: vocabulary[index]).alias("topic_words"),
-        F.col("termWeights").alias("word_weights"),
-    )
-
-
-def assign_topics(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
-    """Replace ``words`` by the ``topic_mix`` and the main topic's ``topic_no``, ``topic_share`` and ``topic_words``.
-
-    All four are null for a text with no word of the vocabulary.
+
+def detect_languages(counts: DataFrame) -> DataFrame:
+    """The ``language`` of each ``text_id``, from a stored table of their distinct words and without word lists.
+
+    A text starts with its most widespread word as its label. Then each word takes the label of most of its
+    texts, and each text that of most of its words, so a quotation or a shared name does not mislead.
     """
-    kept = texts.drop("words").columns
-    if model is None:
-        types = {
-            "topic_mix": "array<double>", "topic_no": "int", "topic_share": "double", "topic_words": "array<string>"
-        }
-        return texts.select(*kept, *[F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()])
-    inferred = with_evaluated(model.transform(spread(texts)), "_shares", vector_to_array(F.col("topicDistribution")))
-    mixes = inferred.select(*kept, F.when(F.array_max("_shares") > 0, F.col("_shares")).alias("topic_mix"))
-    largest = F.array_max("topic_mix")
-    main = mixes.withColumns({"topic_no": F.array_position("topic_mix", largest).cast("int"), "topic_share": largest})
-    # One row per topic.
-    return lookup(main, F.broadcast(describe_topics(model).drop("word_weights")), ["topic_no"])
+
+    def plurality(votes: DataFrame, voter: str) -> DataFrame:
+        tally = votes.groupBy(voter, "language").count()
+        return tally.groupBy(voter).agg(F.max(F.struct("count", "language")).language.alias("language"))
+
+    labels = lookup(counts, counts.groupBy("word").count(), ["word"])
+    labels = labels.groupBy("text_id").agg(F.max(F.struct("count", "word")).word.alias("language"))
+    for _ in range(_VOTING_ROUNDS):
+        of_words = plurality(lookup(counts, labels, ["text_id"]), "word")
+        labels = materialize(plurality(lookup(counts, of_words, ["word"]), "text_id"))
+    return labels
+
+
+def _unit_vectors(counts: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each word's ``weight`` in each text. Words of all its language's texts, or of very few, weigh little."""
+    spread = counts.groupBy("language", "word").agg(F.count("*").alias("texts"))
+    spread = lookup(spread, languages.groupBy("language").count(), ["language"])
+    telling = spread.selectExpr("language", "word", "ln((count + 1) / texts) * texts / (texts + 4) AS telling")
+    weighted = lookup(counts, telling, ["language", "word"]).withColumn("weight", F.expr("(1 + ln(uses)) * telling"))
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("text_id")))
+    return weighted.select("text_id", "language", "group", "word", (F.col("weight") / length).alias("weight"))
+
+
+def _centroids(vectors: DataFrame, members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The members with their centred memberships, and for each word the sums of its weights by those."""
+    belongs = {name: (F.col("topic") == topic).cast("double") for topic, name in enumerate(_columns(k))}
+    members = _centred(members.select("text_id", "language", "group", "topic").withColumns(belongs), k)
+    weighted = lookup(vectors, members.select("text_id", *_columns(k)), ["text_id"])
+    return members, weighted.groupBy("language", "word").agg(*_each("sum(weight * {})", k))
+
+
+def _reassign(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Move each text to the topic whose centroid, without the text's own part, is closest."""
+    members, centroids = _centroids(vectors, members, k)
+    centroids = materialize(centroids)
+    lengths = centroids.groupBy("language").agg(F.struct(*_each("sqrt(sum({0} * {0})) + 1e-9", k)).alias("length"))
+    products = lookup(vectors, centroids, ["language", "word"]).groupBy("text_id")
+    products = products.agg(F.struct(*_each("sum(weight * {})", k)).alias("product"))
+    compared = lookup(lookup(members, products, ["text_id"]), lengths, ["language"])
+    compared = compared.select("text_id", "language", "group", "topic", *_each("(product.{0} - {0}) / length.{0}", k))
+    # Rounding keeps ties from being decided by the order in which sums were taken.
+    compared = _centred(materialize(compared), k).withColumn("closeness", F.array(*_each("round({}, 9)", k)))
+    closest = (F.array_position("closeness", F.array_max("closeness")) - 1).cast("int")
+    return compared.withColumns({"moved": closest != F.col("topic"), "topic": closest}).drop(*_columns(k))
+
+
+def _centred(rows: DataFrame, k: int) -> DataFrame:
+    """Subtract the mean of the row's group, shrunk so that a group of one or two keeps something of its own."""
+    means = rows.groupBy("language", "group").agg(F.struct(*_each("sum({}) / (count(*) + 1)", k)).alias("mean"))
+    others = rows.drop(*_columns(k)).columns
+    return lookup(rows, means, ["language", "group"]).select(*others, *_each("{0} - mean.{0}", k))
+
+
+def _leading_words(vectors: DataFrame, members: DataFrame, k: int, n_words: int) -> DataFrame:
+    """The weightiest words of each topic that has texts. Single letters, such as an apostrophe leaves, come last."""
+    weights = F.posexplode(F.array(*_each("round({}, 9)", k))).alias("topic", "weight")
+    weights = _centroids(vectors, members, k)[1].select("language", "word", weights)
+    weights = having_key(weights, members, ["language", "topic"])
+    order = [F.col("weight") <= 0, F.length("word") == 1, F.desc("weight"), "word"]
+    leading = top_k_per_group(weights, ["language", "topic"], order, n_words)
+    leading = leading.where("weight > 0 OR sort_order = 1").groupBy("language", "topic")
+    listed = leading.agg(F.sort_array(F.collect_list(F.struct("sort_order", "word", "weight"))).alias("leading"))
+    return listed.selectExpr("language", "topic", "leading.word AS topic_words", "leading.weight AS word_weights")
+
+
+def _topic_mix() -> Column:
+    """Shares by topic number, in proportion to the squares of the positive ``closeness``."""
+    main = F.col("topic")
+    # The main topic always has a share, also for a text that is close to none.
+    parts = F.transform("closeness", lambda near, topic: F.greatest(near, F.when(topic == main, 1e-9), F.lit(0)) ** 2)
+    numbers = F.transform("closeness", lambda _, topic: F.col("topic_no") + topic - main)
+    total = F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
+    mix = F.map_filter(F.map_from_arrays(numbers, parts), lambda _, part: part > 0)
+    return F.transform_values(mix, lambda _, part: part / total)
+
+
+def _columns(k: int) -> list[str]:
+    return [f"topic_{topic}" for topic in range(k)]
+
+
+def _each(expression: str, k: int) -> list[Column]:
+    """The SQL expression for each topic's column, under that column's name."""
+    return [F.expr(f"{expression.format(name)} AS {name}") for name in _columns(k)]

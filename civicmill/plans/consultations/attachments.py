@@ -6,24 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.functions.pdf_text import BUILT_IN_READERS, Reader, pdf_reader
+from civicmill.functions.pdf_text import Reader, available_readers, pdf_reader
 from civicmill.functions.text import join_text_parts
 from civicmill.operators.extraction import describe_failure, parse_documents, quarantine_failures
 from civicmill.operators.joins import lookup
 from civicmill.plans.consultations.downloads import UNFINISHED_SUFFIX
 
-DEFAULT_READERS = tuple(BUILT_IN_READERS)
 
-
-def extract_document_text(
-    files: DataFrame, readers: Sequence[str] | Mapping[str, Reader] = DEFAULT_READERS
-) -> DataFrame:
+def extract_document_text(files: DataFrame, readers: Sequence[str] | Mapping[str, Reader] = ()) -> DataFrame:
     """Each file's ``status``, ``n_pages`` and ``text``, with the ``method`` that read it or the ``error``.
 
     The readers, given by name or as a mapping of your own, are tried in order until one finds more than white space.
+    By default they are the built-in ones, then any installed library.
     """
     if not isinstance(readers, Mapping):
-        readers = {name: pdf_reader(name) for name in readers}
+        readers = {name: pdf_reader(name) for name in readers or available_readers()}
     parsed = parse_documents(
         files, ["path"], ["content"], partial(_read_pdf, readers=readers), "pages array<string>, method string"
     )
@@ -66,7 +63,9 @@ def reconcile(files: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
-def _read_pdf(content: bytes, readers: Mapping[str, Reader]) -> dict:
+def _read_pdf(content: bytes | None, readers: Mapping[str, Reader]) -> dict:
+    if content is None:
+        return {"error": "the file could not be opened"}
     if not content.startswith(b"%PDF-"):
         return {"error": "the file is not a PDF"}
     if not content.rstrip().endswith(b"%%EOF"):

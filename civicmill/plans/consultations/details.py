@@ -18,9 +18,14 @@ _DOWNLOAD_ATTRIBUTES = {"eclfiledownload", "download"}
 _DOWNLOAD_CLASS = "ecl-file__download"
 
 
+def parse_each_snapshot(snapshots: DataFrame) -> DataFrame:
+    """Every snapshot with whether it ``loaded``, and the details on it."""
+    return parse_snapshots(snapshots, _read_response, _PAGE_FIELDS)
+
+
 def parse_response_pages(snapshots: DataFrame) -> DataFrame:
     """One row per ``url``: whether it ever ``loaded``, and the details on its current page."""
-    return current_pages(parse_snapshots(snapshots, _read_response, _PAGE_FIELDS))
+    return current_pages(parse_each_snapshot(snapshots))
 
 
 def detail_rows(parsed: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def enrich_feedback(links: DataFrame, details: DataFrame) -> DataFrame:
 
 def edited_responses(snapshots: DataFrame) -> DataFrame:
     """The responses whose earliest and latest snapshots with a text show different texts."""
-    texts = parse_snapshots(snapshots, _read_response, _PAGE_FIELDS).where("feedback_text <> ''")
+    texts = parse_each_snapshot(snapshots).where("feedback_text <> ''")
     compared = texts.groupBy(F.col("url").alias("feedback_url")).agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),

@@ -3,7 +3,7 @@
 An *attempt* is one click. Poll 0 lists the folder before it, and further polls follow until it times out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import latest_per_key
@@ -20,22 +20,8 @@ def new_files(polls: DataFrame) -> DataFrame:
 
     One shuffle gathers an attempt's distinct listings, of which there are at most ``LAST_POLL + 1``.
     """
-    settled = ~F.exists("file_names", lambda name: name.endswith(UNFINISHED_SUFFIX).eqNullSafe(True))
-    telling = F.col("file_names").isNotNull() & ((F.col("poll") == 0) | (F.col("poll").between(1, LAST_POLL) & settled))
-    pdfs = F.sort_array(F.filter("file_names", lambda name: name.endswith(PDF_SUFFIX)))
-    attempts = polls.where(telling).groupBy(*ATTEMPT_KEY).agg(
-        F.sort_array(F.collect_set(F.struct("poll", pdfs.alias("pdfs")))).alias("listings")
-    )
-
-    baseline = F.col("listings")[0]
-    gains = F.transform(
-        "listings",
-        lambda listing: F.struct(
-            listing.poll.alias("poll"), F.array_except(listing.pdfs, baseline.pdfs).alias("file_names")
-        ),
-    )
-    first_gain = F.slice(F.filter(gains, lambda gain: F.size(gain.file_names) > 0), 1, 1)
-    return attempts.where(baseline.poll == 0).select(*ATTEMPT_KEY, F.inline(first_gain))
+    attempts = polls.groupBy(*ATTEMPT_KEY).agg(_telling_listings().alias("listings"))
+    return attempts.where(_has_baseline()).select(*ATTEMPT_KEY, F.inline(F.slice(_gains(), 1, 1)))
 
 
 def completed_files(polls: DataFrame) -> DataFrame:
@@ -58,22 +44,42 @@ def with_download_status(responses: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def attempt_outcomes(polls: DataFrame) -> DataFrame:
-    """Where every attempt stands: 'no_baseline', 'completed', 'timed_out' or 'pending'."""
+    """Where every attempt stands: 'no_baseline', 'completed', 'timed_out' or 'pending'. ``polls`` may be a stream."""
     attempts = polls.groupBy(*ATTEMPT_KEY).agg(
-        F.count_distinct("poll").cast("int").alias("n_polls"),
-        F.max("poll").alias("last_poll"),
-        F.bool_or((F.col("poll") == 0) & F.col("file_names").isNotNull()).alias("has_baseline"),
+        F.collect_set("poll").alias("polls"), _telling_listings().alias("listings")
     )
     outcome = (
-        F.when(~F.col("has_baseline"), "no_baseline")
-        .when(F.col("poll").isNotNull(), "completed")
-        .when(F.col("last_poll") >= LAST_POLL, "timed_out")
+        F.when(~_has_baseline(), "no_baseline")
+        .when(F.col("gain").isNotNull(), "completed")
+        .when(F.array_max("polls") >= LAST_POLL, "timed_out")
         .otherwise("pending")
     )
-    return attempts.join(new_files(polls), ATTEMPT_KEY, "left").select(
+    return attempts.withColumn("gain", F.when(_has_baseline(), F.get(_gains(), 0))).select(
         *ATTEMPT_KEY,
         outcome.alias("outcome"),
-        "n_polls",
-        F.col("poll").alias("completed_poll"),
-        F.array_min("file_names").alias("file_name"),
+        F.size("polls").alias("n_polls"),
+        F.col("gain.poll").alias("completed_poll"),
+        F.array_min("gain.file_names").alias("file_name"),
     )
+
+
+def _telling_listings() -> Column:
+    """An aggregate: the ``pdfs`` of the baseline and of each timely ``poll`` with nothing unfinished, in order."""
+    settled = ~F.exists("file_names", lambda name: name.endswith(UNFINISHED_SUFFIX).eqNullSafe(True))
+    telling = F.col("file_names").isNotNull() & ((F.col("poll") == 0) | (F.col("poll").between(1, LAST_POLL) & settled))
+    pdfs = F.sort_array(F.filter("file_names", lambda name: name.endswith(PDF_SUFFIX)))
+    return F.sort_array(F.collect_set(F.when(telling, F.struct("poll", pdfs.alias("pdfs")))))
+
+
+def _has_baseline() -> Column:
+    return F.get("listings", 0).poll.eqNullSafe(0)
+
+
+def _gains() -> Column:
+    """The ``listings`` that show PDFs which the first does not: their ``poll`` and those ``file_names``."""
+
+    def gain(listing: Column) -> Column:
+        new = F.array_except(listing.pdfs, F.col("listings")[0].pdfs)
+        return F.struct(listing.poll.alias("poll"), new.alias("file_names"))
+
+    return F.filter(F.transform("listings", gain), lambda gained: F.size(gained.file_names) > 0)

@@ -19,7 +19,6 @@ from civicmill.plans.consultations import (
     themes,
     user_types,
 )
-from civicmill.plans.consultations.attachments import DEFAULT_READERS
 from civicmill.plans.consultations.sheets import ROW_KEY
 from civicmill.plans.outputs import JobOutput
 from civicmill.session import run_together
@@ -48,7 +47,7 @@ def completed_downloads(spark: SparkSession, data: Inputs) -> DataFrame:
     return downloads.completed_files(read_table(spark, data, "download_polls"))
 
 
-def attachment_texts(spark: SparkSession, data: Inputs, readers: Sequence[str] = DEFAULT_READERS) -> DataFrame:
+def attachment_texts(spark: SparkSession, data: Inputs, readers: Sequence[str] = ()) -> DataFrame:
     """Get the text out of every attachment, trying the readers in turn."""
     texts = attachments.extract_document_text(read_table(spark, data, "attachment_files"), readers)
     return texts.select("path", "status", "n_pages", "text")
@@ -58,10 +57,9 @@ def consultation_responses(spark: SparkSession, data: Inputs, output_dir: str |
     """Store the listed responses, add the details from their pages, and write each crawl as CSV."""
     output = JobOutput(spark, output_dir, "consultation_responses")
     staged = corpus.StagedCorpus(data, output)
-    staged.run("listings")
-    staged.run("details")
+    staged.run("listings", "details")
     responses = staged.table("details").select(*corpus.RESPONSE_COLUMNS)
-    corpus.export_runs(responses, output)
+    corpus.export_runs(responses, read_table(spark, data, "listing_pages"), output.path("runs"))
     return responses
 
 
@@ -70,7 +68,7 @@ def consultation_corpus(
     data: Inputs,
     output_dir: str | None = None,
     stage: str | None = None,
-    readers: Sequence[str] = DEFAULT_READERS,
+    readers: Sequence[str] = (),
 ) -> DataFrame:
     """Build the full corpus of responses with their attachments' text, resuming a run that stopped.
 
@@ -116,7 +114,7 @@ def consultation_attachment_status(spark: SparkSession, data: Inputs, output_dir
 
 
 def consultation_attachment_text(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, readers: Sequence[str] = DEFAULT_READERS
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, readers: Sequence[str] = ()
 ) -> DataFrame:
     """Write working copies of the sheets with the text of the PDF that each record names."""
     output = JobOutput(spark, output_dir, "attachment_text")

@@ -1,11 +1,13 @@
 """From the stored listing pages of a crawl (a *run*) to the links of its responses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import html_elements, resolve_link
 from civicmill.functions.names import split_name_country
-from civicmill.operators.extraction import parse_documents, quarantine_failures
+from civicmill.operators.extraction import parse_documents, parse_failures, quarantine_failures
 from civicmill.operators.paging import PAGE_KEY, select_result_pages
 from civicmill.sources.scratch import materialize
 
@@ -21,21 +23,32 @@ _NEXT_ITEM_CLASS = "ecl-pagination__item--next"
 
 
 def parse_listings(pages: DataFrame) -> DataFrame:
-    """One row per run and page with its response ``links``, whether it ``loaded``, and whether it ``has_next`` page."""
+    """One row per run and page, as :func:`parse_each_listing` gives it."""
+    return parse_each_listing(pages).dropDuplicates(PAGE_KEY)
+
+
+def parse_each_listing(pages: DataFrame) -> DataFrame:
+    """Each stored page with its response ``links``, whether it ``loaded``, and whether it ``has_next`` page."""
     fields = "has_next boolean, links array<struct<label string, feedback_url string>>"
     pages = pages.withColumn("loaded", F.col("html").isNotNull())
-    parsed = parse_documents(pages, [*PAGE_KEY, "loaded"], ["url", "html"], _read_listing, fields)
-    return parsed.dropDuplicates(PAGE_KEY)
+    return parse_documents(pages, [*PAGE_KEY, "loaded"], ["url", "html"], _read_listing, fields)
 
 
 def ends_crawl() -> Column:
-    """A page without a link to the next one is the last of its run that counts."""
-    return ~F.col("has_next").eqNullSafe(True)
+    """A page without a link to the next one is the last of its run that counts.
+
+    Of a page that could not be parsed this is unknown, so the pages after it still count.
+    """
+    return F.col("has_next").eqNullSafe(False)
 
 
-def link_rows(parsed: DataFrame) -> DataFrame:
-    """One row per response link of the given pages, with the respondent's name and country."""
-    links = parsed.select(*PAGE_KEY, F.posexplode("links").alias("place", "link"))
+def link_rows(parsed: DataFrame, outer: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per response link of the given pages, with the respondent's name and country and the ``keep`` columns.
+
+    With ``outer``, a page without links gives a row of nulls.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    links = parsed.select(*PAGE_KEY, *keep, explode("links").alias("place", "link"))
     name, country = split_name_country(F.col("link.label"))
     return links.select(
         *PAGE_KEY,
@@ -43,6 +56,7 @@ def link_rows(parsed: DataFrame) -> DataFrame:
         name.alias("name"),
         country.alias("country"),
         "link.feedback_url",
+        *keep,
     )
 
 
@@ -59,6 +73,11 @@ def failed_listings(pages: DataFrame) -> DataFrame:
     )
 
 
+def unparsed_listings(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows for listing pages that loaded but could not be parsed."""
+    return parse_failures(parsed, "listing_pages", F.concat_ws("/", *PAGE_KEY))
+
+
 def _read_listing(url: str, page: str | None) -> dict:
     has_next, links = False, []
     for element in html_elements(page or ""):

@@ -1,32 +1,34 @@
 """The themes that the responses to each consultation raise.
 
-Most consultations have too few responses to learn themes from, so one topic model is fitted to all
-of them. That also makes a theme's number mean the same in every consultation.
+Most consultations have too few responses to learn themes from, so the themes of a language are learned from
+all of them. That also makes a theme's number mean the same in every consultation.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import share_of_total
-from civicmill.operators.topics import assign_topics, fit_topics
+from civicmill.operators.joins import lookup
+from civicmill.operators.topics import find_topics
 from civicmill.plans.consultations.terms import RESPONSE_KEY, response_words
 from civicmill.sources.scratch import materialize
 
 
 def assign_themes(responses: DataFrame, n_themes: int = 20, seed: int = 42) -> DataFrame:
-    """Every response with its ``theme_no`` and the ``theme_words``; null if it has no telling word.
+    """Every response with its ``language``, its ``theme_no`` and the ``theme_words``; null if it has no words.
 
-    Words that many responses to one consultation share name its subject, and are left out. The
-    themes are thus the concerns that set its responses apart.
+    What the responses to one consultation share is its subject, and is taken out. The themes are thus
+    the concerns that set its responses apart.
     """
     texts = materialize(responses.select(*RESPONSE_KEY, "user_type", "first_listing", response_words().alias("words")))
-    model = fit_topics(texts.where("first_listing"), "run", n_themes, seed, count_repeats=False)
-    themed = assign_topics(model, texts)
-    return themed.selectExpr(*RESPONSE_KEY, "user_type", "topic_no AS theme_no", "topic_words AS theme_words")
+    themed, _ = find_topics(texts.where("first_listing"), ["feedback_url"], n_themes, seed, within=["run"])
+    themed = themed.selectExpr("feedback_url", "language", "topic_no AS theme_no", "topic_words AS theme_words")
+    return lookup(texts.select(*RESPONSE_KEY, "user_type"), themed, ["feedback_url"])
 
 
 def themes_by_user_type(themed: DataFrame) -> DataFrame:
     """Responses per run, theme and user type, as a share of the theme and as a share of that user type."""
-    counts = themed.groupBy("run", "theme_no", "theme_words", "user_type").agg(F.count("*").alias("n_responses"))
+    themes = themed.groupBy("run", "language", "theme_no", "theme_words", "user_type")
+    counts = themes.agg(F.count("*").alias("n_responses"))
     counts = share_of_total(counts, "n_responses", "share_of_theme", within=["run", "theme_no"])
     return share_of_total(counts, "n_responses", "share_of_user_type", within=["run", "user_type"])

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from civicmill.functions.columns import string_array
 from civicmill.functions.text import words
 from civicmill.operators.joins import lookup
-from civicmill.operators.ranking import head_rows
 from civicmill.sources.scratch import materialize_measured
 
-# The model is a dense matrix of user types by words, so the vocabulary is what bounds its size.
-VOCABULARY_SIZE = 20_000
+# Every word is hashed into one of these slots, which bounds the model however many words there are.
+WORD_SLOTS = 1 << 20
 # A word counts as telling if this many responses have it, and its chi-squared statistic lies this
 # many standard deviations above what chance would give.
 _MIN_RESPONSES = 10
@@ -50,7 +49,7 @@ def telling_words(training: DataFrame) -> list[str]:
     telling = tested.where(
         (F.col("n") >= _MIN_RESPONSES) & (F.col("chi2") > freedom + _MIN_DEVIATIONS * math.sqrt(2 * freedom))
     )
-    return sorted(row.word for row in head_rows(telling, VOCABULARY_SIZE, ["word"], [F.desc("chi2"), "word"]).collect())
+    return sorted(row.word for row in telling.select("word").collect())
 
 
 def fit_classifier(training: DataFrame) -> PipelineModel:
@@ -89,4 +88,5 @@ def held_out_accuracy(model: PipelineModel, predicted: DataFrame) -> dict:
 
 def _with_words(responses: DataFrame) -> DataFrame:
     # Through both cases first, so that ß, ẞ and SS end up alike.
-    return responses.withColumn("words", words(F.upper(F.lower("feedback_text"))))
+    slots = F.transform(words(F.upper(F.lower("feedback_text"))), lambda word: F.pmod(F.xxhash64(word), WORD_SLOTS))
+    return responses.withColumn("words", slots.cast("array<string>"))

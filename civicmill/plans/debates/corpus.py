@@ -49,8 +49,13 @@ def make_urn(number: Column, numbering: Numbering) -> Column:
 
 
 def number_speeches(speeches: DataFrame, numbering: Numbering) -> DataFrame:
-    """Sort stored speeches by path and place in the file, and add their ``number`` and ``urn``."""
-    numbered = number_rows(speeches, SPEECH_KEY, "number", numbering.start)
+    """Add the ``number`` and ``urn`` of stored speeches, by path and place in the file.
+
+    Only one count per file is sorted; a speech adds its place to the number of speeches in the files before.
+    """
+    sizes = speeches.groupBy("path").agg(F.count("*").alias("size"))
+    before = materialize(number_rows(sizes, ["path"], "number", numbering.start - 1, size="size").drop("size"))
+    numbered = lookup(speeches, before, ["path"]).withColumn("number", F.col("number") + F.col("speech_no"))
     return numbered.withColumn("urn", make_urn(F.col("number"), numbering))
 
 
@@ -68,32 +73,28 @@ def compose_documents(corpus: DataFrame) -> DataFrame:
 
 
 def export_csv(corpus: DataFrame, output: JobOutput) -> None:
-    """Write the corpus for spreadsheets, in the order that numbering gave it."""
-    sink_csv_bom(corpus.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values()), output.path("speeches"))
+    """Write the corpus for spreadsheets, in the order of its numbers."""
+    sink_csv_bom(corpus.orderBy("number").select(*CSV_HEADERS).toDF(*CSV_HEADERS.values()), output.path("speeches"))
 
 
-def export_texts(corpus: DataFrame, output: JobOutput) -> DataFrame:
-    """Write ``<urn>.txt`` for every speech; return each document with its size and any error."""
+def export_texts(corpus: DataFrame, output: JobOutput, folder: str, with_documents: bool = False) -> DataFrame:
+    """Write ``<urn>.txt`` for every speech into ``folder``; store and return each file's size and any error."""
     documents = compose_documents(corpus).select(
         "urn",
         F.concat("urn", F.lit(".txt")).alias("file_name"),
         F.concat_ws("\n\n", "heading", "body").alias("document"),
     )
-    written = sink_documents(documents, output.path("documents"), "file_name", "document")
-    manifest = output.store_manifest(written, "documents")
-    sized = documents.withColumn("n_bytes", F.octet_length("document").cast("bigint"))
-    return lookup(sized, manifest.drop("n_bytes"), ["file_name"])
+    carried = ["urn", "document"] if with_documents else ["urn"]
+    written = sink_documents(documents, folder, "file_name", "document", carry=carried)
+    return output.store_manifest(written.withColumn("folder", F.lit(folder)), "documents")
 
 
-def export_pdfs(corpus: DataFrame, output: JobOutput) -> DataFrame:
-    """Write ``<urn>.pdf`` for every speech; return each file's pages, size and any error."""
+def export_pdfs(corpus: DataFrame, output: JobOutput, folder: str) -> DataFrame:
+    """Write ``<urn>.pdf`` for every speech into ``folder``; store and return each file's pages, size and any error."""
     documents = lay_out_pages(compose_documents(corpus), "heading", "body", "layout")
-    documents = documents.withColumn("file_name", F.concat("urn", F.lit(".pdf")))
-    written = sink_documents(documents, output.path("pdfs"), "file_name", "layout", render_pdf)
-    manifest = output.store_manifest(written, "pdfs")
-    return lookup(
-        documents.select("urn", "file_name", F.size("layout.pages").alias("n_pages")), manifest, ["file_name"]
-    )
+    documents = documents.withColumns({"file_name": F.concat("urn", F.lit(".pdf")), "n_pages": F.size("layout.pages")})
+    written = sink_documents(documents, folder, "file_name", "layout", render_pdf, carry=["urn", "n_pages"])
+    return output.store_manifest(written.withColumn("folder", F.lit(folder)), "pdfs")
 
 
 def append_new_files(store: Store, files: DataFrame, numbering: Numbering) -> None:

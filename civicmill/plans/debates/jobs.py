@@ -38,14 +38,18 @@ def debate_corpus(
     numbering: Numbering = Numbering(),
     pdfs: bool = False,
 ) -> DataFrame:
-    """Give every speech a URN and export the corpus as CSV and as one document per speech; report skipped files."""
+    """Give every speech a URN and export the corpus as CSV and as one document per speech; report skipped files.
+
+    Each run puts its documents into a new folder, which its manifest names, so none of an earlier run is among them.
+    """
     output = JobOutput(spark, output_dir, "debate_corpus")
     decoded = materialize(records.read_files(spark, data))
     numbered = corpus.number_speeches(records.extract_interventions(decoded), numbering)
-    export_documents = corpus.export_pdfs if pdfs else corpus.export_texts
+    export = corpus.export_pdfs if pdfs else corpus.export_texts
+    folder = output.new_folder("pdfs" if pdfs else "documents")
     run_together(
         spark,
-        lambda: output.report_counts(export_documents(numbered, output), failed_documents=F.col("error").isNotNull()),
+        lambda: output.report_counts(export(numbered, output, folder), failed_documents=F.isnotnull("error")),
         lambda: corpus.export_csv(numbered, output),
         lambda: output.report_skipped(records.skipped_files(decoded)),
     )
@@ -56,14 +60,18 @@ def debate_speech_documents(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, numbering: Numbering = Numbering()
 ) -> DataFrame:
     """Write each speech to a text file named by its URN; return the manifest."""
-    return corpus.export_texts(_numbered(spark, data, numbering), JobOutput(spark, output_dir, "debate_corpus"))
+    output = JobOutput(spark, output_dir, "debate_corpus")
+    manifest = corpus.export_texts(_numbered(spark, data, numbering), output, output.path("documents"), True)
+    return manifest.selectExpr("urn", "file_name", "document", "bigint(octet_length(document)) AS n_bytes", "error")
 
 
 def debate_speech_pdfs(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, numbering: Numbering = Numbering()
 ) -> DataFrame:
     """Set each speech on A4 pages under a bold heading, in a PDF named by its URN; return the manifest."""
-    return corpus.export_pdfs(_numbered(spark, data, numbering), JobOutput(spark, output_dir, "debate_corpus"))
+    output = JobOutput(spark, output_dir, "debate_corpus")
+    manifest = corpus.export_pdfs(_numbered(spark, data, numbering), output, output.path("pdfs"))
+    return manifest.select("urn", "file_name", "n_pages", "n_bytes", "error")
 
 
 def debate_corpus_append(
@@ -141,12 +149,11 @@ def approx_frequent_phrases(
 def debate_topics(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, k: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Find ``k`` topics and store their leading words; return every speech's mix of them and its main one."""
-    tokenized = materialize(read_speeches(spark, data).select(*SPEECH_KEY, "lg", words("text").alias("words")))
-    model = topics.fit_topics(tokenized, "lg", k, seed)
-    if model is not None:
-        sink_table(topics.describe_topics(model), JobOutput(spark, output_dir, "debate_topics").path("topics"))
-    return topics.assign_topics(model, tokenized)
+    """Find up to ``k`` topics per language and store their leading words; return every speech's mix and main topic."""
+    tokenized = read_speeches(spark, data).select(*SPEECH_KEY, "lg", words("text").alias("words"))
+    speeches, found = topics.find_topics(tokenized, SPEECH_KEY, k, seed)
+    sink_table(found, JobOutput(spark, output_dir, "debate_topics").path("topics"))
+    return speeches
 
 
 def _numbered(spark: SparkSession, data: Inputs, numbering: Numbering) -> DataFrame:

@@ -49,7 +49,7 @@ def decode_payloads(files: DataFrame, with_text: bool = True) -> DataFrame:
     wanted = F.col("path").endswith(".xml") & ~F.col("path").contains("/")
     keep = [name for name in files.columns if name != "content"]
     read = partial(_read_file, with_text=with_text)
-    return parse_documents(files, keep, [F.when(wanted, F.col("content"))], read, _FILE_FIELDS)
+    return parse_documents(files, keep, [wanted, F.when(wanted, F.col("content"))], read, _FILE_FIELDS)
 
 
 def extract_interventions(decoded: DataFrame) -> DataFrame:
@@ -85,9 +85,11 @@ def skipped_files(decoded: DataFrame) -> DataFrame:
     return quarantine_failures(decoded, "debate_files", F.col("path"), reason)
 
 
-def _read_file(content: bytes | None, with_text: bool) -> dict:
-    if content is None:
+def _read_file(wanted: bool, content: bytes | None, with_text: bool) -> dict:
+    if not wanted:
         return {"status": "ignored"}
+    if content is None:
+        return {"status": "unreadable", "error": "the file could not be opened"}
     if not content or content.isspace():
         return {"status": "blank", "error": "the file holds nothing but white space"}
     declared = _DECLARED_CHARSET.search(content, 0, _DECLARATION_BYTES)

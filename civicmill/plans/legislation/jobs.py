@@ -9,13 +9,10 @@ from civicmill.plans.legislation import amendments, documents, search
 from civicmill.plans.legislation.search import NOTICE_FIELDS, RESULT_NAMESPACE
 from civicmill.plans.outputs import JobOutput
 from civicmill.session import run_together
-from civicmill.sources.sinks import sink_csv_indexed, sink_table
+from civicmill.sources.sinks import sink_table
 from civicmill.sources.store import Store
 from civicmill.sources.tables import Inputs, read_table
 
-# Headers of the notice fields in the CSV export.
-CSV_HEADERS = ["Title", "Date", "Institution", "Cellar_URI", "Cellar_ID", "CELEX"]
-
 
 def search_page_audit(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAMESPACE) -> DataFrame:
     """Say of every stored page whether it counts, failed, or lies at or beyond the end of its run."""
@@ -31,10 +28,9 @@ def legislation_catalogue(
     pages = search.read_pages(spark, data, namespace)
     rows = search.indexed_catalogue(pages).select("run", "row_index", "page", *NOTICE_FIELDS)
     stored = sink_table(rows, output.path("catalogue"))
-    sheets = stored.drop("page").toDF("run", "row_index", *CSV_HEADERS)
     run_together(
         spark,
-        lambda: sink_csv_indexed(sheets, output.path("runs"), "row_index", folder_by=["run"]),
+        lambda: search.export_runs(stored, pages, output.path("runs")),
         lambda: output.report_skipped(search.skipped_pages(pages)),
         lambda: output.report_counts(stored),
     )

@@ -13,6 +13,7 @@ from civicmill.operators.joins import lookup
 from civicmill.operators.paging import PAGE_KEY, is_past_end, with_end_page
 from civicmill.operators.sequences import total_before
 from civicmill.sources.scratch import materialize
+from civicmill.sources.sinks import add_empty_csvs, sink_csv_indexed
 from civicmill.sources.tables import Inputs, read_table
 
 RESULT_NAMESPACE = "http://lex.example/search"
@@ -29,7 +30,11 @@ _NOTICE_PATHS = {
 }
 NOTICE_FIELDS = ["title", "document_date", "institution", "cellar_uri", "cellar_id", "celex"]
 
-_PAGE_FIELDS = f"results int, notices array<struct<{', '.join(f'{name} string' for name in _NOTICE_PATHS)}>>"
+# Headers of the notice fields in the CSV export.
+CSV_HEADERS = ["Title", "Date", "Institution", "Cellar_URI", "Cellar_ID", "CELEX"]
+
+_NOTICES = f"array<struct<{', '.join(f'{name} string' for name in _NOTICE_PATHS)}>>"
+_PAGE_FIELDS = f"results int, total_hits string, n_notices int, notices {_NOTICES}"
 _PAGES_PER_BLOCK = 1024
 
 
@@ -56,15 +61,19 @@ def ends_search() -> Column:
     return F.col("results") == 0
 
 
-def with_outcome(pages: DataFrame) -> DataFrame:
-    """Add what became of each parsed page: 'used', 'end', 'after_end', 'failed' or 'malformed'."""
-    outcome = (
-        F.when(is_past_end(), "after_end")
-        .when(ends_search(), "end")
+def own_outcome() -> Column:
+    """What becomes of a parsed page unless its run ended before it."""
+    return (
+        F.when(ends_search(), "end")
         .when(~F.col("status").eqNullSafe(200), "failed")
         .when(F.col("results").isNull(), "malformed")
         .otherwise("used")
     )
+
+
+def with_outcome(pages: DataFrame) -> DataFrame:
+    """Add what became of each parsed page: 'used', 'end', 'after_end', 'failed' or 'malformed'."""
+    outcome = F.when(is_past_end(), "after_end").otherwise(own_outcome())
     return with_end_page(pages, ends_search()).withColumn("outcome", outcome)
 
 
@@ -89,10 +98,19 @@ def catalogue(audited: DataFrame) -> DataFrame:
 def indexed_catalogue(audited: DataFrame) -> DataFrame:
     """The :func:`catalogue` with a ``row_index`` that counts each run's rows from 0."""
     block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
-    pages = total_before(audited.where("outcome = 'used'"), ["run"], ["page"], block, F.size("notices"), "earlier_rows")
+    sizes = audited.where("outcome = 'used'").select(*PAGE_KEY, "n_notices")
+    offsets = total_before(sizes, ["run"], ["page"], block, F.col("n_notices"), "earlier_rows").drop("n_notices")
+    pages = lookup(audited, materialize(offsets), PAGE_KEY, "inner")
     return extract_notices(pages).withColumn("row_index", F.col("earlier_rows") + F.col("notice_no") - 1)
 
 
+def export_runs(indexed: DataFrame, pages: DataFrame, folder: str) -> None:
+    """Write the :func:`indexed_catalogue` as a CSV folder for each run of ``pages``, also one that found nothing."""
+    sheets = indexed.select("run", "row_index", *NOTICE_FIELDS).toDF("run", "row_index", *CSV_HEADERS)
+    sink_csv_indexed(sheets, folder, "row_index", folder_by=["run"])
+    add_empty_csvs(pages.select("run"), indexed, folder, ["", *CSV_HEADERS])
+
+
 def skipped_pages(audited: DataFrame) -> DataFrame:
     """The quarantine rows for failed and malformed pages before the end of their run."""
     reason = F.when(F.col("outcome").isin("failed", "malformed"), F.col("outcome"))
@@ -112,7 +130,8 @@ def _read_page(status: int | None, body: str | None, prefix: str, with_notices:
     notices = (next(content.iter(f"{prefix}NOTICE"), None) for content in contents if content is not None)
     paths = [[prefix + step for step in path.split("/")] for path in _NOTICE_PATHS.values()]
     values = [tuple([_first_text(notice, steps) for steps in paths]) for notice in notices if notice is not None]
-    return {"results": len(results), "notices": values}
+    total_hits = root.findtext(f".//{prefix}totalhits")
+    return {"results": len(results), "total_hits": total_hits, "n_notices": len(values), "notices": values}
 
 
 def _first_text(notice: Element, steps: list[str]) -> str:

@@ -47,8 +47,9 @@ def member_directory(
     directory = materialize(contacts.enrich_contacts(members, emails).drop("profile_url"))
 
     def export() -> None:
-        sheet = lists.with_further_columns(directory.withColumnsRenamed({**LIST_FIELDS, "url_name": "urlName"}))
-        sink_csv(sheet.orderBy(*MEMBER_KEY), output.path("members"))
+        headers = {**LIST_FIELDS, "listed_id": LIST_FIELDS["member_id"], "url_name": "urlName"}
+        sheet = lists.with_further_columns(directory.drop("member_id").withColumnsRenamed(headers))
+        sink_csv(sheet, output.path("members"))
 
     run_together(
         spark,

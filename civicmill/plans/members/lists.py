@@ -1,12 +1,13 @@
 """From stored XML member lists to one typed row per listed member."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import parse_xml
-from civicmill.functions.text import blank_to_null, strip
+from civicmill.functions.text import blank_to_null, whole_number
 from civicmill.operators.extraction import parse_documents, quarantine_failures
-from civicmill.operators.ranking import head_rows
 from civicmill.sources.tables import Inputs, read_table
 
 # The typed columns, and the children of a 'mep' element that they come from.
@@ -20,8 +21,6 @@ LIST_FIELDS = {
 MEMBER_KEY = ["feed_id", "member_no"]
 MEMBER_DETAILS = [name for name in LIST_FIELDS if name != "member_id"]
 
-MAX_FURTHER_COLUMNS = 200
-
 _MEMBERS = f"array<struct<{', '.join(f'{name} string' for name in LIST_FIELDS)}, further_fields map<string, string>>>"
 
 
@@ -37,39 +36,35 @@ def parse_lists(feeds: DataFrame) -> DataFrame:
 
 
 def member_rows(parsed: DataFrame) -> DataFrame:
-    """One row per member of each list. Children other than the typed ones are in the map ``further_fields``."""
+    """One row per member of each list. Children other than the typed ones are in the map ``further_fields``.
+
+    ``member_id`` is null unless the ``listed_id`` is a number.
+    """
     listed = parsed.select("feed_id", "fetched_at", F.posexplode("members").alias("place", "member"))
     return listed.select(
         "feed_id",
         (F.col("place") + 1).alias("member_no"),
         "fetched_at",
-        F.regexp_extract(strip("member.member_id"), r"\A[0-9]{1,18}\z", 0).try_cast("bigint").alias("member_id"),
+        whole_number("member.member_id").alias("member_id"),
+        blank_to_null("member.member_id").alias("listed_id"),
         *[blank_to_null(f"member.{name}").alias(name) for name in MEMBER_DETAILS],
         F.transform_values("member.further_fields", lambda _, text: blank_to_null(text)).alias("further_fields"),
     )
 
 
 def with_further_columns(members: DataFrame) -> DataFrame:
-    """Turn ``further_fields`` into columns. ``members`` is read twice.
+    """Turn every one of the ``further_fields`` into a column. ``members`` is read twice.
 
-    A field whose name is already a column's, or that is not among the commonest
-    ``MAX_FURTHER_COLUMNS``, stays in ``further_fields``, which then becomes JSON.
+    A field whose name is taken, in any case, gets the first free suffix of ``_2``, ``_3``, ...
     """
-    fields = members.select(F.explode(F.map_keys("further_fields")).alias("field")).groupBy("field").count()
-    found = [
-        row.field for row in head_rows(fields, MAX_FURTHER_COLUMNS + 1, ["field"], [F.desc("count"), "field"]).collect()
-    ]
-    columns = {name.lower(): None for name in members.columns}
-    for field in found[:MAX_FURTHER_COLUMNS]:
-        columns.setdefault(field.lower(), field)
-    promoted = [field for field in columns.values() if field]
-
-    widened = members.withColumns({field: F.col("further_fields")[field] for field in promoted})
-    if len(promoted) == len(found):
-        return widened.drop("further_fields")
-    return widened.withColumn(
-        "further_fields", F.to_json(F.map_filter("further_fields", lambda name, _: ~name.isin(promoted)))
-    )
+    fields = members.select(F.explode(F.map_keys("further_fields"))).distinct().collect()
+    taken, columns = {name.lower() for name in members.columns}, {}
+    for (field,) in sorted(fields):
+        names = itertools.chain([field], (f"{field}_{number}" for number in itertools.count(2)))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        columns[name] = F.col("further_fields")[field]
+    return members.withColumns(columns).drop("further_fields")
 
 
 def skipped_lists(parsed: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def moderation_preview(spark: SparkSession, data: Inputs, k: int = 5) -> DataFra
 def moderation_validation(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Split the facts into a clean and a quarantine table; return each platform's faults by rule."""
     output = JobOutput(spark, output_dir, "moderation_validation")
-    return validation.fault_summary(*validation.store_by_validity(read_moderation(spark, data), output))
+    return validation.fault_summary(validation.store_by_validity(read_moderation(spark, data), output))
 
 
 def moderation_load_days(

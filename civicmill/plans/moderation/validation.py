@@ -1,17 +1,13 @@
 """Checking moderation rows against the rules of their source."""
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.columns import count_flags
 from civicmill.plans.moderation.facts import ACTIONS
 from civicmill.plans.outputs import JobOutput
-from civicmill.session import run_together
 from civicmill.sources.moderation_schema import CATEGORY_LABELS, CODE_LABELS, KEYWORD_LABELS, MODERATION_COLUMNS
-from civicmill.sources.sinks import sink_table, write_measured
+from civicmill.sources.sinks import write_measured
 from civicmill.sources.tables import require_types
 
 MAX_KEYWORDS = 2
@@ -32,34 +28,26 @@ def rule_violations() -> dict[str, Column]:
     }
 
 
-def store_by_validity(facts: DataFrame, output: JobOutput) -> tuple[DataFrame, DataFrame]:
-    """Store the valid rows as ``clean`` and the others, with their ``broken_rules``, as ``quarantine``."""
+def store_by_validity(facts: DataFrame, output: JobOutput) -> DataFrame:
+    """Store every row with its ``broken_rules`` under ``verdict=clean`` or ``verdict=quarantine``, in one scan."""
     require_types(facts, MODERATION_COLUMNS)
-    violations = rule_violations()
-    breaks_a_rule = functools.reduce(operator.or_, violations.values())
-    broken_rules = F.split(F.concat_ws(",", *[F.when(broken, rule) for rule, broken in violations.items()]), ",")
+    broken_rules = F.array_compact(F.array(*[F.when(broken, rule) for rule, broken in rule_violations().items()]))
+    is_clean = F.size("broken_rules") == 0
+    judged = facts.withColumn("broken_rules", broken_rules)
+    judged = judged.withColumn("verdict", F.when(is_clean, "clean").otherwise("quarantine"))
 
-    def store(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-        table, written = write_measured(rows, lambda df: sink_table(df, output.path(name)), rows=F.count("*"))
-        return table, written["rows"]
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("verdict").parquet(output.path("rows"))
 
-    (clean, n_clean), (quarantine, n_quarantined), total = run_together(
-        output.spark,
-        lambda: store(facts.where(~breaks_a_rule), "clean"),
-        lambda: store(facts.where(breaks_a_rule).withColumn("broken_rules", broken_rules), "quarantine"),
-        facts.count,
-    )
-    if n_clean + n_quarantined != total:
-        raise RuntimeError(f"{n_clean} clean and {n_quarantined} quarantined rows do not add up to {total}")
-    output.report({"total": total, "clean": n_clean, "quarantined": n_quarantined})
-    return clean, quarantine
+    counts = {"total": F.count("*"), "clean": F.count_if(is_clean), "quarantined": F.count_if(~is_clean)}
+    output.report(write_measured(judged, write, **counts)[1])
+    return output.spark.read.schema(judged.schema).parquet(output.path("rows"))
 
 
-def fault_summary(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+def fault_summary(judged: DataFrame) -> DataFrame:
     """Rows and decisions per platform and broken rule; rows that break none count under 'valid'."""
-    verdicts = clean.select("platform_name", F.lit("valid").alias("rule"), "count").unionByName(
-        quarantine.select("platform_name", F.explode("broken_rules").alias("rule"), "count")
-    )
-    return verdicts.groupBy("platform_name", "rule").agg(
+    verdicts = judged.select("platform_name", F.explode_outer("broken_rules").alias("rule"), "count")
+    return verdicts.groupBy("platform_name", F.coalesce("rule", F.lit("valid")).alias("rule")).agg(
         F.count("*").alias("n_rows"), F.sum(F.zeroifnull("count")).alias(ACTIONS)
     )

@@ -27,6 +27,11 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def new_folder(self, name: str) -> str:
+        """The first of ``<name>-1``, ``<name>-2``, ... that comes after all earlier ones."""
+        numbers = (child.removeprefix(f"{name}-") for child in SharedPath(self.spark, self.folder).child_names())
+        return self.path(f"{name}-{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1}")
+
     def report(self, figures: Mapping[str, object]) -> None:
         """Log the job's key figures and keep them in ``summary.json``."""
         SharedPath(self.spark, self.path("summary.json")).write_text(json.dumps(figures, indent=2) + "\n")

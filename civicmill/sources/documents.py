@@ -11,50 +11,88 @@ import contextlib
 import itertools
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from civicmill.operators.extraction import describe_failure
 from civicmill.sources.filesystem import SharedPath, open_location
+from civicmill.sources.scratch import materialize, scratch_folder
 
-_MANIFEST = pa.schema([("file_name", pa.string()), ("n_bytes", pa.int64()), ("error", pa.string())])
+_MANIFEST = pa.struct({"file_name": pa.string(), "n_bytes": pa.int64(), "error": pa.string()})
 _MANIFEST_DDL = "file_name string, n_bytes bigint, error string"
-_MANIFEST_BATCH_ROWS = 1000
+_PIECES_DDL = "name string, line_no bigint, part string, start bigint, end bigint"
+_BATCH_ROWS = 1000
+_COPY_BYTES = 8 << 20
 
-# Writes a file, given its path and the bodies of its rows, and returns its size.
-_FileWriter = Callable[[fs.FileSystem, str, Iterable], int]
+# Writes a file, given its path and what it is to hold, and returns its size.
+_FileWriter = Callable[[fs.FileSystem, str, Any], int]
 
 
 def sink_documents(
-    df: DataFrame, folder: str, name: str, body: str, render: Callable[[Any], bytes] = str.encode
+    df: DataFrame,
+    folder: str,
+    name: str,
+    body: str,
+    render: Callable[[Any], bytes] = str.encode,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``render(body)`` of every row to the file ``name`` under ``folder``."""
+    """Write ``render(body)`` of every row to the file ``name`` under ``folder``; ``carry`` leads the manifest."""
+    location, manifest = SharedPath(df.sparkSession, folder).qualified(), StructType.fromDDL(_MANIFEST_DDL)
 
-    def write(filesystem: fs.FileSystem, path: str, bodies: Iterable) -> int:
-        content = b"".join(map(render, bodies))
+    def write(filesystem: fs.FileSystem, path: str, value: Any) -> int:
+        content = render(value)
         with filesystem.open_output_stream(path, compression=None) as stream:
             return stream.write(content)
 
-    return _write_files(df.select(name, body), folder, write)
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = _attempts(location, write)
+        for batch in batches:
+            entries = pa.array(list(map(attempt, batch[name].to_pylist(), batch[body].to_pylist())), _MANIFEST)
+            yield pa.record_batch([*batch.select(carry).columns, *entries.flatten()], names=[*carry, *manifest.names])
+
+    needed = df.select(*dict.fromkeys([name, body, *carry]))
+    return needed.mapInArrow(write_partition, StructType([*(df.schema[column] for column in carry), *manifest]))
 
 
 def sink_lines(df: DataFrame, folder: str, name: str, order_by: str, line: str) -> DataFrame:
-    """Write the lines of each ``name``, in order, as one UTF-8 file under ``folder``.
+    """Write the lines of each ``name``, in the order of the numbers ``order_by``, as one UTF-8 file under ``folder``.
 
-    The lines are streamed, so a file need not fit in memory. It is finished under another name and
-    then renamed: a stop leaves the old file or the new one, whole.
+    Many tasks sort and encode the lines, each its own range, into scratch files; the task that writes a file
+    only copies those bytes. It is finished under another name and then renamed: a stop leaves the old
+    file or the new one, whole.
     """
+    spark = df.sparkSession
+    location, scratch = (SharedPath(spark, path).qualified() for path in (folder, scratch_folder(spark, "lines")))
 
-    def write(filesystem: fs.FileSystem, path: str, lines: Iterable[str]) -> int:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (filesystem, root), part = open_location(scratch), uuid.uuid4().hex
+        filesystem.create_dir(root)
+        with filesystem.open_output_stream(f"{root}/{part}") as stream:
+            for batch in batches:
+                pieces = []
+                for file_name, rows in itertools.groupby(_rows([batch]), itemgetter(0)):
+                    (_, numbers, lines), start = zip(*rows), stream.tell()
+                    end = start + stream.write("".join(f"{text}\n" for text in lines).encode())
+                    pieces.append({"name": file_name, "line_no": numbers[0], "part": part, "start": start, "end": end})
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    def copied(pieces: Iterable[tuple]) -> Iterator[bytes]:
+        filesystem, root = open_location(scratch)
+        for *_, part, start, end in pieces:
+            with filesystem.open_input_file(f"{root}/{part}") as source:
+                yield from (source.read_at(min(_COPY_BYTES, end - at), at) for at in range(start, end, _COPY_BYTES))
+
+    def write(filesystem: fs.FileSystem, path: str, pieces: Iterable[tuple]) -> int:
         unfinished = posixpath.join(posixpath.dirname(path), f".unfinished-{uuid.uuid4().hex}")
         try:
-            with filesystem.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
-                n_bytes = sum(stream.write(f"{text}\n".encode()) for text in lines)
+            with filesystem.open_output_stream(unfinished, compression=None) as stream:
+                n_bytes = sum(map(stream.write, copied(pieces)))
             filesystem.move(unfinished, path)
         except OSError:
             with contextlib.suppress(OSError):
@@ -62,33 +100,35 @@ def sink_lines(df: DataFrame, folder: str, name: str, order_by: str, line: str)
             raise
         return n_bytes
 
-    return _write_files(df.repartition(name).sortWithinPartitions(name, order_by).select(name, line), folder, write)
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = itertools.starmap(_attempts(location, write), itertools.groupby(_rows(batches), itemgetter(0)))
+        for manifest in itertools.batched(entries, _BATCH_ROWS):
+            yield pa.RecordBatch.from_struct_array(pa.array(manifest, _MANIFEST))
 
+    # Stored first, because the sort samples its input and the lines may be costly to build.
+    in_order = materialize(df.select(name, order_by, line)).orderBy(name, order_by)
+    pieces = in_order.mapInArrow(encode, _PIECES_DDL).repartition("name").sortWithinPartitions("name", "line_no")
+    return pieces.mapInArrow(join, _MANIFEST_DDL)
 
-def _write_files(named_bodies: DataFrame, folder: str, write: _FileWriter) -> DataFrame:
-    location = SharedPath(named_bodies.sparkSession, folder).qualified()
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(location)
-        filesystem.create_dir(root)
-
-        def attempt(name: str | None, rows: Iterable[tuple]) -> dict:
-            try:
-                if not name or {"", ".", ".."} & set(name.split("/")):
-                    raise ValueError("the name is not a path inside the output folder")
-                if "/" in name:
-                    filesystem.create_dir(posixpath.dirname(f"{root}/{name}"))
-                return {"file_name": name, "n_bytes": write(filesystem, f"{root}/{name}", map(itemgetter(1), rows))}
-            except (OSError, ValueError) as failure:
-                return {"file_name": name, "error": describe_failure(failure)}
+def _attempts(location: str, write: _FileWriter) -> Callable[[str | None, Any], dict]:
+    """A function that tries to write one named file under ``location`` and returns its entry of the manifest."""
+    filesystem, root = open_location(location)
+    filesystem.create_dir(root)
 
-        entries = itertools.starmap(attempt, itertools.groupby(_rows(batches), key=itemgetter(0)))
-        for manifest in itertools.batched(entries, _MANIFEST_BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(manifest, schema=_MANIFEST)
+    def attempt(name: str | None, content: Any) -> dict:
+        try:
+            if not name or {"", ".", ".."} & set(name.split("/")):
+                raise ValueError("the name is not a path inside the output folder")
+            if "/" in name:
+                filesystem.create_dir(posixpath.dirname(f"{root}/{name}"))
+            return {"file_name": name, "n_bytes": write(filesystem, f"{root}/{name}", content)}
+        except (OSError, ValueError) as failure:
+            return {"file_name": name, "error": describe_failure(failure)}
 
-    return named_bodies.mapInArrow(write_partition, _MANIFEST_DDL)
+    return attempt
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

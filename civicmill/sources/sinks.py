@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.columns import position_in_partition, quoted
 from civicmill.functions.delimited import BYTE_ORDER_MARK, csv_record
+from civicmill.operators.joins import lacking_key
 from civicmill.operators.partitioning import sort_by
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath
@@ -51,6 +52,14 @@ def sink_csv_indexed(df: DataFrame, path: str, index: str, folder_by: Sequence[s
     sink_csv(sort_by(df, [*folder_by, index]).select(F.col(index).alias(""), *others), path, folder_by)
 
 
+def add_empty_csvs(expected: DataFrame, written: DataFrame, path: str, header: Sequence[str]) -> None:
+    """Give each ``expected`` subfolder of a CSV export in which no row was ``written`` a file with just the header."""
+    keys = expected.columns
+    names = [F.lit(name).alias(f"_{place}") for place, name in enumerate(header)]
+    writer = lacking_key(expected.distinct(), written, keys).select(*keys, *names).write.mode("append")
+    writer.options(**CSV_OPTIONS | {"header": False}).partitionBy(*keys).csv(path)
+
+
 def sink_csv_bom(df: DataFrame, path: str) -> None:
     """Write CSV that spreadsheets open correctly: UTF-8 with a byte-order mark, and CRLF after each record.
 
@@ -82,11 +91,23 @@ def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame
     """Replace the Parquet table at ``path`` by a transformed copy; return where the old version is kept.
 
     Spark empties an overwritten folder before it reads it, so the copy is finished beside the
-    table and then swapped in. Nothing is deleted: a stop at any point leaves a whole version.
+    table and then swapped in. Nothing is deleted: a stop at any point leaves a whole version,
+    and if it fell between the two renames, the next call first puts the old version back.
     """
     path, tag = path.rstrip("/"), uuid.uuid4().hex
     staged, previous = f"{path}.staged-{tag}", f"{path}.previous-{tag}"
+    _undo_interrupted_swap(spark, path)
     transform(spark.read.parquet(path)).write.parquet(staged)
     SharedPath(spark, path).rename(previous)
     SharedPath(spark, staged).rename(path)
     return previous
+
+
+def _undo_interrupted_swap(spark: SparkSession, path: str) -> None:
+    if SharedPath(spark, path).exists():
+        return
+    folder, _, table = SharedPath(spark, path).qualified().rpartition("/")
+    names = SharedPath(spark, folder).child_names()
+    for tag in (name.removeprefix(f"{table}.staged-") for name in names):
+        if f"{table}.previous-{tag}" in names:
+            SharedPath(spark, f"{path}.previous-{tag}").rename(path)

@@ -12,6 +12,7 @@ from civicmill.operators.joins import having_key, lacking_key, lookup
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.scratch import materialize_measured
+from civicmill.sources.sinks import sink_table
 
 
 class Store:
@@ -31,9 +32,13 @@ class Store:
         markers = SharedPath(self.spark, f"{self.folder}/_finished").child_names()
         return max((int(name) for name in markers if name.isdigit()), default=0)
 
-    def commit(self, **tables: DataFrame) -> int:
-        """Add rows to the named tables as one load, and return its number."""
-        load_no = self.last_load() + 1
+    def has_load(self, load_no: int) -> bool:
+        """Whether a load has finished, without listing the others."""
+        return load_no == 0 or SharedPath(self.spark, f"{self.folder}/_finished/{load_no}").exists()
+
+    def commit(self, load_no: int | None = None, /, **tables: DataFrame) -> int:
+        """Add rows to the named tables as the next load, and return its number. Give that if it is known."""
+        load_no = load_no or self.last_load() + 1
 
         def write(name: str) -> None:
             tables[name].write.mode("overwrite").parquet(f"{self.folder}/{name}/load_no={load_no}")
@@ -42,6 +47,10 @@ class Store:
         SharedPath(self.spark, f"{self.folder}/_finished/{load_no}").write_text("")
         return load_no
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Compute the rows that several tables of the next load derive from, in a place that every load reuses."""
+        return sink_table(df, f"{self.folder}/staged")
+
     def rows(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """All rows that finished loads added to a table, each with its ``load_no``.
 

@@ -2,7 +2,7 @@
 
 Every job takes its inputs as ``data``, which is either a folder that holds ``<table>.parquet`` for each
 table, or a mapping from table name to a DataFrame or a location. A mapped location of a file
-collection that does not end in ``.parquet`` is read as the raw files themselves.
+collection that is not, and lies in no, ``.parquet`` table is read as the raw files themselves.
 """
 
 from collections.abc import Iterable, Mapping
@@ -71,6 +71,12 @@ def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
     return scan_parquet(spark, source)
 
 
+def raw_folder(data: Inputs, name: str) -> str | None:
+    """The location of a file collection that is given as raw files; None if it is given as a table."""
+    source = _source(data, name)
+    return source if isinstance(source, str) and _is_raw(source, name) else None
+
+
 def read_moderation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Read the moderation facts under their standard column names, with timestamps cut to dates."""
     facts = read_table(spark, data, "moderation")
@@ -130,4 +136,4 @@ def _source(data: Inputs, name: str) -> str | DataFrame:
 
 
 def _is_raw(location: str, name: str) -> bool:
-    return name in _RAW_FILE_COLUMNS and not location.endswith(".parquet")
+    return name in _RAW_FILE_COLUMNS and ".parquet/" not in f"{location}/"

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from civicmill.operators import partitioning
 from civicmill.session import create_session
 from tests.helpers import write_tables
 from tests.odd_rows import ODD_TABLES
@@ -54,3 +55,10 @@ def empty_data(tmp_path_factory) -> str:
 def any_data(request) -> str:
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request, monkeypatch) -> None:
+    """Partition every table as a small one, then as a large one."""
+    if request.param == "large":
+        monkeypatch.setattr(partitioning, "_SMALL_BYTES_PER_CORE", 0)

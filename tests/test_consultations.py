@@ -24,7 +24,7 @@ def only(data: str, *tables: str) -> dict[str, str]:
 
 
 @pytest.mark.parametrize(("job", "n_columns"), [("consultation_responses", 7), ("consultation_corpus", 10)])
-def test_each_crawl_is_written_in_listing_order(spark, sample_data, tmp_path, job, n_columns):
+def test_each_crawl_is_written_in_listing_order(spark, sample_data, tmp_path, either_size, job, n_columns):
     def as_text(value):
         return "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
 
@@ -34,7 +34,7 @@ def test_each_crawl_is_written_in_listing_order(spark, sample_data, tmp_path, jo
         for path in tmp_path.glob(f"{job}/runs/run=*")
     }
     runs = grouped(expected.consultation_corpus(sample_data), "run")
-    assert written == {
+    assert written == {page["run"]: [] for page in read_rows(sample_data, "listing_pages")} | {
         run: [[(name, as_text(row[name])) for name in EXPORTED[:n_columns]] for row in rows]
         for run, rows in runs.items()
     }
@@ -55,6 +55,16 @@ def test_the_corpus_resumes_after_its_last_finished_stage(spark, odd_data, empty
     assert jobs.consultation_corpus(spark, empty_data, str(tmp_path)).count() == 0
 
 
+def test_pages_that_cannot_be_parsed_are_reported_and_end_no_crawl(spark, tmp_path):
+    # A character reference too long to be read as a number.
+    fatal = f"&#{'9' * 5000};"
+    listed = [listing_page("run", 1, link(1, fatal)), listing_page("run", 2, link(2))]
+    data = write_tables(tmp_path, listing_pages=listed, feedback_pages=[response_page(2, fatal)])
+    assert jobs.consultation_responses(spark, data, str(tmp_path)).first().feedback_url == response_url(2)
+    skipped = [row for stage in tmp_path.glob("consultation_responses/skipped/*") for row in csv_rows(stage)]
+    assert {row["item"]: row["reason"] for row in skipped} == {"run/1": "malformed", response_url(2): "malformed"}
+
+
 def test_one_stage_can_be_run_alone_and_makes_the_later_ones_stale(spark, odd_data, tmp_path):
     def run(stage):
         return jobs.consultation_corpus(spark, odd_data, str(tmp_path), stage=stage)
@@ -174,27 +184,41 @@ def test_test_rows_never_teach_the_user_type_model(spark, tmp_path, first_number
     assert [row.predicted_type for row in rows] == [prediction] * 3
 
 
-def test_themes_recover_planted_concerns(spark, tmp_path):
+def test_themes_recover_planted_concerns_across_subjects_and_languages(spark, tmp_path):
     generator = random.Random(11)
-    concerns = {"Company": "cost", "Trade union": "wage", "Citizen": "noise"}
-    pages, links = [], {"first": [], "second": []}
+    user_types = ["Company", "Trade union", "Citizen"]
+    languages = {"the and of": ["cost", "wage", "noise"], "der und von": ["preis", "lohn", "lärm"]}
+    pages, links = [], {"rail": [], "farm": [], "tiny": []}
     for number in range(240):
-        user_type, stem = list(concerns.items())[number % 3]
-        text = "the and " + " ".join(stem + letter for letter in generator.sample("abcdefghijklmnopqrstuvwxyz", 6))
-        pages.append(response_page(number, text if number else "", user_type))
-        links["first" if number < 150 else "second"].append(link(number))
+        run = "rail" if number < 150 else "farm" if number < 234 else "tiny"
+        function_words, stems = list(languages.items())[number % 4 == 1]
+        concern = [stems[number % 3] + letter for letter in generator.sample("abcdefghijkl", 6)]
+        subject = [function_words[:3] + run + letter for letter in generator.sample("abcdefghijkl", 8)]
+        text = " ".join([function_words, *subject, *concern]) if number else ""
+        pages.append(response_page(number, text, user_types[number % 3]))
+        links[run].append(link(number))
     listings = [listing_page(run, 1, *found) for run, found in links.items()]
     data = write_tables(tmp_path, listing_pages=listings, feedback_pages=pages, download_polls=[], attachment_files=[])
 
-    summary = rows_of(jobs.consultation_themes(spark, data, str(tmp_path)))
+    summary = rows_of(jobs.consultation_themes(spark, data, str(tmp_path), n_themes=8))
     assert sum(row["n_responses"] for row in summary) == 240
+    concerns = dict(zip(user_types, zip(*languages.values())))
     fitting = [
         row for row in summary if row["theme_no"] and row["theme_words"][0].startswith(concerns[row["user_type"]])
     ]
     assert sum(row["n_responses"] for row in fitting) >= 0.9 * 240
+    assert sum(row["n_responses"] for row in fitting if row["run"] == "tiny") == 6
     assert all(row["share_of_theme"] == 1 for row in fitting)
     stored = spark.read.parquet(str(tmp_path / "consultation_themes/responses"))
-    assert stored.where(F.col("feedback_url") == response_url(0)).first().theme_no is None
+    assert tuples_of(stored.where("theme_no IS NULL").select("feedback_url")) == [(response_url(0),)]
+
+
+def test_the_user_type_model_keeps_any_number_of_telling_words(spark):
+    word = "translate(string(id div 50), '0123456789', 'abcdefghij')"
+    used = spark.range(50 * 21_000).selectExpr("id % 50 AS copy", "id div 50 % 420 AS part", f"{word} AS word")
+    training = used.groupBy("copy", "part").agg(F.concat_ws(" ", F.collect_list("word")).alias("feedback_text"))
+    model = user_types.fit_classifier(training.withColumn("user_type", F.expr("string(part % 2)")))
+    assert len(model.stages[0].vocabulary) > 20_000
 
 
 def test_themes_count_every_response_once(spark, odd_data, empty_data):

@@ -2,21 +2,21 @@
 
 import itertools
 import random
-import re
-import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from civicmill.functions.pdf_pages import LINE_LENGTH, LINES_PER_PAGE
-from civicmill.plans.debates import jobs
+from civicmill.operators import sequences
+from civicmill.plans.debates import corpus, jobs
 from civicmill.plans.debates.corpus import CSV_HEADERS, Numbering
 from civicmill.sources.filesystem import SharedPath
 from tests.brute_force import debates as expected
 from tests.brute_force.common import grouped
-from tests.brute_force.consultations import pdf_pages
+from tests.brute_force.typeset import typeset_pages
 from tests.builders import debate_file, speech
-from tests.helpers import csv_rows, rows_of, session_settings, stop, tuples_of, write_tables
+from tests.helpers import csv_rows, executed_plan, rows_of, session_settings, stop, tuples_of, write_tables
 
 HEADER = b"\xef\xbb\xbfURN,ep_agenda_item,debate_date,PP,LG,MEPID,First_Name,Last_Name,SPEAKER_TYPE,Text\r\n"
 
@@ -30,7 +30,7 @@ def test_the_corpus_is_exported_as_csv_and_documents(spark, any_data, tmp_path):
     assert csv_rows(folder / "speeches") == [
         {header: row[name] for name, header in CSV_HEADERS.items()} for row in speeches
     ]
-    documents = {path.name: path.read_bytes().decode() for path in folder.glob("documents/*")}
+    documents = {path.name: path.read_bytes().decode() for path in folder.glob("documents-1/*")}
     assert documents == {row["file_name"]: row["document"] for row in speeches}
     bad = {
         row["path"]: row["status"]
@@ -46,18 +46,44 @@ def test_the_corpus_is_built_from_a_folder_or_one_file_and_a_rerun_replaces_it(s
         (tmp_path / "xml" / name).write_bytes(debate_file(name, speech(name), speech())["content"])
 
     def build(location):
-        corpus = jobs.debate_corpus(
-            spark, {"debate_files": str(location)}, str(tmp_path), Numbering("DSA", "220704", 9)
-        )
-        return [(row.urn, row.text) for row in corpus.collect()]
+        built = jobs.debate_corpus(spark, {"debate_files": str(location)}, str(tmp_path), Numbering("DSA", "220704", 9))
+        return {(row.urn, row.text) for row in built.collect()}
 
     urns = [f"deb-DSA-220704-{number}" for number in range(9, 13)]
-    assert build(tmp_path / "xml") == list(zip(urns, ["a10.xml", "", "a2.xml", ""]))
-    assert build(tmp_path / "xml/a2.xml") == list(zip(urns, ["a2.xml", ""]))
+    assert build(tmp_path / "xml") == set(zip(urns, ["a10.xml", "", "a2.xml", ""]))
+    assert build(tmp_path / "xml/a2.xml") == set(zip(urns, ["a2.xml", ""]))
     assert [row["URN"] for row in csv_rows(tmp_path / "debate_corpus/speeches")] == urns[:2]
-    manifest = spark.read.parquet(str(tmp_path / "debate_corpus/documents_manifest"))
-    assert {row.file_name for row in manifest.collect()} == {f"{urn}.txt" for urn in urns[:2]}
-    assert (tmp_path / f"debate_corpus/documents/{urns[0]}.txt").read_text().endswith("a2.xml")
+    manifest = spark.read.parquet(str(tmp_path / "debate_corpus/documents_manifest")).collect()
+    [folder] = {Path(row.folder) for row in manifest}
+    names = {f"{urn}.txt" for urn in urns[:2]}
+    assert {path.name for path in folder.iterdir()} == {row.file_name for row in manifest} == names
+    assert (folder / f"{urns[0]}.txt").read_text().endswith("a2.xml")
+
+
+def test_a_folder_with_empty_and_hidden_files_gives_what_its_table_gives(spark, tmp_path):
+    files = [debate_file(name, speech(name)) for name in ("a.xml", "_x.xml", ".x.xml", "_old/b.xml")]
+    files.append(debate_file("empty.xml", content=b""))
+    (tmp_path / "xml/_old").mkdir(parents=True)
+    for file in files:
+        (tmp_path / "xml" / file["path"]).write_bytes(file["content"])
+    table, folder = write_tables(tmp_path, debate_files=files), {"debate_files": str(tmp_path / "xml")}
+    assert tuples_of(jobs.debate_file_audit(spark, folder)) == tuples_of(jobs.debate_file_audit(spark, table))
+
+    (tmp_path / "xml/gone.xml").symlink_to(tmp_path / "nowhere")
+    numbered = jobs.debate_corpus(spark, folder, str(tmp_path)).select("urn", "text")
+    assert tuples_of(numbered) == [(row["urn"], row["text"]) for row in expected.debate_corpus(table)]
+    skipped = {row["item"]: row["reason"] for row in csv_rows(tmp_path / "debate_corpus/skipped")}
+    assert skipped == {"empty.xml": "blank", "gone.xml": "unreadable"}
+
+
+def test_numbering_sorts_and_stores_no_text(spark, sample_data, monkeypatch):
+    stored = []
+    for module, name in ((sequences, "checkpoint"), (corpus, "materialize")):
+        store = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda df, store=store: stored.append(df.columns) or store(df))
+    numbered = corpus.number_speeches(jobs.debate_speeches(spark, sample_data), Numbering())
+    assert len(stored) == 2 and not any("text" in columns for columns in stored)
+    assert "Sort" not in executed_plan(numbered)
 
 
 def test_pdfs_hold_the_whole_text_under_a_bold_heading(spark, any_data, tmp_path):
@@ -66,18 +92,16 @@ def test_pdfs_hold_the_whole_text_under_a_bold_heading(spark, any_data, tmp_path
     assert len(manifest) == len(speeches)
     for row in speeches:
         pdf = (tmp_path / f"debate_corpus/pdfs/{row['urn']}.pdf").read_bytes()
-        pages, entry = pdf_pages(pdf), manifest[row["urn"]]
+        pages, entry = typeset_pages(pdf), manifest[row["urn"]]
         assert (entry.n_pages, entry.n_bytes, entry.error) == (len(pages), len(pdf), None)
         assert b"/MediaBox[0 0 595 842]" in pdf
-        assert all(len(page) <= LINES_PER_PAGE and max(map(len, page)) <= LINE_LENGTH for page in pages)
+        assert max(map(len, pages)) <= LINES_PER_PAGE
 
-        renamed = {int(code): chr(int(point, 16)) for code, point in re.findall(rb"(\d+)/u(?:ni)?([0-9A-F]+) ", pdf)}
-        shown = "".join(
-            renamed.get(code) or bytes([code]).decode("cp1252") for page in pages for line in page for code in line
-        )
-        assert "".join(shown.split()) == "".join(row["document"].split())
-        bold = zlib.decompressobj().decompress(pdf.partition(b"stream\n")[2]).partition(b"/Plain")[0]
-        assert b"/Bold" in bold and bold.count(b" Tj") == len(row["document"].partition("\n\n")[0].split("\n"))
+        fonts, lines = zip(*itertools.chain.from_iterable(pages))
+        assert max(map(len, lines)) <= LINE_LENGTH
+        assert "".join("".join(lines).split()) == "".join(row["document"].split())
+        n_bold = len(row["document"].partition("\n\n")[0].split("\n"))
+        assert fonts == ("Courier-Bold",) * n_bold + ("Courier",) * (len(lines) - n_bold)
 
 
 def test_appending_survives_a_stop_and_keeps_issued_urns(spark, tmp_path, monkeypatch):
@@ -149,26 +173,31 @@ def test_frequent_phrases_when_the_sketch_overflows(spark, tmp_path):
     assert_phrase_bounds(spark, write_tables(tmp_path, debate_files=files))
 
 
-def test_topics_recover_planted_subjects(spark, tmp_path):
+def test_topics_recover_subjects_in_a_large_and_a_small_language(spark, tmp_path):
     generator = random.Random(5)
-    subjects = {
-        name: [name + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for name in ("farm", "rail", "bank", "fish")
-    }
-    files = [
-        debate_file(
-            f"{name}.xml",
-            *[speech("the and " + " ".join(generator.choices(terms, k=10))) for _ in range(80)],
-            speech("the"),
-        )
-        for name, terms in subjects.items()
-    ]
-    rows = jobs.debate_topics(spark, write_tables(tmp_path, debate_files=files), str(tmp_path), k=10).collect()
+    # Over 20,000 stray words, each of which is more common than any word of the small language's subjects.
+    stray = ["x" + "".join(word) for word in itertools.product("abcdefghijkl", repeat=4)] * 8
+    generator.shuffle(stray)
+
+    def speeches(stem, function_words, n, n_stray):
+        for _ in range(n):
+            own = [stem + letter for letter in generator.sample("abcdefghijklmn", 7)] * 9
+            yield speech(" ".join([function_words, *own, *(stray.pop() for _ in range(n_stray))]))
+
+    files = [debate_file(f"{stem}.xml", *speeches(stem, "the and", 300, 184)) for stem in ("farm", "rail", "bank")]
+    files += [debate_file(f"{stem}.xml", *speeches(stem, "το και", 8, 0)) for stem in ("νερό", "ψάρι")]
+    files.append(debate_file("other.xml", speech("the"), speech("42")))
+    rows = jobs.debate_topics(spark, write_tables(tmp_path, debate_files=files), str(tmp_path), k=6).collect()
     placed = [row for row in rows if row.topic_no]
-    assert len(rows) == 324 and len(placed) == 320
-    assert all(sum(row.topic_mix) == pytest.approx(1) and row.topic_share == max(row.topic_mix) for row in placed)
-    assert sum(row.topic_words[0].startswith(row.path.removesuffix(".xml")) for row in placed) > 0.9 * len(placed)
+    assert len(rows) == 918 and len(placed) == 917
+    for row in placed:
+        assert sum(row.topic_mix.values()) == pytest.approx(1)
+        assert row.topic_share == row.topic_mix[row.topic_no] == max(row.topic_mix.values())
+    for path, own in grouped([row for row in placed if row.path != "other.xml"], "path").items():
+        assert sum(row.topic_words[0].startswith(path.removesuffix(".xml")) for row in own) > 0.9 * len(own)
     topics = spark.read.parquet(str(tmp_path / "debate_topics/topics")).collect()
-    assert len(topics) == 10 and not any("the" in topic.topic_words for topic in topics)
+    assert {topic.topic_no for topic in topics} == {row.topic_no for row in placed}
+    assert {topic.language for topic in topics} == {"the", "το"}
 
 
 def test_topics_of_a_corpus_too_small_for_a_model(spark, odd_data, empty_data):

@@ -6,7 +6,7 @@ from civicmill.plans.legislation import jobs
 from tests.brute_force import legislation as expected
 from tests.brute_force.common import grouped
 from tests.builders import notice, search_page
-from tests.helpers import assert_same_rows, csv_rows, tuples_of, write_tables
+from tests.helpers import assert_same_rows, csv_parts, csv_rows, read_rows, tuples_of, write_tables
 from tests.odd_rows import SEARCH_RESPONSES
 
 HEADERS = {
@@ -20,7 +20,7 @@ HEADERS = {
 }
 
 
-def test_each_run_is_written_in_order_and_replaces_earlier_output(spark, sample_data, odd_data, tmp_path):
+def test_each_run_is_written_in_order_and_replaces_earlier_output(spark, sample_data, odd_data, tmp_path, either_size):
     folder = tmp_path / "legislation_catalogue"
     jobs.legislation_catalogue(spark, odd_data, str(tmp_path))
     assert {row["item"]: row["reason"] for row in csv_rows(folder / "skipped")} == {
@@ -33,13 +33,18 @@ def test_each_run_is_written_in_order_and_replaces_earlier_output(spark, sample_
         path.name.removeprefix("run="): [list(row.items()) for row in csv_rows(path)]
         for path in folder.glob("runs/run=*")
     }
-    assert written == {
+    assert written == {page["run"]: [] for page in read_rows(sample_data, "search_responses")} | {
         run: [[(header, str(row[name])) for header, name in HEADERS.items()] for row in rows]
         for run, rows in grouped(notices, "run").items()
     }
     assert json.loads((folder / "summary.json").read_text()) == {"total": len(notices)}
 
 
+def test_a_run_that_found_nothing_gets_a_csv_with_only_the_header(spark, tmp_path):
+    jobs.legislation_catalogue(spark, write_tables(tmp_path, search_responses=[search_page("none", 1)]), str(tmp_path))
+    assert csv_parts(tmp_path / "legislation_catalogue/runs/run=none") == [[list(HEADERS)]]
+
+
 def test_the_namespace_is_a_parameter(spark, tmp_path):
     page = search_page("run", 1, notice("a"))
     data = write_tables(

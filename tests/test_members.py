@@ -2,7 +2,7 @@
 
 import json
 
-from civicmill.plans.members import jobs, lists
+from civicmill.plans.members import jobs
 from tests.brute_force import members as expected
 from tests.builders import member, member_feed
 from tests.helpers import assert_same_rows, csv_rows, tuples_of, write_tables
@@ -12,26 +12,33 @@ from tests.odd_rows import MEMBER_FEEDS
 def test_the_directory_is_written_with_all_list_fields(spark, odd_data, tmp_path):
     jobs.member_directory(spark, odd_data, str(tmp_path))
     folder, members = tmp_path / "member_directory", expected.member_directory(odd_data)
-    written = csv_rows(folder / "members")
+    written = sorted(csv_rows(folder / "members"), key=lambda row: (int(row["feed_id"]), int(row["member_no"])))
 
     shown = {"fullName": "full_name", "urlName": "url_name", "email": "email"}
     assert [[row[header] for header in shown] for row in written] == [
         [row[name] or "" for name in shown.values()] for row in members
     ]
     assert {row["seat"] for row in written} == {"", "4"}
-    assert '{"email":"x"}' in {row["further_fields"] for row in written}
+    assert {row["email_2"] for row in written} == {"", "x"}
     assert {row["item"]: row["reason"] for row in csv_rows(folder / "skipped")} == {"6": "failed", "7": "malformed"}
     assert json.loads((folder / "summary.json").read_text()) == {"total": len(members), "with_email": 6}
 
 
-def test_fields_beyond_the_column_limit_are_kept(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lists, "MAX_FURTHER_COLUMNS", 1)
-    feeds = [
-        member_feed(1, "2026-01-01", member(1, extra="<a.b>1</a.b><rare>2</rare>"), member(2, extra="<a.b>3</a.b>"))
-    ]
+def test_every_further_field_becomes_a_column(spark, tmp_path):
+    many = "".join(f"<f{number}>{number}</f{number}>" for number in range(250))
+    feeds = [member_feed(1, "2026-01-01", member(1, extra=f"<a.b>1</a.b>{many}"), member(2, extra="<A.B>3</A.B>"))]
     jobs.member_records(spark, write_tables(tmp_path, member_feeds=feeds), str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "member_records/members"))
-    assert tuples_of(stored.select("`a.b`", "further_fields")) == [("1", '{"rare":"2"}'), ("3", "{}")]
+    assert tuples_of(stored.select("`a.b_2`", "`A.B`", *[f"f{number}" for number in range(250)])) == [
+        ("1", None, *map(str, range(250))),
+        (None, "3", *[None] * 250),
+    ]
+
+
+def test_the_directory_keeps_ids_as_listed(spark, tmp_path):
+    data = write_tables(tmp_path, member_feeds=[member_feed(1, "2026-01-01", member("A-17"))], profile_pages=[])
+    assert jobs.member_directory(spark, data, str(tmp_path)).first().member_id is None
+    assert [row["id"] for row in csv_rows(tmp_path / "member_directory/members")] == ["A-17"]
 
 
 def test_lists_are_read_from_a_folder_of_xml_files(spark, tmp_path):

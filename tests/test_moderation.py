@@ -91,15 +91,15 @@ def test_a_wrong_schema_is_named_before_anything_is_written(spark, odd_data, tmp
 def test_clean_and_quarantined_rows_are_the_input(spark, odd_data, tmp_path):
     jobs.moderation_validation(spark, odd_data, str(tmp_path))
     clean, quarantine = (
-        spark.read.parquet(str(tmp_path / "moderation_validation" / name)) for name in ("clean", "quarantine")
+        spark.read.parquet(f"{tmp_path}/moderation_validation/rows/verdict={name}") for name in ("clean", "quarantine")
     )
-    assert tuples_of(clean.unionByName(quarantine.drop("broken_rules"))) == tuples_of(read_moderation(spark, odd_data))
+    assert tuples_of(clean.unionByName(quarantine).drop("broken_rules")) == tuples_of(read_moderation(spark, odd_data))
     assert quarantine.where("platform_name = ''").first().broken_rules == ["platform", "dates", "category", "code"]
     summary = json.loads((tmp_path / "moderation_validation/summary.json").read_text())
     assert summary == {"total": len(MODERATION), "clean": clean.count(), "quarantined": quarantine.count()}
 
 
-def test_overlapping_pulls_store_every_row_once(spark, odd_data, tmp_path):
+def test_overlapping_pulls_store_every_row_once(spark, odd_data, tmp_path, either_size):
     jobs.moderation_range_reload(spark, odd_data, str(tmp_path))
     source = read_moderation(spark, odd_data)
     assert (
@@ -108,7 +108,7 @@ def test_overlapping_pulls_store_every_row_once(spark, odd_data, tmp_path):
     )
 
 
-def test_a_pull_replaces_its_days_even_by_nothing_and_leaves_the_others(spark, tmp_path):
+def test_a_pull_replaces_its_days_even_by_nothing_and_leaves_the_others(spark, tmp_path, either_size):
     first = write_tables(
         tmp_path / "first", moderation=[fact(count=1, applied=f"2026-01-0{number}") for number in (1, 2, 3, 4)]
     )
@@ -164,6 +164,15 @@ def test_a_column_that_cannot_be_read_does_not_stop_the_profile(spark):
     assert {name: value for name, value in bad.items() if value is not None} == {"column_name": "bad", "ordinal": 2}
 
 
+def test_a_table_that_cannot_be_read_stops_the_profile(spark, tmp_path):
+    spark.range(3).coalesce(1).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    for part in tmp_path.glob("table/part-*"):
+        part.write_bytes(bytes(part.stat().st_size))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        profile_table(table)
+
+
 def test_audit_sample_mirrors_each_platform(spark, sample_data, facts):
     used = facts.filter((pc.field("count") > 0) & pc.field("platform_name").is_valid())
     sample = jobs.moderation_audit_sample(spark, sample_data).withColumnRenamed("row_weight", "count").toArrow()

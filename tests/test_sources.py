@@ -5,13 +5,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from civicmill.sources import files, sinks
+from civicmill.sources import documents, files, sinks
 from civicmill.sources.documents import sink_documents, sink_lines
+from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.scratch import checkpoint_root, materialize
 from civicmill.sources.store import Store
 from civicmill.sources.tables import read_moderation, read_table
 from tests.builders import day, moment
-from tests.helpers import csv_parts, tuples_of
+from tests.helpers import csv_parts, session_settings, stop, tuples_of
 
 AWKWARD = [(1, ' a "b",\\ \n\nc '), (2, "NA"), (3, None)]
 
@@ -59,6 +60,17 @@ def test_rewrite_table_keeps_a_whole_version_at_all_times(spark, tmp_path):
     assert tuples_of(spark.read.parquet(previous)) == [(0,), (1,), (2,)]
 
 
+def test_rewrite_table_recovers_from_a_stop_between_its_renames(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "table"), SharedPath.rename
+    spark.range(3).write.parquet(path)
+    sinks.rewrite_table(spark, path, lambda df: df.withColumn("id", df.id + 1))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(SharedPath, "rename", lambda old, new: stop() if new == path else rename(old, new))
+        sinks.rewrite_table(spark, path, lambda df: df.withColumn("id", df.id * 2))
+    sinks.rewrite_table(spark, path, lambda df: df.withColumn("id", df.id * 2))
+    assert tuples_of(spark.read.parquet(path)) == [(2,), (4,), (6,)]
+
+
 def test_xml_records_become_typed_rows(spark, tmp_path):
     (tmp_path / "list.xml").write_text("<all><row><id>7</id><name>A &amp; B</name></row><row><id>8</id></row></all>")
     assert tuples_of(files.scan_xml_records(spark, str(tmp_path), "row")) == [(7, "A & B"), (8, None)]
@@ -111,6 +123,15 @@ def test_lines_are_written_in_order_and_leave_no_unfinished_file(spark, tmp_path
     assert not list(tmp_path.rglob(".unfinished-*"))
 
 
+def test_one_large_file_is_encoded_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "scratch_folder", lambda *_: str(tmp_path / "parts"))
+    lines = spark.range(9000).selectExpr("'all.csv' AS name", "-id AS place", "string(id) AS line")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sink_lines(lines, str(tmp_path), "name", "place", "line").collect()
+    assert (tmp_path / "all.csv").read_text().split() == list(map(str, reversed(range(9000))))
+    assert max(part.stat().st_size for part in tmp_path.glob("parts/*")) < (tmp_path / "all.csv").stat().st_size / 4
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     folder = checkpoint_root(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
