@@ -1,20 +1,21 @@
-"""Consultation responses and downloads, followed as their pages and folder listings arrive."""
+"""Consultation responses and downloads, followed as their pages and folder listings arrive.
+
+Both streams are keyed aggregates in Spark's state store, which looks up just the keys that a batch touches.
+A batch writes their new rows and reads nothing that earlier ones stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicmill.operators.aggregates import latest_per_key
-from civicmill.operators.joins import having_key, lacking_key
-from civicmill.operators.paging import PAGE_KEY
 from civicmill.plans.consultations import details, downloads, listings
 from civicmill.plans.consultations.corpus import RESPONSE_COLUMNS
+from civicmill.plans.consultations.details import DETAIL_FIELDS
 from civicmill.plans.consultations.downloads import ATTEMPT_KEY
-from civicmill.plans.consultations.listings import LINK_COLUMNS, LINK_KEY
+from civicmill.plans.consultations.listings import LINK_KEY
 from civicmill.plans.outputs import JobOutput
-from civicmill.session import run_together
-from civicmill.sources.scratch import materialize
 from civicmill.sources.store import Store
-from civicmill.sources.tables import Inputs, stream_table, table_schema
-from civicmill.streaming.run_ends import before_stored_ends, updated_ends
+from civicmill.sources.tables import Inputs, stream_table
+from civicmill.streaming.run_ends import before_stored_ends
 from civicmill.streaming.runner import Pacing, run_into_store
 
 _RESPONSES = """
@@ -34,8 +35,7 @@ def stream_response_enrichment(
     listing_pages, snapshots = (
         stream_table(spark, data, name, pacing.files_per_batch) for name in ("listing_pages", "feedback_pages")
     )
-    # One query over both sources, so that the store has one writer. Only listing pages have a run.
-    run_into_store(listing_pages.unionByName(snapshots, allowMissingColumns=True), store, _merge_pages, pacing)
+    run_into_store(_known_of_responses(listing_pages, snapshots), store, _upsert_responses, pacing, "update")
     return read_responses(store)
 
 
@@ -49,7 +49,8 @@ def stream_download_tracking(
 ) -> DataFrame:
     """Keep a stored table of where every download attempt stands: pending, completed, timed out or without baseline."""
     store = Store(spark, JobOutput(spark, output_dir, "stream_download_tracking").folder)
-    run_into_store(stream_table(spark, data, "download_polls", pacing.files_per_batch), store, _merge_polls, pacing)
+    outcomes = downloads.attempt_outcomes(stream_table(spark, data, "download_polls", pacing.files_per_batch))
+    run_into_store(outcomes, store, lambda changed, _: {"attempts": changed}, pacing, "update")
     return read_attempts(store)
 
 
@@ -58,30 +59,28 @@ def read_attempts(store: Store) -> DataFrame:
     return store.current("attempts", ATTEMPT_KEY, _ATTEMPTS)
 
 
-def _merge_pages(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-    """Upsert the responses that a batch touches: its new links, and the stored links of its new snapshots."""
-    seen_pages = store.rows("pages", "run string, page int")
-    pages, snapshots = run_together(
-        store.spark,
-        lambda: materialize(lacking_key(listings.parse_listings(batch.where("run IS NOT NULL")), seen_pages, PAGE_KEY)),
-        lambda: materialize(details.detail_rows(details.parse_response_pages(batch.where("run IS NULL")))),
+def _known_of_responses(listing_pages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each response, where crawls ``listed`` it and its latest ``snapshot``; for each ``ended_run``, its end."""
+    # A page without links keeps one row, which can still end its run.
+    pages = listings.parse_each_listing(listing_pages).withColumn("is_last", listings.ends_crawl())
+    links = listings.link_rows(pages, outer=True, keep=["is_last"]).selectExpr(
+        f"""stack(2,
+            feedback_url, NULL, struct({", ".join(LINK_KEY)}, name, country), NULL,
+            NULL, if(is_last, run, NULL), NULL, page
+        ) AS (feedback_url, ended_run, link, end_page)"""
+    )
+    snapshots = details.detail_rows(details.parse_each_snapshot(snapshots))
+    snapshots = snapshots.select("feedback_url", F.struct("fetched_at", *DETAIL_FIELDS).alias("snapshot"))
+    facts = links.unionByName(snapshots, allowMissingColumns=True).dropna("all", subset=["feedback_url", "ended_run"])
+    return facts.groupBy("feedback_url", "ended_run").agg(
+        F.collect_set("link").alias("listed"), F.max("snapshot").alias("snapshot"), F.min("end_page").alias("end_page")
     )
-    links = listings.link_rows(pages)
-    revisited = having_key(store.rows("links", links.schema), snapshots, ["feedback_url"]).select(*LINK_COLUMNS)
-    touched = links.unionByName(revisited)
-    earlier = having_key(store.rows("snapshots", snapshots.schema), touched, ["feedback_url"]).drop("load_no")
-    current = latest_per_key(snapshots.unionByName(earlier), ["feedback_url"], ["fetched_at"])
-    return {
-        "responses": details.enrich_feedback(touched, current).select(*RESPONSE_COLUMNS),
-        "links": links,
-        "snapshots": snapshots,
-        "pages": pages.drop("links"),
-        "ends": updated_ends(pages, listings.ends_crawl(), store),
-    }
 
 
-def _merge_polls(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-    """Work out the outcomes of the attempts that a batch touches afresh, from all their polls so far."""
-    polls = materialize(batch)
-    earlier = having_key(store.rows("polls", table_schema("download_polls")), polls, ATTEMPT_KEY).drop("load_no")
-    return {"polls": polls, "attempts": downloads.attempt_outcomes(polls.unionByName(earlier))}
+def _upsert_responses(changed: DataFrame, store: Store) -> dict[str, DataFrame]:
+    changed = store.stage(changed)
+    responses = changed.select("feedback_url", F.inline("listed"), "snapshot.*").fillna("", DETAIL_FIELDS)
+    return {
+        "responses": responses.select(*RESPONSE_COLUMNS),
+        "ends": changed.selectExpr("ended_run AS run", "end_page").dropna(),
+    }

@@ -1,26 +1,21 @@
 """The legislation catalogue, built from search pages that arrive in any order and perhaps twice.
 
-The store holds every page seen (``pages``), the notices of those that counted when they came
-(``notices``), and the lowest empty page of each run so far (``ends``). An empty page that arrives
-late withdraws the pages after it by moving the run's end; no notice has to be rewritten.
+Spark's state store remembers which pages were seen, so a batch reads nothing that earlier ones stored. It adds
+its ``notices``, the pages that end their run (``ends``) and the unusable ones (``quarantine``). An empty page
+that arrives late withdraws the pages after it by moving the run's end; no notice has to be rewritten.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.operators.joins import lacking_key, lookup
-from civicmill.operators.paging import PAGE_KEY, is_past_end
+from civicmill.operators.paging import PAGE_KEY, run_ends
 from civicmill.plans.legislation import search
 from civicmill.plans.legislation.search import NOTICE_FIELDS, RESULT_NAMESPACE
 from civicmill.plans.outputs import JobOutput
-from civicmill.sources.scratch import materialize
 from civicmill.sources.store import Store
 from civicmill.sources.tables import Inputs, stream_table
-from civicmill.streaming.run_ends import before_stored_ends, updated_ends
+from civicmill.streaming.run_ends import before_stored_ends
 from civicmill.streaming.runner import Pacing, run_into_store
 
-_PAGES = "run string, page int, status int, results int, error string"
 _NOTICES = "run string, page int, notice_no int, " + ", ".join(f"{name} string" for name in NOTICE_FIELDS)
 
 
@@ -32,11 +27,9 @@ def stream_legislation_catalogue(
     pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Add newly arrived search pages to the stored catalogue and report the bad ones; return the catalogue."""
-    output = JobOutput(spark, output_dir, "stream_legislation_catalogue")
-    store = Store(spark, output.folder)
+    store = Store(spark, JobOutput(spark, output_dir, "stream_legislation_catalogue").folder)
     responses = stream_table(spark, data, "search_responses", pacing.files_per_batch)
-    run_into_store(responses, store, partial(_merge_pages, namespace=namespace), pacing)
-    output.report_skipped(search.skipped_pages(search.with_outcome(store.rows("pages", _PAGES))))
+    run_into_store(search.parse_pages(responses, namespace), store, _add_pages, pacing)
     return read_catalogue(store)
 
 
@@ -45,12 +38,10 @@ def read_catalogue(store: Store) -> DataFrame:
     return before_stored_ends(store.rows("notices", _NOTICES).drop("load_no"), store)
 
 
-def _merge_pages(responses: DataFrame, store: Store, namespace: str) -> dict[str, DataFrame]:
-    pages = materialize(lacking_key(search.parse_pages(responses, namespace), store.rows("pages", _PAGES), PAGE_KEY))
-    ends = updated_ends(pages, search.ends_search(), store)
-    counting = lookup(pages, ends, ["run"]).where(~is_past_end())
+def _add_pages(new_pages: DataFrame, store: Store) -> dict[str, DataFrame]:
+    pages = store.stage(new_pages.withColumn("outcome", search.own_outcome()))
     return {
-        "pages": pages.drop("notices"),
-        "notices": search.extract_notices(counting).select(*PAGE_KEY, "notice_no", *NOTICE_FIELDS),
-        "ends": ends,
+        "notices": search.catalogue(pages).select(*PAGE_KEY, "notice_no", *NOTICE_FIELDS),
+        "ends": run_ends(pages, search.ends_search()),
+        "quarantine": search.skipped_pages(pages),
     }

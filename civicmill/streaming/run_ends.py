@@ -1,21 +1,14 @@
-"""The table ``ends`` of a store: where each run of pages ends, as far as is known. An end only ever moves down."""
+"""The table ``ends`` of a store: the pages seen so far that end a run. The lowest of each run counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.joins import lookup
-from civicmill.operators.paging import is_past_end, run_ends
+from civicmill.operators.paging import is_past_end
 from civicmill.sources.store import Store
 
-_ENDS = "run string, end_page int"
-
-
-def updated_ends(new_pages: DataFrame, ends_run: Column, store: Store) -> DataFrame:
-    """The ``end_page`` of the runs that ``new_pages`` belong to, counting both them and the stored pages."""
-    known = store.current("ends", ["run"], _ENDS, among=new_pages.select("run"))
-    return run_ends(new_pages, ends_run).unionByName(known).groupBy("run").agg(F.min("end_page").alias("end_page"))
-
 
 def before_stored_ends(rows: DataFrame, store: Store) -> DataFrame:
     """The rows whose page is not beyond the stored end of their run."""
-    return lookup(rows, store.current("ends", ["run"], _ENDS), ["run"]).where(~is_past_end()).drop("end_page")
+    ends = store.rows("ends", "run string, end_page int").groupBy("run").agg(F.min("end_page").alias("end_page"))
+    return lookup(rows, ends, ["run"]).where(~is_past_end()).drop("end_page")

@@ -35,14 +35,13 @@ def run_into_store(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         target = Store(batch.sparkSession, store.folder)
-        loads_ahead = target.last_load() - batch_id
-        if loads_ahead == 0:
-            target.commit(**changes(batch, target))
-        elif loads_ahead == 1:
+        if not target.has_load(batch_id) or target.has_load(batch_id + 2):
+            raise RuntimeError(f"the tables in {store.folder} do not belong to the stream's checkpoint")
+        if target.has_load(batch_id + 1):
             # Spark commits its own state only for a batch that is read to the end.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            raise RuntimeError(f"the tables in {store.folder} do not belong to the stream's checkpoint")
+            target.commit(batch_id + 1, **changes(batch, target))
 
     trigger = {"processingTime": f"{pacing.poll_seconds} seconds"} if pacing.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch).trigger(**trigger)

@@ -13,7 +13,7 @@ from civicmill.sources.store import Store
 from civicmill.streaming import consultations, debates, legislation, moderation
 from civicmill.streaming.runner import Pacing
 from tests.builders import debate_file, fact, link, listing_page, notice, response_page, search_page, speech
-from tests.helpers import arrow_table, assert_same_rows, csv_rows, rows_of, stop, tuples_of
+from tests.helpers import arrow_table, assert_same_rows, rows_of, stop, tuples_of
 from tests.odd_rows import ODD_TABLES
 
 STREAM_INPUTS = {
@@ -97,6 +97,36 @@ def test_raw_debate_files_are_ingested_or_quarantined_once(spark, tmp_path):
     assert tuples_of(quarantine.select("item", "reason")) == [("bad.xml", "malformed")]
 
 
+def test_empty_and_hidden_raw_files_are_taken_in_once_too(spark, tmp_path):
+    (tmp_path / "xml").mkdir()
+    (tmp_path / "xml/empty.xml").touch()
+    for name in ("_a.xml", ".b.xml", "c.xml"):
+        (tmp_path / "xml" / name).write_bytes(debate_file("", speech("Hello"))["content"])
+        speeches = debates.stream_debate_ingest(spark, {"debate_files": str(tmp_path / "xml")}, str(tmp_path))
+    assert tuples_of(speeches.select("path")) == [(".b.xml",), ("_a.xml",), ("c.xml",)]
+    quarantine = Store(spark, str(tmp_path / "stream_debate_ingest/passed_over")).rows("quarantine")
+    assert tuples_of(quarantine.select("item", "reason")) == [("empty.xml", "blank")]
+
+
+@pytest.mark.parametrize("name", list(STREAM_INPUTS)[3:])
+def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, odd_data, inbox, tmp_path, name):
+    def deliver_and_run(half):
+        for table in STREAM_INPUTS[name]:
+            inbox.deliver(table, *ODD_TABLES[table][half::2])
+        return all_jobs()[name](spark, str(inbox.folder), str(tmp_path))
+
+    deliver_and_run(0)
+    # While the second batch runs, any reading of the first one's tables would fail.
+    earlier = {path: path.read_bytes() for path in tmp_path.glob(f"{name}/*/load_no=1/part-*")}
+    for path, content in earlier.items():
+        path.write_bytes(bytes(len(content)))
+    result = deliver_and_run(1)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert earlier
+    assert_same_rows(result, rows_of(all_jobs()[name](spark, odd_data)))
+
+
 def test_a_late_empty_page_withdraws_the_pages_after_it(spark, inbox, tmp_path):
     def catalogued(*pages):
         inbox.deliver("search_responses", *pages)
@@ -106,7 +136,8 @@ def test_a_late_empty_page_withdraws_the_pages_after_it(spark, inbox, tmp_path):
     first = search_page("run", 1, notice("a"))
     assert catalogued(first, search_page("run", 4, notice("b")), search_page("run", 9)) == ["a", "b"]
     assert catalogued(first, search_page("run", 3), search_page("run", 2, status=503)) == ["a"]
-    assert [row["item"] for row in csv_rows(tmp_path / "stream_legislation_catalogue/skipped")] == ["run/2"]
+    quarantine = Store(spark, str(tmp_path / "stream_legislation_catalogue")).rows("quarantine")
+    assert tuples_of(quarantine.select("item", "reason", "load_no")) == [("run/2", "failed", 2)]
 
 
 def test_a_link_waits_for_its_page_and_only_newer_snapshots_replace_it(spark, inbox, tmp_path):
