@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.functions.text import words
 from civicmill.operators.aggregates import coverage_summary
-from civicmill.operators.paging import select_result_pages
+from civicmill.operators.paging import is_past_end, select_result_pages, with_end_page
 from civicmill.operators.sets import union_batches
-from civicmill.operators.snapshots import load_status, unloaded_pages
-from civicmill.plans.consultations import attachments, corpus, details, listings, sheets
+from civicmill.operators.similarity import closest_by_wording
+from civicmill.operators.snapshots import load_status, unloaded_pages, unusable_pages
+from civicmill.plans.consultations import attachments, corpus, details, listings, sheets, terms
 from civicmill.plans.debates import records
+from civicmill.plans.debates.corpus import Numbering, number_speeches
 from civicmill.plans.legislation import documents, search
 from civicmill.plans.legislation.search import RESULT_NAMESPACE
 from civicmill.plans.members import contacts, lists
 from civicmill.plans.members.contacts import PROFILE_BASE_URL
 from civicmill.plans.outputs import JobOutput
-from civicmill.plans.overview import backlog, mentions
+from civicmill.plans.overview import backlog, imports, mentions, research, runs
 from civicmill.session import run_together
 from civicmill.sources.scratch import materialize
 from civicmill.sources.sinks import sink_table
@@ -110,3 +113,87 @@ def act_mentions(spark: SparkSession, data: Inputs, namespace: str = RESULT_NAME
         lambda: documents.current_documents(search.catalogue(search.read_pages(spark, data, namespace))),
     )
     return mentions.count_mentions(records.read_speeches(spark, data), responses, acts)
+
+
+def policy_corpus(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    namespace: str = RESULT_NAMESPACE,
+    numbering: Numbering = Numbering(),
+) -> DataFrame:
+    """Store speeches, responses, attachments and titles of acts as one table; report what could not be used."""
+    output = JobOutput(spark, output_dir, "policy_corpus")
+
+    def table(name: str) -> DataFrame:
+        return read_table(spark, data, name)
+
+    debates, member_lists, search_pages, listing_pages, response_pages, texts = run_together(
+        spark,
+        lambda: materialize(records.read_files(spark, data)),
+        lambda: materialize(lists.parse_lists(table("member_feeds"))),
+        lambda: search.read_pages(spark, data, namespace),
+        lambda: materialize(listings.parse_listings(table("listing_pages"))),
+        lambda: materialize(details.parse_response_pages(table("feedback_pages"))),
+        lambda: materialize(attachments.extract_document_text(table("attachment_files"))),
+    )
+    speeches = number_speeches(records.extract_interventions(debates), numbering)
+    links = listings.link_rows(select_result_pages(listing_pages, listings.ends_crawl()))
+    items = union_batches(
+        research.speech_items(speeches, lists.member_rows(member_lists)),
+        research.response_items(links, response_pages, table("download_polls"), texts),
+        research.act_items(documents.current_documents(search.catalogue(search_pages))),
+    )
+    unusable = union_batches(
+        records.skipped_files(debates),
+        lists.skipped_lists(member_lists),
+        search.skipped_pages(search_pages),
+        listings.failed_listings(table("listing_pages")),
+        listings.unparsed_listings(listing_pages),
+        unusable_pages(response_pages, "feedback_pages"),
+        attachments.unreadable_files(texts),
+    )
+    return run_together(spark, lambda: research.store_items(items, output), lambda: output.report_skipped(unusable))[0]
+
+
+def raw_folder_import(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Store every debate file and attachment in one table; return its inventory, which marks files saved twice.
+
+    Other jobs take ``files.parquet/folder=debates`` or ``.../folder=attachments`` as the location of their input.
+    """
+    return imports.inventory(imports.import_files(spark, data, JobOutput(spark, output_dir, "raw_folder_import")))
+
+
+def collection_run_reconciliation(
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, namespace: str = RESULT_NAMESPACE
+) -> DataFrame:
+    """Deliver every search and crawl as CSV and check the delivery; return each run's records, hits and lost pages."""
+    output = JobOutput(spark, output_dir, "collection_runs")
+
+    def searches() -> tuple[DataFrame, DataFrame]:
+        pages, folder = search.read_pages(spark, data, namespace), output.path("searches")
+        catalogue = materialize(search.indexed_catalogue(pages))
+        search.export_runs(catalogue, pages, folder)
+        accounts = materialize(runs.search_accounts(pages, catalogue))
+        return accounts, runs.short_deliveries(accounts, folder, ["", *search.CSV_HEADERS])
+
+    def crawls() -> tuple[DataFrame, DataFrame]:
+        pages = materialize(listings.parse_listings(read_table(spark, data, "listing_pages")))
+        pages, folder = with_end_page(pages, listings.ends_crawl()), output.path("consultations")
+        found = details.extract_feedback_details(read_table(spark, data, "feedback_pages"))
+        responses = materialize(details.enrich_feedback(listings.link_rows(pages.where(~is_past_end())), found))
+        corpus.export_runs(responses, pages, folder)
+        accounts = materialize(runs.crawl_accounts(pages, responses))
+        return accounts, runs.short_deliveries(accounts, folder, corpus.exported_columns(responses))
+
+    accounts, miscounted = zip(*run_together(spark, searches, crawls))
+    output.report_skipped(union_batches(*miscounted), "miscounted")
+    return union_batches(*accounts)
+
+
+def consultation_debate_links(spark: SparkSession, data: Inputs, k: int = 5) -> DataFrame:
+    """Find for each consultation the ``k`` debates that are closest to its responses and attachments in wording."""
+    listed = corpus.read_links(spark, data).select(*terms.RESPONSE_KEY).distinct()
+    responses = corpus.read_corpus(spark, data, listed).select("run", terms.response_words()).toDF("name", "words")
+    speeches = records.read_speeches(spark, data).select("path", words("text")).toDF("name", "words")
+    return closest_by_wording(responses, speeches, k).toDF("run", "sort_order", "path", "similarity")

@@ -1,7 +1,9 @@
+import hashlib
+import re
 from collections import Counter
 
 from tests.brute_force import consultations, debates, legislation, members
-from tests.brute_force.common import citations, current_pages, grouped, xml_root
+from tests.brute_force.common import citations, current_pages, exact_date, grouped, words, xml_root
 from tests.helpers import read_rows
 
 
@@ -94,3 +96,69 @@ def act_mentions(folder):
         {"celex": act, "n_speeches": in_speeches[act], "n_responses": in_responses[act], "title": titles.get(act)}
         for act in in_speeches + in_responses
     ]
+
+
+def policy_corpus(folder):
+    items = []
+    for row, affiliation in zip(debates.debate_corpus(folder), debates.speeches_with_affiliation(folder), strict=True):
+        author = f"{row['first_name']} {row['last_name']}".strip()
+        described = row["urn"], row["ep_agenda_item"], author, row["pp"], affiliation["country"]
+        items.append(("speech", *described, affiliation["debate_day"], row["text"]))
+    for url, listed in grouped(consultations.consultation_corpus(folder), "feedback_url").items():
+        row = min(listed, key=lambda row: (row["run"], row["page"], row["link_no"]))
+        described = url, row["run"], row["name"], row["user_type"], row["country"], None
+        items += [("response", *described, row["feedback_text"]), ("attachment", *described, row["pdf_text"])]
+    for row in legislation.legislation_upsert(folder):
+        day = exact_date(row["document_date"], "%Y-%m-%d")
+        items.append(("act", row["cellar_id"], row["celex"], row["institution"], None, None, day, row["title"]))
+    names = "source item context author author_type country document_day text".split()
+    return [
+        {name: value or None for name, value in zip(names, item)} | {"n_words": len(words(item[-1]))}
+        for item in items
+        if item[-1].strip()
+    ]
+
+
+def raw_folder_import(folder):
+    rows = []
+    for table, name in (("debate_files", "debates"), ("attachment_files", "attachments")):
+        for content, copies in grouped(read_rows(folder, table), "content").items():
+            original = min(copies, key=lambda file: (file["modified_at"], file["path"]))
+            described = {"folder": name, "n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+            for file in copies:
+                rows.append(file | described | {"copy_of": original["path"] if content and file != original else None})
+    return rows
+
+
+def _account(kind, run, pages, end_page, readable, identifiers, announced=None):
+    last_page = max(page["page"] for page in pages) if end_page is None else end_page
+    n_distinct = len(set(identifiers) - {""})
+    return {
+        "kind": kind,
+        "run": run,
+        "end_page": end_page,
+        "lost_pages": len(set(range(1, last_page + 1)) - {page["page"] for page in readable}),
+        "n_records": len(identifiers),
+        "n_distinct": n_distinct,
+        "announced": announced,
+        "shortfall": None if announced is None else announced - n_distinct,
+    }
+
+
+def collection_run_reconciliation(folder):
+    rows = []
+    notices = grouped(legislation.legislation_catalogue(folder), "run")
+    for run, pages in grouped(legislation.search_page_audit(folder), "run").items():
+        readable = [page for page in pages if page["outcome"] in ("used", "end")]
+        hits = xml_root(readable[0]["body"]).findtext(".//totalhits", "", legislation.NAMESPACES) if readable else ""
+        announced = int(hits) if re.fullmatch("[0-9]{1,18}", hits.strip()) else None
+        end_page = next((page["page"] for page in pages if page["outcome"] == "end"), None)
+        found = [row["cellar_id"] for row in notices[run]]
+        rows.append(_account("search", run, pages, end_page, readable, found, announced))
+    links = grouped(consultations.feedback_links(folder), "run")
+    for run, pages in grouped(consultations.listings(folder), "run").items():
+        end_page = min((page["page"] for page in pages if not page["has_next"]), default=None)
+        loaded = [page for page in pages if page["html"] is not None]
+        found = [row["feedback_url"] for row in links[run]]
+        rows.append(_account("consultation", run, pages, end_page, loaded, found))
+    return rows
