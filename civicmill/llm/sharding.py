@@ -79,10 +79,14 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def place(loads: np.ndarray, residual: np.ndarray, passes: Sequence[float] = _PASS_EMPHASIS) -> np.ndarray:
-    """The shard of each row of ``loads``, largest first, by the dot product. ``residual`` shrinks to match."""
+    """The shard of each row of ``loads``, by the dot product. ``residual`` shrinks to match.
+
+    The first pass takes the largest first. Later ones mix the sizes, so that a shard can trade groups of one
+    shape for those of another.
+    """
     chosen = np.full(len(loads), -1, np.int32)
     order = np.argsort(-loads.sum(axis=1), kind="stable").tolist()
-    for emphasis in passes:
+    for number, emphasis in enumerate(passes):
         demands = loads * np.r_[emphasis, np.ones(loads.shape[1] - 1)]
         for group in order:
             load = loads[group]
@@ -90,6 +94,7 @@ def place(loads: np.ndarray, residual: np.ndarray, passes: Sequence[float] = _PA
                 residual[chosen[group]] += load
             chosen[group] = shard = residual.dot(demands[group]).argmax()
             residual[shard] -= load
+        order = np.random.default_rng(number).permutation(len(loads)).tolist()
     return chosen
 
 
