@@ -1,7 +1,7 @@
 """All jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,9 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(module_names: Sequence[str] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take ``(spark, data, ...)``."""
-    modules = [import_module(f"civicmill.{name}") for name in _JOB_MODULES]
+    modules = [import_module(f"civicmill.{name}") for name in module_names]
     return {
         name: function
         for module in modules

@@ -10,7 +10,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ from civicmill.sources.tables import TABLES
 _FIXED_PARAMETERS = ("spark", "data", "output_dir")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("civicmill").setLevel(logging.INFO)
     spark = create_session(f"civicmill {arguments.job}")
@@ -32,25 +32,31 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = run_job(spark, arguments)
         if arguments.show:
             result.show(arguments.show, truncate=40)
-    except (ValueError, ImportError, AnalysisException) as failure:
+    except (ValueError, ImportError, OSError, AnalysisException) as failure:
         raise SystemExit(f"civicmill {arguments.job}: error: {str(failure).splitlines()[0]}") from failure
     finally:
         spark.stop()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="civicmill", description="Reports and corpora from public-policy records.")
+def build_parser(
+    jobs: Mapping[str, Callable[..., DataFrame]] | None = None,
+    tables: Collection[str] = TABLES.keys(),
+    description: str = "Reports and corpora from public-policy records.",
+) -> argparse.ArgumentParser:
+    """A command for each of the ``jobs`` (by default those of the catalog), which read the given ``tables``."""
+    parser = argparse.ArgumentParser(prog="civicmill", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job, tables=tables)
         command.add_argument("--data", metavar="FOLDER", help="the folder that holds <table>.parquet")
         command.add_argument(
             "--table",
             metavar="NAME=LOCATION",
             action="append",
             default=[],
-            type=_table_location,
+            type=lambda text: _table_location(text, tables),
             help="another location for one table, or a folder of raw files",
         )
         command.add_argument("--output", metavar="FOLDER", required=True, help="the folder to write under")
@@ -62,8 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job and store the table it returns as ``<output>/results/<job>``."""
-    job, given = all_jobs()[arguments.job], vars(arguments)
-    data = {name: f"{arguments.data}/{name}.parquet" for name in TABLES if arguments.data} | dict(arguments.table)
+    job, given = arguments.function, vars(arguments)
+    data = {name: f"{arguments.data}/{name}.parquet" for name in arguments.tables if arguments.data}
+    data.update(arguments.table)
     values = {
         name: dict(given[name]) if typing.get_origin(annotation) is Mapping else given[name]
         for name, annotation, _ in _options(job)
@@ -134,8 +141,8 @@ def _spelled(value: object, separator: str = " ") -> str:
     return "none" if value is None else repr(value) if " " in str(value) else str(value)
 
 
-def _table_location(text: str) -> tuple[str, str]:
+def _table_location(text: str, tables: Collection[str]) -> tuple[str, str]:
     name, _, location = text.partition("=")
-    if name not in TABLES or not location:
-        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION with one of {', '.join(TABLES)}")
+    if name not in tables or not location:
+        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION with one of {', '.join(tables)}")
     return name, location

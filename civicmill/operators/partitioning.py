@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Estimated bytes per core up to which a table counts as small, and below which a task is not worth starting.
-_SMALL_BYTES_PER_CORE = 32 << 20
+# Estimated bytes up to which a table counts as small, and below which a task is not worth starting. A small
+# table fits one task on any cluster, which bounds both its extra shuffle and the cost of a hot key.
+_SMALL_BYTES = 256 << 20
 _MIN_TASK_BYTES = 32 << 10
 
 
@@ -36,4 +37,4 @@ def _tasks_if_small(df: DataFrame, min_task_bytes: int = _MIN_TASK_BYTES) -> int
         return None
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return min(cores, max(size // min_task_bytes, 1)) if size < cores * _SMALL_BYTES_PER_CORE else None
+    return min(cores, max(size // min_task_bytes, 1)) if size < _SMALL_BYTES else None

@@ -104,7 +104,7 @@ def read_listed(listing: DataFrame, path: str) -> DataFrame:
 
 def is_passed_over() -> Column:
     """Whether Spark's own file sources leave out a file of :func:`list_files`."""
-    return (F.zeroifnull("size") == 0) | F.col("path").rlike(r"(^|/)(\.|_(?!(common_)?metadata)[^=/]*(/|$))")
+    return (F.zeroifnull("size") == 0) | F.col("path").rlike(r"(^|/)(\.|_[^=/]*(/|$))")
 
 
 def relative_files(files: DataFrame, path: str) -> DataFrame:

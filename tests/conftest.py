@@ -61,4 +61,4 @@ def any_data(request) -> str:
 def either_size(request, monkeypatch) -> None:
     """Partition every table as a small one, then as a large one."""
     if request.param == "large":
-        monkeypatch.setattr(partitioning, "_SMALL_BYTES_PER_CORE", 0)
+        monkeypatch.setattr(partitioning, "_SMALL_BYTES", 0)
