@@ -132,12 +132,12 @@ def raw_folder_import(folder):
 
 def _account(kind, run, pages, end_page, readable, identifiers, announced=None):
     last_page = max(page["page"] for page in pages) if end_page is None else end_page
-    n_distinct = len(set(identifiers) - {""})
+    numbers, n_distinct = range(1, last_page + 1), len(set(identifiers) - {""})
     return {
         "kind": kind,
         "run": run,
         "end_page": end_page,
-        "lost_pages": len(set(range(1, last_page + 1)) - {page["page"] for page in readable}),
+        "lost_pages": len(numbers) - sum(page["page"] in numbers for page in readable),
         "n_records": len(identifiers),
         "n_distinct": n_distinct,
         "announced": announced,
