@@ -17,7 +17,7 @@ from civicmill.sources.scratch import materialize, materialize_measured
 
 _VOTING_ROUNDS = 2
 _MAX_ITERATIONS = 8
-# The fit ends once no more than this share of the texts changes its topic.
+# The fit ends once no more than this share of the texts changes its topic, or no fewer than the time before.
 _SETTLED_SHARE = 0.02
 
 
@@ -42,10 +42,12 @@ def find_topics(
     start = F.pmod(F.xxhash64(F.lit(seed), F.max(F.struct(F.round("weight", 9), "word")).word), k).cast("int")
     members = vectors.groupBy("text_id", "language", "group").agg(start.alias("topic"))
     members, counted = materialize_measured(members, texts=F.count("*"))
+    moved_before = counted["texts"] + 1
     for _ in range(_MAX_ITERATIONS):
         members, measured = materialize_measured(_reassign(vectors, members, k), moved=F.count_if("moved"))
-        if measured["moved"] <= _SETTLED_SHARE * counted["texts"]:
+        if not _SETTLED_SHARE * counted["texts"] < measured["moved"] < moved_before:
             break
+        moved_before = measured["moved"]
 
     by_size = languages.groupBy("language").agg((-F.count("*")).alias("rank"), F.lit(k).alias("k"))
     firsts = number_rows(by_size, ["rank", "language"], "first_no", size="k").select("language", "first_no")
