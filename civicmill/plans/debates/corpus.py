@@ -9,7 +9,7 @@ from civicmill.functions.pdf_pages import lay_out_pages, render_pdf
 from civicmill.functions.text import strip
 from civicmill.operators.joins import lookup
 from civicmill.operators.sequences import number_rows
-from civicmill.plans.debates.records import SPEECH_KEY, decode_payloads, extract_interventions
+from civicmill.plans.debates.records import decode_payloads, extract_interventions
 from civicmill.plans.outputs import JobOutput
 from civicmill.sources.documents import sink_documents
 from civicmill.sources.scratch import materialize
