@@ -15,7 +15,7 @@ from civicmill.operators.ranking import top_k_per_group
 from civicmill.operators.sequences import number_rows
 from civicmill.sources.scratch import materialize, materialize_measured
 
-_VOTING_ROUNDS = 2
+_VOTES = 2
 _MAX_ITERATIONS = 8
 # The fit ends once no more than this share of the texts changes its topic, or no fewer than the time before.
 _SETTLED_SHARE = 0.02
@@ -73,7 +73,7 @@ def detect_languages(counts: DataFrame) -> DataFrame:
 
     labels = lookup(counts, counts.groupBy("word").count(), ["word"])
     labels = labels.groupBy("text_id").agg(F.max(F.struct("count", "word")).word.alias("language"))
-    for _ in range(_VOTING_ROUNDS):
+    for _ in range(_VOTES):
         of_words = plurality(lookup(counts, labels, ["text_id"]), "word")
         labels = materialize(plurality(lookup(counts, of_words, ["word"]), "text_id"))
     return labels

@@ -31,7 +31,7 @@ def labelled_texts(details: DataFrame) -> DataFrame:
 
 
 def telling_words(training: DataFrame) -> list[str]:
-    """The ``words`` whose use depends on the ``user_type``. Most only reflect the subject, and would drown these."""
+    """All hashed ``words`` whose use depends on the ``user_type``. Most reflect the subject, and would drown these."""
     used = training.select("user_type", F.explode(F.array_distinct("words")).alias("word"))
     counts, measured = materialize_measured(
         used.groupBy("user_type", "word").agg(F.count("*").alias("observed")), total=F.sum("observed")

@@ -61,7 +61,8 @@ def debate_speech_documents(
 ) -> DataFrame:
     """Write each speech to a text file named by its URN; return the manifest."""
     output = JobOutput(spark, output_dir, "debate_corpus")
-    manifest = corpus.export_texts(_numbered(spark, data, numbering), output, output.path("documents"), True)
+    numbered = _numbered(spark, data, numbering)
+    manifest = corpus.export_texts(numbered, output, output.path("documents"), with_documents=True)
     return manifest.selectExpr("urn", "file_name", "document", "bigint(octet_length(document)) AS n_bytes", "error")
 
 
