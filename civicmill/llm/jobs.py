@@ -18,7 +18,7 @@ from civicmill.llm.sharding import assign_shards, measure_documents
 from civicmill.llm.simhash import simhash_groups
 from civicmill.llm.token_files import read_token_files, write_token_files
 from civicmill.llm.tokenizing import default_tokenizer
-from civicmill.llm.toxicity import fit_toxicity, score_toxicity
+from civicmill.llm.toxicity import MAX_TRAINING_ROWS, fit_toxicity, score_toxicity
 from civicmill.sources.scratch import output_folder
 from civicmill.sources.tables import Inputs, read_table
 
@@ -26,10 +26,12 @@ END_ID = 0
 MAX_TARGET_ROWS = 100_000
 
 
-def quality_selection(spark: SparkSession, data: Inputs, k: int | None = None) -> DataFrame:
+def quality_selection(
+    spark: SparkSession, data: Inputs, k: int | None = None, max_rows: int = MAX_TARGET_ROWS
+) -> DataFrame:
     """Each document's importance weight towards the documents labelled good, and whether it is ``kept``."""
     docs = read_table(spark, data, "documents")
-    selected = importance_resample(docs, good_texts(docs, read_table(spark, data, "labels")), k)
+    selected = importance_resample(docs, good_texts(docs, read_table(spark, data, "labels"), max_rows), k)
     return selected.select("doc_id", "log_weight", "sampling_key", "kept")
 
 
@@ -47,10 +49,10 @@ def license_scan(spark: SparkSession, data: Inputs) -> DataFrame:
     return scan_licenses(read_table(spark, data, "documents")).select("doc_id", "license", "dice", "licenses")
 
 
-def toxicity_scores(spark: SparkSession, data: Inputs) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data: Inputs, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
     docs, held_out = read_table(spark, data, "documents"), _in_fold(5)
-    model = fit_toxicity(docs, read_table(spark, data, "labels").where(~held_out))
+    model = fit_toxicity(docs, read_table(spark, data, "labels").where(~held_out), max_rows=max_rows)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

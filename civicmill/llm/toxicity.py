@@ -35,6 +35,8 @@ IDENTITY_TERMS = (
     ("young", "elderly", "disabled", "blind", "deaf"),
 )
 
+MAX_TRAINING_ROWS = 30_000
+
 _STEM_BYTES = (4, 5, 6, 7)
 _SCREENING_BYTES = 1 << 20
 _MIN_TOXIC_TEXTS = 3
@@ -84,7 +86,7 @@ def fit_toxicity(
     label_col: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 1.0,
-    max_rows: int = 30_000,
+    max_rows: int = MAX_TRAINING_ROWS,
     max_features: int = 100_000,
     id_col: str = "doc_id",
     text_col: str = "text",
