@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take several times the bytes of their texts, so batches are handled in slices of this size.
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 8_000_000
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -96,6 +97,16 @@ class HashSet:
         return likely[found], places[found]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches of ``BATCH_BYTES``, unless it names a size of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap, and Spark's default size gains nothing here.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def per_text(function: Callable[[Texts], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function out of ``function``, which returns one value for each text of a slice."""
 

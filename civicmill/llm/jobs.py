@@ -7,6 +7,7 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.llm.batches import use_small_batches
 from civicmill.llm.decontamination import find_contamination
 from civicmill.llm.importance import importance_resample
 from civicmill.llm.labelled import labelled_texts
@@ -30,14 +31,14 @@ def quality_selection(
     spark: SparkSession, data: Inputs, k: int | None = None, max_rows: int = MAX_TARGET_ROWS
 ) -> DataFrame:
     """Each document's importance weight towards the documents labelled good, and whether it is ``kept``."""
-    docs = read_table(spark, data, "documents")
+    docs = _documents(spark, data)
     selected = importance_resample(docs, good_texts(docs, read_table(spark, data, "labels"), max_rows), k)
     return selected.select("doc_id", "log_weight", "sampling_key", "kept")
 
 
 def balanced_shards(spark: SparkSession, data: Inputs, shards: int = 16) -> DataFrame:
     """Each document's shard and slot. ``law`` names the measure that is balanced first."""
-    docs = measure_documents(read_table(spark, data, "documents"))
+    docs = measure_documents(_documents(spark, data))
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     return assign_shards(docs.select("doc_id", "size", "n_tokens", "text_hash", checksum), shards).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "n_tokens"
@@ -46,25 +47,25 @@ def balanced_shards(spark: SparkSession, data: Inputs, shards: int = 16) -> Data
 
 def license_scan(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each document's best-matching licence, if any, and all that it names."""
-    return scan_licenses(read_table(spark, data, "documents")).select("doc_id", "license", "dice", "licenses")
+    return scan_licenses(_documents(spark, data)).select("doc_id", "license", "dice", "licenses")
 
 
 def toxicity_scores(spark: SparkSession, data: Inputs, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
-    docs, held_out = read_table(spark, data, "documents"), _in_fold(5)
+    docs, held_out = _documents(spark, data), _in_fold(5)
     model = fit_toxicity(docs, read_table(spark, data, "labels").where(~held_out), max_rows=max_rows)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_groups(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and the smallest id of its group."""
-    groups = simhash_groups(read_table(spark, data, "documents"))
+    groups = simhash_groups(_documents(spark, data))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def benchmark_overlap(spark: SparkSession, data: Inputs) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and of which items."""
-    return find_contamination(read_table(spark, data, "documents"), read_table(spark, data, "benchmark")).select(
+    return find_contamination(_documents(spark, data), read_table(spark, data, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -77,7 +78,7 @@ def benchmark_overlap(spark: SparkSession, data: Inputs) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each document's basic measures, whether it fails on length or repetition alone, and the cascade's verdict."""
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = apply_rules(read_table(spark, data, "documents"), report=report)
+    judged = apply_rules(_documents(spark, data), report=report)
     measures = {name: F.col(name) for name in report}
     base_failed = RULES["too_short"](measures) | RULES["repeated_phrases"](measures)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
@@ -85,14 +86,14 @@ def quality_rule_verdicts(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each document's probability under models of all documents but the ``held_out`` tenth."""
-    return score_documents(read_table(spark, data, "documents"), training=~_in_fold(10)).select(
+    return score_documents(_documents(spark, data), training=~_in_fold(10)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"
     )
 
 
 def packed_sequences(spark: SparkSession, data: Inputs, tokenizer_file: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
-    pieces = cut_documents(read_table(spark, data, "documents"), tokenizer_file or default_tokenizer(), END_ID)
+    pieces = cut_documents(_documents(spark, data), tokenizer_file or default_tokenizer(), END_ID)
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class")
 
@@ -102,7 +103,7 @@ def token_file_export(
 ) -> DataFrame:
     """Write the corpus to ``token_files`` in the output folder, and describe each document as it is read back."""
     folder = f"{output_folder(spark, output_dir)}/token_files"
-    write_token_files(read_table(spark, data, "documents"), folder, tokenizer_file or default_tokenizer(), END_ID)
+    write_token_files(_documents(spark, data), folder, tokenizer_file or default_tokenizer(), END_ID)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
@@ -111,5 +112,10 @@ def good_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TARGET_RO
     return labelled_texts(docs, labels.where(F.col("quality") == 1), "quality", max_rows)
 
 
+def _documents(spark: SparkSession, data: Inputs) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data, "documents")
+
+
 def _in_fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0

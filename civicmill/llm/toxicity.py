@@ -205,10 +205,9 @@ def _per_matrix(
         values[columns == width - 2] = np.log1p(lengths / _SHORT_TEXT_WORDS)
         return _Matrix(rows, columns, values, texts.size)
 
-    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(column: pa.Array) -> pa.Array:
         known = HashSet(features)
-        for column in columns:
-            yield pa.concat_arrays([function(matrix(texts, known)) for texts in text_slices(column)])
+        return pa.concat_arrays([function(matrix(texts, known)) for texts in text_slices(column)])
 
     return F.arrow_udf(apply, result_type)
 

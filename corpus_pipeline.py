@@ -8,6 +8,7 @@ as empty, rows with null or repeated ids are documents like any other, and no ro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.llm.batches import use_small_batches
 from civicmill.llm.decontamination import drop_contaminated
 from civicmill.llm.importance import importance_resample
 from civicmill.llm.jobs import END_ID, good_texts
@@ -22,28 +23,33 @@ from civicmill.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the labelled documents finds toxic; without toxic labels, nothing."""
+    use_small_batches(spark)
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return unwrap(score_toxicity(wrap(docs, text=F.col("text")), model).where("predicted = 0"))
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling draws towards the documents labelled good; without such labels, all."""
+    use_small_batches(spark)
     target = good_texts(docs, read_table(spark, sf_dir, "labels"))
     return unwrap(importance_resample(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")), target).where("kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token ids and its place in a sequence of 1024 tokens."""
+    use_small_batches(spark)
     placed = place_pieces(cut_documents(docs, default_tokenizer(), END_ID))
     return placed.withColumn("ids_crc32", F.crc32("token_ids"))
 
