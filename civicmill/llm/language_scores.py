@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from civicmill.llm.batches import NON_SPACE, Texts, binary_array, offsets_of, text_slices
 from civicmill.llm.context_tree import DEPTHS, gram_log_probabilities, text_grams
 from civicmill.session import run_together
-from civicmill.sources.scratch import materialize
+from civicmill.sources.scratch import materialize, materialize_measured
 
 _SLICE_BYTES = 2 << 20
 _BLOCK_ROWS_DDL = "block bigint, documents binary, gram bigint, word binary, n bigint"
@@ -59,7 +59,8 @@ def score_documents(
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes")
     inputs = docs.select(id_col, F.coalesce(training, F.lit(False)), text_col).toDF("id", "training", "text")
-    blocks = materialize(inputs.mapInArrow(lambda batches: _cut_blocks(batches, depth, block_bytes), _BLOCK_ROWS_DDL))
+    blocks = inputs.mapInArrow(lambda batches: _cut_blocks(batches, depth, block_bytes), _BLOCK_ROWS_DDL)
+    blocks, partitions = _store_blocks(blocks)
     documents, grams, words = (blocks.where(F.isnotnull(kind)) for kind in ("documents", "gram", "word"))
 
     model, (train_tokens, vocabulary) = run_together(
@@ -73,8 +74,9 @@ def score_documents(
     total = train_tokens + smoothing * (vocabulary + 1)
     scored = (
         documents.select("block", "documents")
+        .repartitionById(partitions, "block")
         .groupBy("block")
-        .cogroup(values.groupBy("for_block"))
+        .cogroup(values.repartitionById(partitions, "for_block").groupBy("for_block"))
         .applyInArrow(
             lambda documents, values: _score_block(documents, values, depth, smoothing, total),
             StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(_SCORES_DDL)]),
@@ -110,6 +112,17 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], depth: int, block_bytes: int)
             yield from _block_rows(block, summed.rename_columns({"n_sum": "n"}))
 
 
+def _store_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Store the blocks; return them and the number of partitions, modulo which a block's number is its partition.
+
+    Blocks are few and large, so hashing them to tasks would leave some idle and give others several.
+    """
+    partition, place = F.shiftright("block", 32), F.col("block").bitwiseAND(0xFFFFFFFF)
+    stored, measured = materialize_measured(blocks, partitions=F.zeroifnull(F.max(partition)) + 1)
+    partitions = measured["partitions"]
+    return stored.withColumn("block", (place * partitions + partition).cast("int")), partitions
+
+
 def _block_rows(block: int, rows: pa.Table) -> list[pa.RecordBatch]:
     rows = rows.append_column("block", pa.array(np.full(len(rows), block)))
     return pa.concat_tables([_BLOCK_ROWS.empty_table(), rows], promote_options="default").to_batches(1 << 16)

@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from civicmill.llm import context_tree, jobs
 from civicmill.llm.context_tree import gram_log_probabilities
 from civicmill.llm.language_scores import score_documents
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import assert_same_rows, executed_plan, read_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -28,6 +29,7 @@ def test_scores_equal_those_of_sequential_weighting(spark, monkeypatch, depth, b
     docs = documents(spark, rows).withColumns({"id": F.lit("x"), "training": F.lit("x"), "score": F.lit("x")})
     result = score_documents(docs, F.col("doc_id") % 3 != 0, depth, block_bytes=block_bytes)
     assert_same_rows(result.select(*expected[0]), expected)
+    assert not re.search(r"hashpartitioning\((for_)?block", executed_plan(result))
 
 
 def test_the_probabilities_of_all_bytes_add_up_to_one_in_seen_and_unseen_contexts(spark):
