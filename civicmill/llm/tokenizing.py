@@ -88,6 +88,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))
         is_cut[:-2] &= np.frombuffer(texts.data.translate(self._starts_word), bool)[1:]
+        # White space at the end of a text does not lead the first word of the next.
+        is_cut[texts.offsets - 1] = False
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(texts.data, cuts).dictionary_encode()
