@@ -9,7 +9,7 @@ from civicmill.sources.scratch import materialize
 
 
 def closest_by_wording(
-    queries: DataFrame, targets: DataFrame, k: int, targets_per_word: int = 32, candidates: int = 30
+    queries: DataFrame, targets: DataFrame, k: int, targets_per_word: int = 128, candidates: int = 60
 ) -> DataFrame:
     """For each ``query``, up to ``k`` of the ``target`` texts with the highest positive cosine of TF-IDF weights.
 
