@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.llm.batches import ALPHANUMERIC, WORDS_AND_PUNCTUATION, Texts, bigrams, bucket_of, per_text, text_slices
+from civicmill.llm.copy_discount import NO_DISCOUNT, CopyDiscount, fit_copy_discount
 from civicmill.sources.scratch import materialize_measured
 
 BUCKETS = 10_000
 
 # Stands for any word that repeats the word before it, so that stuttering shows whichever word is repeated.
 _DITTO = np.uint64(0xD1770D1770D1770D)
+_UNITS_PER_COUNT = 1 << 24
 _CHANCE_DEVIATIONS = 3
 _SMOOTHING_STEPS = 20
 _SELECTION_BINS = 4096
@@ -31,6 +33,7 @@ def importance_resample(
     min_log_weight: float = -10.0,
     buckets: int = BUCKETS,
     seed: int = 0,
+    discount_copies: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -42,10 +45,15 @@ def importance_resample(
 
     The noise is a hash of seed, id and text, so retries and reruns draw alike. Rows equal in both share
     a key, and all rows that tie with the k-th are kept. A text without n-grams has log weight 0, and so
-    has every text if the target has none. Copies count each time, so a text that makes up far more of the
-    corpus than of the target weighs little. No text is shuffled.
+    has every text if the target has none. No text is shuffled.
+
+    Copies that make up a share s of the corpus, and are not in the target, lower their own log weight by about
+    s * ``buckets``, however good their text. For a corpus that still has its duplicates, set ``discount_copies``:
+    both models then count a group of exact or near copies as no more than 1 / ``buckets`` of the corpus, or one text.
     """
-    weighed = docs.withColumn("log_weight", log_weight(text_col, fit_log_ratios(docs, target, buckets, text_col)))
+    discount = fit_copy_discount(docs, 1 / buckets, text_col) if discount_copies else NO_DISCOUNT
+    log_ratios = fit_log_ratios(docs, target, buckets, text_col, discount)
+    weighed = docs.withColumn("log_weight", log_weight(text_col, log_ratios))
     noise = _gumbel_noise(F.xxhash64(F.lit(seed), id_col, text_col))
     keyed = weighed.withColumn("sampling_key", F.col("log_weight") + noise)
     keys, measured = materialize_measured(
@@ -55,14 +63,20 @@ def importance_resample(
     return keyed.withColumn("kept", F.col("sampling_key") >= threshold)
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS, text_col: str = "text") -> np.ndarray:
+def fit_log_ratios(
+    raw: DataFrame,
+    target: DataFrame,
+    buckets: int = BUCKETS,
+    text_col: str = "text",
+    discount: CopyDiscount = NO_DISCOUNT,
+) -> np.ndarray:
     """For each bucket, the log of its probability in the target model over that in the raw model.
 
     The raw model has add-one smoothing. The target model is smoothed towards a multiple of the raw one and
     departs from it only where its counts do so beyond chance. Otherwise a small target would count
     against every text that is not its own.
     """
-    raw_counts, target_counts = ngram_counts(raw, buckets, text_col), ngram_counts(target, buckets, text_col)
+    raw_counts, target_counts = (ngram_counts(texts, buckets, text_col, discount) for texts in (raw, target))
     if not target_counts.any():
         return np.zeros(buckets)
     raw_model = (raw_counts + 1) / (raw_counts.sum() + buckets)
@@ -74,20 +88,26 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS, te
     return np.log(smoothed / smoothed.sum() / raw_model)
 
 
-def ngram_counts(docs: DataFrame, buckets: int = BUCKETS, text_col: str = "text") -> np.ndarray:
-    """How many n-grams of all texts fall into each bucket. A task sends one count per bucket."""
+def ngram_counts(
+    docs: DataFrame, buckets: int = BUCKETS, text_col: str = "text", discount: CopyDiscount = NO_DISCOUNT
+) -> np.ndarray:
+    """How many n-grams of all texts fall into each bucket, each at the weight that ``discount`` gives its text.
+
+    A task sends one count per bucket. Weights are rounded up to whole units, so the sums are exact in any order.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                counts += np.bincount(hashed_ngrams(texts, buckets)[0], minlength=buckets)
+                ngrams, owners = hashed_ngrams(texts, buckets)
+                np.add.at(counts, ngrams, np.ceil(discount.weigh(texts) * _UNITS_PER_COUNT).astype(np.int64)[owners])
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = docs.select(text_col).mapInArrow(count, "bucket bigint, n bigint")
-    totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    totals = partial.groupBy("bucket").agg(F.expr("double(sum(cast(n AS decimal(28)))) AS n")).toArrow()
+    counts = np.zeros(buckets)
+    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy() / _UNITS_PER_COUNT
     return counts
 
 

@@ -32,7 +32,8 @@ def quality_selection(
 ) -> DataFrame:
     """Each document's importance weight towards the documents labelled good, and whether it is ``kept``."""
     docs = _documents(spark, data)
-    selected = importance_resample(docs, good_texts(docs, read_table(spark, data, "labels"), max_rows), k)
+    target = good_texts(docs, read_table(spark, data, "labels"), max_rows)
+    selected = importance_resample(docs, target, k, discount_copies=True)
     return selected.select("doc_id", "log_weight", "sampling_key", "kept")
 
 

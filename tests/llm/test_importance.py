@@ -21,6 +21,21 @@ def test_junk_goes_and_clean_documents_stay_though_their_labels_were_not_seen(sp
     assert np.mean([kept[row["doc_id"]] for row in unseen if not row["quality"]]) <= 0.1
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_a_third_of_unlabelled_copies_changes_no_verdict(spark, sample_data, ending):
+    def verdicts(rows):
+        data = {"documents": documents(spark, rows), "labels": f"{sample_data}/labels.parquet"}
+        return dict(jobs.quality_selection(spark, data).select("doc_id", "kept").collect())
+
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_data, "documents")}
+    quality = {row["doc_id"]: bool(row["quality"]) for row in read_rows(sample_data, "labels")}
+    good, junk = (min(at for at in quality if quality[at] == wanted and len(texts[at]) > 1000) for wanted in (1, 0))
+    copies = dict(enumerate([good] * (len(texts) // 2) + [junk] * 100, start=max(texts) + 1))
+    before = verdicts([*texts.items()])
+    after = verdicts([*texts.items(), *((at, texts[source] + ending.format(at)) for at, source in copies.items())])
+    assert after == before | {at: quality[source] for at, source in copies.items()}
+
+
 def test_both_models_are_distributions_over_every_ngram(spark):
     raw, target = documents(spark, ODD_ROWS), documents(spark, ODD_ROWS[:8])
     pattern = rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+"
@@ -56,9 +71,10 @@ def test_the_kth_largest_is_exact_among_outliers_and_ties(spark, k):
     assert kth_largest(spark.range(1).select(F.explode(F.lit(values)).alias("key")), "key", k) == expected
 
 
-def test_without_a_target_all_odd_rows_stay(spark):
+@pytest.mark.parametrize("discount_copies", [False, True])
+def test_without_a_target_all_odd_rows_stay(spark, discount_copies):
     docs = documents(spark, ODD_ROWS).withColumns({"kept": F.lit("no"), "log_weight": F.lit("x"), "n": F.lit(7)})
-    result = importance_resample(docs, documents(spark, []))
+    result = importance_resample(docs, documents(spark, []), discount_copies=discount_copies)
     assert tuples_of(result.select("kept", "log_weight", "n")) == [(True, 0.0, 7)] * len(ODD_ROWS)
 
 
