@@ -32,7 +32,8 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep what importance resampling draws towards the documents labelled good; without such labels, all."""
     use_small_batches(spark)
     target = good_texts(docs, read_table(spark, sf_dir, "labels"))
-    return unwrap(importance_resample(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")), target).where("kept"))
+    rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    return unwrap(importance_resample(rows, target, discount_copies=True).where("kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
