@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from civicmill.llm.batches import binary_array, offsets_of
 from civicmill.llm.rows import unwrap, wrap
 from civicmill.llm.tokenizing import TOKEN, text_encoder
+from civicmill.operators.joins import lookup
 from civicmill.sources.scratch import materialize
 
 CAPACITY = 1024
@@ -69,12 +70,18 @@ def place_pieces(
     The last class takes all shorter pieces too. Each class is hashed into as many lanes as it needs for about
     ``lane_pieces`` each, which also mixes the documents. A lane fills and numbers its sequences alone, so their
     ids are unique but not consecutive, and only its last sequence may lack pieces. Other columns go along.
+
+    Pieces are hashed by id, start and length. If more than ``lane_pieces`` agree in those, as with null or repeated
+    ids, they are spread by their position in the input instead.
     """
     size_class = F.least(F.floor(F.try_divide(F.lit(capacity), "length")), F.lit(classes)).cast("int")
-    rows = materialize(wrap(pieces, size_class=size_class, draw=F.xxhash64(id_col, "start", "length")))
+    draw, serial = F.xxhash64(id_col, "start", "length"), F.monotonically_increasing_id()
+    rows = materialize(wrap(pieces, size_class=size_class, draw=draw, serial=serial))
     counts = dict(rows.groupBy("size_class").count().collect())
     if min(counts, default=1) < 1:
         raise ValueError(f"the length of a piece is not between 0 and the capacity of {capacity}")
+    crowded = materialize(rows.groupBy("draw").count().where(F.col("count") > lane_pieces))
+    rows = lookup(rows, crowded, ["draw"]).withColumn("draw", F.nvl2("count", F.xxhash64("draw", "serial"), "draw"))
     lanes = F.lit([math.ceil(counts.get(number, 1) / lane_pieces) for number in range(classes + 1)])
     rows = rows.withColumn("lane", F.pmod("draw", lanes[F.col("size_class")]) * classes + F.col("size_class") - 1)
 

@@ -69,3 +69,12 @@ def test_an_empty_table_gives_no_pieces_and_an_overlong_piece_is_refused(spark):
     assert place_pieces(cut_documents(documents(spark, []), default_tokenizer(), 0)).collect() == []
     with pytest.raises(ValueError, match="capacity"):
         place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS start, 1025 AS length"))
+
+
+@pytest.mark.parametrize("doc_id", ["bigint(NULL)", "7L"])
+def test_equal_pieces_of_one_id_are_spread_over_the_lanes(spark, doc_id):
+    pieces = spark.range(2000, numPartitions=3).selectExpr(f"{doc_id} AS doc_id", "0L AS start", "512L AS length")
+    placed = place_pieces(pieces, lane_pieces=100)
+    lane_sizes = dict(placed.selectExpr("shiftright(sequence_id, 32) AS lane").groupBy("lane").count().collect())
+    assert len(lane_sizes) == 20 and max(lane_sizes.values()) < 150
+    assert placed.where("offset IN (0, 512)").select("sequence_id", "offset").distinct().count() == 2000
