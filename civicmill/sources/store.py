@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -29,8 +29,7 @@ class Store:
 
     def last_load(self) -> int:
         """The number of the last finished load; 0 for an empty store."""
-        markers = SharedPath(self.spark, f"{self.folder}/_finished").child_names()
-        return max((int(name) for name in markers if name.isdigit()), default=0)
+        return self._last_marker("_finished")
 
     def has_load(self, load_no: int) -> bool:
         """Whether a load has finished, without listing the others."""
@@ -64,7 +63,21 @@ class Store:
             if not last_load:
                 return self.spark.createDataFrame([], schema).limit(0)
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.folder}/{table}").where(F.col("load_no") <= last_load)
+        return self._read(reader, table, last_load)
+
+    def compact(self) -> None:
+        """Copy each table's finished loads into files of a good size, which readers then open instead of those loads.
+
+        Every row stays, with its ``load_no``. The copy has a folder and a marker of its own, so it may be made while
+        a job or stream goes on loading, and one that stopped is never read.
+        """
+        last_load = self.last_load()
+        if last_load <= self._last_marker("_compacted"):
+            return
+        for table in filter(self._loads, SharedPath(self.spark, self.folder).child_names()):
+            rows = self._read(self.spark.read.option("mergeSchema", True), table, last_load)
+            sink_table(rows.hint("rebalance"), f"{self.folder}/compacted/{last_load}/{table}")
+        SharedPath(self.spark, f"{self.folder}/_compacted/{last_load}").write_text("")
 
     def current(
         self, table: str, key: Sequence[str], schema: StructType | str | None = None, among: DataFrame | None = None
@@ -91,3 +104,22 @@ class Store:
             lacking_key(keys.distinct(), self.rows(table, keys.schema), [key]), keys=F.count("*")
         )
         return lookup(inputs, new_keys, [key], "left_semi") if measured["keys"] else None
+
+    def _read(self, reader: DataFrameReader, table: str, last_load: int) -> DataFrame:
+        """The table's last compacted copy, if it has one, and the loads after it."""
+        compacted, folder = self._last_marker("_compacted"), f"{self.folder}/{table}"
+        copy = f"{self.folder}/compacted/{compacted}/{table}"
+        if not (compacted and SharedPath(self.spark, copy).exists()):
+            return reader.parquet(folder).where(F.col("load_no") <= last_load)
+        rows = reader.parquet(copy).where(F.col("load_no") <= last_load)
+        if later := [f"{folder}/load_no={number}" for number in self._loads(table) if compacted < number <= last_load]:
+            rows = rows.unionByName(reader.option("basePath", folder).parquet(*later), allowMissingColumns=True)
+        return rows
+
+    def _loads(self, table: str) -> list[int]:
+        names = SharedPath(self.spark, f"{self.folder}/{table}").child_names()
+        return [int(name.removeprefix("load_no=")) for name in names if name.startswith("load_no=")]
+
+    def _last_marker(self, kind: str) -> int:
+        markers = SharedPath(self.spark, f"{self.folder}/{kind}").child_names()
+        return max((int(name) for name in markers if name.isdigit()), default=0)

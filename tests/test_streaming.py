@@ -127,6 +127,15 @@ def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, odd_data, inbo
     assert_same_rows(result, rows_of(all_jobs()[name](spark, odd_data)))
 
 
+def test_a_stream_goes_on_after_its_tables_were_compacted(spark, odd_data, inbox, tmp_path):
+    for half in range(2):
+        Store(spark, str(tmp_path / "stream_legislation_catalogue")).compact()
+        inbox.deliver("search_responses", *ODD_TABLES["search_responses"][half::2])
+        catalogue = legislation.stream_legislation_catalogue(spark, str(inbox.folder), str(tmp_path))
+    assert not any("load_no=1" in name for name in catalogue.inputFiles())
+    assert_same_rows(catalogue, rows_of(legislation.stream_legislation_catalogue(spark, odd_data)))
+
+
 def test_a_late_empty_page_withdraws_the_pages_after_it(spark, inbox, tmp_path):
     def catalogued(*pages):
         inbox.deliver("search_responses", *pages)
