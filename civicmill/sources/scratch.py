@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import functools
 import tempfile
 import uuid
 
@@ -8,22 +9,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.sinks import sink_table, write_measured
 
+_MAX_PROBING_TASKS = 32
+_probed_roots: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
     Only a local session may fall back on a temporary folder: on a cluster, other machines could not see it.
+    For the same reason a cluster's ``file:`` folder is refused unless :func:`require_shared` accepts it.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    current = context.getCheckpointDir()
+    current, on_cluster = context.getCheckpointDir(), not context.master.startswith("local")
     if configured:
         if not (current or "").startswith(SharedPath(spark, configured).qualified() + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if on_cluster:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="civicmill-"))
-    return context.getCheckpointDir()
+    root = context.getCheckpointDir()
+    if on_cluster and root.startswith("file:") and root not in _probed_roots:
+        require_shared(spark, root)
+        _probed_roots.add(root)
+    return root
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Raise unless a few tasks can all read a line that this process writes to ``folder``.
+
+    If each machine has a folder of its own at that path, tasks leave their files where no reader looks, and a
+    stored table comes back without its rows. The probe finds such a setting, though not one faulty mount among many.
+    """
+    probe = f"{folder}/probe-{uuid.uuid4().hex}"
+    SharedPath(spark, probe).write_text("shared")
+    tasks = min(spark.sparkContext.defaultParallelism, _MAX_PROBING_TASKS)
+    scan = spark.read.option("ignoreMissingFiles", True).text(probe)
+    if functools.reduce(lambda scans, one: scans.union(one), [scan] * tasks).count() < tasks:
+        raise RuntimeError(f"executors cannot read {folder}: set spark.checkpoint.dir to shared storage")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
