@@ -6,6 +6,7 @@ that arrives late withdraws the pages after it by moving the run's end; no notic
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicmill.operators.paging import PAGE_KEY, run_ends
 from civicmill.plans.legislation import search
@@ -17,6 +18,8 @@ from civicmill.streaming.run_ends import before_stored_ends
 from civicmill.streaming.runner import Pacing, run_into_store
 
 _NOTICES = "run string, page int, notice_no int, " + ", ".join(f"{name} string" for name in NOTICE_FIELDS)
+_QUARANTINE = "source_table string, item string, reason string, message string"
+_RUN_AND_PAGE = r"(?s)\A(.*)/(-?\d+)\z"
 
 
 def stream_legislation_catalogue(
@@ -38,6 +41,16 @@ def read_catalogue(store: Store) -> DataFrame:
     return before_stored_ends(store.rows("notices", _NOTICES).drop("load_no"), store)
 
 
+def read_skipped_pages(store: Store) -> DataFrame:
+    """The failed and malformed pages that the catalogue lacks, and that are worth fetching again.
+
+    ``quarantine`` logs every bad page as it arrives. This leaves out those that proved to lie beyond their run's end.
+    """
+    run, page = (F.regexp_extract("item", _RUN_AND_PAGE, group) for group in (1, 2))
+    logged = store.rows("quarantine", _QUARANTINE).withColumns({"run": run, "page": page.try_cast("int")})
+    return before_stored_ends(logged, store).drop(*PAGE_KEY, "load_no")
+
+
 def _add_pages(new_pages: DataFrame, store: Store) -> dict[str, DataFrame]:
     pages = store.stage(new_pages.withColumn("outcome", search.own_outcome()))
     return {

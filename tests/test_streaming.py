@@ -149,6 +149,20 @@ def test_a_late_empty_page_withdraws_the_pages_after_it(spark, inbox, tmp_path):
     assert tuples_of(quarantine.select("item", "reason", "load_no")) == [("run/2", "failed", 2)]
 
 
+def test_a_bad_page_is_reported_until_it_proves_to_lie_beyond_its_run(spark, inbox, tmp_path):
+    store = Store(spark, str(tmp_path / "stream_legislation_catalogue"))
+
+    def skipped(*pages):
+        inbox.deliver("search_responses", *pages)
+        legislation.stream_legislation_catalogue(spark, str(inbox.folder), str(tmp_path))
+        return sorted(row.item for row in legislation.read_skipped_pages(store).collect())
+
+    assert legislation.read_skipped_pages(store).collect() == []
+    failed = [search_page(run, page, status=503) for run, page in (("a/7", 1), ("a/7", 10), ("b", 10))]
+    assert skipped(*failed) == ["a/7/1", "a/7/10", "b/10"]
+    assert skipped(search_page("a/7", 2)) == ["a/7/1", "b/10"]
+
+
 def test_a_link_waits_for_its_page_and_only_newer_snapshots_replace_it(spark, inbox, tmp_path):
     def texts(table, row):
         inbox.deliver(table, row)
