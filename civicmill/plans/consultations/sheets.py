@@ -87,7 +87,7 @@ def rewrite_sheets(records: DataFrame, folder: str, values: Mapping[str, Column]
     """Write each accepted sheet under its own name in ``folder``, with ``values`` in place of or after its columns.
 
     Other columns and the order of records stay. Returns the manifest of written files.
-    A sheet is one file, so its records are streamed through one task, in order.
+    Many tasks encode the records; since a sheet is one file, one task then joins their bytes.
     """
     header = F.concat("header", F.array_except(F.lit(list(values)), "header"))
 
