@@ -1,37 +1,97 @@
 """Finding, for each text of one collection, the texts of another that are closest in wording."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.operators.joins import lookup
+from civicmill.operators.joins import having_key, lacking_key, lookup
 from civicmill.operators.ranking import top_k_per_group
-from civicmill.sources.scratch import materialize
+from civicmill.sources.scratch import materialize, materialize_measured
+
+_TEXTS_PER_BLOCK = 512
+# Far above any rounding error, so that a possible tie never counts as ruled out.
+_MARGIN = 1e-6
 
 
 def closest_by_wording(
     queries: DataFrame, targets: DataFrame, k: int, targets_per_word: int = 128, candidates: int = 60
 ) -> DataFrame:
-    """For each ``query``, up to ``k`` of the ``target`` texts with the highest positive cosine of TF-IDF weights.
+    """For each ``query``, the ``k`` ``target`` texts with the highest positive cosine of TF-IDF weights, ties by name.
 
-    Both tables have a ``name`` and ``words``; all rows of a name are one text. Comparing all pairs would be
-    quadratic, so the choice is approximate: every word of a query proposes the ``targets_per_word`` in which
-    it weighs most, and the ``candidates`` with the most weight proposed are compared in full. The work is
-    linear in the words, and each ``similarity`` is exact.
+    Both tables have a ``name`` and ``words``; all rows of a name are one text. In a first pass, every word of a
+    query proposes the ``targets_per_word`` in which it weighs most, and the ``candidates`` with the most weight
+    proposed are compared in full. A query for which that does not rule out all other targets is then compared
+    with every target. So the two sizes affect only the work: the choice and each ``similarity`` are exact.
     """
     texts = queries.withColumn("is_query", F.lit(True)).unionByName(targets.withColumn("is_query", F.lit(False)))
     vectors = _unit_vectors(texts, ["is_query", "name"])
     asked = vectors.where("is_query").selectExpr("name AS query", "word", "weight AS query_weight")
     offered = vectors.where("NOT is_query").selectExpr("name AS target", "word", "weight")
+    depth, width = max(targets_per_word, k), max(candidates, k)
+
+    # Each list has one more entry than is used, which bounds all that were left out.
+    heaviest = materialize(top_k_per_group(offered, ["word"], [F.round("weight", 12).desc(), "target"], depth + 1))
+    champions = heaviest.where(f"sort_order <= {depth}").drop("sort_order")
+    proposed = materialize(_best(asked.join(champions, "word"), width + 1))
+    pairs = proposed.where(f"sort_order <= {width}").select("query", "target")
+    found = materialize(_best(lookup(offered.join(pairs, "target"), asked, ["query", "word"], "inner"), k))
+
+    cut_offs, runners_up = heaviest.where(f"sort_order > {depth}"), proposed.where(f"sort_order > {width}")
+    unproven = _unproven(asked, cut_offs, runners_up, found.where(f"sort_order = {k}"))
+    unproven, counted = materialize_measured(unproven, queries=F.count("*"))
+    if not counted["queries"]:
+        return found
+    rescored = _best_of_all(having_key(asked, unproven, ["query"]), counted["queries"], offered, k)
+    return lacking_key(found, unproven, ["query"]).unionByName(rescored)
+
+
+def _best(products: DataFrame, n: int, *within: str) -> DataFrame:
+    """Each query's ``n`` targets with the greatest sums of products. A pair's rows agree in the columns ``within``."""
+    summed = products.groupBy(*within, "query", "target").agg(F.expr("sum(query_weight * weight) AS similarity"))
+    # Rounding lets equal texts tie, whatever the order in which their sums were taken.
+    ranked = top_k_per_group(summed, ["query"], [F.round("similarity", 12).desc(), "target"], n)
+    return ranked.select("query", "sort_order", "target", "similarity")
+
+
+def _unproven(asked: DataFrame, cut_offs: DataFrame, runners_up: DataFrame, last_found: DataFrame) -> DataFrame:
+    """Each ``query`` for which a target that was not compared could be as close as the last one found.
+
+    Such a target was proposed with at most the runner-up's sum, and weighs at most the cut-off in each word that
+    did not propose it. If none of a query's words was cut off, its proposed sums were already exact.
+    """
+    cut = lookup(asked, cut_offs.select("word", "weight"), ["word"], "inner")
+    bounds = cut.groupBy("query").agg(F.expr("sum(query_weight * weight) AS unseen"))
+    bounds = lookup(bounds, runners_up.selectExpr("query", "similarity AS seen"), ["query"])
+    bounds = lookup(bounds, last_found.selectExpr("query", "similarity AS reached"), ["query"])
+    return bounds.where(f"coalesce(seen, 0) + unseen + {_MARGIN} >= coalesce(reached, 0)").select("query")
+
+
+def _best_of_all(asked: DataFrame, n_queries: int, offered: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` closest of all targets.
+
+    Every block of queries meets every block of targets in one task, which sums and ranks its own products. Unlike
+    in a join by word, no products are shuffled, and a word that most texts share is spread over all tasks.
+    """
+    n_texts = {"query": n_queries, "target": offered.select("target").distinct().count()}
+    n_blocks = {side: math.ceil(n / _TEXTS_PER_BLOCK) for side, n in n_texts.items()}
 
-    def best(products: DataFrame, n: int) -> DataFrame:
-        summed = products.groupBy("query", "target").agg(F.expr("sum(query_weight * weight) AS similarity"))
-        # Rounding lets equal texts tie, whatever the order in which their sums were taken.
-        return top_k_per_group(summed, ["query"], [F.round("similarity", 12).desc(), "target"], n)
+    def dealt(df: DataFrame, own: str, other: str, weight: str) -> DataFrame:
+        return df.selectExpr(
+            f"int(pmod(xxhash64({own}), {n_blocks[own]})) AS {own}_block",
+            f"explode(sequence(0, {n_blocks[other] - 1})) AS {other}_block",
+            "word",
+            f"struct({own}, {weight}) AS {own}_entry",
+        )
 
-    champions = top_k_per_group(offered, ["word"], [F.round("weight", 12).desc(), "target"], max(targets_per_word, k))
-    pairs = materialize(best(asked.join(materialize(champions), "word"), max(candidates, k)).select("query", "target"))
-    compared = lookup(offered.join(pairs, "target"), asked, ["query", "word"], "inner")
-    return best(compared, k).select("query", "sort_order", "target", "similarity")
+    tile, tasks = ["query_block", "target_block"], int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = dealt(asked, "query", "target", "query_weight").unionByName(
+        dealt(offered, "target", "query", "weight"), allowMissingColumns=True
+    )
+    lists = [F.collect_list(f"{side}_entry").alias(f"{side}_entries") for side in n_texts]
+    by_word = entries.repartition(tasks, *tile).groupBy(*tile, "word").agg(*lists)
+    by_query = by_word.select(*tile, "target_entries", F.inline("query_entries"))
+    return _best(by_query.select(*tile, "query", "query_weight", F.inline("target_entries")), k, *tile)
 
 
 def _unit_vectors(texts: DataFrame, key: list[str]) -> DataFrame:
