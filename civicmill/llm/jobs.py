@@ -48,7 +48,7 @@ def balanced_shards(spark: SparkSession, data: Inputs, shards: int = 16) -> Data
 
 def license_scan(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each document's best-matching licence, if any, and all that it names."""
-    return scan_licenses(_documents(spark, data)).select("doc_id", "license", "dice", "licenses")
+    return scan_licenses(_documents(spark, data), within_sentences=True).select("doc_id", "license", "dice", "licenses")
 
 
 def toxicity_scores(spark: SparkSession, data: Inputs, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:

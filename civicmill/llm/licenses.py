@@ -18,19 +18,33 @@ from civicmill.llm.rows import unwrap, wrap
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 # A copyright statement names its holder, which no template can know.
-_COPYRIGHT = r"(?m)copyright +(\(c\)|©|\d{4}).*?(?=all rights reserved|(licen[cs]ed|released) under|$)"
+_COPYRIGHT_START = r"copyright +(\(c\)|©|\d{4})"
+_COPYRIGHT = rf"(?m){_COPYRIGHT_START}.*?(?=all rights reserved|(licen[cs]ed|released) under|$)"
 # Every line, every paragraph and the whole text, each once.
-_PASSAGES = r"array_distinct(concat(split(text, '\n'), split(text, r'\n\s*\n'), array(text)))"
+_BLOCKS = r"array_distinct(concat(split(text, '\n'), split(text, r'\n\s*\n'), array(text)))"
+_SENTENCE_END = r"(?<=[.!?])[\p{Pe}\p{Pf}\x22\x27]*\s+"
+_SENTENCES = rf"split(text, r'{_SENTENCE_END}|\n\s*\n')"
+# What lies between any two ends of lines or sentences.
+_PIECES = rf"split(text, r'{_SENTENCE_END}|\n')"
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, text_col: str = "text"
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.8,
+    text_col: str = "text",
+    within_sentences: bool = False,
 ) -> DataFrame:
-    """Compare each line, each paragraph and the whole text with ``templates`` of (licence, text), without a shuffle.
+    """Compare the passages of each text with ``templates`` of (licence, text), without a shuffle.
+
+    Passages are the lines, the paragraphs, the whole text, the sentences, and the runs of lines and sentences that
+    are mostly in the words of one template. With ``within_sentences``, a template's verbatim wording is a passage
+    wherever it stands, even as a small part of a sentence; it is reported as its normalised words.
 
     Case, punctuation, comment marks, copyright statements and the spelling of "licence" are ignored. Adds:
 
     - ``license_matches``: for each ``passage`` that reaches ``threshold``, its best ``license`` and ``dice``.
+      A sentence, run or wording that is only a part of another licence's match is left out.
     - ``license`` and ``dice``: the best of those, or null. Ties go to the longer template, then the first name.
     - ``licenses``: the distinct licences of all matches, sorted.
 
@@ -45,14 +59,34 @@ def scan_licenses(
     share = f"{threshold / (2 - threshold) * (1 - 1e-9)}D"
     candidates = f"""if(
         size(filter(own, bigram -> bigram IN ({vocabulary}))) > {share} * size(own),
-        filter({index}, t -> size(t.bigrams) BETWEEN {share} * size(own) AND size(own) / {share}),
+        filter(near, t -> size(t.bigrams) BETWEEN {share} * size(own) AND size(own) / {share}),
         NULL)"""
-    best = f"""array_min(transform({candidates}, t -> named_struct(
-        'minus_dice', -2D * size(array_intersect(own, t.bigrams)) / (size(own) + size(t.bigrams)),
-        'minus_size', -size(t.bigrams), 'license', t.license, 'passage', passage)))"""
-    matches = f"""filter(
-        transform({_PASSAGES}, passage -> transform(array({_bigrams("passage")}), own -> {best})[0]),
-        found -> -found.minus_dice >= {threshold}D)"""
+    match = """named_struct(
+        'minus_dice', -2D * size(shared) / (size(own) + size(t.bigrams)), 'minus_size', -size(t.bigrams),
+        'license', t.license, 'passage', passage, 'shared', shared, 'words', words)"""
+    best = f"array_min(transform({candidates}, t -> {_let(match, shared='array_intersect(own, t.bigrams)')}))"
+    best = _let(best, tokens=_words("passage"), own=_bigrams("tokens"), words=_spaced("tokens"))
+
+    def matching(passages: str) -> str:
+        return f"filter(transform({passages}, passage -> {best}), found -> -found.minus_dice >= {threshold}D)"
+
+    excerpts = ", ".join([_SENTENCES, _runs(share), *([_wordings()] if within_sentences else [])])
+    matches = _let(
+        f"concat(of_blocks, {_standing_alone('of_excerpts', 'concat(of_blocks, of_excerpts)')})",
+        blocks=_BLOCKS,
+        of_blocks=matching("blocks"),
+        of_excerpts=matching(f"array_except(concat({excerpts}), blocks)"),
+    )
+    # Only a template with enough of its bigrams in the text can match a passage. Dropping a copyright statement
+    # from a passage makes at most two bigrams that the text lacks.
+    matches = _let(
+        f"if(size(near) = 0, array(), {matches})",
+        all_tokens=_words("text", keep_copyright=True),
+        known=f"filter({_bigrams('all_tokens')}, bigram -> bigram IN ({vocabulary}))",
+        statements=f"regexp_count(lower(text), r'{_COPYRIGHT_START}')",
+        near=f"""filter({index}, t -> size(known) + 2 * statements > {share} * size(t.bigrams)
+            AND size(array_intersect(known, t.bigrams)) + 2 * statements > {share} * size(t.bigrams))""",
+    )
 
     rows = wrap(docs, text=F.coalesce(text_col, F.lit(""))).withColumn("matches", F.expr(matches))
     outputs = {
@@ -64,19 +98,88 @@ def scan_licenses(
     return unwrap(rows.withColumns({name: F.expr(value) for name, value in outputs.items()}), *outputs)
 
 
-def _bigrams(text: str) -> str:
-    """SQL for the distinct hashes of the word bigrams of the normalised ``text``."""
-    normalised = f"replace(regexp_replace(lower({text}), r'{_COPYRIGHT}', ''), 'licenc', 'licens')"
-    words = rf"regexp_extract_all({normalised}, r'[\p{{L}}\p{{N}}]+', 0)"
-    pairs = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
-    return f"transform(array({words}), words -> array_distinct({pairs}))[0]"
+def _runs(share: str) -> str:
+    """SQL for the runs of pieces of ``text`` that have at least half of their bigrams in one template of ``near``.
+
+    Runs are taken unbroken, and also across gaps with as many foreign bigrams as a match of the template can hold.
+    A lone piece must have all of the template's bigrams, since a wrapped sentence may break off before the name.
+    """
+    spans = f"""flatten(transform(array(0, size(t.bigrams) * (1 / {share} - 1)), widest -> zip_with(
+        filter(hits, (hit, i) -> coalesce(get(gaps, i - 1) > widest, true)),
+        filter(hits, (hit, i) -> coalesce(get(gaps, i) > widest, true)),
+        (head, tail) -> named_struct('start', head + 1, 'length', tail - head + 1))))"""
+    spans = _let(
+        f"filter({spans}, span -> span.length > 1 OR size(array_except(t.bigrams, grams[span.start - 1])) = 0)",
+        hits="filter(possible, i -> 2 * size(array_intersect(grams[i], t.bigrams)) >= size(grams[i]))",
+        gaps="""transform(slice(hits, 2, size(hits)), (hit, before) ->
+            size(array_except(flatten(slice(grams, hits[before] + 2, hit - hits[before] - 1)), t.bigrams)))""",
+    )
+    return _let(
+        rf"""transform(array_distinct(flatten(transform(near, t -> {spans}))),
+            span -> array_join(slice(pieces, span.start, span.length), '\n'))""",
+        pieces=_PIECES,
+        grams=f"transform(pieces, piece -> {_let(_bigrams('tokens'), tokens=_words('piece'))})",
+        wanted="array_distinct(flatten(near.bigrams))",
+        possible="""filter(sequence(0, size(pieces) - 1), i ->
+            2 * size(filter(grams[i], bigram -> array_contains(wanted, bigram))) >= greatest(size(grams[i]), 1))""",
+    )
+
+
+def _wordings() -> str:
+    """SQL for the words of each template of ``near`` that stand in ``text``, with or without its copyright lines."""
+    return _let(
+        "transform(filter(near, t -> contains(readings, t.words)), t -> trim(t.words))",
+        readings=f"concat({_spaced('all_tokens')}, if(statements > 0, {_spaced(_words('text'))}, ''))",
+    )
+
+
+def _standing_alone(matches: str, others: str) -> str:
+    """SQL for the ``matches`` that are not just a part of another licence, as two BSD clauses are of three.
+
+    A wide passage of the ``others`` may hold two licences, so what lies outside a closer match within it is kept.
+    """
+    return _let(
+        f"""filter({matches}, m -> NOT exists(others, o ->
+            o.license != m.license AND size(o.shared) > size(m.shared) AND contains(o.words, m.words)
+            AND 2 * size(array_intersect(o.shared, m.shared)) > size(m.shared)
+            AND NOT exists(others, c ->
+                c.license = o.license AND c.minus_size = o.minus_size AND c.minus_dice <= o.minus_dice
+                AND contains(o.words, c.words) AND contains(replace(o.words, c.words, '  '), m.words))))""",
+        others=others,
+    )
+
+
+def _let(body: str, **values: str) -> str:
+    """SQL for ``body`` with names for ``values``. Each is computed once, and may use the names before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def _words(text: str, keep_copyright: bool = False) -> str:
+    """SQL for the words of the normalised ``text``."""
+    kept = f"lower({text})" if keep_copyright else f"regexp_replace(lower({text}), r'{_COPYRIGHT}', '')"
+    return rf"regexp_extract_all(replace({kept}, 'licenc', 'licens'), r'[\p{{L}}\p{{N}}]+', 0)"
+
+
+def _spaced(words: str) -> str:
+    """SQL for one string with a space on both sides of each of the ``words``, so that only whole words are found."""
+    return f"concat(' ', array_join({words}, ' '), ' ')"
+
+
+def _bigrams(words: str) -> str:
+    """SQL for the distinct hashes of the bigrams of the array named ``words``."""
+    pairs = f"transform(slice({words}, 2, size({words})), (word, before) -> xxhash64({words}[before], word))"
+    return f"array_distinct({pairs})"
 
 
 def _template_constants(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[str, str]:
-    """SQL for the templates with their bigrams, and for the list of all those bigrams."""
+    """SQL for the templates with their bigrams and words, and for the list of all those bigrams."""
     texts = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>").alias("texts")
-    [bigrams] = spark.range(1).select(texts).selectExpr(f"transform(texts, text -> {_bigrams('text')})").first()
-    index = json.dumps([{"license": name, "bigrams": own} for (name, _), own in zip(templates, bigrams)])
+    parts = _let(f"named_struct('bigrams', {_bigrams('tokens')}, 'words', {_spaced('tokens')})", tokens=_words("text"))
+    [parsed] = spark.range(1).select(texts).selectExpr(f"transform(texts, text -> {parts})").first()
+    index = json.dumps([{"license": name, **own.asDict()} for (name, _), own in zip(templates, parsed)])
     index = index.replace("'", r"\u0027")
-    vocabulary = ", ".join(f"{bigram}L" for bigram in sorted(set().union(*bigrams))) or "NULL"
-    return f"from_json(r'{index}', 'array<struct<license: string, bigrams: array<bigint>>>')", vocabulary
+    bigrams = sorted({bigram for own in parsed for bigram in own.bigrams})
+    vocabulary = ", ".join(f"{bigram}L" for bigram in bigrams) or "NULL"
+    return f"from_json(r'{index}', 'array<struct<license: string, bigrams: array<bigint>, words: string>>')", vocabulary

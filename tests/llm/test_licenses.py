@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,42 @@ def test_comment_marks_holders_spelling_and_surrounding_text_do_not_hide_a_licen
     assert tuples_of(result.select("doc_id", "license")) == list(enumerate(texts))
 
 
+def spaced_clauses(name: str, bullet: str = r"\1") -> str:
+    return re.sub(r"\n(\d\.)", rf"\n\n{bullet}", TEXTS[name])
+
+
+def test_sentences_and_runs_of_paragraphs_are_found_inside_prose(spark):
+    # The copyright holder and the altered licence texts are made up for the test.
+    holder = "Ann Example and Daughters Fine Widget Works of Nowhere in Particular nor"
+    cases = [
+        ("Released under the MIT License. See the manual.", ["MIT"]),
+        ("Copyright 2020 Ann Example. Distributed under the ISC License.", ["ISC"]),
+        (f"{prose(4, 9)}. This work is licensed under the\nApache License, Version 2.0. {prose(5, 9)}", ["Apache-2.0"]),
+        (spaced_clauses("BSD-2-Clause"), ["BSD-2-Clause"]),
+        (spaced_clauses("BSD-3-Clause"), ["BSD-3-Clause"]),
+        (spaced_clauses("BSD-2-Clause", "*"), ["BSD-2-Clause"]),
+        (spaced_clauses("BSD-3-Clause").replace("the copyright holder nor", f"\n{holder}\n"), ["BSD-3-Clause"]),
+        (f"{TEXTS['MIT']}\n\n{spaced_clauses('BSD-2-Clause')}", ["BSD-2-Clause", "MIT"]),
+        ("Terms of the tool\nReleased under the MIT License. See the manual.", ["MIT"]),
+        ("Please read this. This work is licensed under the\nterms agreed with each buyer.", []),
+        ("The report was released under the rules of the house. No license is named.", []),
+    ]
+    texts = [f"{prose(1, 400)}\n\n{text}\n\n{prose(2, 400)}" for text, _ in cases]
+    result = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert dict(result.select("doc_id", "licenses").collect()) == {n: names for n, (_, names) in enumerate(cases)}
+
+
+def test_the_job_finds_every_template_in_the_middle_of_a_sentence(spark, tmp_path):
+    before, after = prose(1, 200), prose(2, 200)
+    cases = [(f"{before} {' '.join(text.split()).rstrip('.')} {after}", [name]) for name, text in TEMPLATES]
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    cases += [("This code is released under the MIT License.", ["MIT"]), ("\n\n".join(map(spaced_clauses, both)), both)]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: (row.dice, row.licenses) for row in jobs.license_scan(spark, str(tmp_path)).collect()}
+    assert found == {number: (1.0, names) for number, (_, names) in enumerate(cases)}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_size_bounds_prune_no_match(spark, threshold):
     templates = [(f"l'{size}", prose(size, size)) for size in (3, 4, 7, 13, 30, 31)]
