@@ -7,7 +7,7 @@ from civicmill.catalog import all_jobs
 
 
 def build_parser() -> argparse.ArgumentParser:
-    tables = ("documents", "labels", "benchmark")
+    tables = ("documents", "labels", "benchmark", "embeddings")
     return cli.build_parser(all_jobs(["llm.jobs"]), tables, "Training data for language models from a text corpus.")
 
 

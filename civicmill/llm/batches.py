@@ -66,6 +66,12 @@ class Texts(NamedTuple):
         starts = edges[runs]
         return Words(starts, edges[runs + 1], np.searchsorted(starts, self.offsets))
 
+    def word_ids(self, words: Words) -> np.ndarray:
+        """A number from 0 for each word, which exactly the words with the same bytes share."""
+        edges = np.append(np.column_stack([words.starts, words.ends]), len(self.data))
+        spelled = binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
+        return spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all bytes of each range."""
         eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)

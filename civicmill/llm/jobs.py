@@ -1,26 +1,31 @@
-"""Each training-data operator, applied to the whole ``documents`` table with its production settings.
+"""Each training-data operator, applied to a whole table with its production settings.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) for some of them, and
-``benchmark`` (item_id, text). Texts and token ids are reported as checksums.
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) for some of them, ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding). Texts, token ids and centroids are reported as checksums.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.llm.batches import use_small_batches
+from civicmill.llm.centroids import assign_clusters, cluster_summary, fit_centroids, quantize
 from civicmill.llm.decontamination import find_contamination
 from civicmill.llm.importance import importance_resample
+from civicmill.llm.jaccard_join import jaccard_groups
 from civicmill.llm.labelled import labelled_texts
 from civicmill.llm.language_scores import score_documents
 from civicmill.llm.licenses import scan_licenses
 from civicmill.llm.packing import cut_documents, place_pieces
+from civicmill.llm.periodic_runs import MIN_RUN_WORDS, find_periodic_runs
 from civicmill.llm.quality_rules import RULES, apply_rules
 from civicmill.llm.sharding import assign_shards, measure_documents
 from civicmill.llm.simhash import simhash_groups
 from civicmill.llm.token_files import read_token_files, write_token_files
 from civicmill.llm.tokenizing import default_tokenizer
 from civicmill.llm.toxicity import MAX_TRAINING_ROWS, fit_toxicity, score_toxicity
-from civicmill.sources.scratch import output_folder
+from civicmill.sources.scratch import materialize, materialize_measured, output_folder
 from civicmill.sources.tables import Inputs, read_table
 
 END_ID = 0
@@ -108,6 +113,47 @@ def token_file_export(
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
+def periodic_run_report(spark: SparkSession, data: Inputs, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """How many periodic runs each document has, its longest, and checksums of all runs and of the words that stay."""
+    found = find_periodic_runs(_documents(spark, data).select("doc_id", "text"), min_words)
+    longest = F.expr("array_min(transform(runs, run -> struct(-run.length AS shortness, run))).run")
+    return found.withColumn("longest", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        r"""sha2(array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), ''), 256)
+            AS runs_sha256""",
+        r"sha2(trim(regexp_replace(coalesce(collapsed, ''), r'\s{2,}|[\t-\r]', ' ')), 256) AS collapsed_sha256",
+        "n_dropped",
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession, data: Inputs, k: int = 8, rounds: int = 10, dimensions: int = 64, seed: int = 3
+) -> DataFrame:
+    """Each usable embedding's cluster and squared distance, with the inertia of its cluster and of all."""
+    points = quantize(read_table(spark, data, "embeddings"), dimensions).select("vec_id", "point")
+    centroids = fit_centroids(points, k, rounds, seed)
+    assigned = materialize(assign_clusters(points, centroids).drop("point"))
+    inertia = F.when(F.every(F.isnotnull("cluster_inertia")), F.try_sum("cluster_inertia"))
+    clusters, overall = materialize_measured(cluster_summary(assigned), inertia=inertia)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        F.lit(overall["inertia"]).cast("bigint").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def similar_text_groups(spark: SparkSession, data: Inputs, shingle_words: int = 3, threshold: float = 0.9) -> DataFrame:
+    """Each document's number of distinct shingles, and the smallest id that high Jaccard similarity links it to."""
+    return jaccard_groups(_documents(spark, data), shingle_words, threshold)
+
+
 def good_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TARGET_ROWS) -> DataFrame:
     """The target of quality selection: the texts of up to ``max_rows`` documents labelled good."""
     return labelled_texts(docs, labels.where(F.col("quality") == 1), "quality", max_rows)

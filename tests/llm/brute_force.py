@@ -1,5 +1,6 @@
 """The definitions of the training-data operators, one document or one bit at a time."""
 
+import hashlib
 import math
 import re
 import string
@@ -114,3 +115,91 @@ class ContextTree:
                 node["counts"][bit] += 1
                 node.update(estimate=estimate, children=children, weighted=weighted)
         return change
+
+
+def periodic_runs(own: list, min_words: int = 12) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run, by trying every period at every word."""
+    runs = {}
+    for period in range(1, len(own) // 2 + 1):
+        start = 0
+        for at in range(len(own) - period + 1):
+            if at + period == len(own) or own[at] != own[at + period]:
+                if at + period - start >= max(min_words, 2 * period):
+                    runs.setdefault((start, at + period - start), period)
+                start = at + 1
+    return sorted(((*stretch, period) for stretch, period in runs.items()), key=lambda run: (run[0], run[2]))
+
+
+def run_report(own: list[str]) -> dict:
+    runs = periodic_runs(own)
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    start, length, period = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=[None] * 3)
+    return {
+        "n_runs": len(runs),
+        "start": start,
+        "length": length,
+        "period": period,
+        "exponent_milli": period and 1000 * length // period,
+        "runs_sha256": sha256("".join("{},{},{}\n".format(*run) for run in runs)),
+        "collapsed_sha256": sha256(" ".join(word for at, word in enumerate(own) if at not in dropped)),
+        "n_dropped": len(dropped),
+    }
+
+
+def clusters(rows: list[tuple], k: int = 8, rounds: int = 10, dimensions: int = 64, seed: int = 3) -> list[dict]:
+    """Lloyd's algorithm with every distance computed in full."""
+    points = [
+        (vec_id, [math.floor(1024 * value) for value in vector])
+        for vec_id, vector in rows
+        if vector and len(vector) == dimensions and all(value is not None and abs(value) < 2**53 for value in vector)
+    ]
+    drawn = sorted(points, key=lambda row: (row[0] is None, sha256(f"{seed}:{row[0]}"), row[1]))
+    centroids = [point for _, point in drawn[:k]]
+
+    def nearest(point: list[int]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(point, other)), number) for number, other in enumerate(centroids))
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for _, point in points:
+            members[nearest(point)[1]].append(point)
+        for number, own in members.items():
+            centroids[number] = [sum(values) // len(own) for values in zip(*own)]
+
+    def if_it_fits(value: int) -> int | None:
+        return value if value < 2**63 else None
+
+    placed = [(vec_id, *nearest(point)) for vec_id, point in points]
+    return [
+        {
+            "vec_id": vec_id,
+            "cluster": number,
+            "distance": if_it_fits(distance),
+            "cluster_inertia": if_it_fits(sum(row[1] for row in placed if row[2] == number)),
+            "inertia": if_it_fits(sum(row[1] for row in placed)),
+            "centroid_sha256": sha256(",".join(map(str, centroids[number]))),
+        }
+        for vec_id, distance, number in placed
+    ]
+
+
+def shingles(text: str | None, width: int) -> frozenset:
+    own = words(lowered(text))
+    return frozenset(windows(own, min(len(own), width)))
+
+
+def jaccard_groups(rows: list[tuple], width: int = 3, percent: int = 90) -> list[dict]:
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
+    groups = components({own for _, own in sets if own}, lambda a, b: 100 * len(a & b) >= percent * len(a | b))
+
+    def smallest(own: frozenset) -> int | None:
+        return min((doc_id for doc_id, other in sets if other in groups[own] and doc_id is not None), default=None)
+
+    return [
+        {"doc_id": doc_id, "n_shingles": len(own), "component_id": smallest(own) if own else doc_id}
+        for doc_id, own in sets
+    ]
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
