@@ -1,37 +1,31 @@
 """Writing named files from the executors straight to shared storage.
 
 Both writers return a manifest of ``file_name``, ``n_bytes`` and ``error``: a file that cannot be written
-does not stop the others. Files of the same name are replaced, so retried tasks and reruns are safe.
-Other files in the folder are never deleted; the manifest says which belong to this run.
+does not stop the others. A file replaces that of the same name only once it is whole (see ``attempts``), so stops,
+retried and speculative tasks, and reruns are safe. Other files in the folder are never deleted; the manifest says
+which belong to this run.
 
 The files are written when the manifest is computed, so store it before reading it twice.
 """
 
-import contextlib
 import itertools
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from civicmill.operators.extraction import describe_failure
-from civicmill.sources.filesystem import SharedPath, open_location
+from civicmill.sources.attempts import TaskAttempt
+from civicmill.sources.filesystem import open_location, read_range, task_location
 from civicmill.sources.scratch import materialize, scratch_folder
 
 _MANIFEST = pa.struct({"file_name": pa.string(), "n_bytes": pa.int64(), "error": pa.string()})
 _MANIFEST_DDL = "file_name string, n_bytes bigint, error string"
 _PIECES_DDL = "name string, line_no bigint, part string, start bigint, end bigint"
-_BATCH_ROWS = 1000
-_COPY_BYTES = 8 << 20
-
-# Writes a file, given its path and what it is to hold, and returns its size.
-_FileWriter = Callable[[fs.FileSystem, str, Any], int]
+_FILES_PER_COMMIT = 1000
 
 
 def sink_documents(
@@ -43,18 +37,15 @@ def sink_documents(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``render(body)`` of every row to the file ``name`` under ``folder``; ``carry`` leads the manifest."""
-    location, manifest = SharedPath(df.sparkSession, folder).qualified(), StructType.fromDDL(_MANIFEST_DDL)
-
-    def write(filesystem: fs.FileSystem, path: str, value: Any) -> int:
-        content = render(value)
-        with filesystem.open_output_stream(path, compression=None) as stream:
-            return stream.write(content)
+    location, manifest = task_location(df.sparkSession, folder), StructType.fromDDL(_MANIFEST_DDL)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attempt = _attempts(location, write)
-        for batch in batches:
-            entries = pa.array(list(map(attempt, batch[name].to_pylist(), batch[body].to_pylist())), _MANIFEST)
-            yield pa.record_batch([*batch.select(carry).columns, *entries.flatten()], names=[*carry, *manifest.names])
+        with TaskAttempt(location) as attempt:
+            for batch in batches:
+                for file_name, value in zip(batch[name].to_pylist(), batch[body].to_pylist()):
+                    attempt.stage(file_name, map(render, [value]))
+                entries = pa.array(attempt.commit(), _MANIFEST).flatten()
+                yield pa.record_batch([*batch.select(carry).columns, *entries], names=[*carry, *manifest.names])
 
     needed = df.select(*dict.fromkeys([name, body, *carry]))
     return needed.mapInArrow(write_partition, StructType([*(df.schema[column] for column in carry), *manifest]))
@@ -64,11 +55,10 @@ def sink_lines(df: DataFrame, folder: str, name: str, order_by: str, line: str)
     """Write the lines of each ``name``, in the order of the numbers ``order_by``, as one UTF-8 file under ``folder``.
 
     Many tasks sort and encode the lines, each its own range, into scratch files; the task that writes a file
-    only copies those bytes. It is finished under another name and then renamed: a stop leaves the old
-    file or the new one, whole.
+    only copies those bytes.
     """
     spark = df.sparkSession
-    location, scratch = (SharedPath(spark, path).qualified() for path in (folder, scratch_folder(spark, "lines")))
+    location, scratch = (task_location(spark, path) for path in (folder, scratch_folder(spark, "lines")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (filesystem, root), part = open_location(scratch), uuid.uuid4().hex
@@ -85,25 +75,15 @@ def sink_lines(df: DataFrame, folder: str, name: str, order_by: str, line: str)
     def copied(pieces: Iterable[tuple]) -> Iterator[bytes]:
         filesystem, root = open_location(scratch)
         for *_, part, start, end in pieces:
-            with filesystem.open_input_file(f"{root}/{part}") as source:
-                yield from (source.read_at(min(_COPY_BYTES, end - at), at) for at in range(start, end, _COPY_BYTES))
-
-    def write(filesystem: fs.FileSystem, path: str, pieces: Iterable[tuple]) -> int:
-        unfinished = posixpath.join(posixpath.dirname(path), f".unfinished-{uuid.uuid4().hex}")
-        try:
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                n_bytes = sum(map(stream.write, copied(pieces)))
-            filesystem.move(unfinished, path)
-        except OSError:
-            with contextlib.suppress(OSError):
-                filesystem.delete_file(unfinished)
-            raise
-        return n_bytes
+            yield from read_range(filesystem, f"{root}/{part}", start, end)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = itertools.starmap(_attempts(location, write), itertools.groupby(_rows(batches), itemgetter(0)))
-        for manifest in itertools.batched(entries, _BATCH_ROWS):
-            yield pa.RecordBatch.from_struct_array(pa.array(manifest, _MANIFEST))
+        with TaskAttempt(location) as attempt:
+            for number, (file_name, pieces) in enumerate(itertools.groupby(_rows(batches), itemgetter(0)), start=1):
+                attempt.stage(file_name, copied(pieces))
+                if number % _FILES_PER_COMMIT == 0:
+                    yield pa.RecordBatch.from_struct_array(pa.array(attempt.commit(), _MANIFEST))
+            yield pa.RecordBatch.from_struct_array(pa.array(attempt.commit(), _MANIFEST))
 
     # Stored first, because the sort samples its input and the lines may be costly to build.
     in_order = materialize(df.select(name, order_by, line)).orderBy(name, order_by)
@@ -111,24 +91,6 @@ def sink_lines(df: DataFrame, folder: str, name: str, order_by: str, line: str)
     return pieces.mapInArrow(join, _MANIFEST_DDL)
 
 
-def _attempts(location: str, write: _FileWriter) -> Callable[[str | None, Any], dict]:
-    """A function that tries to write one named file under ``location`` and returns its entry of the manifest."""
-    filesystem, root = open_location(location)
-    filesystem.create_dir(root)
-
-    def attempt(name: str | None, content: Any) -> dict:
-        try:
-            if not name or {"", ".", ".."} & set(name.split("/")):
-                raise ValueError("the name is not a path inside the output folder")
-            if "/" in name:
-                filesystem.create_dir(posixpath.dirname(f"{root}/{name}"))
-            return {"file_name": name, "n_bytes": write(filesystem, f"{root}/{name}", content)}
-        except (OSError, ValueError) as failure:
-            return {"file_name": name, "error": describe_failure(failure)}
-
-    return attempt
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

@@ -1,8 +1,14 @@
 """Small metadata operations on whatever file system the Spark session is configured for."""
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_READ_BYTES = 8 << 20
+
 
 class SharedPath:
     """A file or folder reached through Hadoop's file system layer, like the paths Spark reads and writes."""
@@ -22,6 +28,12 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._filesystem.isFile(self._path)
 
+    def size(self) -> int:
+        return self._filesystem.getFileStatus(self._path).getLen()
+
+    def make_folder(self) -> None:
+        self._filesystem.mkdirs(self._path)
+
     def child_names(self) -> list[str]:
         """Names of the folder's direct entries; none if it does not exist."""
         if not self.exists():
@@ -42,13 +54,42 @@ class SharedPath:
         finally:
             stream.close()
 
+    def create_whole(self, text: str) -> None:
+        """Make the file appear with all its text at once. It must not exist yet."""
+        draft = SharedPath(self._spark, f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        draft.write_text(text)
+        if self.exists():
+            raise FileExistsError(f"{self.qualified()} exists already")
+        draft.rename(self.qualified())
+
     def rename(self, target: str) -> None:
         if not self._filesystem.rename(self._path, SharedPath(self._spark, target)._path):
             raise OSError(f"could not rename {self.qualified()} to {target}")
 
 
+def task_location(spark: SparkSession, path: str) -> str:
+    """The qualified form of a location that tasks are going to open with :func:`open_location`.
+
+    PyArrow knows nothing of Spark's Hadoop settings, so storage that only Spark can reach is refused before any work.
+    """
+    shared = SharedPath(spark, path)
+    try:
+        filesystem, own_path = open_location(shared.qualified())
+        if shared.exists() and filesystem.get_file_info(own_path).type == fs.FileType.NotFound:
+            raise FileNotFoundError("it does not find what Spark finds there")
+    except (OSError, pa.ArrowException) as failure:
+        raise OSError(f"PyArrow cannot reach {path}, which tasks have to open with it: {failure}") from failure
+    return shared.qualified()
+
+
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system and path of a qualified location, for use inside tasks."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+def read_range(filesystem: fs.FileSystem, path: str, start: int, end: int) -> Iterator[bytes]:
+    """The bytes of a file from ``start`` up to ``end``, in pieces of bounded size."""
+    with filesystem.open_input_file(path) as source:
+        yield from (source.read_at(min(_READ_BYTES, end - at), at) for at in range(start, end, _READ_BYTES))
