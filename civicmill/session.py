@@ -1,6 +1,8 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Mapping
+import contextlib
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_settings_lock = threading.RLock()
+
 
 def create_session(app_name: str = "civicmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster, or from ``settings``."""
@@ -26,6 +30,20 @@ def create_session(app_name: str = "civicmill", settings: Mapping[str, str] | No
     )
 
 
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a short block, give the session those ``settings`` that it does not name itself."""
+    with _settings_lock:
+        unnamed = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unnamed:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unnamed:
+                spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as input files arrive.
 
-No row is ever too late for these jobs, so none uses a watermark. Running totals, whose size the
-calendar bounds, live in Spark's state store. State that grows with the input lives in Parquet tables
-instead, of which a micro-batch merges only the keys it touches.
+No row is ever too late for these jobs, so none uses a watermark. What they must remember lies in Spark's state store,
+on the executors' disks, of which a micro-batch looks up only the keys that it touches.
 """

@@ -1,12 +1,15 @@
 """Consultation responses and downloads, followed as their pages and folder listings arrive.
 
-Both streams are keyed aggregates in Spark's state store, which looks up just the keys that a batch touches.
-A batch writes their new rows and reads nothing that earlier ones stored.
+Responses are a join of two streams, whose state has one entry for each link and each snapshot. Downloads are an
+aggregate with one entry for each attempt. A batch writes the rows that it touches, and reads nothing that earlier
+ones stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.operators.aggregates import latest_per_key
+from civicmill.operators.paging import run_ends
 from civicmill.plans.consultations import details, downloads, listings
 from civicmill.plans.consultations.corpus import RESPONSE_COLUMNS
 from civicmill.plans.consultations.details import DETAIL_FIELDS
@@ -20,11 +23,13 @@ from civicmill.streaming.runner import Pacing, run_into_store
 
 _RESPONSES = """
     run string, page int, link_no int, name string, country string, feedback_url string,
-    feedback_reference string, user_type string, feedback_text string
+    feedback_reference string, user_type string, feedback_text string, fetched_at timestamp_ntz
 """
 _ATTEMPTS = (
     "feedback_url string, clicked_at timestamp_ntz, outcome string, n_polls int, completed_poll int, file_name string"
 )
+# The links to one address are spread over so many keys of the state. A checkpoint depends on this number.
+_LANES = 4
 
 
 def stream_response_enrichment(
@@ -35,13 +40,14 @@ def stream_response_enrichment(
     listing_pages, snapshots = (
         stream_table(spark, data, name, pacing.files_per_batch) for name in ("listing_pages", "feedback_pages")
     )
-    run_into_store(_known_of_responses(listing_pages, snapshots), store, _upsert_responses, pacing, "update")
+    run_into_store(_links_and_matches(listing_pages, snapshots), store, _upsert_responses, pacing)
     return read_responses(store)
 
 
 def read_responses(store: Store) -> DataFrame:
     """The responses as of the last finished batch. A link that still awaits its page has empty details."""
-    return before_stored_ends(store.current("responses", LINK_KEY, _RESPONSES), store)
+    latest = latest_per_key(store.rows("responses", _RESPONSES), LINK_KEY, ["fetched_at"])
+    return before_stored_ends(latest.select(*RESPONSE_COLUMNS), store)
 
 
 def stream_download_tracking(
@@ -59,28 +65,20 @@ def read_attempts(store: Store) -> DataFrame:
     return store.current("attempts", ATTEMPT_KEY, _ATTEMPTS)
 
 
-def _known_of_responses(listing_pages: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each response, where crawls ``listed`` it and its latest ``snapshot``; for each ``ended_run``, its end."""
+def _links_and_matches(listing_pages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each link as it arrives, and again with the details of each snapshot of its page once both have arrived."""
     # A page without links keeps one row, which can still end its run.
-    pages = listings.parse_each_listing(listing_pages).withColumn("is_last", listings.ends_crawl())
-    links = listings.link_rows(pages, outer=True, keep=["is_last"]).selectExpr(
-        f"""stack(2,
-            feedback_url, NULL, struct({", ".join(LINK_KEY)}, name, country), NULL,
-            NULL, if(is_last, run, NULL), NULL, page
-        ) AS (feedback_url, ended_run, link, end_page)"""
-    )
-    snapshots = details.detail_rows(details.parse_each_snapshot(snapshots))
-    snapshots = snapshots.select("feedback_url", F.struct("fetched_at", *DETAIL_FIELDS).alias("snapshot"))
-    facts = links.unionByName(snapshots, allowMissingColumns=True).dropna("all", subset=["feedback_url", "ended_run"])
-    return facts.groupBy("feedback_url", "ended_run").agg(
-        F.collect_set("link").alias("listed"), F.max("snapshot").alias("snapshot"), F.min("end_page").alias("end_page")
-    )
+    pages = listings.parse_each_listing(listing_pages)
+    links = listings.link_rows(pages, outer=True, keep=["has_next"])
+    waiting = links.withColumn("lane", F.pmod(F.hash(*LINK_KEY), F.lit(_LANES)))
+    loaded = details.detail_rows(details.parse_each_snapshot(snapshots)).drop("attachment_url")
+    offered = loaded.withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+    return links.unionByName(waiting.join(offered, ["feedback_url", "lane"]).drop("lane"), allowMissingColumns=True)
 
 
-def _upsert_responses(changed: DataFrame, store: Store) -> dict[str, DataFrame]:
-    changed = store.stage(changed)
-    responses = changed.select("feedback_url", F.inline("listed"), "snapshot.*").fillna("", DETAIL_FIELDS)
+def _upsert_responses(arrived: DataFrame, store: Store) -> dict[str, DataFrame]:
+    latest = store.stage(latest_per_key(arrived, LINK_KEY, ["fetched_at"]))
     return {
-        "responses": responses.select(*RESPONSE_COLUMNS),
-        "ends": changed.selectExpr("ended_run AS run", "end_page").dropna(),
+        "responses": latest.dropna(subset="link_no").select(*RESPONSE_COLUMNS, "fetched_at").fillna("", DETAIL_FIELDS),
+        "ends": run_ends(latest, listings.ends_crawl()),
     }

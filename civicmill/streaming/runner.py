@@ -3,21 +3,35 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from civicmill.session import default_settings
 from civicmill.sources.store import Store
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State never expires here, so it is kept on disk within a fixed amount of memory, and a batch saves only its changes.
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A join then has one database for each partition instead of four. No other provider takes this format.
+_JOIN_IN_ONE_DATABASE = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
 
 @dataclass(frozen=True)
 class Pacing:
     """How a stream takes in files.
 
     By default it processes what has arrived and stops; the next run goes on from there. With
-    ``poll_seconds`` it keeps looking for files until it is stopped.
+    ``poll_seconds`` it keeps looking for files until it is stopped. A file is read once, so it should be moved in
+    whole. Where raw files are written in place, ``settle_seconds`` leaves those changed lately to a later look.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    settle_seconds: int = 0
 
 
 def run_into_store(
@@ -26,11 +40,13 @@ def run_into_store(
     changes: Callable[[DataFrame, Store], Mapping[str, DataFrame]],
     pacing: Pacing,
     output_mode: str = "append",
+    poll: Callable[[], object] = lambda: None,
 ) -> None:
     """Commit ``changes(batch, store)``, the rows to add to each table, as one load per micro-batch.
 
     Batch n is load n + 1. After a restart Spark may replay the last batch: if its load had not
     finished it is written again from the same stored state, and otherwise it is passed over.
+    ``poll`` feeds a source that does not look for input itself; it is called at the start and then at the given pace.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -45,4 +61,22 @@ def run_into_store(
 
     trigger = {"processingTime": f"{pacing.poll_seconds} seconds"} if pacing.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch).trigger(**trigger)
-    writer.option("checkpointLocation", f"{store.folder}/_stream").start().awaitTermination()
+    poll()
+    query = _start(stream.sparkSession, writer.option("checkpointLocation", f"{store.folder}/_stream"))
+    try:
+        while pacing.poll_seconds and not query.awaitTermination(pacing.poll_seconds):
+            poll()
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with state on disk, unless the session or an earlier checkpoint says otherwise.
+
+    A stream copies the session's settings as it starts, so the session need not keep them.
+    """
+    with default_settings(spark, _STATE_ON_DISK):
+        on_disk = spark.conf.get(_PROVIDER) == _STATE_ON_DISK[_PROVIDER]
+        with default_settings(spark, _JOIN_IN_ONE_DATABASE if on_disk else {}):
+            return writer.start()
