@@ -20,13 +20,22 @@ def quotes_are_closed(text: Column) -> Column:
     return text.rlike(rf"\A{_START}{_RECORD}(?:\r?\n{_RECORD})*+\z")
 
 
-def csv_records(text: Column) -> Column:
-    """The text's records, each an array of fields, without empty lines or a leading byte-order mark.
+def first_record_length(text: Column) -> Column:
+    """The characters of the text's first record with its line end; null if a quote stays open in it."""
+    return F.nullif(F.length(F.regexp_extract(text, rf"\A{_START}{_RECORD}(?:\r?\n|\z)", 0)), F.lit(0))
+
+
+def record_texts(text: Column) -> Column:
+    """The text's records as they are written, without line ends, empty lines or a leading byte-order mark.
 
     Reading ends before the record in which a quote stays open.
     """
-    records = F.regexp_extract_all(text, F.lit(rf"\G{_START}({_RECORD})(?:\r?\n|\z)"), 1)
-    return F.transform(F.array_remove(records, ""), _fields)
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G{_START}({_RECORD})(?:\r?\n|\z)"), 1), "")
+
+
+def csv_records(text: Column) -> Column:
+    """The :func:`record_texts`, each as an array of fields."""
+    return F.transform(record_texts(text), _fields)
 
 
 def csv_record(fields: Column) -> Column:
