@@ -7,7 +7,7 @@ from civicmill.operators.extraction import quarantine_failures
 from civicmill.operators.joins import lookup
 from civicmill.operators.sets import union_batches
 from civicmill.plans.outputs import JobOutput
-from civicmill.sources.files import list_files, read_listed
+from civicmill.sources.folders import list_files, read_listed
 from civicmill.sources.scratch import materialize
 from civicmill.sources.tables import Inputs, raw_folder, read_table
 

@@ -1,41 +1,55 @@
 """Readers for Parquet, CSV, flat XML records and folders of whole files."""
 
-import fnmatch
-import math
-import os
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicmill.operators.extraction import describe_failure
-from civicmill.operators.sets import union_batches
-from civicmill.sources.filesystem import SharedPath, open_location
-from civicmill.sources.scratch import materialize_measured
+from civicmill.operators.csv_blocks import BLOCK_SIZE, split_records
+from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.folders import list_files, read_line_blocks, read_listed
+from civicmill.sources.versions import table_versions
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_CSV_OPTIONS = {"header": "true", "escape": '"'}
+_ONE_TASK_BYTES = 128 << 20
 
-_LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64(), "folder": pa.bool_()})
-_FILES = pa.schema(
-    {"path": pa.string(), "content": pa.binary(), "modified_at": pa.timestamp("us"), "error": pa.string()}
-)
-# Opening a file costs about as much as reading so many bytes.
-_OPEN_BYTES = 256 << 10
-_TASK_BYTES = 64 << 20
-_BATCH_BYTES = 16 << 20
 
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder with the schema it carries."""
-    return spark.read.parquet(path)
+def scan_parquet(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Read a Parquet file or folder with the schema it carries; of a rewritten table, the current or given version."""
+    return spark.read.parquet(table_versions(spark, path).location(version))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headed CSV whose quoted fields may span lines. Only empty fields are null; 'NA' is text."""
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, header=True, multiLine=True, escape='"')
+    """Read headed CSV whose quoted fields may span lines. Only empty fields are null; 'NA' is text.
+
+    The parts of a folder are read by a task each. A single large ``.csv`` file goes to :func:`scan_large_csv`.
+    """
+    source = SharedPath(spark, path)
+    if path.endswith(".csv") and source.is_file() and source.size() > _ONE_TASK_BYTES:
+        return scan_large_csv(spark, path, schema).select("record.*")
+    return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, inferSchema=schema is None, multiLine=True)
+
+
+def scan_large_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    glob: str = "*.csv",
+    block_bytes: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Read a UTF-8 CSV file, or a folder of them in one layout, with many tasks for each file.
+
+    Spark's own reader cannot split a file whose fields span lines. Each row has its file's ``path``, its ``row_no``
+    there from 1, and the columns as the struct ``record``. A quote that is never closed is an error.
+    """
+    chunks = split_records(read_line_blocks(list_files(spark, path, glob), path, block_bytes))
+    if broken := chunks.where("NOT closed").select("path").first():
+        raise ValueError(f"a quoted field of {broken.path} is never closed")
+    texts = chunks.select("path", "first_no", F.posexplode("records").alias("place", "text"))
+    texts = texts.select("path", (F.col("first_no") + F.col("place")).alias("row_no"), "text")
+    header, records = texts.where("row_no = 0").orderBy("path").limit(1), texts.where("row_no > 0")
+    schema = schema or _inferred_schema(header.union(records).select("text"))
+    ddl = schema if isinstance(schema, str) else schema.toDDL()
+    return records.select("path", "row_no", (F.from_csv("text", ddl, _CSV_OPTIONS) if ddl else F.struct()).alias("record"))
 
 
 def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: StructType | str | None = None) -> DataFrame:
@@ -46,86 +60,13 @@ def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: Struc
 def scan_files(spark: SparkSession, path: str, glob: str = "*", recursive: bool = False) -> DataFrame:
     """Read one file, or a folder's files, as rows of ``path`` (relative), ``content`` and ``modified_at``.
 
-    Spark's own file sources pass over empty files and names that start with '_' or '.', so tasks list
-    and read the files themselves. The content of a file that cannot be opened is null.
+    Empty and hidden files count too. The content of a file that cannot be opened is null.
     """
     return read_listed(list_files(spark, path, glob, recursive), path).drop("error")
 
 
-def list_files(spark: SparkSession, path: str, glob: str = "*", recursive: bool = False) -> DataFrame:
-    """The relative ``path``, ``modified_at`` and ``size`` of every file. Tasks list folders level by level."""
-    location, only_file = _folder_and_name(spark, path)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(location)
-        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-            here = f"{root}/{folder}".rstrip("/")
-            entries = [
-                (entry.path[len(root) + 1 :], entry.mtime, entry.size, entry.type == fs.FileType.Directory)
-                for entry in (filesystem.get_file_info([here]) if only_file else _entries(filesystem, here))
-                if entry.type == fs.FileType.Directory or fnmatch.fnmatchcase(entry.base_name, glob)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_LISTING)))
-
-    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(only_file).alias("path"))
-    while True:
-        level = folders.mapInArrow(list_folders, "path string, modified_at timestamp_ntz, size bigint, folder boolean")
-        level, found = materialize_measured(level, folders=F.count_if("folder"))
-        levels.append(level.where("NOT folder").drop("folder"))
-        if not (recursive and found["folders"]):
-            return union_batches(*levels)
-        folders = level.where("folder").repartition(min(found["folders"], spark.sparkContext.defaultParallelism))
-
-
-def read_listed(listing: DataFrame, path: str) -> DataFrame:
-    """The ``content`` of the files that :func:`list_files` found under ``path``, or the ``error`` of opening one."""
-    location, _ = _folder_and_name(listing.sparkSession, path)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(location)
-        files, n_bytes = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            try:
-                if file["size"] is None:
-                    raise OSError("it is a broken link or no regular file")
-                with filesystem.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
-                    files.append(file | {"content": stream.readall()})
-            except OSError as failure:
-                files.append(file | {"error": describe_failure(failure)})
-            if (n_bytes := n_bytes + (file["size"] or 0)) >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files, _FILES)
-                files, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(files, _FILES)
-
-    [work] = listing.agg(F.sum(F.zeroifnull("size") + _OPEN_BYTES)).first()
-    dealt = listing.repartition(math.ceil((work or 1) / _TASK_BYTES), "path")
-    return dealt.mapInArrow(read, "path string, content binary, modified_at timestamp_ntz, error string")
-
-
-def is_passed_over() -> Column:
-    """Whether Spark's own file sources leave out a file of :func:`list_files`."""
-    return (F.zeroifnull("size") == 0) | F.col("path").rlike(r"(^|/)(\.|_[^=/]*(/|$))")
-
-
-def relative_files(files: DataFrame, path: str) -> DataFrame:
-    """Shape the rows of a ``binaryFile`` source under ``path`` like a stored file collection."""
-    folder, _ = _folder_and_name(files.sparkSession, path)
-    modified_in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
-    return files.select(
-        F.substr("path", F.lit(len(folder) + 2)).alias("path"), "content", F.expr(modified_in_utc).alias("modified_at")
-    )
-
-
-def _folder_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
-    """The qualified folder that paths are relative to, and the name of the file if ``path`` is one."""
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"{path} does not exist")
-    return location.qualified().rpartition("/")[::2] if location.is_file() else (location.qualified().rstrip("/"), "")
-
-
-def _entries(filesystem: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    if isinstance(filesystem, fs.LocalFileSystem):
-        # A selector would leave out broken links.
-        return filesystem.get_file_info([f"{folder}/{name}" for name in os.listdir(folder)])
-    return filesystem.get_file_info(fs.FileSelector(folder))
+def _inferred_schema(texts: DataFrame) -> StructType:
+    """What Spark's CSV reader infers from a header and all records. PySpark offers this only by way of an RDD."""
+    spark = texts.sparkSession
+    strings = getattr(texts._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(spark.read.options(inferSchema=True, **_CSV_OPTIONS)._jreader.csv(strings), spark).schema

@@ -1,6 +1,5 @@
 """Writers for tables and CSV exports. Each writes a folder of parts and replaces an earlier one."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import TypeVar
@@ -14,6 +13,7 @@ from civicmill.operators.joins import lacking_key
 from civicmill.operators.partitioning import sort_by
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.versions import table_versions
 
 T = TypeVar("T")
 
@@ -87,27 +87,12 @@ def sink_csv_bom(df: DataFrame, path: str) -> None:
     run_together(df.sparkSession, *[partial(rename, part) for part in parts])
 
 
-def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame]) -> str:
-    """Replace the Parquet table at ``path`` by a transformed copy; return where the old version is kept.
+def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame]) -> int:
+    """Make a transformed copy of the Parquet table at ``path`` its current version, and return that version's number.
 
-    Spark empties an overwritten folder before it reads it, so the copy is finished beside the
-    table and then swapped in. Nothing is deleted: a stop at any point leaves a whole version,
-    and if it fell between the two renames, the next call first puts the old version back.
+    No data file is renamed, changed or deleted, so a stop at any point, and a reader that is under way, find a whole
+    version. Read the table with ``scan_parquet``: a reader that knows no versions goes on seeing the first one.
     """
-    path, tag = path.rstrip("/"), uuid.uuid4().hex
-    staged, previous = f"{path}.staged-{tag}", f"{path}.previous-{tag}"
-    _undo_interrupted_swap(spark, path)
-    transform(spark.read.parquet(path)).write.parquet(staged)
-    SharedPath(spark, path).rename(previous)
-    SharedPath(spark, staged).rename(path)
-    return previous
-
-
-def _undo_interrupted_swap(spark: SparkSession, path: str) -> None:
-    if SharedPath(spark, path).exists():
-        return
-    folder, _, table = SharedPath(spark, path).qualified().rpartition("/")
-    names = SharedPath(spark, folder).child_names()
-    for tag in (name.removeprefix(f"{table}.staged-") for name in names):
-        if f"{table}.previous-{tag}" in names:
-            SharedPath(spark, f"{path}.previous-{tag}").rename(path)
+    versions = table_versions(spark, path)
+    base = versions.latest()
+    return versions.publish(transform(spark.read.parquet(versions.location(base))).write.parquet, after=base)

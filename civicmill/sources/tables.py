@@ -9,11 +9,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from civicmill.functions.columns import quoted
-from civicmill.sources.files import BINARY_FILE_SCHEMA, relative_files, scan_files, scan_parquet
+from civicmill.sources.files import scan_files, scan_parquet
 from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.folders import list_files
 from civicmill.sources.moderation_schema import COLUMN_ALIASES, MODERATION_COLUMNS
+from civicmill.sources.versions import table_versions
 
 Inputs = str | Mapping[str, str | DataFrame]
 
@@ -67,10 +70,34 @@ def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if _is_raw(source, name):
-        return scan_files(spark, source, recursive=True).selectExpr(*_RAW_FILE_COLUMNS[name])
+        return as_table(scan_files(spark, source, recursive=True), name)
     return scan_parquet(spark, source)
 
 
+def as_table(files: DataFrame, name: str) -> DataFrame:
+    """Raw files as rows of the table of their collection."""
+    return files.selectExpr(*_RAW_FILE_COLUMNS[name])
+
+
+def is_given(data: Inputs, name: str) -> bool:
+    """Whether the inputs say where a table is."""
+    return not isinstance(data, Mapping) or name in data
+
+
+def fingerprint(spark: SparkSession, data: Inputs, name: str) -> str:
+    """A short text that changes with an input: with the names, sizes and times of its files, or a DataFrame's rows."""
+    source = _source(data, name)
+    if isinstance(source, DataFrame):
+        parts = source.select(*[column for column in TABLES[name] if column in source.columns])
+    elif _is_raw(source, name):
+        parts = list_files(spark, source, recursive=True)
+    else:
+        files = spark.read.load(table_versions(spark, source).location(), "binaryFile", recursiveFileLookup=True)
+        parts = files.drop("content")
+    count, checksum = parts.agg(F.count("*"), F.expr("sum(cast(xxhash64(*) AS decimal(28)))")).first()
+    return f"{count}:{checksum or 0}"
+
+
 def raw_folder(data: Inputs, name: str) -> str | None:
     """The location of a file collection that is given as raw files; None if it is given as a table."""
     source = _source(data, name)
@@ -92,23 +119,21 @@ def read_moderation(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data: Inputs, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the files of an input table as they arrive, with its declared schema."""
+    """Read the Parquet files of an input table as they arrive, with its declared schema."""
     source = _source(data, name)
     if isinstance(source, DataFrame):
         return source
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is passed over when it is a week older than the newest one; here none is too late.
-    reader = reader.option("maxFileAge", "36500d")
-    if _is_raw(source, name):
-        files = reader.load(source, format="binaryFile", schema=BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-        return relative_files(files, source).selectExpr(*_RAW_FILE_COLUMNS[name])
     if SharedPath(spark, source).is_file():
         # The stream source refuses a plain file, but takes a pattern that matches just that file.
         folder, separator, file_name = source.rpartition("/")
         source = f"{folder}{separator}{{{file_name}}}"
-    return reader.schema(table_schema(name)).parquet(source)
+    return stream_reader(spark, files_per_batch).schema(table_schema(name)).parquet(source)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for which no file is too late. Spark's default passes over those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.plans.debates import records
 from civicmill.plans.outputs import JobOutput
-from civicmill.sources.files import is_passed_over, list_files, read_listed
 from civicmill.sources.store import Store
 from civicmill.sources.tables import Inputs, raw_folder, stream_table
+from civicmill.streaming.arrivals import ArrivalLog
 from civicmill.streaming.runner import Pacing, run_into_store
 
 _SPEECHES = """
@@ -20,35 +20,20 @@ def stream_debate_ingest(
 ) -> DataFrame:
     """Append the speeches of newly landed files to a stored table and quarantine bad files; return the table.
 
-    In a folder of raw files, Spark's stream source sees neither empty files nor names that start with '_' or '.'.
-    Those are looked for at the start and with each batch, and go to the store ``passed_over`` inside the main one.
+    In a folder of raw files every name counts once, also that of an empty or hidden file.
     """
     store = Store(spark, JobOutput(spark, output_dir, "stream_debate_ingest").folder)
-
-    def sweep() -> None:
-        if folder := raw_folder(data, "debate_files"):
-            side = _passed_over(store)
-            new = side.unseen(list_files(spark, folder).where(is_passed_over()), "files", "path")
-            if new is not None:
-                side.commit(files=new, **_ingest_files(read_listed(new, folder).drop("error"), side))
-
-    def ingest(files: DataFrame, target: Store) -> dict[str, DataFrame]:
-        sweep()
-        return _ingest_files(files, target)
-
-    sweep()
-    run_into_store(stream_table(spark, data, "debate_files", pacing.files_per_batch), store, ingest, pacing)
+    if folder := raw_folder(data, "debate_files"):
+        arrivals = ArrivalLog(spark, folder, f"{store.folder}/arrivals", pacing)
+        run_into_store(arrivals.stream().drop("error"), store, _ingest_files, pacing, poll=arrivals.poll)
+    else:
+        run_into_store(stream_table(spark, data, "debate_files", pacing.files_per_batch), store, _ingest_files, pacing)
     return read_speeches(store)
 
 
 def read_speeches(store: Store) -> DataFrame:
     """The speeches stored so far."""
-    streamed, swept = (part.rows("speeches", _SPEECHES) for part in (store, _passed_over(store)))
-    return streamed.unionByName(swept).drop("load_no")
-
-
-def _passed_over(store: Store) -> Store:
-    return Store(store.spark, f"{store.folder}/passed_over")
+    return store.rows("speeches", _SPEECHES).drop("load_no")
 
 
 def _ingest_files(files: DataFrame, store: Store) -> dict[str, DataFrame]:

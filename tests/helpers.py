@@ -3,6 +3,7 @@
 import contextlib
 import csv
 import math
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -36,6 +37,22 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+class Inbox:
+    """A data folder in which files arrive one after the other."""
+
+    def __init__(self, folder):
+        self.folder, self.n_files = folder, 0
+        for name in TABLES:
+            (folder / f"{name}.parquet").mkdir(parents=True)
+
+    def deliver(self, name, *rows):
+        self.n_files += 1
+        path = self.folder / f"{name}.parquet/{self.n_files}.parquet"
+        pq.write_table(arrow_table(name, list(rows)), path)
+        # Each file claims to be a year older than the one before.
+        os.utime(path, (0, 1_700_000_000 - self.n_files * 31_536_000))
+
+
 def read_rows(folder: Path | str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

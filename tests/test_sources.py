@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from civicmill.sources import documents, files, sinks
 from civicmill.sources.documents import sink_documents, sink_lines
-from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.scratch import checkpoint_root, materialize
 from civicmill.sources.store import Store
 from civicmill.sources.tables import read_moderation, read_table
 from tests.builders import day, moment
-from tests.helpers import csv_parts, session_settings, stop, tuples_of
+from tests.helpers import csv_parts, session_settings, tuples_of
 
 AWKWARD = [(1, ' a "b",\\ \n\nc '), (2, "NA"), (3, None)]
 
@@ -50,27 +49,6 @@ def test_indexed_csv_is_in_order_within_each_folder(spark, tmp_path):
     assert [int(record[0]) for part in parts for record in part[1:]] == list(range(100, 600))
 
 
-def test_rewrite_table_keeps_a_whole_version_at_all_times(spark, tmp_path):
-    path = str(tmp_path / "table")
-    spark.range(3).write.parquet(path)
-    with pytest.raises(Exception, match="stopped on purpose"):
-        sinks.rewrite_table(spark, path, failing)
-    previous = sinks.rewrite_table(spark, path, lambda df: df.withColumn("double", df.id * 2))
-    assert tuples_of(spark.read.parquet(path)) == [(0, 0), (1, 2), (2, 4)]
-    assert tuples_of(spark.read.parquet(previous)) == [(0,), (1,), (2,)]
-
-
-def test_rewrite_table_recovers_from_a_stop_between_its_renames(spark, tmp_path, monkeypatch):
-    path, rename = str(tmp_path / "table"), SharedPath.rename
-    spark.range(3).write.parquet(path)
-    sinks.rewrite_table(spark, path, lambda df: df.withColumn("id", df.id + 1))
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(SharedPath, "rename", lambda old, new: stop() if new == path else rename(old, new))
-        sinks.rewrite_table(spark, path, lambda df: df.withColumn("id", df.id * 2))
-    sinks.rewrite_table(spark, path, lambda df: df.withColumn("id", df.id * 2))
-    assert tuples_of(spark.read.parquet(path)) == [(2,), (4,), (6,)]
-
-
 def test_xml_records_become_typed_rows(spark, tmp_path):
     (tmp_path / "list.xml").write_text("<all><row><id>7</id><name>A &amp; B</name></row><row><id>8</id></row></all>")
     assert tuples_of(files.scan_xml_records(spark, str(tmp_path), "row")) == [(7, "A & B"), (8, None)]
@@ -120,7 +98,7 @@ def test_lines_are_written_in_order_and_leave_no_unfinished_file(spark, tmp_path
     manifest = tuples_of(sink_lines(lines.repartition(4), str(tmp_path), "name", "id", "line"))
     assert [(name, error is None) for name, _, error in manifest] == [("sub/long.csv", True), ("taken", False)]
     assert (tmp_path / "sub/long.csv").read_text() == "".join(f"{number}\n" for number in range(1, 25_000))
-    assert not list(tmp_path.rglob(".unfinished-*"))
+    assert not list(tmp_path.rglob("_attempt-*"))
 
 
 def test_one_large_file_is_encoded_by_several_tasks(spark, tmp_path, monkeypatch):

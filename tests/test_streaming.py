@@ -1,9 +1,7 @@
 """The streams give the same tables however their input is ordered and batched, and wherever they are stopped."""
 
-import os
 import random
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +11,7 @@ from civicmill.sources.store import Store
 from civicmill.streaming import consultations, debates, legislation, moderation
 from civicmill.streaming.runner import Pacing
 from tests.builders import debate_file, fact, link, listing_page, notice, response_page, search_page, speech
-from tests.helpers import arrow_table, assert_same_rows, rows_of, stop, tuples_of
+from tests.helpers import Inbox, assert_same_rows, rows_of, stop, tuples_of
 from tests.odd_rows import ODD_TABLES
 
 STREAM_INPUTS = {
@@ -26,22 +24,6 @@ STREAM_INPUTS = {
 }
 
 
-class Inbox:
-    """A data folder in which files arrive one after the other."""
-
-    def __init__(self, folder):
-        self.folder, self.n_files = folder, 0
-        for name in ODD_TABLES:
-            (folder / f"{name}.parquet").mkdir(parents=True)
-
-    def deliver(self, name, *rows):
-        self.n_files += 1
-        path = self.folder / f"{name}.parquet/{self.n_files}.parquet"
-        pq.write_table(arrow_table(name, list(rows)), path)
-        # Each file claims to be a year older than the one before.
-        os.utime(path, (0, 1_700_000_000 - self.n_files * 31_536_000))
-
-
 @pytest.fixture
 def inbox(tmp_path):
     return Inbox(tmp_path / "inbox")
@@ -104,7 +86,7 @@ def test_empty_and_hidden_raw_files_are_taken_in_once_too(spark, tmp_path):
         (tmp_path / "xml" / name).write_bytes(debate_file("", speech("Hello"))["content"])
         speeches = debates.stream_debate_ingest(spark, {"debate_files": str(tmp_path / "xml")}, str(tmp_path))
     assert tuples_of(speeches.select("path")) == [(".b.xml",), ("_a.xml",), ("c.xml",)]
-    quarantine = Store(spark, str(tmp_path / "stream_debate_ingest/passed_over")).rows("quarantine")
+    quarantine = Store(spark, str(tmp_path / "stream_debate_ingest")).rows("quarantine")
     assert tuples_of(quarantine.select("item", "reason")) == [("empty.xml", "blank")]
 
 
