@@ -1,8 +1,9 @@
 """Ways of getting the page texts out of one PDF, called inside Spark tasks.
 
 A reader takes a file's bytes and returns one string per page, or raises. The two built-in readers
-cover unencrypted files with plain or deflated page streams and Western fonts, and refuse the rest.
-For those, install pdfplumber or pypdf on all machines; they are then tried next.
+cover unencrypted files with plain or deflated page streams and Western fonts. They refuse the rest, and
+pages that draw form objects, rather than return a part of the text. For those, install pdfplumber or pypdf
+on all machines; they are then tried next.
 """
 
 import io
@@ -22,6 +23,7 @@ _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
 _XREF_SECTION = re.compile(rb"\s*(\d+) \d+\s+((?:\d{10} \d{5} [nf]\s+)*+)")
 _ONLY_DEFLATED = re.compile(rb"/Filter\s*(?:/FlateDecode\b|\[\s*/FlateDecode\s*\])")
 _OWN_CODES = re.compile(rb"/(Type0|Type3|Differences|MacRomanEncoding|ToUnicode)\b")
+_FORM = re.compile(rb"/Subtype\s*/Form\b")
 # In a page's content: the start of a literal string, a hexadecimal string, a comment, or an operator.
 _TOKEN = re.compile(rb"""\(|<[0-9A-Fa-f\s]*+>|%[^\r\n]*+|([A-Za-z'"]++)""")
 _BRACKET = re.compile(rb"\\.|[()]", re.DOTALL)
@@ -108,7 +110,7 @@ def _page_texts(pdf: bytes, offsets: dict[int, int]) -> list[str]:
     def pages_under(number: int, visited: set[int]) -> Iterator[str]:
         entries, _ = read_object(number)
         if b"/Kids" not in entries:
-            yield _shown_text(b"\n".join(read_object(part)[1] for part in listed(entries, b"/Contents")))
+            yield _shown_text(b"\n".join(read_object(part)[1] for part in listed(entries, b"/Contents")), has_forms)
         elif number in visited:
             raise ValueError("the page tree has a loop")
         else:
@@ -117,6 +119,7 @@ def _page_texts(pdf: bytes, offsets: dict[int, int]) -> list[str]:
                 yield from pages_under(kid, visited)
 
     _require_western_text(pdf, offsets)
+    has_forms = bool(_FORM.search(pdf))
     catalog, _ = read_object(_pointers(pdf[pdf.rindex(b"/Root") :], b"/Root")[0])
     return list(pages_under(_pointers(catalog, b"/Pages")[0], set()))
 
@@ -143,12 +146,14 @@ def _stream_end(pdf: bytes, entries: bytes, start: int) -> int:
     return end if pdf[end : end + 16].lstrip().startswith(b"endstream") else pdf.index(b"endstream", start)
 
 
-def _shown_text(content: bytes) -> str:
+def _shown_text(content: bytes, has_forms: bool) -> str:
     lines, strings, position = [], [], 0
     while token := _TOKEN.search(content, position):
         position = _literal_end(content, token.start()) if token[0] == b"(" else token.end()
         if token[1] in _SHOWING_OPERATORS:
             lines.append(b"".join(map(_string_bytes, strings)))
+        elif token[1] == b"Do" and has_forms:
+            raise ValueError("a page draws a form object, whose text only a PDF library can read")
         if token[1]:
             strings = []
         elif not token[0].startswith(b"%"):
