@@ -8,13 +8,16 @@ of the key, which gives them shuffles of their own, and a cheap first sort key f
 No side is forced into a broadcast: Spark broadcasts one only after checking its size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.functions.columns import quoted
 
+# :func:`lookup`, or another way to add the columns of one table to a second by some keys.
+Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def lookup(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", salt_nulls_by: Sequence[str] = ()
