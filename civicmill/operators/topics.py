@@ -1,30 +1,59 @@
 """Topics of texts in any mix of languages, by spherical k-means on TF-IDF vectors.
 
 Vectors and centroids are tables with a row per word, and an iteration is joins and aggregates of them. So every
-text and every word takes part at any size, and nothing is collected. Left alone, clustering would find the
-languages, which share no words; they are therefore told apart first, and each gets topics of its own.
+text and every word takes part at any size, and nothing is collected. The vectors are stored twice, in buckets of
+texts and in buckets of words, so that the joins move only memberships and centroids.
+
+Left alone, clustering would find the languages, which share no words; they are therefore told apart first, and each
+gets topics of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmill.operators.buckets import repeated_lookup
 from civicmill.operators.joins import having_key, lookup
 from civicmill.operators.ranking import top_k_per_group
 from civicmill.operators.sequences import number_rows
+from civicmill.session import run_together
 from civicmill.sources.scratch import materialize, materialize_measured
 
+MAX_ITERATIONS = 8
+
 _VOTES = 2
-_MAX_ITERATIONS = 8
+_WEIGHTS_PER_BUCKET = 4_000_000
 # The fit ends once no more than this share of the texts changes its topic, or no fewer than the time before.
 _SETTLED_SHARE = 0.02
 
 
+class Fit(NamedTuple):
+    """How a fit ended: the share of texts that its last iteration moved, and whether that counts as settled."""
+
+    iterations: int
+    moved_share: float
+    settled: bool
+
+
+class _Vectors(NamedTuple):
+    """Each adds the columns of a table, by text or by language and word, to every word's weight in every text."""
+
+    with_texts: Callable[[DataFrame], DataFrame]
+    with_words: Callable[[DataFrame], DataFrame]
+
+
 def find_topics(
-    texts: DataFrame, key: Sequence[str], k: int, seed: int, within: Sequence[str] = (), n_words: int = 10
-) -> tuple[DataFrame, DataFrame]:
-    """Sort texts, given as their ``words``, into up to ``k`` topics per language; return the texts and the topics.
+    texts: DataFrame,
+    key: Sequence[str],
+    k: int,
+    seed: int,
+    within: Sequence[str] = (),
+    n_words: int = 10,
+    max_iterations: int = MAX_ITERATIONS,
+) -> tuple[DataFrame, DataFrame, Fit]:
+    """Sort texts, given as their ``words``, into up to ``k`` topics per language; return texts, topics and the fit.
 
     A topic has a ``topic_no``, its ``language`` (named by a very common word), and its leading ``topic_words``
     with their ``word_weights``. In place of its words, a text gets the first three for its main topic, that
@@ -32,20 +61,29 @@ def find_topics(
 
     What the texts that agree in ``within`` have in common is taken out, so that topics divide each such group.
     """
+    if max_iterations < 1:
+        raise ValueError("the fit needs at least one iteration")
     texts = materialize(texts.withColumn("text_id", F.xxhash64(*key)))
     used = texts.select("text_id", F.xxhash64(F.lit(0), *within).alias("group"), F.explode("words").alias("word"))
     counts = materialize(used.groupBy("text_id", "group", "word").agg(F.count("*").alias("uses")))
     languages = detect_languages(counts)
-    vectors = materialize(_unit_vectors(lookup(counts, languages, ["text_id"]), languages))
+    weights = materialize(_unit_vectors(lookup(counts, languages, ["text_id"]), languages))
 
     # Texts with the same weightiest word start in the same topic.
     start = F.pmod(F.xxhash64(F.lit(seed), F.max(F.struct(F.round("weight", 9), "word")).word), k).cast("int")
-    members = vectors.groupBy("text_id", "language", "group").agg(start.alias("topic"))
-    members, counted = materialize_measured(members, texts=F.count("*"))
-    moved_before = counted["texts"] + 1
-    for _ in range(_MAX_ITERATIONS):
+    starts = weights.groupBy("text_id", "language", "group").agg(start.alias("topic"))
+    (members, counted), *joins = run_together(
+        texts.sparkSession,
+        lambda: materialize_measured(starts, texts=F.count("*")),
+        lambda: repeated_lookup(weights.drop("group"), ["text_id"], ["word"], _WEIGHTS_PER_BUCKET),
+        lambda: repeated_lookup(weights.drop("group"), ["language", "word"], ["text_id"], _WEIGHTS_PER_BUCKET),
+    )
+    vectors, moved_before = _Vectors(*joins), counted["texts"] + 1
+    for iteration in range(1, max_iterations + 1):
         members, measured = materialize_measured(_reassign(vectors, members, k), moved=F.count_if("moved"))
-        if not _SETTLED_SHARE * counted["texts"] < measured["moved"] < moved_before:
+        moved_share = measured["moved"] / max(counted["texts"], 1)
+        fit = Fit(iteration, moved_share, settled=moved_share <= _SETTLED_SHARE)
+        if fit.settled or measured["moved"] >= moved_before:
             break
         moved_before = measured["moved"]
 
@@ -57,7 +95,7 @@ def find_topics(
     placed = lookup(members, topics, ["language", "topic"]).withColumn("topic_mix", _topic_mix())
     share = F.array_max(F.map_values("topic_mix")).alias("topic_share")
     placed = placed.select("text_id", "language", "topic_no", share, "topic_words", "topic_mix")
-    return lookup(texts.drop("words"), placed, ["text_id"]).drop("text_id"), topics.drop("topic")
+    return lookup(texts.drop("words"), placed, ["text_id"]).drop("text_id"), topics.drop("topic"), fit
 
 
 def detect_languages(counts: DataFrame) -> DataFrame:
@@ -89,20 +127,20 @@ def _unit_vectors(counts: DataFrame, languages: DataFrame) -> DataFrame:
     return weighted.select("text_id", "language", "group", "word", (F.col("weight") / length).alias("weight"))
 
 
-def _centroids(vectors: DataFrame, members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+def _centroids(vectors: _Vectors, members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """The members with their centred memberships, and for each word the sums of its weights by those."""
     belongs = {name: (F.col("topic") == topic).cast("double") for topic, name in enumerate(_columns(k))}
     members = _centred(members.select("text_id", "language", "group", "topic").withColumns(belongs), k)
-    weighted = lookup(vectors, members.select("text_id", *_columns(k)), ["text_id"])
+    weighted = vectors.with_texts(members.select("text_id", *_columns(k)))
     return members, weighted.groupBy("language", "word").agg(*_each("sum(weight * {})", k))
 
 
-def _reassign(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _reassign(vectors: _Vectors, members: DataFrame, k: int) -> DataFrame:
     """Move each text to the topic whose centroid, without the text's own part, is closest."""
     members, centroids = _centroids(vectors, members, k)
     centroids = materialize(centroids)
     lengths = centroids.groupBy("language").agg(F.struct(*_each("sqrt(sum({0} * {0})) + 1e-9", k)).alias("length"))
-    products = lookup(vectors, centroids, ["language", "word"]).groupBy("text_id")
+    products = vectors.with_words(centroids).groupBy("text_id")
     products = products.agg(F.struct(*_each("sum(weight * {})", k)).alias("product"))
     compared = lookup(lookup(members, products, ["text_id"]), lengths, ["language"])
     compared = compared.select("text_id", "language", "group", "topic", *_each("(product.{0} - {0}) / length.{0}", k))
@@ -119,7 +157,7 @@ def _centred(rows: DataFrame, k: int) -> DataFrame:
     return lookup(rows, means, ["language", "group"]).select(*others, *_each("{0} - mean.{0}", k))
 
 
-def _leading_words(vectors: DataFrame, members: DataFrame, k: int, n_words: int) -> DataFrame:
+def _leading_words(vectors: _Vectors, members: DataFrame, k: int, n_words: int) -> DataFrame:
     """The weightiest words of each topic that has texts. Single letters, such as an apostrophe leaves, come last."""
     weights = F.posexplode(F.array(*_each("round({}, 9)", k))).alias("topic", "weight")
     weights = _centroids(vectors, members, k)[1].select("language", "word", weights)

@@ -12,8 +12,10 @@ from civicmill.operators.extraction import describe_failure, parse_documents, qu
 from civicmill.operators.joins import lookup
 from civicmill.plans.consultations.downloads import UNFINISHED_SUFFIX
 
+Readers = Sequence[str] | Mapping[str, Reader]
 
-def extract_document_text(files: DataFrame, readers: Sequence[str] | Mapping[str, Reader] = ()) -> DataFrame:
+
+def extract_document_text(files: DataFrame, readers: Readers = (), keep: Sequence[str] = ("path",)) -> DataFrame:
     """Each file's ``status``, ``n_pages`` and ``text``, with the ``method`` that read it or the ``error``.
 
     The readers, given by name or as a mapping of your own, are tried in order until one finds more than white space.
@@ -22,12 +24,12 @@ def extract_document_text(files: DataFrame, readers: Sequence[str] | Mapping[str
     if not isinstance(readers, Mapping):
         readers = {name: pdf_reader(name) for name in readers or available_readers()}
     parsed = parse_documents(
-        files, ["path"], ["content"], partial(_read_pdf, readers=readers), "pages array<string>, method string"
+        files, keep, ["content"], partial(_read_pdf, readers=readers), "pages array<string>, method string"
     )
     texts = parsed.withColumn("text", F.coalesce(join_text_parts("pages", strip_parts=False), F.lit("")))
     status = F.when(F.col("pages").isNull(), "unreadable").when(F.col("text") == "", "no_text").otherwise("ok")
     return texts.select(
-        "path", status.alias("status"), F.array_size("pages").alias("n_pages"), "text", "method", "error"
+        *keep, status.alias("status"), F.array_size("pages").alias("n_pages"), "text", "method", "error"
     )
 
 

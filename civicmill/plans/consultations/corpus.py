@@ -1,26 +1,18 @@
-"""The ten-column corpus of responses: as one lazy plan, or stage by stage with a stored table after each."""
+"""The ten-column corpus of responses as one lazy plan, and its export."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmill.operators.paging import select_result_pages
 from civicmill.operators.partitioning import sort_by
-from civicmill.operators.snapshots import unusable_pages
 from civicmill.plans.consultations import attachments, details, downloads, listings
 from civicmill.plans.consultations.details import DETAIL_FIELDS
 from civicmill.plans.consultations.listings import LINK_COLUMNS, LINK_KEY
-from civicmill.plans.outputs import JobOutput
-from civicmill.session import run_together
-from civicmill.sources.filesystem import SharedPath
-from civicmill.sources.scratch import materialize
-from civicmill.sources.sinks import add_empty_csvs, sink_csv, sink_table
+from civicmill.sources.sinks import add_empty_csvs, sink_csv
 from civicmill.sources.tables import Inputs, read_table
 
 RESPONSE_COLUMNS = [*LINK_COLUMNS, *DETAIL_FIELDS]
-STAGES = ("listings", "details", "downloads", "text", "export")
 
 _EXPORTED = ["name", "country", "feedback_url", "page", *DETAIL_FIELDS, "pdf_downloaded", "pdf_filename", "pdf_text"]
 
@@ -64,95 +56,3 @@ def export_runs(responses: DataFrame, pages: DataFrame, folder: str) -> None:
     columns = exported_columns(responses)
     sink_csv(sort_by(responses, LINK_KEY).select("run", *columns), folder, folder_by=["run"])
     add_empty_csvs(pages.select("run"), responses, folder, columns)
-
-
-class StagedCorpus:
-    """Builds the corpus in :data:`STAGES`. Each reads the table that the one before it stored.
-
-    The file ``progress`` names the last finished stage. Starting a stage sets it back to the one
-    before, so a half-written table, and the now stale tables after it, are never taken as finished.
-    """
-
-    def __init__(self, data: Inputs, output: JobOutput, readers: Sequence[str] = ()) -> None:
-        self.spark, self.data, self.output, self.readers = output.spark, data, output, readers
-        self._progress = SharedPath(self.spark, output.path("progress"))
-        self._tables: dict[str, DataFrame] = {}
-
-    def finished_stages(self) -> tuple[str, ...]:
-        last = self._progress.read_text() if self._progress.exists() else ""
-        return STAGES[: STAGES.index(last) + 1] if last in STAGES else ()
-
-    def run_remaining(self) -> None:
-        """Go on after the last finished stage; after a run that finished them all, start afresh."""
-        self.run(*STAGES[len(self.finished_stages()) :] or STAGES)
-
-    def run(self, *stages: str) -> None:
-        """Run consecutive stages. Their inputs do not depend on each other, and are all parsed at once."""
-        if unknown := set(stages).difference(STAGES):
-            raise ValueError(f"unknown stage {unknown.pop()!r}; the stages are {', '.join(STAGES)}")
-        earlier = STAGES[: STAGES.index(stages[0])]
-        if unfinished := earlier[len(self.finished_stages()) :]:
-            raise ValueError(f"the stage {stages[0]!r} needs the stage {unfinished[0]!r} to have finished")
-        self._progress.write_text(earlier[-1] if earlier else "")
-        steps = (self._find_links, self._add_details, self._add_downloads, self._add_text, lambda _: self._export())
-        for stage, parsed in zip(stages, run_together(self.spark, *[partial(self._parse, stage) for stage in stages])):
-            steps[STAGES.index(stage)](parsed)
-            self._progress.write_text(stage)
-
-    def table(self, stage: str) -> DataFrame:
-        """The table as it stood after a finished stage."""
-        return self._stored("text" if stage == "export" else stage)
-
-    def _stored(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(self.output.path(f"stages/{name}"))
-        return self._tables[name]
-
-    def _parse(self, stage: str) -> DataFrame | None:
-        """What a stage takes from the collected pages and files."""
-        match stage:
-            case "listings":
-                return materialize(listings.parse_listings(self._input("listing_pages")))
-            case "details":
-                return materialize(details.parse_response_pages(self._input("feedback_pages")))
-            case "downloads":
-                return self._input("download_polls")
-            case "text":
-                return materialize(attachments.extract_document_text(self._input("attachment_files"), self.readers))
-        return None
-
-    def _find_links(self, pages: DataFrame) -> None:
-        links = listings.link_rows(select_result_pages(pages, listings.ends_crawl()))
-        skipped = listings.failed_listings(self._input("listing_pages")).unionByName(listings.unparsed_listings(pages))
-        self._store("listings", links, skipped, crawls=pages.select("run").distinct())
-
-    def _add_details(self, pages: DataFrame) -> None:
-        responses = details.enrich_feedback(self.table("listings"), details.detail_rows(pages))
-        self._store("details", responses, unusable_pages(pages, "feedback_pages"))
-
-    def _add_downloads(self, polls: DataFrame) -> None:
-        self._store("downloads", downloads.with_download_status(self.table("details"), polls))
-
-    def _add_text(self, texts: DataFrame) -> None:
-        responses = attachments.attach_files(self.table("downloads"), texts, LINK_KEY)
-        self._store("text", responses, attachments.unreadable_files(texts))
-
-    def _export(self) -> None:
-        corpus = self.table("text")
-        run_together(
-            self.spark,
-            lambda: export_runs(corpus, self._stored("crawls"), self.output.path("runs")),
-            lambda: self.output.report_counts(
-                corpus, downloaded=F.col("pdf_downloaded"), with_text=F.col("pdf_text") != ""
-            ),
-        )
-
-    def _input(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data, name)
-
-    def _store(self, stage: str, table: DataFrame, skipped: DataFrame | None = None, **further: DataFrame) -> None:
-        tables = {stage: table, **further}
-        actions = [partial(sink_table, rows, self.output.path(f"stages/{name}")) for name, rows in tables.items()]
-        if skipped is not None:
-            actions.append(lambda: self.output.report_skipped(skipped, f"skipped/{stage}"))
-        self._tables.update(zip(tables, run_together(self.spark, *actions)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import HtmlElement, html_elements, resolve_link
-from civicmill.operators.joins import lookup
+from civicmill.operators.joins import Lookup, lookup
 from civicmill.operators.snapshots import current_pages, parse_snapshots
 
 DETAIL_FIELDS = ["feedback_reference", "user_type", "feedback_text"]
@@ -39,9 +39,9 @@ def extract_feedback_details(snapshots: DataFrame) -> DataFrame:
     return detail_rows(parse_response_pages(snapshots)).drop("fetched_at")
 
 
-def enrich_feedback(links: DataFrame, details: DataFrame) -> DataFrame:
+def enrich_feedback(links: DataFrame, details: DataFrame, join: Lookup = lookup) -> DataFrame:
     """Add the details to every link. A link whose page never loaded keeps its row, with empty details."""
-    return lookup(links, details.drop("fetched_at"), ["feedback_url"]).fillna("", DETAIL_FIELDS)
+    return join(links, details.drop("fetched_at"), ["feedback_url"]).fillna("", DETAIL_FIELDS)
 
 
 def edited_responses(snapshots: DataFrame) -> DataFrame:

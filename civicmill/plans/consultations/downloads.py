@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import latest_per_key
-from civicmill.operators.joins import lookup
+from civicmill.operators.joins import Lookup, lookup
 
 ATTEMPT_KEY = ["feedback_url", "clicked_at"]
 LAST_POLL = 20
@@ -35,9 +35,9 @@ def latest_downloads(polls: DataFrame) -> DataFrame:
     return latest_per_key(named, ["feedback_url"], ["clicked_at"]).drop("clicked_at")
 
 
-def with_download_status(responses: DataFrame, polls: DataFrame) -> DataFrame:
+def with_download_status(responses: DataFrame, polls: DataFrame, join: Lookup = lookup) -> DataFrame:
     """Replace ``attachment_url`` by ``pdf_downloaded`` and ``pdf_filename``. Without the link, no download counts."""
-    joined = lookup(responses, latest_downloads(polls), ["feedback_url"])
+    joined = join(responses, latest_downloads(polls), ["feedback_url"])
     file_name = F.when(F.col("attachment_url").isNotNull(), F.col("pdf_filename"))
     kept = [name for name in responses.columns if name != "attachment_url"]
     return joined.select(*kept, file_name.isNotNull().alias("pdf_downloaded"), file_name.alias("pdf_filename"))

@@ -1,5 +1,9 @@
-"""Entry points for the consultation tables. ``attachment_files`` and ``response_sheets`` may be raw folders."""
+"""Entry points for the consultation tables. ``attachment_files`` and ``response_sheets`` may be raw folders.
 
+Jobs that take a ``text_store`` extract only the attachments that this folder lacks, and add them to it.
+"""
+
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.joins import lookup
 from civicmill.operators.sets import union_batches
+from civicmill.operators.topics import MAX_ITERATIONS
 from civicmill.plans.consultations import (
     attachments,
     corpus,
@@ -20,6 +25,8 @@ from civicmill.plans.consultations import (
     user_types,
 )
 from civicmill.plans.consultations.sheets import ROW_KEY
+from civicmill.plans.consultations.stages import StagedCorpus
+from civicmill.plans.consultations.text_store import TextStore, read_texts
 from civicmill.plans.outputs import JobOutput
 from civicmill.session import run_together
 from civicmill.sources.scratch import materialize, materialize_measured
@@ -47,16 +54,38 @@ def completed_downloads(spark: SparkSession, data: Inputs) -> DataFrame:
     return downloads.completed_files(read_table(spark, data, "download_polls"))
 
 
-def attachment_texts(spark: SparkSession, data: Inputs, readers: Sequence[str] = ()) -> DataFrame:
+def attachment_texts(
+    spark: SparkSession, data: Inputs, readers: Sequence[str] = (), text_store: str | None = None
+) -> DataFrame:
     """Get the text out of every attachment, trying the readers in turn."""
-    texts = attachments.extract_document_text(read_table(spark, data, "attachment_files"), readers)
-    return texts.select("path", "status", "n_pages", "text")
+    return read_texts(spark, data, readers, text_store).select("path", "status", "n_pages", "text")
+
+
+def attachment_text_store(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    readers: Sequence[str] = (),
+    text_store: str | None = None,
+    loads_until: Sequence[dt.date | None] = (dt.date(2026, 3, 1), None, None),
+) -> DataFrame:
+    """Extend a stored table of attachment texts by the contents that it lacks; return one row for each content.
+
+    Each entry of ``loads_until`` is one load, of the files that landed before that day (None: of all files).
+    The store lies in ``text_store``, or else in the job's own folder.
+    """
+    output = JobOutput(spark, output_dir, "attachment_text_store")
+    store = TextStore(spark, text_store or output.path("store"))
+    loads = [store.load(data, readers, day) for day in loads_until]
+    output.report({"loads": [load.figures for load in loads]})
+    output.report_skipped(attachments.unreadable_files(store.texts_of(loads[-1].digests if loads else store.paths())))
+    return store.contents()
 
 
 def consultation_responses(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store the listed responses, add the details from their pages, and write each crawl as CSV."""
     output = JobOutput(spark, output_dir, "consultation_responses")
-    staged = corpus.StagedCorpus(data, output)
+    staged = StagedCorpus(data, output)
     staged.run("listings", "details")
     responses = staged.table("details").select(*corpus.RESPONSE_COLUMNS)
     corpus.export_runs(responses, read_table(spark, data, "listing_pages"), output.path("runs"))
@@ -69,12 +98,14 @@ def consultation_corpus(
     output_dir: str | None = None,
     stage: str | None = None,
     readers: Sequence[str] = (),
+    text_store: str | None = None,
 ) -> DataFrame:
     """Build the full corpus of responses with their attachments' text, resuming a run that stopped.
 
+    A finished stage whose input has changed since is run again, with all later ones.
     With ``stage`` (listings, details, downloads, text or export), run only that one and return its table.
     """
-    staged = corpus.StagedCorpus(data, JobOutput(spark, output_dir, "consultation_corpus"), readers)
+    staged = StagedCorpus(data, JobOutput(spark, output_dir, "consultation_corpus"), readers, text_store)
     if stage:
         staged.run(stage)
     else:
@@ -85,7 +116,7 @@ def consultation_corpus(
 def response_sheet_rows(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store the records of all sheets as one typed table; report the sheets that had to be rejected."""
     output = JobOutput(spark, output_dir, "response_sheets")
-    records = materialize(_sheet_records(spark, data))
+    records = materialize(sheets.read_sheets(spark, data))
     stored, _ = run_together(
         spark,
         lambda: sink_table(sheets.typed_rows(records), output.path("rows")),
@@ -97,7 +128,7 @@ def response_sheet_rows(spark: SparkSession, data: Inputs, output_dir: str | Non
 def consultation_attachment_status(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Write working copies of the sheets that say whether, and as which file, each response's PDF was downloaded."""
     output = JobOutput(spark, output_dir, "attachment_status")
-    records = sheets.with_fields(_sheet_records(spark, data), "name", "feedback_url")
+    records = sheets.with_fields(sheets.read_sheets(spark, data), "name", "feedback_url")
     pages = feedback_details(spark, data).select("feedback_url", "attachment_url")
     with_file = downloads.with_download_status(pages, read_table(spark, data, "download_polls")).where("pdf_downloaded")
     updated = lookup(records, with_file, ["feedback_url"], salt_nulls_by=ROW_KEY)
@@ -114,12 +145,16 @@ def consultation_attachment_status(spark: SparkSession, data: Inputs, output_dir
 
 
 def consultation_attachment_text(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, readers: Sequence[str] = ()
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    readers: Sequence[str] = (),
+    text_store: str | None = None,
 ) -> DataFrame:
     """Write working copies of the sheets with the text of the PDF that each record names."""
     output = JobOutput(spark, output_dir, "attachment_text")
-    texts = materialize(attachments.extract_document_text(read_table(spark, data, "attachment_files"), readers))
-    records = sheets.with_fields(_sheet_records(spark, data), "name", "pdf_filename")
+    texts = materialize(read_texts(spark, data, readers, text_store))
+    records = sheets.with_fields(sheets.read_sheets(spark, data), "name", "pdf_filename")
     updated = materialize(attachments.attach_files(records, texts, ROW_KEY))
     _publish_sheets(
         updated,
@@ -133,7 +168,7 @@ def consultation_attachment_text(
 
 def attachment_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Check the attachment folder against the downloads and sheets, to find lost, unfinished and stray files."""
-    in_sheets = sheets.typed_rows(_sheet_records(spark, data)).selectExpr("pdf_filename AS file_name", "feedback_url")
+    in_sheets = sheets.typed_rows(sheets.read_sheets(spark, data)).selectExpr("pdf_filename AS file_name", "feedback_url")
     mentions = union_batches(in_sheets, completed_downloads(spark, data).select("file_name", "feedback_url"))
     return attachments.reconcile(read_table(spark, data, "attachment_files"), mentions)
 
@@ -150,7 +185,7 @@ def repeat_respondents(spark: SparkSession, data: Inputs, min_initiatives: int =
 
 def approx_respondent_reach(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate the distinct respondents of crawls and sheets together, per country and overall."""
-    sources = (feedback_links(spark, data), sheets.typed_rows(_sheet_records(spark, data)))
+    sources = (feedback_links(spark, data), sheets.typed_rows(sheets.read_sheets(spark, data)))
     return respondents.estimated_reach(union_batches(*[rows.select("name", "country") for rows in sources]))
 
 
@@ -160,12 +195,18 @@ def consultation_key_terms(spark: SparkSession, data: Inputs, k: int = 10) -> Da
 
 
 def consultation_themes(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, n_themes: int = 20, seed: int = 42
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    n_themes: int = 20,
+    seed: int = 42,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Sort each consultation's responses into themes and store them; return who raises which theme."""
-    themed = themes.assign_themes(_distinct_corpus(spark, data), n_themes, seed)
-    stored = sink_table(themed, JobOutput(spark, output_dir, "consultation_themes").path("responses"))
-    return themes.themes_by_user_type(stored)
+    output = JobOutput(spark, output_dir, "consultation_themes")
+    themed, fit = themes.assign_themes(_distinct_corpus(spark, data), n_themes, seed, max_iterations)
+    output.report(fit._asdict())
+    return themes.themes_by_user_type(sink_table(themed, output.path("responses")))
 
 
 def respondent_type_model(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -197,10 +238,6 @@ def _distinct_corpus(spark: SparkSession, data: Inputs) -> DataFrame:
     return corpus.read_corpus(spark, data, terms.distinct_responses(corpus.read_links(spark, data)))
 
 
-def _sheet_records(spark: SparkSession, data: Inputs) -> DataFrame:
-    return sheets.sheet_records(read_table(spark, data, "response_sheets"))
-
-
 def _publish_sheets(
     records: DataFrame,
     output: JobOutput,

@@ -2,14 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.delimited import csv_record, csv_records, quotes_are_closed
+from civicmill.operators.csv_blocks import BLOCK_SIZE, cut_into_blocks, split_records
 from civicmill.operators.extraction import quarantine_failures
+from civicmill.operators.joins import lookup
 from civicmill.operators.partitioning import spread
 from civicmill.operators.projections import with_evaluated
 from civicmill.sources.documents import sink_lines
+from civicmill.sources.folders import list_files, read_line_blocks, read_listed
+from civicmill.sources.scratch import materialize
+from civicmill.sources.tables import Inputs, as_table, raw_folder, read_table
 
 ROW_KEY = ["path", "row_no"]
 REQUIRED_COLUMNS = ["name", "feedback_url"]
@@ -25,6 +30,23 @@ SHEET_COLUMNS = [
     "pdf_filename",
 ]
 
+_ONE_TASK_BYTES = 4 << 20
+
+
+def read_sheets(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The :func:`sheet_records` of the inputs. A large sheet is parsed by many tasks, and a large file never read whole."""
+    if folder := raw_folder(data, "response_sheets"):
+        sheets, is_large = list_files(spark, folder, recursive=True), F.zeroifnull("size") > _ONE_TASK_BYTES
+        records = sheet_records(as_table(read_listed(sheets.where(~is_large), folder), "response_sheets"))
+    else:
+        sheets = read_table(spark, data, "response_sheets")
+        is_large = F.zeroifnull(F.octet_length("content")) > _ONE_TASK_BYTES
+        records = sheet_records(sheets.where(~is_large))
+    if (large := sheets.where(is_large)).isEmpty():
+        return records
+    blocks = read_line_blocks(large, folder, BLOCK_SIZE) if folder else cut_into_blocks(large, BLOCK_SIZE)
+    return records.unionByName(block_records(blocks))
+
 
 def sheet_records(sheets: DataFrame) -> DataFrame:
     """One row per record of each sheet, with its ``fields`` and the sheet's ``header``, which is itself row 0.
@@ -34,19 +56,18 @@ def sheet_records(sheets: DataFrame) -> DataFrame:
     content = F.col("content")
     split = with_evaluated(spread(sheets.select("path", "content")), "records", csv_records(content))
     header = F.get("records", 0)
-    lacking = F.array_except(F.lit(REQUIRED_COLUMNS), header)
-    error = (
-        F.when(~quotes_are_closed(content), "a quoted field is never closed")
-        .when(header.isNull(), "the sheet has no header")
-        .when(F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, " and ")))
-        .when(
-            F.exists("records", lambda fields: F.size(fields) > F.size(header)),
-            "a record has more fields than the header",
-        )
-    )
-    checked = split.select("path", "records", header.alias("header"), error.alias("error"))
-    accepted = F.when(F.col("error").isNull(), F.col("records"))
-    return checked.select("path", "header", "error", F.posexplode_outer(accepted).alias("row_no", "fields"))
+    error = _rejection(quotes_are_closed(content), header, _most_fields())
+    return _record_rows(split.withColumns({"header": header, "error": error, "first_no": F.lit(0)}))
+
+
+def block_records(blocks: DataFrame) -> DataFrame:
+    """The same rows as :func:`sheet_records` gives, for sheets that come as blocks of lines."""
+    chunks = split_records(blocks, csv_records)
+    header = F.min_by(F.get("records", 0), F.when(F.col("n_records") > 0, F.col("first_no")))
+    error = _rejection(F.bool_and("closed"), header, F.max(_most_fields()))
+    verdicts = materialize(chunks.groupBy("path").agg(header.alias("header"), error.alias("error")))
+    chunks = lookup(chunks.where("n_records > 0"), verdicts.where("error IS NULL"), ["path"], "inner")
+    return _record_rows(chunks.unionByName(verdicts.dropna(subset="error"), allowMissingColumns=True))
 
 
 def field(name: str) -> Column:
@@ -100,3 +121,23 @@ def rewrite_sheets(records: DataFrame, folder: str, values: Mapping[str, Column]
     fields = F.when(F.col("row_no") == 0, header).otherwise(F.transform(header, updated))
     lines = records.dropna(subset="row_no").select(*ROW_KEY, csv_record(fields).alias("line"))
     return sink_lines(lines, folder, "path", "row_no", "line")
+
+
+def _most_fields() -> Column:
+    return F.array_max(F.transform("records", lambda fields: F.size(fields)))
+
+
+def _rejection(closed: Column, header: Column, most_fields: Column) -> Column:
+    lacking = F.array_except(F.lit(REQUIRED_COLUMNS), header)
+    return (
+        F.when(~closed, "a quoted field is never closed")
+        .when(header.isNull(), "the sheet has no header")
+        .when(F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, " and ")))
+        .when(most_fields > F.size(header), "a record has more fields than the header")
+    )
+
+
+def _record_rows(chunks: DataFrame) -> DataFrame:
+    accepted = F.posexplode_outer(F.when(F.col("error").isNull(), F.col("records"))).alias("place", "fields")
+    rows = chunks.select("path", "header", "error", "first_no", accepted)
+    return rows.selectExpr("path", "header", "error", "int(first_no + place) AS row_no", "fields")

@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import share_of_total
 from civicmill.operators.joins import lookup
-from civicmill.operators.topics import find_topics
+from civicmill.operators.topics import MAX_ITERATIONS, Fit, find_topics
 from civicmill.plans.consultations.terms import RESPONSE_KEY, response_words
 from civicmill.sources.scratch import materialize
 
 
-def assign_themes(responses: DataFrame, n_themes: int = 20, seed: int = 42) -> DataFrame:
-    """Every response with its ``language``, its ``theme_no`` and the ``theme_words``; null if it has no words.
+def assign_themes(
+    responses: DataFrame, n_themes: int = 20, seed: int = 42, max_iterations: int = MAX_ITERATIONS
+) -> tuple[DataFrame, Fit]:
+    """Every response with its ``language``, ``theme_no`` and ``theme_words`` (null without words); how the fit ended.
 
     What the responses to one consultation share is its subject, and is taken out. The themes are thus
     the concerns that set its responses apart.
     """
     texts = materialize(responses.select(*RESPONSE_KEY, "user_type", "first_listing", response_words().alias("words")))
-    themed, _ = find_topics(texts.where("first_listing"), ["feedback_url"], n_themes, seed, within=["run"])
+    themed, _, fit = find_topics(
+        texts.where("first_listing"), ["feedback_url"], n_themes, seed, within=["run"], max_iterations=max_iterations
+    )
     themed = themed.selectExpr("feedback_url", "language", "topic_no AS theme_no", "topic_words AS theme_words")
-    return lookup(texts.select(*RESPONSE_KEY, "user_type"), themed, ["feedback_url"])
+    return lookup(texts.select(*RESPONSE_KEY, "user_type"), themed, ["feedback_url"]), fit
 
 
 def themes_by_user_type(themed: DataFrame) -> DataFrame:

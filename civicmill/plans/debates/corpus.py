@@ -13,6 +13,7 @@ from civicmill.plans.debates.records import decode_payloads, extract_interventio
 from civicmill.plans.outputs import JobOutput
 from civicmill.sources.documents import sink_documents
 from civicmill.sources.scratch import materialize
+from civicmill.sources.single_files import sink_csv_file
 from civicmill.sources.sinks import sink_csv_bom
 from civicmill.sources.store import Store
 
@@ -72,9 +73,12 @@ def compose_documents(corpus: DataFrame) -> DataFrame:
     return corpus.select("urn", F.concat_ws("\n", *lines).alias("heading"), body.alias("body"))
 
 
-def export_csv(corpus: DataFrame, output: JobOutput) -> None:
-    """Write the corpus for spreadsheets, in the order of its numbers."""
-    sink_csv_bom(corpus.orderBy("number").select(*CSV_HEADERS).toDF(*CSV_HEADERS.values()), output.path("speeches"))
+def export_csv(corpus: DataFrame, output: JobOutput, file_name: str | None = None) -> None:
+    """Write the corpus for spreadsheets, in the order of its numbers: as the folder ``speeches``, or as one file."""
+    if file_name:
+        sink_csv_file(corpus, output.path(file_name), ["number"], CSV_HEADERS, for_spreadsheets=True)
+    else:
+        sink_csv_bom(corpus.orderBy("number").select(*CSV_HEADERS).toDF(*CSV_HEADERS.values()), output.path("speeches"))
 
 
 def export_texts(corpus: DataFrame, output: JobOutput, folder: str, with_documents: bool = False) -> DataFrame:

@@ -37,10 +37,12 @@ def debate_corpus(
     output_dir: str | None = None,
     numbering: Numbering = Numbering(),
     pdfs: bool = False,
+    csv_file: str | None = None,
 ) -> DataFrame:
     """Give every speech a URN and export the corpus as CSV and as one document per speech; report skipped files.
 
     Each run puts its documents into a new folder, which its manifest names, so none of an earlier run is among them.
+    The CSV is a folder of parts, or the one file ``csv_file`` in the job's folder.
     """
     output = JobOutput(spark, output_dir, "debate_corpus")
     decoded = materialize(records.read_files(spark, data))
@@ -50,7 +52,7 @@ def debate_corpus(
     run_together(
         spark,
         lambda: output.report_counts(export(numbered, output, folder), failed_documents=F.isnotnull("error")),
-        lambda: corpus.export_csv(numbered, output),
+        lambda: corpus.export_csv(numbered, output, csv_file),
         lambda: output.report_skipped(records.skipped_files(decoded)),
     )
     return numbered.select(*CSV_HEADERS)
@@ -148,12 +150,19 @@ def approx_frequent_phrases(
 
 
 def debate_topics(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, k: int = 20, seed: int = 42
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    k: int = 20,
+    seed: int = 42,
+    max_iterations: int = topics.MAX_ITERATIONS,
 ) -> DataFrame:
     """Find up to ``k`` topics per language and store their leading words; return every speech's mix and main topic."""
     tokenized = read_speeches(spark, data).select(*SPEECH_KEY, "lg", words("text").alias("words"))
-    speeches, found = topics.find_topics(tokenized, SPEECH_KEY, k, seed)
-    sink_table(found, JobOutput(spark, output_dir, "debate_topics").path("topics"))
+    speeches, found, fit = topics.find_topics(tokenized, SPEECH_KEY, k, seed, max_iterations=max_iterations)
+    output = JobOutput(spark, output_dir, "debate_topics")
+    sink_table(found, output.path("topics"))
+    output.report(fit._asdict())
     return speeches
 
 

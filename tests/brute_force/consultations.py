@@ -1,5 +1,6 @@
 import codecs
 import csv
+import hashlib
 import io
 import math
 import re
@@ -155,6 +156,18 @@ def attachment_texts(folder):
     return rows
 
 
+def attachment_text_store(folder):
+    return [
+        min(files, key=lambda file: file["path"])
+        | {
+            "sha256": hashlib.sha256(content).hexdigest(),
+            "load_no": 1 if any(str(file["modified_at"]) < "2026-03-01" for file in files) else 2,
+            "n_files": len(files),
+        }
+        for content, files in grouped(attachment_texts(folder), "content").items()
+    ]
+
+
 def _with_texts(folder, rows):
     texts = {file["path"]: file["text"] for file in attachment_texts(folder)}
     return [row | {"pdf_text": texts.get(row["pdf_filename"], "")} for row in rows]

@@ -202,6 +202,8 @@ def test_themes_recover_planted_concerns_across_subjects_and_languages(spark, tm
 
     summary = rows_of(jobs.consultation_themes(spark, data, str(tmp_path), n_themes=8))
     assert sum(row["n_responses"] for row in summary) == 240
+    fit = json.loads((tmp_path / "consultation_themes/summary.json").read_text())
+    assert 1 <= fit["iterations"] <= 8 and fit["settled"] == (fit["moved_share"] <= 0.02)
     concerns = dict(zip(user_types, zip(*languages.values())))
     fitting = [
         row for row in summary if row["theme_no"] and row["theme_words"][0].startswith(concerns[row["user_type"]])
