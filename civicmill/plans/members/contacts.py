@@ -1,14 +1,18 @@
 """Finding each member's profile page, and the office address published on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import html_elements
 from civicmill.functions.names import name_slug, profile_url
+from civicmill.operators.extraction import parse_failures
 from civicmill.operators.joins import lookup
 from civicmill.operators.projections import with_evaluated
 from civicmill.operators.snapshots import current_pages, parse_snapshots
-from civicmill.plans.members.lists import MEMBER_KEY
+from civicmill.plans.members.lists import MEMBER_KEY, parse_lists, skipped_lists
+from civicmill.session import run_together
+from civicmill.sources.scratch import materialize
+from civicmill.sources.tables import Inputs, read_table
 
 PROFILE_BASE_URL = "https://parliament.example/meps/en"
 
@@ -19,10 +23,33 @@ def with_profile_urls(members: DataFrame, base_url: str = PROFILE_BASE_URL) -> D
     return named.withColumn("profile_url", profile_url(base_url, "member_id", "url_name"))
 
 
+def parse_profiles(snapshots: DataFrame) -> DataFrame:
+    """Each ``url``'s current page: whether it ``has_link`` for e-mail, that link's usable ``href``, or an ``error``."""
+    return current_pages(parse_snapshots(snapshots, _read_profile, "href string, has_link boolean"))
+
+
+def parse_lists_and_profiles(spark: SparkSession, data: Inputs) -> list[DataFrame]:
+    """The parsed member lists and the parsed profile pages of the inputs, both stored."""
+    return run_together(
+        spark,
+        lambda: materialize(parse_lists(read_table(spark, data, "member_feeds"))),
+        lambda: materialize(parse_profiles(read_table(spark, data, "profile_pages"))),
+    )
+
+
+def unread_inputs(feeds: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The quarantine rows for unreadable lists, and for profile pages that loaded but could not be parsed."""
+    return skipped_lists(feeds).unionByName(parse_failures(profiles, "profile_pages", F.col("url")))
+
+
+def contact_emails(profiles: DataFrame) -> DataFrame:
+    """The ``email``, or null, of each parsed page by its ``profile_url``."""
+    return profiles.select(F.col("url").alias("profile_url"), F.replace("href", F.lit("mailto:")).alias("email"))
+
+
 def extract_contact_email(snapshots: DataFrame) -> DataFrame:
     """One row per ``profile_url`` with the ``email`` on its current page, or null."""
-    pages = current_pages(parse_snapshots(snapshots, _read_profile, "href string"))
-    return pages.select(F.col("url").alias("profile_url"), F.replace("href", F.lit("mailto:")).alias("email"))
+    return contact_emails(parse_profiles(snapshots))
 
 
 def enrich_contacts(members: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -32,5 +59,5 @@ def enrich_contacts(members: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def _read_profile(_url: str, page: str) -> dict:
     links = (element.attributes() for element in html_elements(page) if element.tag == "a")
-    addresses = (link.get("href", "") for link in links if "link_email" in link.get("class", "").split())
-    return {"href": next((href for href in addresses if href.startswith("mailto:")), None)}
+    addresses = [link.get("href", "") for link in links if "link_email" in link.get("class", "").split()]
+    return {"href": next((href for href in addresses if href.startswith("mailto:")), None), "has_link": bool(addresses)}

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import latest_per_key
-from civicmill.plans.members import contacts, history, lists
+from civicmill.plans.members import contacts, gaps, history, lists
 from civicmill.plans.members.contacts import PROFILE_BASE_URL
 from civicmill.plans.members.lists import LIST_FIELDS, MEMBER_KEY
 from civicmill.plans.outputs import JobOutput
 from civicmill.session import run_together
 from civicmill.sources.scratch import materialize
+from civicmill.sources.single_files import sink_csv_file
 from civicmill.sources.sinks import sink_csv, sink_table
 from civicmill.sources.store import Store
 from civicmill.sources.tables import Inputs, read_table
@@ -37,29 +38,48 @@ def member_profile_urls(spark: SparkSession, data: Inputs, base_url: str = PROFI
 
 
 def member_directory(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, base_url: str = PROFILE_BASE_URL
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    base_url: str = PROFILE_BASE_URL,
+    csv_file: str | None = None,
 ) -> DataFrame:
-    """Write every listed member with the office e-mail on their profile page as CSV; report how many have one."""
+    """Write every listed member with the office e-mail on their profile page as CSV; report how many have one.
+
+    The CSV is a folder of parts, or the one file ``csv_file`` in the job's folder.
+    """
     output = JobOutput(spark, output_dir, "member_directory")
-    parsed = materialize(lists.parse_lists(read_table(spark, data, "member_feeds")))
-    members = contacts.with_profile_urls(lists.member_rows(parsed), base_url)
-    emails = contacts.extract_contact_email(read_table(spark, data, "profile_pages"))
-    directory = materialize(contacts.enrich_contacts(members, emails).drop("profile_url"))
+    feeds, profiles = contacts.parse_lists_and_profiles(spark, data)
+    members = contacts.with_profile_urls(lists.member_rows(feeds), base_url)
+    directory = materialize(contacts.enrich_contacts(members, contacts.contact_emails(profiles)).drop("profile_url"))
 
     def export() -> None:
         headers = {**LIST_FIELDS, "listed_id": LIST_FIELDS["member_id"], "url_name": "urlName"}
         sheet = lists.with_further_columns(directory.drop("member_id").withColumnsRenamed(headers))
-        sink_csv(sheet, output.path("members"))
+        if csv_file:
+            sink_csv_file(sheet, output.path(csv_file), MEMBER_KEY)
+        else:
+            sink_csv(sheet, output.path("members"))
 
     run_together(
         spark,
         export,
-        lambda: output.report_skipped(lists.skipped_lists(parsed)),
+        lambda: output.report_skipped(contacts.unread_inputs(feeds, profiles)),
         lambda: output.report_counts(directory, with_email=F.col("email").isNotNull()),
     )
     return directory.select(*MEMBER_KEY, *LIST_FIELDS, "url_name", "email")
 
 
+def member_email_gaps(
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, base_url: str = PROFILE_BASE_URL
+) -> DataFrame:
+    """Say for every listed member without an office e-mail why it is missing, and where else their page may lie."""
+    feeds, profiles = contacts.parse_lists_and_profiles(spark, data)
+    JobOutput(spark, output_dir, "member_email_gaps").report_skipped(contacts.unread_inputs(feeds, profiles))
+    members = contacts.with_profile_urls(lists.member_rows(feeds), base_url)
+    return gaps.email_gaps(members, profiles, read_table(spark, data, "profile_pages"), base_url)
+
+
 def member_history(
     spark: SparkSession,
     data: Inputs,

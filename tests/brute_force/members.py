@@ -92,3 +92,28 @@ def member_group_switches(folder):
         counts = {"n_switches": len(alike), "n_members": len({row["member_id"] for row in alike})}
         rows.append(alike[0] | counts | {"first_seen": moments[0], "last_seen": moments[-1]})
     return rows
+
+
+def member_email_gaps(folder):
+    snapshots, rows = read_rows(folder, "profile_pages"), []
+    tried, pages = grouped(snapshots, "url"), current_pages(snapshots)
+    loaded = sorted((row for row in snapshots if row["html"] is not None), key=lambda row: row["url"])
+    for member in (member for member in member_directory(folder) if member["email"] is None):
+        url, prefix = member["profile_url"], f"https://parliament.example/meps/en/{member['member_id']}/"
+        links = html_root(pages.get(url, "")).iter("a")
+        reasons = {
+            "no_id": member["member_id"] is None,
+            "no_url_name": url is None,
+            "not_fetched": not tried[url],
+            "load_failed": url not in pages,
+            "unusable_link": any("link_email" in link.get("class", "").split() for link in links),
+            "no_link": True,
+        }
+        others = [row for row in loaded if row["url"].startswith(prefix) and row["url"] != url]
+        found = {
+            "reason": next(filter(reasons.get, reasons)),
+            "last_fetched_at": max((row["fetched_at"] for row in tried[url]), default=None),
+            "other_url": max(others, key=lambda row: row["fetched_at"])["url"] if others else None,
+        }
+        rows.append(member | found)
+    return rows

@@ -4,9 +4,9 @@ import json
 
 from civicmill.plans.members import jobs
 from tests.brute_force import members as expected
-from tests.builders import member, member_feed
+from tests.builders import member, member_feed, moment, snapshot
 from tests.helpers import assert_same_rows, csv_rows, tuples_of, write_tables
-from tests.odd_rows import MEMBER_FEEDS
+from tests.odd_rows import MEMBER_FEEDS, PROFILES
 
 
 def test_the_directory_is_written_with_all_list_fields(spark, odd_data, tmp_path):
@@ -52,3 +52,34 @@ def test_history_ignores_the_order_and_repetition_of_lists(spark, odd_data, tmp_
         data = write_tables(tmp_path / f"data-{number}", member_feeds=[MEMBER_FEEDS[place] for place in places])
         history = jobs.member_history(spark, data, str(tmp_path), loads_until=[None])
     assert_same_rows(history, expected.member_history(odd_data))
+
+
+def test_every_gap_has_its_reason_and_pages_that_cannot_be_parsed_are_reported(spark, tmp_path):
+    def page(member_id, html, name="ANA_VERD", fetched="2026-01-10"):
+        return snapshot(f"{PROFILES}/{member_id}/{name}/home", html, fetched)
+
+    # A character reference too long to be read as a number.
+    fatal = f'<a class="link_email" href="&#{"9" * 5000};">'
+    pages = [
+        *[page(3, None), page(4, "<a class=link_email>"), page(4, None, fetched="2026-02-01"), page(5, ""), page(6, fatal)],
+        page(7, "<a class=link_email href=mailto:a@parliament.example>"),
+        *[page(1, "", "B"), page(1, "", "A"), page(1, None, "C", "2026-03-01"), page("01", "", "D", "2026-03-01")],
+        *[page(5, "", "OLD", "2025-01-01"), page(5, "", "OLDER", "2024-01-01"), page(20, "")],
+    ]
+    listed = member_feed(1, "2026-01-01", member("x"), member(1, "Ana"), *map(member, (2, 3, 4, 5, 5, 6, 7)))
+    data = write_tables(tmp_path, member_feeds=[listed], profile_pages=pages * 2)
+    gaps = jobs.member_email_gaps(spark, data, str(tmp_path)).orderBy("member_no")
+    assert [tuple(row)[-3:] for row in gaps.collect()] == [
+        ("no_id", None, None),
+        ("no_url_name", None, f"{PROFILES}/1/A/home"),
+        ("not_fetched", None, None),
+        ("load_failed", moment("2026-01-10"), None),
+        ("unusable_link", moment("2026-02-01"), None),
+        *[("no_link", moment("2026-01-10"), f"{PROFILES}/5/OLD/home")] * 2,
+        ("no_link", moment("2026-01-10"), None),
+    ]
+    jobs.member_directory(spark, data, str(tmp_path), csv_file="all.csv")
+    assert len((tmp_path / "member_directory/all.csv").read_text().splitlines()) == 10
+    for job in ("member_email_gaps", "member_directory"):
+        [row] = csv_rows(tmp_path / job / "skipped")
+        assert (row["item"], row["reason"]) == (f"{PROFILES}/6/ANA_VERD/home", "malformed") and "Error" in row["message"]
