@@ -1,5 +1,6 @@
 """Finding, for each text of one collection, the texts of another that are closest in wording."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -7,29 +8,59 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.joins import having_key, lacking_key, lookup
 from civicmill.operators.ranking import top_k_per_group
+from civicmill.operators.sets import union_batches
 from civicmill.sources.scratch import materialize, materialize_measured
 
+logger = logging.getLogger("civicmill")
+
 _TEXTS_PER_BLOCK = 512
+_DEEPER, _WIDER = 8, 2
 # Far above any rounding error, so that a possible tie never counts as ruled out.
 _MARGIN = 1e-6
 
 
 def closest_by_wording(
-    queries: DataFrame, targets: DataFrame, k: int, targets_per_word: int = 128, candidates: int = 60
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    min_share: float = 1.0,
+    targets_per_word: int = 128,
+    candidates: int = 60,
+    deepenings: int = 2,
 ) -> DataFrame:
     """For each ``query``, the ``k`` ``target`` texts with the highest positive cosine of TF-IDF weights, ties by name.
 
     Both tables have a ``name`` and ``words``; all rows of a name are one text. In a first pass, every word of a
     query proposes the ``targets_per_word`` in which it weighs most, and the ``candidates`` with the most weight
-    proposed are compared in full. A query for which that does not rule out all other targets is then compared
-    with every target. So the two sizes affect only the work: the choice and each ``similarity`` are exact.
+    proposed are compared in full. A query is done once a bound on all other targets proves that its similarities sum
+    to at least ``min_share`` of the best possible sum. For the rest the lists are deepened, up to ``deepenings`` times,
+    and only what is unproven even then is compared with every target.
+
+    Each ``similarity`` is exact. With a ``min_share`` of 1 the choice is too, and the sizes affect only the work.
     """
     texts = queries.withColumn("is_query", F.lit(True)).unionByName(targets.withColumn("is_query", F.lit(False)))
     vectors = _unit_vectors(texts, ["is_query", "name"])
     asked = vectors.where("is_query").selectExpr("name AS query", "word", "weight AS query_weight")
     offered = vectors.where("NOT is_query").selectExpr("name AS target", "word", "weight")
-    depth, width = max(targets_per_word, k), max(candidates, k)
+    proven, still_asked = [], asked
+    for level in range(deepenings + 1):
+        depth, width = max(targets_per_word, k) * _DEEPER**level, max(candidates, k) * _WIDER**level
+        found, bounds = _propose(still_asked, offered, k, depth, width)
+        unproven, counted = materialize_measured(_unproven(found, bounds, k, min_share), queries=F.count("*"))
+        logger.info("lists of %d texts a word leave %d queries unproven", depth, counted["queries"])
+        if not counted["queries"]:
+            return union_batches(*proven, found)
+        proven.append(lacking_key(found, unproven, ["query"]))
+        still_asked = having_key(asked, unproven, ["query"])
+    return union_batches(*proven, _best_of_all(still_asked, counted["queries"], offered, k))
+
+
+def _propose(asked: DataFrame, offered: DataFrame, k: int, depth: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """Each query's best ``k`` among its candidates, and a ``bound`` on the similarity of any other target.
 
+    Such a target was proposed with at most the runner-up's sum, and weighs at most the cut-off in each word that
+    did not propose it. If none of a query's words was cut off, its proposed sums were already exact: it has no bound.
+    """
     # Each list has one more entry than is used, which bounds all that were left out.
     heaviest = materialize(top_k_per_group(offered, ["word"], [F.round("weight", 12).desc(), "target"], depth + 1))
     champions = heaviest.where(f"sort_order <= {depth}").drop("sort_order")
@@ -37,13 +68,10 @@ def closest_by_wording(
     pairs = proposed.where(f"sort_order <= {width}").select("query", "target")
     found = materialize(_best(lookup(offered.join(pairs, "target"), asked, ["query", "word"], "inner"), k))
 
-    cut_offs, runners_up = heaviest.where(f"sort_order > {depth}"), proposed.where(f"sort_order > {width}")
-    unproven = _unproven(asked, cut_offs, runners_up, found.where(f"sort_order = {k}"))
-    unproven, counted = materialize_measured(unproven, queries=F.count("*"))
-    if not counted["queries"]:
-        return found
-    rescored = _best_of_all(having_key(asked, unproven, ["query"]), counted["queries"], offered, k)
-    return lacking_key(found, unproven, ["query"]).unionByName(rescored)
+    cut = lookup(asked, heaviest.where(f"sort_order > {depth}").select("word", "weight"), ["word"], "inner")
+    unseen = cut.groupBy("query").agg(F.expr("sum(query_weight * weight) AS unseen"))
+    bounds = lookup(unseen, proposed.where(f"sort_order > {width}").select("query", "similarity"), ["query"])
+    return found, bounds.selectExpr("query", f"zeroifnull(similarity) + unseen + {_MARGIN} AS bound")
 
 
 def _best(products: DataFrame, n: int, *within: str) -> DataFrame:
@@ -54,17 +82,12 @@ def _best(products: DataFrame, n: int, *within: str) -> DataFrame:
     return ranked.select("query", "sort_order", "target", "similarity")
 
 
-def _unproven(asked: DataFrame, cut_offs: DataFrame, runners_up: DataFrame, last_found: DataFrame) -> DataFrame:
-    """Each ``query`` for which a target that was not compared could be as close as the last one found.
-
-    Such a target was proposed with at most the runner-up's sum, and weighs at most the cut-off in each word that
-    did not propose it. If none of a query's words was cut off, its proposed sums were already exact.
-    """
-    cut = lookup(asked, cut_offs.select("word", "weight"), ["word"], "inner")
-    bounds = cut.groupBy("query").agg(F.expr("sum(query_weight * weight) AS unseen"))
-    bounds = lookup(bounds, runners_up.selectExpr("query", "similarity AS seen"), ["query"])
-    bounds = lookup(bounds, last_found.selectExpr("query", "similarity AS reached"), ["query"])
-    return bounds.where(f"coalesce(seen, 0) + unseen + {_MARGIN} >= coalesce(reached, 0)").select("query")
+def _unproven(found: DataFrame, bounds: DataFrame, k: int, min_share: float) -> DataFrame:
+    """Each ``query`` that lacks targets, or would gain too much if all below its bound were replaced by ones at it."""
+    sums = bounds.join(found, "query", "left").groupBy("query").agg(
+        *map(F.expr, ["count(target) AS n", "sum(similarity) AS reached", "sum(greatest(bound - similarity, 0)) AS gain"])
+    )
+    return sums.where(f"n < {k} OR gain * {min_share}D > reached * {1 - min_share}D").select("query")
 
 
 def _best_of_all(asked: DataFrame, n_queries: int, offered: DataFrame, k: int) -> DataFrame:

@@ -10,6 +10,7 @@ from civicmill.operators.sets import union_batches
 from civicmill.operators.similarity import closest_by_wording
 from civicmill.operators.snapshots import load_status, unloaded_pages, unusable_pages
 from civicmill.plans.consultations import attachments, corpus, details, listings, sheets, terms
+from civicmill.plans.consultations.text_store import read_texts
 from civicmill.plans.debates import records
 from civicmill.plans.debates.corpus import Numbering, number_speeches
 from civicmill.plans.legislation import documents, search
@@ -17,11 +18,13 @@ from civicmill.plans.legislation.search import RESULT_NAMESPACE
 from civicmill.plans.members import contacts, lists
 from civicmill.plans.members.contacts import PROFILE_BASE_URL
 from civicmill.plans.outputs import JobOutput
-from civicmill.plans.overview import backlog, imports, mentions, research, runs
+from civicmill.plans.overview import backlog, imports, mentions, release, research, runs
+from civicmill.plans.overview.release import ReleaseFiles
 from civicmill.session import run_together
 from civicmill.sources.scratch import materialize
 from civicmill.sources.sinks import sink_table
 from civicmill.sources.tables import Inputs, read_table
+from civicmill.sources.versions import Versions
 
 
 def extraction_quarantine(
@@ -40,7 +43,7 @@ def extraction_quarantine(
         lambda: listings.failed_listings(table("listing_pages")),
         lambda: unloaded_pages(load_status(table("feedback_pages")), "feedback_pages"),
         lambda: unloaded_pages(load_status(table("profile_pages")), "profile_pages"),
-        lambda: sheets.rejected_sheets(sheets.sheet_records(table("response_sheets"))),
+        lambda: sheets.rejected_sheets(sheets.read_sheets(spark, data)),
         lambda: attachments.unreadable_files(attachments.extract_document_text(table("attachment_files"))),
     )
     return sink_table(union_batches(*unusable), JobOutput(spark, output_dir, "extraction_quarantine").path("inputs"))
@@ -121,6 +124,7 @@ def policy_corpus(
     output_dir: str | None = None,
     namespace: str = RESULT_NAMESPACE,
     numbering: Numbering = Numbering(),
+    text_store: str | None = None,
 ) -> DataFrame:
     """Store speeches, responses, attachments and titles of acts as one table; report what could not be used."""
     output = JobOutput(spark, output_dir, "policy_corpus")
@@ -135,7 +139,7 @@ def policy_corpus(
         lambda: search.read_pages(spark, data, namespace),
         lambda: materialize(listings.parse_listings(table("listing_pages"))),
         lambda: materialize(details.parse_response_pages(table("feedback_pages"))),
-        lambda: materialize(attachments.extract_document_text(table("attachment_files"))),
+        lambda: materialize(read_texts(spark, data, text_store=text_store)),
     )
     speeches = number_speeches(records.extract_interventions(debates), numbering)
     links = listings.link_rows(select_result_pages(listing_pages, listings.ends_crawl()))
@@ -156,6 +160,33 @@ def policy_corpus(
     return run_together(spark, lambda: research.store_items(items, output), lambda: output.report_skipped(unusable))[0]
 
 
+def research_data_release(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    files: ReleaseFiles = ReleaseFiles(),
+    namespace: str = RESULT_NAMESPACE,
+    base_url: str = PROFILE_BASE_URL,
+    numbering: Numbering = Numbering(),
+    text_store: str | None = None,
+) -> DataFrame:
+    """Publish debates, legislation, members and responses as a release of four single CSV files; return its manifest.
+
+    Each release has a folder of its own, and becomes the current one only when it is complete: the file with the highest
+    number in ``current`` names it. A run that stops leaves the earlier release current.
+    """
+    output = JobOutput(spark, output_dir, "research_data_release")
+    corpora = {
+        files.debates_file: lambda: release.debates(spark, data, numbering),
+        files.legislation_file: lambda: release.legislation(spark, data, namespace),
+        files.members_file: lambda: release.members(spark, data, base_url),
+        files.responses_file: lambda: release.responses(spark, data, text_store),
+    }
+    releases = Versions(spark, output.folder)
+    number = releases.publish(lambda folder: output.report_skipped(release.write_release(spark, corpora, folder)))
+    return release.read_manifest(spark, releases.location(number))
+
+
 def raw_folder_import(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store every debate file and attachment in one table; return its inventory, which marks files saved twice.
 
@@ -191,9 +222,12 @@ def collection_run_reconciliation(
     return union_batches(*accounts)
 
 
-def consultation_debate_links(spark: SparkSession, data: Inputs, k: int = 5) -> DataFrame:
-    """Find for each consultation the ``k`` debates that are closest to its responses and attachments in wording."""
+def consultation_debate_links(spark: SparkSession, data: Inputs, k: int = 5, min_share: float = 0.9) -> DataFrame:
+    """Find for each consultation the ``k`` debates that are closest to its responses and attachments in wording.
+
+    Their similarities are exact, and proven to sum to at least ``min_share`` of what the best ``k`` would.
+    """
     listed = corpus.read_links(spark, data).select(*terms.RESPONSE_KEY).distinct()
     responses = corpus.read_corpus(spark, data, listed).select("run", terms.response_words()).toDF("name", "words")
     speeches = records.read_speeches(spark, data).select("path", words("text")).toDF("name", "words")
-    return closest_by_wording(responses, speeches, k).toDF("run", "sort_order", "path", "similarity")
+    return closest_by_wording(responses, speeches, k, min_share).toDF("run", "sort_order", "path", "similarity")

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 from tests.brute_force import consultations, debates, legislation, members
@@ -162,3 +163,49 @@ def collection_run_reconciliation(folder):
         found = [row["feedback_url"] for row in links[run]]
         rows.append(_account("consultation", run, pages, end_page, loaded, found))
     return rows
+
+
+def csv_bytes(header, rows, line_end="\n"):
+    def field(value):
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if re.search('[,"\r\n]', text) else text
+
+    return "".join(",".join(map(field, record)) + line_end for record in [header, *rows]).encode()
+
+
+def release_files(folder):
+    def sheet(rows, n_keys, columns):
+        records = sorted(([row[name] for name in columns.split()] for row in rows), key=lambda record: record[:n_keys])
+        return csv_bytes(columns.split(), records)
+
+    header = "URN ep_agenda_item debate_date PP LG MEPID First_Name Last_Name SPEAKER_TYPE Text".split()
+    speeches = [[row[name.lower()] for name in header] for row in debates.debate_corpus(folder)]
+    return {
+        "ep_debate_data.csv": "\ufeff".encode() + csv_bytes(header, speeches, "\r\n"),
+        "eurlex_metadata.csv": sheet(
+            legislation.legislation_catalogue(folder),
+            2,
+            "run row_index page title document_date institution cellar_uri cellar_id celex",
+        ),
+        "meps.csv": sheet(
+            members.member_directory(folder),
+            2,
+            "feed_id member_no member_id full_name country political_group national_party url_name email",
+        ),
+        "consultation_responses.csv": sheet(
+            consultations.consultation_corpus(folder),
+            3,
+            """run page link_no name country feedback_url feedback_reference user_type feedback_text
+            pdf_downloaded pdf_filename pdf_text""",
+        ),
+    }
+
+
+def research_data_release(folder):
+    corpora = (
+        debates.debate_corpus, legislation.legislation_catalogue, members.member_directory, consultations.consultation_corpus
+    )
+    return [
+        {"file_name": name, "n_records": len(corpus(folder)), "n_bytes": len(content), "crc32": zlib.crc32(content)}
+        for (name, content), corpus in zip(release_files(folder).items(), corpora)
+    ]

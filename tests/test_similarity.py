@@ -8,6 +8,7 @@ import pytest
 
 from civicmill.operators import similarity
 from civicmill.operators.similarity import closest_by_wording
+from tests.helpers import stop
 
 
 def all_pairs(queries: dict, targets: dict, k: int) -> list[tuple]:
@@ -40,13 +41,28 @@ def test_copies_that_lead_in_every_word_do_not_hide_the_text_that_shares_them_al
     assert found == all_pairs(queries, targets, 5)
 
 
-@pytest.mark.parametrize("targets_per_word", [1, 12])
-def test_the_sizes_of_the_first_pass_and_of_the_blocks_do_not_change_the_result(spark, monkeypatch, targets_per_word):
-    monkeypatch.setattr(similarity, "_TEXTS_PER_BLOCK", 7)
+def random_texts() -> list[dict]:
     draw, words = random.Random(0), [f"w{rank}" for rank in range(150)]
     shares = [1 / (rank + 1) for rank in range(150)]
-    queries, targets = [
+    return [
         {f"t{n}": draw.choices(words, shares, k=draw.randint(1, 25)) for n in range(size)} for size in (40, 90)
     ]
-    found = closest(spark, queries, targets, 3, targets_per_word=targets_per_word, candidates=3)
+
+
+@pytest.mark.parametrize(("depth", "deepenings"), [(1, 1), (12, 0)])
+def test_the_sizes_of_the_passes_and_of_the_blocks_do_not_change_the_result(spark, monkeypatch, depth, deepenings):
+    monkeypatch.setattr(similarity, "_TEXTS_PER_BLOCK", 7)
+    queries, targets = random_texts()
+    found = closest(spark, queries, targets, 3, targets_per_word=depth, candidates=3, deepenings=deepenings)
     assert found == all_pairs(queries, targets, 3)
+
+
+def test_a_share_of_the_best_sum_is_reached_without_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_best_of_all", stop)
+    queries, targets = random_texts()
+    found = closest(spark, queries, targets, 3, min_share=0.9, targets_per_word=6, candidates=6)
+    best = all_pairs(queries, targets, 3)
+    assert [row[:2] for row in found] == [row[:2] for row in best]
+    for query in queries:
+        reached = sum(row[3] for row in found if row[0] == query)
+        assert reached >= 0.9 * sum(row[3].expected for row in best if row[0] == query)
