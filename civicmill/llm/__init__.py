@@ -3,6 +3,8 @@
 They share these rules:
 
 - A null text is treated as an empty one.
+- A text is processed whole, however long. It must fit into a worker's memory many times over.
+- A table without rows gives a result without rows, with the usual columns.
 - Every row is a document, also one that repeats another row or has a null id.
 - An output column replaces an input column of the same name. No other input column affects a result.
 - Intermediate results lie under ``spark.checkpoint.dir``, so a lost executor costs only its running tasks.

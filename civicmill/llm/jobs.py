@@ -46,9 +46,9 @@ def balanced_shards(spark: SparkSession, data: Inputs, shards: int = 16) -> Data
     """Each document's shard and slot. ``law`` names the measure that is balanced first."""
     docs = measure_documents(_documents(spark, data))
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    return assign_shards(docs.select("doc_id", "size", "n_tokens", "text_hash", checksum), shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "n_tokens"
-    )
+    assigned = assign_shards(docs.select("doc_id", "size", "n_tokens", "text_hash", checksum), shards)
+    assigned = assigned.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    return assigned.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "n_tokens", "split")
 
 
 def license_scan(spark: SparkSession, data: Inputs) -> DataFrame:

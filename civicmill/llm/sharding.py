@@ -38,11 +38,12 @@ def assign_shards(
     id_col: str = "doc_id",
     lane_groups: int = 20_000,
 ) -> DataFrame:
-    """Add ``shard`` (from 0) and ``slot``, the row's gapless place in it from 0.
+    """Add ``shard`` (from 0), ``slot`` (the row's gapless place in it from 0), and whether its group was ``split``.
 
     The sums of the ``loads`` and the row counts are balanced together; where they conflict, the first load
     wins. Null and negative loads count as 0. Rows equal in ``group_col``, null included, get consecutive slots
-    of one shard. Only a group that is larger than a whole shard is dissolved, into one group for each id.
+    of one shard, however many they are. Only a group that exceeds a whole shard in the first load is split: by id,
+    and if null or repeated ids still exceed one, by row. A single row is never cut, and no rows give no rows.
 
     Heavy groups, of which there are under 256 per shard and dimension, are placed first. All others are
     hashed into lanes of about ``lane_groups``; each lane is a task that fills its share of what room is left.
@@ -52,25 +53,31 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     amounts = [*[F.greatest(F.col(name), F.lit(0)) for name in loads], F.lit(1)]
     amounts = {f"load_{number}": amount for number, amount in enumerate(amounts)}
+    keys = {"group": F.xxhash64(group_col), "id": F.col(id_col), "serial": F.monotonically_increasing_id()}
     rows, totals = materialize_measured(
-        wrap(items, group=F.xxhash64(group_col), id=F.col(id_col), **amounts), **{name: F.sum(name) for name in amounts}
+        wrap(items, **keys, split=F.lit(False), **amounts), **{name: F.sum(name) for name in amounts}
     )
     totals = [float(totals[name] or 1) for name in amounts]
     # Loads are measured in shards, so that every dimension has capacity 1.
     load = F.array(*[F.sum(name) / total * shards for name, total in zip(amounts, totals)]).alias("load")
 
-    # Fewer groups than there are shards can exceed a shard in one dimension, which bounds this broadcast.
-    oversized = materialize(rows.groupBy("group").agg(load).where(F.array_max("load") > 1 + 1e-9))
-    dissolved = F.when(F.col("load").isNotNull(), F.xxhash64("group", "id")).otherwise(F.col("group"))
-    rows = rows.join(F.broadcast(oversized), "group", "left").withColumn("group", dissolved).drop("load")
+    # Fewer groups than there are shards can exceed a shard, which bounds this broadcast.
+    is_oversized = (F.sum("load_0") > totals[0] / shards * (1 + 1e-9)) & (F.count("*") > 1)
+    for part in ("id", "serial"):
+        oversized = rows.groupBy("group").agg(is_oversized.alias("oversized")).where("oversized")
+        oversized, found = materialize_measured(oversized, groups=F.count("*"))
+        if not found["groups"]:
+            break
+        parted = {"group": F.expr(f"if(oversized, xxhash64(group, {part}), group)"), "split": F.nvl("oversized", "split")}
+        rows = rows.join(F.broadcast(oversized), "group", "left").withColumns(parted).drop("oversized")
 
     groups = materialize(rows.groupBy("group").agg(load))
     placement = _place_groups(groups, shards, len(amounts), math.ceil(totals[-1] / lane_groups))
-    placed = materialize(lookup(rows.select("row", "group", "id"), placement, ["group"]))
+    placed = materialize(lookup(rows.select("row", "group", "id", "split"), placement, ["group"]))
     numbered = number_rows(placed, ["shard", "group", "id"], "number")
     firsts = numbered.groupBy("shard").agg(F.min("number").alias("first"))
     slotted = numbered.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("number") - F.col("first"))
-    return unwrap(slotted, "shard", "slot")
+    return unwrap(slotted, "shard", "slot", "split")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

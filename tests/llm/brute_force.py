@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import string
+import struct
 from collections import Counter, defaultdict
 
 import xxhash
@@ -203,3 +204,28 @@ def jaccard_groups(rows: list[tuple], width: int = 3, percent: int = 90) -> list
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def chained(earlier: int, later: int) -> int:
+    return (earlier * 0x9E3779B97F4A7C15 + later) % 2**64
+
+
+def word_hash(word: bytes) -> int:
+    """The hash that names a word in the hashed models, eight bytes at a time."""
+
+    def scrambled(value: int) -> int:
+        for _ in range(2):
+            value = chained(value ^ value >> 32, 0)
+        return value ^ value >> 29
+
+    first, *further = (int.from_bytes(word[at : at + 8], "little") for at in range(0, len(word), 8))
+    total = first + sum(scrambled(chained(8 * number, part)) for number, part in enumerate(further, start=1))
+    return scrambled(chained(len(word), total))
+
+
+def spark_hash(*values: bytes | int | None) -> int:
+    """Spark's ``xxhash64`` of bytes and 64-bit numbers, signed."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        state = xxhash.xxh64_intdigest(struct.pack("<q", value) if isinstance(value, int) else value, state)
+    return state - 2**64 * (state >= 2**63)

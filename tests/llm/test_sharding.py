@@ -1,3 +1,6 @@
+import zlib
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -5,8 +8,9 @@ from pyspark.sql import functions as F
 
 from civicmill.llm import jobs
 from civicmill.llm.sharding import assign_shards, measure_documents, place, write_shards
-from tests.helpers import tuples_of
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.helpers import assert_same_rows, read_rows, tuples_of
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def assert_gapless(table):
@@ -60,5 +64,45 @@ def test_odd_rows_are_all_written_in_the_order_of_their_slots(spark, tmp_path):
 
 def test_null_loads_and_groups_are_placed_and_an_empty_table_stays_empty(spark):
     items = spark.range(8).selectExpr("id AS doc_id", "int(NULL) AS text_hash", "int(NULL) AS size", "-1 AS n_tokens")
-    assert tuples_of(assign_shards(items, 2).groupBy("shard").count()) == [(0, 4), (1, 4)]
+    assert tuples_of(assign_shards(items, 2).groupBy("shard").count()) == [(0, 8)]
+    assert tuples_of(assign_shards(items, 2, group_col="doc_id").groupBy("shard").count()) == [(0, 4), (1, 4)]
     assert assign_shards(measure_documents(documents(spark, [])), 4).count() == 0
+
+
+def test_many_copies_of_a_short_text_share_one_shard(spark, sample_data):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_data, "documents")]
+    rows += list(enumerate(["Page not found"] * 80 + [""] * 500, start=5000))
+    table = jobs.balanced_shards(spark, {"documents": documents(spark, rows)}).toPandas()
+    assert table.groupby("text_crc32")["shard"].nunique().max() == 1 and not table["split"].any()
+    assert spread(table, "size") < 0.01
+
+
+def test_an_oversized_group_is_split_and_marked_even_if_its_ids_are_null(spark):
+    rows = [*((number, prose(number, 20)) for number in range(200)), *[(None, prose(0, 30))] * 200]
+    table = jobs.balanced_shards(spark, {"documents": documents(spark, rows)}, shards=4).toPandas()
+    assert (table["split"] == table["doc_id"].isna()).all() and spread(table, "size") < 0.02
+
+
+def test_sizes_checksums_and_places_match_a_plain_computation(spark):
+    rows, shards = [*((n, prose(n % 50, 1 + n % 50) + " é") for n in range(70)), (70, None), (71, "")], 3
+    copies = Counter((text or "").encode() for _, text in rows)
+    texts = sorted(copies, key=lambda text: brute_force.spark_hash(brute_force.spark_hash(text)))
+    amounts = [[copies[text] * amount for amount in (len(text) + 1, len(text.split()), 1)] for text in texts]
+    loads = [[amount / sum(column) * shards for amount, column in zip(own, zip(*amounts))] for own in amounts]
+    shard_of, order = {}, sorted(range(len(texts)), key=lambda group: -sum(loads[group]))
+
+    def fit(group: int, shard: int, emphasis: int) -> float:
+        used = [loads[other] for other, own in shard_of.items() if own == shard and other != group]
+        return sum(weight * loads[group][d] * (1 - sum(load[d] for load in used)) for d, weight in enumerate([emphasis, 1, 1]))
+
+    for number, emphasis in enumerate([1, 1, 32, 4096]):
+        for group in order:
+            shard_of[group] = max(range(shards), key=lambda shard: fit(group, shard, emphasis))
+        order = np.random.default_rng(number).permutation(len(texts))
+    expected, filled = [], Counter()
+    for group, doc_id in sorted((texts.index((text or "").encode()), doc_id) for doc_id, text in rows):
+        measured = {"size": len(texts[group]) + 1, "text_crc32": zlib.crc32(texts[group])}
+        expected.append({"doc_id": doc_id, **measured, "shard": shard_of[group], "slot": filled[shard_of[group]]})
+        filled[shard_of[group]] += 1
+    found = jobs.balanced_shards(spark, {"documents": documents(spark, rows)}, shards)
+    assert_same_rows(found.select(*expected[0]), expected)
