@@ -87,16 +87,15 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 1.0,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = 100_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit on the documents that ``labels`` marks 1 (toxic) or 0.
 
     ``max_rows`` bounds the sample of labelled documents, and that of counterfactual pairs. Spark tests every
-    feature of the sample for a link with the label. The significant ones, ``max_features`` at most, form the
-    model, and only their counts are collected for the fit. The loss is the mean log loss plus
-    ``pairing_weight`` times the mean squared logit gap of the pairs.
+    feature of the sample for a link with the label. All significant ones form the model, and only their
+    counts are collected for the fit. The loss is the mean log loss plus ``pairing_weight`` times the mean
+    squared logit gap of the pairs.
 
     Null labels are passed over, and copies of a text count once. Without toxic examples, or without any,
     the model scores every text below 0.5.
@@ -108,7 +107,7 @@ def fit_toxicity(
     )
     features, pairs = run_together(
         docs.sparkSession,
-        lambda: _significant_features(examples, sizes["toxic"], sizes["clean"], max_features),
+        lambda: _significant_features(examples, sizes["toxic"], sizes["clean"]),
         lambda: materialize(counterfactual_pairs(examples, identity_terms)),
     )
     vector = _per_matrix(features, _as_lists, "array<struct<column: int, value: float>>")
@@ -157,7 +156,7 @@ def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *map(np.concatenate, zip(*kinds)), words.counts()
 
 
-def _significant_features(examples: DataFrame, n_toxic: int, n_clean: int, max_features: int) -> np.ndarray:
+def _significant_features(examples: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
     """The sorted hashes of the features that toxic texts have markedly more often than clean ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +180,8 @@ def _significant_features(examples: DataFrame, n_toxic: int, n_clean: int, max_f
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic * n_clean >= _MIN_RATE_RATIO * clean * n_toxic))
-        .withColumn("evidence", 2 * (entropy(F.lit(n_toxic), F.lit(n_clean)) - within))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
+        .where(2 * (entropy(F.lit(n_toxic), F.lit(n_clean)) - within) >= _MIN_EVIDENCE)
+        .select("feature")
     )
     return np.sort(chosen.toArrow()["feature"].to_numpy().view(np.uint64))
 

@@ -1,5 +1,6 @@
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from civicmill.llm import jobs
 from civicmill.llm.importance import fit_log_ratios, importance_resample, kth_largest, ngram_counts
 from civicmill.llm.labelled import labelled_texts
-from tests.helpers import read_rows, tuples_of
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.helpers import assert_same_rows, read_rows, tuples_of
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_ROWS, VOCABULARY, documents, prose
 
 
 def test_junk_goes_and_clean_documents_stay_though_their_labels_were_not_seen(spark, sample_data):
@@ -89,3 +91,36 @@ def test_the_labelled_sample_is_bounded_and_drawn_from_the_documents_at_hand(spa
     labels = spark.range(5000).selectExpr("nullif(id, 1) AS doc_id", "if(id = 2, NULL, 1) AS good")
     assert labelled_texts(docs, labels, "good", max_rows=20).count() == 20
     assert labelled_texts(docs, labels.union(labels), "good", max_rows=100).count() == 48
+
+
+def ngram_buckets(text: str | None, buckets: int) -> list[int]:
+    hashes, last_word = [], None
+    for word, punctuation in re.findall(rb"([A-Za-z0-9\x80-\xff]+)|([^A-Za-z0-9\x80-\xff\s]+)", (text or "").encode()):
+        hashes.append(0xD1770D1770D1770D if word == last_word else brute_force.word_hash(word or punctuation))
+        last_word = word or last_word
+    return [(value >> 32) * buckets >> 32 for value in [*hashes, *map(brute_force.chained, hashes, hashes[1:])]]
+
+
+def test_weights_keys_and_the_draw_match_a_plain_computation(spark):
+    buckets, k = 300, 40
+    rows = [*ODD_ROWS, *((100 + number, prose(number, 4)) for number in range(150))]
+    good = [(0, prose(7, 2000, VOCABULARY[:50])), (1, None), (2, ""), (3, "it's it's, it's")]
+    raw, target = (Counter(b for _, text in own for b in ngram_buckets(text, buckets)) for own in (rows, good))
+    raw_model = [(raw[bucket] + 1) / (raw.total() + buckets) for bucket in range(buckets)]
+    scale = target.total()
+    for _ in range(20):
+        gaps = [(scale * share, target[bucket] - scale * share) for bucket, share in enumerate(raw_model)]
+        smoothed = [mean + (gap - 9 * mean / gap if gap**2 > 9 * mean else 0) for mean, gap in gaps]
+        scale *= target.total() / sum(smoothed)
+    ratios = [math.log(count / sum(smoothed) / share) for count, share in zip(smoothed, raw_model)]
+
+    expected = []
+    for doc_id, text in rows:
+        hashed = brute_force.spark_hash(bytes(4), doc_id, None if text is None else text.encode()) % 2**64
+        weight = float(sum(ratios[bucket] for bucket in ngram_buckets(text, buckets)))
+        key = weight - math.log(-math.log(((hashed >> 12) + 0.5) / 2**52))
+        expected.append({"doc_id": doc_id, "text": text, "log_weight": weight, "sampling_key": key})
+    kth = {name: sorted(row[name] for row in expected)[-k] for name in ("sampling_key", "log_weight")}
+    expected = [row | {"kept": row["sampling_key"] >= kth["sampling_key"]} for row in expected]
+    assert sum(row["kept"] and row["log_weight"] < kth["log_weight"] for row in expected) > 5
+    assert_same_rows(importance_resample(documents(spark, rows), documents(spark, good), k, buckets=buckets), expected)

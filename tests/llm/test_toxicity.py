@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,7 +9,8 @@ from pyspark.sql import functions as F
 
 from civicmill.llm import jobs
 from civicmill.llm.toxicity import counterfactual_pairs, fit_toxicity, score_toxicity
-from tests.helpers import read_rows, tuples_of
+from tests.helpers import assert_same_rows, read_rows, tuples_of
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 # The groups and the abuse are made up for the test.
@@ -70,3 +74,45 @@ def test_without_toxic_examples_nothing_is_flagged(spark, texts):
     model = fit_toxicity(*labelled(spark, texts, [0] * len(texts)))
     assert tuples_of(score_toxicity(documents(spark, ODD_ROWS), model).select("predicted")) == [(0,)] * len(ODD_ROWS)
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_any_number_of_significant_features_is_kept(spark):
+    tirade = " ".join(f"w{number:x}" for number in range(60_000))
+    model = fit_toxicity(*labelled(spark, [f"{tirade * (n < 4)} {prose(n, 3)}" for n in range(20)], [1] * 4 + [0] * 16))
+    assert len(model.features) > 120_000
+
+
+def model_inputs(text: str | None, features: list[int]) -> list[float]:
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+    hashes = list(map(brute_force.word_hash, words))
+    stems = [~brute_force.word_hash(word[:size]) % 2**64 for word in words for size in range(4, min(len(word), 8))]
+    counts = Counter([*hashes, *map(brute_force.chained, hashes, hashes[1:]), *stems])
+    return [*(math.log2(1 + counts[feature]) for feature in features), math.log1p(len(words) / 50), 1]
+
+
+def test_the_fit_minimises_the_paired_loss_and_scores_follow_from_its_weights(spark):
+    texts = [f"{prose(n, 1 + n % 9)} {GROUPS[n % 4 % 3]} {INSULTS[n % 3] * (n % 4 == 0 and n % 5 > 0)}" for n in range(160)]
+    is_toxic = [int(number % 4 == 0) for number in range(160)]
+    model = fit_toxicity(*labelled(spark, texts, is_toxic), identity_terms=[GROUPS], pairing_weight=0.5)
+    features, examples = model.features.tolist(), set(zip(texts, is_toxic))
+    inputs = [(model_inputs(text, features), label) for text, label in examples]
+    swaps = {(text, text.replace(own, peer)) for text in texts for own in GROUPS if own in text for peer in {*GROUPS} - {own}}
+    pairs = [[model_inputs(side, features) for side in pair] for pair in swaps]
+
+    def logit(values: list[float], weights: list[float]) -> float:
+        return math.sumprod(values, weights)
+
+    def loss(weights: list[float]) -> float:
+        errors = sum(math.log1p(math.exp((1 - 2 * label) * logit(values, weights))) for values, label in inputs)
+        gaps = sum((logit(one, weights) - logit(other, weights)) ** 2 for one, other in pairs) / len(pairs)
+        penalty = 0.5 * sum(map(abs, weights[:-2])) + 0.01 * math.sumprod(weights, weights)
+        return errors + 0.5 * len(inputs) * gaps + penalty + math.log1p(math.exp(weights[-1]))
+
+    weights = model.weights.tolist()
+    for place, step in ((place, step) for place in range(len(weights)) for step in (-0.1, 0.1)):
+        moved = [weight + step * (number == place) for number, weight in enumerate(weights)]
+        assert moved[-2] > 0 or loss(moved) > loss(weights) - 0.01
+    rows = [*ODD_ROWS, *enumerate(texts[:20], start=100)]
+    scores = [1 / (1 + math.exp(-logit(model_inputs(text, features), weights))) for _, text in rows]
+    expected = [{"text": text, "score": score} for (_, text), score in zip(rows, scores)]
+    assert_same_rows(score_toxicity(documents(spark, rows), model).select("text", "score"), expected)
