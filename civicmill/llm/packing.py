@@ -40,7 +40,7 @@ def cut_documents(
     A piece has its document's id and ``doc_tokens``, its ``start`` and ``length`` there, and ``token_ids``
     (little-endian unsigned 32-bit). A null or empty text is the end id alone. What remains after the full
     pieces is cut at class sizes while it would leave more than ``max_slack`` tokens of its slot empty; that
-    trades a cut or two for nearly all padding. With ``None`` it stays whole.
+    trades a cut or two for nearly all padding. With ``None`` it stays whole. Other columns are left behind.
     """
     encode = text_encoder(docs.sparkSession, tokenizer_file, end_id)
     tails = [_cut_tail(length, capacity, classes, max_slack) for length in range(capacity)]
@@ -63,34 +63,42 @@ def cut_documents(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, classes: int = CLASSES, lane_pieces: int = 4000, id_col: str = "doc_id"
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    classes: int = CLASSES,
+    lane_pieces: int = 4000,
+    id_col: str = "doc_id",
+    mix_full: bool = True,
 ) -> DataFrame:
-    """Add each piece's ``size_class``, its ``sequence_id`` and its gapless ``offset`` in that sequence.
+    """Add each piece's ``sequence_id``, its gapless ``offset`` there, and that sequence's ``size_class``.
+
+    Each class is hashed into as many lanes as it needs for about ``lane_pieces`` each, which also mixes the documents.
+    A lane fills and numbers its sequences alone, so their ids are unique but not consecutive, and only its last
+    sequence may lack pieces. Classes go up to the capacity, but those from ``classes`` on share their lanes: there the
+    last sequence of a class is topped up from the next. Other columns go along.
 
-    The last class takes all shorter pieces too. Each class is hashed into as many lanes as it needs for about
-    ``lane_pieces`` each, which also mixes the documents. A lane fills and numbers its sequences alone, so their
-    ids are unique but not consecutive, and only its last sequence may lack pieces. Other columns go along.
+    Without ``mix_full``, pieces that fill a sequence alone are not shuffled. They are numbered where they lie.
 
     Pieces are hashed by id, start and length. If more than ``lane_pieces`` agree in those, as with null or repeated
     ids, they are spread by their position in the input instead.
     """
-    size_class = F.least(F.floor(F.try_divide(F.lit(capacity), "length")), F.lit(classes)).cast("int")
+    own_class = F.least(F.floor(F.try_divide(F.lit(capacity), "length")), F.lit(capacity)).cast("int")
     draw, serial = F.xxhash64(id_col, "start", "length"), F.monotonically_increasing_id()
-    rows = materialize(wrap(pieces, size_class=size_class, draw=draw, serial=serial))
-    counts = dict(rows.groupBy("size_class").count().collect())
+    stored = materialize(wrap(pieces, own_class=own_class, draw=draw, serial=serial))
+    rows = stored if mix_full else stored.where("own_class <> 1")
+    rows = rows.withColumn("lane_class", F.least("own_class", F.lit(classes)))
+    counts = dict(rows.groupBy("lane_class").count().collect())
     if min(counts, default=1) < 1:
         raise ValueError(f"the length of a piece is not between 0 and the capacity of {capacity}")
     crowded = materialize(rows.groupBy("draw").count().where(F.col("count") > lane_pieces))
     rows = lookup(rows, crowded, ["draw"]).withColumn("draw", F.nvl2("count", F.xxhash64("draw", "serial"), "draw"))
-    lanes = F.lit([math.ceil(counts.get(number, 1) / lane_pieces) for number in range(classes + 1)])
-    rows = rows.withColumn("lane", F.pmod("draw", lanes[F.col("size_class")]) * classes + F.col("size_class") - 1)
-
-    in_lane = Window.partitionBy("lane").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("place", F.row_number().over(in_lane) - 1)
-    rows = rows.withColumn("sequence_id", F.shiftleft("lane", 32) + F.expr("place div size_class"))
-    in_sequence = in_lane.partitionBy("lane", "sequence_id").orderBy("place")
-    rows = rows.withColumn("offset", F.sum("row.length").over(in_sequence) - F.col("row.length"))
-    return unwrap(rows, "size_class", "sequence_id", "offset")
+    lanes = [math.ceil(counts.get(number, 1) / lane_pieces) for number in range(classes + 1)]
+    lane = F.pmod("draw", F.lit(lanes)[F.col("lane_class")]) * classes + F.col("lane_class") - 1
+    placed = _fill_lanes(rows.withColumn("lane", lane))
+    if not mix_full:
+        after_the_lanes = max(lanes) * classes << 32
+        placed = placed.union(stored.where("own_class = 1").selectExpr("row", "1", f"serial + {after_the_lanes}", "0L"))
+    return unwrap(placed, "size_class", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
@@ -109,6 +117,24 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY,
     return sequences.select("sequence_id", input_ids.alias("input_ids"), F.col("parts.piece").alias("pieces"))
 
 
+def _fill_lanes(rows: DataFrame) -> DataFrame:
+    """Take each lane's pieces from long to short. A sequence has the class of its first piece, and that many pieces."""
+    lane = Window.partitionBy("lane")
+    in_order = lane.orderBy("own_class", "draw")
+    rows = rows.withColumns({"place": F.row_number().over(in_order) - 1, "before": F.lag("own_class").over(in_order)})
+    class_start = F.expr("if(before <=> own_class, NULL, struct(place AS first, own_class AS class))")
+    # The pieces of a class start sequences of their own once the last one of the class before is full.
+    first_own = "run.first + int(ceil(greatest(next.first - run.first, 0) / run.class)) * run.class"
+    own_run = f"""aggregate(class_starts, class_starts[0], (run, next) ->
+        if({first_own} <= place, named_struct('first', {first_own}, 'class', next.class), run))"""
+    rows = rows.withColumn("class_starts", F.sort_array(F.collect_list(class_start).over(lane)))
+    rows = rows.withColumn("run", F.expr(own_run))
+    rows = rows.withColumn("sequence_id", F.expr("shiftleft(lane, 32) + place - (place - run.first) % run.class"))
+    in_sequence = Window.partitionBy("lane", "sequence_id").orderBy("place")
+    offset = F.sum("row.length").over(in_sequence) - F.col("row.length")
+    return rows.select("row", F.col("run.class").alias("size_class"), "sequence_id", offset.alias("offset"))
+
+
 def _cut_tail(length: int, capacity: int, classes: int, max_slack: int | None) -> list[int]:
     """The lengths of the pieces that a document's last ``length`` tokens become."""
     pieces = []

@@ -13,11 +13,12 @@ from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents
 
 
 def assert_harmonic(pieces, capacity, classes):
-    """Sequences are gapless and of one class, and all but the last of each lane have that many pieces."""
+    """Sequences are gapless and have their first piece's class; all but the last of a lane have that many pieces."""
     unfinished = Counter()
     for sequence_id, own in pieces.sort_values("offset").groupby("sequence_id"):
         lengths = own["length"].to_numpy()
-        [size_class] = set(np.minimum(capacity // lengths, classes))
+        [size_class] = {*own["size_class"], capacity // lengths[0], capacity // lengths.max()}
+        assert len(set(np.minimum(capacity // lengths, classes))) == 1
         assert own["offset"].tolist() == (lengths.cumsum() - lengths).tolist()
         assert lengths.sum() <= capacity and len(own) <= size_class
         unfinished[sequence_id >> 32] += len(own) < size_class
@@ -78,3 +79,18 @@ def test_equal_pieces_of_one_id_are_spread_over_the_lanes(spark, doc_id):
     lane_sizes = dict(placed.selectExpr("shiftright(sequence_id, 32) AS lane").groupBy("lane").count().collect())
     assert len(lane_sizes) == 20 and max(lane_sizes.values()) < 150
     assert placed.where("offset IN (0, 512)").select("sequence_id", "offset").distinct().count() == 2000
+
+
+@pytest.mark.parametrize("mean_length", [1, 6, 13, 21])
+def test_very_short_pieces_fill_their_sequences(spark, mean_length):
+    length = f"1L + pmod(hash(id), {2 * mean_length - 1}) AS length"
+    pieces = place_pieces(spark.range(4000).selectExpr("id AS doc_id", "0L AS start", length)).toPandas()
+    assert_harmonic(pieces, 1024, 32)
+    assert pieces["length"].sum() / (1024 * pieces["sequence_id"].nunique()) > 0.9
+
+
+def test_pieces_that_fill_a_sequence_alone_can_stay_where_they_are(spark):
+    pieces = spark.range(900).selectExpr("id % 7 AS doc_id", "0L AS start", "1 + id % 16 AS length")
+    placed = place_pieces(pieces, 16, 4, lane_pieces=50, mix_full=False).toPandas()
+    assert_harmonic(placed, 16, 4)
+    assert len(placed) == 900
