@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from civicmill.llm.batches import ALPHANUMERIC, HashSet, Texts, Words, chain, offsets_of, text_slices
 from civicmill.llm.rows import unwrap, wrap
+from civicmill.operators.joins import lookup
+from civicmill.operators.sets import union_batches
 from civicmill.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -37,7 +39,7 @@ def find_contamination(
     item_col: str = "item_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add what each document shares with the ``benchmark``, without shuffling a text.
+    """Add what each document shares with the ``benchmark``.
 
     An item with fewer than ``window`` words is one window, and one without words has none. The columns are
     ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``item_ids`` (distinct, as sorted strings;
@@ -45,12 +47,21 @@ def find_contamination(
     ``contaminated``.
 
     One broadcast covers at most ``max_broadcast_bytes`` of benchmark text, or a single item, and takes about
-    five times that. A larger benchmark is scanned for in parts, with the findings stored in between.
+    five times that. A larger benchmark is scanned for in parts, one broadcast at a time. Only their hits are stored, and
+    are joined to the documents once; that is the only case in which a text may be shuffled.
     """
-    rows = wrap(docs, findings=F.lit(None).cast(_FINDINGS_DDL))
-    for number, items in enumerate(_parts(benchmark, item_col, text_col, max_broadcast_bytes)):
-        scan = _scanner(docs.sparkSession.sparkContext.broadcast(_index(items, window)))
-        rows = (materialize(rows) if number else rows).withColumn("findings", scan(F.col("row")[text_col], "findings"))
+    context, parts = docs.sparkSession.sparkContext, _parts(benchmark, item_col, text_col, max_broadcast_bytes)
+    rows, text = wrap(docs, digest=F.sha2(text_col, 256)), F.col("row")[text_col]
+    items, hits, nothing = next(parts), [], F.lit(None).cast(_FINDINGS_DDL)
+    for following in parts:
+        index = context.broadcast(_index(items, window))
+        # Marked so that Spark does not scan once more for the filter.
+        found = rows.select("digest", _scanner(index).asNondeterministic()(text, nothing).alias("findings"))
+        hits.append(materialize(found.where("findings.n_hit > 0").distinct()))
+        index.destroy()
+        items = following
+    rows = lookup(rows, _merged(hits), ["digest"]) if hits else rows.withColumn("findings", nothing)
+    rows = rows.withColumn("findings", _scanner(context.broadcast(_index(items, window)))(text, "findings"))
     rows = rows.select("row", "findings.*", (F.col("findings.n_hit") > 0).alias("contaminated"))
     return unwrap(rows, *_FINDINGS.names, "contaminated")
 
@@ -83,6 +94,13 @@ def _marked(docs: DataFrame, benchmark: DataFrame, text_col: str, options: dict)
     return find_contamination(wrap(docs, **{text_col: F.col(text_col)}), benchmark, text_col=text_col, **options)
 
 
+def _merged(hits: list[DataFrame]) -> DataFrame:
+    """The items and spans that all these parts found in each text. The last scan counts the words."""
+    lists = [f"flatten(collect_list(findings.{name}))" for name in ("item_ids", "spans")]
+    merged = F.expr(f"struct(0L, 0L, {', '.join(lists)})").cast(_FINDINGS_DDL)
+    return union_batches(*hits).groupBy("digest").agg(merged.alias("findings"))
+
+
 def _parts(benchmark: DataFrame, item_col: str, text_col: str, max_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
     """The items in at least one list of bounded size, fetched a partition at a time."""
     items = benchmark.select(F.col(item_col).cast("string"), text_col).where(F.col(text_col) != "")
