@@ -57,11 +57,20 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each of the :func:`simhash_groups`: that with the smallest id, null coming last."""
-    members = _members(docs, shingle_words, radius, id_col, text_col)
-    keepers = members.groupBy("component").agg(F.min("key").alias("key"))
-    rows = wrap(docs, key=_row_key(id_col, text_col)).dropDuplicates(["key"])
-    return unwrap(rows.join(keepers, "key", "left_semi"))
+    """Exactly one row of each of the :func:`simhash_groups`: that with the smallest id, null coming last.
+
+    This is decided on keys alone. Texts are shuffled once to meet the keys that go, or not at all if those are few.
+    """
+    members = _members(docs, shingle_words, radius, id_col, text_col).groupBy("component", "key").count()
+    keepers = members.groupBy("component").agg(F.min("key").alias("keeper"))
+    judged = lookup(members, keepers, ["component"]).withColumn("stays", F.col("key") == F.col("keeper"))
+    affected, found = materialize_measured(judged.where("count > 1 OR NOT stays"), repeated=F.count_if("stays"))
+    rows = wrap(docs, key=_row_key(id_col, text_col))
+    kept = lookup(rows, affected.select("key"), ["key"], "left_anti")
+    if found["repeated"]:
+        repeated = lookup(rows, affected.where("stays").select("key"), ["key"], "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["key"]))
+    return unwrap(kept)
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
