@@ -88,7 +88,7 @@ def fingerprint(spark: SparkSession, data: Inputs, name: str) -> str:
     """A short text that changes with an input: with the names, sizes and times of its files, or a DataFrame's rows."""
     source = _source(data, name)
     if isinstance(source, DataFrame):
-        parts = source.select(*[column for column in TABLES[name] if column in source.columns])
+        parts = source.select(*[quoted(column) for column in source.columns if column in TABLES.get(name, [column])])
     elif _is_raw(source, name):
         parts = list_files(spark, source, recursive=True)
     else:

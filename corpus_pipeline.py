@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 as empty, rows with null or repeated ids are documents like any other, and no rows in give no rows out.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from civicmill.llm.rows import unwrap, wrap
 from civicmill.llm.simhash import drop_near_duplicates
 from civicmill.llm.tokenizing import default_tokenizer
 from civicmill.llm.toxicity import fit_toxicity, score_toxicity
+from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.scratch import output_folder
-from civicmill.sources.tables import read_table
+from civicmill.sources.tables import fingerprint, read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token ids and its place in a sequence of 1024 tokens."""
     use_small_batches(spark)
-    placed = place_pieces(cut_documents(docs, default_tokenizer(), END_ID))
+    placed = place_pieces(cut_documents(docs, default_tokenizer(), END_ID), mix_full=False)
     return placed.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -65,9 +68,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as a new Parquet table named after its stage."""
+    """Apply the stages to ``documents``, storing each result as a Parquet table named after its stage.
+
+    Run again with the same ``output_dir``, it goes on after the last finished stage. Each table carries a stamp that
+    extends the stamp of what it was made from, so a stage is redone if the inputs or any stage before it changed.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    stamp = " ".join(fingerprint(spark, sf_dir, table) for table in ("documents", "labels", "benchmark"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        marker = SharedPath(spark, f"{folder}/{name}/_stamp")
+        if not (marker.exists() and marker.read_text().rpartition(" ")[0] == stamp):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
+            marker.create_whole(f"{stamp} {uuid.uuid4().hex}")
+        docs, stamp = spark.read.parquet(f"{folder}/{name}"), marker.read_text()
     return docs
