@@ -39,7 +39,7 @@ _BLOCK_BYTES = 4 << 20
 _TILE_BYTES = 1 << 20
 # What a text weighs besides its bytes, so that blocks and tiles are bounded in rows too.
 _ROW_BYTES = 512
-_GROUPS_PER_PARTITION = 4
+_BLOCKS_PER_TASK = 4
 _REMEMBERED_TEXTS = 1 << 18
 _SCATTERED = -1
 
@@ -89,8 +89,7 @@ def sign_texts(texts: DataFrame, weight: int, width: int, share: Fraction, class
     gets back one byte for each: the level of the total. Shingles whose short hashes collide are counted together,
     which all blocks see alike, so it can cost a signature but never a link. Typical texts get the smallest nodes.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(math.ceil(weight / _BLOCK_BYTES), min(_GROUPS_PER_PARTITION * partitions, weight >> 16), 1)
+    blocks = max(math.ceil(weight / _BLOCK_BYTES), 1)
     class_levels = _level(np.sort(class_limits))
 
     def shingles_of(block: pa.Table) -> tuple:
@@ -130,7 +129,7 @@ def sign_texts(texts: DataFrame, weight: int, width: int, share: Fraction, class
 
     dealt = texts.mapInArrow(_drop_recent_copies, "digest binary, text string")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
-    tasks = max(math.ceil(blocks / _GROUPS_PER_PARTITION), min(blocks, partitions))
+    tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(blocks, texts.sparkSession.sparkContext.defaultParallelism))
     by_block = dealt.repartition(tasks, "block").dropDuplicates(["block", "digest"]).groupBy("block")
     asked = by_block.applyInArrow(ask, "sender bigint, bucket bigint, shingles binary, counts binary")
     by_bucket = asked.repartition(tasks, "bucket").groupBy("bucket")
