@@ -3,6 +3,10 @@
 For bigram sets A and B the coefficient is 2|A ∩ B| / (|A| + |B|). It can reach a threshold t only if the
 smaller set, and the intersection too, has at least t / (2 - t) of the size of the larger. These bounds rule
 out nearly all passages and templates before any two sets are intersected.
+
+Notices of different licences share most of their words, so a high coefficient alone does not name one. A passage must
+also carry the template's *marks*: a bigram that tells it from each similar template of another licence and, if it is a
+short notice, one for each word of the licence's identifier in it, such as the version number.
 """
 
 import json
@@ -17,6 +21,9 @@ from civicmill.llm.rows import unwrap, wrap
 # The templates become constants of the plan, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
+_NOTICE_WORDS = 24
+_INSERTED_WORDS = 2
+
 # A copyright statement names its holder, which no template can know.
 _COPYRIGHT_START = r"copyright +(\(c\)|©|\d{4})"
 _COPYRIGHT = rf"(?m){_COPYRIGHT_START}.*?(?=all rights reserved|(licen[cs]ed|released) under|$)"
@@ -38,13 +45,15 @@ def scan_licenses(
     """Compare the passages of each text with ``templates`` of (licence, text), without a shuffle.
 
     Passages are the lines, the paragraphs, the whole text, the sentences, and the runs of lines and sentences that
-    are mostly in the words of one template. With ``within_sentences``, a template's verbatim wording is a passage
-    wherever it stands, even as a small part of a sentence; it is reported as its normalised words.
+    are mostly in the words of one template. With ``within_sentences``, each template is also laid over the text
+    wherever they share a bigram, as a window of its own length or up to two words more. Its best window, if that
+    reaches ``threshold``, is a passage even as a small part of a sentence, and is reported as its normalised words.
 
     Case, punctuation, comment marks, copyright statements and the spelling of "licence" are ignored. Adds:
 
-    - ``license_matches``: for each ``passage`` that reaches ``threshold``, its best ``license`` and ``dice``.
-      A sentence, run or wording that is only a part of another licence's match is left out.
+    - ``license_matches``: a passage matches its best template, if that reaches ``threshold``. Listed are the closest
+      block and the closest other ``passage`` of each template, with ``license`` and ``dice``. A sentence, run or
+      window that is only a part of another licence's match is left out.
     - ``license`` and ``dice``: the best of those, or null. Ties go to the longer template, then the first name.
     - ``licenses``: the distinct licences of all matches, sorted.
 
@@ -59,18 +68,21 @@ def scan_licenses(
     share = f"{threshold / (2 - threshold) * (1 - 1e-9)}D"
     candidates = f"""if(
         size(filter(own, bigram -> bigram IN ({vocabulary}))) > {share} * size(own),
-        filter(near, t -> size(t.bigrams) BETWEEN {share} * size(own) AND size(own) / {share}),
+        filter(near, t -> size(t.bigrams) BETWEEN {share} * size(own) AND size(own) / {share} AND {_marked("own")}),
         NULL)"""
     match = """named_struct(
         'minus_dice', -2D * size(shared) / (size(own) + size(t.bigrams)), 'minus_size', -size(t.bigrams),
-        'license', t.license, 'passage', passage, 'shared', shared, 'words', words)"""
+        'license', t.license, 'passage', passage, 'shared', shared, 'words', words, 'template', t.number)"""
     best = f"array_min(transform({candidates}, t -> {_let(match, shared='array_intersect(own, t.bigrams)')}))"
     best = _let(best, tokens=_words("passage"), own=_bigrams("tokens"), words=_spaced("tokens"))
 
     def matching(passages: str) -> str:
-        return f"filter(transform({passages}, passage -> {best}), found -> -found.minus_dice >= {threshold}D)"
+        return _let(
+            "array_compact(transform(near, t -> array_min(filter(reaching, m -> m.template = t.number))))",
+            reaching=f"filter(transform({passages}, passage -> {best}), found -> -found.minus_dice >= {threshold}D)",
+        )
 
-    excerpts = ", ".join([_SENTENCES, _runs(share), *([_wordings()] if within_sentences else [])])
+    excerpts = ", ".join([_SENTENCES, _runs(share), *([_windows(threshold)] if within_sentences else [])])
     matches = _let(
         f"concat(of_blocks, {_standing_alone('of_excerpts', 'concat(of_blocks, of_excerpts)')})",
         blocks=_BLOCKS,
@@ -85,7 +97,8 @@ def scan_licenses(
         known=f"filter({_bigrams('all_tokens')}, bigram -> bigram IN ({vocabulary}))",
         statements=f"regexp_count(lower(text), r'{_COPYRIGHT_START}')",
         near=f"""filter({index}, t -> size(known) + 2 * statements > {share} * size(t.bigrams)
-            AND size(array_intersect(known, t.bigrams)) + 2 * statements > {share} * size(t.bigrams))""",
+            AND size(array_intersect(known, t.bigrams)) + 2 * statements > {share} * size(t.bigrams)
+            AND (statements > 0 OR {_marked("known")}))""",
     )
 
     rows = wrap(docs, text=F.coalesce(text_col, F.lit(""))).withColumn("matches", F.expr(matches))
@@ -107,16 +120,16 @@ def _runs(share: str) -> str:
     spans = f"""flatten(transform(array(0, size(t.bigrams) * (1 / {share} - 1)), widest -> zip_with(
         filter(hits, (hit, i) -> coalesce(get(gaps, i - 1) > widest, true)),
         filter(hits, (hit, i) -> coalesce(get(gaps, i) > widest, true)),
-        (head, tail) -> named_struct('start', head + 1, 'length', tail - head + 1))))"""
+        (head, tail) -> if(tail > head OR size(array_except(t.bigrams, grams[head])) = 0,
+            array_join({_part("pieces", "head", "tail")}, '\\n'), NULL))))"""
     spans = _let(
-        f"filter({spans}, span -> span.length > 1 OR size(array_except(t.bigrams, grams[span.start - 1])) = 0)",
+        f"array_compact({spans})",
         hits="filter(possible, i -> 2 * size(array_intersect(grams[i], t.bigrams)) >= size(grams[i]))",
-        gaps="""transform(slice(hits, 2, size(hits)), (hit, before) ->
-            size(array_except(flatten(slice(grams, hits[before] + 2, hit - hits[before] - 1)), t.bigrams)))""",
+        gaps=f"""transform(slice(hits, 2, size(hits)), (hit, before) ->
+            size(array_except(flatten({_part("grams", "hits[before] + 1", "hit - 1")}), t.bigrams)))""",
     )
     return _let(
-        rf"""transform(array_distinct(flatten(transform(near, t -> {spans}))),
-            span -> array_join(slice(pieces, span.start, span.length), '\n'))""",
+        f"flatten(transform(near, t -> {spans}))",
         pieces=_PIECES,
         grams=f"transform(pieces, piece -> {_let(_bigrams('tokens'), tokens=_words('piece'))})",
         wanted="array_distinct(flatten(near.bigrams))",
@@ -125,14 +138,40 @@ def _runs(share: str) -> str:
     )
 
 
-def _wordings() -> str:
-    """SQL for the words of each template of ``near`` that stand in ``text``, with or without its copyright lines."""
+def _windows(threshold: float) -> str:
+    """SQL for the best window of words for each template of ``near``, in ``text`` with and without copyright lines."""
+    scored = _let(
+        f"""if({_marked("own")}, named_struct(
+            'minus_dice', -2D * size(array_intersect(own, t.bigrams)) / (size(own) + size(t.bigrams)),
+            'head', head, 'tail', tail), NULL)""",
+        head="greatest(start, 0)",
+        tail="least(start + size(t.sequence) + inserted, size(pairs))",
+        own=f"array_distinct({_part('pairs', 'head', 'tail - 1')})",
+    )
+    starts = """array_distinct(transform(filter(places, i -> array_contains(t.bigrams, pairs[i])),
+        i -> i + 1 - int(array_position(t.sequence, pairs[i]))))"""
+    scored = f"array_min(transform(sequence(0, {_INSERTED_WORDS}), inserted -> {scored}))"
     return _let(
-        "transform(filter(near, t -> contains(readings, t.words)), t -> trim(t.words))",
-        readings=f"concat({_spaced('all_tokens')}, if(statements > 0, {_spaced(_words('text'))}, ''))",
+        f"transform(close_enough, w -> array_join({_part('reading', 'w.head', 'w.tail')}, ' '))",
+        reading=f"if(statements > 0, concat(all_tokens, {_words('text')}), all_tokens)",
+        pairs=_bigram_sequence("reading"),
+        places="""array_compact(transform(pairs, (pair, i) ->
+            if(array_contains(known, pair) OR statements > 0, i, NULL)))""",
+        closest=f"transform(near, t -> array_min(transform({starts}, start -> {scored})))",
+        close_enough=f"filter(closest, w -> -w.minus_dice >= {threshold}D)",
     )
 
 
+def _marked(bigrams: str) -> str:
+    """SQL for whether the ``bigrams`` carry every mark of the template ``t``."""
+    return f"forall(t.marks, mark -> arrays_overlap(mark, {bigrams}))"
+
+
+def _part(array: str, first: str, last: str) -> str:
+    """SQL for the elements from ``first`` to ``last``. Inside a lambda, ``slice`` would copy the whole array."""
+    return f"if({first} > {last}, array(), transform(sequence({first}, {last}), place -> {array}[place]))"
+
+
 def _standing_alone(matches: str, others: str) -> str:
     """SQL for the ``matches`` that are not just a part of another licence, as two BSD clauses are of three.
 
@@ -167,19 +206,30 @@ def _spaced(words: str) -> str:
     return f"concat(' ', array_join({words}, ' '), ' ')"
 
 
+def _bigram_sequence(words: str) -> str:
+    """SQL for the hashes of the bigrams of the array named ``words``, in order."""
+    return f"transform(slice({words}, 2, size({words})), (word, before) -> xxhash64({words}[before], word))"
+
+
 def _bigrams(words: str) -> str:
-    """SQL for the distinct hashes of the bigrams of the array named ``words``."""
-    pairs = f"transform(slice({words}, 2, size({words})), (word, before) -> xxhash64({words}[before], word))"
-    return f"array_distinct({pairs})"
+    return f"array_distinct({_bigram_sequence(words)})"
 
 
 def _template_constants(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[str, str]:
-    """SQL for the templates with their bigrams and words, and for the list of all those bigrams."""
-    texts = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>").alias("texts")
-    parts = _let(f"named_struct('bigrams', {_bigrams('tokens')}, 'words', {_spaced('tokens')})", tokens=_words("text"))
-    [parsed] = spark.range(1).select(texts).selectExpr(f"transform(texts, text -> {parts})").first()
-    index = json.dumps([{"license": name, **own.asDict()} for (name, _), own in zip(templates, parsed)])
-    index = index.replace("'", r"\u0027")
-    bigrams = sorted({bigram for own in parsed for bigram in own.bigrams})
-    vocabulary = ", ".join(f"{bigram}L" for bigram in bigrams) or "NULL"
-    return f"from_json(r'{index}', 'array<struct<license: string, bigrams: array<bigint>, words: string>>')", vocabulary
+    """SQL for the templates with their bigrams and marks, and for the list of all those bigrams."""
+    pairs = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>").alias("templates")
+    parts = f"struct(pair[0], {_words('pair[0]')}, tokens, {_bigram_sequence('tokens')})"
+    parts = _let(parts, tokens=_words("pair[1]"))
+    [parsed] = spark.range(1).select(pairs).selectExpr(f"transform(templates, pair -> {parts})").first()
+    sets, index = [(name, frozenset(sequence)) for name, *_, sequence in parsed], []
+    for number, (name, name_words, words, sequence) in enumerate(parsed):
+        marks = {frozenset(sequence) - other for other_name, other in sets if other_name != name}
+        for word in name_words if len(words) <= _NOTICE_WORDS else ():
+            marks.add(frozenset(bigram for bigram, *own in zip(sequence, words, words[1:]) if word in own))
+        marks = sorted(sorted(mark) for mark in marks if mark and not any(other and other < mark for other in marks))
+        bigrams = sorted(set(sequence))
+        index.append({"number": number, "license": name, "sequence": sequence, "bigrams": bigrams, "marks": marks})
+    fields = "number int, license string, sequence array<bigint>, bigrams array<bigint>, marks array<array<bigint>>"
+    vocabulary = ", ".join(f"{bigram}L" for bigram in sorted(set().union(*(own for _, own in sets)))) or "NULL"
+    index = json.dumps(index).replace("'", r"\u0027")
+    return f"from_json(r'{index}', 'array<struct<{fields}>>')", vocabulary

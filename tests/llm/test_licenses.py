@@ -112,3 +112,63 @@ def test_odd_rows_match_nothing(spark):
     assert list(map(tuple, result.collect())) == [(None, None, [], [], "own")] * len(ODD_ROWS)
     assert scan_licenses(docs, templates=[]).where("license IS NOT NULL").count() == 0
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def job_findings(spark, texts: list[str]) -> list[tuple]:
+    found = jobs.license_scan(spark, {"documents": documents(spark, list(enumerate(texts)))})
+    return [(row.licenses, row.dice) for row in found.orderBy("doc_id").collect()]
+
+
+def test_shared_boilerplate_or_another_version_names_no_licence(spark):
+    cases = {
+        "This work is licensed under the\nterms agreed with each buyer.": [],
+        "This work is licensed under the\nGNU General Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-\nNonCommercial-NoDerivs 3.0 Unported License.": [],
+        "This work is licensed under a Creative Commons Attribution-\nNonCommercial 4.0 International License.": [
+            "CC-BY-NC-4.0"
+        ],
+        "This work is licensed under the Apache License, Version 1.1.": [],
+        "This work is licensed under the GNU General Public License.": [],
+    }
+    assert [names for names, _ in job_findings(spark, list(cases))] == list(cases.values())
+
+
+def test_altered_notices_inside_sentences_match_the_comparison_with_every_template(spark):
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+    parsed = [(name, words(text), set(windows(words(text), 2))) for name, text in TEMPLATES]
+
+    def dice(passage: list[str], name: str, own: list[str], bigrams: set) -> float:
+        shared = bigrams.intersection(found := set(windows(passage, 2)))
+        if (value := 2 * len(shared) / (len(found) + len(bigrams))) < 0.8:
+            return 0
+        is_named = len(own) > 24 or {*words(name)} & {*own} <= {word for bigram in shared for word in bigram}
+        is_told_apart = all(other == name or bigrams <= rival or shared - rival for other, _, rival in parsed)
+        return value * (is_named and is_told_apart)
+
+    def best(text: str) -> float | None:
+        all_words, matches = words(text), []
+        for name, own, bigrams in parsed:
+            pairs = enumerate(windows(all_words, 2))
+            starts = {at - windows(own, 2).index(pair) for at, pair in pairs if pair in bigrams}
+            laid = [all_words[max(start, 0) : start + len(own) + more] for start in starts for more in range(3)]
+            value, passage = max((dice(part, name, own, bigrams), part) for part in [all_words, *laid])
+            if value:
+                matches.append(max((dice(passage, *other), other[0], " ".join(passage)) for other in parsed))
+        parts = [one for one in matches for other in matches if one[1] != other[1] and one[2] in other[2] != one[2]]
+        return max((match[0] for match in matches if match not in parts), default=None)
+
+    draw, texts = random.Random(2), []
+    for _, own, _ in parsed[::2]:
+        at = draw.randrange(len(own))
+        texts.append(" ".join([prose(1, 30), *own[:at], *["hereby"] * draw.randrange(3), *own[at + 1 :], prose(2, 30)]))
+    found = job_findings(spark, texts)
+    assert [value for _, value in found] == list(map(best, texts))
+    assert sum(value is not None and value < 1 for _, value in found) > 20
+
+
+def test_a_text_with_thousands_of_notices_has_few_matches_to_compare(spark):
+    text = "\n".join(f"This work is licensed under the {['MIT', 'ISC'][n % 2]} License {n}" for n in range(8000))
+    row = scan_licenses(documents(spark, [(1, text)]), within_sentences=True).first()
+    assert row.licenses == ["ISC", "MIT"] and len(row.license_matches) < 10
