@@ -26,7 +26,7 @@ from civicmill.llm.batches import binary_array, bounded_ranges, offsets_of
 from civicmill.llm.patched_blocks import BLOCK, decode_blocks, encode_blocks
 from civicmill.llm.tokenizing import TOKEN, Encode, text_encoder
 from civicmill.operators.sequences import total_before
-from civicmill.sources.filesystem import SharedPath, open_location
+from civicmill.sources.filesystem import SharedPath, open_location, task_location
 from civicmill.sources.scratch import materialize
 
 _MAGIC = b"PFOR0001"
@@ -60,7 +60,7 @@ def write_token_files(
     spark = docs.sparkSession
     if SharedPath(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds token files")
-    location, encode = SharedPath(spark, folder).qualified(), text_encoder(spark, tokenizer_file, end_id)
+    location, encode = task_location(spark, folder), text_encoder(spark, tokenizer_file, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = open_location(location)
@@ -91,7 +91,7 @@ def read_token_files(
     A row has the id, ``start`` (tokens of all documents before), ``n_tokens`` and ``token_ids``
     (little-endian unsigned 32-bit).
     """
-    location, manifest = SharedPath(spark, folder).qualified(), spark.read.parquet(f"{folder}/manifest")
+    location, manifest = task_location(spark, folder), spark.read.parquet(f"{folder}/manifest")
     wanted = manifest.where((F.col("first_token") < end) & (F.col("first_token") + F.col("n_tokens") > start))
     fields = StructType.fromDDL("start bigint, n_tokens bigint, token_ids binary")
     schema = StructType([StructField(id_col, manifest.schema["first_id"].dataType), *fields])
