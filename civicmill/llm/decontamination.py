@@ -47,8 +47,8 @@ def find_contamination(
     ``contaminated``.
 
     One broadcast covers at most ``max_broadcast_bytes`` of benchmark text, or a single item, and takes about
-    five times that. A larger benchmark is scanned for in parts, one broadcast at a time. Only their hits are stored, and
-    are joined to the documents once; that is the only case in which a text may be shuffled.
+    five times that. A larger benchmark is scanned for in parts, one broadcast at a time. Only their hits are stored,
+    and are joined to the documents once; that is the only case in which a text may be shuffled.
     """
     context, parts = docs.sparkSession.sparkContext, _parts(benchmark, item_col, text_col, max_broadcast_bytes)
     rows, text = wrap(docs, digest=F.sha2(text_col, 256)), F.col("row")[text_col]

@@ -191,7 +191,8 @@ class _Verifier:
             .join(tiles, ["hub", "camp", "tile"])
             .withColumn("other_tile", F.expr("explode(sequence(if(camp = other_camp, tile, 0L), other_tiles - 1))"))
         )
-        pairs = wanted.join(tiles.toDF("hub", "other_camp", "other_tile", "others"), ["hub", "other_camp", "other_tile"])
+        other_key = ["hub", "other_camp", "other_tile"]
+        pairs = wanted.join(tiles.toDF(*other_key, "others"), other_key)
         both = "if(camp = other_camp AND tile = other_tile, members, concat(members, others)) AS members"
         return pairs.selectExpr(both)
 
@@ -203,7 +204,8 @@ class _Verifier:
                 links = []
                 for members in batch["members"]:
                     components, reaches, texts = members.values.flatten()
-                    links += spanning_links(shingle_sets(texts, width), components.to_numpy(), reaches.to_numpy(), share)
+                    sets = shingle_sets(texts, width)
+                    links += spanning_links(sets, components.to_numpy(), reaches.to_numpy(), share)
                 yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["source", "target"])
 
         return tiles.select("members").where("size(members) > 1").mapInArrow(verify, "source bigint, target bigint")

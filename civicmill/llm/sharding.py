@@ -68,7 +68,8 @@ def assign_shards(
         oversized, found = materialize_measured(oversized, groups=F.count("*"))
         if not found["groups"]:
             break
-        parted = {"group": F.expr(f"if(oversized, xxhash64(group, {part}), group)"), "split": F.nvl("oversized", "split")}
+        group = F.when(F.col("oversized"), F.xxhash64("group", part)).otherwise(F.col("group"))
+        parted = {"group": group, "split": F.coalesce("oversized", "split")}
         rows = rows.join(F.broadcast(oversized), "group", "left").withColumns(parted).drop("oversized")
 
     groups = materialize(rows.groupBy("group").agg(load))

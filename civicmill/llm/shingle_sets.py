@@ -26,7 +26,7 @@ class ShingleSets(NamedTuple):
 
 
 class Signatures(NamedTuple):
-    """Signatures with their texts. If one is the first that two sets share, neither is larger than the other's reach."""
+    """Signatures by text. If one is the first that two linked sets share, neither exceeds the other's reach."""
 
     owners: np.ndarray
     values: np.ndarray

@@ -60,3 +60,32 @@ SELECT doc_id, len(words) AS n_words,
         OR 2 * len(regexp_extract_all(body, '[0-9]')) > word_chars) AS kept
 FROM docs LEFT JOIN repeats USING (doc_id)
 """
+
+SIMILAR_TEXT_GROUPS_SQL = r"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY first)
+    QUALIFY first = 1 OR lead(word, 2) OVER text IS NOT NULL
+), sizes AS (
+    SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.n + b.n - shared)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM docs
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN sizes USING (doc_id)
+GROUP BY doc_id
+"""

@@ -60,7 +60,8 @@ def test_a_benchmark_in_parts_stores_only_the_hits(spark, monkeypatch):
     stored, materialize = [], decontamination.materialize
     monkeypatch.setattr(decontamination, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
     items = [(number, " ".join(QUESTION.split()[3 * number :][:12])) for number in range(5)]
-    found = find_contamination(documents(spark, ROWS[-3:] * 2), documents(spark, items, "item_id"), max_broadcast_bytes=1)
+    docs, benchmark = documents(spark, ROWS[-3:] * 2), documents(spark, items, "item_id")
+    found = find_contamination(docs, benchmark, max_broadcast_bytes=1)
     expected = [{"doc_id": doc_id, **brute_force.overlap(text, items)} for doc_id, text in ROWS[-3:] * 2]
     assert_same_rows(found.select(*expected[0]), expected)
     assert [(table.columns, table.count()) for table in stored] == [(["digest", "findings"], 1)] * 4

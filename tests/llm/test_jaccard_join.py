@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from civicmill.llm import jaccard_join, jobs
 from civicmill.llm.jaccard_join import jaccard_groups, sign_texts
 from civicmill.llm.shingle_sets import prefix_signatures, shingle_sets
+from civicmill.llm.statements import SIMILAR_TEXT_GROUPS_SQL
 from tests.helpers import assert_same_rows, executed_plan, read_rows, tuples_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, VOCABULARY, documents, prose
@@ -37,7 +39,9 @@ def signatures_of(texts: list[str], width: int, class_levels: list[int], share:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(0), st.integers(1, 90), st.integers(1, 3), st.integers(20, 100), st.lists(st.integers(0, 4), max_size=3))
+@given(
+    st.integers(0), st.integers(1, 90), st.integers(1, 3), st.integers(20, 100), st.lists(st.integers(0, 4), max_size=3)
+)
 def test_linked_sets_always_share_a_signature_within_reach(seed, length, width, percent, class_levels):
     draw = random.Random(seed)
     texts = [edited(prose(seed, length), draw.randrange(8), draw) for _ in range(14)]
@@ -63,6 +67,14 @@ def test_long_shingles_of_a_large_vocabulary_are_told_apart():
     assert shingle_sets(pa.array([f"{text} {text}", "w1 w2", ""]), 13).sizes.tolist() == [5000, 1, 0]
 
 
+def test_the_sample_matches_its_sql(spark, sample_data):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
+        expected = database.sql(SIMILAR_TEXT_GROUPS_SQL).to_arrow_table().to_pylist()
+    assert any(row["component_id"] != row["doc_id"] for row in expected)
+    assert_same_rows(jobs.similar_text_groups(spark, sample_data), expected)
+
+
 def test_groups_match_the_comparison_of_all_pairs(spark, data_root):
     draw, counted = random.Random(3), [f"n{number}" for number in range(200)]
     rows = [(100 + row["doc_id"], row["text"]) for row in read_rows(data_root / "sf0.001", "documents")] + ODD_ROWS

@@ -73,12 +73,14 @@ def test_collapsing_keeps_the_layout_and_other_columns(spark):
     docs = documents(spark, rows).withColumns({"runs": F.lit("old"), "found": F.lit(1), "row": F.lit(2)})
     found = find_periodic_runs(docs)
     assert found.columns == ["doc_id", "text", "found", "row", "runs", "n_dropped", "collapsed"]
-    assert dict(found.select("doc_id", "collapsed").collect()) == dict(rows) | {1: " Menu:\nHome | News\n\nBody  text. "}
+    collapsed = dict(found.select("doc_id", "collapsed").collect())
+    assert collapsed == dict(rows) | {1: " Menu:\nHome | News\n\nBody  text. "}
 
 
 def test_very_long_texts_are_scanned_whole(spark):
     period = [f"w{number}" for number in range(40_000)]
-    texts = ["la " * 150_000, " ".join(period * 2 + period[:7]), " ".join(map(str, unravelling(50_000))), prose(1, 70_000)]
+    texts = ["la " * 150_000, " ".join(period * 2 + period[:7])]
+    texts += [" ".join(map(str, unravelling(50_000))), prose(1, 70_000)]
     found = find_periodic_runs(documents(spark, list(enumerate(texts)))).orderBy("doc_id").select("runs")
     assert [[tuple(run.values()) for run in row["runs"]] for row in rows_of(found)] == [
         [(0, 150_000, 1)], [(0, 80_007, 40_000)], [], []

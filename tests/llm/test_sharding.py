@@ -93,7 +93,8 @@ def test_sizes_checksums_and_places_match_a_plain_computation(spark):
 
     def fit(group: int, shard: int, emphasis: int) -> float:
         used = [loads[other] for other, own in shard_of.items() if own == shard and other != group]
-        return sum(weight * loads[group][d] * (1 - sum(load[d] for load in used)) for d, weight in enumerate([emphasis, 1, 1]))
+        room = [1 - sum(load[dimension] for load in used) for dimension in range(3)]
+        return sum(weight * load * free for weight, load, free in zip([emphasis, 1, 1], loads[group], room))
 
     for number, emphasis in enumerate([1, 1, 32, 4096]):
         for group in order:

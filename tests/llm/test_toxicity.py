@@ -91,12 +91,14 @@ def model_inputs(text: str | None, features: list[int]) -> list[float]:
 
 
 def test_the_fit_minimises_the_paired_loss_and_scores_follow_from_its_weights(spark):
-    texts = [f"{prose(n, 1 + n % 9)} {GROUPS[n % 4 % 3]} {INSULTS[n % 3] * (n % 4 == 0 and n % 5 > 0)}" for n in range(160)]
+    insults = [INSULTS[n % 3] * (n % 4 == 0 and n % 5 > 0) for n in range(160)]
+    texts = [f"{prose(n, 1 + n % 9)} {GROUPS[n % 4 % 3]} {insult}" for n, insult in enumerate(insults)]
     is_toxic = [int(number % 4 == 0) for number in range(160)]
     model = fit_toxicity(*labelled(spark, texts, is_toxic), identity_terms=[GROUPS], pairing_weight=0.5)
     features, examples = model.features.tolist(), set(zip(texts, is_toxic))
     inputs = [(model_inputs(text, features), label) for text, label in examples]
-    swaps = {(text, text.replace(own, peer)) for text in texts for own in GROUPS if own in text for peer in {*GROUPS} - {own}}
+    mentions = [(text, own) for text in texts for own in GROUPS if own in text]
+    swaps = {(text, text.replace(own, peer)) for text, own in mentions for peer in GROUPS if peer != own}
     pairs = [[model_inputs(side, features) for side in pair] for pair in swaps]
 
     def logit(values: list[float], weights: list[float]) -> float:
