@@ -1,7 +1,9 @@
 """Tables that hold several snapshots of each web page: ``url``, ``fetched_at`` and ``html`` (null if it failed)."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def current_pages(parsed: DataFrame) -> DataFrame:
     return latest_per_key(parsed, ["url"], ["loaded", "fetched_at"])
 
 
+def thin_out(snapshots: DataFrame, key: str) -> DataFrame:
+    """Keep only the latest snapshot of each ``key`` within every Arrow batch. This needs no shuffle and no state."""
+
+    def latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("fetched_at", "descending")])
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return snapshots.mapInArrow(latest, snapshots.schema)
+
+
 def load_status(snapshots: DataFrame) -> DataFrame:
     """One row per URL saying whether it ever ``loaded``, without parsing anything."""
     return snapshots.groupBy("url").agg(F.bool_or(F.col("html").isNotNull()).alias("loaded"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import latest_per_key
 from civicmill.operators.paging import run_ends
+from civicmill.operators.snapshots import thin_out
 from civicmill.plans.consultations import details, downloads, listings
 from civicmill.plans.consultations.corpus import RESPONSE_COLUMNS
 from civicmill.plans.consultations.details import DETAIL_FIELDS
@@ -72,7 +73,7 @@ def _links_and_matches(listing_pages: DataFrame, snapshots: DataFrame) -> DataFr
     links = listings.link_rows(pages, outer=True, keep=["has_next"])
     waiting = links.withColumn("lane", F.pmod(F.hash(*LINK_KEY), F.lit(_LANES)))
     loaded = details.detail_rows(details.parse_each_snapshot(snapshots)).drop("attachment_url")
-    offered = loaded.withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+    offered = thin_out(loaded, "feedback_url").withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
     return links.unionByName(waiting.join(offered, ["feedback_url", "lane"]).drop("lane"), allowMissingColumns=True)
 
 
