@@ -46,7 +46,7 @@ def debate_corpus(
     """
     output = JobOutput(spark, output_dir, "debate_corpus")
     decoded = materialize(records.read_files(spark, data))
-    numbered = corpus.number_speeches(records.extract_interventions(decoded), numbering)
+    numbered = materialize(corpus.number_speeches(records.extract_interventions(decoded), numbering))
     export = corpus.export_pdfs if pdfs else corpus.export_texts
     folder = output.new_folder("pdfs" if pdfs else "documents")
     run_together(
