@@ -41,7 +41,8 @@ class Buckets:
         spark, sizes = rows.sparkSession, rows.groupBy(*keys).count()
         total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
         bucket_rows = max(bucket_rows, math.ceil(total / _MAX_BUCKETS))
-        count = max(math.ceil(total / bucket_rows), min(spark.sparkContext.defaultParallelism, total // _MIN_BUCKET_ROWS))
+        for_the_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_BUCKET_ROWS)
+        count = max(math.ceil(total / bucket_rows), for_the_cores)
         if largest > bucket_rows:
             lanes = F.ceil(F.col("count") / bucket_rows).cast("int").alias("_lanes")
             sink_table(sizes.where(F.col("count") > bucket_rows).select(*keys, lanes), f"{folder}/crowded")
@@ -52,7 +53,8 @@ class Buckets:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         layout = json.loads(SharedPath(spark, f"{folder}/layout.json").read_text())
-        return cls(layout["keys"], layout["count"], spark.read.parquet(f"{folder}/crowded") if layout["crowded"] else None)
+        crowded = spark.read.parquet(f"{folder}/crowded") if layout["crowded"] else None
+        return cls(layout["keys"], layout["count"], crowded)
 
     def deal(self, rows: DataFrame, told_apart_by: Sequence[str]) -> DataFrame:
         """Give each row its ``LANE`` and move it to its bucket. The named columns vary among the rows of a key."""

@@ -85,7 +85,9 @@ def _best(products: DataFrame, n: int, *within: str) -> DataFrame:
 def _unproven(found: DataFrame, bounds: DataFrame, k: int, min_share: float) -> DataFrame:
     """Each ``query`` that lacks targets, or would gain too much if all below its bound were replaced by ones at it."""
     sums = bounds.join(found, "query", "left").groupBy("query").agg(
-        *map(F.expr, ["count(target) AS n", "sum(similarity) AS reached", "sum(greatest(bound - similarity, 0)) AS gain"])
+        F.count("target").alias("n"),
+        F.sum("similarity").alias("reached"),
+        F.expr("sum(greatest(bound - similarity, 0)) AS gain"),
     )
     return sums.where(f"n < {k} OR gain * {min_share}D > reached * {1 - min_share}D").select("query")
 

@@ -168,7 +168,8 @@ def consultation_attachment_text(
 
 def attachment_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Check the attachment folder against the downloads and sheets, to find lost, unfinished and stray files."""
-    in_sheets = sheets.typed_rows(sheets.read_sheets(spark, data)).selectExpr("pdf_filename AS file_name", "feedback_url")
+    in_sheets = sheets.typed_rows(sheets.read_sheets(spark, data))
+    in_sheets = in_sheets.selectExpr("pdf_filename AS file_name", "feedback_url")
     mentions = union_batches(in_sheets, completed_downloads(spark, data).select("file_name", "feedback_url"))
     return attachments.reconcile(read_table(spark, data, "attachment_files"), mentions)
 

@@ -34,7 +34,7 @@ _ONE_TASK_BYTES = 4 << 20
 
 
 def read_sheets(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The :func:`sheet_records` of the inputs. A large sheet is parsed by many tasks, and a large file never read whole."""
+    """The :func:`sheet_records` of the inputs. Many tasks parse a large sheet, and read it too if it is a raw file."""
     if folder := raw_folder(data, "response_sheets"):
         sheets, is_large = list_files(spark, folder, recursive=True), F.zeroifnull("size") > _ONE_TASK_BYTES
         records = sheet_records(as_table(read_listed(sheets.where(~is_large), folder), "response_sheets"))

@@ -45,7 +45,8 @@ class StagedCorpus:
     def __init__(
         self, data: Inputs, output: JobOutput, readers: Sequence[str] = (), text_store: str | None = None
     ) -> None:
-        self.spark, self.data, self.output, self.readers, self.text_store = output.spark, data, output, readers, text_store
+        self.spark, self.data, self.output = output.spark, data, output
+        self.readers, self.text_store = readers, text_store
         self._progress = SharedPath(self.spark, output.path("progress"))
         self._tables: dict[str, DataFrame] = {}
         self._fingerprint = functools.cache(self._take_fingerprint)
@@ -56,7 +57,8 @@ class StagedCorpus:
             recorded = json.loads(self._progress.read_text()) if self._progress.exists() else {}
         except json.JSONDecodeError:
             recorded = {}
-        return dict(itertools.takewhile(lambda entry: self._fingerprint(entry[0]) in (None, entry[1]), recorded.items()))
+        unchanged = itertools.takewhile(lambda stage: self._fingerprint(stage) in (None, recorded[stage]), recorded)
+        return {stage: recorded[stage] for stage in unchanged}
 
     def run_remaining(self) -> None:
         """Go on after the last finished stage; after a run that finished them all, start afresh."""
@@ -69,7 +71,7 @@ class StagedCorpus:
         earlier = STAGES[: STAGES.index(stages[0])]
         finished = dict(itertools.islice(self.finished_stages().items(), len(earlier)))
         if unfinished := earlier[len(finished) :]:
-            raise ValueError(f"the stage {stages[0]!r} needs the stage {unfinished[0]!r} to have finished on this input")
+            raise ValueError(f"{stages[0]!r} needs the stage {unfinished[0]!r} to have finished on the present input")
         self._progress.write_text(json.dumps(finished))
         steps = (self._find_links, self._add_details, self._add_downloads, self._add_text, lambda _: self._export())
         for stage, parsed in zip(stages, run_together(self.spark, *[partial(self._parse, stage) for stage in stages])):
@@ -84,7 +86,8 @@ class StagedCorpus:
     def _take_fingerprint(self, stage: str) -> str | None:
         if stage not in _INPUTS or not is_given(self.data, _INPUTS[stage]):
             return None
-        return " ".join([fingerprint(self.spark, self.data, _INPUTS[stage]), *(self.readers if stage == "text" else ())])
+        settings = self.readers if stage == "text" else ()
+        return " ".join([fingerprint(self.spark, self.data, _INPUTS[stage]), *settings])
 
     def _parse(self, stage: str) -> DataFrame | None:
         """What a stage takes from the collected pages and files."""
@@ -108,7 +111,8 @@ class StagedCorpus:
         self._store("listings", buckets.deal(links, LINK_KEY), skipped, crawls=pages.select("run").distinct())
 
     def _add_details(self, pages: DataFrame) -> None:
-        responses = details.enrich_feedback(self._stored("listings"), details.detail_rows(pages), self._buckets().lookup)
+        found = details.detail_rows(pages)
+        responses = details.enrich_feedback(self._stored("listings"), found, self._buckets().lookup)
         self._store("details", responses, unusable_pages(pages, "feedback_pages"))
 
     def _add_downloads(self, polls: DataFrame) -> None:

@@ -90,9 +90,9 @@ class TextStore:
         A content whose files have all been replaced stays, with 0 files and the path that it was read from.
         """
         names = self.paths().groupBy("sha256").agg(F.min("path").alias("smallest"), F.count("*").alias("n_files"))
-        return lookup(self._texts(), names, ["sha256"]).selectExpr(
-            "sha256", "load_no", "coalesce(smallest, path) path", "zeroifnull(n_files) n_files", "status", "n_pages", "text"
-        )
+        of_files = {"path": F.coalesce("smallest", "path"), "n_files": F.zeroifnull("n_files")}
+        contents = lookup(self._texts(), names, ["sha256"]).withColumns(of_files)
+        return contents.select("sha256", "load_no", "path", "n_files", "status", "n_pages", "text")
 
     def _texts(self) -> DataFrame:
         return self._store.rows("texts", _TEXTS)

@@ -41,5 +41,6 @@ def _latest_urls(profiles: DataFrame, base_url: str) -> DataFrame:
     loaded = loaded.select("url", "fetched_at", digits.try_cast("bigint").alias("member_id")).dropna(subset="member_id")
     latest = top_k_per_group(loaded, ["member_id"], [F.desc("fetched_at"), "url"], 2).groupBy("member_id")
     return latest.agg(
-        F.expr("max(if(sort_order = 1, url, NULL)) AS latest_url"), F.expr("max(if(sort_order = 2, url, NULL)) AS next_url")
+        F.expr("max(if(sort_order = 1, url, NULL)) AS latest_url"),
+        F.expr("max(if(sort_order = 2, url, NULL)) AS next_url"),
     )

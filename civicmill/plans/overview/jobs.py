@@ -1,5 +1,7 @@
 """Entry points that read the tables of several corpora. The parts of each are prepared side by side."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,8 +174,8 @@ def research_data_release(
 ) -> DataFrame:
     """Publish debates, legislation, members and responses as a release of four single CSV files; return its manifest.
 
-    Each release has a folder of its own, and becomes the current one only when it is complete: the file with the highest
-    number in ``current`` names it. A run that stops leaves the earlier release current.
+    Each release has a folder of its own, and becomes the current one only when it is complete: the file with the
+    highest number in ``current`` names it. A run that stops leaves the earlier release current.
     """
     output = JobOutput(spark, output_dir, "research_data_release")
     corpora = {
@@ -182,9 +184,12 @@ def research_data_release(
         files.members_file: lambda: release.members(spark, data, base_url),
         files.responses_file: lambda: release.responses(spark, data, text_store),
     }
+
+    def write(folder: str) -> None:
+        output.report_skipped(release.write_release(spark, corpora, folder), f"{posixpath.basename(folder)}/skipped")
+
     releases = Versions(spark, output.folder)
-    number = releases.publish(lambda folder: output.report_skipped(release.write_release(spark, corpora, folder)))
-    return release.read_manifest(spark, releases.location(number))
+    return release.read_manifest(spark, releases.location(releases.publish(write)))
 
 
 def raw_folder_import(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:

@@ -124,5 +124,6 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def damaged_files(spark: SparkSession, folder: str) -> list[str]:
     """The files of a release, or of a copy of one, that are missing or no longer match its manifest."""
     manifest = {entry.file_name: entry.asDict() for entry in read_manifest(spark, folder).collect()}
-    found = describe_csv_files(spark, folder, [name for name in manifest if SharedPath(spark, f"{folder}/{name}").exists()])
+    present = [name for name in manifest if SharedPath(spark, f"{folder}/{name}").exists()]
+    found = describe_csv_files(spark, folder, present)
     return [name for name, entry in manifest.items() if entry not in found]

@@ -14,9 +14,9 @@ class TaskAttempt:
     """The files of one attempt at a task, as a context manager.
 
     :meth:`stage` writes into a folder that belongs to this attempt alone, and :meth:`commit` renames what was written
-    whole to the final names. Leaving the context aborts the rest. No final name is ever opened for writing, so a failed,
-    killed or speculative attempt cannot damage a file: it is the old one or a new one, whole. All that a killed
-    process leaves is its folder ``_attempt-<tag>``.
+    whole to the final names. Leaving the context aborts the rest. No final name is ever opened for writing, so a
+    failed, killed or speculative attempt cannot damage a file: it is the old one or a new one, whole. All that a
+    killed process leaves is its folder ``_attempt-<tag>``.
     """
 
     def __init__(self, location: str) -> None:

@@ -49,7 +49,8 @@ def scan_large_csv(
     header, records = texts.where("row_no = 0").orderBy("path").limit(1), texts.where("row_no > 0")
     schema = schema or _inferred_schema(header.union(records).select("text"))
     ddl = schema if isinstance(schema, str) else schema.toDDL()
-    return records.select("path", "row_no", (F.from_csv("text", ddl, _CSV_OPTIONS) if ddl else F.struct()).alias("record"))
+    record = F.from_csv("text", ddl, _CSV_OPTIONS) if ddl else F.struct()
+    return records.select("path", "row_no", record.alias("record"))
 
 
 def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: StructType | str | None = None) -> DataFrame:

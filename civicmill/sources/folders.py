@@ -31,7 +31,7 @@ _ENTRIES = _LISTING.append(pa.field("is_folder", pa.bool_()))
 _FILES = pa.schema(
     {"path": pa.string(), "content": pa.binary(), "modified_at": pa.timestamp("us"), "error": pa.string()}
 )
-_BLOCKS = pa.schema({"path": pa.string(), "start": pa.int64(), "content": pa.binary(), "size": pa.int64()})
+_BLOCKS = pa.schema({"path": pa.string(), "start": pa.int64(), "content": pa.binary()})
 _NAMES_PER_BATCH = 10_000
 _NAMES_PER_TASK = 20_000
 # Opening a file costs about as much as reading so many bytes.
@@ -127,7 +127,7 @@ def read_listed(listing: DataFrame, path: str) -> DataFrame:
 
 
 def read_line_blocks(listing: DataFrame, path: str, block_bytes: int) -> DataFrame:
-    """The listed files in blocks of whole lines, as ``path``, ``start``, ``content`` and the file's ``size``.
+    """The listed files in blocks of whole lines, as ``path``, ``start`` and ``content``.
 
     A file is cut into ranges for different tasks. Each reads the lines that start in its range.
     """
@@ -150,9 +150,10 @@ def read_line_blocks(listing: DataFrame, path: str, block_bytes: int) -> DataFra
 
         return _batches(itertools.chain.from_iterable(map(blocks, _rows(batches))), _BLOCKS)
 
-    ranges = listing.where("size > 0").selectExpr("path", "size", f"explode(sequence(0L, size - 1, {range_bytes}L)) start")
+    starts = f"explode(sequence(0L, size - 1, {range_bytes}L)) AS start"
+    ranges = listing.where("size > 0").selectExpr("path", starts)
     dealt = ranges.repartition(max(math.ceil(ranges.count() / 2), 1), "path", "start")
-    return dealt.mapInArrow(read, "path string, start bigint, content binary, size bigint")
+    return dealt.mapInArrow(read, "path string, start bigint, content binary")
 
 
 def folder_entries(filesystem: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:

@@ -3,7 +3,6 @@
 import contextlib
 import functools
 import itertools
-import os
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -35,7 +34,7 @@ def sink_csv_file(
 
     ``headers`` chooses and names the columns. Rows are sorted by ``order_by`` and then by their text, so the order of
     the input changes no byte. Null is an empty field, booleans are True and False, and quotes stand only where needed.
-    ``for_spreadsheets`` adds a byte-order mark and ends records in CRLF. An earlier file is replaced only by a whole one.
+    ``for_spreadsheets`` adds a byte-order mark and ends records in CRLF. Only a whole file replaces an earlier one.
     """
     spark, headers = df.sparkSession, headers or {name: name for name in df.columns}
     target, scratch = task_location(spark, path), task_location(spark, scratch_folder(spark, "csv"))
@@ -76,7 +75,7 @@ def concatenate(spark: SparkSession, parts: Sequence[str], target: str, side_by_
         with open(path, "r+b") if side_by_side else filesystem.open_output_stream(path, compression=None) as file:
             for number in (number for batch in batches for number in batch["id"].to_pylist()):
                 if side_by_side:
-                    file.seek(offsets[number], os.SEEK_SET)
+                    file.seek(offsets[number])
                 file.writelines(read_range(*open_location(parts[number]), 0, sizes[number]))
         yield from ()
 
@@ -100,7 +99,9 @@ def describe_csv_files(spark: SparkSession, folder: str, names: Sequence[str]) -
     """
     location = task_location(spark, folder)
     sizes = {name: SharedPath(spark, f"{folder}/{name}").size() for name in names}
-    ranges = [(name, at, min(at + _RANGE_BYTES, sizes[name])) for name in names for at in range(0, sizes[name], _RANGE_BYTES)]
+    ranges = [
+        (name, at, min(at + _RANGE_BYTES, size)) for name, size in sizes.items() for at in range(0, size, _RANGE_BYTES)
+    ]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = open_location(location)

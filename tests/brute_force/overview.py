@@ -203,7 +203,10 @@ def release_files(folder):
 
 def research_data_release(folder):
     corpora = (
-        debates.debate_corpus, legislation.legislation_catalogue, members.member_directory, consultations.consultation_corpus
+        debates.debate_corpus,
+        legislation.legislation_catalogue,
+        members.member_directory,
+        consultations.consultation_corpus,
     )
     return [
         {"file_name": name, "n_records": len(corpus(folder)), "n_bytes": len(content), "crc32": zlib.crc32(content)}

@@ -24,7 +24,8 @@ def test_a_crowded_key_is_spread_over_buckets_and_every_row_finds_its_partner(sp
     buckets.store(buckets.deal(rows, ["id"]), f"{folder}/rows")
     buckets = Buckets.load(spark, folder)
     with session_settings(spark, NO_BROADCAST):
-        joined = buckets.lookup(buckets.scan(spark, f"{folder}/rows"), spark.range(5000).selectExpr("id key", "-id value"))
+        values = spark.range(5000).selectExpr("id AS key", "-id AS value")
+        joined = buckets.lookup(buckets.scan(spark, f"{folder}/rows"), values)
         joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(joined["id"]) == list(range(9000)) and joined["task"].value_counts().max() < 2000
     assert (joined["value"].fillna(1) == (-joined["key"]).where(joined["key"] < 5000, 1)).all()

@@ -22,7 +22,7 @@ PIECES = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "é😀", "\ufeff"
 
 def long_sheet(n_records: int, line_end: str, pieces: list[str] = PIECES) -> str:
     draw, text = random.Random(1), io.StringIO()
-    records = [[number, "x" + "".join(draw.choices(pieces, k=draw.choice([0, 5, 200]))), 1.5] for number in range(n_records)]
+    records = [[n, "x" + "".join(draw.choices(pieces, k=draw.choice([0, 5, 200]))), 1.5] for n in range(n_records)]
     csv.writer(text, lineterminator=line_end).writerows([["page", "name", "feedback_url"], *records])
     return text.getvalue()
 
@@ -62,7 +62,8 @@ def test_large_sheets_give_the_same_rows_numbers_and_rejections(spark, tmp_path,
         (tmp_path / "raw" / sheet["path"]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "raw" / sheet["path"]).write_bytes(sheet["content"].encode())
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = jobs.response_sheet_rows(spark, {"response_sheets": str(tmp_path / "raw")} if raw else tables, str(tmp_path))
+        data = {"response_sheets": str(tmp_path / "raw")} if raw else tables
+        rows = jobs.response_sheet_rows(spark, data, str(tmp_path))
     assert_same_rows(rows, expected.response_sheet_rows(tables))
     assert rows.where("path = 'big.csv'").select(F.input_file_name()).distinct().count() > 2
     assert sorted((row["item"], row["message"]) for row in csv_rows(tmp_path / "response_sheets/skipped")) == [

@@ -61,7 +61,8 @@ def test_every_gap_has_its_reason_and_pages_that_cannot_be_parsed_are_reported(s
     # A character reference too long to be read as a number.
     fatal = f'<a class="link_email" href="&#{"9" * 5000};">'
     pages = [
-        *[page(3, None), page(4, "<a class=link_email>"), page(4, None, fetched="2026-02-01"), page(5, ""), page(6, fatal)],
+        *[page(3, None), page(4, "<a class=link_email>"), page(4, None, fetched="2026-02-01")],
+        *[page(5, ""), page(6, fatal)],
         page(7, "<a class=link_email href=mailto:a@parliament.example>"),
         *[page(1, "", "B"), page(1, "", "A"), page(1, None, "C", "2026-03-01"), page("01", "", "D", "2026-03-01")],
         *[page(5, "", "OLD", "2025-01-01"), page(5, "", "OLDER", "2024-01-01"), page(20, "")],
@@ -82,4 +83,5 @@ def test_every_gap_has_its_reason_and_pages_that_cannot_be_parsed_are_reported(s
     assert len((tmp_path / "member_directory/all.csv").read_text().splitlines()) == 10
     for job in ("member_email_gaps", "member_directory"):
         [row] = csv_rows(tmp_path / job / "skipped")
-        assert (row["item"], row["reason"]) == (f"{PROFILES}/6/ANA_VERD/home", "malformed") and "Error" in row["message"]
+        assert (row["item"], row["reason"]) == (f"{PROFILES}/6/ANA_VERD/home", "malformed")
+        assert "Error" in row["message"]

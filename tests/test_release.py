@@ -20,10 +20,11 @@ def test_a_release_is_current_only_once_it_is_whole(spark, odd_data, empty_data,
         return {path.name: path.read_bytes() for path in current().glob("[!.]*.csv")}
 
     backwards = write_tables(tmp_path / "data", **{name: rows[::-1] for name, rows in ODD_TABLES.items()})
-    assert_same_rows(jobs.research_data_release(spark, backwards, str(tmp_path)), expected.research_data_release(odd_data))
+    manifest = jobs.research_data_release(spark, backwards, str(tmp_path))
+    assert_same_rows(manifest, expected.research_data_release(odd_data))
     assert published() == expected.release_files(odd_data)
-    assert {tuple(row.values())[:3] for row in csv_rows(tmp_path / "research_data_release/skipped")} == {
-        tuple(row.values()) for row in expected.extraction_quarantine(odd_data) if row["source_table"] != "response_sheets"
+    assert {tuple(row.values())[:3] for row in csv_rows(current() / "skipped")} == {
+        tuple(row.values()) for row in expected.extraction_quarantine(odd_data) if "response_sheets" not in row.values()
     }
 
     files = ReleaseFiles("a.csv", "b b.csv", "é 100%.csv", "_d.csv")

@@ -38,13 +38,15 @@ def test_equal_bytes_are_read_once_and_a_replaced_file_gets_its_new_text(spark,
     assert load() == (None, 0, 1, 1)
     assert load(a=TWO, b=TWO, c=TWO) == (2, 1, 0, 2)
     assert tuples_of(store.texts_of(store.paths()).select("path", "text")) == [(name, "two") for name in "abc"]
-    assert tuples_of(store.contents().select("text", "load_no", "path", "n_files")) == [("one", 1, "b", 0), ("two", 2, "a", 3)]
+    contents = store.contents().select("text", "load_no", "path", "n_files")
+    assert tuples_of(contents) == [("one", 1, "b", 0), ("two", 2, "a", 3)]
 
 
 def test_a_stopped_run_ends_like_an_unbroken_one_and_partial_text_is_reported(spark, tmp_path, monkeypatch):
     partly = simple_pdf(b"(Heading) Tj /X1 Do").replace(b"startxref", b"9 0 obj << /Subtype /Form >> endobj startxref")
     late = {"modified_at": moment("2026-03-01")}
-    files = [stored_file("b", ONE), stored_file("a", ONE) | late, stored_file("c", TWO) | late, stored_file("form", partly)]
+    files = [stored_file("b", ONE), stored_file("form", partly)]
+    files += [stored_file("a", ONE) | late, stored_file("c", TWO) | late]
     data, write_text = write_tables(tmp_path / "data", attachment_files=files), SharedPath.write_text
 
     def stop_at_second_marker(path, text):
