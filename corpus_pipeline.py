@@ -5,6 +5,7 @@ Each stage takes the session, the documents that the stage before kept, and the
 as empty, rows with null or repeated ids are documents like any other, and no rows in give no rows out.
 """
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +73,27 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Run again with the same ``output_dir``, it goes on after the last finished stage. Each table carries a stamp that
     extends the stamp of what it was made from, so a stage is redone if the inputs or any stage before it changed.
+    Nothing is removed: a stage that is redone writes to ``<stage>-2``, ``<stage>-3``, and so on.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     stamp = " ".join(fingerprint(spark, sf_dir, table) for table in ("documents", "labels", "benchmark"))
     for name, stage in STAGES:
-        marker = SharedPath(spark, f"{folder}/{name}/_stamp")
-        if not (marker.exists() and marker.read_text().rpartition(" ")[0] == stamp):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
+        table = _finished_or_free(spark, f"{folder}/{name}", stamp)
+        marker = SharedPath(spark, f"{table}/_stamp")
+        if not marker.exists():
+            stage(spark, docs, sf_dir).write.parquet(table)
             marker.create_whole(f"{stamp} {uuid.uuid4().hex}")
-        docs, stamp = spark.read.parquet(f"{folder}/{name}"), marker.read_text()
+        docs, stamp = spark.read.parquet(table), marker.read_text()
     return docs
+
+
+def _finished_or_free(spark: SparkSession, first: str, stamp: str) -> str:
+    """The stage's table that was finished on top of ``stamp``, or else the first location that is still free."""
+
+    def fits(table: str) -> bool:
+        marker = SharedPath(spark, f"{table}/_stamp")
+        if marker.exists():
+            return marker.read_text().rpartition(" ")[0] == stamp
+        return not SharedPath(spark, table).exists()
+
+    return next(filter(fits, itertools.chain([first], (f"{first}-{number}" for number in itertools.count(2)))))
