@@ -24,6 +24,9 @@ from civicmill.sources.scratch import materialize
 CAPACITY = 1024
 CLASSES = 32
 
+# A lane wastes less than one sequence, and holds about as many tokens whatever its class.
+_LANE_SEQUENCES = 256
+
 
 def cut_documents(
     docs: DataFrame,
@@ -72,10 +75,10 @@ def place_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, its gapless ``offset`` there, and that sequence's ``size_class``.
 
-    Each class is hashed into as many lanes as it needs for about ``lane_pieces`` each, which also mixes the documents.
-    A lane fills and numbers its sequences alone, so their ids are unique but not consecutive, and only its last
-    sequence may lack pieces. Classes go up to the capacity, but those from ``classes`` on share their lanes: there the
-    last sequence of a class is topped up from the next. Other columns go along.
+    Each class is hashed into lanes of a few hundred sequences and at most about ``lane_pieces``, which also mixes the
+    documents. A lane fills and numbers its sequences alone, so their ids are unique but not consecutive, and only its
+    last sequence may lack pieces. Classes go up to the capacity, but those from ``classes`` on share their lanes: there
+    the last sequence of a class is topped up from the next. Other columns go along.
 
     Without ``mix_full``, pieces that fill a sequence alone are not shuffled. They are numbered where they lie.
 
@@ -92,8 +95,8 @@ def place_pieces(
         raise ValueError(f"the length of a piece is not between 0 and the capacity of {capacity}")
     crowded = materialize(rows.groupBy("draw").count().where(F.col("count") > lane_pieces))
     rows = lookup(rows, crowded, ["draw"]).withColumn("draw", F.nvl2("count", F.xxhash64("draw", "serial"), "draw"))
-    lanes = [math.ceil(counts.get(number, 1) / lane_pieces) for number in range(classes + 1)]
-    lane = F.pmod("draw", F.lit(lanes)[F.col("lane_class")]) * classes + F.col("lane_class") - 1
+    lanes = [math.ceil(counts.get(k, 1) / min(lane_pieces, k * _LANE_SEQUENCES)) for k in range(1, classes + 1)]
+    lane = F.pmod("draw", F.element_at(F.lit(lanes), F.col("lane_class"))) * classes + F.col("lane_class") - 1
     placed = _fill_lanes(rows.withColumn("lane", lane))
     if not mix_full:
         after_the_lanes = max(lanes) * classes << 32
