@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicmill.operators.csv_blocks import BLOCK_SIZE, split_records
-from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.filesystem import SharedPath, task_location
 from civicmill.sources.folders import list_files, read_line_blocks, read_listed
 from civicmill.sources.versions import table_versions
 
@@ -21,10 +21,10 @@ def scan_parquet(spark: SparkSession, path: str, version: int | None = None) ->
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headed CSV whose quoted fields may span lines. Only empty fields are null; 'NA' is text.
 
-    The parts of a folder are read by a task each. A single large ``.csv`` file goes to :func:`scan_large_csv`.
+    The parts of a folder are read by a task each. A single large ``.csv`` file goes to :func:`scan_large_csv`,
+    unless it lies on storage that only Spark's own readers can open.
     """
-    source = SharedPath(spark, path)
-    if path.endswith(".csv") and source.is_file() and source.size() > _ONE_TASK_BYTES:
+    if _is_worth_splitting(spark, path):
         return scan_large_csv(spark, path, schema).select("record.*")
     return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, inferSchema=schema is None, multiLine=True)
 
@@ -41,7 +41,8 @@ def scan_large_csv(
     Spark's own reader cannot split a file whose fields span lines. Each row has its file's ``path``, its ``row_no``
     there from 1, and the columns as the struct ``record``. A quote that is never closed is an error.
     """
-    chunks = split_records(read_line_blocks(list_files(spark, path, glob), path, block_bytes))
+    listing = list_files(spark, path, "*" if SharedPath(spark, path).is_file() else glob)
+    chunks = split_records(read_line_blocks(listing, path, block_bytes))
     if broken := chunks.where("NOT closed").select("path").first():
         raise ValueError(f"a quoted field of {broken.path} is never closed")
     texts = chunks.select("path", "first_no", F.posexplode("records").alias("place", "text"))
@@ -66,6 +67,17 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*", recursive: bool
     return read_listed(list_files(spark, path, glob, recursive), path).drop("error")
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    source = SharedPath(spark, path)
+    if not (path.endswith(".csv") and source.is_file() and source.size() > _ONE_TASK_BYTES):
+        return False
+    try:
+        task_location(spark, path)
+    except OSError:
+        return False
+    return True
+
+
 def _inferred_schema(texts: DataFrame) -> StructType:
     """What Spark's CSV reader infers from a header and all records. PySpark offers this only by way of an RDD."""
     spark = texts.sparkSession
