@@ -2,6 +2,7 @@
 
 import contextlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable
 from typing import Self
@@ -9,6 +10,8 @@ from typing import Self
 from civicmill.operators.extraction import describe_failure
 from civicmill.sources.filesystem import open_location
 
+ATTEMPT_FOLDER = re.compile("_attempt-[0-9a-f]{32}")
+
 
 class TaskAttempt:
     """The files of one attempt at a task, as a context manager.
@@ -16,7 +19,7 @@ class TaskAttempt:
     :meth:`stage` writes into a folder that belongs to this attempt alone, and :meth:`commit` renames what was written
     whole to the final names. Leaving the context aborts the rest. No final name is ever opened for writing, so a
     failed, killed or speculative attempt cannot damage a file: it is the old one or a new one, whole. All that a
-    killed process leaves is its folder ``_attempt-<tag>``.
+    killed process leaves is its folder ``_attempt-<tag>``, which listings pass over.
     """
 
     def __init__(self, location: str) -> None:

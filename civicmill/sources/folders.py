@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.extraction import describe_failure
 from civicmill.operators.sets import union_batches
+from civicmill.sources.attempts import ATTEMPT_FOLDER
 from civicmill.sources.filesystem import SharedPath, open_location, task_location
 from civicmill.sources.scratch import materialize, scratch_folder
 from civicmill.sources.sinks import sink_table, write_measured
@@ -57,7 +58,8 @@ def list_names(
     location, only_file = _folder_and_name(spark, path)
 
     def is_wanted(entry: dict) -> bool:
-        return entry["is_folder"] or fnmatch.fnmatchcase(posixpath.basename(entry["path"]), glob)
+        name = posixpath.basename(entry["path"])
+        return not ATTEMPT_FOLDER.fullmatch(name) if entry["is_folder"] else fnmatch.fnmatchcase(name, glob)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = open_location(location)
