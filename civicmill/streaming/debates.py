@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.plans.debates import records
 from civicmill.plans.outputs import JobOutput
+from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.store import Store
 from civicmill.sources.tables import Inputs, raw_folder, stream_table
 from civicmill.streaming.arrivals import ArrivalLog
@@ -24,7 +25,10 @@ def stream_debate_ingest(
     """
     store = Store(spark, JobOutput(spark, output_dir, "stream_debate_ingest").folder)
     if folder := raw_folder(data, "debate_files"):
-        arrivals = ArrivalLog(spark, folder, f"{store.folder}/arrivals", pacing)
+        log_folder = f"{store.folder}/arrivals"
+        if store.has_load(1) and not SharedPath(spark, log_folder).exists():
+            raise ValueError(f"{store.folder} was filled without a log of arrivals; its files would be taken in again")
+        arrivals = ArrivalLog(spark, folder, log_folder, pacing)
         run_into_store(arrivals.stream().drop("error"), store, _ingest_files, pacing, poll=arrivals.poll)
     else:
         run_into_store(stream_table(spark, data, "debate_files", pacing.files_per_batch), store, _ingest_files, pacing)
