@@ -25,7 +25,7 @@ def legislation_catalogue(
 ) -> DataFrame:
     """Write the documents that each run found as CSV in result order; report their number and the bad pages."""
     output = JobOutput(spark, output_dir, "legislation_catalogue")
-    pages = search.read_pages(spark, data, namespace)
+    pages = search.read_numbered_pages(spark, data, namespace)
     rows = search.indexed_catalogue(pages).select("run", "row_index", "page", *NOTICE_FIELDS)
     stored = sink_table(rows, output.path("catalogue"))
     run_together(

@@ -1,6 +1,7 @@
 """From stored search pages to catalogue rows. A *run* is one walk through the pages of a search."""
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 from xml.etree.ElementTree import Element
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.markup import parse_xml
+from civicmill.operators.aggregates import earliest_per_key
 from civicmill.operators.extraction import parse_documents, quarantine_failures
 from civicmill.operators.joins import lookup
 from civicmill.operators.paging import PAGE_KEY, is_past_end, with_end_page
@@ -43,17 +45,27 @@ def read_pages(spark: SparkSession, data: Inputs, namespace: str, with_notices:
     return audited_pages(read_table(spark, data, "search_responses"), namespace, with_notices)
 
 
+def read_numbered_pages(spark: SparkSession, data: Inputs, namespace: str) -> DataFrame:
+    """Like :func:`read_pages`, with the number of ``earlier_rows`` that each page has in its run's catalogue."""
+    return _judged_on_keys(parse_each_page(read_table(spark, data, "search_responses"), namespace), _with_earlier_rows)
+
+
 def runs_begun_before(responses: DataFrame, day: dt.date) -> DataFrame:
     """All stored pages of the runs that have a page fetched before ``day``."""
     runs = materialize(responses.where(F.col("fetched_at") < day).select("run").distinct())
     return lookup(responses, runs, ["run"], "left_semi")
 
 
-def parse_pages(responses: DataFrame, namespace: str = RESULT_NAMESPACE, with_notices: bool = True) -> DataFrame:
-    """One row per run and page with its number of ``results`` and its ``notices``, or with an ``error``."""
+def parse_each_page(responses: DataFrame, namespace: str = RESULT_NAMESPACE, with_notices: bool = True) -> DataFrame:
+    """Every stored response with its number of ``results`` and its ``notices``, or with an ``error``."""
     read = partial(_read_page, prefix=f"{{{namespace}}}" if namespace else "", with_notices=with_notices)
     keep = [name for name in responses.columns if name != "body"]
-    return parse_documents(responses, keep, ["status", "body"], read, _PAGE_FIELDS).dropDuplicates(PAGE_KEY)
+    return parse_documents(responses, keep, ["status", "body"], read, _PAGE_FIELDS)
+
+
+def parse_pages(responses: DataFrame, namespace: str = RESULT_NAMESPACE, with_notices: bool = True) -> DataFrame:
+    """Like :func:`parse_each_page`, with one row per run and page. ``responses`` may stream."""
+    return parse_each_page(responses, namespace, with_notices).dropDuplicates(PAGE_KEY)
 
 
 def ends_search() -> Column:
@@ -79,7 +91,9 @@ def with_outcome(pages: DataFrame) -> DataFrame:
 
 def audited_pages(responses: DataFrame, namespace: str = RESULT_NAMESPACE, with_notices: bool = True) -> DataFrame:
     """Parse the stored responses once, and give every page its ``outcome``."""
-    return with_outcome(materialize(parse_pages(responses, namespace, with_notices)))
+    if with_notices:
+        return _judged_on_keys(parse_each_page(responses, namespace), with_outcome)
+    return with_outcome(materialize(parse_pages(responses, namespace, with_notices=False)))
 
 
 def extract_notices(pages: DataFrame) -> DataFrame:
@@ -95,13 +109,9 @@ def catalogue(audited: DataFrame) -> DataFrame:
     return extract_notices(audited.where("outcome = 'used'"))
 
 
-def indexed_catalogue(audited: DataFrame) -> DataFrame:
-    """The :func:`catalogue` with a ``row_index`` that counts each run's rows from 0."""
-    block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
-    sizes = audited.where("outcome = 'used'").select(*PAGE_KEY, "n_notices")
-    offsets = total_before(sizes, ["run"], ["page"], block, F.col("n_notices"), "earlier_rows").drop("n_notices")
-    pages = lookup(audited, materialize(offsets), PAGE_KEY, "inner")
-    return extract_notices(pages).withColumn("row_index", F.col("earlier_rows") + F.col("notice_no") - 1)
+def indexed_catalogue(numbered: DataFrame) -> DataFrame:
+    """The :func:`catalogue` of :func:`read_numbered_pages`, with a ``row_index`` that counts each run's rows from 0."""
+    return catalogue(numbered).withColumn("row_index", F.col("earlier_rows") + F.col("notice_no") - 1)
 
 
 def export_runs(indexed: DataFrame, pages: DataFrame, folder: str) -> None:
@@ -117,6 +127,24 @@ def skipped_pages(audited: DataFrame) -> DataFrame:
     return quarantine_failures(audited, "search_responses", F.concat_ws("/", *PAGE_KEY), reason)
 
 
+def _judged_on_keys(parsed: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One copy of each page, with the columns that ``judge`` adds to its key, status and counts.
+
+    The notices are stored by the task that parsed them. Copies, ends and offsets are all settled on a few numbers
+    per page and come back in one join, by a key that no two rows share. So the notices move once at most.
+    """
+    stored = materialize(parsed.withColumn("copy_id", F.monotonically_increasing_id()))
+    facts = [*PAGE_KEY, "status", "results", "n_notices"]
+    judged = judge(earliest_per_key(stored.select("copy_id", *facts), PAGE_KEY, ["copy_id"]))
+    return lookup(stored, materialize(judged.drop(*facts)), ["copy_id"], "inner").drop("copy_id")
+
+
+def _with_earlier_rows(pages: DataFrame) -> DataFrame:
+    block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
+    n_rows = F.when(F.col("outcome") == "used", F.col("n_notices"))
+    return total_before(with_outcome(pages), ["run"], ["page"], block, n_rows, "earlier_rows")
+
+
 def _read_page(status: int | None, body: str | None, prefix: str, with_notices: bool) -> dict:
     if status != 200:
         return {"error": "the request timed out" if status is None else f"the service answered with status {status}"}

@@ -207,7 +207,7 @@ def collection_run_reconciliation(
     output = JobOutput(spark, output_dir, "collection_runs")
 
     def searches() -> tuple[DataFrame, DataFrame]:
-        pages, folder = search.read_pages(spark, data, namespace), output.path("searches")
+        pages, folder = search.read_numbered_pages(spark, data, namespace), output.path("searches")
         catalogue = materialize(search.indexed_catalogue(pages))
         search.export_runs(catalogue, pages, folder)
         accounts = materialize(runs.search_accounts(pages, catalogue))

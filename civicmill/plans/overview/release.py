@@ -61,7 +61,7 @@ def debates(spark: SparkSession, data: Inputs, numbering: Numbering) -> Corpus:
 
 
 def legislation(spark: SparkSession, data: Inputs, namespace: str) -> Corpus:
-    pages = search.read_pages(spark, data, namespace)
+    pages = search.read_numbered_pages(spark, data, namespace)
     rows = search.indexed_catalogue(pages).select("run", "row_index", "page", *search.NOTICE_FIELDS)
     return Corpus(rows, ["run", "row_index"], search.skipped_pages(pages))
 

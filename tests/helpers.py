@@ -111,6 +111,24 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame, column: str) -> list[int]:
+    """Run ``df`` and return the number of rows in each of its shuffles that carries ``column``."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def shuffles(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return shuffles(node.plan())
+        below = [rows for child in items(node.children()) for rows in shuffles(child)]
+        if node.nodeName() == "Exchange" and column in [field.name() for field in items(node.output())]:
+            return [*below, node.metrics().apply("shuffleRecordsWritten").value()]
+        return below
+
+    df.collect()
+    return shuffles(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextlib.contextmanager
 def session_settings(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name) for name in settings}

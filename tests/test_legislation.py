@@ -2,11 +2,15 @@
 
 import json
 
-from civicmill.plans.legislation import jobs
+import pytest
+
+from civicmill.plans.legislation import jobs, search
 from tests.brute_force import legislation as expected
 from tests.brute_force.common import grouped
 from tests.builders import notice, search_page
-from tests.helpers import assert_same_rows, csv_parts, csv_rows, read_rows, tuples_of, write_tables
+from tests.helpers import (
+    assert_same_rows, csv_parts, csv_rows, read_rows, session_settings, shuffled_rows, tuples_of, write_tables
+)
 from tests.odd_rows import SEARCH_RESPONSES
 
 HEADERS = {
@@ -63,3 +67,20 @@ def test_upsert_ignores_the_order_and_repetition_of_runs(spark, odd_data, tmp_pa
     assert_same_rows(documents, expected.legislation_upsert(odd_data))
     set_aside = spark.read.parquet(str(tmp_path / "legislation_store/unidentified"))
     assert tuples_of(set_aside.select("run", "page", "notice_no")) == [("r1", 1, 2)]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "n_shuffles"), [("10m", 0), ("-1", 1)])
+def test_notices_move_at_most_once_to_be_deduplicated_cut_and_numbered(spark, sample_data, broadcast_limit, n_shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        indexed = search.indexed_catalogue(search.read_numbered_pages(spark, sample_data, search.RESULT_NAMESPACE))
+        rows = indexed.select("run", "row_index", "page", *search.NOTICE_FIELDS)
+        assert len(shuffled_rows(rows, "notices")) == n_shuffles
+        assert_same_rows(rows, expected.legislation_catalogue(sample_data))
+
+
+def test_rows_are_numbered_across_blocks_past_copies_and_failed_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "_PAGES_PER_BLOCK", 2)
+    pages = [search_page("run", page, notice(f"{page}a"), notice(f"{page}b")) for page in (1, 1, 2, 3, 4, 4, 5, 7)]
+    pages = [page | {"status": 500} if page["page"] in (2, 3) else page for page in pages] + [search_page("run", 6)]
+    rows = jobs.legislation_catalogue(spark, write_tables(tmp_path, search_responses=pages))
+    assert tuples_of(rows.select("row_index", "page")) == list(enumerate([1, 1, 4, 4, 5, 5]))
