@@ -39,6 +39,12 @@ def attach_files(responses: DataFrame, texts: DataFrame, row_key: Sequence[str])
     return lookup(responses, by_name, ["pdf_filename"], salt_nulls_by=row_key).fillna("", ["pdf_text"])
 
 
+def attach_files_to_stored(responses: DataFrame, texts: DataFrame) -> DataFrame:
+    """:func:`attach_files` for a table that is cheap to read twice. Rows that name no file are not shuffled."""
+    named = attach_files(responses.where("pdf_filename IS NOT NULL"), texts, row_key=())
+    return named.unionByName(responses.where("pdf_filename IS NULL").withColumn("pdf_text", F.lit("")))
+
+
 def unreadable_files(texts: DataFrame) -> DataFrame:
     """The quarantine rows for files that no reader could open."""
     return quarantine_failures(

@@ -35,7 +35,8 @@ class StagedCorpus:
     """Builds the corpus in :data:`STAGES`. Each reads the table that the one before it stored.
 
     The first tables are bucketed by ``feedback_url``. Details and downloads are sent to those buckets, so the links
-    are shuffled once for both joins, and the responses' texts stay in place for the second.
+    are shuffled once for both joins, and the responses' texts stay in place for the second. Only responses with a file
+    move on to meet its text.
 
     The file ``progress`` lists the finished stages, each with a fingerprint of the input that it read. Starting a stage
     strikes it and the later ones from the list, so a half-written or stale table is never taken as finished. A stage
@@ -119,7 +120,7 @@ class StagedCorpus:
         self._store("downloads", downloads.with_download_status(self._stored("details"), polls, self._buckets().lookup))
 
     def _add_text(self, texts: DataFrame) -> None:
-        responses = attachments.attach_files(self.table("downloads"), texts, LINK_KEY)
+        responses = attachments.attach_files_to_stored(self.table("downloads"), texts)
         self._store("text", responses, attachments.unreadable_files(texts))
 
     def _export(self) -> None:

@@ -12,7 +12,7 @@ from civicmill.plans.outputs import JobOutput
 from civicmill.sources.tables import fingerprint
 from tests.brute_force import consultations as expected
 from tests.builders import response_page
-from tests.helpers import assert_same_rows, executed_plan, session_settings, stop, write_tables
+from tests.helpers import assert_same_rows, executed_plan, session_settings, shuffled_rows, stop, write_tables
 from tests.odd_rows import ODD_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,6 +45,18 @@ def test_the_downloads_join_shuffles_no_response_text(spark, odd_data, tmp_path,
     assert_same_rows(joined[0].drop("_lane"), expected.consultation_corpus(odd_data))
 
 
+def test_only_responses_with_a_file_are_shuffled_to_its_text(spark, sample_data, tmp_path, monkeypatch):
+    output, joined = JobOutput(spark, str(tmp_path), "corpus"), []
+    StagedCorpus(sample_data, output).run("listings", "details", "downloads")
+    monkeypatch.setattr(StagedCorpus, "_store", lambda _self, _stage, table, _skipped: joined.append(table))
+    responses = expected.consultation_corpus(sample_data)
+    with_file = sum(row["pdf_downloaded"] for row in responses)
+    with session_settings(spark, NO_BROADCAST):
+        StagedCorpus(sample_data, output).run("text")
+        assert shuffled_rows(joined[0], "feedback_text") == [with_file] and 2 * with_file < len(responses)
+    assert_same_rows(joined[0], responses)
+
+
 def test_a_restart_repeats_the_stages_from_the_first_changed_input_on(spark, tmp_path, monkeypatch):
     data = write_tables(tmp_path / "data", **ODD_TABLES)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
