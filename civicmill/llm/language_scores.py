@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -54,7 +54,8 @@ def score_documents(
     - ``base_score``: the log10 probability of its tokens, with ``smoothing`` added to each count and one
       more entry for all unknown tokens.
 
-    An empty text is its end alone. Without training texts, every byte costs eight bits.
+    A null or empty text is its end alone, and a very long one is scored whole. Repeated rows all count, other
+    columns are left out, and no rows give no rows. Without training texts, every byte costs eight bits.
     """
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes")
@@ -63,15 +64,16 @@ def score_documents(
     blocks, partitions = _store_blocks(blocks)
     documents, grams, words = (blocks.where(F.isnotnull(kind)) for kind in ("documents", "gram", "word"))
 
-    model, (train_tokens, vocabulary) = run_together(
+    word_counts = words.where("n > 0").groupBy("word").agg(F.sum("n").alias("value"))
+    model, (vocabulary, trained) = run_together(
         docs.sparkSession,
         lambda: gram_log_probabilities(materialize(grams.groupBy("gram").agg(F.sum("n").alias("n"))), depth),
-        words.where("n > 0").agg(F.zeroifnull(F.sum("n")), F.count_distinct("word")).first,
+        lambda: materialize_measured(word_counts, tokens=F.zeroifnull(F.sum("value")), words=F.count("*")),
     )
     gram_values = grams.join(model, "gram").select("block", "gram", F.col("log10_probability").alias("value"))
-    word_values = words.select("block", "word", F.sum("n").over(Window.partitionBy("word")).alias("value"))
+    word_values = words.join(vocabulary, "word", "left").select("block", "word", F.zeroifnull("value").alias("value"))
     values = gram_values.unionByName(word_values, allowMissingColumns=True).withColumnRenamed("block", "for_block")
-    total = train_tokens + smoothing * (vocabulary + 1)
+    total = trained["tokens"] + smoothing * (trained["words"] + 1)
     scored = (
         documents.select("block", "documents")
         .repartitionById(partitions, "block")
@@ -83,7 +85,7 @@ def score_documents(
         )
     )
     bits_per_byte = -F.col("score") * math.log2(10) / (F.col("n_bytes") + 1)
-    added = {"train_tokens": F.lit(train_tokens).cast("bigint"), "bits_per_byte": bits_per_byte}
+    added = {"train_tokens": F.lit(trained["tokens"]).cast("bigint"), "bits_per_byte": bits_per_byte}
     return scored.withColumns(added).withColumnRenamed("id", id_col)
 
 

@@ -61,3 +61,11 @@ def test_without_training_texts_every_byte_costs_eight_bits(spark):
         assert (row.bits_per_byte, row.base_score, row.n_known) == pytest.approx((8, 0, 0))
         assert row.score == pytest.approx(-(row.n_bytes + 1) * math.log10(256))
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
+
+
+def test_a_word_of_every_block_is_counted_without_gathering_its_rows(spark):
+    rows = [(number, f"the word{number}") for number in range(60)]
+    result = score_documents(documents(spark, rows), F.col("doc_id") > 0, block_bytes=1)
+    expected = brute_force.unigram_scores([text for _, text in rows], [text for _, text in rows[1:]])
+    assert "Window" not in executed_plan(result)
+    assert_same_rows(result.select(*expected[0]), expected)
