@@ -1,5 +1,8 @@
 """Small metadata operations on whatever file system the Spark session is configured for."""
 
+import errno
+import io
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -8,6 +11,8 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _READ_BYTES = 8 << 20
+# How mounts without hard links refuse one.
+_NO_LINKS = {errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP, errno.EXDEV}
 
 
 class SharedPath:
@@ -55,16 +60,37 @@ class SharedPath:
             stream.close()
 
     def create_whole(self, text: str) -> None:
-        """Make the file appear with all its text at once. It must not exist yet."""
+        """Make the file appear with all its text at once, or raise ``FileExistsError`` if it is there already.
+
+        Of writers in the same instant just one succeeds, where the storage has hard links or a rename never replaces.
+        """
         draft = SharedPath(self._spark, f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         draft.write_text(text)
-        if self.exists():
-            raise FileExistsError(f"{self.qualified()} exists already")
-        draft.rename(self.qualified())
+        try:
+            draft.link(self.qualified())
+        except io.UnsupportedOperation:
+            draft.rename(self.qualified())
+        finally:
+            self._filesystem.delete(draft._path, False)
+
+    def link(self, target: str) -> None:
+        """Give the file a second name. Unlike a rename on a mounted file system, this never replaces another file."""
+        locations = [self.qualified(), SharedPath(self._spark, target).qualified()]
+        if not all(location.startswith("file:") for location in locations):
+            raise io.UnsupportedOperation(f"{target} is not on a mounted file system")
+        try:
+            os.link(*(location.removeprefix("file:") for location in locations))
+        except OSError as failure:
+            if failure.errno in _NO_LINKS:
+                raise io.UnsupportedOperation(f"the file system of {target} has no hard links") from failure
+            raise
 
     def rename(self, target: str) -> None:
-        if not self._filesystem.rename(self._path, SharedPath(self._spark, target)._path):
-            raise OSError(f"could not rename {self.qualified()} to {target}")
+        """Move to a name that is not taken."""
+        destination = SharedPath(self._spark, target)
+        if destination.exists() or not self._filesystem.rename(self._path, destination._path):
+            failure = FileExistsError if destination.exists() else OSError
+            raise failure(f"could not rename {self.qualified()} to {target}")
 
 
 def task_location(spark: SparkSession, path: str) -> str:

@@ -13,7 +13,7 @@ from civicmill.operators.joins import lacking_key
 from civicmill.operators.partitioning import sort_by
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath
-from civicmill.sources.versions import table_versions
+from civicmill.sources.versions import VersionConflict, table_versions
 
 T = TypeVar("T")
 
@@ -87,12 +87,20 @@ def sink_csv_bom(df: DataFrame, path: str) -> None:
     run_together(df.sparkSession, *[partial(rename, part) for part in parts])
 
 
-def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame]) -> int:
+def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame], retries: int = 0) -> int:
     """Make a transformed copy of the Parquet table at ``path`` its current version, and return that version's number.
 
     No data file is renamed, changed or deleted, so a stop at any point, and a reader that is under way, find a whole
     version. Read the table with ``scan_parquet``: a reader that knows no versions goes on seeing the first one.
+
+    If another writer publishes first, ``transform`` is applied afresh to that writer's version, up to ``retries``
+    times, and then ``VersionConflict`` is raised. Neither change overwrites the other.
     """
     versions = table_versions(spark, path)
     base = versions.latest()
-    return versions.publish(transform(spark.read.parquet(versions.location(base))).write.parquet, after=base)
+    try:
+        return versions.publish(transform(spark.read.parquet(versions.location(base))).write.parquet, after=base)
+    except VersionConflict:
+        if retries < 1:
+            raise
+    return rewrite_table(spark, path, transform, retries - 1)

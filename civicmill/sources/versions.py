@@ -39,7 +39,7 @@ class Versions:
         """Have ``write`` fill a new folder, make that the current version, and return its number.
 
         This fails if the version that it follows (``after``, by default the current one) was superseded meanwhile.
-        Writers that finish in the very same instant are told apart only where a rename never overwrites, as on HDFS.
+        Writers that finish in the very same instant are told apart on HDFS and on mounts with hard links, not on S3.
         """
         number = (self.latest() if after is None else after) + 1
         name = f"v{number}-{uuid.uuid4().hex[:12]}"
