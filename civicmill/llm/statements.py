@@ -89,3 +89,77 @@ SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
+
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE points AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::HUGEINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), seeds AS (
+    SELECT row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cluster, point FROM points QUALIFY cluster < 8
+), centroids(step, cluster, centroid) AS (
+    SELECT 0, cluster, point FROM seeds
+    UNION ALL
+    SELECT step + 1, cluster, list(if(n = 0, previous, (total - (total % n + n) % n) // n) ORDER BY axis)
+    FROM (
+        SELECT step, cluster, axis, any_value(centroid[axis]) AS previous,
+            sum(point[axis]) FILTER (is_nearest) AS total, count(*) FILTER (is_nearest) AS n
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1 AS is_nearest
+            FROM (
+                SELECT *, list_sum([(x[1] - x[2]) * (x[1] - x[2]) FOR x IN list_zip(point, centroid)]) AS distance
+                FROM points, centroids)),
+            generate_series(1, 64) AS axes(axis)
+        GROUP BY step, cluster, axis)
+    WHERE step < 10
+    GROUP BY step, cluster
+), assigned AS (
+    SELECT *, list_sum([(x[1] - x[2]) * (x[1] - x[2]) FOR x IN list_zip(point, centroid)]) AS distance
+    FROM points, centroids
+    WHERE step = 10
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster::INTEGER AS cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia, (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned
+"""
+
+# A run has six or more matches in a row at the lag of its period, so equal phrases of six words show all of them.
+PERIODIC_RUN_REPORT_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), phrases AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER six AS phrase
+    FROM words
+    WINDOW six AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+    QUALIFY count(*) OVER six = 6
+), matches AS (
+    SELECT doc_id, a.place, b.place - a.place AS gap,
+        a.place - row_number() OVER (PARTITION BY doc_id, b.place - a.place ORDER BY a.place) AS streak
+    FROM phrases a JOIN phrases b USING (doc_id, phrase)
+    WHERE a.place < b.place
+), runs AS (
+    SELECT doc_id, start, length, min(gap) AS period
+    FROM (
+        SELECT doc_id, gap, min(place) AS start, count(*) + 5 + gap AS length FROM matches GROUP BY doc_id, gap, streak)
+    WHERE length >= greatest(12, 2 * gap)
+    GROUP BY doc_id, start, length
+), listed AS (
+    SELECT doc_id, count(*) AS n,
+        string_agg(concat_ws(',', start, length, period) || chr(10), '' ORDER BY start, period) AS lines
+    FROM runs GROUP BY doc_id
+), longest AS (
+    FROM runs QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY length DESC, start, period) = 1
+), kept AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS collapsed
+    FROM words
+    ANTI JOIN (SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n, 0) AS n_runs, start, length, period, 1000 * length // period AS exponent_milli,
+    sha256(coalesce(lines, '')) AS runs_sha256, sha256(coalesce(collapsed, '')) AS collapsed_sha256,
+    coalesce(len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')) - len(string_split(collapsed, ' ')), 0) AS n_dropped
+FROM documents LEFT JOIN listed USING (doc_id) LEFT JOIN longest USING (doc_id) LEFT JOIN kept USING (doc_id)
+"""

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from civicmill.llm import jobs
 from civicmill.llm.batches import offsets_of
 from civicmill.llm.periodic_runs import find_periodic_runs, scan_lags, stable_segments
+from civicmill.llm.statements import PERIODIC_RUN_REPORT_SQL
 from tests.helpers import assert_same_rows, executed_plan, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -68,6 +70,17 @@ def test_the_report_matches_trying_every_period_everywhere(spark):
     assert_same_rows(jobs.periodic_run_report(spark, {"documents": documents(spark, rows)}), expected)
 
 
+def test_overlapping_runs_and_odd_texts_match_their_sql(spark):
+    texts = [None, "", " ", "x " * 11, "x " * 12, "a b c d e f " * 2, "a b c d e f g " * 2, "a b c d e " * 2 + "a b"]
+    texts += [" ".join(random.Random(seed).choices("ab", [5, 1], k=300)) for seed in range(20)]
+    docs = documents(spark, list(enumerate(texts)))
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        expected = database.sql(PERIODIC_RUN_REPORT_SQL).to_arrow_table().to_pylist()
+    assert max(row["n_runs"] for row in expected) > 10
+    assert_same_rows(jobs.periodic_run_report(spark, {"documents": docs}), expected)
+
+
 def test_collapsing_keeps_the_layout_and_other_columns(spark):
     rows = [(1, " Menu:\n" + "Home | News\n" * 5 + "\nBody  text. "), (2, None), (3, ""), (4, " as\t it is ")]
     docs = documents(spark, rows).withColumns({"runs": F.lit("old"), "found": F.lit(1), "row": F.lit(2)})
