@@ -2,55 +2,65 @@
 
 Spark's file source sees neither empty files nor names that start with '_' or '.', and its driver remembers every name.
 This source keeps the names in a stored log instead. A poll lists the folder once, joins that with the log in tasks, and
-adds the new names as segments. The stream follows the log, so its offsets count segments, and a replayed batch has
-exactly the files that it had before, whatever has landed since.
+adds the new names as segments. The stream's offsets are the numbers of these, so a replayed batch has exactly the files
+that it had before, whatever has landed since.
 """
 
 import datetime as dt
-import uuid
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.joins import lacking_key
-from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.folders import LISTING_SCHEMA, describe_files, list_names, read_listed
 from civicmill.sources.scratch import scratch_folder
 from civicmill.sources.sinks import sink_table, write_measured
-from civicmill.sources.tables import stream_reader
 from civicmill.streaming.runner import Pacing
+from civicmill.streaming.segments import SegmentLog
 
 
 class ArrivalLog:
-    """The files that have landed directly in ``folder``, each logged once under ``log_folder``. One poller at a time.
+    """The files that have landed directly in ``folder``, each logged once under ``log_folder``.
 
     A segment appears whole or not at all. If a poll stops after some of its segments, the next finds the other files.
+    Of two pollers that found the same files, the slower fails rather than log them again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, log_folder: str, pacing: Pacing = Pacing()) -> None:
-        self._spark, self._folder, self._log_folder, self._pacing = spark, folder, log_folder, pacing
-        self._scratch = scratch_folder(spark, "arrivals")
-        SharedPath(spark, log_folder).make_folder()
+        self._spark, self._folder, self._pacing = spark, folder, pacing
+        self._log, self._scratch = SegmentLog(spark, log_folder, LISTING_SCHEMA), scratch_folder(spark, "arrivals")
+        self._waiting: deque[tuple[int, list[str]]] = deque()
 
     def logged(self) -> DataFrame:
         """The ``path``, ``modified_at`` and ``size`` of every file as it was when it was logged."""
-        return self._spark.read.schema(LISTING_SCHEMA).parquet(self._log_folder, recursiveFileLookup=True)
+        return self._log.rows()
 
     def poll(self) -> int:
-        """Log the files that are new, and return their number. Only those are asked for their size and time."""
-        names = list_names(self._spark, self._folder, scratch=self._scratch)
-        new, n_files = self._stored("names", lacking_key(names, self.logged(), ["path"]))
+        """Find the files that are new, and return their number. Only those are asked for their size and time.
+
+        As many as make one batch are logged now. The others wait for :meth:`release`.
+        """
+        names, last = list_names(self._spark, self._folder, scratch=self._scratch), self._log.last()
+        new, n_files = self._stored("names", lacking_key(names, self._log.rows(last), ["path"]))
         if n_files:
             new, n_files = self._stored("files", self._settled(describe_files(new, self._folder)))
-        if n_files:
-            segments = new.write.option("maxRecordsPerFile", self._pacing.files_per_batch or 0)
-            segments.parquet(f"{self._log_folder}/poll-{uuid.uuid4().hex}")
+        segments = self._log.write(new, self._pacing.files_per_batch) if n_files else []
+        self._waiting = deque(enumerate(segments, last + 1))
+        self.release()
         return n_files
 
+    def release(self) -> bool:
+        """Log one more batch of the files that the last poll found; false if none is left."""
+        if not self._waiting:
+            return False
+        number, files = self._waiting.popleft()
+        self._log.append(files, number)
+        return True
+
     def stream(self) -> DataFrame:
         """The logged files with their ``content``, or the ``error`` of opening one."""
-        reader = stream_reader(self._spark, 1 if self._pacing.files_per_batch else None).schema(LISTING_SCHEMA)
-        return read_listed(reader.parquet(self._log_folder, recursiveFileLookup=True), self._folder)
+        return read_listed(self._log.stream(), self._folder)
 
     def _settled(self, files: DataFrame) -> DataFrame:
         if not self._pacing.settle_seconds:

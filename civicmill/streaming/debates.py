@@ -25,11 +25,11 @@ def stream_debate_ingest(
     """
     store = Store(spark, JobOutput(spark, output_dir, "stream_debate_ingest").folder)
     if folder := raw_folder(data, "debate_files"):
-        log_folder = f"{store.folder}/arrivals"
+        log_folder = f"{store.folder}/arrival_log"
         if store.has_load(1) and not SharedPath(spark, log_folder).exists():
             raise ValueError(f"{store.folder} was filled without a log of arrivals; its files would be taken in again")
         arrivals = ArrivalLog(spark, folder, log_folder, pacing)
-        run_into_store(arrivals.stream().drop("error"), store, _ingest_files, pacing, poll=arrivals.poll)
+        run_into_store(arrivals.stream().drop("error"), store, _ingest_files, pacing, feeder=arrivals)
     else:
         run_into_store(stream_table(spark, data, "debate_files", pacing.files_per_batch), store, _ingest_files, pacing)
     return read_speeches(store)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,8 @@ _STATE_ON_DISK = {
 }
 # A join then has one database for each partition instead of four. No other provider takes this format.
 _JOIN_IN_ONE_DATABASE = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+# A fed source is asked often, which costs it one look at one file. Its feeder sets the pace.
+_FED_TRIGGER = {"processingTime": "250 milliseconds"}
 
 
 @dataclass(frozen=True)
@@ -34,19 +37,29 @@ class Pacing:
     settle_seconds: int = 0
 
 
+class Feeder(Protocol):
+    """Hands input to a source that does not look for it itself, one batch at a time."""
+
+    def poll(self) -> int:
+        """Look for new input, and hand over its first batch."""
+
+    def release(self) -> bool:
+        """Hand over the next batch of what was found; false if there is none."""
+
+
 def run_into_store(
     stream: DataFrame,
     store: Store,
     changes: Callable[[DataFrame, Store], Mapping[str, DataFrame]],
     pacing: Pacing,
     output_mode: str = "append",
-    poll: Callable[[], object] = lambda: None,
+    feeder: Feeder | None = None,
 ) -> None:
     """Commit ``changes(batch, store)``, the rows to add to each table, as one load per micro-batch.
 
     Batch n is load n + 1. After a restart Spark may replay the last batch: if its load had not
     finished it is written again from the same stored state, and otherwise it is passed over.
-    ``poll`` feeds a source that does not look for input itself; it is called at the start and then at the given pace.
+    A ``feeder`` is polled at the start and then at the given pace, once all that it found before is stored.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,17 +73,30 @@ def run_into_store(
             target.commit(batch_id + 1, **changes(batch, target))
 
     trigger = {"processingTime": f"{pacing.poll_seconds} seconds"} if pacing.poll_seconds else {"availableNow": True}
+    if feeder:
+        feeder.poll()
+        trigger = _FED_TRIGGER
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch).trigger(**trigger)
-    poll()
     query = _start(stream.sparkSession, writer.option("checkpointLocation", f"{store.folder}/_stream"))
     try:
-        while pacing.poll_seconds and not query.awaitTermination(pacing.poll_seconds):
-            poll()
-        query.awaitTermination()
+        if feeder:
+            _feed(query, feeder, pacing.poll_seconds)
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 
 
+def _feed(query: StreamingQuery, feeder: Feeder, poll_seconds: int | None) -> None:
+    while True:
+        query.processAllAvailable()
+        if query.isActive and feeder.release():
+            continue
+        if not poll_seconds or query.awaitTermination(poll_seconds):
+            return
+        feeder.poll()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start with state on disk, unless the session or an earlier checkpoint says otherwise.
 
