@@ -20,8 +20,8 @@ from civicmill.llm.rows import unwrap, wrap
 from civicmill.sources.scratch import materialize
 
 SCALE = 1024
-# Every task holds the normals of all pairs. This bounds them, and with them the centroids that are sent to it.
-MAX_NORMAL_COMPONENTS = 1 << 25
+# A task keeps this many components of normals. Those of any further centroids are worked out anew for each batch.
+KEPT_NORMAL_COMPONENTS = 1 << 24
 
 _INT64_LIMIT = 1 << 63
 _SUMS = pa.schema({"cluster": pa.int32(), "axis": pa.int32(), "total": pa.decimal128(38), "points": pa.int64()})
@@ -46,7 +46,8 @@ def fit_centroids(points: DataFrame, k: int, rounds: int, seed: int = 0, id_col:
     go by their points. With fewer points there are as many centroids, and without any there are none. Each round
     moves a centroid to the floor of its points' mean; one without points stays. Repeated rows all count.
 
-    Tasks add up their own points, so a round shuffles a few sums per task, however large one cluster is.
+    Tasks add up their own points, so a round shuffles a few sums per task, however large one cluster is. Only the
+    ``k`` centroids are collected and sent to the tasks.
     """
     if k < 1:
         raise ValueError("there must be at least one centroid")
@@ -54,8 +55,6 @@ def fit_centroids(points: DataFrame, k: int, rounds: int, seed: int = 0, id_col:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
     first = stored.orderBy(draw.asc_nulls_last(), "point").limit(k).collect()
     centroids = np.array([row.point for row in first], np.int64)
-    if centroids.size * (len(centroids) - 1) // 2 > MAX_NORMAL_COMPONENTS:
-        raise ValueError(f"the bisectors of {k} such centroids have over {MAX_NORMAL_COMPONENTS} components")
     for _ in range(rounds if first else 0):
         centroids, previous = _means(stored.select("point"), centroids), centroids
         if np.array_equal(centroids, previous):
@@ -91,11 +90,11 @@ def cluster_summary(assigned: DataFrame) -> DataFrame:
 
 
 class Tournament:
-    """The bisectors of all pairs of centroids. The pair of a < b has the number b(b - 1)/2 + a."""
+    """The bisectors between each centroid and all before it. Memory does not grow with the square of their number."""
 
-    def __init__(self, centroids: np.ndarray) -> None:
-        self._centroids = centroids
-        self._bisectors = functools.cache(self._normals_and_thresholds)
+    def __init__(self, centroids: np.ndarray, kept_components: int = KEPT_NORMAL_COMPONENTS) -> None:
+        self._centroids, self._kept_components = centroids, kept_components
+        self._kept_bisectors = functools.cache(self._bisectors)
 
     def points(self, column: pa.Array) -> np.ndarray:
         """A column of points as a matrix: of machine integers, or of unbounded ones if a product could overflow."""
@@ -106,17 +105,17 @@ class Tournament:
 
     def winners(self, block: np.ndarray) -> np.ndarray:
         """Each point's nearest centroid. They challenge in the order of their numbers, and a draw keeps the holder."""
-        normals, thresholds = self._bisectors(block.dtype)
         holders = np.zeros(len(block), np.int64)
         for challenger in range(1, len(self._centroids)):
-            pairs = challenger * (challenger - 1) // 2 + holders
-            holders[np.vecdot(block, normals[pairs]) > thresholds[pairs]] = challenger
+            is_kept = math.comb(challenger + 1, 2) * block.shape[1] <= self._kept_components
+            normals, thresholds = (self._kept_bisectors if is_kept else self._bisectors)(challenger, block.dtype)
+            holders[np.vecdot(block, normals[holders]) > thresholds[holders]] = challenger
         return holders
 
-    def _normals_and_thresholds(self, integers: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-        centroids = self._centroids.astype(integers)
-        norms, (larger, smaller) = (centroids**2).sum(axis=1), np.tril_indices(len(centroids), -1)
-        return 2 * (centroids[larger] - centroids[smaller]), norms[larger] - norms[smaller]
+    def _bisectors(self, challenger: int, integers: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        centroids = self._centroids[: challenger + 1].astype(integers, copy=False)
+        norms = np.vecdot(centroids, centroids)
+        return 2 * (centroids[-1] - centroids[:-1]), norms[-1] - norms[:-1]
 
 
 def _means(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
