@@ -27,6 +27,11 @@ _INSERTED_WORDS = 2
 # A copyright statement names its holder, which no template can know.
 _COPYRIGHT_START = r"copyright +(\(c\)|©|\d{4})"
 _COPYRIGHT = rf"(?m){_COPYRIGHT_START}.*?(?=all rights reserved|(licen[cs]ed|released) under|$)"
+# A clause that denies a grant, up to its end or the next notice, and no further than a licence's name can reach.
+_GRANT = r"(licen[cs]ed|released|distributed|published|available)\s+under\b"
+_NEGATION = r"n((?<!\wn)(ot|ever|or|o\s+longer)|(?<=cann)ot|[\x27’]t)"
+_DENIAL_END = rf"[.!?](\s|$)|;|\n\s*\n|\bbut\b|all rights reserved|spdx|{_GRANT}|{_NEGATION}\s"
+_DENIAL = rf"(?is){_NEGATION}\s+((be|been|yet|also)\s+)?{_GRANT}((?!{_DENIAL_END}).){{0,100}}"
 # Every line, every paragraph and the whole text, each once.
 _BLOCKS = r"array_distinct(concat(split(text, '\n'), split(text, r'\n\s*\n'), array(text)))"
 _SENTENCE_END = r"(?<=[.!?])[\p{Pe}\p{Pf}\x22\x27]*\s+"
@@ -49,7 +54,8 @@ def scan_licenses(
     wherever they share a bigram, as a window of its own length or up to two words more. Its best window, if that
     reaches ``threshold``, is a passage even as a small part of a sentence, and is reported as its normalised words.
 
-    Case, punctuation, comment marks, copyright statements and the spelling of "licence" are ignored. Adds:
+    Case, punctuation, comment marks, copyright statements and the spelling of "licence" are ignored, and so is a
+    clause that denies a grant, such as "not licensed under ...". Adds:
 
     - ``license_matches``: a passage matches its best template, if that reaches ``threshold``. Listed are the closest
       block and the closest other ``passage`` of each template, with ``license`` and ``dice``. A sentence, run or
@@ -57,7 +63,7 @@ def scan_licenses(
     - ``license`` and ``dice``: the best of those, or null. Ties go to the longer template, then the first name.
     - ``licenses``: the distinct licences of all matches, sorted.
 
-    Null texts and passages of fewer than two words match nothing.
+    Null texts and passages of fewer than two words match nothing. Long texts are scanned whole; no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -101,7 +107,8 @@ def scan_licenses(
             AND (statements > 0 OR {_marked("known")}))""",
     )
 
-    rows = wrap(docs, text=F.coalesce(text_col, F.lit(""))).withColumn("matches", F.expr(matches))
+    text = F.regexp_replace(F.coalesce(text_col, F.lit("")), _DENIAL, "not\n\n")
+    rows = wrap(docs, text=text).withColumn("matches", F.expr(matches))
     outputs = {
         "license": "array_min(matches).license",
         "dice": "-array_min(matches).minus_dice",

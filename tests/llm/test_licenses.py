@@ -133,6 +133,20 @@ def test_shared_boilerplate_or_another_version_names_no_licence(spark):
     assert [names for names, _ in job_findings(spark, list(cases))] == list(cases.values())
 
 
+def test_a_denied_grant_names_no_licence_and_hides_no_other(spark):
+    cases = {
+        "This work is not licensed under the MIT License.": [],
+        "It isn't released under the MIT License, nor distributed under the ISC License.": [],
+        "This work cannot be distributed under the\nApache License, Version 2.0.": [],
+        "NOT LICENSED UNDER THE MIT LICENSE\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "It is no longer released under the MIT License, but licensed under the ISC License.": ["ISC"],
+        "This is not a toy. Released under the MIT License.": ["MIT"],
+        "A governor released under the MIT License.": ["MIT"],
+        TEXTS["MPL-2.0"]: ["MPL-2.0"],
+    }
+    assert [names for names, _ in job_findings(spark, list(cases))] == list(cases.values())
+
+
 def test_altered_notices_inside_sentences_match_the_comparison_with_every_template(spark):
     def words(text: str) -> list[str]:
         return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
