@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.llm.batches import binary_array, bucket_of
-from civicmill.llm.shingle_sets import prefix_signatures, shingle_sets, spanning_links, spare_shingles
+from civicmill.llm.shingle_sets import linked_copies, prefix_signatures, shingle_sets, spanning_links, spare_shingles
 from civicmill.operators.graphs import connected_components
 from civicmill.operators.joins import having_key, lookup
 from civicmill.sources.scratch import materialize, materialize_measured
@@ -52,6 +52,7 @@ def jaccard_groups(
     tile_bytes: int = _TILE_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row its id, ``n_shingles`` and ``component_id``: the smallest id that links lead to, or its own.
 
@@ -62,6 +63,9 @@ def jaccard_groups(
     Every row is a document, also a repeated one. A row with a null id still links others; ``component_id`` is null
     only if all ids of the group are. No rows give no rows. ``class_limits`` (rounded up to powers of two) and
     ``tile_bytes`` shape the work, not the result.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with directly. No pair is ever
+    listed and exact copies cost nothing, but the distinct texts of a group must then all be compared, tile by tile.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -71,14 +75,18 @@ def jaccard_groups(
         weight=F.sum("weight"),
     )
     signed = materialize(sign_texts(docs.select(text), corpus["weight"] or 0, shingle_words, share, class_limits))
-    components = _Verifier(signed, shingle_words, share, tile_bytes).components(_gather(signed))
+    verifier, gathered = _Verifier(signed, shingle_words, share, tile_bytes), _gather(signed)
 
-    texts = _with_components(signed.select("digest", "node", "n_shingles"), components)
+    texts = _with_components(signed.select("digest", "node", "n_shingles"), verifier.components(gathered))
+    if count_links:
+        texts = materialize(lookup(texts, rows.groupBy("digest").agg(F.count("*").alias("copies")), ["digest"]))
+        texts = lookup(texts, materialize(verifier.link_counts(gathered, texts.select("node", "copies"))), ["node"])
+        texts = texts.withColumn("n_links", F.expr("if(n_shingles > 0, copies - 1 + zeroifnull(n_links), 0)"))
     members = lookup(rows, texts, ["digest"])
     names = members.groupBy("component").agg(F.min("id").alias("smallest"))
     component_id = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("id"))
     return lookup(members, names, ["component"]).select(
-        F.col("id").alias(id_col), "n_shingles", component_id.alias("component_id")
+        F.col("id").alias(id_col), "n_shingles", component_id.alias("component_id"), *["n_links"] * count_links
     )
 
 
@@ -171,6 +179,34 @@ class _Verifier:
         further, measured = materialize_measured(self._links(self._open_tile_pairs(crowds)), links=F.count("*"))
         return connected_components(further.union(components)) if measured["links"] else components
 
+    def link_counts(self, members: DataFrame, copies: DataFrame) -> DataFrame:
+        """For each ``node``, the ``copies`` of all nodes it links with (``n_links``). Pairs count at their first hub."""
+        width, share = self._width, self._share
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for meeting, n_first in zip(batch["members"], batch["n_first"].to_pylist()):
+                    nodes, n_copies, earlier_hubs, texts = meeting.values.flatten()
+                    found = linked_copies(shingle_sets(texts, width), n_copies.to_numpy(), earlier_hubs, n_first, share)
+                    if found.any():
+                        yield pa.record_batch([nodes, found], names=["node", "n_links"]).filter(found > 0)
+
+        nodes = members.groupBy("node").agg(F.collect_list("hub").alias("hubs"))
+        nodes = lookup(lookup(nodes, copies, ["node"]), self._texts, ["node"])
+        dealt = lookup(lookup(members, members.groupBy("hub").agg(self._n_tiles), ["hub"]), nodes, ["node"])
+        by_tile = dealt.groupBy("hub", "n_tiles", F.pmod(F.xxhash64("node"), "n_tiles").alias("tile"))
+        member = F.expr("struct(node, copies, filter(hubs, other -> other < hub) AS earlier_hubs, text)")
+        tiles = materialize(by_tile.agg(F.collect_list(member).alias("members")))
+        pairs = tiles.withColumn("other_tile", F.expr("explode(sequence(tile, n_tiles - 1))")).join(
+            tiles.selectExpr("hub", "tile AS other_tile", "members AS others"), ["hub", "other_tile"]
+        )
+        meetings = pairs.selectExpr(
+            "if(tile = other_tile, members, concat(members, others)) AS members",
+            "if(tile = other_tile, 0, size(members)) AS n_first",
+        )
+        counted = meetings.where("size(members) > 1").mapInArrow(count, "node bigint, n_links bigint")
+        return counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
     def _open_tile_pairs(self, crowds: DataFrame) -> DataFrame:
         """The ``members`` of any two tiles of a hub that may hold a link between different components.
 

@@ -149,9 +149,14 @@ def embedding_clusters(
     )
 
 
-def similar_text_groups(spark: SparkSession, data: Inputs, shingle_words: int = 3, threshold: float = 0.9) -> DataFrame:
-    """Each document's number of distinct shingles, and the smallest id that high Jaccard similarity links it to."""
-    return jaccard_groups(_documents(spark, data), shingle_words, threshold)
+def similar_text_groups(
+    spark: SparkSession, data: Inputs, shingle_words: int = 3, threshold: float = 0.9, count_links: bool = False
+) -> DataFrame:
+    """Each document's number of distinct shingles, and the smallest id that high Jaccard similarity links it to.
+
+    With ``count_links``, also how many documents it links with directly.
+    """
+    return jaccard_groups(_documents(spark, data), shingle_words, threshold, count_links=count_links)
 
 
 def good_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TARGET_ROWS) -> DataFrame:

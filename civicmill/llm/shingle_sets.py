@@ -103,30 +103,69 @@ def prefix_signatures(
 def spanning_links(
     sets: ShingleSets, groups: np.ndarray, reaches: np.ndarray, threshold: Fraction
 ) -> list[tuple[int, int]]:
-    """Just enough pairs of ``groups`` to connect all whose sets link. Sets that are connected are not compared.
-
-    Each set is held as its difference from the shingles that most of them have, which is short for near copies.
-    """
-    sizes, groups, (needed, whole) = sets.sizes, groups.copy(), threshold.as_integer_ratio()
-    _, shingles, counts = np.unique(sets.keys, return_inverse=True, return_counts=True)
-    usual = np.add.outer(np.arange(len(sizes)) * len(counts), np.flatnonzero(2 * counts > len(sizes))).ravel()
-    owners, shingles = np.divmod(np.setxor1d(sets.owners() * len(counts) + shingles, usual, True), len(counts))
-    lengths = np.bincount(owners, minlength=len(sizes))
-    firsts, marked, links = offsets_of(lengths), np.full(len(counts), -1), []
+    """Just enough pairs of ``groups`` to connect all whose sets link. Sets that are connected are not compared."""
+    sizes, groups, differences, links = sets.sizes, groups.copy(), _Differences(sets, threshold), []
     for one in range(len(sizes) - 1):
         possible = (groups != groups[one]) & (sizes <= reaches[one]) & (reaches >= sizes[one])
         if not len(others := one + np.flatnonzero(possible[one:])):
             continue
-        marked[shingles[firsts[one] : firsts[one + 1]]] = one
-        which, steps = expand(lengths[others])
-        alike = np.bincount(which[marked[shingles[firsts[others][which] + steps]] == one], minlength=len(others))
-        total, unshared = sizes[one] + sizes[others], lengths[one] + lengths[others] - 2 * alike
-        if len(linked := np.unique(groups[others[whole * (total - unshared) >= needed * (total + unshared)]])):
+        if len(linked := np.unique(groups[differences.linked(one, others)])):
             links += [(group, int(groups[one])) for group in linked.tolist()]
             groups[np.isin(groups, linked)] = groups[one]
     return links
 
 
+def linked_copies(
+    sets: ShingleSets, copies: np.ndarray, earlier_hubs: pa.ListArray, n_first: int, threshold: Fraction
+) -> np.ndarray:
+    """For each set, the summed ``copies`` of the sets that it links with and has met at none of its ``earlier_hubs``.
+
+    The ``n_first`` sets are compared with the rest, or, if that is 0, all sets with each other.
+    """
+    differences, counts = _Differences(sets, threshold), np.zeros(len(copies), np.int64)
+    hubs = np.unique_inverse(earlier_hubs.flatten().to_numpy()).inverse_indices
+    met = _Lists(earlier_hubs.value_lengths().to_numpy(), hubs)
+    for one in range(n_first or len(copies)):
+        others = np.arange(n_first or one + 1, len(copies))
+        linked = differences.linked(one, others[met.shared(one, others) == 0])
+        counts[one] += copies[linked].sum()
+        counts[linked] += copies[one]
+    return counts
+
+
+class _Lists:
+    """Lists of distinct small numbers, end to end."""
+
+    def __init__(self, lengths: np.ndarray, items: np.ndarray) -> None:
+        self.lengths, self._firsts, self._items = lengths, offsets_of(lengths), items
+        self._marked = np.full(items.max(initial=0) + 1, -1)
+
+    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many items each of the ``others`` has in common with the list ``one``."""
+        self._marked[self._items[self._firsts[one] : self._firsts[one + 1]]] = one
+        which, steps = expand(self.lengths[others])
+        is_shared = self._marked[self._items[self._firsts[others][which] + steps]] == one
+        return np.bincount(which[is_shared], minlength=len(others))
+
+
+class _Differences:
+    """Each set as its difference from the shingles that most of the sets have, which is short for near copies."""
+
+    def __init__(self, sets: ShingleSets, threshold: Fraction) -> None:
+        self._sizes, self._threshold, n_sets = sets.sizes, threshold, len(sets.sizes)
+        _, shingles, counts = np.unique(sets.keys, return_inverse=True, return_counts=True)
+        usual = np.add.outer(np.arange(n_sets) * len(counts), np.flatnonzero(2 * counts > n_sets)).ravel()
+        owners, shingles = np.divmod(np.setxor1d(sets.owners() * len(counts) + shingles, usual, True), len(counts))
+        self._lists = _Lists(np.bincount(owners, minlength=n_sets), shingles)
+
+    def linked(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the ``others`` that link with the set ``one``."""
+        lengths, (needed, whole) = self._lists.lengths, self._threshold.as_integer_ratio()
+        total = self._sizes[one] + self._sizes[others]
+        unshared = lengths[one] + lengths[others] - 2 * self._lists.shared(one, others)
+        return others[whole * (total - unshared) >= needed * (total + unshared)]
+
+
 def _combinations(
     owners: np.ndarray, hashes: np.ndarray, classes: np.ndarray, cell_bits: int, spare: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -61,7 +61,7 @@ SELECT doc_id, len(words) AS n_words,
 FROM docs LEFT JOIN repeats USING (doc_id)
 """
 
-SIMILAR_TEXT_GROUPS_SQL = r"""
+_SIMILAR_TEXT_LINKS = r"""
 WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -81,7 +81,13 @@ WITH RECURSIVE docs AS (
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
     JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 90 * (a.n + b.n - shared)
-), reached(doc_id, other) AS (
+)"""
+
+SIMILAR_TEXT_LINK_COUNTS_SQL = f"""{_SIMILAR_TEXT_LINKS}
+SELECT doc_id, count(other) AS n_links FROM docs LEFT JOIN links ON one = doc_id AND other <> doc_id GROUP BY doc_id
+"""
+
+SIMILAR_TEXT_GROUPS_SQL = f"""{_SIMILAR_TEXT_LINKS}, reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM docs
     UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )

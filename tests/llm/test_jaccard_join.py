@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicmill.llm import jaccard_join, jobs
 from civicmill.llm.jaccard_join import jaccard_groups, sign_texts
 from civicmill.llm.shingle_sets import prefix_signatures, shingle_sets
-from civicmill.llm.statements import SIMILAR_TEXT_GROUPS_SQL
+from civicmill.llm.statements import SIMILAR_TEXT_GROUPS_SQL, SIMILAR_TEXT_LINK_COUNTS_SQL
 from tests.helpers import assert_same_rows, executed_plan, read_rows, tuples_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, VOCABULARY, documents, prose
@@ -75,6 +75,32 @@ def test_the_sample_matches_its_sql(spark, sample_data):
     assert_same_rows(jobs.similar_text_groups(spark, sample_data), expected)
 
 
+def test_the_link_counts_of_the_sample_match_their_sql(spark, sample_data):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
+        expected = database.sql(SIMILAR_TEXT_LINK_COUNTS_SQL).to_arrow_table().to_pylist()
+    assert any(row["n_links"] > 1 for row in expected)
+    counted = jobs.similar_text_groups(spark, sample_data, count_links=True)
+    assert_same_rows(counted.select("doc_id", "n_links"), expected)
+
+
+def test_a_link_counts_once_however_many_hubs_and_tiles_its_texts_share(spark):
+    draw, texts = random.Random(4), [prose(5, 70), prose(5, 60), prose(6, 8)]
+    for _ in range(300):
+        texts.append(edited(draw.choice(texts[: draw.choice([3, 300])]), draw.randrange(4), draw))
+    rows = [*enumerate([*texts, "two\nwords", "TWO  words", " ", " "], 1000), *ODD_ROWS]
+    sets = [brute_force.shingles(text, 3) for _, text in rows]
+    expected = [
+        {"doc_id": doc_id, "n_links": sum(10 * len(own & other) >= 8 * len(own | other) for other in sets) - 1}
+        if own else {"doc_id": doc_id, "n_links": 0}
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["copies", "n_links"], F.lit("clash")))
+    counted = jaccard_groups(docs, 3, 0.8, class_limits=(2, 16), tile_bytes=12_000, count_links=True)
+    assert_same_rows(counted.select("doc_id", "n_links"), expected)
+    assert jaccard_groups(docs.limit(0), count_links=True).select("n_links").collect() == []
+
+
 def test_groups_match_the_comparison_of_all_pairs(spark, data_root):
     draw, counted = random.Random(3), [f"n{number}" for number in range(200)]
     rows = [(100 + row["doc_id"], row["text"]) for row in read_rows(data_root / "sf0.001", "documents")] + ODD_ROWS
