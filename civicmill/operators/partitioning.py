@@ -32,6 +32,11 @@ def sort_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys) if tasks else df.orderBy(*keys)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the table is too small for a look at its data to pay for a better plan."""
+    return _tasks_if_small(df) is not None
+
+
 def _tasks_if_small(df: DataFrame, min_task_bytes: int = _MIN_TASK_BYTES) -> int | None:
     if df.isStreaming:
         return None

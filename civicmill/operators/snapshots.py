@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.aggregates import latest_per_key
 from civicmill.operators.extraction import parse_documents, parse_failures, quarantine_failures
+from civicmill.operators.joins import lookup
+from civicmill.operators.partitioning import is_small
+
+# From so many snapshots per URL on, a second scan and a join of the raw pages cost less than parsing them all.
+_OFTEN_RECRAWLED = 2
 
 
 def parse_snapshots(snapshots: DataFrame, parse: Callable[[str, str], dict], fields: str) -> DataFrame:
@@ -22,11 +27,28 @@ def parse_snapshots(snapshots: DataFrame, parse: Callable[[str, str], dict], fie
 
 
 def current_pages(parsed: DataFrame) -> DataFrame:
-    """Each URL's latest parsed snapshot that loaded, or one that did not if none ever has.
+    """Each URL's latest parsed snapshot that loaded, or one that did not if none ever has."""
+    return latest_per_key(parsed, ["url"], ["loaded", "fetched_at"])
+
 
-    Choosing after parsing means that older snapshots are parsed too, which costs less than shuffling raw pages.
+def parse_current_pages(snapshots: DataFrame, parse: Callable[[str, str], dict], fields: str) -> DataFrame:
+    """The :func:`current_pages` of raw snapshots.
+
+    Where most pages were fetched once, all are parsed and no raw page is shuffled. In a large table whose ``url``
+    column shows many recrawls, the superseded snapshots are left out first. The result is the same.
     """
-    return latest_per_key(parsed, ["url"], ["loaded", "fetched_at"])
+    if not (snapshots.isStreaming or is_small(snapshots)):
+        n_snapshots, n_urls = snapshots.agg(F.count("*"), F.approx_count_distinct("url")).first()
+        if n_snapshots >= _OFTEN_RECRAWLED * n_urls:
+            snapshots = drop_superseded(snapshots)
+    return current_pages(parse_snapshots(snapshots, parse, fields))
+
+
+def drop_superseded(snapshots: DataFrame) -> DataFrame:
+    """Leave out the snapshots that are older than one of their URL that loaded. Only keys are aggregated."""
+    newest = snapshots.dropna(subset="html").groupBy("url").agg(F.max("fetched_at").alias("newest"))
+    dated = lookup(snapshots.select("url", "fetched_at", "html"), newest, ["url"])
+    return dated.where("(fetched_at < newest) IS NOT TRUE").drop("newest")
 
 
 def thin_out(snapshots: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.markup import HtmlElement, html_elements, resolve_link
 from civicmill.operators.joins import Lookup, lookup
-from civicmill.operators.snapshots import current_pages, parse_snapshots
+from civicmill.operators.snapshots import parse_current_pages, parse_snapshots
 
 DETAIL_FIELDS = ["feedback_reference", "user_type", "feedback_text"]
 _PAGE_FIELDS = "feedback_reference string, user_type string, feedback_text string, attachment_url string"
@@ -25,7 +25,7 @@ def parse_each_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def parse_response_pages(snapshots: DataFrame) -> DataFrame:
     """One row per ``url``: whether it ever ``loaded``, and the details on its current page."""
-    return current_pages(parse_each_snapshot(snapshots))
+    return parse_current_pages(snapshots, _read_response, _PAGE_FIELDS)
 
 
 def detail_rows(parsed: DataFrame) -> DataFrame:

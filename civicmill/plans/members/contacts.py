@@ -8,7 +8,7 @@ from civicmill.functions.names import name_slug, profile_url
 from civicmill.operators.extraction import parse_failures
 from civicmill.operators.joins import lookup
 from civicmill.operators.projections import with_evaluated
-from civicmill.operators.snapshots import current_pages, parse_snapshots
+from civicmill.operators.snapshots import parse_current_pages
 from civicmill.plans.members.lists import MEMBER_KEY, parse_lists, skipped_lists
 from civicmill.session import run_together
 from civicmill.sources.scratch import materialize
@@ -25,7 +25,7 @@ def with_profile_urls(members: DataFrame, base_url: str = PROFILE_BASE_URL) -> D
 
 def parse_profiles(snapshots: DataFrame) -> DataFrame:
     """Each ``url``'s current page: whether it ``has_link`` for e-mail, that link's usable ``href``, or an ``error``."""
-    return current_pages(parse_snapshots(snapshots, _read_profile, "href string, has_link boolean"))
+    return parse_current_pages(snapshots, _read_profile, "href string, has_link boolean")
 
 
 def parse_lists_and_profiles(spark: SparkSession, data: Inputs) -> list[DataFrame]:
