@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from typing import Self
 
 from civicmill.operators.extraction import describe_failure
-from civicmill.sources.filesystem import open_location
+from civicmill.sources.filesystem import open_location, stays_inside
 
 ATTEMPT_FOLDER = re.compile("_attempt-[0-9a-f]{32}")
 
@@ -38,7 +38,7 @@ class TaskAttempt:
     def stage(self, name: str | None, content: Iterable[bytes]) -> None:
         """Write the pieces of a file, unseen. If that fails, only this file is given up."""
         try:
-            if not name or {"", ".", ".."} & set(name.split("/")):
+            if not stays_inside(name):
                 raise ValueError("the name is not a path inside the output folder")
             with self._filesystem.open_output_stream(f"{self._folder}/{len(self._entries)}") as stream:
                 outcome = {"n_bytes": sum(map(stream.write, content))}

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from civicmill.operators.csv_blocks import BLOCK_SIZE, split_records
 from civicmill.sources.filesystem import SharedPath, task_location
-from civicmill.sources.folders import list_files, read_line_blocks, read_listed
+from civicmill.sources.folders import list_files, list_named, read_line_blocks, read_listed
 from civicmill.sources.versions import table_versions
 
 _CSV_OPTIONS = {"header": "true", "escape": '"'}
@@ -67,6 +67,16 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*", recursive: bool
     return read_listed(list_files(spark, path, glob, recursive), path).drop("error")
 
 
+def scan_named_files(names: DataFrame, path: str, name_col: str = "path") -> DataFrame:
+    """Read the files under ``path`` that a table names, such as a bucket's inventory or a column of attachments.
+
+    The folder is never listed, so neither its size nor the kind of storage bounds the number of tasks. Each distinct
+    name gives one row of ``path``, ``content``, ``modified_at`` and the ``error`` of opening it, and null gives none.
+    Nothing is opened for a name that leads out of the folder.
+    """
+    return read_listed(list_named(names, path, name_col), path)
+
+
 def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
     source = SharedPath(spark, path)
     if not (path.endswith(".csv") and source.is_file() and source.size() > _ONE_TASK_BYTES):

@@ -45,6 +45,12 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
 
+    def children(self) -> Iterator[str]:
+        """Names of the folder's direct entries, which the storage may send page by page as they are taken."""
+        entries = self._filesystem.listStatusIterator(self._path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
     def read_text(self) -> str:
         stream = self._filesystem.open(self._path)
         try:
@@ -115,6 +121,11 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
+def stays_inside(name: str | None) -> bool:
+    """Whether ``name`` is a plain relative path, which cannot lead out of the folder that it is appended to."""
+    return bool(name) and "\0" not in name and {"", ".", ".."}.isdisjoint(name.split("/"))
+
+
 def read_range(filesystem: fs.FileSystem, path: str, start: int, end: int) -> Iterator[bytes]:
     """The bytes of a file from ``start`` up to ``end``, in pieces of bounded size."""
     with filesystem.open_input_file(path) as source:

@@ -12,6 +12,7 @@ import math
 import os
 import posixpath
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from civicmill.operators.extraction import describe_failure
 from civicmill.operators.sets import union_batches
 from civicmill.sources.attempts import ATTEMPT_FOLDER
-from civicmill.sources.filesystem import SharedPath, open_location, task_location
+from civicmill.sources.filesystem import SharedPath, open_location, stays_inside, task_location
 from civicmill.sources.scratch import materialize, scratch_folder
 from civicmill.sources.sinks import sink_table, write_measured
 
@@ -52,8 +53,9 @@ def list_names(
 ) -> DataFrame:
     """Like :func:`list_files`, but sizes and times are null unless the storage sends them along with the names.
 
-    Folders are listed level by level, in batches of bounded size. A caller that lists again and again gives a
-    ``scratch`` folder of its own, in which each listing replaces the last.
+    Folders are listed level by level, in batches of bounded size. A subfolder that cannot be listed keeps a row of
+    its own, as does a link back to a folder above it. A caller that lists again and again gives a ``scratch`` folder
+    of its own, in which each listing replaces the last.
     """
     location, only_file = _folder_and_name(spark, path)
 
@@ -81,6 +83,16 @@ def list_names(
         folders = level.where("is_folder").repartition(min(found["folders"], spark.sparkContext.defaultParallelism))
 
 
+def list_named(names: DataFrame, path: str, name_col: str = "path") -> DataFrame:
+    """Like :func:`list_files` for the distinct relative ``names``, without listing the folder.
+
+    Size and time are null where there is no such file, or the name leads out of the folder. Null names are left out.
+    """
+    unknown = {"modified_at": F.lit(None).cast("timestamp_ntz"), "size": F.lit(None).cast("bigint")}
+    distinct = materialize(names.select(F.col(name_col).alias("path")).dropna().distinct())
+    return materialize(describe_files(distinct.withColumns(unknown), path))
+
+
 def describe_files(names: DataFrame, path: str) -> DataFrame:
     """Fill in the sizes and times that :func:`list_names` left open. They stay null for what is no regular file."""
     location, _ = _folder_and_name(names.sparkSession, path)
@@ -89,6 +101,8 @@ def describe_files(names: DataFrame, path: str) -> DataFrame:
         filesystem, root = open_location(location)
 
         def described(file: dict) -> dict:
+            if not stays_inside(file["path"]):
+                return file
             try:
                 found = filesystem.get_file_info(f"{root}/{file['path']}")
             except OSError:
@@ -159,13 +173,26 @@ def read_line_blocks(listing: DataFrame, path: str, block_bytes: int) -> DataFra
 
 
 def folder_entries(filesystem: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
-    """The entries of a folder under ``root``. A mounted one is read as they are taken, and no file is looked at."""
+    """The entries of a folder under ``root``. A mounted one is read as they are taken, and no file is looked at.
+
+    A subfolder that has vanished or may not be read ends in an entry for itself, as a file that cannot be opened.
+    Any other failure is raised, so that Spark tries the task again.
+    """
+    try:
+        yield from _stored_entries(filesystem, root, folder)
+    except (FileNotFoundError, NotADirectoryError, PermissionError):
+        if not folder:
+            raise
+        yield {"path": folder, "is_folder": False}
+
+
+def _stored_entries(filesystem: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
     here = posixpath.join(root, folder) or "/"
     if isinstance(filesystem, fs.LocalFileSystem):
         with os.scandir(here) as entries:
             for entry in entries:
                 name = os.fsencode(entry.name).decode(errors="replace")
-                is_folder = os.path.isdir(entry) if entry.is_symlink() else entry.is_dir()
+                is_folder = _leads_on(entry.path, root, folder) if entry.is_symlink() else entry.is_dir()
                 yield {"path": posixpath.join(folder, name), "is_folder": is_folder}
     else:
         for entry in filesystem.get_file_info(fs.FileSelector(here.rstrip("/"))):
@@ -173,6 +200,12 @@ def folder_entries(filesystem: fs.FileSystem, root: str, folder: str) -> Iterato
             yield {"path": path, "modified_at": entry.mtime, "size": entry.size, "is_folder": is_folder}
 
 
+def _leads_on(link: str, root: str, folder: str) -> bool:
+    """Whether a link in ``folder`` leads to a folder that holds none of those on the way from ``root`` to the link."""
+    target, way = Path(os.path.realpath(link)), itertools.accumulate(folder.split("/"), os.path.join, initial=root)
+    return os.path.isdir(link) and not any(Path(os.path.realpath(step)).is_relative_to(target) for step in way)
+
+
 def _folder_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     """The qualified folder that paths are relative to, and the name of the file if ``path`` is one."""
     if not SharedPath(spark, path).exists():

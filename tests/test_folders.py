@@ -7,7 +7,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from civicmill.sources import filesystem, folders
-from civicmill.sources.files import scan_files
+from civicmill.sources.files import scan_files, scan_named_files
 from civicmill.sources.folders import describe_files, folder_entries, list_names
 from tests.helpers import tuples_of
 
@@ -57,3 +57,40 @@ def test_storage_that_only_spark_can_reach_is_refused_before_any_work(spark, tmp
     monkeypatch.setattr(filesystem, "open_location", lambda _: fs.FileSystem.from_uri("unknown://bucket/folder"))
     with pytest.raises(OSError, match="PyArrow cannot reach"):
         scan_files(spark, str(tmp_path))
+
+
+def test_links_that_lead_in_a_circle_are_reported_and_others_followed(spark, tmp_path):
+    for folder in ("in/a", "in/b", "elsewhere"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "file").write_text(folder)
+    links = {"in/self": "in", "in/a/up": ".", "in/a/to-b": "in/b", "in/b/to-a": "in/a", "in/out": "elsewhere"}
+    for link, target in links.items():
+        (tmp_path / link).symlink_to(tmp_path / target)
+    assert dict(tuples_of(scan_files(spark, str(tmp_path / "in"), recursive=True).select("path", "content"))) == {
+        **dict.fromkeys(["a/file", "b/to-a/file"], b"in/a"),
+        **dict.fromkeys(["b/file", "a/to-b/file"], b"in/b"),
+        **dict.fromkeys(["self", "a/up", "b/to-a/up", "a/to-b/to-a", "b/to-a/to-b"]),
+        "out/file": b"elsewhere",
+    }
+
+
+def test_a_subfolder_that_cannot_be_listed_keeps_a_row_but_the_folder_itself_must_be_there(spark, tmp_path):
+    (tmp_path / os.fsdecode(b"caf\xe9")).mkdir()
+    (tmp_path / "file").write_bytes(b"read")
+    found = scan_files(spark, str(tmp_path), recursive=True).select("path", "content")
+    assert tuples_of(found) == [("caf\ufffd", None), ("file", b"read")]
+    with pytest.raises(FileNotFoundError):
+        list(folder_entries(fs.LocalFileSystem(), str(tmp_path / "gone"), ""))
+
+
+def test_named_files_are_read_once_and_none_outside_the_folder(spark, tmp_path):
+    (tmp_path / "in/sub").mkdir(parents=True)
+    present = {"_empty": b"", "sub/100% é#.pdf": b"text"}
+    for name, content in (present | {"unnamed": b"no", "../outside": b"no"}).items():
+        (tmp_path / "in" / name).write_bytes(content)
+    unusable = ["absent", "", "sub", "../outside", "sub/../../outside", str(tmp_path / "outside"), "a\0b", "x" * 5000]
+    names = spark.createDataFrame([(name, 1) for name in [*present, *present, *unusable, None]], "file string, size int")
+    found = scan_named_files(names, str(tmp_path / "in"), "file").selectExpr("path", "content", "error IS NOT NULL")
+    expected = [(*file, False) for file in present.items()] + [(name, None, True) for name in unusable]
+    assert sorted(tuples_of(found)) == sorted(expected)
+    assert scan_named_files(names.limit(0), str(tmp_path / "in"), "file").collect() == []
