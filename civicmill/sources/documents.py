@@ -36,14 +36,22 @@ def sink_documents(
     render: Callable[[Any], bytes] = str.encode,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``render(body)`` of every row to the file ``name`` under ``folder``; ``carry`` leads the manifest."""
+    """Write ``render(body)`` of every row to the file ``name`` under ``folder``; ``carry`` leads the manifest.
+
+    A null body is an error of its row. Of rows with the same name, one gives the file, whole.
+    """
     location, manifest = task_location(df.sparkSession, folder), StructType.fromDDL(_MANIFEST_DDL)
 
+    def rendered(value: Any) -> Iterator[bytes]:
+        if value is None:
+            raise ValueError("the document has no body")
+        yield render(value)
+
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with TaskAttempt(location) as attempt:
             for batch in batches:
                 for file_name, value in zip(batch[name].to_pylist(), batch[body].to_pylist()):
-                    attempt.stage(file_name, map(render, [value]))
+                    attempt.stage(file_name, rendered(value))
                 entries = pa.array(attempt.commit(), _MANIFEST).flatten()
                 yield pa.record_batch([*batch.select(carry).columns, *entries], names=[*carry, *manifest.names])
 

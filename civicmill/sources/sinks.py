@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,15 +93,35 @@ def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame
 
     No data file is renamed, changed or deleted, so a stop at any point, and a reader that is under way, find a whole
     version. Read the table with ``scan_parquet``: a reader that knows no versions goes on seeing the first one.
+    A table that is partitioned into folders stays so, by those of its partition columns that ``transform`` keeps.
 
     If another writer publishes first, ``transform`` is applied afresh to that writer's version, up to ``retries``
     times, and then ``VersionConflict`` is raised. Neither change overwrites the other.
     """
     versions = table_versions(spark, path)
     base = versions.latest()
+    location = versions.location(base)
     try:
-        return versions.publish(transform(spark.read.parquet(versions.location(base))).write.parquet, after=base)
+        write = partial(_write_in_folders, transform(spark.read.parquet(location)), partition_columns(spark, location))
+        return versions.publish(write, after=base)
     except VersionConflict:
         if retries < 1:
             raise
     return rewrite_table(spark, path, transform, retries - 1)
+
+
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns by which a table is partitioned into folders, outermost first. One branch is looked at."""
+    table = SharedPath(spark, path)
+    first = next((name for name in table.children() if "=" in name or not name.startswith(("_", "."))), "")
+    if "=" not in first or table.is_file() or SharedPath(spark, f"{path}/{first}").is_file():
+        return []
+    return [unquote(first.partition("=")[0]), *partition_columns(spark, f"{path}/{first}")]
+
+
+def _write_in_folders(df: DataFrame, columns: Sequence[str], path: str) -> None:
+    # The files need a column of their own, and without any row there would be no file to carry the schema.
+    folder_by = [name for name in columns if name in df.columns][: len(df.columns) - 1]
+    df.write.partitionBy(*folder_by).parquet(path)
+    if folder_by and not partition_columns(df.sparkSession, path):
+        df.limit(0).write.mode("append").parquet(path)

@@ -119,10 +119,15 @@ def read_moderation(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data: Inputs, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files of an input table as they arrive, with its declared schema."""
+    """Read the Parquet files of an input table as they arrive, with its declared schema.
+
+    A rewritten table is refused: its arriving files belong to a version that batch jobs no longer read.
+    """
     source = _source(data, name)
     if isinstance(source, DataFrame):
         return source
+    if table_versions(spark, source).location() != source:
+        raise ValueError(f"{source} has been rewritten, and a stream can only follow a table that grows by files")
     if SharedPath(spark, source).is_file():
         # The stream source refuses a plain file, but takes a pattern that matches just that file.
         folder, separator, file_name = source.rpartition("/")
