@@ -180,7 +180,7 @@ class _Verifier:
         return connected_components(further.union(components)) if measured["links"] else components
 
     def link_counts(self, members: DataFrame, copies: DataFrame) -> DataFrame:
-        """For each ``node``, the ``copies`` of all nodes it links with (``n_links``). Pairs count at their first hub."""
+        """Each ``node``'s ``n_links``: the ``copies`` of all that it links with. A pair counts at its first hub."""
         width, share = self._width, self._share
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
