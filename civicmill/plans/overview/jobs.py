@@ -1,6 +1,8 @@
 """Entry points that read the tables of several corpora. The parts of each are prepared side by side."""
 
+import datetime as dt
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from civicmill.plans.legislation.search import RESULT_NAMESPACE
 from civicmill.plans.members import contacts, lists
 from civicmill.plans.members.contacts import PROFILE_BASE_URL
 from civicmill.plans.outputs import JobOutput
-from civicmill.plans.overview import backlog, imports, mentions, release, research, runs
+from civicmill.plans.overview import backlog, imports, mentions, mirror, release, research, runs
 from civicmill.plans.overview.release import ReleaseFiles
 from civicmill.session import run_together
 from civicmill.sources.scratch import materialize
@@ -200,6 +202,23 @@ def raw_folder_import(spark: SparkSession, data: Inputs, output_dir: str | None
     return imports.inventory(imports.import_files(spark, data, JobOutput(spark, output_dir, "raw_folder_import")))
 
 
+def raw_folder_sync(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    loads_until: Sequence[dt.date | None] = (dt.date(2026, 3, 1), None),
+) -> DataFrame:
+    """Keep a stored copy of the debate files and attachments, reading only what changed; return all its changes.
+
+    Each entry of ``loads_until`` is one load, of the files that landed before that day (None: of all files).
+    """
+    output = JobOutput(spark, output_dir, "raw_folder_sync")
+    copy = mirror.Mirror(spark, output.path("store"))
+    for day in loads_until:
+        output.report_skipped(copy.sync(data, day))
+    return copy.history()
+
+
 def collection_run_reconciliation(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, namespace: str = RESULT_NAMESPACE
 ) -> DataFrame:
