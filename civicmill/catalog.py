@@ -17,6 +17,7 @@ _JOB_MODULES = (
     "streaming.debates",
     "streaming.legislation",
     "streaming.consultations",
+    "streaming.attachments",
 )
 
 

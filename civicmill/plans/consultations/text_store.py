@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.joins import having_key, lacking_key, lookup
-from civicmill.plans.consultations.attachments import Readers, extract_document_text
+from civicmill.plans.consultations.attachments import Readers, extract_document_text, unreadable_files
 from civicmill.session import run_together
+from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.folders import list_files, read_listed
 from civicmill.sources.scratch import materialize_measured
 from civicmill.sources.store import Store
@@ -20,6 +21,7 @@ from civicmill.sources.tables import Inputs, is_given, raw_folder, read_table
 
 _TEXTS = "sha256 string, path string, status string, n_pages int, text string, method string, error string"
 _PATHS = "path string, sha256 string"
+_UNOPENED = "the file could not be opened"
 
 
 class Load(NamedTuple):
@@ -45,6 +47,8 @@ class TextStore:
         the digests alone, and only one file of each new content is read again. A load that changes nothing takes no
         number. Unreadable contents are stored too, as such, and are not tried again.
         """
+        if self.is_streamed():
+            raise ValueError(f"{self._store.folder} is kept by a stream, which must stay its only writer")
         spark, folder = self._spark, raw_folder(data, "attachment_files")
         files = list_files(spark, folder, recursive=True) if folder else read_table(spark, data, "attachment_files")
         files = files.where(F.col("modified_at") < before) if before else files
@@ -74,6 +78,28 @@ class TextStore:
             load_no = self._store.commit(texts=texts, paths=renamed)
         return Load(digests, {"load_no": load_no, **seen, **counted})
 
+    def additions(self, files: DataFrame, readers: Readers = ()) -> dict[str, DataFrame]:
+        """The rows that a stream's batch of ``files`` adds to each table, and to the ``quarantine``.
+
+        Each file is read from its source once. Of the stored texts only digests and errors are scanned, and filtered
+        by the batch before any shuffle.
+        """
+        staged = self._store.stage(files.select("path", "content", F.sha2("content", 256).alias("sha256")))
+        digests = staged.select("path", "sha256")
+        contents = digests.dropna(subset="sha256").groupBy("sha256").agg(F.min("path").alias("path"))
+        known = having_key(self._texts().select("sha256", "status", "error"), contents, ["sha256"])
+        known = self._store.stage(known, "known")
+        new = having_key(staged, lacking_key(contents, known, ["sha256"]), ["sha256", "path"])
+        texts = extract_document_text(new, readers, keep=["sha256", "path"]).dropDuplicates(["sha256"])
+        texts = self._store.stage(texts, "extracted")
+        outcomes = lookup(digests, known.union(texts.select(known.columns)), ["sha256"], salt_nulls_by=["path"])
+        quarantine = unreadable_files(outcomes.fillna({"status": "unreadable", "error": _UNOPENED}))
+        return {"texts": texts, "paths": digests, "quarantine": quarantine}
+
+    def is_streamed(self) -> bool:
+        """Whether a stream keeps this store. Its batches are the loads, so no other load may come between them."""
+        return SharedPath(self._spark, self._store.stream_checkpoint).exists()
+
     def paths(self) -> DataFrame:
         """The current ``sha256`` of every ``path`` that a load has seen."""
         return self._store.current("paths", ["path"], _PATHS)
@@ -81,7 +107,7 @@ class TextStore:
     def texts_of(self, digests: DataFrame) -> DataFrame:
         """For each ``path`` with its ``sha256``, what ``extract_document_text`` gives for that file."""
         texts = lookup(digests, self._texts().drop("path", "load_no"), ["sha256"], salt_nulls_by=["path"])
-        error = F.when(F.isnull("status"), "the file could not be opened").otherwise(F.col("error"))
+        error = F.when(F.isnull("status"), _UNOPENED).otherwise(F.col("error"))
         return texts.withColumn("error", error).fillna({"status": "unreadable", "text": ""}).drop("sha256")
 
     def contents(self) -> DataFrame:
@@ -101,7 +127,8 @@ class TextStore:
 def read_texts(spark: SparkSession, data: Inputs, readers: Readers = (), text_store: str | None = None) -> DataFrame:
     """The text of every attachment: extracted now, or taken from the ``text_store`` once that is up to date.
 
-    With a store, the inputs may leave out the attachments. The texts are then those of its last load.
+    With a store, the inputs may leave out the attachments. The texts are then those of its last load. They must
+    leave them out if a stream keeps the store.
     """
     if not text_store:
         return extract_document_text(read_table(spark, data, "attachment_files"), readers)

@@ -26,6 +26,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.stream_checkpoint = f"{folder}/_stream"
 
     def last_load(self) -> int:
         """The number of the last finished load; 0 for an empty store."""
@@ -46,9 +47,9 @@ class Store:
         SharedPath(self.spark, f"{self.folder}/_finished/{load_no}").write_text("")
         return load_no
 
-    def stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, name: str = "staged") -> DataFrame:
         """Compute the rows that several tables of the next load derive from, in a place that every load reuses."""
-        return sink_table(df, f"{self.folder}/staged")
+        return sink_table(df, f"{self.folder}/{name}")
 
     def rows(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """All rows that finished loads added to a table, each with its ``load_no``.

@@ -8,15 +8,19 @@ that it had before, whatever has landed since.
 
 import datetime as dt
 from collections import deque
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.joins import lacking_key
+from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.folders import LISTING_SCHEMA, describe_files, list_names, read_listed
 from civicmill.sources.scratch import scratch_folder
 from civicmill.sources.sinks import sink_table, write_measured
-from civicmill.streaming.runner import Pacing
+from civicmill.sources.store import Store
+from civicmill.sources.tables import Inputs, raw_folder, stream_table
+from civicmill.streaming.runner import Pacing, run_into_store
 from civicmill.streaming.segments import SegmentLog
 
 
@@ -71,3 +75,21 @@ class ArrivalLog:
     def _stored(self, name: str, files: DataFrame) -> tuple[DataFrame, int]:
         stored, measured = write_measured(files, lambda df: sink_table(df, f"{self._scratch}/{name}"), n=F.count("*"))
         return stored, measured["n"]
+
+
+def follow_files(
+    data: Inputs,
+    table: str,
+    store: Store,
+    changes: Callable[[DataFrame, Store], Mapping[str, DataFrame]],
+    pacing: Pacing,
+) -> None:
+    """Run a file collection into a store: a raw folder through its log of arrivals, a table as its parts arrive."""
+    spark, log_folder = store.spark, f"{store.folder}/arrival_log"
+    if folder := raw_folder(data, table):
+        if store.has_load(1) and not SharedPath(spark, log_folder).exists():
+            raise ValueError(f"{store.folder} was filled without a log of arrivals; its files would be taken in again")
+        arrivals = ArrivalLog(spark, folder, log_folder, pacing)
+        run_into_store(arrivals.stream().drop("error"), store, changes, pacing, feeder=arrivals)
+    else:
+        run_into_store(stream_table(spark, data, table, pacing.files_per_batch), store, changes, pacing)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.plans.debates import records
 from civicmill.plans.outputs import JobOutput
-from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.store import Store
-from civicmill.sources.tables import Inputs, raw_folder, stream_table
-from civicmill.streaming.arrivals import ArrivalLog
-from civicmill.streaming.runner import Pacing, run_into_store
+from civicmill.sources.tables import Inputs
+from civicmill.streaming.arrivals import follow_files
+from civicmill.streaming.runner import Pacing
 
 _SPEECHES = """
     path string, speech_no int, ep_agenda_item string, debate_date string, pp string, lg string, mepid string,
@@ -24,14 +23,7 @@ def stream_debate_ingest(
     In a folder of raw files every name counts once, also that of an empty or hidden file.
     """
     store = Store(spark, JobOutput(spark, output_dir, "stream_debate_ingest").folder)
-    if folder := raw_folder(data, "debate_files"):
-        log_folder = f"{store.folder}/arrival_log"
-        if store.has_load(1) and not SharedPath(spark, log_folder).exists():
-            raise ValueError(f"{store.folder} was filled without a log of arrivals; its files would be taken in again")
-        arrivals = ArrivalLog(spark, folder, log_folder, pacing)
-        run_into_store(arrivals.stream().drop("error"), store, _ingest_files, pacing, feeder=arrivals)
-    else:
-        run_into_store(stream_table(spark, data, "debate_files", pacing.files_per_batch), store, _ingest_files, pacing)
+    follow_files(data, "debate_files", store, _ingest_files, pacing)
     return read_speeches(store)
 
 

@@ -77,7 +77,7 @@ def run_into_store(
         feeder.poll()
         trigger = _FED_TRIGGER
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch).trigger(**trigger)
-    query = _start(stream.sparkSession, writer.option("checkpointLocation", f"{store.folder}/_stream"))
+    query = _start(stream.sparkSession, writer.option("checkpointLocation", store.stream_checkpoint))
     try:
         if feeder:
             _feed(query, feeder, pacing.poll_seconds)

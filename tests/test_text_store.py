@@ -4,11 +4,14 @@ import json
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from civicmill.functions.pdf_text import read_by_scanning
 from civicmill.plans.consultations import jobs
 from civicmill.plans.consultations.text_store import TextStore
 from civicmill.sources.filesystem import SharedPath
+from civicmill.sources.store import Store
+from civicmill.streaming.attachments import stream_attachment_texts
 from tests.brute_force import consultations as expected
 from tests.builders import moment, simple_pdf, stored_file
 from tests.helpers import assert_same_rows, csv_rows, stop, tuples_of, write_tables
@@ -70,3 +73,47 @@ def test_the_consultation_jobs_take_their_texts_from_the_store(spark, odd_data,
     without_files = {name: f"{odd_data}/{name}.parquet" for name in ODD_TABLES if name != "attachment_files"}
     for job in ("consultation_corpus", "consultation_attachment_text"):
         assert_same_rows(getattr(jobs, job)(spark, without_files, text_store=store), getattr(expected, job)(odd_data))
+
+
+def test_the_stream_gives_every_file_its_text(spark, any_data):
+    assert_same_rows(stream_attachment_texts(spark, any_data), expected.attachment_texts(any_data))
+
+
+def test_the_stream_reads_equal_bytes_once_survives_a_stop_and_stays_the_only_writer(spark, tmp_path, monkeypatch):
+    folder, tally, store = tmp_path / "pdfs", tmp_path / "tally", str(tmp_path / "stream_attachment_texts")
+    data, write_text = {"attachment_files": str(folder)}, SharedPath.write_text
+    folder.mkdir()
+    tally.mkdir()
+
+    def counting_reader(pdf: bytes) -> list[str]:
+        pages = read_by_scanning(pdf)
+        (tally / f"{pages[0]}-{uuid.uuid4().hex}").touch()
+        return pages
+
+    def stop_at_second_marker(path, text):
+        (stop if path.qualified().endswith("texts/_finished/2") else write_text)(path, text)
+
+    def follow(**files: bytes):
+        for name, content in files.items():
+            (folder / name).write_bytes(content)
+        return stream_attachment_texts(spark, data, str(tmp_path), readers={"counting": counting_reader})
+
+    (folder / "gone").symlink_to(tmp_path / "nowhere")
+    follow(_a=ONE, b=ONE, empty=b"")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(SharedPath, "write_text", stop_at_second_marker)
+        follow(c=ONE, d=TWO, void=b"")
+    texts = [("_a", "one"), ("b", "one"), ("c", "one"), ("d", "two"), ("empty", ""), ("gone", ""), ("void", "")]
+    assert tuples_of(follow().select("path", "text")) == texts
+    assert len(list(tally.glob("one-*"))) == 1
+    quarantine = Store(spark, store).rows("quarantine").select("item", "load_no")
+    assert tuples_of(quarantine) == [("empty", 1), ("gone", 1), ("void", 2)]
+    assert tuples_of(jobs.attachment_texts(spark, {}, text_store=store).select("path", "text")) == texts
+    with pytest.raises(ValueError, match="kept by a stream"):
+        jobs.attachment_texts(spark, data, text_store=store)
+
+
+def test_the_stream_does_not_take_over_the_store_of_a_batch_job(spark, empty_data, tmp_path):
+    TextStore(spark, str(tmp_path / "stream_attachment_texts")).load(empty_data)
+    with pytest.raises(ValueError, match="filled by a batch job"):
+        stream_attachment_texts(spark, empty_data, str(tmp_path))
