@@ -89,7 +89,8 @@ def test_named_files_are_read_once_and_none_outside_the_folder(spark, tmp_path):
     for name, content in (present | {"unnamed": b"no", "../outside": b"no"}).items():
         (tmp_path / "in" / name).write_bytes(content)
     unusable = ["absent", "", "sub", "../outside", "sub/../../outside", str(tmp_path / "outside"), "a\0b", "x" * 5000]
-    names = spark.createDataFrame([(name, 1) for name in [*present, *present, *unusable, None]], "file string, size int")
+    rows = [(name, 1) for name in [*present, *present, *unusable, None]]
+    names = spark.createDataFrame(rows, "file string, size int")
     found = scan_named_files(names, str(tmp_path / "in"), "file").selectExpr("path", "content", "error IS NOT NULL")
     expected = [(*file, False) for file in present.items()] + [(name, None, True) for name in unusable]
     assert sorted(tuples_of(found)) == sorted(expected)
