@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.session import limit_python_batches
+
 # Working arrays take several times the bytes of their texts, so batches are handled in slices of this size.
 SLICE_BYTES = 1 << 19
 BATCH_BYTES = 8_000_000
@@ -108,9 +110,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
     Each task holds several copies of a batch outside the JVM's heap, and Spark's default size gains nothing here.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, BATCH_BYTES)
+    limit_python_batches(spark, BATCH_BYTES)
 
 
 def per_text(function: Callable[[Texts], pa.Array], result_type: str) -> Callable[[Column | str], Column]:

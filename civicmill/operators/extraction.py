@@ -1,6 +1,6 @@
 """Running a per-document parser over a table of stored files or pages."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicmill.operators.partitioning import spread
+from civicmill.session import limit_python_batches
+
+# As Python objects, documents and what is made of them take several times their bytes.
+SLICE_BYTES = 1 << 20
 
 
 def parse_documents(
@@ -22,7 +26,7 @@ def parse_documents(
 
     ``parse`` returns a dict of fields; those it leaves out are null. If it raises, ``error`` says
     why and the job goes on. Payloads end here, in the stage that read them: later shuffles move
-    only what was extracted.
+    only what was extracted. A task parses ``SLICE_BYTES`` of them at a time, however many it is given.
     """
     payload = documents.select(*keep, *arguments)
     payload = payload.toDF(*keep, *[f"_argument_{place}" for place in range(len(arguments))])
@@ -39,14 +43,25 @@ def parse_documents(
             return {"error": describe_failure(failure)}
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             results = map(attempt, *(column.to_pylist() for column in batch.columns[n_kept:]))
             parsed = pa.array(list(results), parsed_type)
             yield from pa.table([*batch.columns[:n_kept], *parsed.flatten()], names).to_batches()
 
+    limit_python_batches(documents.sparkSession)
     return spread(payload).mapInArrow(parse_batches, StructType([*payload.schema[:n_kept], *parsed_schema]))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in order, at most ``SLICE_BYTES`` at a time. A larger row comes alone, and whole."""
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+            half = batch.num_rows // 2
+            yield from in_slices([batch.slice(0, half), batch.slice(half)])
+        else:
+            yield batch
+
+
 def describe_failure(failure: Exception) -> str:
     """An exception as one line for a report."""
     return f"{type(failure).__name__}: {failure}"

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
+PYTHON_BATCH_BYTES = 8_000_000
 
 _settings_lock = threading.RLock()
 
@@ -44,6 +45,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
+def limit_python_batches(spark: SparkSession, max_bytes: int = PYTHON_BATCH_BYTES) -> None:
+    """Have the session send rows to Python in batches of ``max_bytes``, unless it names a size of its own.
+
+    The setting stays, because Spark reads it only when a plan runs.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, max_bytes)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 
