@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators import partitioning
 from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documents
+from civicmill.plans.debates import records
 from civicmill.session import PYTHON_BATCH_BYTES
 
 
@@ -54,3 +55,13 @@ def test_documents_are_parsed_a_few_at_a_time(session, oversized):
     parsed = parse_documents(long_texts(session), ["id"], ["id", "text"], parse, "copy string")
     assert parsed.where("copy = concat(id, repeat('a', 100000))").count() == 160
     assert oversized.value == 0
+
+
+def long_debates(session):
+    texts = long_texts(session, "<CHAPTER><INTERVENTION><PARA>", "</PARA></INTERVENTION></CHAPTER>")
+    return {"debate_files": texts.selectExpr("concat(id, '.xml') AS path", "binary(text) AS content")}
+
+
+def test_speeches_are_read_a_few_files_at_a_time(session, oversized):
+    assert records.read_speeches(session, long_debates(session)).where("length(text) = 100000").count() == 160
+    assert oversized.value == 0
