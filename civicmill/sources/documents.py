@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from civicmill.operators.extraction import in_slices
+from civicmill.session import limit_python_batches
 from civicmill.sources.attempts import TaskAttempt
 from civicmill.sources.filesystem import open_location, read_range, task_location
 from civicmill.sources.scratch import materialize, scratch_folder
@@ -49,12 +51,13 @@ def sink_documents(
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with TaskAttempt(location) as attempt:
-            for batch in batches:
+            for batch in in_slices(batches):
                 for file_name, value in zip(batch[name].to_pylist(), batch[body].to_pylist()):
                     attempt.stage(file_name, rendered(value))
                 entries = pa.array(attempt.commit(), _MANIFEST).flatten()
                 yield pa.record_batch([*batch.select(carry).columns, *entries], names=[*carry, *manifest.names])
 
+    limit_python_batches(df.sparkSession)
     needed = df.select(*dict.fromkeys([name, body, *carry]))
     return needed.mapInArrow(write_partition, StructType([*(df.schema[column] for column in carry), *manifest]))
 

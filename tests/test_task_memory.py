@@ -8,6 +8,7 @@ from civicmill.operators import partitioning
 from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documents
 from civicmill.plans.debates import records
 from civicmill.session import PYTHON_BATCH_BYTES
+from civicmill.sources.documents import sink_documents
 
 
 @pytest.fixture
@@ -65,3 +66,11 @@ def long_debates(session):
 def test_speeches_are_read_a_few_files_at_a_time(session, oversized):
     assert records.read_speeches(session, long_debates(session)).where("length(text) = 100000").count() == 160
     assert oversized.value == 0
+
+
+def test_documents_are_written_a_few_at_a_time(session, oversized, tmp_path):
+    named = long_texts(session).selectExpr("concat(id, '.txt') AS name", "text")
+    manifest = sink_documents(named, str(tmp_path), "name", "text", carry=["name", "text"])
+    assert manifest.where("name = file_name AND n_bytes = length(text)").count() == 160
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [100_000] * 160
+    assert oversized.value == 0
