@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators import partitioning
 from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documents
-from civicmill.plans.debates import records
+from civicmill.plans.debates import jobs, records
 from civicmill.session import PYTHON_BATCH_BYTES
 from civicmill.sources.documents import sink_documents
 
@@ -74,3 +74,8 @@ def test_documents_are_written_a_few_at_a_time(session, oversized, tmp_path):
     assert manifest.where("name = file_name AND n_bytes = length(text)").count() == 160
     assert [path.stat().st_size for path in tmp_path.iterdir()] == [100_000] * 160
     assert oversized.value == 0
+
+
+def test_speech_lengths_are_taken_from_a_few_files_at_a_time(session, oversized):
+    (lengths,) = jobs.approx_speech_length(session, long_debates(session)).collect()
+    assert (lengths.n_speeches, lengths.p50_length, oversized.value) == (160, 100_000, 0)
