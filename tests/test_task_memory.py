@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from civicmill.operators import partitioning
 from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documents
 from civicmill.plans.debates import jobs, records
+from civicmill.plans.legislation import search
 from civicmill.session import PYTHON_BATCH_BYTES
 from civicmill.sources.documents import sink_documents
 
@@ -79,3 +80,9 @@ def test_documents_are_written_a_few_at_a_time(session, oversized, tmp_path):
 def test_speech_lengths_are_taken_from_a_few_files_at_a_time(session, oversized):
     (lengths,) = jobs.approx_speech_length(session, long_debates(session)).collect()
     assert (lengths.n_speeches, lengths.p50_length, oversized.value) == (160, 100_000, 0)
+
+
+def test_search_pages_are_parsed_a_few_at_a_time(session, oversized):
+    texts = long_texts(session, f'<found xmlns="{search.RESULT_NAMESPACE}"><result>', "</result></found>")
+    pages = search.parse_each_page(texts.selectExpr("id AS page", "200 AS status", "text AS body"))
+    assert (pages.where("results = 1").count(), oversized.value) == (160, 0)
