@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators import partitioning
 from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documents
+from civicmill.plans.consultations import listings
 from civicmill.plans.debates import jobs, records
 from civicmill.plans.legislation import search
 from civicmill.session import PYTHON_BATCH_BYTES
@@ -86,3 +87,8 @@ def test_search_pages_are_parsed_a_few_at_a_time(session, oversized):
     texts = long_texts(session, f'<found xmlns="{search.RESULT_NAMESPACE}"><result>', "</result></found>")
     pages = search.parse_each_page(texts.selectExpr("id AS page", "200 AS status", "text AS body"))
     assert (pages.where("results = 1").count(), oversized.value) == (160, 0)
+
+
+def test_listing_pages_are_parsed_a_few_at_a_time(session, oversized):
+    pages = long_texts(session, "<p>").selectExpr("'run' AS run", "id AS page", "'' AS url", "text AS html")
+    assert (listings.parse_each_listing(pages).where("NOT has_next").count(), oversized.value) == (160, 0)
