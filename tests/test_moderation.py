@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from civicmill.operators.profiling import profile_table
@@ -99,6 +100,19 @@ def test_clean_and_quarantined_rows_are_the_input(spark, odd_data, tmp_path):
     assert summary == {"total": len(MODERATION), "clean": clean.count(), "quarantined": quarantine.count()}
 
 
+def test_both_verdicts_are_written_side_by_side_instead_of_being_sorted(spark, odd_data, tmp_path, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    jobs.moderation_validation(spark, odd_data, str(tmp_path))
+    assert min(open_files) > len(list(tmp_path.glob("moderation_validation/rows/verdict=*"))) == 2
+    assert spark.conf.get(setting, None) is None
+
+
 def test_overlapping_pulls_store_every_row_once(spark, odd_data, tmp_path, either_size):
     jobs.moderation_range_reload(spark, odd_data, str(tmp_path))
     source = read_moderation(spark, odd_data)
