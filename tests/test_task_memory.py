@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators import partitioning
 from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documents
-from civicmill.plans.consultations import listings
+from civicmill.plans.consultations import attachments, listings
 from civicmill.plans.debates import jobs, records
 from civicmill.plans.legislation import search
 from civicmill.session import PYTHON_BATCH_BYTES
@@ -92,3 +92,9 @@ def test_search_pages_are_parsed_a_few_at_a_time(session, oversized):
 def test_listing_pages_are_parsed_a_few_at_a_time(session, oversized):
     pages = long_texts(session, "<p>").selectExpr("'run' AS run", "id AS page", "'' AS url", "text AS html")
     assert (listings.parse_each_listing(pages).where("NOT has_next").count(), oversized.value) == (160, 0)
+
+
+def test_attachments_are_extracted_a_few_at_a_time(session, oversized):
+    files = long_texts(session, "%PDF-", "%%EOF").selectExpr("string(id) AS path", "binary(text) AS content")
+    texts = attachments.extract_document_text(files, {"plain": lambda content: [content[5:-5].decode()]})
+    assert (texts.where("length(text) = 100000").count(), oversized.value) == (160, 0)
