@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators import partitioning
 from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documents
-from civicmill.plans.consultations import attachments, listings
+from civicmill.plans.consultations import attachments, details, listings
 from civicmill.plans.debates import jobs, records
 from civicmill.plans.legislation import search
 from civicmill.session import PYTHON_BATCH_BYTES
@@ -98,3 +98,14 @@ def test_attachments_are_extracted_a_few_at_a_time(session, oversized):
     files = long_texts(session, "%PDF-", "%%EOF").selectExpr("string(id) AS path", "binary(text) AS content")
     texts = attachments.extract_document_text(files, {"plain": lambda content: [content[5:-5].decode()]})
     assert (texts.where("length(text) = 100000").count(), oversized.value) == (160, 0)
+
+
+def long_responses(session, ending=""):
+    quote = '<div class="ecl-blockquote__body"><p class="ecl-blockquote__citation"><span>'
+    pages = long_texts(session, quote, f"{ending}</span></div>")
+    return pages.selectExpr("string(id) AS url", "timestamp_ntz'2026-01-10' AS fetched_at", "text AS html")
+
+
+def test_response_pages_are_parsed_a_few_at_a_time(session, oversized):
+    parsed = details.parse_each_snapshot(long_responses(session))
+    assert (parsed.where("length(feedback_text) = 100000").count(), oversized.value) == (160, 0)
