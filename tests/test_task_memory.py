@@ -9,6 +9,7 @@ from civicmill.operators.extraction import SLICE_BYTES, in_slices, parse_documen
 from civicmill.plans.consultations import attachments, details, listings
 from civicmill.plans.debates import jobs, records
 from civicmill.plans.legislation import search
+from civicmill.plans.overview import mentions
 from civicmill.session import PYTHON_BATCH_BYTES
 from civicmill.sources.documents import sink_documents
 
@@ -109,3 +110,9 @@ def long_responses(session, ending=""):
 def test_response_pages_are_parsed_a_few_at_a_time(session, oversized):
     parsed = details.parse_each_snapshot(long_responses(session))
     assert (parsed.where("length(feedback_text) = 100000").count(), oversized.value) == (160, 0)
+
+
+def test_citations_at_the_end_of_long_responses_are_found_in_bounded_memory(session, oversized):
+    parsed = details.parse_each_snapshot(long_responses(session, " Regulation (EU) 2020/12"))
+    citing = parsed.where(mentions.celex_numbers("feedback_text") == "32020R12")
+    assert (citing.count(), oversized.value) == (160, 0)
