@@ -2,6 +2,7 @@
 
 import logging
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +10,28 @@ from pyspark.sql import functions as F
 from civicmill.operators.joins import having_key, lacking_key, lookup
 from civicmill.operators.ranking import top_k_per_group
 from civicmill.operators.sets import union_batches
+from civicmill.operators.tiles import best_in_tiles, pack_blocks
 from civicmill.sources.scratch import materialize, materialize_measured
 
 logger = logging.getLogger("civicmill")
 
-_TEXTS_PER_BLOCK = 512
+_TEXTS_PER_BLOCK = 2048
+_WEIGHTS_PER_BLOCK = 500_000
+# A joined row costs as much as many pairs in a tile, and lists may prove nothing. They are therefore tried only if
+# they join no more than one row for so many pairs, or too few rows to matter.
+_PAIRS_PER_ROW, _FEW_ROWS = 32, 1_000_000
 _DEEPER, _WIDER = 8, 2
 # Far above any rounding error, so that a possible tie never counts as ruled out.
 _MARGIN = 1e-6
 
 
+class _Size(NamedTuple):
+    """How many texts a collection has, and how many weights they have together."""
+
+    texts: int
+    weights: int
+
+
 def closest_by_wording(
     queries: DataFrame,
     targets: DataFrame,
@@ -34,7 +47,8 @@ def closest_by_wording(
     query proposes the ``targets_per_word`` in which it weighs most, and the ``candidates`` with the most weight
     proposed are compared in full. A query is done once a bound on all other targets proves that its similarities sum
     to at least ``min_share`` of the best possible sum. For the rest the lists are deepened, up to ``deepenings`` times,
-    and only what is unproven even then is compared with every target.
+    and what is unproven even then is compared with every target. Where a pass would cost more than it can spare,
+    as with long texts that share most of their words, that comparison starts at once.
 
     Each ``similarity`` is exact. With a ``min_share`` of 1 the choice is too, and the sizes affect only the work.
     """
@@ -42,9 +56,14 @@ def closest_by_wording(
     vectors = _unit_vectors(texts, ["is_query", "name"])
     asked = vectors.where("is_query").selectExpr("name AS query", "word", "weight AS query_weight")
     offered = vectors.where("NOT is_query").selectExpr("name AS target", "word", "weight")
+    n_asked, n_offered = _size(asked, "query"), _size(offered, "target")
     proven, still_asked = [], asked
     for level in range(deepenings + 1):
         depth, width = max(targets_per_word, k) * _DEEPER**level, max(candidates, k) * _WIDER**level
+        n_compared = n_asked.texts * n_offered.weights * width / max(n_offered.texts, width)
+        n_rows = _count_proposals(still_asked, offered, depth) + n_compared
+        if n_rows > max(n_asked.texts * n_offered.texts / _PAIRS_PER_ROW, _FEW_ROWS):
+            break
         found, bounds = _propose(still_asked, offered, k, depth, width)
         unproven, counted = materialize_measured(_unproven(found, bounds, k, min_share), queries=F.count("*"))
         logger.info("lists of %d texts a word leave %d queries unproven", depth, counted["queries"])
@@ -52,7 +71,18 @@ def closest_by_wording(
             return union_batches(*proven, found)
         proven.append(lacking_key(found, unproven, ["query"]))
         still_asked = having_key(asked, unproven, ["query"])
-    return union_batches(*proven, _best_of_all(still_asked, counted["queries"], offered, k))
+        n_asked = _size(still_asked, "query")
+    return union_batches(*proven, _best_of_all(still_asked, n_asked, offered, n_offered, k))
+
+
+def _size(weights: DataFrame, name: str) -> _Size:
+    return _Size(*weights.agg(F.count_distinct(name), F.count("*")).first())
+
+
+def _count_proposals(asked: DataFrame, offered: DataFrame, depth: int) -> int:
+    """How many rows it takes for every word of every query to propose ``depth`` targets."""
+    lists = offered.groupBy("word").agg(F.least(F.count("*"), F.lit(depth)).alias("listed"))
+    return asked.groupBy("word").count().join(lists, "word").agg(F.expr("zeroifnull(sum(count * listed))")).first()[0]
 
 
 def _propose(asked: DataFrame, offered: DataFrame, k: int, depth: int, width: int) -> tuple[DataFrame, DataFrame]:
@@ -74,9 +104,12 @@ def _propose(asked: DataFrame, offered: DataFrame, k: int, depth: int, width: in
     return found, bounds.selectExpr("query", f"zeroifnull(similarity) + unseen + {_MARGIN} AS bound")
 
 
-def _best(products: DataFrame, n: int, *within: str) -> DataFrame:
-    """Each query's ``n`` targets with the greatest sums of products. A pair's rows agree in the columns ``within``."""
-    summed = products.groupBy(*within, "query", "target").agg(F.expr("sum(query_weight * weight) AS similarity"))
+def _best(products: DataFrame, n: int) -> DataFrame:
+    """Each query's ``n`` targets with the greatest sums of products."""
+    return _ranked(products.groupBy("query", "target").agg(F.expr("sum(query_weight * weight) AS similarity")), n)
+
+
+def _ranked(summed: DataFrame, n: int) -> DataFrame:
     # Rounding lets equal texts tie, whatever the order in which their sums were taken.
     ranked = top_k_per_group(summed, ["query"], [F.round("similarity", 12).desc(), "target"], n)
     return ranked.select("query", "sort_order", "target", "similarity")
@@ -92,38 +125,26 @@ def _unproven(found: DataFrame, bounds: DataFrame, k: int, min_share: float) ->
     return sums.where(f"n < {k} OR gain * {min_share}D > reached * {1 - min_share}D").select("query")
 
 
-def _best_of_all(asked: DataFrame, n_queries: int, offered: DataFrame, k: int) -> DataFrame:
+def _best_of_all(asked: DataFrame, n_asked: _Size, offered: DataFrame, n_offered: _Size, k: int) -> DataFrame:
     """Each query's ``k`` closest of all targets.
 
     Every block of queries meets every block of targets in one task, which sums and ranks its own products. Unlike
     in a join by word, no products are shuffled, and a word that most texts share is spread over all tasks.
     """
-    n_texts = {"query": n_queries, "target": offered.select("target").distinct().count()}
-    n_blocks = {side: math.ceil(n / _TEXTS_PER_BLOCK) for side, n in n_texts.items()}
-
-    def dealt(df: DataFrame, own: str, other: str, weight: str) -> DataFrame:
-        return df.selectExpr(
-            f"int(pmod(xxhash64({own}), {n_blocks[own]})) AS {own}_block",
-            f"explode(sequence(0, {n_blocks[other] - 1})) AS {other}_block",
-            "word",
-            f"struct({own}, {weight}) AS {own}_entry",
-        )
-
-    tile, tasks = ["query_block", "target_block"], int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = dealt(asked, "query", "target", "query_weight").unionByName(
-        dealt(offered, "target", "query", "weight"), allowMissingColumns=True
-    )
-    lists = [F.collect_list(f"{side}_entry").alias(f"{side}_entries") for side in n_texts]
-    by_word = entries.repartition(tasks, *tile).groupBy(*tile, "word").agg(*lists)
-    by_query = by_word.select(*tile, "target_entries", F.inline("query_entries"))
-    return _best(by_query.select(*tile, "query", "query_weight", F.inline("target_entries")), k, *tile)
+
+    def blocks(weights: DataFrame, size: _Size) -> DataFrame:
+        count = math.ceil(max(size.texts / _TEXTS_PER_BLOCK, size.weights / _WEIGHTS_PER_BLOCK, 1))
+        return pack_blocks(weights.toDF("name", "word", "weight"), count)
+
+    queries = blocks(asked.select("query", "word", "query_weight"), n_asked)
+    return _ranked(best_in_tiles(queries, blocks(offered.select("target", "word", "weight"), n_offered), k), k)
 
 
 def _unit_vectors(texts: DataFrame, key: list[str]) -> DataFrame:
     """Each positive ``weight`` of each text: a word's uses times ln(texts / texts with it), scaled to length 1."""
     uses = materialize(texts.select(*key, F.explode("words").alias("word")).groupBy(*key, "word").count())
     rarity = F.log(uses.select(*key).distinct().count() / F.count("*")).alias("rarity")
-    rare = uses.groupBy("word").agg(rarity).where("rarity > 0")
+    rare = materialize(uses.groupBy("word").agg(rarity).where("rarity > 0"))
     weights = lookup(uses, rare, ["word"], "inner").selectExpr(*key, "word", "count * rarity AS weight")
-    lengths = weights.groupBy(*key).agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    lengths = materialize(weights.groupBy(*key).agg(F.expr("sqrt(sum(weight * weight)) AS length")))
     return materialize(lookup(weights, lengths, key).selectExpr(*key, "word", "weight / length AS weight"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from civicmill.operators import similarity
+from civicmill.operators import similarity, tiles
 from civicmill.operators.similarity import closest_by_wording
 from tests.helpers import stop
 
@@ -66,3 +66,21 @@ def test_a_share_of_the_best_sum_is_reached_without_comparing_all_pairs(spark, m
     for query in queries:
         reached = sum(row[3] for row in found if row[0] == query)
         assert reached >= 0.9 * sum(row[3].expected for row in best if row[0] == query)
+
+
+def test_long_texts_with_common_words_are_compared_without_a_row_for_each_product(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_best", stop)
+    draw, words = random.Random(1), [f"w{rank}" for rank in range(110)]
+    queries, targets = ({f"t{n}": draw.choices(words, k=200) for n in range(size)} for size in (90, 130))
+    assert closest(spark, queries, targets, 5, min_share=0.9) == all_pairs(queries, targets, 5)
+
+
+def test_tiles_add_up_common_and_rare_words_and_break_ties_by_name(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_FEW_ROWS", 0)
+    monkeypatch.setattr(similarity, "_WEIGHTS_PER_BLOCK", 400)
+    for name, value in {"_DENSE_SHARE": 0.02, "_WORDS_AT_ONCE": 3, "_PRODUCTS_AT_ONCE": 10}.items():
+        monkeypatch.setattr(tiles, name, value)
+    queries, targets = random_texts()
+    queries |= {"narrow": ["z"], "unrelated": ["y"]}
+    targets |= {f"copy{n}": queries["t0"] for n in range(30, 0, -1)} | {"rare": ["z"]}
+    assert closest(spark, queries, targets, 3) == all_pairs(queries, targets, 3)
