@@ -16,15 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.functions.columns import quoted
+from civicmill.operators.joins import lookup
+from civicmill.session import default_settings
 from civicmill.sources.filesystem import SharedPath
-from civicmill.sources.scratch import scratch_folder
+from civicmill.sources.scratch import materialize, scratch_folder
 from civicmill.sources.sinks import sink_table
 
 LANE = "_lane"
+BLOCK = "_block"
 
 # Spark's own limit. Fewer keys than that can overfill a bucket, which bounds the broadcast of the crowded ones.
 _MAX_BUCKETS = 100_000
 _MIN_BUCKET_ROWS = 2000
+# Let a join use buckets that are by only one of its keys, and hash the other side where that is measured to be small.
+_JOIN_IN_BLOCKS = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -94,14 +102,58 @@ class Buckets:
         return joined.select(*map(quoted, rows.columns), F.coalesce("_lanes", F.lit(1)).alias("_lanes"))
 
 
-def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str], told_apart_by: Sequence[str], bucket_rows: int
-) -> Callable[[DataFrame], DataFrame]:
-    """Bucket a stored table once, for a loop. Returns a function that adds a table's columns to it by ``keys``."""
-    folder = scratch_folder(rows.sparkSession, "buckets")
-    buckets = Buckets.fit(rows, keys, bucket_rows, folder)
-    stored = buckets.store(buckets.deal(rows, told_apart_by), f"{folder}/rows")
-    return lambda right: buckets.lookup(stored, right).drop(LANE)
+@dataclass(frozen=True)
+class Blocks:
+    """Buckets that each hold one named ``BLOCK`` of the values of a ``key``, none of which is crowded.
+
+    Lookups by any other columns leave the rows in place too: a block is sent one answer for each distinct value that
+    it holds. Aggregates and windows by the key and ``BLOCK`` then need no shuffle.
+    """
+
+    key: str
+    count: int
+    names: Sequence[int]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row its ``BLOCK`` and move it there."""
+        return self._with_block(rows).repartition(self.count, BLOCK)
+
+    def store(self, dealt: DataFrame) -> DataFrame:
+        """Write dealt rows, or what was made of them in place, as a scratch table; return a scan of it."""
+        spark = dealt.sparkSession
+        with _passing_table(spark) as name:
+            dealt.write.bucketBy(self.count, BLOCK).saveAsTable(name, "parquet", path=scratch_folder(spark, "blocks"))
+            return spark.table(name)
+
+    def lookup(self, dealt: DataFrame, right: DataFrame) -> DataFrame:
+        """Add the other columns of ``right`` by the key. Only ``right`` is shuffled."""
+        return self.join(dealt, self._with_block(right), [self.key])
+
+    def join(self, dealt: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the other columns of ``answers``, each of which names its ``BLOCK``, by ``keys``."""
+        # Left to choose, Spark may move the dealt rows to the partitions that the answers happen to be in.
+        return dealt.join(answers.repartition(self.count, BLOCK), [*keys, BLOCK], "left")
+
+    def repeated_lookup(self, stored: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds a table's columns to the ``stored`` rows by other ``keys``, for a loop."""
+        wanted = materialize(stored.select(*keys, BLOCK).distinct())
+        return lambda right: self.join(stored, lookup(wanted, right, keys), keys)
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        names = ", ".join(map(str, self.names))
+        return rows.withColumn(BLOCK, F.expr(f"array({names})[int(pmod(xxhash64({self.key}), {len(self.names)}))]"))
+
+
+@contextlib.contextmanager
+def in_blocks(spark: SparkSession, key: str, n_rows: int, block_rows: int) -> Iterator[Blocks]:
+    """Blocks of about ``block_rows``, or one for each core. Lookups that run within the context leave them in place."""
+    for_the_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_BUCKET_ROWS)
+    count = min(max(math.ceil(n_rows / block_rows), for_the_cores, 1), _MAX_BUCKETS)
+    # Consecutive numbers would share some buckets and leave others empty, so each bucket's lowest number is taken.
+    numbers = spark.range(20 * count, numPartitions=1).selectExpr("int(id) AS name")
+    lowest = numbers.groupBy(F.pmod(F.hash("name"), F.lit(count))).min("name")
+    with default_settings(spark, _JOIN_IN_BLOCKS):
+        yield Blocks(key, count, sorted(name for _, name in lowest.collect()))
 
 
 @contextlib.contextmanager

@@ -1,20 +1,21 @@
 """Topics of texts in any mix of languages, by spherical k-means on TF-IDF vectors.
 
 Vectors and centroids are tables with a row per word, and an iteration is joins and aggregates of them. So every
-text and every word takes part at any size, and nothing is collected. The vectors are stored twice, in buckets of
-texts and in buckets of words, so that the joins move only memberships and centroids.
+text and every word takes part at any size, and nothing is collected. The texts are dealt into blocks once, and their
+words never move again: joins and aggregates move a row for each text, or for each distinct word of a block.
 
 Left alone, clustering would find the languages, which share no words; they are therefore told apart first, and each
 gets topics of its own.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.operators.buckets import repeated_lookup
+from civicmill.operators.buckets import BLOCK, Blocks, in_blocks
 from civicmill.operators.joins import having_key, lookup
 from civicmill.operators.ranking import top_k_per_group
 from civicmill.operators.sequences import number_rows
@@ -38,8 +39,9 @@ class Fit(NamedTuple):
 
 
 class _Vectors(NamedTuple):
-    """Each adds the columns of a table, by text or by language and word, to every word's weight in every text."""
+    """The blocks of texts, and ways to add a table's columns to all their weights: by text, or by language and word."""
 
+    blocks: Blocks
     with_texts: Callable[[DataFrame], DataFrame]
     with_words: Callable[[DataFrame], DataFrame]
 
@@ -63,34 +65,21 @@ def find_topics(
     """
     if max_iterations < 1:
         raise ValueError("the fit needs at least one iteration")
-    texts = materialize(texts.withColumn("text_id", F.xxhash64(*key)))
-    used = texts.select("text_id", F.xxhash64(F.lit(0), *within).alias("group"), F.explode("words").alias("word"))
-    counts = materialize(used.groupBy("text_id", "group", "word").agg(F.count("*").alias("uses")))
-    languages = detect_languages(counts)
-    weights = materialize(_unit_vectors(lookup(counts, languages, ["text_id"]), languages))
-
-    # Texts with the same weightiest word start in the same topic.
-    start = F.pmod(F.xxhash64(F.lit(seed), F.max(F.struct(F.round("weight", 9), "word")).word), k).cast("int")
-    starts = weights.groupBy("text_id", "language", "group").agg(start.alias("topic"))
-    (members, counted), *joins = run_together(
-        texts.sparkSession,
-        lambda: materialize_measured(starts, texts=F.count("*")),
-        lambda: repeated_lookup(weights.drop("group"), ["text_id"], ["word"], _WEIGHTS_PER_BUCKET),
-        lambda: repeated_lookup(weights.drop("group"), ["language", "word"], ["text_id"], _WEIGHTS_PER_BUCKET),
-    )
-    vectors, moved_before = _Vectors(*joins), counted["texts"] + 1
-    for iteration in range(1, max_iterations + 1):
-        members, measured = materialize_measured(_reassign(vectors, members, k), moved=F.count_if("moved"))
-        moved_share = measured["moved"] / max(counted["texts"], 1)
-        fit = Fit(iteration, moved_share, settled=moved_share <= _SETTLED_SHARE)
-        if fit.settled or measured["moved"] >= moved_before:
-            break
-        moved_before = measured["moved"]
+    n_weights = F.zeroifnull(F.sum(F.array_size(F.array_distinct("words"))))
+    texts, counted = materialize_measured(texts.withColumn("text_id", F.xxhash64(*key)), weights=n_weights)
+    with in_blocks(texts.sparkSession, "text_id", counted["weights"], _WEIGHTS_PER_BUCKET) as blocks:
+        dealt = blocks.deal(texts.select("text_id", F.xxhash64(F.lit(0), *within).alias("group"), "words"))
+        used = dealt.select("text_id", "group", F.explode("words").alias("word"), BLOCK)
+        counts = blocks.store(used.groupBy(*used.columns).agg(F.count("*").alias("uses")))
+        languages = detect_languages(counts, blocks)
+        weights = blocks.store(_unit_vectors(counts, languages, blocks))
+        vectors, members, fit = _fit(weights, blocks, k, seed, max_iterations)
+        leading = materialize(_leading_words(vectors, members, k, n_words))
 
     by_size = languages.groupBy("language").agg((-F.count("*")).alias("rank"), F.lit(k).alias("k"))
     firsts = number_rows(by_size, ["rank", "language"], "first_no", size="k").select("language", "first_no")
     topic_no = (F.col("first_no") + F.col("topic")).cast("int").alias("topic_no")
-    topics = lookup(_leading_words(vectors, members, k, n_words), firsts, ["language"])
+    topics = lookup(leading, firsts, ["language"])
     topics = materialize(topics.select(topic_no, "language", "topic", "topic_words", "word_weights"))
     placed = lookup(members, topics, ["language", "topic"]).withColumn("topic_mix", _topic_mix())
     share = F.array_max(F.map_values("topic_mix")).alias("topic_share")
@@ -98,8 +87,8 @@ def find_topics(
     return lookup(texts.drop("words"), placed, ["text_id"]).drop("text_id"), topics.drop("topic"), fit
 
 
-def detect_languages(counts: DataFrame) -> DataFrame:
-    """The ``language`` of each ``text_id``, from a stored table of their distinct words and without word lists.
+def detect_languages(counts: DataFrame, blocks: Blocks) -> DataFrame:
+    """The ``language`` of each ``text_id``, from their distinct words as stored in ``blocks``, without word lists.
 
     A text starts with its most widespread word as its label. Then each word takes the label of most of its
     texts, and each text that of most of its words, so a quotation or a shared name does not mislead.
@@ -109,22 +98,50 @@ def detect_languages(counts: DataFrame) -> DataFrame:
         tally = votes.groupBy(voter, "language").count()
         return tally.groupBy(voter).agg(F.max(F.struct("count", "language")).language.alias("language"))
 
-    labels = lookup(counts, counts.groupBy("word").count(), ["word"])
+    with_words = blocks.repeated_lookup(counts, ["word"])
+    labels = with_words(counts.groupBy("word").count())
     labels = labels.groupBy("text_id").agg(F.max(F.struct("count", "word")).word.alias("language"))
     for _ in range(_VOTES):
-        of_words = plurality(lookup(counts, labels, ["text_id"]), "word")
-        labels = materialize(plurality(lookup(counts, of_words, ["word"]), "text_id"))
+        of_words = plurality(blocks.lookup(counts, labels), "word")
+        labels = materialize(plurality(with_words(of_words), "text_id"))
     return labels
 
 
-def _unit_vectors(counts: DataFrame, languages: DataFrame) -> DataFrame:
+def _unit_vectors(counts: DataFrame, languages: DataFrame, blocks: Blocks) -> DataFrame:
     """Each word's ``weight`` in each text. Words of all its language's texts, or of very few, weigh little."""
-    spread = counts.groupBy("language", "word").agg(F.count("*").alias("texts"))
+    counts = blocks.lookup(counts, languages)
+    by_block = materialize(counts.groupBy("language", "word", BLOCK).agg(F.count("*").alias("texts")))
+    spread = by_block.groupBy("language", "word").agg(F.sum("texts").alias("texts"))
     spread = lookup(spread, languages.groupBy("language").count(), ["language"])
     telling = spread.selectExpr("language", "word", "ln((count + 1) / texts) * texts / (texts + 4) AS telling")
-    weighted = lookup(counts, telling, ["language", "word"]).withColumn("weight", F.expr("(1 + ln(uses)) * telling"))
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("text_id")))
-    return weighted.select("text_id", "language", "group", "word", (F.col("weight") / length).alias("weight"))
+    telling = lookup(by_block.drop("texts"), telling, ["language", "word"])
+    weighted = blocks.join(counts, telling, ["word", "language"])
+    weighted = weighted.withColumn("weight", F.expr("(1 + ln(uses)) * telling"))
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("text_id", BLOCK)))
+    return weighted.select("text_id", "language", "group", "word", (F.col("weight") / length).alias("weight"), BLOCK)
+
+
+def _fit(weights: DataFrame, blocks: Blocks, k: int, seed: int, max_iterations: int) -> tuple[_Vectors, DataFrame, Fit]:
+    """The vectors, every text's ``topic`` and ``closeness`` to all topics, and how the iterations ended."""
+    # Texts with the same weightiest word start in the same topic.
+    start = F.pmod(F.xxhash64(F.lit(seed), F.max(F.struct(F.round("weight", 9), "word")).word), k).cast("int")
+    starts = weights.groupBy("text_id", "language", "group").agg(start.alias("topic"))
+    (members, counted), with_words = run_together(
+        weights.sparkSession,
+        lambda: materialize_measured(starts, texts=F.count("*")),
+        lambda: blocks.repeated_lookup(weights.drop("group"), ["word", "language"]),
+    )
+    vectors = _Vectors(blocks, partial(blocks.lookup, weights.drop("group")), with_words)
+    moved_before = counted["texts"] + 1
+    for iteration in range(1, max_iterations + 1):
+        reassigned = _reassign(vectors, members, k)
+        members, measured = materialize_measured(reassigned.drop("closeness"), moved=F.count_if("moved"))
+        moved_share = measured["moved"] / max(counted["texts"], 1)
+        fit = Fit(iteration, moved_share, settled=moved_share <= _SETTLED_SHARE)
+        if fit.settled or measured["moved"] >= moved_before:
+            break
+        moved_before = measured["moved"]
+    return vectors, materialize(reassigned), fit
 
 
 def _centroids(vectors: _Vectors, members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
@@ -140,9 +157,9 @@ def _reassign(vectors: _Vectors, members: DataFrame, k: int) -> DataFrame:
     members, centroids = _centroids(vectors, members, k)
     centroids = materialize(centroids)
     lengths = centroids.groupBy("language").agg(F.struct(*_each("sqrt(sum({0} * {0})) + 1e-9", k)).alias("length"))
-    products = vectors.with_words(centroids).groupBy("text_id")
+    products = vectors.with_words(centroids).groupBy("text_id", BLOCK)
     products = products.agg(F.struct(*_each("sum(weight * {})", k)).alias("product"))
-    compared = lookup(lookup(members, products, ["text_id"]), lengths, ["language"])
+    compared = lookup(vectors.blocks.lookup(products, members), materialize(lengths), ["language"])
     compared = compared.select("text_id", "language", "group", "topic", *_each("(product.{0} - {0}) / length.{0}", k))
     # Rounding keeps ties from being decided by the order in which sums were taken.
     compared = _centred(materialize(compared), k).withColumn("closeness", F.array(*_each("round({}, 9)", k)))
