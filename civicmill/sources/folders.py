@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmill.operators.extraction import describe_failure
+from civicmill.operators.extraction import SLICE_BYTES, describe_failure
 from civicmill.operators.sets import union_batches
 from civicmill.sources.attempts import ATTEMPT_FOLDER
 from civicmill.sources.filesystem import SharedPath, open_location, stays_inside, task_location
@@ -39,7 +39,6 @@ _NAMES_PER_TASK = 20_000
 # Opening a file costs about as much as reading so many bytes.
 _OPEN_BYTES = 256 << 10
 _TASK_BYTES = 64 << 20
-_BATCH_BYTES = 16 << 20
 _BLOCKS_PER_RANGE = 64
 
 
@@ -219,12 +218,16 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows in batches that are bounded both in their number and in the bytes of their ``content``."""
+    """The rows in batches of bounded length, with at most ``SLICE_BYTES`` of ``content``. A larger row comes alone."""
     batch, n_bytes = [], 0
     for row in rows:
+        size = len(row.get("content", b""))
+        if batch and n_bytes + size > SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, n_bytes = [], 0
         batch.append(row)
-        n_bytes += len(row.get("content", b""))
-        if n_bytes >= _BATCH_BYTES or len(batch) >= _NAMES_PER_BATCH:
+        n_bytes += size
+        if n_bytes >= SLICE_BYTES or len(batch) >= _NAMES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(batch, schema)
             batch, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(batch, schema)

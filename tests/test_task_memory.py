@@ -12,6 +12,7 @@ from civicmill.plans.legislation import search
 from civicmill.plans.overview import mentions
 from civicmill.session import PYTHON_BATCH_BYTES
 from civicmill.sources.documents import sink_documents
+from civicmill.sources.files import scan_files, scan_large_csv
 
 
 @pytest.fixture
@@ -116,3 +117,19 @@ def test_citations_at_the_end_of_long_responses_are_found_in_bounded_memory(sess
     parsed = details.parse_each_snapshot(long_responses(session, " Regulation (EU) 2020/12"))
     citing = parsed.where(mentions.celex_numbers("feedback_text") == "32020R12")
     assert (citing.count(), oversized.value) == (160, 0)
+
+
+def test_a_large_csv_file_is_read_a_few_blocks_at_a_time(session, oversized, tmp_path):
+    text = "a" * 10_000 + "\n" + "b" * 10_000
+    (tmp_path / "texts.csv").write_text("id,text\n" + "".join(f'{number},"{text}"\n' for number in range(200)))
+    rows = scan_large_csv(session, str(tmp_path), "id int, text string").select("row_no", "record.*").collect()
+    assert sorted(rows) == [(number + 1, number, text) for number in range(200)]
+    assert oversized.value == 0
+
+
+def test_raw_files_are_read_a_few_at_a_time_and_a_large_one_whole(session, oversized, tmp_path):
+    sizes = {f"{number}.txt": 700_000 for number in range(6)} | {"empty.txt": 0, "large.txt": SLICE_BYTES + 1}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"a" * size)
+    files = scan_files(session, str(tmp_path)).selectExpr("path", "length(content)").collect()
+    assert (sorted(files), oversized.value) == (sorted(sizes.items()), 0)
