@@ -66,8 +66,9 @@ def extract_feedback_links(pages: DataFrame) -> DataFrame:
 
 
 def failed_listings(pages: DataFrame) -> DataFrame:
-    """The quarantine rows for stored listing pages that did not load."""
-    failed = pages.where(F.col("html").isNull()).select(*PAGE_KEY).distinct()
+    """The quarantine rows for listing pages that did not load. Given parsed pages, it need not read their HTML."""
+    loaded = F.col("html").isNotNull() if "html" in pages.columns else F.col("loaded")
+    failed = pages.where(~loaded).select(*PAGE_KEY).distinct()
     return quarantine_failures(
         failed, "listing_pages", F.concat_ws("/", *PAGE_KEY), F.lit("failed"), F.lit("the page did not load")
     )

@@ -45,19 +45,25 @@ class ReleaseFiles:
 
 
 class Corpus(NamedTuple):
-    """The rows of one file, their order, the inputs that could not be used, and the form of the file."""
+    """The rows of one file, their order, the inputs that could not be used, and the form of the file.
+
+    Sorting runs the last stage of ``rows`` twice. If that is only a join, this costs less than storing the rows and
+    reading them back twice; if it also works on their texts, set ``store_first``.
+    """
 
     rows: DataFrame
     order_by: Sequence[str]
     skipped: DataFrame
     headers: Mapping[str, str] | None = None
     for_spreadsheets: bool = False
+    store_first: bool = False
 
 
 def debates(spark: SparkSession, data: Inputs, numbering: Numbering) -> Corpus:
     decoded = materialize(records.read_files(spark, data))
     speeches = number_speeches(records.extract_interventions(decoded), numbering)
-    return Corpus(speeches, ["number"], records.skipped_files(decoded), CSV_HEADERS, for_spreadsheets=True)
+    skipped = records.skipped_files(decoded)
+    return Corpus(speeches, ["number"], skipped, CSV_HEADERS, for_spreadsheets=True, store_first=True)
 
 
 def legislation(spark: SparkSession, data: Inputs, namespace: str) -> Corpus:
@@ -87,7 +93,7 @@ def responses(spark: SparkSession, data: Inputs, text_store: str | None) -> Corp
     rows = details.enrich_feedback(links, details.detail_rows(pages))
     rows = downloads.with_download_status(rows, read_table(spark, data, "download_polls"))
     skipped = union_batches(
-        listings.failed_listings(stored_pages),
+        listings.failed_listings(listed),
         listings.unparsed_listings(listed),
         unusable_pages(pages, "feedback_pages"),
         attachments.unreadable_files(texts),
@@ -103,9 +109,11 @@ def write_release(spark: SparkSession, corpora: Mapping[str, Callable[[], Corpus
 
     def write(name: str) -> tuple[int, DataFrame]:
         corpus = corpora[name]()
-        rows, counted = materialize_measured(corpus.rows, rows=F.count("*"))
-        sink_csv_file(rows, f"{folder}/{name}", corpus.order_by, corpus.headers, corpus.for_spreadsheets)
-        return counted["rows"], corpus.skipped
+        rows, stored = corpus.rows, None
+        if corpus.store_first:
+            rows, stored = materialize_measured(rows, rows=F.count("*"))
+        n_sorted = sink_csv_file(rows, f"{folder}/{name}", corpus.order_by, corpus.headers, corpus.for_spreadsheets)
+        return stored["rows"] if stored else n_sorted, corpus.skipped
 
     n_rows, skipped = zip(*run_together(spark, *[partial(write, name) for name in corpora]))
     manifest = describe_csv_files(spark, folder, list(corpora))

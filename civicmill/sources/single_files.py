@@ -17,6 +17,7 @@ from civicmill.operators.partitioning import sort_by
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath, open_location, read_range, task_location
 from civicmill.sources.scratch import scratch_folder
+from civicmill.sources.sinks import write_measured
 
 _RANGE_BYTES = 64 << 20
 # The polynomial of CRC-32, and the polynomials 1 and x⁸, with the lowest power in the highest bit.
@@ -29,12 +30,15 @@ def sink_csv_file(
     order_by: Sequence[str],
     headers: Mapping[str, str] | None = None,
     for_spreadsheets: bool = False,
-) -> None:
-    """Write a stored table as the one UTF-8 file ``path``, with one header also if it has no rows.
+) -> int:
+    """Write a table as the one UTF-8 file ``path``, with one header also if it has no rows; return its number of rows.
 
     ``headers`` chooses and names the columns. Rows are sorted by ``order_by`` and then by their text, so the order of
     the input changes no byte. Null is an empty field, booleans are True and False, and quotes stand only where needed.
     ``for_spreadsheets`` adds a byte-order mark and ends records in CRLF. Only a whole file replaces an earlier one.
+
+    The sort samples the last stage of ``df`` first, so store a table whose last stage is costly. Rows that are equal
+    in ``order_by`` are written by one task, so it should be a key, or nearly one.
     """
     spark, headers = df.sparkSession, headers or {name: name for name in df.columns}
     target, scratch = task_location(spark, path), task_location(spark, scratch_folder(spark, "csv"))
@@ -52,11 +56,17 @@ def sink_csv_file(
     header = spark.range(1, numPartitions=1).select(F.concat(F.lit(mark), csv_record(F.lit(list(headers.values())))))
     # A lone empty field is quoted, or its record would be an empty line, which readers skip.
     line = F.regexp_replace(csv_record(F.array(*map(field, headers))), r"\A\z", '""')
-    records = sort_by(df.select(F.struct(*map(quoted, order_by)).alias("key"), line.alias("line")), ["key", "line"])
-    parts = run_together(
-        spark, lambda: write(header, f"{scratch}/header"), lambda: write(records.select("line"), f"{scratch}/records")
+    # Records are rendered after the shuffle; before it, sampling would render each of them a second time.
+    keys = [quoted(name) for name in order_by]
+    records = sort_by(df, keys).select(F.struct(*keys).alias("key"), line.alias("line"))
+    lines = records.sortWithinPartitions("key", "line").select("line")
+    header_parts, (record_parts, written) = run_together(
+        spark,
+        lambda: write(header, f"{scratch}/header"),
+        lambda: write_measured(lines, functools.partial(write, folder=f"{scratch}/records"), rows=F.count("*")),
     )
-    concatenate(spark, list(itertools.chain(*parts)), target, side_by_side=target.startswith("file:"))
+    concatenate(spark, [*header_parts, *record_parts], target, side_by_side=target.startswith("file:"))
+    return written["rows"]
 
 
 def concatenate(spark: SparkSession, parts: Sequence[str], target: str, side_by_side: bool) -> None:
