Sort a release's speeches by their known numbers

Symptom: research_data_release wrote all speeches to a scratch table and read it back twice before writing the debate file.
Evidence: The range sort scanned the stored speeches once for a sample and once to shuffle them: 231,758 of 927,291 rows read on 0.07 GB of input.
Fix: Count the speeches while the decoded files are stored and derive the sort's ranges from their numbers, so the scratch table and the sample are not needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1086 -> 1002 s, shuffle 3.09 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 180 -> 180 MB; at 6 GB of input CPU 3852 -> 3509 s, shuffle 12.82 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 17.62 -> 10.73 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 386 -> 369 MB; with hot keys, at 1 GB of input CPU 982 -> 933 s, shuffle 3.09 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.84 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -5,8 +5,10 @@ These operators use every core for a small table, and leave a large one to Spark
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Estimated bytes up to which a table counts as small, and below which a task is not worth starting. A small
 # table fits one task on any cluster, which bounds both its extra shuffle and the cost of a hot key.
@@ -14,6 +16,13 @@ _SMALL_BYTES = 256 << 20
 _MIN_TASK_BYTES = 32 << 10
 
 
+class RowNumbers(NamedTuple):
+    """The ``values`` that number a table's rows, and a stored ``source`` of about that table's size."""
+
+    values: range
+    source: DataFrame
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share the rows of a small table among the cores. A large table is not shuffled."""
     tasks = _tasks_if_small(df)
@@ -26,8 +35,18 @@ def cluster_by(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(tasks, key) if tasks else df.hint("rebalance", key)
 
 
-def sort_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort into partitions of consecutive ranges."""
+def sort_by(df: DataFrame, keys: Sequence[str], numbers: RowNumbers | None = None) -> DataFrame:
+    """Sort into partitions of consecutive ranges.
+
+    To find the ranges, Spark runs the last stage of ``df`` once more for a sample. If the first key holds known
+    ``numbers``, the ranges follow from those and ``df`` is computed once.
+    """
+    if numbers:
+        shuffle_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = _tasks_if_small(numbers.source, min_task_bytes=1) or shuffle_partitions
+        rows_per_task = len(numbers.values) // tasks + 1
+        task = F.floor((F.col(keys[0]) - numbers.values.start) / rows_per_task).cast("int")
+        return df.repartitionById(tasks, task).sortWithinPartitions(*keys)
     tasks = _tasks_if_small(df, min_task_bytes=1)
     return df.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys) if tasks else df.orderBy(*keys)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.paging import select_result_pages
+from civicmill.operators.partitioning import RowNumbers
 from civicmill.operators.sets import union_batches
 from civicmill.operators.snapshots import unusable_pages
 from civicmill.plans.consultations import attachments, details, downloads, listings
@@ -48,7 +49,7 @@ class Corpus(NamedTuple):
     """The rows of one file, their order, the inputs that could not be used, and the form of the file.
 
     Sorting runs the last stage of ``rows`` twice. If that is only a join, this costs less than storing the rows and
-    reading them back twice; if it also works on their texts, set ``store_first``.
+    reading them back twice. Rows that are ordered by known ``numbers`` are sorted without that second run.
     """
 
     rows: DataFrame
@@ -56,14 +57,16 @@ class Corpus(NamedTuple):
     skipped: DataFrame
     headers: Mapping[str, str] | None = None
     for_spreadsheets: bool = False
-    store_first: bool = False
+    numbers: RowNumbers | None = None
 
 
 def debates(spark: SparkSession, data: Inputs, numbering: Numbering) -> Corpus:
-    decoded = materialize(records.read_files(spark, data))
+    n_speeches = F.zeroifnull(F.sum(F.array_size("speeches")))
+    decoded, found = materialize_measured(records.read_files(spark, data), speeches=n_speeches)
     speeches = number_speeches(records.extract_interventions(decoded), numbering)
+    numbers = RowNumbers(range(numbering.start, numbering.start + found["speeches"]), decoded)
     skipped = records.skipped_files(decoded)
-    return Corpus(speeches, ["number"], skipped, CSV_HEADERS, for_spreadsheets=True, store_first=True)
+    return Corpus(speeches, ["number"], skipped, CSV_HEADERS, for_spreadsheets=True, numbers=numbers)
 
 
 def legislation(spark: SparkSession, data: Inputs, namespace: str) -> Corpus:
@@ -109,11 +112,10 @@ def write_release(spark: SparkSession, corpora: Mapping[str, Callable[[], Corpus
 
     def write(name: str) -> tuple[int, DataFrame]:
         corpus = corpora[name]()
-        rows, stored = corpus.rows, None
-        if corpus.store_first:
-            rows, stored = materialize_measured(rows, rows=F.count("*"))
-        n_sorted = sink_csv_file(rows, f"{folder}/{name}", corpus.order_by, corpus.headers, corpus.for_spreadsheets)
-        return stored["rows"] if stored else n_sorted, corpus.skipped
+        n_sorted = sink_csv_file(
+            corpus.rows, f"{folder}/{name}", corpus.order_by, corpus.headers, corpus.for_spreadsheets, corpus.numbers
+        )
+        return len(corpus.numbers.values) if corpus.numbers else n_sorted, corpus.skipped
 
     n_rows, skipped = zip(*run_together(spark, *[partial(write, name) for name in corpora]))
     manifest = describe_csv_files(spark, folder, list(corpora))

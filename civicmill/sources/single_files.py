@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.columns import quoted
 from civicmill.functions.delimited import BYTE_ORDER_MARK, csv_record
-from civicmill.operators.partitioning import sort_by
+from civicmill.operators.partitioning import RowNumbers, sort_by
 from civicmill.session import run_together
 from civicmill.sources.filesystem import SharedPath, open_location, read_range, task_location
 from civicmill.sources.scratch import scratch_folder
@@ -30,6 +30,7 @@ def sink_csv_file(
     order_by: Sequence[str],
     headers: Mapping[str, str] | None = None,
     for_spreadsheets: bool = False,
+    numbers: RowNumbers | None = None,
 ) -> int:
     """Write a table as the one UTF-8 file ``path``, with one header also if it has no rows; return its number of rows.
 
@@ -37,8 +38,9 @@ def sink_csv_file(
     the input changes no byte. Null is an empty field, booleans are True and False, and quotes stand only where needed.
     ``for_spreadsheets`` adds a byte-order mark and ends records in CRLF. Only a whole file replaces an earlier one.
 
-    The sort samples the last stage of ``df`` first, so store a table whose last stage is costly. Rows that are equal
-    in ``order_by`` are written by one task, so it should be a key, or nearly one.
+    Unless ``order_by`` starts with known ``numbers``, the sort samples the last stage of ``df`` first, so store a table
+    whose last stage is costly. Rows that are equal in ``order_by`` are written by one task, so it should be a key, or
+    nearly one.
     """
     spark, headers = df.sparkSession, headers or {name: name for name in df.columns}
     target, scratch = task_location(spark, path), task_location(spark, scratch_folder(spark, "csv"))
@@ -58,7 +60,7 @@ def sink_csv_file(
     line = F.regexp_replace(csv_record(F.array(*map(field, headers))), r"\A\z", '""')
     # Records are rendered after the shuffle; before it, sampling would render each of them a second time.
     keys = [quoted(name) for name in order_by]
-    records = sort_by(df, keys).select(F.struct(*keys).alias("key"), line.alias("line"))
+    records = sort_by(df, keys, numbers).select(F.struct(*keys).alias("key"), line.alias("line"))
     lines = records.sortWithinPartitions("key", "line").select("line")
     header_parts, (record_parts, written) = run_together(
         spark,

@@ -3,9 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from civicmill.plans.debates.corpus import CSV_HEADERS, Numbering
 from civicmill.plans.overview import jobs, release
 from civicmill.plans.overview.release import ReleaseFiles
+from civicmill.sources.single_files import sink_csv_file
+from civicmill.sources.tables import read_table
 from civicmill.sources.versions import Versions
 from tests.brute_force import overview as expected
 from tests.helpers import assert_same_rows, csv_rows, stop, write_tables
@@ -39,6 +43,36 @@ def test_a_release_is_current_only_once_it_is_whole(spark, odd_data, empty_data,
     assert release.damaged_files(spark, str(current())) == ["a.csv"]
 
 
+def test_speeches_go_to_their_file_without_being_stored_or_sampled(spark, odd_data, tmp_path, monkeypatch):
+    stored, plans = [], []
+    parquet, text = DataFrameWriter.parquet, DataFrameWriter.text
+
+    def watched_parquet(writer, path):
+        stored.extend(writer._df.columns)
+        parquet(writer, path)
+
+    def watched_text(writer, path, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        text(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
+    monkeypatch.setattr(DataFrameWriter, "text", watched_text)
+    release.write_release(spark, {"a.csv": lambda: release.debates(spark, odd_data, Numbering())}, str(tmp_path))
+    assert "speeches" in stored and "text" not in stored
+    assert plans and not any("rangepartitioning" in plan for plan in plans)
+
+
+def test_known_numbers_order_repeated_and_null_files_as_a_sample_does(spark, odd_data, tmp_path, either_size):
+    files = read_table(spark, odd_data, "debate_files")
+    nameless = files.selectExpr("string(NULL)", "content", "modified_at")
+    empty = files.selectExpr("path", "binary(NULL)", "modified_at")
+    data = {"debate_files": files.union(files).union(nameless).union(empty)}
+    corpus = release.debates(spark, data, Numbering(start=-3))
+    release.write_release(spark, {"known.csv": lambda: corpus}, str(tmp_path))
+    assert sink_csv_file(corpus.rows, str(tmp_path / "sampled.csv"), ["number"], CSV_HEADERS, for_spreadsheets=True)
+    assert (tmp_path / "known.csv").read_bytes() == (tmp_path / "sampled.csv").read_bytes()
+
+
 @pytest.mark.parametrize("name", ["meps.csv", "manifest.json", "../a.csv", "..", ""])
 def test_the_files_need_different_plain_names(name):
     with pytest.raises(ValueError, match="plain names"):
