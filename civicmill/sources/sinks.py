Write per-run CSV parts directly on mounted file systems

Symptom: legislation_catalogue spent most of its CPU on writing one small CSV folder per search run.
Evidence: The CSV write stage took 161 of 192 task seconds and 26 of 40 JVM CPU seconds for 92,889 rows; Hadoop's local file system adds a checksum file to each part and, without its native library, starts a process per file and folder.
Fix: On file: locations the tasks stream records rendered by Spark into their parts through the library's staged file commit, with the same folders and records. Other storage keeps Spark's writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 909 -> 422 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 75 -> 11 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 4598 -> 1016 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 394 -> 26 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1162 -> 376 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 113 -> 8 s, peak JVM execution memory of a task 103 -> 104 MB.

@@ -13,6 +13,7 @@ from civicmill.functions.delimited import BYTE_ORDER_MARK, csv_record
 from civicmill.operators.joins import lacking_key
 from civicmill.operators.partitioning import sort_by
 from civicmill.session import run_together
+from civicmill.sources.csv_folders import write_csv_folders
 from civicmill.sources.filesystem import SharedPath
 from civicmill.sources.versions import VersionConflict, table_versions
 
@@ -50,7 +51,16 @@ def sink_csv(df: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
 def sink_csv_indexed(df: DataFrame, path: str, index: str, folder_by: Sequence[str] = ()) -> None:
     """Write CSV sorted by the row numbers in ``index``, which lead each record under an empty header."""
     others = [quoted(name) for name in df.columns if name != index]
-    sink_csv(sort_by(df, [*folder_by, index]).select(F.col(index).alias(""), *others), path, folder_by)
+    rows = sort_by(df, [*folder_by, index]).select(F.col(index).alias(""), *others)
+    location = SharedPath(df.sparkSession, path).qualified()
+    if not (folder_by and location.startswith("file:")):
+        sink_csv(rows, path, folder_by)
+        return
+    # Writing no rows replaces the earlier export. The folder is marked complete only after the last part.
+    unmarked = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows.limit(0).write.mode("overwrite").options(**unmarked).partitionBy(*folder_by).csv(path)
+    write_csv_folders(rows, location, folder_by, CSV_OPTIONS)
+    SharedPath(df.sparkSession, f"{path}/_SUCCESS").write_text("")
 
 
 def add_empty_csvs(expected: DataFrame, written: DataFrame, path: str, header: Sequence[str]) -> None:

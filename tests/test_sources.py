@@ -49,6 +49,32 @@ def test_indexed_csv_is_in_order_within_each_folder(spark, tmp_path):
     assert [int(record[0]) for part in parts for record in part[1:]] == list(range(100, 600))
 
 
+def test_indexed_csv_has_the_folders_and_bytes_of_sparks_writer_without_checksum_files(spark, tmp_path):
+    # Made-up run names and texts, with the characters that paths and CSV treat specially.
+    runs = [None, "", "a/b=c", "..", " + ", "".join(chr(code) for code in range(1, 128) if not chr(code).isalnum())]
+    texts = [None, "", " padded ", "a,b", 'say "x"', "one\ntwo", "one\r\ntwo\r", "#\\", "é😀\t", "\0", "a,b"]
+    rows = [(run, place // 2, text, text) for run in runs for place, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "run string, place bigint, first string, last string")
+
+    def records(folder):
+        parts = [(part.parent.name, *part.read_bytes().split(b"\n")) for part in folder.glob("*/part-*.csv")]
+        assert {part[1] for part in parts} == {b",first,last"}
+        return sorted((part[0], line) for part in parts for line in part[2:-1])
+
+    sinks.sink_csv(table.withColumnRenamed("place", ""), str(tmp_path / "spark"), ["run"])
+    sinks.sink_csv_indexed(table.fillna("earlier", ["run"]), str(tmp_path / "out"), "place", ["run"])
+    sinks.sink_csv_indexed(table, str(tmp_path / "out"), "place", ["run"])
+    assert records(tmp_path / "out") == records(tmp_path / "spark")
+    assert (tmp_path / "out/_SUCCESS").exists() and not list(tmp_path.glob("out/*/.*.crc"))
+
+
+def test_an_indexed_csv_with_an_unwritable_part_fails_and_is_not_marked_complete(spark, tmp_path):
+    table = spark.range(1).selectExpr("repeat('x', 300) AS run", "id AS place", "'a' AS name")
+    with pytest.raises(Exception, match="could not write"):
+        sinks.sink_csv_indexed(table, str(tmp_path), "place", ["run"])
+    assert not (tmp_path / "_SUCCESS").exists()
+
+
 def test_xml_records_become_typed_rows(spark, tmp_path):
     (tmp_path / "list.xml").write_text("<all><row><id>7</id><name>A &amp; B</name></row><row><id>8</id></row></all>")
     assert tuples_of(files.scan_xml_records(spark, str(tmp_path), "row")) == [(7, "A & B"), (8, None)]
